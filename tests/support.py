@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -71,7 +72,8 @@ def dicts(rows: DataFrame) -> list[dict]:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
-    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+    table = _in_order((rows.select(*columns) if columns else rows).toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -86,21 +88,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def order(row: tuple) -> tuple:
-        exact = [(v is None, v) for v, is_float in zip(row, floats) if not is_float]
-        rough = ["" if v is None else f"{v + 0.0:.6f}" for v, f in zip(row, floats) if f]
-        return exact, rough
-
-    floats = [pa.types.is_floating(field.type) for field in table.schema]
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding in the others cannot reorder rows."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(position): key for position, key in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -111,9 +104,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         return [(field.name, str(field.type).partition(", tz")[0]) for field in table.schema]
 
     assert columns(actual) == columns(expected)
-    assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
+    assert len(actual) == len(expected), "the number of rows differs"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(found.type):
+            same = np.isclose(found, wanted, rtol=1e-9, atol=1e-9, equal_nan=True)
+            same &= np.equal(found.is_null(), wanted.is_null())
+        else:
+            both_null = pc.and_(found.is_null(), wanted.is_null())
+            same = pc.coalesce(pc.equal(found, wanted.cast(found.type)), both_null).to_numpy()
+        for row in np.flatnonzero(~same)[:1]:
+            pair = [table.slice(row, 1).to_pylist() for table in (actual, expected)]
+            raise AssertionError(f"{name} differs: {pair[0]} != {pair[1]}")
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -126,3 +128,15 @@ def stored_files(folder: str | Path) -> dict[Path, int]:
     """Every visible file below ``folder`` with its modification time, to show it was left alone."""
     found = (path for path in Path(folder).rglob("*") if path.is_file())
     return {path: path.stat().st_mtime_ns for path in found if not path.name.startswith((".", "_"))}
+
+
+def connected_groups(links: Iterable[Iterable[str]]) -> list[list[str]]:
+    """The sorted groups of names that chains of ``links`` connect."""
+    group_of: dict[str, set[str]] = {}
+    for link in links:
+        groups = sorted((group_of.setdefault(name, {name}) for name in link), key=len)
+        for smaller in groups[:-1]:
+            if smaller is not groups[-1]:
+                groups[-1].update(smaller)
+                group_of.update(dict.fromkeys(smaller, groups[-1]))
+    return sorted(sorted(group) for group in {id(g): g for g in group_of.values()}.values())

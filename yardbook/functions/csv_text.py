@@ -24,8 +24,9 @@ def split_fields(record: Column) -> Column:
     """The values of a record, with enclosing quotes removed and doubled quotes made single."""
 
     def unquoted(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
-        value = F.replace(inside, F.lit('""'), F.lit('"'))
+        opening = rf'\A"({_IN_QUOTES})"?'
+        inside = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))
+        value = F.concat(inside, F.regexp_replace(field, opening, ""))
         return F.when(field.startswith('"'), value).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))

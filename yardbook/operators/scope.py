@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.sources.tables import read_table
@@ -72,10 +72,16 @@ def stored_season_types(season_type: str) -> tuple[str, ...]:
     return SEASON_TYPES[season_type]
 
 
+def is_among(seasons: Collection[int], column: str = "season") -> Column:
+    """Whether ``column`` is one of ``seasons``; consecutive ones are tested as a range."""
+    if seasons and len(set(seasons)) == max(seasons) - min(seasons) + 1:
+        return F.col(column).between(min(seasons), max(seasons))
+    return F.col(column).isin(list(seasons))
+
+
 def in_seasons(rows: DataFrame, seasons: Seasons = DEFAULT_SEASONS) -> DataFrame:
     """Keep the requested seasons, with a predicate that prunes partitions and row groups."""
-    span = SeasonRange.of(seasons)
-    return rows.where(F.col("season").between(span.first, span.last))
+    return rows.where(is_among(list(SeasonRange.of(seasons))))
 
 
 def of_season_type(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -129,7 +130,11 @@ class ExportRun:
 
 
 def _message(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    """The first line of an error, or for a Java one of the first cause that names a condition."""
+    text = str(error)
+    if isinstance(error, Py4JJavaError):
+        condition = re.search(r"\[[A-Z][A-Z_.]+\] .*", text)
+        text = condition[0] if condition else error.java_exception.toString()
     return text.strip().partition("\n")[0] or type(error).__name__
 
 

@@ -17,10 +17,11 @@ MAX_CONCURRENT_JOBS = 8
 
 def build_session(app_name: str = "yardbook") -> SparkSession:
     """Return the running session, or start one. Master and sizing come from ``spark-submit``."""
-    return (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

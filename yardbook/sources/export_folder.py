@@ -24,6 +24,7 @@ from yardbook.functions.names import (
     name_ending,
     quoted,
 )
+from yardbook.operators.scope import is_among
 from yardbook.sources import files
 from yardbook.sources.csv_format import csv_reader, csv_writer
 from yardbook.sources.frames import local_frame
@@ -73,13 +74,13 @@ class ExportFolder:
         Other exports are not touched. Files are staged and published only once every task has
         succeeded, so a failed write leaves the older exports as they were.
         """
-        rows = rows.where(F.col(split_by).isin(*seasons))
+        rows = rows.where(is_among(seasons, split_by))
         if len(seasons) > _MAX_COUNTERS:
             seasons = [row[0] for row in rows.select(split_by).distinct().collect()]
         if not seasons:
             return {}
         counts = Observation()
-        counters = [F.count_if(F.col(split_by) == year).alias(str(int(year))) for year in seasons]
+        counters = [F.expr(f"count_if({split_by} = {year}) AS `{int(year)}`") for year in seasons]
         name = export_name_column(self.prefix, season_type, split_by)
         named = rows.observe(counts, *counters).withColumn("export_name", name)
         (

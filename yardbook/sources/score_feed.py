@@ -50,8 +50,10 @@ def latest_per_game(messages: DataFrame) -> DataFrame:
     return keep_greatest(messages, ["game_id"], ["revision", "message_id"])
 
 
-def quarantine_messages(table: StoredTable, messages: DataFrame, reason: Column) -> None:
+def quarantine_messages(
+    table: StoredTable, messages: DataFrame, reason: Column, load: Load | None = None
+) -> None:
     """Set aside, once each, the messages whose ``reason`` is not null. Split by ``period``."""
     period = time_slice("received_at", 7 * DAY).alias("period")
     rejected = messages.select("message_id", "received_at", "payload", reason.alias("reason"), period)
-    table.merge(rejected.where(F.col("reason").isNotNull()), lambda rows: rows.distinct())
+    table.merge(rejected.where(F.col("reason").isNotNull()), lambda rows: rows.distinct(), load)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, SeasonRange, Seasons
+from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, SeasonRange, Seasons, is_among
 from yardbook.session import map_concurrently
 from yardbook.sources import files
 from yardbook.sources.csv_format import csv_reader
@@ -50,8 +50,7 @@ class WholeTable:
         return [list(seasons)] if seasons else []
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
-        season = F.col("season")
-        return self._rows.where(season.between(min(seasons), max(seasons)) & season.isin(*seasons))
+        return self._rows.where(is_among(seasons))
 
 
 class LandedSeasons:

@@ -44,9 +44,15 @@ class FeedDelay(FeedJob):
         return hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        # An hour's count only grows, so keeping the greatest makes a replay harmless by itself.
-        changes = batch.withColumn("period", time_slice("hour_start", 365 * DAY))
-        self.hours.merge(changes, lambda rows: keep_greatest(rows, ["hour_start"], ["records"]))
+        def newest(rows: DataFrame) -> DataFrame:
+            return keep_greatest(rows, ["hour_start"], ["records"])
+
+        if self.hours.has_load(load):
+            # Spark saves a batch's state only by computing it, so a replay must still do that.
+            batch.write.format("noop").mode("append").save()
+        else:
+            period = time_slice("hour_start", 365 * DAY)
+            self.hours.merge(batch.withColumn("period", period), newest, load)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("period")

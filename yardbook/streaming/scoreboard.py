@@ -35,7 +35,7 @@ class Scoreboard(FeedJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         bucket = F.pmod(F.xxhash64("game_id"), F.lit(_BUCKETS)).alias("bucket")
         with cached(batch):
-            quarantine_messages(self.quarantine, batch, F.when(~F.col("valid"), "invalid"))
+            quarantine_messages(self.quarantine, batch, F.when(~F.col("valid"), "invalid"), load)
             self.scores.merge(batch.where("valid").select(*_SCORE, bucket), latest_per_game, load)
 
     def result(self) -> DataFrame:

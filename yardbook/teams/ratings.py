@@ -1,30 +1,17 @@
-"""Team strength: opponent-adjusted point margins per season, and Elo ratings across seasons."""
+"""Team strength per season, from point margins adjusted for the opponents."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.functions.games import win_share
 from yardbook.operators.linear_systems import MAX_TERMS_PER_TASK, solve_systems
-from yardbook.sources.frames import local_frame
-from yardbook.sources.scratch import materialize
 from yardbook.sources.tables import read_table
-from yardbook.teams.results import matchups, team_games
+from yardbook.teams.results import matchups
 
 AVERAGE_POWER = 100
 IMAGINED_DRAWS = 2
 
-ELO_START = 1500.0
-ELO_STEP = 20
-ELO_SCALE = 400
-
-# Weeks replayed in one Spark plan before the ratings are written and the lineage is cut.
-_WEEKS_PER_PLAN = 6
-_ELO_ENTRY = "season int, week int, rating_before double, rating_after double"
-
 
 def team_power_ratings(
     schedules: DataFrame, max_terms_per_task: int = MAX_TERMS_PER_TASK
@@ -47,62 +34,6 @@ def team_power_ratings(
     )
 
 
-def team_elo_history(schedules: DataFrame) -> DataFrame:
-    """Every team's Elo rating before and after each week in which it played, playoffs included.
-
-    A week needs the ratings of the week before, and games between leagues tie all teams
-    together, so weeks are replayed in order. Each is a distributed join; the number of steps
-    follows the calendar and not the number of teams.
-    """
-    spark = schedules.sparkSession
-    games = materialize(
-        team_games(schedules.where(F.col("game_type").isin("REG", "POST")))
-        .where(F.col("margin").isNotNull() & (F.col("team") != F.col("opponent")))
-        .groupBy("season", "week", "team", "opponent")
-        .agg(F.count("*").alias("games"), F.sum(win_share(F.col("margin"))).alias("earned"))
-        .hint("rebalance", "season", "week")
-        .sortWithinPartitions("season", "week")
-    )
-    weeks = sorted(games.select("season", "week").distinct().collect())
-    ratings = games.select("team").distinct().withColumn("rating", F.lit(ELO_START))
-    parts = [local_frame(spark, [], f"team string, {_ELO_ENTRY}")]
-    for start in range(0, len(weeks), _WEEKS_PER_PLAN):
-        ratings = ratings.withColumn("entries", F.array().cast(f"array<struct<{_ELO_ENTRY}>>"))
-        for season, week in weeks[start : start + _WEEKS_PER_PLAN]:
-            in_week = (F.col("season") == season) & (F.col("week") == week)
-            ratings = _play_week(ratings, games.where(in_week))
-        ratings = materialize(ratings)
-        parts.append(ratings.select("team", F.inline("entries")))
-    history = reduce(DataFrame.unionByName, parts)
-    return history.select("season", "week", "team", "rating_before", "rating_after")
-
-
-def _play_week(ratings: DataFrame, games: DataFrame) -> DataFrame:
-    """Update ``rating`` and add to ``entries``. ``ratings`` is used once, so plans stay linear."""
-    rating = F.col("rating")
-    # The two sides of a pairing meet in a window of at most two rows.
-    pairing = Window.partitionBy(F.least("team", "opponent"), F.greatest("team", "opponent"))
-    sides = pairing.orderBy("team")
-    opponent_rating = F.coalesce(F.lag(rating).over(sides), F.lead(rating).over(sides))
-    expected = F.col("games") / (1 + F.pow(10.0, (opponent_rating - rating) / ELO_SCALE))
-
-    after = rating + F.coalesce(F.sum("change"), F.lit(0.0))
-    entry = F.struct(F.max("season"), F.max("week"), rating, after).cast(f"struct<{_ELO_ENTRY}>")
-    entries = F.when(F.count("change") > 0, F.array_append("entries", entry))
-    return (
-        ratings.join(games, "team", "left")
-        .withColumn("change", ELO_STEP * (F.col("earned") - expected))
-        .groupBy("team", "rating", "entries")
-        .agg(after.alias("after"), entries.otherwise(F.col("entries")).alias("extended"))
-        .select("team", F.col("after").alias("rating"), F.col("extended").alias("entries"))
-    )
-
-
 def query_team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's opponent-adjusted rating per season."""
     return team_power_ratings(read_table(spark, data_dir, "schedules"))
-
-
-def query_team_elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's Elo rating, week by week."""
-    return team_elo_history(read_table(spark, data_dir, "schedules"))
