@@ -20,7 +20,9 @@ NEVER_NULL = {
     "schedules": "game_id season week game_type home_team away_team",
     "teams": "team league",
     "tracking_stats": "season",
-    "play_corrections": "correction_id record_id change_type issued_at game_id season week season_type",
+    "play_corrections": (
+        "correction_id record_id change_type issued_at game_id season week season_type"
+    ),
     "roster_moves": "move_id season moved_at reported_at",
     "score_feed": "message_id received_at",
     "roster_files": "file_id season file_name content",

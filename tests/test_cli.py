@@ -38,7 +38,9 @@ def test_environment_overrides_flags_and_unknown_flags_are_ignored(run, tmp_path
     assert export_names(tmp_path) == {f"weekly_data_{year}_REG+POST.csv" for year in (2023, 2024)}
 
 
-@pytest.mark.parametrize("args", [["roster_data", "--seasons=2022:"], ["all", "--season-type=x"], ["x"]])
+@pytest.mark.parametrize(
+    "args", [["roster_data", "--seasons=2022:"], ["all", "--season-type=x"], ["injuries"]]
+)
 def test_a_bad_request_ends_with_a_usage_error(run, tmp_path, args):
     with pytest.raises(SystemExit) as stop:
         run("export", *args, f"--output={tmp_path}")

@@ -29,8 +29,9 @@ from yardbook.plans.inventory import query_output_manifest
 from yardbook.plans.requests import ExportRequest
 from yardbook.plans.runs import ExportFailed
 from yardbook.sources.csv_format import csv_writer
+from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import PLAYS, ROSTER_COLUMNS, ROSTER_EXPORT
-from yardbook.sources.seasons import WholeTable, land_seasons, scan_seasons
+from yardbook.sources.seasons import WholeTable, land_seasons, open_source, scan_seasons
 from yardbook.sources.stored_table import StoredTable
 
 
@@ -68,7 +69,8 @@ def test_awkward_values_survive_the_trip_through_csv(spark, tmp_path):
 
 def test_files_are_plain_csv_with_a_header_and_na_for_missing(spark, tmp_path):
     roster = frame(spark, [{"season": 2025, "team": 'The "A", team'}], ROSTER_EXPORT)
-    export_roster(spark, roster.select(F.lit(1).alias("extra"), *reversed(ROSTER_COLUMNS)), tmp_path)
+    shuffled = roster.select(F.lit(1).alias("extra"), *reversed(ROSTER_COLUMNS))
+    export_roster(spark, shuffled, tmp_path)
 
     (part,) = (tmp_path / "roster_data" / "export_name=roster_data_2025.csv").glob("*.csv")
     header, record = csv.reader(part.read_text().splitlines())
@@ -152,8 +154,8 @@ def test_the_widest_range_of_seasons_is_handled(spark, tmp_path):
 
 def test_seasons_keep_their_own_columns_and_reload_by_header(spark, tmp_path):
     landed = tmp_path / "landed"
-    newer = frame(spark, [{"season": 2024, "a": 3, "b": 4, "c": 0.5}], "b int, season int, a int, c double")
-    land_seasons(frame(spark, [{"season": 2023, "a": 1, "b": 2}], "season int, a int, b int"), landed)
+    newer = local_frame(spark, [(4, 2024, 3, 0.5)], "b int, season int, a int, c double")
+    land_seasons(local_frame(spark, [(2023, 1, 2)], "season int, a int, b int"), landed)
     land_seasons(newer, landed)
 
     run = export_schedule(spark, landed, tmp_path / "output", "2023:2024")
@@ -166,11 +168,22 @@ def test_seasons_keep_their_own_columns_and_reload_by_header(spark, tmp_path):
     ]
 
 
-def test_seasons_can_be_landed_as_csv(spark, tmp_path):
-    plays = plays_by(spark, {2023: 2, 2024: 3})
-    csv_writer(plays).partitionBy("season").save(str(tmp_path), mode="append")
-    scanned = scan_seasons(spark, tmp_path, 2024, csv_schema=PLAYS)
-    assert_same_rows(scanned.select(*plays.columns), plays.where("season = 2024"))
+def test_seasons_landed_as_csv_are_read_by_their_own_headers(spark, tmp_path):
+    plays = plays_by(spark, {2022: 1, 2023: 2, 2024: 3})
+    reordered = plays.where("season = 2024").select(plays.columns[::-1])
+    for rows, compression in ((plays.where("season < 2024"), "none"), (reordered, "gzip")):
+        writer = csv_writer(rows).partitionBy("season").option("compression", compression)
+        writer.save(str(tmp_path), mode="append")
+
+    scanned = scan_seasons(spark, open_source(spark, tmp_path, csv_types=PLAYS), "2023:2024")
+    assert_same_rows(scanned.select(plays.columns), plays.where("season >= 2023"))
+
+
+def test_statistics_have_the_same_types_however_the_plays_are_stored(spark, tmp_path):
+    plays = plays_by(spark, {2025: 2})
+    doubles = plays.withColumns({name: F.col(name) * 1.0 for name in ("season", "yards")})
+    run = export_season_stats(spark, doubles, tmp_path)
+    assert_same_rows(run.read_back().drop("export_name"), season_stats(plays))
 
 
 def test_statistics_read_only_the_seasons_rows_and_columns_they_need(spark, tmp_path, configure):

@@ -86,7 +86,8 @@ def test_margin_forecast_beats_the_mean_margin(spark):
 
 def test_features_of_a_week_do_not_depend_on_it_or_on_later_weeks(plays, schedules):
     def check(build, table, changed, label):
-        altered = table.withColumn(changed, F.expr(f"if(season = 2025 AND week >= 3, 99, {changed})"))
+        from_week_3 = F.expr(f"if(season = 2025 AND week >= 3, 99, {changed})")
+        altered = table.withColumn(changed, from_week_3)
         built = (build(rows).where("season = 2025 AND week <= 3") for rows in (table, altered))
         assert_same_rows(*(examples.drop(label) for examples in built))
 

@@ -44,7 +44,8 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, configur
 def test_ranks_and_percentiles_equal_their_window_functions(spark):
     chance = random.Random(1)
     values = [(chance.choice(["a", None]), chance.randrange(8)) for _ in range(100)]
-    rows, group = local_frame(spark, values, "league string, points int"), Window.partitionBy("league")
+    rows = local_frame(spark, values, "league string, points int")
+    group = Window.partitionBy("league")
 
     rank = F.rank().over(group.orderBy(F.desc("points"))).cast("bigint")
     assert_same_rows(with_rank(rows, ["league"], ["points"], "r"), rows.withColumn("r", rank))
@@ -72,10 +73,12 @@ class TestSlicedSequences:
         )
 
         def latest(key, time):
-            return max((c[1:] for c in changes if c[0] == key and c[1] <= time), default=(None, None))
+            so_far = (change[1:] for change in changes if change[0] == key and change[1] <= time)
+            return max(so_far, default=(None, None))
 
         expected = sorted((key, time, *latest(key, time)) for key, time, _ in events)
-        assert tuples(found.selectExpr("key", "time", "latest.time AS t", "latest.state")) == expected
+        flat = found.selectExpr("key", "time", "latest.time AS since", "latest.state")
+        assert tuples(flat) == expected
 
     def test_spells(self, spark, width):
         rows, expected = timeline(4, 300), []
@@ -113,7 +116,8 @@ def test_systems_solved_in_a_task_and_by_joins_are_both_exact(spark):
         matrix = np.diag((links + links.T).sum(axis=1) + 2.0) - links - links.T
         constants = chance.normal(0, 50, size)
         for (row, column), weight in np.ndenumerate(matrix):
-            terms.append((season, f"u{row}", f"u{column}", weight, constants[row] * (row == column)))
+            constant = constants[row] * (row == column)
+            terms.append((season, f"u{row}", f"u{column}", weight, constant))
         for row, value in enumerate(np.linalg.solve(matrix, constants)):
             expected[season, f"u{row}"] = value
 
@@ -136,9 +140,10 @@ def test_nearest_neighbours_are_exact(spark, owners):
 
     position = {point[:2]: np.array(point[2:]) for point in points}
     for (owner, item), here in position.items():
-        distance = {key: np.hypot(*(there - here)) for key, there in position.items() if key[0] != owner}
+        distance = {key: np.hypot(*(position[key] - here)) for key in position if key[0] != owner}
         own = [match for match in matches if (match["owner"], match["item"]) == (owner, item)]
         named = [(match["match_owner"], match["match_item"]) for match in own]
         assert len(set(named)) == len(named)
-        assert [match["distance"] for match in own] == pytest.approx([distance[key] for key in named])
-        assert [match["distance"] for match in own] == pytest.approx(sorted(distance.values())[:5])
+        reported = pytest.approx([match["distance"] for match in own])
+        assert [distance[key] for key in named] == reported
+        assert sorted(distance.values())[:5] == reported

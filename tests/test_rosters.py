@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, connected_groups, data_dir, dicts, frame, load, tuples
 from yardbook.functions.csv_text import split_fields, split_records
 from yardbook.rosters.archive import (
-    ArchiveTables,
     export_archive,
+    ingest_archive,
     query_roster_archive_backfill,
     query_roster_csv_scan,
     read_archive,
@@ -46,7 +46,8 @@ def test_csv_text_is_cut_like_the_standard_library_does(spark):
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2000)]
     texts.append('"' + 'x""\n' * 20_000 + '",' + "y," * 20_000)
     table = local_frame(spark, zip(texts), "text string")
-    for text, records in table.select("text", F.transform(split_records("text"), split_fields)).collect():
+    parsed = table.select("text", F.transform(split_records("text"), split_fields))
+    for text, records in parsed.collect():
         assert records == parse_csv(text)
 
 
@@ -84,11 +85,10 @@ def test_bad_files_and_records_are_quarantined_with_a_reason(spark, tmp_path):
         (2010, csv_file()),
         (2011, ""),
     )
-    tables = ArchiveTables(spark, tmp_path)
-    tables.load(archive)
+    table = ingest_archive(archive, tmp_path)
 
-    assert tuples(tables.rosters.read(), *sound) == [(1999, -7, "007", None, " NA")]
-    assert Counter(tuples(tables.quarantine.read(), "file_id", "reason")) == {
+    assert tuples(table.clean(), *sound) == [(1999, -7, "007", None, " NA")]
+    assert Counter(tuples(table.quarantine(), "file_id", "reason")) == {
         (0, "bad value in weight"): 5,
         (0, "bad value in birth_date"): 3,
         (0, "wrong number of fields"): 1,
@@ -112,7 +112,8 @@ def test_archive_export_fails_only_damaged_seasons(spark, tmp_path):
         (tmp_path / "archive" / name).write_text(content)
     run = export_archive(read_archive(spark, str(tmp_path / "archive")), tmp_path, "2010:2012")
 
-    assert [outcome[1:3] for outcome in run.outcomes()] == [("written", 1), ("failed", 0), ("empty", 0)]
+    statuses = [(outcome.status, outcome.records) for outcome in run.outcomes()]
+    assert statuses == [("written", 1), ("failed", 0), ("empty", 0)]
     exported = run.folder.read_by_header()
     assert exported.columns[1:-1] == list(ROSTER_COLUMNS)
     assert tuples(exported, "export_name", "season", "weight") == [
@@ -170,7 +171,7 @@ def test_linkage_names_its_evidence_and_leaves_namesakes_apart(spark):
         (listing("René Oak", "p1", espn_id="0042", pff_id="0"), "p1", "gsis_id"),
         (listing("Rene Oak", "p9", espn_id="42"), "p1", "provider_id"),
         (listing(" RENE OAK Jr."), "p1", "name_birth_date"),
-        (listing("René Oak", born=date(2000, 5, 1)), "p1", "name_birthday"),
+        (listing("René Oak", born=date(2000, 5, 1)), "p1", "name_near_birth_date"),
         (listing("Ida Fir", "p2", espn_id="42", position="K"), "p2", "gsis_id"),
         (listing("I. Fir", position="K"), "p2", "initial_birth_date"),
         (listing("Rob Oak", "p3", born=date(1990, 1, 1), pff_id="0"), "p3", "gsis_id"),
@@ -181,7 +182,8 @@ def test_linkage_names_its_evidence_and_leaves_namesakes_apart(spark):
         (listing(None, born=None), "unknown", "none"),
     ]
     rows = [{**case[0], "week": number} for number, case in enumerate(cases)]
-    linked = tuples(link_listings(frame(spark, rows, ROSTER_EXPORT)), "week", "person_id", "linked_by")
+    listings = link_listings(frame(spark, rows, ROSTER_EXPORT))
+    linked = tuples(listings, "week", "person_id", "linked_by")
     assert [(person.partition(":")[0], by) for _, person, by in linked] == [c[1:] for c in cases]
 
 
@@ -193,7 +195,11 @@ def test_linkage_recovers_ids_that_were_held_out(spark):
     linked = tuples(link_listings(masked), "gsis_id", "truth", "person_id")
 
     person_of = {gsis_id: person for gsis_id, _, person in linked if gsis_id}
-    answers = [(p, person_of[truth]) for given, truth, p in linked if not given and truth in person_of]
+    answers = [
+        (person, person_of[truth])
+        for gsis_id, truth, person in linked
+        if not gsis_id and truth in person_of
+    ]
     attempted = [found == wanted for found, wanted in answers if not found.startswith("unknown")]
     assert len(answers) > 400
     assert sum(attempted) / len(attempted) > 0.99

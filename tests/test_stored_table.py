@@ -28,12 +28,12 @@ def add_up(rows):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows):
     table.overwrite(rows((2023, "a", 1), (2024, "a", 2)))
-    before = table.folders()
+    untouched, replaced = table.folders(2023), table.folders(2024)
     table.merge(rows((2024, "a", 5), (2025, "b", 7)), add_up)
 
     assert tuples(table.read()) == [(2023, "a", 1), (2024, "a", 7), (2025, "b", 7)]
-    assert table.folders()[2023] == before[2023]
-    assert table.unused_folders() == before[2024]
+    assert table.folders(2023) == untouched
+    assert table.unused_folders() == replaced
 
 
 def test_a_load_is_applied_once(table, rows):
@@ -66,12 +66,26 @@ def test_new_rows_are_appended_once_and_reported_again_on_replay(table, rows):
         added = table.append_new(rows((2024, "a", 1), (2024, "b", 2)), ["key"], Load("feed", 1))
         assert tuples(added) == [(2024, "b", 2)]
     assert table.append_new(rows(), ["key"], Load("feed", 2)).isEmpty()
-
-    table.compact()
-    assert len(table.folders()[2024]) == 1
     assert tuples(table.read()) == [(2024, "a", 1), (2024, "b", 2)]
 
 
+def test_many_appends_are_merged_into_few_folders(table, rows, monkeypatch):
+    monkeypatch.setattr("yardbook.sources.stored_table.FOLDERS_PER_GENERATION", 3)
+    for number in range(7):
+        batch = rows((2024, str(number), 1), (2024, "x", 1))
+        table.append_new(batch, ["key"], Load("feed", number))
+    assert len(table.folders(2024)) == 3
+    assert tuples(table.read(), "key") == [(key,) for key in "0123456x"]
+
+
+def test_a_journal_finds_its_latest_entry(spark, tmp_path):
+    journal = Journal(spark, tmp_path)
+    assert journal.latest() is None
+    for number in range(1, 20):
+        assert journal.add(-number) == number
+        assert journal.latest() == -number
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     journal = Journal(spark, tmp_path)
     journal.add("first", 1)

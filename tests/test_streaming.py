@@ -70,7 +70,8 @@ def test_a_stop_after_any_commit_neither_loses_nor_doubles_rows(
 
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
     job = GameSessions(spark, tmp_path / "job")
-    deliver(spark, tmp_path, play(1), play(3, played_at=at(1200)), play(4, played_at=at(1800.000001)))
+    apart = [play(1), play(3, played_at=at(1200)), play(4, played_at=at(1800.000001))]
+    deliver(spark, tmp_path, *apart)
     assert job.catch_up(tmp_path).count() == 3
 
     deliver(spark, tmp_path, play(2, played_at=at(600)), play(5, played_at=None))

@@ -30,7 +30,7 @@ def results(games, game_types=("REG",)):
 
 
 def test_power_ratings_solve_their_equations(spark, rough_dir):
-    rated = {(row[0], row[1]): row[2:] for row in tuples(query_team_power_ratings(spark, rough_dir))}
+    rated = {row[:2]: row[2:] for row in tuples(query_team_power_ratings(spark, rough_dir))}
     terms = defaultdict(list)
     for season, _, team, opponent, margin in results(load(rough_dir, "schedules")):
         terms[season, team].append(margin + rated[season, opponent][1])
@@ -49,7 +49,7 @@ def test_elo_equals_a_replay_game_by_game(spark):
             scores = chance.choices([0, 3, 7, 7, None], k=2)
             games.append(game(home, away, *scores, season=season, week=week))
     games += [game("A", away, 7, 0, week=3, game_id=str(n)) for n, away in enumerate("BBCNA")]
-    games += [game("B", "C", 3, 0, week=9, game_type=kind, game_id=kind) for kind in ("PRE", "POST")]
+    games += [game("B", "C", 3, 0, week=9, game_type=t, game_id=t) for t in ("PRE", "POST")]
 
     ratings, expected = defaultdict(lambda: 1500.0), {}
     for when, sides in groupby(results(games, ("REG", "POST")), key=lambda side: side[:2]):
@@ -135,7 +135,8 @@ def test_seeding_equals_the_tie_breaks_applied_by_hand(spark):
 
 
 def test_drive_values_solve_their_equations(spark, rough_dir):
-    states = {(r["down"], r["zone"]): r for r in dicts(query_drive_expected_points(spark, rough_dir))}
+    values = dicts(query_drive_expected_points(spark, rough_dir))
+    states = {(row["down"], row["zone"]): row for row in values}
     snaps = {}
     for row in sorted(load(rough_dir, "plays"), key=lambda row: row["record_id"]):
         situated = row["down"] in range(1, 5) and row["yards_to_goal"] in range(1, 100)

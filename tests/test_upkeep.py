@@ -16,10 +16,11 @@ from yardbook.sources.schemas import (
     MissingColumns,
 )
 from yardbook.sources.score_feed import parse_messages
+from yardbook.sources.screened_table import ScreenedTable
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.upkeep.corrections import CorrectedPlays, OfficialStats
 from yardbook.upkeep.final_scores import ScoredSchedule
-from yardbook.upkeep.ingest import PlayIngest
+from yardbook.upkeep.ingest import ingest_plays
 from yardbook.upkeep.roster_moves import CurrentRoster
 from yardbook.upkeep.season_totals import SeasonTotals
 
@@ -39,21 +40,22 @@ def messages(spark, *payloads, first_id=1):
     return local_frame(spark, rows, SCORE_FEED)
 
 
-def test_ingest_replaces_a_season_in_both_tables(spark, tmp_path):
-    ingest = PlayIngest(spark, tmp_path)
+def test_ingest_replaces_a_seasons_clean_and_quarantined_records(spark, tmp_path):
+    table = ScreenedTable(spark, tmp_path)
     schedules = frame(spark, [game("A", "B", game_id="g1")], SCHEDULES)
     first = [play(1, season=2023), play(2, play_type=" RUSH "), play(2, play_type=" RUSH ")]
-    ingest.load(frame(spark, [*first, play(3, yards=150)], PLAYS), schedules)
-    assert tuples(ingest.quarantine.read(), "record_id", "verdict") == [(3, "bad_yards")]
-
-    ingest.load(frame(spark, [*first[1:], play(3, yards=15)], PLAYS), schedules)
-    assert tuples(ingest.verdicts()) == [
-        (1, 2023, "rush", "accepted", 1),
-        (2, 2024, "rush", "accepted", 2),
-        (3, 2024, "rush", "accepted", 1),
+    ingest_plays(frame(spark, [*first, play(3, yards=150)], PLAYS), schedules, table)
+    assert tuples(table.quarantine(), "record_id", "verdict") == [(3, "bad_yards")]
+
+    ingest_plays(frame(spark, [*first[1:], play(3, yards=15)], PLAYS), schedules, table)
+    assert table.quarantine().isEmpty()
+    assert tuples(table.clean(), "record_id", "season", "play_type", "copies") == [
+        (1, 2023, "rush", 1),
+        (2, 2024, "rush", 2),
+        (3, 2024, "rush", 1),
     ]
     with pytest.raises(MissingColumns, match="note"):
-        ingest.load(frame(spark, first, PLAYS).drop("note"), schedules)
+        ingest_plays(frame(spark, first, PLAYS).drop("note"), schedules, table)
 
 
 def test_corrections_give_the_same_table_in_any_order(spark, tmp_path):
@@ -66,11 +68,11 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path):
     for name, merges in {"in_order": (older, newer), "reversed": (newer, older)}.items():
         stored = CorrectedPlays(spark, tmp_path / name)
         stored.store(frame(spark, plays, PLAYS))
-        untouched = stored.table.folders()[2021]
+        untouched = stored.table.folders(2021)
         for corrections in merges:
             stored.merge(frame(spark, corrections, PLAY_CORRECTIONS))
 
-        assert stored.table.folders()[2021] == untouched
+        assert stored.table.folders(2021) == untouched
         assert tuples(stored.read(), "record_id", "season", "yards", "down", "note") == [
             (1, 2024, None, 1, "kept"),
             (3, 2022, 4, 1, None),
@@ -81,8 +83,12 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path):
 
 def test_only_seasons_whose_totals_change_are_exported_again(spark, tmp_path):
     plays = frame(spark, [play(n, season=2020 + n) for n in (1, 2, 3, 4)], PLAYS)
-    rulings = [ruling(1, 2, "upsert", 0, season=2022, week=5), ruling(2, 3, "delete", 0, season=2023)]
-    corrections = frame(spark, [*rulings, ruling(3, 4, "upsert", 0, yards=9)], PLAY_CORRECTIONS)
+    rulings = [
+        ruling(1, 2, "upsert", 0, season=2022, week=5),
+        ruling(2, 3, "delete", 0, season=2023),
+        ruling(3, 4, "upsert", 0, yards=9),
+    ]
+    corrections = frame(spark, rulings, PLAY_CORRECTIONS)
     stats = OfficialStats(spark, tmp_path)
     stats.export(plays)
     before = stored_files(stats.folder.path)
@@ -129,11 +135,11 @@ def test_a_move_reported_late_does_not_undo_a_later_one(spark, tmp_path):
     roster = CurrentRoster(spark, tmp_path)
     listings = [{"season": year, "gsis_id": "p1", "team": "A"} for year in (2023, 2024)]
     roster.store(frame(spark, listings, ROSTER_EXPORT))
-    untouched = roster.table.folders()[2023]
+    untouched = roster.table.folders(2023)
     roster.merge(moves((1, "p1", None, at(20)), (2, "p2", "B", at(20))))
     roster.merge(moves((3, "p1", "C", at(10)), (4, "p2", "D", at(20)), (5, None, "E", at(0))))
 
-    assert roster.table.folders()[2023] == untouched
+    assert roster.table.folders(2023) == untouched
     assert tuples(roster.read(), "season", "gsis_id", "team", "move_id", "inserted") == [
         (2023, "p1", "A", None, False),
         (2024, "p1", None, 1, False),
@@ -149,7 +155,8 @@ def test_only_strictly_well_formed_messages_are_valid(spark):
     invalid += [score(revision=value) for value in ("1", 1.0, True, None, 2**31, [1])]
     invalid += [score(game_id=7), score(state={"is": "final"}), score(state=None), "{}", "7"]
 
-    parsed = tuples(parse_messages(messages(spark, *valid, *invalid)), "message_id", "payload", "valid")
+    feed = messages(spark, *valid, *invalid)
+    parsed = tuples(parse_messages(feed), "message_id", "payload", "valid")
     assert [row[1:] for row in parsed] == [(text, text in valid) for text in (*valid, *invalid)]
 
 
@@ -157,13 +164,14 @@ def test_final_scores_merge_in_any_order_and_rejects_are_kept_once(spark, tmp_pa
     games = [game("A", "B", game_id="g"), game("A", "B", 7, 3, game_id="same")]
     schedule = ScoredSchedule(spark, tmp_path)
     schedule.store(frame(spark, [*games, game("A", "B", game_id="old", season=2023)], SCHEDULES))
-    untouched = schedule.table.folders()[2023]
+    untouched = schedule.table.folders(2023)
     newer = messages(spark, score(revision=5, home_score=14), score(game_id="other"), "{")
-    older = messages(spark, score(), score(game_id="same"), score(game_id="old", state="live"), first_id=7)
+    unfinished = score(game_id="old", state="live")
+    older = messages(spark, score(), score(game_id="same"), unfinished, first_id=7)
     for feed in (newer, older, newer):
         schedule.merge(feed)
 
-    assert schedule.table.folders()[2023] == untouched
+    assert schedule.table.folders(2023) == untouched
     assert tuples(schedule.read(), "game_id", "home_score", "revision", "changed") == [
         ("g", 14, 5, True),
         ("old", None, None, False),

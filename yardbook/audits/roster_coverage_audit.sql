@@ -1,5 +1,6 @@
 WITH credited AS (
-    SELECT season, team, player_id, count(*) AS plays, min(week) AS first_week, max(week) AS last_week
+    SELECT season, team, player_id, count(*) AS plays, min(week) AS first_week,
+           max(week) AS last_week
     FROM plays WHERE team IS NOT NULL AND player_id IS NOT NULL GROUP BY ALL
 )
 SELECT c.season, c.team, player_id,

@@ -10,7 +10,13 @@ from pyspark.sql import SparkSession
 
 from yardbook.audits.exports import reconcile_exports
 from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
-from yardbook.operators.scope import DEFAULT_SEASON_TYPE, DEFAULT_SEASONS, SEASON_TYPES, SeasonRange
+from yardbook.operators.scope import (
+    DEFAULT_SEASON_TYPE,
+    DEFAULT_SEASONS,
+    SEASON_TYPES,
+    InvalidRequest,
+    SeasonRange,
+)
 from yardbook.plans.backfill import ResumableBackfill
 from yardbook.plans.datasets import DATASETS, RAW_PLAYS
 from yardbook.plans.inventory import preview_export
@@ -24,11 +30,14 @@ from yardbook.plans.runs import ExportRun, run_export
 from yardbook.players.catalogue import SEASON_CATALOGUE, WEEKLY_CATALOGUE
 from yardbook.rosters.archive import export_archive, read_archive
 from yardbook.session import build_session, map_concurrently
+from yardbook.sources.schemas import INPUT_TYPES
+from yardbook.sources.seasons import SeasonSource, open_source
 from yardbook.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-_EXPORTABLE = DATASETS | {each.name: each for each in (RAW_PLAYS, SEASON_CATALOGUE, WEEKLY_CATALOGUE)}
+_EXTRAS = (RAW_PLAYS, SEASON_CATALOGUE, WEEKLY_CATALOGUE)
+_EXPORTABLE = DATASETS | {dataset.name: dataset for dataset in _EXTRAS}
 
 # More rows than a report can have: a request covers at most 10,000 seasons in three types.
 _ALL_ROWS = 30_000
@@ -38,12 +47,13 @@ def add_commands(commands) -> None:
     exporting = add_command(commands, "export", export)
     exporting.add_argument("dataset", help=f"all, or one of {', '.join(_EXPORTABLE)}")
     exporting.add_argument("--source", help="the input itself: a table or landed seasons")
+    exporting.add_argument("--csv", action="store_true", help="--source is CSV, not Parquet")
     exporting.add_argument("--resume", metavar="NAME", help="keep progress under this name")
-    exporting.add_argument("--dry-run", action="store_true", help="only count what would be written")
+    exporting.add_argument("--dry-run", action="store_true", help="only count the records")
     exporting.set_defaults(request_args=[])
 
     archiving = add_command(commands, "export-archive", export_roster_archive)
-    archiving.add_argument("--source", help="folder of CSV files, instead of the roster_files table")
+    archiving.add_argument("--source", help="folder of CSV files (default: roster_files table)")
     archiving.add_argument("--seasons", default=DEFAULT_SEASONS)
 
     for parser in (exporting, archiving):
@@ -70,6 +80,8 @@ def export(options: Namespace) -> int:
     """
     names = list(DATASETS) if options.dataset == "all" else [options.dataset]
     requests = [resolve_request(n, options.request_args, os.environ, _EXPORTABLE) for n in names]
+    if options.source and len(requests) > 1:
+        raise InvalidRequest("bad_dataset", "all has three inputs: use --data, not --source")
     for arg in options.request_args:
         if not arg.startswith((SEASONS_SETTING.flag, SEASON_TYPE_SETTING.flag)):
             logger.warning("ignoring unknown argument %s", arg)
@@ -77,20 +89,22 @@ def export(options: Namespace) -> int:
     spark = build_session("yardbook export")
     if options.dry_run:
         for request in requests:
-            preview = preview_export(spark, request, _source(request, options))
+            preview = preview_export(spark, request, _source(spark, request, options))
             preview.sort("season").show(_ALL_ROWS, truncate=False)
         return 0
     runs = map_concurrently(spark, lambda request: _run(spark, request, options), requests)
     return _report(runs, options.strict)
 
 
-def _source(request: ExportRequest, options: Namespace) -> str:
-    return options.source or table_path(options.data, request.dataset.table)
+def _source(spark: SparkSession, request: ExportRequest, options: Namespace) -> SeasonSource:
+    table = request.dataset.table
+    path = options.source or table_path(options.data, table)
+    logger.info("%s: reading seasons %s from %s", request.dataset.name, request.seasons, path)
+    return open_source(spark, path, INPUT_TYPES[table] if options.csv else None)
 
 
 def _run(spark: SparkSession, request: ExportRequest, options: Namespace) -> ExportRun:
-    source = _source(request, options)
-    logger.info("%s: exporting %s from %s", request.dataset.name, request.seasons, source)
+    source = _source(spark, request, options)
     if options.resume:
         return ResumableBackfill(spark, request, options.output, options.resume).run(source)
     return run_export(spark, request, source, options.output)

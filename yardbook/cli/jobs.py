@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from yardbook.cli.common import add_command, add_data_option
 from yardbook.players.sketches import add_player_sketches
-from yardbook.rosters.archive import ArchiveTables
+from yardbook.rosters.archive import ingest_archive
 from yardbook.session import build_session
+from yardbook.sources.screened_table import ScreenedTable
 from yardbook.sources.seasons import land_seasons
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import read_table, read_tables
@@ -20,7 +21,7 @@ from yardbook.streaming.scoreboard import Scoreboard
 from yardbook.streaming.statistics import LiveSeasonExport, LiveWeeklyStats
 from yardbook.upkeep.corrections import CorrectedPlays, OfficialStats
 from yardbook.upkeep.final_scores import ScoredSchedule
-from yardbook.upkeep.ingest import PlayIngest
+from yardbook.upkeep.ingest import ingest_plays
 from yardbook.upkeep.roster_moves import CurrentRoster
 from yardbook.upkeep.season_totals import SeasonTotals
 
@@ -82,9 +83,10 @@ def ingest(options: Namespace) -> None:
     spark = _session("ingest")
     rows = read_table(spark, options.data, options.table)
     if options.table == "plays":
-        PlayIngest(spark, options.store).load(rows, read_table(spark, options.data, "schedules"))
+        schedules = read_table(spark, options.data, "schedules")
+        ingest_plays(rows, schedules, ScreenedTable(spark, options.store))
     else:
-        ArchiveTables(spark, options.store).load(rows)
+        ingest_archive(rows, options.store)
 
 
 def merge(options: Namespace) -> None:

@@ -30,7 +30,8 @@ def split_fields(record: Column) -> Column:
         return F.when(field.startswith('"'), value).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
 def ends_inside_quotes(record: Column) -> Column:

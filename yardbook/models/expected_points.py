@@ -39,9 +39,9 @@ _OVERTIME = 3
 
 def _seconds_left_in_half() -> Column:
     """Overtime has no clock and counts as a full half."""
-    seconds = time_left() * GAME_SECONDS
     half = F.col("half")
-    return F.when(half == _OVERTIME, GAME_SECONDS / 2).otherwise(seconds - (2 - half) * GAME_SECONDS / 2)
+    share = F.when(half == 1, time_left() - 0.5).when(half == 2, time_left()).otherwise(0.5)
+    return share * GAME_SECONDS
 
 
 def _for_offense(value: Column, owner: Column) -> Column:

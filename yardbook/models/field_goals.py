@@ -14,7 +14,7 @@ INDOOR_ROOFS = ("dome", "closed")
 
 
 def kick_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Every measured field goal try once, with its game's conditions and whether it was ``made``."""
+    """Every measured try once, with its game's conditions and whether it was ``made``."""
     made = has_outcome("good").cast("int").alias("made")
     return (
         plays.where(is_type("kick") & has_outcome("good", "missed"))
@@ -57,7 +57,8 @@ def _scored_kicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_field_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current season's kicks with the chance that each had of being good."""
-    return _scored_kicks(spark, data_dir).select("record_id", "kick_distance", "made", "probability")
+    kicks = _scored_kicks(spark, data_dir)
+    return kicks.select("record_id", "kick_distance", "made", "probability")
 
 
 def query_kickers_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:

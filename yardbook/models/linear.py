@@ -7,7 +7,7 @@ expression, so it runs in generated code on batches and on streams alike.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
-from yardbook.sources.scratch import cached
+from yardbook.sources.scratch import materialize
 
 CURRENT_SEASON = 2025
 
@@ -61,21 +61,25 @@ class Model(ABC):
         features = self.features()
         return {name: F.coalesce(features[name].cast("double"), F.lit(0.0)) for name in features}
 
-    def _with_prior(self, examples: DataFrame, labels: Sequence[float]) -> DataFrame:
-        """Add one featureless example per label, so that no or one-sided history still fits."""
+    def _training_set(self, examples: DataFrame, labels: Iterable[float]) -> DataFrame:
+        """The examples as Spark ML takes them, computed once for all passes of the optimiser.
+
+        One featureless example per label is added, so that no or one-sided history still fits.
+        """
         blank = [0.0] * len(self.features())
         prior = local_frame(examples.sparkSession, [(y, blank) for y in labels], examples.schema)
-        vectors = array_to_vector(F.col("features"))
-        return examples.union(prior.coalesce(1)).withColumn("features", vectors)
+        stored = materialize(examples.union(prior))
+        return stored.withColumn("features", array_to_vector(F.col("features")))
 
     def train(self, examples: DataFrame, path: str, before: int = CURRENT_SEASON) -> None:
         """Learn from the seasons ``before`` the given one; store that as the newest model."""
         values = self._values()
         history = examples.where(F.col("season") < before).dropna(subset=[self.label])
         label, features = F.col(self.label).cast("double"), F.array(*values.values())
+        fitted = self._fit(history.select(label.alias("label"), features.alias("features")))
         equations = [
             {"intercept": float(intercept), "weights": dict(zip(values, map(float, weights)))}
-            for intercept, weights in self._fit(history.select(label, features).toDF("label", "features"))
+            for intercept, weights in fitted
         ]
         Journal(examples.sparkSession, path).add({"before": before, "equations": equations})
 
@@ -108,8 +112,8 @@ class Regression(Model):
     """Least squares, for a label that is a quantity."""
 
     def _fit(self, examples: DataFrame) -> list[Equation]:
-        with cached(self._with_prior(examples, [0.0])) as training:
-            fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
+        training = self._training_set(examples, [0.0])
+        fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
         return [(fitted.intercept, fitted.coefficients.toArray())]
 
     def _estimate(self, scores: list[Column]) -> Column:
@@ -128,9 +132,9 @@ class Classification(Model):
     def _fit(self, examples: DataFrame) -> list[Equation]:
         outcomes = F.lit([float(outcome) for outcome in self.outcomes])
         position = F.array_position(outcomes, F.col("label")) - 1.0
-        numbered = self._with_prior(examples.withColumn("label", position), range(len(self.outcomes)))
-        with cached(numbered) as training:
-            fitted = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(training)
+        numbered = examples.withColumn("label", position)
+        training = self._training_set(numbered, range(len(self.outcomes)))
+        fitted = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(training)
         equations = list(zip(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()))
         # With two outcomes there is one equation: the odds of the second against the first.
         baseline = [(0.0, [0.0] * fitted.numFeatures)] if len(self.outcomes) == 2 else []

@@ -37,7 +37,7 @@ def _form_before_each_week(games: DataFrame) -> DataFrame:
 
 
 def game_examples(schedules: DataFrame) -> DataFrame:
-    """Every regular-season or playoff game, played or not, with the form each side brought to it."""
+    """Every regular-season or playoff game, played or not, with the home side's edge in form."""
     games = schedules.where(F.col("game_type").isin("REG", "POST"))
     form = materialize(_form_before_each_week(games))
     for side in ("home", "away"):

@@ -14,7 +14,7 @@ from yardbook.sources.tables import read_tables
 
 
 def game_state_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Every snap with a known score and clock, once. ``won`` is null unless its game has a winner."""
+    """Every snap with a known score and clock, once. ``won`` is null without a winner."""
     spread = clipped(known("spread_line", 0), -50, 50)
     return (
         plays.where(is_type(*SNAP_TYPES))

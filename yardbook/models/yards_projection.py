@@ -18,7 +18,7 @@ _FIGURES = ("yards", "passes", "rushes", "targets")
 
 
 def appearance_examples(plays: DataFrame) -> DataFrame:
-    """Every regular-season week of a player with its ``yards`` and averages of earlier weeks only."""
+    """Every regular-season appearance with its ``yards`` and averages of earlier ones only."""
     averages = [
         F.avg(figure).over(career_order().rowsBetween(-weeks, -1)).alias(f"{figure}_last_{weeks}")
         for figure in _FIGURES

@@ -35,9 +35,10 @@ def with_percentile(rows: DataFrame, within: Sequence[str], by: str, name: str)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
-    """Keep per key the row with the greatest ``by`` values, a null being the smallest.
+    """Keep per key the row with the greatest ``by`` values.
 
-    This is an aggregation, so each task sends one row per key into the shuffle.
+    A single ``by`` column must not be null; among several, a null is the smallest value. This is
+    an aggregation, so each task sends one row per key into the shuffle.
     """
     return _keep_one(rows, keys, by, F.max_by)
 
@@ -48,6 +49,11 @@ def keep_least(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str])
 
 
 def _keep_one(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str], pick) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*by)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    values = [name for name in rows.columns if name not in keys]
+    if len(by) == 1:
+        # Without structs, Spark can aggregate numbers by hashing instead of by sorting.
+        picked = rows.groupBy(*keys).agg(*(pick(name, by[0]).alias(name) for name in values))
+    else:
+        picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*by)).alias("_row"))
+        picked = picked.select(*keys, "_row.*")
+    return picked.select(*rows.columns)

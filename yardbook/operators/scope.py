@@ -72,6 +72,11 @@ def stored_season_types(season_type: str) -> tuple[str, ...]:
     return SEASON_TYPES[season_type]
 
 
+def seasons_in(rows: DataFrame, column: str = "season") -> list[int]:
+    """The seasons that ``rows`` has. This runs a Spark job over that one column."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+
+
 def is_among(seasons: Collection[int], column: str = "season") -> Column:
     """Whether ``column`` is one of ``seasons``; consecutive ones are tested as a range."""
     if seasons and len(set(seasons)) == max(seasons) - min(seasons) + 1:

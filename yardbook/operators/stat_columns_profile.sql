@@ -1,6 +1,8 @@
 WITH numbers AS (
     SELECT season,
-           COLUMNS(* EXCLUDE (player_id, player_name, season, week, games, starter, measured_on))::DOUBLE
+           COLUMNS(* EXCLUDE (
+               player_id, player_name, season, week, games, starter, measured_on
+           ))::DOUBLE
     FROM tracking_stats
 )
 SELECT season, column_name, count(*) AS records,

@@ -12,6 +12,7 @@ from yardbook.operators.player_stats import Measures, default_measures, season_s
 from yardbook.operators.scope import of_season_type
 from yardbook.sources import files
 from yardbook.sources.export_folder import ExportFolder
+from yardbook.sources.schemas import PLAYS, with_declared_types
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class Dataset:
         table: The input table that it is built from.
         build: Turns input rows and the requested season type into the rows to export.
         by_season_type: Whether the season type applies; if so it is part of the export's name.
+        aggregated: Whether ``build`` shuffles, so that seasons are gathered before the write.
         split_by: The built column that says which season's export a row belongs to.
     """
 
@@ -32,20 +34,13 @@ class Dataset:
     table: str
     build: Callable[[DataFrame, str | None], DataFrame]
     by_season_type: bool = False
+    aggregated: bool = False
     split_by: str = "season"
 
     def folder(self, spark: SparkSession, output: str) -> ExportFolder:
         return ExportFolder(spark, files.join(output, self.name), self.prefix)
 
 
-def gather_seasons(lines: DataFrame) -> DataFrame:
-    """Bring each season's rows together again after a shuffle has scattered them.
-
-    A small season then becomes one file, while Spark splits a large one over many tasks.
-    """
-    return lines.hint("rebalance", "season")
-
-
 def stats_dataset(
     name: str,
     prefix: str,
@@ -55,9 +50,9 @@ def stats_dataset(
     """A dataset of player statistics at the level of ``summarize``."""
 
     def build(plays: DataFrame, season_type: str) -> DataFrame:
-        return gather_seasons(summarize(plays, season_type, measures()))
+        return summarize(with_declared_types(plays, PLAYS), season_type, measures())
 
-    return Dataset(name, prefix, "plays", build, by_season_type=True)
+    return Dataset(name, prefix, "plays", build, by_season_type=True, aggregated=True)
 
 
 SEASON_STATS = stats_dataset("season_stats", "season_data", season_stats)

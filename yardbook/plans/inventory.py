@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from yardbook.plans.backfill import sources_in
 from yardbook.plans.datasets import DATASETS
 from yardbook.plans.exports import export_roster
 from yardbook.plans.requests import ExportRequest
+from yardbook.sources.frames import union_by_name
 from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.seasons import Source, scan_seasons
+from yardbook.sources.seasons import Source, open_source
 from yardbook.sources.tables import read_table
 
 
@@ -24,19 +24,17 @@ def preview_export(spark: SparkSession, request: ExportRequest, source: Source)
 
     A season that would be skipped as empty has 0 records and no name.
     """
-    dataset = request.dataset
-    lines = dataset.build(scan_seasons(spark, source, request.seasons), request.season_type)
-    counts = lines.groupBy("season").agg(F.count("*").alias("records"))
+    dataset, opened = request.dataset, open_source(spark, source)
+    counted = [request.seasons.to_frame(spark).withColumn("records", F.lit(0))]
+    for batch in opened.batches(list(request.seasons)):
+        lines = dataset.build(opened.load(batch), request.season_type)
+        counted.append(lines.select("season", F.lit(1).alias("records")))
     name = export_name_column(dataset.prefix, request.season_type)
     return (
-        request.seasons.to_frame(spark)
-        .join(counts, "season", "left")
-        .select(
-            F.lit(dataset.name).alias("dataset"),
-            "season",
-            F.coalesce("records", F.lit(0)).alias("records"),
-            F.when(F.col("records").isNotNull(), name).alias("export_name"),
-        )
+        union_by_name(counted)
+        .groupBy(F.lit(dataset.name).alias("dataset"), "season")
+        .agg(F.sum("records").alias("records"))
+        .withColumn("export_name", F.when(F.col("records") > 0, name))
     )
 
 
@@ -49,7 +47,7 @@ def preview_all(
     """:func:`preview_export` of all four datasets."""
     requests = [ExportRequest.of(dataset, seasons, season_type) for dataset in DATASETS.values()]
     previews = [preview_export(spark, each, sources[each.dataset.table]) for each in requests]
-    return reduce(DataFrame.unionByName, previews)
+    return union_by_name(previews)
 
 
 def query_season_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -16,8 +15,8 @@ from pyspark.sql import types as T
 
 from yardbook.functions.names import export_name
 from yardbook.plans.requests import ExportRequest
-from yardbook.sources.export_folder import ExportFolder, exported_columns
-from yardbook.sources.frames import local_frame
+from yardbook.sources.export_folder import ExportFolder, exported_columns, gather_seasons
+from yardbook.sources.frames import local_frame, union_by_name
 from yardbook.sources.seasons import DATA_ERRORS, SeasonSource, Source, open_source
 
 logger = logging.getLogger(__name__)
@@ -84,6 +83,7 @@ class ExportRun:
     def _write(self, rows: DataFrame, seasons: Sequence[int]) -> None:
         dataset, season_type = self.request.dataset, self.request.season_type
         lines = dataset.build(rows, season_type)
+        lines = gather_seasons(lines) if dataset.aggregated else lines
         self.records.update(self.folder.write(lines, seasons, season_type, dataset.split_by))
         self.schema = exported_columns(lines, dataset.split_by).schema
 
@@ -125,8 +125,13 @@ class ExportRun:
         return self
 
     def read_back(self) -> DataFrame:
-        """Every export now in the folder, typed like this run's. Fails if a season failed."""
-        return self.folder.read(self.checked().schema)
+        """Every export now in the folder, with this run's columns and types.
+
+        If the run had nothing to read, the values are text. Fails if a season failed.
+        """
+        if self.checked().schema is None:
+            return self.folder.read_by_header().drop("export_columns")
+        return self.folder.read(self.schema)
 
 
 def _message(error: Exception) -> str:
@@ -152,7 +157,7 @@ def run_export(
 
 
 def combined_status(runs: Iterable[ExportRun]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (run.status() for run in runs))
+    return union_by_name(run.status() for run in runs)
 
 
 def summarize_runs(status: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def opponent_adjusted_rushing(
     )
     means = meetings.groupBy("season").agg((F.sum("yards") / F.sum("rushes")).alias("mean"))
 
-    rusher, defense = F.concat(F.lit("rusher:"), "player_id"), F.concat(F.lit("defense:"), "defense")
+    rusher = F.concat(F.lit("rusher:"), "player_id")
+    defense = F.concat(F.lit("defense:"), "defense")
     links = join_lookup(meetings, means, ["season"]).select(
         "season",
         F.stack(F.lit(2), rusher, defense, defense, rusher).alias("unknown", "other"),

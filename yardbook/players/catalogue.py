@@ -147,8 +147,12 @@ def catalogue_measures() -> dict[str, Column]:
     }
 
 
-SEASON_CATALOGUE = stats_dataset("season_catalogue", "season_data", season_stats, catalogue_measures)
-WEEKLY_CATALOGUE = stats_dataset("weekly_catalogue", "weekly_data", weekly_stats, catalogue_measures)
+SEASON_CATALOGUE = stats_dataset(
+    "season_catalogue", "season_data", season_stats, catalogue_measures
+)
+WEEKLY_CATALOGUE = stats_dataset(
+    "weekly_catalogue", "weekly_data", weekly_stats, catalogue_measures
+)
 
 
 def export_catalogue(

@@ -1,5 +1,6 @@
 SELECT season, player_id,
-       count(*) FILTER (play_type = 'pass' AND outcome IN ('complete', 'incomplete', 'interception'))
+       count(*) FILTER (play_type = 'pass'
+           AND outcome IN ('complete', 'incomplete', 'interception'))
            AS attempts,
        count(*) FILTER (play_type = 'pass' AND outcome = 'complete') AS completions,
        count(*) FILTER (play_type = 'pass' AND outcome = 'interception') AS interceptions,
@@ -12,7 +13,8 @@ SELECT season, player_id,
        count(*) FILTER (outcome = 'fumble') AS fumbles,
        count(*) FILTER (play_type = 'kick' AND outcome IN ('good', 'missed')) AS kicks_tried,
        count(*) FILTER (play_type = 'kick' AND outcome = 'good') AS kicks_made,
-       coalesce(max(kick_distance) FILTER (play_type = 'kick' AND outcome = 'good'), 0) AS longest_made
+       coalesce(max(kick_distance) FILTER (play_type = 'kick'
+           AND outcome = 'good'), 0) AS longest_made
 FROM plays
 WHERE season_type = 'REG' AND player_id IS NOT NULL
 GROUP BY season, player_id

@@ -7,7 +7,8 @@ WITH weeks AS (
                    - CASE WHEN outcome = 'fumble' THEN 2 ELSE 0 END
                WHEN play_type = 'kick' AND outcome = 'good' THEN 3
                ELSE 0 END)::DECIMAL(18, 2) AS points,
-           (points + count(*) FILTER (play_type = 'target' AND outcome = 'complete'))::DECIMAL(18, 2)
+           (points + count(*) FILTER (play_type = 'target'
+               AND outcome = 'complete'))::DECIMAL(18, 2)
                AS ppr_points
     FROM plays WHERE season_type = 'REG' AND player_id <> 'P00-000000'
     GROUP BY season, week, player_id

@@ -71,14 +71,11 @@ def age_curve(plays: DataFrame, rosters: DataFrame) -> DataFrame:
     """
     career = Window.partitionBy("player_id").orderBy("season")
     played_year_before = F.lag("season").over(career) == F.col("season") - 1
-    rates = (
-        _season_lines(plays)
-        .withColumn("rate", F.col("yards") / F.col("games"))
-        .withColumn("change", F.when(played_year_before, F.col("rate") - F.lag("rate").over(career)))
-    )
+    change = F.when(played_year_before, F.col("rate") - F.lag("rate").over(career))
+    rates = _season_lines(plays).withColumn("rate", F.col("yards") / F.col("games"))
     people = season_attributes(rosters, ["position", "birth_date"]).dropna()
     return (
-        join_lookup(rates, people, SEASON_KEY, "inner")
+        join_lookup(rates.withColumn("change", change), people, SEASON_KEY, "inner")
         .groupBy("position", (F.col("season") - F.year("birth_date")).alias("age"))
         .agg(
             F.count("*").alias("player_seasons"),

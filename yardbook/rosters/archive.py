@@ -6,24 +6,21 @@ Every file is matched against its own header, and files are spread over tasks li
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardbook.functions.csv_text import ends_inside_quotes, first_line, split_fields, split_records
 from yardbook.operators.joins import join_lookup
-from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, Seasons, in_seasons
+from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, Seasons, in_seasons, seasons_in
 from yardbook.plans.datasets import ROSTER, Dataset
 from yardbook.plans.requests import ExportRequest
 from yardbook.plans.runs import ExportRun
-from yardbook.sources import files
 from yardbook.sources.csv_format import MISSING
 from yardbook.sources.schemas import ROSTER_COLUMNS, ROSTER_EXPORT
-from yardbook.sources.scratch import cached, scratch_folder
+from yardbook.sources.scratch import scratch_folder
+from yardbook.sources.screened_table import ScreenedTable
 from yardbook.sources.seasons import open_source
-from yardbook.sources.stored_table import StoredTable
 from yardbook.sources.tables import read_table
 
 # What a value must look like before it is cast; Spark's casts alone are more lenient.
@@ -107,7 +104,8 @@ def judge_archive(archive: DataFrame) -> DataFrame:
     )
     repeated = F.concat(F.lit("repeated columns: "), F.array_join("repeated", ", "))
     damage = F.coalesce("damage", F.when(F.size("repeated") > 0, repeated)).alias("reason")
-    texts = _with_fields(records).select("file_id", "file_season", "record", damage, *_text_values())
+    origin = ("file_id", "file_season", "record")
+    texts = _with_fields(records).select(*origin, damage, *_text_values())
 
     typed = {f.name: _typed(f) for f in ROSTER_EXPORT if f.dataType in _VALUE_PATTERNS}
     bad_values = (
@@ -117,28 +115,15 @@ def judge_archive(archive: DataFrame) -> DataFrame:
     return texts.withColumns({"reason": F.coalesce("reason", *bad_values), **typed})
 
 
-@dataclass(frozen=True)
-class ArchiveTables:
-    """The typed rosters read from an archive, and the quarantine of what could not be read."""
-
-    spark: SparkSession
-    path: str
-
-    @property
-    def rosters(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.path, "rosters"), "file_season")
+def ingest_archive(archive: DataFrame, path: str) -> ScreenedTable:
+    """Store the archive's sound records, typed, and quarantine the rest with their ``reason``.
 
-    @property
-    def quarantine(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.path, "quarantine"), "file_season")
-
-    def load(self, archive: DataFrame) -> None:
-        """Replace the seasons that ``archive`` has files for, in both tables."""
-        seasons = [row.season for row in archive.select("season").distinct().collect()]
-        accepted = F.col("reason").isNull()
-        with cached(judge_archive(archive)) as judged:
-            self.rosters.replace(judged.where(accepted).drop("record", "reason"), seasons)
-            self.quarantine.replace(judged.where(~accepted).drop(*ROSTER_COLUMNS), seasons)
+    The seasons that ``archive`` has files for are replaced.
+    """
+    table, accepted = ScreenedTable(archive.sparkSession, path, "file_season"), F.isnull("reason")
+    judged = judge_archive(archive).withColumn("record", F.when(~accepted, F.col("record")))
+    table.replace(judged, accepted, seasons_in(archive))
+    return table
 
 
 _ARCHIVED_ROSTER = Dataset(
@@ -150,7 +135,9 @@ _ARCHIVED_ROSTER = Dataset(
 )
 
 
-def export_archive(archive: DataFrame, output: str, seasons: Seasons = DEFAULT_SEASONS) -> ExportRun:
+def export_archive(
+    archive: DataFrame, output: str, seasons: Seasons = DEFAULT_SEASONS
+) -> ExportRun:
     """Run the roster export over an archive; values are passed on without being type-checked.
 
     A season with any damaged record fails as a whole, because part of a season would pass for
@@ -174,13 +161,13 @@ def export_archive(archive: DataFrame, output: str, seasons: Seasons = DEFAULT_S
 def schema_drift(archive: DataFrame) -> DataFrame:
     """Per season, how many files lack each required column or add each unknown one."""
     header = F.when(F.col("line") != "", split_fields(F.col("line"))).otherwise(F.array())
-    drifting = F.concat(F.array_except(_required(), "header"), F.array_except("header", _required()))
+    missing, extra = F.array_except(_required(), "header"), F.array_except("header", _required())
     drift = F.when(F.col("column_name").isin(*ROSTER_COLUMNS), "missing").otherwise("extra")
     counts = (
         archive.groupBy("season", first_line("content").alias("line"))
         .agg(F.count("*").alias("files"))
         .withColumn("header", header)
-        .withColumn("column_name", F.explode(drifting))
+        .withColumn("column_name", F.explode(F.concat(missing, extra)))
         .groupBy("season", "column_name", drift.alias("drift"))
         .agg(F.sum("files").alias("files"))
     )
@@ -190,9 +177,9 @@ def schema_drift(archive: DataFrame) -> DataFrame:
 
 def query_roster_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's sound records as one typed table."""
-    tables = ArchiveTables(spark, scratch_folder(spark, "roster-archive"))
-    tables.load(read_table(spark, data_dir, "roster_files"))
-    return tables.rosters.read().drop("file_season")
+    archive = read_table(spark, data_dir, "roster_files")
+    table = ingest_archive(archive, scratch_folder(spark, "roster-archive"))
+    return table.clean().select("file_id", *ROSTER_COLUMNS)
 
 
 def query_roster_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

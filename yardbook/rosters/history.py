@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.times import DAY, time_slice
 from yardbook.operators.joins import join_lookup
 from yardbook.operators.ranking import keep_greatest
+from yardbook.operators.scope import seasons_in
 from yardbook.operators.sequences import spells
 from yardbook.sources.frames import local_frame
 from yardbook.sources.tables import read_table
@@ -35,10 +36,10 @@ def roster_turnover(rosters: DataFrame) -> DataFrame:
     The comparison is with the previous season on file, so a year that was not played is skipped.
     """
     listed = rosters.select("season", "team", "gsis_id").dropna()
-    seasons = sorted(row.season for row in listed.select("season").distinct().collect())
-    calendar = local_frame(rosters.sparkSession, pairwise(seasons), "previous_season int, season int")
+    pairs = pairwise(seasons_in(listed))
+    calendar = local_frame(rosters.sparkSession, pairs, "previous_season int, season int")
     current = listed.join(calendar, "season")
-    earlier = listed.withColumnRenamed("season", "previous_season").join(calendar, "previous_season")
+    earlier = listed.toDF("previous_season", "team", "gsis_id").join(calendar, "previous_season")
     veterans = earlier.select("season", "gsis_id").distinct().withColumn("veteran", F.lit(True))
     players = (
         current.withColumn("now", F.lit(True))

@@ -29,7 +29,7 @@ EVIDENCE = (
     "provider_id",
     "name_birth_college",
     "name_birth_date",
-    "name_birthday",
+    "name_near_birth_date",
     "name_college_rookie_year",
     "initial_birth_date",
     "name_team_jersey",
@@ -48,6 +48,11 @@ def _known(column: str) -> Column:
     return F.when(~F.trim(column).isin("", MISSING), F.trim(column))
 
 
+def _provider_id(column: str) -> Column:
+    """The id without leading zeros, which leaves nothing of the filler ``0``."""
+    return F.nullif(F.ltrim(_known(column), F.lit("0")), F.lit(""))
+
+
 def _with_name_parts(rosters: DataFrame) -> DataFrame:
     """Add the ``surname`` and every known ``given`` name, an initial or a nickname included."""
     columns = ("full_name", "first_name", "last_name", "football_name")
@@ -55,23 +60,21 @@ def _with_name_parts(rosters: DataFrame) -> DataFrame:
     full = F.when(F.size("_full_name") > 1, F.col("_full_name"))
     given = F.array(F.get("_first_name", 0), F.get(full, 0), F.get("_football_name", 0))
     surname = F.coalesce(*(F.try_element_at(name, F.lit(-1)) for name in ("_last_name", full)))
-    return words.withColumns({"surname": surname, "given": F.array_distinct(F.array_compact(given))})
+    given = F.array_distinct(F.array_compact(given))
+    return words.withColumns({"surname": surname, "given": given})
 
 
 def _match_keys(rosters: DataFrame) -> DataFrame:
     """Distinct rows of ``member``, ``key`` and ``strength``, its place in :data:`EVIDENCE`."""
     initial, name = F.substring("given", 1, 1), F.when(F.length("given") > 1, F.col("given"))
     born, college = F.col("birth_date"), F.lower(_known("college"))
-    birthday = F.date_format(born, "MM-dd")
     rookie_year = F.col("season").cast("bigint") - F.col("years_exp")
-    # Without its leading zeros, the filler "0" is no id at all.
-    provider_ids = {c: F.nullif(F.ltrim(_known(c), F.lit("0")), F.lit("")) for c in PROVIDER_ID_COLUMNS}
     recipes = [
-        *(("provider_id", [initial, F.lit(c), value]) for c, value in provider_ids.items()),
+        *(("provider_id", [initial, F.lit(c), _provider_id(c)]) for c in PROVIDER_ID_COLUMNS),
         ("name_birth_college", [name, born, college]),
         ("name_birth_date", [name, born]),
-        # Birth years that are one apart share one of these two keys.
-        *(("name_birthday", [name, birthday, F.year(born) + shift]) for shift in (0, 1)),
+        # Birth dates that are a year apart share one of these keys.
+        *(("name_near_birth_date", [name, F.date_add(born, days)]) for days in (0, 365, 366)),
         ("name_college_rookie_year", [name, college, rookie_year]),
         ("initial_birth_date", [initial, born, F.col("position")]),
         ("name_team_jersey", [initial, F.col("team"), F.col("jersey_number")]),

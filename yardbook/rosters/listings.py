@@ -17,7 +17,7 @@ def latest_listings(rosters: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     preferences = [-F.col("week").cast("bigint"), *map(F.col, columns)]
     order = [part for value in preferences for part in (value.isNull(), value)]
-    listed = rosters.where(F.col("gsis_id").isNotNull()).select("season", "gsis_id", "week", *columns)
+    listed = rosters.select("season", "gsis_id", "week", *columns).where(F.isnotnull("gsis_id"))
     return keep_least(listed, ["season", "gsis_id"], order).drop("week")
 
 

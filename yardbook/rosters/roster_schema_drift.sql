@@ -15,7 +15,8 @@ WITH expected AS (
            'missing' AS drift, season_files
     FROM headers
     UNION ALL
-    SELECT season, unnest([n FOR n IN header IF NOT list_contains(required, n)]), 'extra', season_files
+    SELECT season, unnest([n FOR n IN header IF NOT list_contains(required, n)]), 'extra',
+           season_files
     FROM headers
 )
 SELECT season, column_name, drift, count(*) AS files, season_files FROM drifts GROUP BY ALL

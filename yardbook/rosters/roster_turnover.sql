@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT DISTINCT season, team, gsis_id FROM rosters WHERE team IS NOT NULL AND gsis_id IS NOT NULL
+    SELECT DISTINCT season, team,
+           gsis_id FROM rosters WHERE team IS NOT NULL AND gsis_id IS NOT NULL
 ), dated AS (
     SELECT *, (SELECT max(season) FROM listed e WHERE e.season < l.season) AS previous_season
     FROM listed l
@@ -9,7 +10,8 @@ WITH listed AS (
     FROM dated d WHERE previous_season IS NOT NULL
 ), counts AS (
     SELECT season, team, previous_season, count(*) AS players, count(*) FILTER (stayed) AS kept,
-           count(*) FILTER (NOT stayed) AS transferred, count(*) FILTER (stayed IS NULL) AS newcomers
+           count(*) FILTER (NOT stayed) AS transferred,
+           count(*) FILTER (stayed IS NULL) AS newcomers
     FROM origins GROUP BY ALL
 )
 SELECT *, (SELECT count(*) FROM listed e

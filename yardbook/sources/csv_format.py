@@ -6,6 +6,8 @@ microseconds. The one loss is that text which is exactly ``NA`` reads back as nu
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
@@ -24,15 +26,20 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+}
+
+# For writing only: without a format, the reader takes its much faster ISO 8601 parser.
+_WRITER_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
+    "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
 }
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of ``rows`` in the export dialect: a header, then records without row numbers."""
-    return rows.write.format("csv").options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return rows.write.format("csv").options(**_DIALECT, **_WRITER_OPTIONS)
 
 
 def csv_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
@@ -44,6 +51,22 @@ def csv_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     )
 
 
+def header_schema(spark: SparkSession, path: str, types: T.StructType) -> T.StructType | None:
+    """The columns that the header of a CSV file names, typed by ``types`` or else as text.
+
+    For a folder one file is looked at, and :func:`csv_reader` checks the others against it as it
+    reads them. A folder without CSV files gives None.
+    """
+    if files.is_folder(spark, path):
+        part = next((name for name in files.list_names(spark, path) if ".csv" in name), None)
+        if part is None:
+            return None
+        path = files.join(path, part)
+    (header,) = csv.reader([files.read_first_line(spark, path).removeprefix("\ufeff")])
+    known = {field.name: field.dataType for field in types}
+    return T.StructType([T.StructField(name, known.get(name, T.StringType())) for name in header])
+
+
 def query_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking feed after a trip through CSV, NaN, infinities and decimals included."""
     tracking = read_table(spark, data_dir, "tracking_stats")

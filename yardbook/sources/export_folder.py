@@ -7,11 +7,9 @@ so that many tasks can write and read a large season at once. Every part has the
 
 from __future__ import annotations
 
-import csv
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +22,10 @@ from yardbook.functions.names import (
     name_ending,
     quoted,
 )
-from yardbook.operators.scope import is_among
+from yardbook.operators.scope import is_among, seasons_in
 from yardbook.sources import files
-from yardbook.sources.csv_format import csv_reader, csv_writer
-from yardbook.sources.frames import local_frame
+from yardbook.sources.csv_format import csv_reader, csv_writer, header_schema
+from yardbook.sources.frames import local_frame, union_by_name
 
 _PARTITION = "export_name="
 _NAME_FIELD = T.StructField("export_name", T.StringType())
@@ -38,6 +36,14 @@ _LISTING = T.StructType([_NAME_FIELD, T.StructField("length", T.LongType())])
 _MAX_COUNTERS = 64
 
 
+def gather_seasons(rows: DataFrame) -> DataFrame:
+    """Bring each season's rows together again after a shuffle has scattered them.
+
+    A small season then becomes one file, while Spark splits a large one over many tasks.
+    """
+    return rows.hint("rebalance", "season")
+
+
 def exported_columns(rows: DataFrame, split_by: str) -> DataFrame:
     """A ``split_by`` column other than ``season`` only routes rows and is not written."""
     return rows if split_by == "season" else rows.drop(split_by)
@@ -55,7 +61,7 @@ class ExportFolder:
         """Names of the stored exports, or those of one season type, whichever run wrote them."""
         return [
             entry.removeprefix(_PARTITION)
-            for entry in files.list_names(self.spark, self.path)
+            for entry in sorted(files.list_names(self.spark, self.path))
             if entry.startswith(_PARTITION) and entry.endswith(name_ending(season_type))
         ]
 
@@ -76,7 +82,7 @@ class ExportFolder:
         """
         rows = rows.where(is_among(seasons, split_by))
         if len(seasons) > _MAX_COUNTERS:
-            seasons = [row[0] for row in rows.select(split_by).distinct().collect()]
+            seasons = seasons_in(rows, split_by)
         if not seasons:
             return {}
         counts = Observation()
@@ -104,7 +110,7 @@ class ExportFolder:
             return local_frame(self.spark, [], named_schema)
         reader = csv_reader(self.spark, named_schema)
         rows = reader.load(locations, basePath=self.path, pathGlobFilter="*.csv")
-        return rows.select(*map(quoted, named_schema.names))
+        return rows.selectExpr(*map(quoted, named_schema.names))
 
     def read_by_header(
         self, types: T.StructType | None = None, season_type: str | None = None
@@ -114,24 +120,14 @@ class ExportFolder:
         A column that an export lacks is null in its rows, and one that ``types`` does not list
         is text. ``export_columns`` is the number of columns in the row's own export.
         """
-        known = {field.name: field.dataType for field in types or ()}
-        tables = []
-        for header, names in self._by_header(self.names(season_type)).items():
-            fields = [T.StructField(name, known.get(name, T.StringType())) for name in header]
-            table = self.read(T.StructType(fields), names)
-            tables.append(table.withColumn("export_columns", F.lit(len(header))))
-        if not tables:
-            return self.read(types or T.StructType(), []).withColumn("export_columns", F.lit(0))
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-    def _by_header(self, names: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
-        """Export names by header. One part is looked at; reading checks the others against it."""
-        groups = defaultdict(list)
-        for name in names:
-            if part := files.first_file(self.spark, self.location(name), ".csv"):
-                header = next(csv.reader([files.read_first_line(self.spark, part)]))
-                groups[tuple(header)].append(name)
-        return groups
+        types, names_by_header = types or T.StructType(), defaultdict(list)
+        for name in self.names(season_type):
+            if header := header_schema(self.spark, self.location(name), types):
+                names_by_header[header].append(name)
+        return union_by_name(
+            self.read(header, names).withColumn("export_columns", F.lit(len(header)))
+            for header, names in (names_by_header or {types: []}).items()
+        )
 
     def sizes(self) -> DataFrame:
         """Name, season and size of every stored export, from the file listing alone."""

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def join(base: str, *names: str) -> str:
     """Append ``names`` to a path or URI."""
     return "/".join([str(base).rstrip("/"), *names])
@@ -12,43 +18,40 @@ def join(base: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """Return the Hadoop ``FileSystem`` and ``Path`` for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside ``folder``, hidden ones left out; empty if there is none."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.isDirectory(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
-
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, hidden ones left out; none if it does not exist.
 
-def first_file(spark: SparkSession, folder: str, suffix: str = "") -> str | None:
-    """Path of one data file in ``folder``, found without walking the rest; None if it has none."""
+    Each name is a call into the JVM, so in a folder of data files take only what is needed.
+    """
     file_system, location = resolve(spark, folder)
-    listing = file_system.listStatusIterator(location)
-    stream = spark._jvm.org.apache.hadoop.util.functional.RemoteIterators
-    listing = stream.typeCastingRemoteIterator(listing)
-    while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if name.endswith(suffix) and not name.startswith((".", "_")):
-            return join(folder, name)
-    return None
+    if file_system.isDirectory(location):
+        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith((".", "_")))
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:
-    """First line of a UTF-8 text file, without its line ending."""
+    """First line of a UTF-8 text file, compressed or not, without its line ending."""
     file_system, location = resolve(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
     try:
-        return reader.readLine() or ""
+        stream = codec.createInputStream(stream) if codec else stream
+        text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        return _java_class(spark, "java.io.BufferedReader")(text).readLine() or ""
     finally:
-        reader.close()
+        stream.close()

@@ -1,8 +1,9 @@
-"""DataFrames made from a handful of Python values, such as a run report."""
+"""Making DataFrames from a handful of Python values, and from several other DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,3 +22,8 @@ def local_frame(
         schema = T.StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables. A column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

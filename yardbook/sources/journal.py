@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,36 +15,49 @@ from yardbook.sources import files
 
 @dataclass(frozen=True)
 class Journal:
-    """Entries are only ever added, and a reader sees each one either whole or not at all."""
+    """Entries are numbered from 1 and only ever added. A reader sees one whole or not at all."""
 
     spark: SparkSession
     path: str
 
+    def count(self) -> int:
+        """The number of entries, found by bisection because a stream's journal gets long."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._file(number))
+
+        present, missing = 0, 1
+        while not is_missing(missing):
+            present, missing = missing, 2 * missing
+        return present + bisect_left(range(present + 1, missing), True, key=is_missing)
+
     def entries(self) -> list[Any]:
-        return [self._read(name) for name in files.list_names(self.spark, self.path)]
+        return [self._read(number) for number in range(1, self.count() + 1)]
 
     def latest(self) -> Any | None:
-        names = files.list_names(self.spark, self.path)
-        return self._read(names[-1]) if names else None
+        number = self.count()
+        return self._read(number) if number else None
 
     def add(self, entry: Any, number: int | None = None) -> int:
-        """Add an entry and return its number, counting from 1.
+        """Add an entry and return its number.
 
         A writer that names the ``number`` it expects gets ``FileExistsError`` if another writer
         was there first.
         """
-        number = number or len(files.list_names(self.spark, self.path)) + 1
-        target = files.join(self.path, f"{number:010d}.json")
-        file_system, location = files.resolve(self.spark, target)
+        number = number or self.count() + 1
+        file_system, target = files.resolve(self.spark, self._file(number))
         _, draft = files.resolve(self.spark, files.join(self.path, f".draft-{uuid.uuid4().hex}"))
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
         finally:
             stream.close()
-        if file_system.exists(location) or not file_system.rename(draft, location):
-            raise FileExistsError(target)
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(self._file(number))
         return number
 
-    def _read(self, name: str) -> Any:
-        return json.loads(files.read_first_line(self.spark, files.join(self.path, name)))
+    def _file(self, number: int) -> str:
+        return files.join(self.path, f"{number:010d}.json")
+
+    def _read(self, number: int) -> Any:
+        return json.loads(files.read_first_line(self.spark, self._file(number)))

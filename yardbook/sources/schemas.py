@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, for sources that carry none (CSV files and streams)."""
+"""Declared schemas of the input tables, and checking an input against one."""
 
 from __future__ import annotations
 
@@ -121,6 +121,16 @@ PLAY_CORRECTIONS = _schema(
 SCORE_FEED = _schema(message_id=_LONG, received_at=_TIMESTAMP, payload=_STRING)
 
 
+# The declared types of each input table, by the table's name.
+INPUT_TYPES = {
+    "plays": PLAYS,
+    "rosters": ROSTER_EXPORT,
+    "schedules": SCHEDULES,
+    "play_corrections": PLAY_CORRECTIONS,
+    "score_feed": SCORE_FEED,
+}
+
+
 class MissingColumns(ValueError):
     """The input lacks columns that a job needs."""
 
@@ -133,6 +143,13 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumns(f"missing required columns: {', '.join(missing)}")
 
 
+def with_declared_types(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast the columns that ``rows`` stores in another type than ``schema`` declares."""
+    stored = {field.name: field.dataType for field in rows.schema}
+    differing = (f for f in schema if stored.get(f.name, f.dataType) != f.dataType)
+    return rows.withColumns({f.name: rows[f.name].cast(f.dataType) for f in differing})
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Return the columns of ``schema``, in its order and types.
 

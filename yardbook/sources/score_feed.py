@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.times import DAY, time_slice
 from yardbook.operators.ranking import keep_greatest
-from yardbook.sources.stored_table import StoredTable
+from yardbook.sources.stored_table import Load, StoredTable
 
 SCORE_FIELDS = ("game_id", "revision", "state", "home_score", "away_score")
 
@@ -54,6 +54,9 @@ def quarantine_messages(
     table: StoredTable, messages: DataFrame, reason: Column, load: Load | None = None
 ) -> None:
     """Set aside, once each, the messages whose ``reason`` is not null. Split by ``period``."""
-    period = time_slice("received_at", 7 * DAY).alias("period")
-    rejected = messages.select("message_id", "received_at", "payload", reason.alias("reason"), period)
-    table.merge(rejected.where(F.col("reason").isNotNull()), lambda rows: rows.distinct(), load)
+    rejected = (
+        messages.select("message_id", "received_at", "payload", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .withColumn("period", time_slice("received_at", 7 * DAY))
+    )
+    table.merge(rejected, lambda rows: rows.distinct(), load)

@@ -6,7 +6,8 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, SeasonRange, Seasons, is_among
 from yardbook.session import map_concurrently
 from yardbook.sources import files
-from yardbook.sources.csv_format import csv_reader
+from yardbook.sources.csv_format import csv_reader, header_schema
+from yardbook.sources.frames import union_by_name
 from yardbook.sources.schemas import MissingColumns
 from yardbook.sources.tables import STRICT_READ, table_path
 
@@ -27,6 +29,9 @@ DATA_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
 
 _SEASON_FOLDER = re.compile(r"(?:landed_)?season=([0-9]+)")
 
+# Endings of what may lie beside the seasons: notes, and the folder of rows that have no season.
+_NOT_DATA = (".md", ".txt", "season=__HIVE_DEFAULT_PARTITION__")
+
 
 class SeasonSource(Protocol):
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
@@ -53,48 +58,60 @@ class WholeTable:
         return self._rows.where(is_among(seasons))
 
 
+@dataclass(frozen=True)
+class _FileFormat:
+    """Parquet, or CSV when the types of its columns are given."""
+
+    spark: SparkSession
+    csv_types: T.StructType | None
+
+    def scan(self, path: str, **options) -> DataFrame:
+        """Read a file or folder with the columns that it has."""
+        if self.csv_types is None:
+            return self.spark.read.options(**STRICT_READ, **options).parquet(path)
+        schema = header_schema(self.spark, path, self.csv_types) or self.csv_types
+        return self.reader(schema).load(path, **options)
+
+    def reader(self, schema: T.StructType) -> DataFrameReader:
+        if self.csv_types is None:
+            return self.spark.read.format("parquet").schema(schema).options(**STRICT_READ)
+        return csv_reader(self.spark, schema)
+
+
 class LandedSeasons:
     """A folder with one subfolder per season, each read with its own schema.
 
     A scan opens only the subfolders asked for, so damage to one season cannot affect another.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        folders: dict[int, str],
-        reader: Callable[[], DataFrameReader],
-    ):
-        self._spark, self._path, self._folders, self._reader = spark, path, folders, reader
+    def __init__(self, file_format: _FileFormat, path: str, folders: dict[int, str]):
+        self._format, self._path, self._folders = file_format, path, folders
         self._schemas: dict[int, T.StructType] = {}
 
     def _schema(self, season: int) -> T.StructType:
         if season not in self._schemas:
-            rows = self._reader().load(self._folders[season], basePath=self._path, mergeSchema=True)
+            rows = self._format.scan(self._folders[season], basePath=self._path, mergeSchema=True)
             self._schemas[season] = rows.schema
         return self._schemas[season]
 
+    def _batch_key(self, season: int) -> T.StructType | int | None:
+        try:
+            has_files = any(files.list_names(self._format.spark, self._folders[season]))
+            return self._schema(season) if has_files else None
+        except DATA_ERRORS:
+            # A batch of its own; loading it raises the error again for the caller to report.
+            return season
+
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
-        def batch_key(season: int) -> str:
-            try:
-                return self._schema(season).json()
-            except DATA_ERRORS:
-                # A batch of its own; loading it raises the error again for the caller to report.
-                return f"unreadable {season}"
-
-        present = [
-            season
-            for season in seasons
-            if season in self._folders and files.first_file(self._spark, self._folders[season])
-        ]
+        landed = [season for season in seasons if season in self._folders]
+        keys = map_concurrently(self._format.spark, self._batch_key, landed)
         groups = defaultdict(list)
-        for season, key in zip(present, map_concurrently(self._spark, batch_key, present)):
+        for season, key in zip(landed, keys):
             groups[key].append(season)
-        return list(groups.values())
+        return [batch for key, batch in groups.items() if key is not None]
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
-        reader = self._reader().schema(self._schema(seasons[0]))
+        reader = self._format.reader(self._schema(seasons[0]))
         rows = reader.load([self._folders[season] for season in seasons], basePath=self._path)
         return rows.drop("landed_season")
 
@@ -103,43 +120,47 @@ Source = SeasonSource | DataFrame | str | os.PathLike
 
 
 def open_source(
-    spark: SparkSession, source: Source, csv_schema: T.StructType | None = None
+    spark: SparkSession, source: Source, csv_types: T.StructType | None = None
 ) -> SeasonSource:
     """Wrap a DataFrame, a table's path, or the path of a folder of per-season subfolders.
 
-    Paths hold Parquet unless ``csv_schema`` is given. Nothing is read until seasons are loaded.
+    Paths hold Parquet, or CSV in the export dialect if ``csv_types`` is given. Nothing is read
+    until seasons are loaded.
     """
     if isinstance(source, DataFrame):
         return WholeTable(lambda: source)
     if not isinstance(source, (str, os.PathLike)):
         return source
 
-    def reader() -> DataFrameReader:
-        if csv_schema is not None:
-            return csv_reader(spark, csv_schema)
-        return spark.read.format("parquet").options(**STRICT_READ)
+    path, file_format = os.fspath(source), _FileFormat(spark, csv_types)
+    folders = _season_folders(spark, path)
+    if folders is None:
+        return WholeTable(lambda: file_format.scan(path))
+    return LandedSeasons(file_format, path, folders)
+
 
-    path = os.fspath(source)
-    matches = filter(None, map(_SEASON_FOLDER.fullmatch, files.list_names(spark, path)))
-    folders = {int(match[1]): files.join(path, match[0]) for match in matches}
-    if folders:
-        return LandedSeasons(spark, path, folders, reader)
-    return WholeTable(lambda: reader().load(path))
+def _season_folders(spark: SparkSession, path: str) -> dict[int, str] | None:
+    """The subfolders of ``path`` by season, or None if it is a table with another layout."""
+    if not files.is_folder(spark, path):
+        return None
+    folders = {}
+    for name in files.list_names(spark, path):
+        if match := _SEASON_FOLDER.fullmatch(name):
+            folders[int(match[1])] = files.join(path, name)
+        elif not name.endswith(_NOT_DATA):
+            return None
+    return folders
 
 
 def scan_seasons(
-    spark: SparkSession,
-    source: Source,
-    seasons: Seasons = DEFAULT_SEASONS,
-    csv_schema: T.StructType | None = None,
+    spark: SparkSession, source: Source, seasons: Seasons = DEFAULT_SEASONS
 ) -> DataFrame:
     """All rows of the requested seasons. A column that only some seasons have is null elsewhere."""
-    requested = SeasonRange.of(seasons)
-    opened = open_source(spark, source, csv_schema)
-    tables = [opened.load(batch) for batch in opened.batches(list(requested))]
-    if not tables:
-        raise FileNotFoundError(f"none of the seasons {requested} has been landed in {source}")
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    requested, opened = SeasonRange.of(seasons), open_source(spark, source)
+    batches = opened.batches(list(requested))
+    if not batches:
+        raise FileNotFoundError(f"none of the seasons {requested} has been landed")
+    return union_by_name(map(opened.load, batches))
 
 
 def land_seasons(rows: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,9 @@ from yardbook.sources.journal import Journal
 from yardbook.sources.scratch import cached
 from yardbook.sources.tables import STRICT_READ
 
+# Appends are merged once a partition has this many folders of the same generation.
+FOLDERS_PER_GENERATION = 16
+
 
 class Load(NamedTuple):
     """One delivery of rows: a named file drop, or the ``number``-th batch of a named feed."""
@@ -38,77 +41,80 @@ class Load(NamedTuple):
     number: int = 0
 
 
+class _Piece(NamedTuple):
+    """What one write put into one partition. Merging pieces gives one of the next generation."""
+
+    partition: int
+    version: str
+    generation: int
+
+
+@dataclass
+class _Commit:
+    number: int = 0
+    schema: dict | None = None
+    pieces: list[_Piece] = field(default_factory=list)
+    loads: dict[str, dict] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.pieces = [_Piece(*piece) for piece in self.pieces]
+
+    def has(self, load: Load | None) -> bool:
+        applied = self.loads.get(load.name) if load else None
+        return applied is not None and applied["number"] >= load.number
+
+    def pieces_in(self, partitions: Iterable[int]) -> list[_Piece]:
+        chosen = set(partitions)
+        return [piece for piece in self.pieces if piece.partition in chosen]
+
+    def pieces_of(self, load: Load) -> list[_Piece]:
+        return [_Piece(*piece) for piece in self.loads[load.name]["pieces"]]
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``, split by a non-null integer column."""
+    """The table at ``path``.
+
+    Attributes:
+        partition_by: A non-null integer column; its values are the units that changes replace.
+        rebalance: Whether to gather each partition into few files before writing. Tables of
+            single plays turn this off: their files are large anyway, and the shuffle is costly.
+        subfolders: Further columns to split each partition by, so that readers can skip them.
+    """
 
     spark: SparkSession
     path: str
     partition_by: str = "season"
+    rebalance: bool = True
+    subfolders: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return self._head()["schema"] is not None
+        return self._commits.count() > 0
 
-    def folders(self) -> dict[int, list[str]]:
-        """The folders that currently make up each partition."""
-        return {
-            int(value): [self._folder(version, value) for version in versions]
-            for value, versions in self._head()["partitions"].items()
-        }
-
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed. Clearing them is left to the owner."""
-        current = {folder for folders in self.folders().values() for folder in folders}
-        data = files.join(self.path, "data")
-        stored = (
-            files.join(data, version, partition)
-            for version in files.list_names(self.spark, data)
-            for partition in files.list_names(self.spark, files.join(data, version))
-        )
-        return [folder for folder in stored if folder not in current]
-
-    def has_load(self, load: Load | None) -> bool:
-        applied = load and self._head()["loads"].get(load.name)
-        return bool(applied) and applied["number"] >= load.number
-
-    def partitions_written_by(self, load: Load) -> list[int]:
-        """The partitions that the last applied load of that name put rows into."""
-        return self._head()["loads"][load.name]["partitions"]
+    def has_load(self, load: Load) -> bool:
+        return self._head().has(load)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        folders = self.folders()
-        chosen = folders if partitions is None else set(partitions) & set(folders)
-        return self._scan([folder for value in chosen for folder in folders[value]])
+        head = self._head()
+        return self._scan(head, head.pieces if partitions is None else head.pieces_in(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        self.replace(rows, (), load)
+    def partitions_written_by(self, load: Load) -> list[int]:
+        """The partitions that the last applied load of that name put rows into."""
+        return [piece.partition for piece in self._head().pieces_of(load)]
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.replace(rows, self.folders())
+        head = self._head()
+        self._commit(head, rows, dropping=head.pieces)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[int], load: Load | None = None) -> None:
-        """Drop ``partitions`` and add ``rows`` in one commit, unless ``load`` was applied before."""
-        if self.has_load(load):
-            return
-        head, version = self._head(), f"v{uuid.uuid4().hex}"
-        rebalanced = rows.hint("rebalance", self.partition_by)
-        rebalanced.write.partitionBy(self.partition_by).parquet(self._folder(version))
-        for value in partitions:
-            head["partitions"].pop(str(value), None)
-        names = files.list_names(self.spark, self._folder(version))
-        written = [int(name.partition("=")[2]) for name in names]
-        for value in written:
-            head["partitions"].setdefault(str(value), []).append(version)
-        if load:
-            applied = {"number": load.number, "version": version, "partitions": written}
-            head["loads"][load.name] = applied
-        head.update(number=head["number"] + 1, schema=rows.schema.toNullable().jsonValue())
-        self._commits.add(head, head["number"])
+    def replace(self, rows: DataFrame, partitions: Iterable[int]) -> None:
+        """Drop ``partitions`` and add ``rows``, in one commit."""
+        head = self._head()
+        self._commit(head, rows, dropping=head.pieces_in(partitions))
 
     def merge(
         self,
@@ -116,61 +122,120 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         load: Load | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows + changes)``."""
-        if self.has_load(load):
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows + changes)``.
+
+        Nothing happens if ``load`` has been applied before.
+        """
+        head = self._head()
+        if head.has(load):
             return
-        if not self.exists():
-            self.append(combine(changes), load)
+        if not head.pieces:
+            self._commit(head, combine(changes), load=load)
             return
         with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace(combine(self.read(touched).unionByName(changes)), touched, load)
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str], load: Load) -> DataFrame:
-        """Append the rows whose ``keys`` the table lacks, and return those that ``load`` added.
+            touched = head.pieces_in(self.partitions_of(changes))
+            merged = combine(self._scan(head, touched).unionByName(changes))
+            self._commit(head, merged, dropping=touched, load=load)
 
-        Rows with equal keys must be identical. Replaying a feed's last load returns the same
-        rows as before, so a step that follows this one can be replayed too.
+    def append_new(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load: Load,
+        enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Append, once each, the rows whose ``keys`` the table lacks; return what ``load`` added.
+
+        Rows with equal keys must be identical. ``enrich`` may add columns to the new ones.
+        Replaying a feed's last load returns the same rows as before, so a step that follows this
+        one can be replayed too.
         """
-        if not self.exists():
-            self.append(rows.distinct(), load)
-        elif not self.has_load(load):
+        head = self._head()
+        if not head.has(load) and not head.pieces:
+            head = self._commit(head, enrich(rows.distinct()), load=load)
+        elif not head.has(load):
+            head = self._compact(head)
             with cached(rows.distinct()) as unique:
-                unseen = unique.join(self._rows_near(unique, keys[0]), list(keys), "left_anti")
-                self.append(unseen.select(*rows.columns), load)
-        applied = self._head()["loads"][load.name]
-        return self._scan([self._folder(applied["version"], p) for p in applied["partitions"]])
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
-        spread = [value for value, folders in self.folders().items() if len(folders) > max_folders]
-        if spread:
-            self.replace(self.read(spread), spread)
-
-    def _rows_near(self, rows: DataFrame, key: str) -> DataFrame:
-        """Stored rows in the partitions and ``key`` range of ``rows``; other files are skipped."""
-        extent = rows.agg(F.collect_set(self.partition_by), F.min(key), F.max(key))
-        partitions, lowest, highest = extent.first()
-        return self.read(partitions).where(F.col(key).between(lowest, highest))
+                unseen = unique.join(self._scan_near(head, unique, keys[0]), [*keys], "left_anti")
+                head = self._commit(head, enrich(unseen.select(*rows.columns)), load=load)
+        return self._scan(head, head.pieces_of(load))
+
+    def folders(self, partition: int) -> list[str]:
+        """The folders that currently make up a partition."""
+        return [self._folder(piece) for piece in self._head().pieces_in([partition])]
+
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced or never committed. Clearing them is left to the owner."""
+        current = set(map(self._folder, self._head().pieces))
+        stored = (
+            files.join(self._data, version, partition)
+            for version in files.list_names(self.spark, self._data)
+            for partition in files.list_names(self.spark, files.join(self._data, version))
+        )
+        return [folder for folder in stored if folder not in current]
+
+    @property
+    def _data(self) -> str:
+        return files.join(self.path, "data")
 
     @property
     def _commits(self) -> Journal:
         return Journal(self.spark, files.join(self.path, "commits"))
 
-    def _head(self) -> dict:
-        return self._commits.latest() or {"number": 0, "schema": None, "partitions": {}, "loads": {}}
+    def _head(self) -> _Commit:
+        return _Commit(**(self._commits.latest() or {}))
 
-    def _folder(self, version: str, value: int | str | None = None) -> str:
-        folder = files.join(self.path, "data", f"version={version}")
-        return folder if value is None else files.join(folder, f"{self.partition_by}={value}")
+    def _folder(self, piece: _Piece) -> str:
+        partition = f"{self.partition_by}={piece.partition}"
+        return files.join(self._data, f"version={piece.version}", partition)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        stored_schema = self._head()["schema"]
-        if stored_schema is None:
+    def _scan(self, head: _Commit, pieces: Sequence[_Piece]) -> DataFrame:
+        if head.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = T.StructType.fromJson(stored_schema)
-        if not folders:
+        schema = T.StructType.fromJson(head.schema)
+        if not pieces:
             return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).options(**STRICT_READ)
-        rows = reader.option("basePath", files.join(self.path, "data")).parquet(*folders)
-        return rows.select(*map(quoted, schema.names))
+        reader = self.spark.read.schema(schema).options(**STRICT_READ, basePath=self._data)
+        return reader.parquet(*map(self._folder, pieces)).selectExpr(*map(quoted, schema.names))
+
+    def _scan_near(self, head: _Commit, rows: DataFrame, key: str) -> DataFrame:
+        """Stored rows in the partitions and ``key`` range of ``rows``; other files are skipped."""
+        extent = rows.agg(F.collect_set(self.partition_by), F.min(key), F.max(key))
+        partitions, lowest, highest = extent.first()
+        stored = self._scan(head, head.pieces_in(partitions))
+        return stored.where(F.col(key).between(lowest, highest))
+
+    def _commit(
+        self,
+        head: _Commit,
+        rows: DataFrame,
+        dropping: Sequence[_Piece] = (),
+        load: Load | None = None,
+        generation: int = 0,
+    ) -> _Commit:
+        version = f"v{uuid.uuid4().hex}"
+        folder = files.join(self._data, f"version={version}")
+        gathered = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        gathered.write.partitionBy(self.partition_by, *self.subfolders).parquet(folder)
+
+        names = files.list_names(self.spark, folder)
+        written = [_Piece(int(name.partition("=")[2]), version, generation) for name in names]
+        applied = {load.name: {"number": load.number, "pieces": written}} if load else {}
+        commit = _Commit(
+            head.number + 1,
+            rows.schema.toNullable().jsonValue(),
+            [piece for piece in head.pieces if piece not in dropping] + written,
+            head.loads | applied,
+        )
+        self._commits.add(asdict(commit), commit.number)
+        return commit
+
+    def _compact(self, head: _Commit) -> _Commit:
+        """Keep the folders per partition logarithmic in the number of appends."""
+        groups: dict[tuple[int, int], list[_Piece]] = {}
+        for piece in head.pieces:
+            groups.setdefault((piece.partition, piece.generation), []).append(piece)
+        for (_, generation), pieces in groups.items():
+            if len(pieces) >= FOLDERS_PER_GENERATION:
+                head = self._commit(head, self._scan(head, pieces), pieces, None, generation + 1)
+        return head

@@ -15,16 +15,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.sources import files, schemas
+from yardbook.sources import files
+from yardbook.sources.schemas import INPUT_TYPES
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import STRICT_READ, table_path
 
-FEED_SCHEMAS = {
-    "plays": schemas.PLAYS,
-    "play_corrections": schemas.PLAY_CORRECTIONS,
-    "score_feed": schemas.SCORE_FEED,
-}
-
 # A backlog is worked off in batches of this many files, each of which is committed on its own.
 FILES_PER_BATCH = 10_000
 
@@ -36,7 +31,7 @@ def read_feed(
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = re.sub(r"(\w)$", r"[\1]", path)
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    reader = spark.readStream.schema(INPUT_TYPES[feed])
     return reader.options(**STRICT_READ, maxFilesPerTrigger=files_per_batch).parquet(path)
 
 
@@ -66,8 +61,8 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last stored batch."""
 
-    def table(self, name: str, partition_by: str = "season") -> StoredTable:
-        return StoredTable(self.spark, files.join(self.path, name), partition_by)
+    def table(self, name: str, partition_by: str = "season", rebalance: bool = True) -> StoredTable:
+        return StoredTable(self.spark, files.join(self.path, name), partition_by, rebalance)
 
     def open_feeds(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> list[DataFrame]:
         paths = {feed: table_path(data_dir, feed) for feed in self.feeds}

@@ -10,14 +10,14 @@ from yardbook.functions.games import opponent
 from yardbook.functions.plays import logged_within
 from yardbook.functions.times import HOUR
 from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.stored_table import Load
+from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import read_table
 from yardbook.streaming.feeds import FeedJob
 
 
 @dataclass(frozen=True)
 class PlayLanding(FeedJob):
-    """A per-season table of all records, tagged with the ``opponent`` and whether they were ``late``.
+    """A per-season table of all records, each with its ``opponent`` and a ``late`` flag.
 
     A repeat has the season of its original, so only that season is searched for it. A record is
     late when it was logged more than an hour after the play.
@@ -25,16 +25,23 @@ class PlayLanding(FeedJob):
 
     schedules: DataFrame
 
+    @property
+    def plays(self) -> StoredTable:
+        return self.table("plays", rebalance=False)
+
     def prepare(self, plays: DataFrame) -> DataFrame:
+        return plays.withColumn("late", ~logged_within(HOUR))
+
+    def _with_opponent(self, records: DataFrame) -> DataFrame:
         games = self.schedules.select("game_id", "home_team", "away_team")
-        tags = opponent().alias("opponent"), (~logged_within(HOUR)).alias("late")
-        return plays.join(games, "game_id", "left").select(*plays.columns, *tags)
+        in_games = records.join(games, "game_id", "left")
+        return in_games.select(*records.columns, opponent().alias("opponent"))
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.table("plays").append_new(batch, ["record_id"], load)
+        self.plays.append_new(batch, ["record_id"], load, enrich=self._with_opponent)
 
     def result(self) -> DataFrame:
-        return self.table("plays").read()
+        return self.plays.read()
 
 
 def query_stream_plays_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from yardbook.operators.player_stats import (
     named,
 )
 from yardbook.operators.scope import credited_plays
-from yardbook.plans.datasets import SEASON_STATS, gather_seasons
-from yardbook.sources.export_folder import ExportFolder
+from yardbook.plans.datasets import SEASON_STATS
+from yardbook.sources.export_folder import ExportFolder, gather_seasons
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
@@ -40,7 +40,7 @@ class LiveWeeklyStats(FeedJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         key = ("season_week", *WEEK_KEY)
         changes = (
-            self.table("counted_records")
+            self.table("counted_records", rebalance=False)
             .append_new(batch, ["record_id"], load)
             .withColumn("season_week", F.col("season").cast("bigint") * 100 + F.col("week"))
             .groupBy(*key)
@@ -68,7 +68,8 @@ class LiveSeasonExport(FeedJob):
 
     def _lines(self, seasons: list[int]) -> DataFrame:
         season_type = F.lit(self.totals.season_type).alias("season_type")
-        return self.totals.read(seasons).select(*SEASON_KEY, season_type, "games", *default_measures())
+        totals = self.totals.read(seasons)
+        return totals.select(*SEASON_KEY, season_type, "games", *default_measures())
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         counted = credited_plays(plays, self.totals.season_type)

@@ -3,7 +3,9 @@ WITH pauses AS (
            - lag(epoch_us(played_at)) OVER (PARTITION BY game_id ORDER BY played_at) AS pause
     FROM plays WHERE played_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY game_id ORDER BY played_at) AS n
+    SELECT *, count(*) FILTER (pause > 600000000) OVER (
+        PARTITION BY game_id ORDER BY played_at
+    ) AS n
     FROM pauses
 )
 SELECT game_id, min(played_at) AS started_at, max(played_at) AS ended_at, count(*) AS records,

@@ -7,7 +7,8 @@ WITH documents AS (
            try_cast(body ->> 'away_score' AS INT) AS away_score
     FROM documents
     WHERE json_type(body, ['game_id', 'state']) = ['VARCHAR', 'VARCHAR']
-      AND list_has_all(['BIGINT', 'UBIGINT'], json_type(body, ['revision', 'home_score', 'away_score']))
+      AND list_has_all(['BIGINT', 'UBIGINT'],
+                       json_type(body, ['revision', 'home_score', 'away_score']))
 )
 SELECT * FROM messages
 WHERE revision IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL

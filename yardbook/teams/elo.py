@@ -8,13 +8,12 @@ steps follows the calendar and not the number of teams.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.games import win_share
-from yardbook.sources.frames import local_frame
+from yardbook.sources.frames import local_frame, union_by_name
 from yardbook.sources.scratch import materialize
 from yardbook.sources.tables import read_table
 from yardbook.teams.results import team_games
@@ -50,7 +49,7 @@ def team_elo_history(schedules: DataFrame) -> DataFrame:
 
     history = Window.partitionBy("team").orderBy("season", "week")
     return (
-        reduce(DataFrame.unionByName, changes)
+        union_by_name(changes)
         .where(F.col("change").isNotNull())
         .withColumn("rating_after", START_RATING + F.sum("change").over(history))
         .withColumn("rating_before", F.lag("rating_after", 1, START_RATING).over(history))
@@ -115,7 +114,8 @@ def _play(ratings: DataFrame, games: DataFrame, span: Sequence[Row]) -> DataFram
     return (
         rows.groupBy("team", "entering")
         .agg(totals.alias("changes"))
-        .select("team", rating.alias("rating"), F.map_from_arrays(weeks, "changes").alias("changes"))
+        .select("team", rating.alias("rating"), "changes")
+        .withColumn("changes", F.map_from_arrays(weeks, "changes"))
     )
 
 

@@ -17,14 +17,13 @@ together, one elimination per pass, so the number of passes does not grow with t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.plays import rate
 from yardbook.operators.joins import join_lookup
 from yardbook.operators.ranking import with_rank
+from yardbook.sources.frames import union_by_name
 from yardbook.sources.scratch import materialize
 from yardbook.sources.tables import read_tables
 from yardbook.teams.results import matchups
@@ -66,7 +65,7 @@ def playoff_seeding(schedules: DataFrame, teams: DataFrame, berths: int = 4) ->
             .where(F.col("seed") <= berths)
             .drop("left")
         )
-    return reduce(DataFrame.unionByName, seeded).select(
+    return union_by_name(seeded).select(
         "season", "league", F.col("seed").cast("int"), "team", "win_pct", "decided_by"
     )
 
@@ -78,7 +77,8 @@ def _records(results: DataFrame) -> DataFrame:
     )
 
     def opponents_win_pct(times: Column) -> Column:
-        return rate(F.sum(times * F.col("opponent_earned")), F.sum(times * F.col("opponent_played")))
+        earned, played = times * F.col("opponent_earned"), times * F.col("opponent_played")
+        return rate(F.sum(earned), F.sum(played))
 
     return (
         join_lookup(results, opponents, ["season", "opponent"])
@@ -125,6 +125,9 @@ def _eliminate(waiting: DataFrame, results: DataFrame) -> DataFrame:
     def if_separating(step: str) -> Column:
         return F.when((F.count(step) == F.count("*")) & (F.min(step) < F.max(step)), step)
 
+    def is_best_if_ruling(step: str) -> Column:
+        return F.when(F.col("step") == step, F.col(step) == F.col("best")[step])
+
     by_code = F.when(F.count("*") > 1, "team_code")
     rulings = (
         scored.where(contending)
@@ -135,10 +138,7 @@ def _eliminate(waiting: DataFrame, results: DataFrame) -> DataFrame:
             F.min("team").alias("first_code"),
         )
     )
-    stays = F.coalesce(
-        *(F.when(F.col("step") == step, F.col(step) == F.col("best")[step]) for step in SCORED_STEPS),
-        F.col("team") == F.col("first_code"),
-    )
+    stays = F.coalesce(*map(is_best_if_ruling, SCORED_STEPS), F.col("team") == F.col("first_code"))
     return (
         join_lookup(scored, rulings, _TIE)
         .withColumn("decided_by", F.coalesce(F.when(contending, F.col("step")), "decided_by"))

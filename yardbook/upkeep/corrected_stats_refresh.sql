@@ -1,6 +1,8 @@
 WITH winners AS (
     SELECT * FROM play_corrections WHERE change_type IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY issued_at DESC, correction_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id ORDER BY issued_at DESC, correction_id DESC
+    ) = 1
 ), records AS (
     SELECT DISTINCT record_id, season, season_type, player_id, yards, touchdown FROM plays
 ), states AS (

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from yardbook.functions.names import export_name
 from yardbook.operators.player_stats import SEASON_KEY, season_stats
 from yardbook.operators.ranking import keep_greatest
-from yardbook.plans.datasets import gather_seasons
+from yardbook.operators.scope import seasons_in
 from yardbook.sources import files
-from yardbook.sources.export_folder import ExportFolder
+from yardbook.sources.export_folder import ExportFolder, gather_seasons
 from yardbook.sources.scratch import materialize, scratch_folder
 from yardbook.sources.stored_table import StoredTable
 from yardbook.sources.tables import read_tables
@@ -42,10 +42,10 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return keep_greatest(rulings, ["record_id"], _PRECEDENCE)
 
 
-def _affected_seasons(plays: DataFrame, winners: DataFrame) -> list[int]:
+def _affected_seasons(records: DataFrame, winners: DataFrame) -> list[int]:
     """Seasons that hold a corrected record, or that a correction moves one into."""
-    holding = plays.join(winners, "record_id", "left_semi").select("season")
-    return [row.season for row in holding.union(winners.select("season")).distinct().collect()]
+    holding = records.join(winners, "record_id", "left_semi").select("season")
+    return seasons_in(holding.union(winners.select("season")))
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class CorrectedPlays:
 
     @property
     def table(self) -> StoredTable:
-        return StoredTable(self.spark, self.path)
+        return StoredTable(self.spark, self.path, rebalance=False)
 
     def store(self, plays: DataFrame) -> None:
         """Start from ``plays``, each record once."""
@@ -86,7 +86,7 @@ class CorrectedPlays:
         changes = materialize(winners.join(current, "record_id", "left").where(is_newer))
 
         both = F.explode(F.array_compact(F.array("season", "stored_season"))).alias("season")
-        seasons = self.table.partitions_of(changes.select(both))
+        seasons = seasons_in(changes.select(both))
         if seasons:
             unchanged = self.table.read(seasons).join(changes, "record_id", "left_anti")
             self.table.replace(changes.select(*stored.columns).unionByName(unchanged), seasons)
@@ -142,9 +142,8 @@ class OfficialStats:
 
     def export(self, plays: DataFrame) -> None:
         """Export every season of ``plays`` as it stands."""
-        seasons = [row.season for row in plays.select("season").distinct().collect()]
         lines = _player_lines(_counted_columns(plays).distinct())
-        self.folder.write(gather_seasons(lines), seasons, "REG")
+        self.folder.write(gather_seasons(lines), seasons_in(plays), "REG")
 
     def refresh(self, plays: DataFrame, corrections: DataFrame) -> DataFrame:
         """Re-export the seasons whose totals ``corrections`` change and return the changed lines.
@@ -153,7 +152,7 @@ class OfficialStats:
         and they are compared with what the exports hold, so a second refresh finds nothing.
         """
         winners = materialize(winning_corrections(corrections))
-        affected = _affected_seasons(plays, winners)
+        affected = _affected_seasons(plays.select("record_id", "season").distinct(), winners)
         records = _counted_columns(plays.where(F.col("season").isin(affected))).distinct()
         upserts = _counted_columns(winners.where(~F.col("deleted")))
         new = materialize(_player_lines(records.join(winners, "record_id", "anti").union(upserts)))
@@ -163,7 +162,7 @@ class OfficialStats:
         restated = materialize(_restated_lines(old, new))
 
         # The list is stored first: once an export is replaced, its differences cannot be found.
-        changed = self.restatements.partitions_of(restated)
+        changed = seasons_in(restated)
         self.restatements.replace(restated, changed)
         written = self.folder.write(gather_seasons(new), changed, "REG")
         for season in set(changed) - set(written):

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.games import opponent
 from yardbook.functions.plays import PLAY_TYPES, is_type
-from yardbook.sources import files
+from yardbook.operators.scope import seasons_in
 from yardbook.sources.schemas import PLAYS, conform
-from yardbook.sources.scratch import cached, scratch_folder
-from yardbook.sources.stored_table import StoredTable
+from yardbook.sources.scratch import scratch_folder
+from yardbook.sources.screened_table import ScreenedTable
 from yardbook.sources.tables import read_tables
 
 
@@ -41,38 +39,15 @@ def judge_plays(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class PlayIngest:
-    """The clean plays under ``path`` and their quarantine, both split by season."""
-
-    spark: SparkSession
-    path: str
-
-    @property
-    def clean(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.path, "clean"))
-
-    @property
-    def quarantine(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.path, "quarantine"))
-
-    def load(self, plays: DataFrame, schedules: DataFrame) -> None:
-        """Replace the seasons that ``plays`` has in both tables, so a rerun duplicates nothing."""
-        accepted = F.col("verdict") == "accepted"
-        with cached(judge_plays(plays, schedules)) as judged:
-            seasons = self.clean.partitions_of(plays)
-            self.quarantine.replace(judged.where(~accepted), seasons)
-            self.clean.replace(judged.where(accepted).drop("verdict"), seasons)
-
-    def verdicts(self) -> DataFrame:
-        """Every stored record, from either table, with what became of it."""
-        accepted = self.clean.read().withColumn("verdict", F.lit("accepted"))
-        records = accepted.unionByName(self.quarantine.read())
-        return records.select("record_id", "season", "play_type", "verdict", "copies")
+def ingest_plays(plays: DataFrame, schedules: DataFrame, table: ScreenedTable) -> None:
+    """Replace the seasons that ``plays`` has, so that a rerun duplicates nothing."""
+    judged = judge_plays(plays, schedules)
+    table.replace(judged, F.col("verdict") == "accepted", seasons_in(plays))
 
 
 def query_plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw record, read back from the clean table and the quarantine."""
-    ingest = PlayIngest(spark, scratch_folder(spark, "ingest"))
-    ingest.load(*read_tables(spark, data_dir, "plays", "schedules"))
-    return ingest.verdicts()
+    table = ScreenedTable(spark, scratch_folder(spark, "ingest"))
+    ingest_plays(*read_tables(spark, data_dir, "plays", "schedules"), table)
+    records = table.clean().unionByName(table.quarantine())
+    return records.select("record_id", "season", "play_type", "verdict", "copies")
