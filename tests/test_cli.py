@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import data_dir, stored_files
 from yardbook.cli import main
@@ -15,7 +16,7 @@ def run(spark, monkeypatch):
 
 
 def export_names(folder):
-    return {path.parent.name.partition("=")[2] for path in stored_files(folder)}
+    return {path.parent.name.partition("=")[2] + path.suffix for path in stored_files(folder)}
 
 
 def test_export_defaults_to_the_current_regular_season(run, tmp_path, capsys):
@@ -53,6 +54,13 @@ def test_failed_seasons_change_the_exit_status_only_when_strict(run, tmp_path):
     assert (run(*args), run(*args, "--strict")) == (0, 1)
 
 
+def test_a_mistyped_folder_is_an_error_rather_than_a_quiet_success(run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["reconcile", f"--output={tmp_path}/absent"])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main(["stream", "feed_delay", f"--data={tmp_path}/absent", f"--store={tmp_path}"])
+
+
 def test_a_dry_run_writes_nothing(run, tmp_path, capsys):
     run("export", "schedule_data", "--dry-run", f"--output={tmp_path}")
     assert "schedule_data_2025.csv" in capsys.readouterr().out

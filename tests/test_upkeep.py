@@ -95,7 +95,7 @@ def test_only_seasons_whose_totals_change_are_exported_again(spark, tmp_path):
 
     restated = tuples(stats.refresh(plays, corrections), "season", "change", "new_yards")
     assert restated == [(2023, "removed", None), (2024, "changed", 9)]
-    kept = {path.parent.name[-12:-8] for path in before.keys() & stored_files(stats.folder.path)}
+    kept = {path.parent.name[-8:-4] for path in before.keys() & stored_files(stats.folder.path)}
     assert kept == {"2021", "2022"}
     assert dict(tuples(stats.folder.manifest(), "season", "records"))[2023] == 0
     assert stats.refresh(plays, corrections).isEmpty()

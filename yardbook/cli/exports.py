@@ -18,7 +18,7 @@ from yardbook.operators.scope import (
     SeasonRange,
 )
 from yardbook.plans.backfill import ResumableBackfill
-from yardbook.plans.datasets import DATASETS, RAW_PLAYS
+from yardbook.plans.datasets import DATASETS, RAW_PLAYS, SEASON_STATS
 from yardbook.plans.inventory import preview_export
 from yardbook.plans.requests import (
     SEASON_TYPE_SETTING,
@@ -138,4 +138,7 @@ def manifest(options: Namespace) -> None:
 
 def reconcile(options: Namespace) -> None:
     """List the players whose weekly exports do not add up to their season export."""
-    deliver(reconcile_exports(build_session(), options.output, options.season_type), options)
+    spark = build_session("yardbook reconcile")
+    if not SEASON_STATS.folder(spark, options.output).names(options.season_type):
+        raise FileNotFoundError(f"no {options.season_type} season exports in {options.output}")
+    deliver(reconcile_exports(spark, options.output, options.season_type), options)

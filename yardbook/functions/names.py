@@ -5,27 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXTENSION = ".csv"
+
 
 def quoted(column_name: str) -> str:
     """Quote a column name so that dots, spaces and backticks in it are taken literally."""
     return "`" + column_name.replace("`", "``") + "`"
 
 
-def name_ending(season_type: str | None) -> str:
-    return f"_{season_type}.csv" if season_type else ".csv"
+def type_suffix(season_type: str | None) -> str:
+    return f"_{season_type}" if season_type else ""
 
 
 def export_name(prefix: str, season: int, season_type: str | None = None) -> str:
     """For example ``season_data_2025_REG.csv`` or ``roster_data_2025.csv``."""
-    return f"{prefix}_{season}{name_ending(season_type)}"
+    return f"{prefix}_{season}{type_suffix(season_type)}{EXTENSION}"
 
 
-def export_name_column(prefix: str, season_type: str | None, season: str = "season") -> Column:
-    """:func:`export_name` of each row's ``season``."""
+def export_stem(prefix: str, season_type: str | None, season: str = "season") -> Column:
+    """:func:`export_name` of each row's ``season``, without the extension."""
     year = F.col(season).cast("int").cast("string")
-    return F.concat(F.lit(f"{prefix}_"), year, F.lit(name_ending(season_type)))
+    return F.concat(F.lit(f"{prefix}_"), year, F.lit(type_suffix(season_type)))
+
+
+def with_extension(stem: Column | str) -> Column:
+    return F.concat(stem, F.lit(EXTENSION))
 
 
-def export_season(name: Column | str) -> Column:
-    """The season inside an export's name."""
-    return F.regexp_extract(name, r"_(\d+)(?:_[^_]+)?\.csv$", 1).try_cast("int")
+def export_season(stem: Column | str) -> Column:
+    """The season inside an :func:`export_stem`."""
+    return F.regexp_extract(stem, r"_(\d+)(?:_[^_]+)?$", 1).try_cast("int")

@@ -48,29 +48,35 @@ def _for_offense(value: Column, owner: Column) -> Column:
     return F.when(owner == F.col("team"), value).otherwise(-value)
 
 
-def next_score_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
-    """One row per play with its situation and the ``next_score`` of the half, 0 if there is none.
+def play_situations(plays: DataFrame, schedules: DataFrame) -> DataFrame:
+    """One row per play with its ``half``, its situation and the ``points`` that it scored.
 
     The rows of a play, such as a pass and its target, fill each other's gaps.
     """
-    by_clock = F.when(time_left() > 0.5, 1).when(time_left() > 0, 2).otherwise(_OVERTIME)
+    half = F.when(time_left() > 0.5, 1).when(time_left() > 0, 2).otherwise(_OVERTIME)
     shared = (F.max(name).alias(name) for name in ("season", "team", *SITUATION))
-    situations = materialize(
+    return materialize(
         plays.groupBy(*_PLAY)
         .agg(*shared, F.max(points_scored()).alias("points"))
         .where(F.col("team").isNotNull())
         .join(schedules.select("game_id", "home_team"), "game_id", "left")
-        .withColumns({"is_home": is_home(), "half": by_clock, "countdown": -F.col("play_no")})
+        .withColumns({"is_home": is_home(), "half": half})
         .drop("home_team")
     )
+
+
+def with_next_score(situations: DataFrame) -> DataFrame:
+    """Add the ``next_score`` of the half, the play's own included, or 0 if there is none."""
     # Counting plays backwards turns "the next score" into "the latest score".
-    scores = situations.where(F.col("points") > 0)
-    slices = play_slices("countdown")
-    labelled = with_latest(situations, scores, _HALF, "countdown", slices, ["team", "points"])
-    next_score = _for_offense(F.col("latest.points"), F.col("latest.team"))
-    return labelled.withColumn("next_score", F.coalesce(next_score, F.lit(0))).drop(
-        "countdown", "latest"
-    )
+    backwards = situations.withColumn("countdown", -F.col("play_no"))
+    scores, slices = backwards.where(F.col("points") > 0), play_slices("countdown")
+    labelled = with_latest(backwards, scores, _HALF, "countdown", slices, ["team", "points"])
+    next_score = F.coalesce(_for_offense(F.col("latest.points"), F.col("latest.team")), F.lit(0))
+    return labelled.select(*situations.columns, next_score.alias("next_score"))
+
+
+def next_score_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
+    return with_next_score(play_situations(plays, schedules))
 
 
 def _features() -> dict[str, Column]:
@@ -131,9 +137,8 @@ def player_points_added(credited_records: DataFrame) -> DataFrame:
 def query_expected_points_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in history with the expected points that its play added."""
     plays, schedules = read_tables(spark, data_dir, "plays", "schedules")
-    situations = materialize(next_score_examples(plays, schedules))
-    path = scratch_folder(spark, "expected-points-model")
-    EXPECTED_POINTS_MODEL.train(situations, path)
+    situations, path = play_situations(plays, schedules), scratch_folder(spark, "points-model")
+    EXPECTED_POINTS_MODEL.train(with_next_score(situations), path)
     return expected_points_added(plays, EXPECTED_POINTS_MODEL.score(situations, path))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.functions.names import export_name_column
+from yardbook.functions.names import export_stem, with_extension
 from yardbook.operators.scope import DEFAULT_SEASON_TYPE, FULL_HISTORY, Seasons
 from yardbook.plans.backfill import sources_in
 from yardbook.plans.datasets import DATASETS
@@ -29,7 +29,7 @@ def preview_export(spark: SparkSession, request: ExportRequest, source: Source)
     for batch in opened.batches(list(request.seasons)):
         lines = dataset.build(opened.load(batch), request.season_type)
         counted.append(lines.select("season", F.lit(1).alias("records")))
-    name = export_name_column(dataset.prefix, request.season_type)
+    name = with_extension(export_stem(dataset.prefix, request.season_type))
     return (
         union_by_name(counted)
         .groupBy(F.lit(dataset.name).alias("dataset"), "season")

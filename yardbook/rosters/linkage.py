@@ -53,44 +53,55 @@ def _provider_id(column: str) -> Column:
     return F.nullif(F.ltrim(_known(column), F.lit("0")), F.lit(""))
 
 
-def _with_name_parts(rosters: DataFrame) -> DataFrame:
-    """Add the ``surname`` and every known ``given`` name, an initial or a nickname included."""
-    columns = ("full_name", "first_name", "last_name", "football_name")
-    words = rosters.withColumns({f"_{name}": name_words(_known(name)) for name in columns})
-    full = F.when(F.size("_full_name") > 1, F.col("_full_name"))
-    given = F.array(F.get("_first_name", 0), F.get(full, 0), F.get("_football_name", 0))
-    surname = F.coalesce(*(F.try_element_at(name, F.lit(-1)) for name in ("_last_name", full)))
-    given = F.array_distinct(F.array_compact(given))
-    return words.withColumns({"surname": surname, "given": given})
+def _descriptions(rosters: DataFrame) -> DataFrame:
+    """What is known about each member, with one row per ``given`` name, initial or nickname."""
+    names = ("full_name", "first_name", "last_name", "football_name")
+    described = rosters.select(
+        _member().alias("member"),
+        *("birth_date", "position", "team", "jersey_number"),
+        F.lower(_known("college")).alias("college"),
+        (F.col("season").cast("bigint") - F.col("years_exp")).alias("rookie_year"),
+        *(_known(name).alias(name) for name in names),
+        *(_provider_id(name).alias(name) for name in PROVIDER_ID_COLUMNS),
+    )
+    full = F.when(F.size("full_name") > 1, F.col("full_name"))
+    given = F.array(F.get("first_name", 0), F.get(full, 0), F.get("football_name", 0))
+    surname = F.coalesce(*(F.try_element_at(words, F.lit(-1)) for words in ("last_name", full)))
+    return (
+        described.distinct()
+        .withColumns({name: name_words(name) for name in names})
+        .withColumn("surname", surname)
+        .withColumn("given", F.explode_outer(F.array_distinct(given)))
+    )
 
 
 def _match_keys(rosters: DataFrame) -> DataFrame:
     """Distinct rows of ``member``, ``key`` and ``strength``, its place in :data:`EVIDENCE`."""
     initial, name = F.substring("given", 1, 1), F.when(F.length("given") > 1, F.col("given"))
-    born, college = F.col("birth_date"), F.lower(_known("college"))
-    rookie_year = F.col("season").cast("bigint") - F.col("years_exp")
+    born, college = F.col("birth_date"), F.col("college")
     recipes = [
-        *(("provider_id", [initial, F.lit(c), _provider_id(c)]) for c in PROVIDER_ID_COLUMNS),
+        *(("provider_id", [initial, F.lit(id_), F.col(id_)]) for id_ in PROVIDER_ID_COLUMNS),
         ("name_birth_college", [name, born, college]),
         ("name_birth_date", [name, born]),
         # Birth dates that are a year apart share one of these keys.
         *(("name_near_birth_date", [name, F.date_add(born, days)]) for days in (0, 365, 366)),
-        ("name_college_rookie_year", [name, college, rookie_year]),
+        ("name_college_rookie_year", [name, college, F.col("rookie_year")]),
         ("initial_birth_date", [initial, born, F.col("position")]),
         ("name_team_jersey", [initial, F.col("team"), F.col("jersey_number")]),
     ]
 
     def keyed(evidence: str, parts: list[Column]) -> Column:
-        strength = F.lit(EVIDENCE.index(evidence))
+        """Every key includes the surname, and is null if any of its parts is."""
+        strength, separator = F.lit(EVIDENCE.index(evidence)), F.lit("|")
         texts = [part.cast("string") for part in (strength, F.col("surname"), *parts)]
-        key = F.concat(*(piece for text in texts for piece in (text, F.lit("|"))))
+        key = F.concat(*(piece for text in texts for piece in (text, separator)))
         return F.struct(key.alias("key"), strength.alias("strength"))
 
     own = F.struct(F.col("member").alias("key"), F.lit(_STRONG).alias("strength"))
     return (
-        _with_name_parts(rosters.withColumn("member", _member()))
-        .withColumn("given", F.explode_outer("given"))
-        .select("member", F.inline(F.array(own, *(keyed(*recipe) for recipe in recipes))))
+        _descriptions(rosters)
+        .select("member", F.array(own, *(keyed(*recipe) for recipe in recipes)).alias("keys"))
+        .select("member", F.inline("keys"))
         .where(F.col("key").isNotNull())
         .distinct()
     )

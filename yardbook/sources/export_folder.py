@@ -1,6 +1,6 @@
 """A dataset's folder of per-season CSV exports.
 
-An export is a directory of part files, ``<folder>/export_name=roster_data_2025.csv/part-*.csv``,
+An export is a directory of part files, ``<folder>/export=roster_data_2025/part-*.csv``,
 so that many tasks can write and read a large season at once. Every part has the header, and
 ``season`` stays a column inside the files.
 """
@@ -11,25 +11,27 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardbook.functions.names import (
+    EXTENSION,
     export_name,
-    export_name_column,
     export_season,
-    name_ending,
+    export_stem,
     quoted,
+    type_suffix,
+    with_extension,
 )
 from yardbook.operators.scope import is_among, seasons_in
 from yardbook.sources import files
 from yardbook.sources.csv_format import csv_reader, csv_writer, header_schema
 from yardbook.sources.frames import local_frame, union_by_name
 
-_PARTITION = "export_name="
-_NAME_FIELD = T.StructField("export_name", T.StringType())
-_LISTING = T.StructType([_NAME_FIELD, T.StructField("length", T.LongType())])
+_PARTITION = "export="
+_STEM = T.StructField("export", T.StringType())
+_LISTING = T.StructType([_STEM, T.StructField("length", T.LongType())])
 
 # Records are counted during the write with one counter per season; beyond this many seasons it
 # is cheaper to look up first which of them occur.
@@ -60,13 +62,13 @@ class ExportFolder:
     def names(self, season_type: str | None = None) -> list[str]:
         """Names of the stored exports, or those of one season type, whichever run wrote them."""
         return [
-            entry.removeprefix(_PARTITION)
+            entry.removeprefix(_PARTITION) + EXTENSION
             for entry in sorted(files.list_names(self.spark, self.path))
-            if entry.startswith(_PARTITION) and entry.endswith(name_ending(season_type))
+            if entry.startswith(_PARTITION) and entry.endswith(type_suffix(season_type))
         ]
 
     def location(self, name: str) -> str:
-        return files.join(self.path, _PARTITION + name)
+        return files.join(self.path, _PARTITION + name.removesuffix(EXTENSION))
 
     def write(
         self,
@@ -87,11 +89,11 @@ class ExportFolder:
             return {}
         counts = Observation()
         counters = [F.expr(f"count_if({split_by} = {year}) AS `{int(year)}`") for year in seasons]
-        name = export_name_column(self.prefix, season_type, split_by)
-        named = rows.observe(counts, *counters).withColumn("export_name", name)
+        stem = export_stem(self.prefix, season_type, split_by)
+        named = rows.observe(counts, *counters).withColumn("export", stem)
         (
             csv_writer(exported_columns(named, split_by))
-            .partitionBy("export_name")
+            .partitionBy("export")
             .option("partitionOverwriteMode", "dynamic")
             .save(self.path, mode="overwrite")
         )
@@ -104,13 +106,10 @@ class ExportFolder:
 
     def read(self, schema: T.StructType, names: Iterable[str] | None = None) -> DataFrame:
         """Read all exports, or the named ones, with ``export_name`` in front of ``schema``."""
-        locations = [self.location(name) for name in (self.names() if names is None else names)]
-        named_schema = T.StructType([_NAME_FIELD, *schema.toNullable()])
-        if not locations:
-            return local_frame(self.spark, [], named_schema)
-        reader = csv_reader(self.spark, named_schema)
-        rows = reader.load(locations, basePath=self.path, pathGlobFilter="*.csv")
-        return rows.selectExpr(*map(quoted, named_schema.names))
+        stored = T.StructType([_STEM, *schema.toNullable()])
+        rows = self._load(csv_reader(self.spark, stored), stored, names)
+        name = with_extension("export").alias("export_name")
+        return rows.select(name, *map(quoted, schema.names))
 
     def read_by_header(
         self, types: T.StructType | None = None, season_type: str | None = None
@@ -131,13 +130,10 @@ class ExportFolder:
 
     def sizes(self) -> DataFrame:
         """Name, season and size of every stored export, from the file listing alone."""
-        locations = [self.location(name) for name in self.names()]
-        listing = local_frame(self.spark, [], _LISTING)
-        if locations:
-            reader = self.spark.read.format("binaryFile")
-            listing = reader.load(locations, basePath=self.path, pathGlobFilter="*.csv")
+        name, season = with_extension("export"), export_season("export")
         return (
-            listing.groupBy("export_name", export_season("export_name").alias("season"))
+            self._load(self.spark.read.format("binaryFile"), _LISTING)
+            .groupBy(name.alias("export_name"), season.alias("season"))
             .agg(F.sum("length").alias("size_bytes"))
             .withColumn("size_mb", F.bround(F.col("size_bytes") / 1024**2, 2))
         )
@@ -151,3 +147,12 @@ class ExportFolder:
             .fillna(0, ["records"])
             .select("export_name", "season", "records", "size_bytes", "size_mb")
         )
+
+    def _load(
+        self, reader: DataFrameReader, schema: T.StructType, names: Iterable[str] | None = None
+    ) -> DataFrame:
+        """Run ``reader`` over the parts of the exports; without any, an empty ``schema`` table."""
+        locations = [self.location(name) for name in (self.names() if names is None else names)]
+        if not locations:
+            return local_frame(self.spark, [], schema)
+        return reader.load(locations, basePath=self.path, pathGlobFilter=f"*{EXTENSION}")

@@ -28,7 +28,7 @@ def read_feed(
     spark: SparkSession, feed: str, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, or that one file."""
-    if not files.is_folder(spark, path):
+    if files.exists(spark, path) and not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = re.sub(r"(\w)$", r"[\1]", path)
     reader = spark.readStream.schema(INPUT_TYPES[feed])

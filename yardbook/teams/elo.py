@@ -109,14 +109,13 @@ def _play(ratings: DataFrame, games: DataFrame, span: Sequence[Row]) -> DataFram
     for _ in span:
         rows = rows.select(*after_week)
 
-    totals = F.array(*(F.sum(F.col("changes")[slot]) for slot in range(len(span))))
-    rating = F.aggregate(F.array_compact("changes"), "entering", lambda total, step: total + step)
-    return (
-        rows.groupBy("team", "entering")
-        .agg(totals.alias("changes"))
-        .select("team", rating.alias("rating"), "changes")
-        .withColumn("changes", F.map_from_arrays(weeks, "changes"))
-    )
+    if span[0].crowded:
+        change = F.sum(F.col("changes")[0])
+        rating = F.col("entering") + F.coalesce(change, F.lit(0.0))
+        rows = rows.groupBy("team", "entering").agg(
+            rating.alias("rating"), F.array(change).alias("changes")
+        )
+    return rows.select("team", "rating", F.map_from_arrays(weeks, "changes").alias("changes"))
 
 
 def query_team_elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
