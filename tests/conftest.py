@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.rough_data import write_rough_copy
+from yardbook.session import setting
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "2m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -30,18 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    changed = []
-
-    def set_for_test(key: str, value: object) -> None:
-        changed.append((key, spark.conf.get(key, None)))
-        spark.conf.set(key, str(value))
-
-    yield set_for_test
-    for key, value in reversed(changed):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture(scope="session")

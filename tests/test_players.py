@@ -51,6 +51,7 @@ def test_catalogue_measures_of_a_known_season(spark):
             **dict(carries=1, rushing_yards=12, rushing_first_downs=1, rushing_long=12),
             **dict(rushing_fumbles=1, yards_per_carry=12, receptions=1, targets=1, catch_rate=1),
             **dict(fg_made=1, fg_att=2, fg_missed=1, fg_long=39, fg_pct=0.5, fg_made_30_39=1),
+            **dict(fg_made_distance=39, fg_missed_distance=60),
             **dict(fg_missed_60_plus=1, fumbles=1, fantasy_points=5.16, fantasy_points_ppr=6.16),
         }
     )

@@ -1,5 +1,7 @@
 """Every query that has an SQL definition returns exactly what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, data_dir, run_sql
@@ -9,11 +11,28 @@ DEFINED = {name: query for name, query in all_queries().items() if sql_definitio
 EXPORT_JOBS = ("season_stats_job", "weekly_stats_job", "roster_job", "schedule_job")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir):
+    """The selected queries, running a few at a time because one alone leaves most cores idle."""
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+
+    def run(name):
+        return DEFINED[name](spark, rough_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql_on_rough_data(spark, rough_dir, name):
+def test_query_matches_its_sql_on_rough_data(results, rough_dir, name):
     expected = run_sql(sql_definition(DEFINED[name]), rough_dir)
     assert expected.num_rows > 0
-    assert_same_rows(DEFINED[name](spark, rough_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [*EXPORT_JOBS, "stream_weekly_stats"])

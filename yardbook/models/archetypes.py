@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.plays import PLAY_TYPES, is_type
 from yardbook.operators.scope import credited_plays
 from yardbook.sources.journal import Journal
-from yardbook.sources.scratch import cached, materialize, scratch_folder
+from yardbook.sources.scratch import materialize, scratch_folder, staged
 from yardbook.sources.tables import read_table
 
 # Iteration ends when a step tightens the clusters by less than this share.
@@ -74,7 +74,7 @@ def train_archetypes(profiles: DataFrame, path: str, count: int = 6) -> None:
         raise ValueError(f"count must be at least {len(PLAY_TYPES)}, one for each role")
     # The pure role nearest to a profile is the one with its largest share.
     centres = [[float(role == other) for other in PLAY_TYPES] for role in PLAY_TYPES]
-    with cached(profiles.groupBy("profile").agg(F.count("*").alias("weight"))) as weighted:
+    with staged(profiles.groupBy("profile").agg(F.count("*").alias("weight"))) as weighted:
         clusters, extra = _clusters(weighted, centres), []
         while clusters:
             previous_error = sum(cluster.error for cluster in clusters)

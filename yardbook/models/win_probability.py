@@ -22,6 +22,7 @@ def game_state_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
         .select("record_id", "season", "game_id", "team", *SITUATION)
         .distinct()
         .join(schedules.drop("season"), "game_id")
+        .where(is_home() != (F.col("team") == F.col("away_team")))
         .select(
             *("record_id", "season", *SITUATION),
             is_home().alias("is_home"),

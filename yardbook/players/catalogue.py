@@ -123,6 +123,8 @@ def _kicking() -> dict[str, Column]:
         "fg_att": F.count_if(made | missed),
         "fg_missed": F.count_if(missed),
         "fg_long": F.max(F.when(made, distance)),
+        "fg_made_distance": total("kick_distance", made),
+        "fg_missed_distance": total("kick_distance", missed),
         "fg_pct": F.try_divide(F.count_if(made), F.count_if(made | missed)),
         **{
             f"fg_{result}_{band}": F.count_if(kicks & distance.between(shortest, longest))

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.sources import files
+from yardbook.sources.tables import STRICT_READ
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,12 +47,19 @@ class Snapshots:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return a scan of it. The scan returned before stops working."""
-        previous, self._newest = self._newest, scratch_folder(self._spark, "step")
-        rows.write.parquet(self._newest, mode="append")
-        if previous:
-            file_system, own_folder = files.resolve(self._spark, previous)
+        folder = scratch_folder(self._spark, "step")
+        rows.write.parquet(folder, mode="append")
+        self.discard()
+        self._newest = folder
+        return self._spark.read.schema(rows.schema).options(**STRICT_READ).parquet(folder)
+
+    def discard(self) -> None:
+        """Remove the folder that :meth:`save` made last."""
+        if self._newest:
+            file_system, own_folder = files.resolve(self._spark, self._newest)
+            file_system.cancelDeleteOnExit(own_folder)
             file_system.delete(own_folder, True)
-        return self._spark.read.schema(rows.schema).parquet(self._newest)
+            self._newest = None
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,10 +72,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for a few actions. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that long-running jobs leave nothing."""
+    snapshots = Snapshots(rows.sparkSession)
     try:
-        yield rows
+        yield snapshots.save(rows)
     finally:
-        rows.unpersist()
+        snapshots.discard()

@@ -27,7 +27,7 @@ from yardbook.functions.names import quoted
 from yardbook.sources import files
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
-from yardbook.sources.scratch import cached
+from yardbook.sources.scratch import staged
 from yardbook.sources.tables import STRICT_READ
 
 # Appends are merged once a partition has this many folders of the same generation.
@@ -132,7 +132,7 @@ class StoredTable:
         if not head.pieces:
             self._commit(head, combine(changes), load=load)
             return
-        with cached(changes):
+        with staged(changes) as changes:
             touched = head.pieces_in(self.partitions_of(changes))
             merged = combine(self._scan(head, touched).unionByName(changes))
             self._commit(head, merged, dropping=touched, load=load)
@@ -155,7 +155,7 @@ class StoredTable:
             head = self._commit(head, enrich(rows.distinct()), load=load)
         elif not head.has(load):
             head = self._compact(head)
-            with cached(rows.distinct()) as unique:
+            with staged(rows.distinct()) as unique:
                 unseen = unique.join(self._scan_near(head, unique, keys[0]), [*keys], "left_anti")
                 head = self._commit(head, enrich(unseen.select(*rows.columns)), load=load)
         return self._scan(head, head.pieces_of(load))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_slice
 from yardbook.operators.ranking import keep_greatest
-from yardbook.sources.scratch import cached, scratch_folder
+from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
 
@@ -47,21 +47,21 @@ class CorrectionMatches(FeedJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        def keep_matched(rows: DataFrame) -> DataFrame:
+            return keep_greatest(rows, ["correction_id"], ["matched"])
+
         is_play = F.col("correction_id").isNull()
-        with cached(batch):
-            arrivals = batch.where(is_play).select("record_id", "logged_at", "yards", "period")
-            new_plays = self.plays.append_new(arrivals, ["record_id"], load)
-            pending = batch.where(~is_play).select(*_CORRECTION).distinct()
-            if self.matches.exists():
-                logged = self.plays.partitions_written_by(load)
-                stored = self.matches.read(period + later for period in logged for later in (0, 1))
-                waiting = stored.where(~F.col("matched")).join(new_plays, "record_id", "left_semi")
-                pending = pending.unionByName(waiting.select(*_CORRECTION))
-            self.matches.merge(
-                self._match(pending),
-                lambda rows: keep_greatest(rows, ["correction_id"], ["matched"]),
-                load,
-            )
+        arrivals = batch.where(is_play).select("record_id", "logged_at", "yards", "period")
+        new_plays = self.plays.append_new(arrivals, ["record_id"], load)
+
+        pending = batch.where(~is_play).select(*_CORRECTION)
+        if self.matches.exists():
+            logged = self.plays.partitions_written_by(load)
+            stored = self.matches.read(period + later for period in logged for later in (0, 1))
+            waiting = stored.where(~F.col("matched")).join(new_plays, "record_id", "left_semi")
+            pending = pending.unionByName(waiting.select(*_CORRECTION))
+        with staged(pending.distinct()) as corrections:
+            self.matches.merge(self._match(corrections), keep_matched, load)
 
     def _match(self, corrections: DataFrame) -> DataFrame:
         issued = self.matches.partitions_of(corrections)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.sources.score_feed import latest_per_game, parse_messages, quarantine_messages
-from yardbook.sources.scratch import cached, scratch_folder
+from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
 
@@ -34,7 +34,7 @@ class Scoreboard(FeedJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         bucket = F.pmod(F.xxhash64("game_id"), F.lit(_BUCKETS)).alias("bucket")
-        with cached(batch):
+        with staged(batch) as batch:
             quarantine_messages(self.quarantine, batch, F.when(~F.col("valid"), "invalid"), load)
             self.scores.merge(batch.where("valid").select(*_SCORE, bucket), latest_per_game, load)
 

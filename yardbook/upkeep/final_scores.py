@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardbook.sources import files
 from yardbook.sources.score_feed import latest_per_game, parse_messages, quarantine_messages
-from yardbook.sources.scratch import cached, scratch_folder
+from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import StoredTable
 from yardbook.sources.tables import read_tables
 
@@ -53,7 +53,7 @@ class ScoredSchedule:
         games = self.table.read()
         known = games.select("game_id", F.lit(True).alias("known"))
         reason = F.when(~F.col("valid"), "invalid").when(F.col("known").isNull(), "unknown_game")
-        with cached(parse_messages(feed).join(known, "game_id", "left")) as messages:
+        with staged(parse_messages(feed).join(known, "game_id", "left")) as messages:
             quarantine_messages(self.quarantine, messages, reason)
             finals = messages.where(F.col("valid") & (F.col("state") == "final"))
             finals = latest_per_game(finals.select("game_id", *_FROM_MESSAGE))

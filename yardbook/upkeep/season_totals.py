@@ -11,7 +11,7 @@ from yardbook.operators.cleaning import zero_fill
 from yardbook.operators.player_stats import SEASON_KEY, combine_lines, default_measures, named
 from yardbook.operators.scope import DEFAULT_SEASON_TYPE, credited_plays
 from yardbook.sources import files
-from yardbook.sources.scratch import cached
+from yardbook.sources.scratch import staged
 from yardbook.sources.stored_table import Load, StoredTable
 
 _APPEARANCE = ("game_id", *SEASON_KEY)
@@ -43,7 +43,7 @@ class SeasonTotals:
             return
         measures = named({**default_measures(), "yards": F.sum("yards")})
         game_lines = credited_plays(plays, self.season_type).groupBy(*_APPEARANCE).agg(*measures)
-        with cached(game_lines):
+        with staged(game_lines) as game_lines:
             debuts = self.appearances.append_new(game_lines.select(*_APPEARANCE), _APPEARANCE, load)
             changes = debuts.withColumn("games", F.lit(1))
             changes = changes.unionByName(game_lines, allowMissingColumns=True).drop("game_id")
