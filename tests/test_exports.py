@@ -4,6 +4,7 @@ from math import inf, nan
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -109,6 +110,7 @@ def test_an_unreadable_season_fails_alone_and_keeps_its_last_export(spark, tmp_p
     # Made-up damage: a data file that is not Parquet, beside the season's good one.
     (landed / "landed_season=2021" / "part-9.parquet").write_text("not Parquet at all")
     (landed / "landed_season=2023").mkdir()
+    (landed / "notes.json").write_text("{}")
     run = export_season_stats(spark, landed, output, "2021:2024")
 
     assert statuses(run) == [("failed", 0), ("written", 3), ("empty", 0), ("empty", 0)]
@@ -142,9 +144,9 @@ def test_only_seasons_with_rows_fail_for_a_missing_roster_column(spark, tmp_path
 
 def test_a_missing_input_stops_no_other_dataset(spark, tmp_path):
     plays = plays_by(spark, {2024: 2})
-    sources = {"plays": plays, "rosters": tmp_path / "absent", "schedules": plays}
+    sources = {"plays": plays, "rosters": tmp_path / "absent", "schedules": "nowhere://games"}
     runs = export_all(spark, sources, tmp_path, 2024)
-    assert [run.outcome(2024).status for run in runs] == ["written", "written", "failed", "written"]
+    assert [run.outcome(2024).status for run in runs] == ["written", "written", "failed", "failed"]
 
 
 def test_the_widest_range_of_seasons_is_handled(spark, tmp_path):
@@ -179,6 +181,29 @@ def test_seasons_landed_as_csv_are_read_by_their_own_headers(spark, tmp_path):
     assert_same_rows(scanned.select(plays.columns), plays.where("season >= 2023"))
 
 
+def test_a_landed_csv_file_that_was_cut_off_fails_its_season(spark, tmp_path):
+    landed = tmp_path / "landed"
+    csv_writer(plays_by(spark, {2024: 1, 2025: 1})).partitionBy("season").save(str(landed))
+    (part,) = (landed / "season=2024").glob("*.csv")
+    # Made-up damage: the record ends after the columns that the statistics need.
+    part.with_name("part-9.csv").write_text(part.read_text()[:-50])
+
+    run = export_season_stats(spark, open_source(spark, landed, PLAYS), tmp_path, "2024:2025")
+    assert statuses(run) == [("failed", 0), ("written", 1)]
+
+
+def test_a_task_lost_in_mid_write_leaves_no_trace_in_files_or_counts(spark, tmp_path):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    games = spark.range(60_000, numPartitions=2).selectExpr("id", "2025 AS season")
+    run = export_schedule(spark, games.mapInArrow(lost_on_first_attempt, games.schema), tmp_path)
+    assert statuses(run) == [("written", 60_000)]
+    assert_same_rows(run.read_back().drop("export_name"), games)
+
+
 def test_statistics_have_the_same_types_however_the_plays_are_stored(spark, tmp_path):
     plays = plays_by(spark, {2025: 2})
     doubles = plays.withColumns({name: F.col(name) * 1.0 for name in ("season", "yards")})

@@ -3,9 +3,7 @@ import json
 import pytest
 
 from tests.support import assert_same_rows, at, frame, game, play, stored_files, tuples
-from yardbook.audits.exports import reconcile_exports
 from yardbook.operators.player_stats import season_stats
-from yardbook.plans.exports import export_season_stats, export_weekly_stats
 from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import (
     PLAY_CORRECTIONS,
@@ -179,15 +177,3 @@ def test_final_scores_merge_in_any_order_and_rejects_are_kept_once(spark, tmp_pa
     ]
     rejects = tuples(schedule.quarantine.read(), "message_id", "reason")
     assert rejects == [(2, "unknown_game"), (3, "invalid")]
-
-
-def test_reconciliation_compares_the_stored_exports_of_one_type(spark, tmp_path):
-    agreed = [play(1), play(2, week=2), play(3, player_id="p2")]
-    weekly = frame(spark, [*agreed, play(4, player_id="p3")], PLAYS)
-    export_weekly_stats(spark, weekly, tmp_path, 2024)
-    export_weekly_stats(spark, weekly, tmp_path, 2024, "REG+POST")
-    late = play(5, player_id="p2", touchdown=1)
-    export_season_stats(spark, frame(spark, [*agreed, late], PLAYS), tmp_path, 2024)
-
-    differences = tuples(reconcile_exports(spark, tmp_path))
-    assert differences == [(2024, "p2", 1, 2, 0, 1), (2024, "p3", 1, None, 0, None)]

@@ -1,4 +1,4 @@
-"""Weekly exports checked against season exports that were made at another time."""
+"""Stored exports checked against each other."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yardbook.functions.names import quoted
 from yardbook.operators.player_stats import SEASON_KEY
 from yardbook.operators.scope import DEFAULT_SEASON_TYPE
 from yardbook.plans.datasets import SEASON_STATS, WEEKLY_STATS
+from yardbook.sources.export_folder import ExportFolder
+from yardbook.sources.frames import union_by_name
 
 _MEASURES = ("plays", "touchdowns")
 _LEVELS = {"weekly": WEEKLY_STATS, "season": SEASON_STATS}
@@ -36,3 +39,17 @@ def reconcile_exports(
     ]
     weekly_line, season_line = (F.array(*(f"{level}_{m}" for m in _MEASURES)) for level in _LEVELS)
     return weekly.union(season).groupBy(*SEASON_KEY).agg(*totals).where(weekly_line != season_line)
+
+
+def diff_exports(old: ExportFolder, new: ExportFolder) -> DataFrame:
+    """The records that differ between two folders of one dataset, for review before publishing.
+
+    Values are compared as text and by column name, in any row order. ``change`` is how many more
+    times ``new`` has the record than ``old``, so an edit shows as one -1 and one +1.
+    """
+    records = union_by_name(
+        folder.read_by_header().drop("export_columns").withColumn("change", F.lit(sign))
+        for folder, sign in ((old, -1), (new, 1))
+    )
+    balance = records.groupBy(*map(quoted, records.drop("change").columns))
+    return balance.agg(F.sum("change").alias("change")).where(F.col("change") != 0)

@@ -8,7 +8,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from yardbook.audits.exports import reconcile_exports
+from yardbook.audits.exports import diff_exports, reconcile_exports
 from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
 from yardbook.operators.scope import (
     DEFAULT_SEASON_TYPE,
@@ -30,6 +30,7 @@ from yardbook.plans.runs import ExportRun, run_export
 from yardbook.players.catalogue import SEASON_CATALOGUE, WEEKLY_CATALOGUE
 from yardbook.rosters.archive import export_archive, read_archive
 from yardbook.session import build_session, map_concurrently
+from yardbook.sources.export_folder import ExportFolder
 from yardbook.sources.schemas import INPUT_TYPES
 from yardbook.sources.seasons import SeasonSource, open_source
 from yardbook.sources.tables import read_table, table_path
@@ -67,7 +68,12 @@ def add_commands(commands) -> None:
     reconciling.add_argument("--season-type", choices=SEASON_TYPES, default=DEFAULT_SEASON_TYPE)
     add_result_option(reconciling)
 
-    for parser in (exporting, archiving, listing, reconciling):
+    comparing = add_command(commands, "diff", diff)
+    comparing.add_argument("dataset", choices=_EXPORTABLE)
+    comparing.add_argument("--against", required=True, help="root of the older exports")
+    add_result_option(comparing)
+
+    for parser in (exporting, archiving, listing, reconciling, comparing):
         parser.add_argument("--output", default="output", help="root of exports (default: output)")
 
 
@@ -130,15 +136,27 @@ def export_roster_archive(options: Namespace) -> int:
     return _report([export_archive(archive, options.output, seasons)], options.strict)
 
 
+def _stored(dataset: str, output: str, season_type: str | None = None) -> ExportFolder:
+    """A folder that must hold exports, since comparing nothing would look like agreement."""
+    folder = _EXPORTABLE[dataset].folder(build_session(), output)
+    if not folder.names(season_type):
+        raise FileNotFoundError(f"found no matching exports in {folder.path}")
+    return folder
+
+
 def manifest(options: Namespace) -> None:
     """List a dataset's stored exports with their records and sizes."""
-    folder = _EXPORTABLE[options.dataset].folder(build_session(), options.output)
+    folder = _stored(options.dataset, options.output)
     folder.manifest().sort("export_name").show(_ALL_ROWS, truncate=False)
 
 
 def reconcile(options: Namespace) -> None:
     """List the players whose weekly exports do not add up to their season export."""
-    spark = build_session("yardbook reconcile")
-    if not SEASON_STATS.folder(spark, options.output).names(options.season_type):
-        raise FileNotFoundError(f"no {options.season_type} season exports in {options.output}")
+    spark = _stored(SEASON_STATS.name, options.output, options.season_type).spark
     deliver(reconcile_exports(spark, options.output, options.season_type), options)
+
+
+def diff(options: Namespace) -> None:
+    """List the records in which a dataset's exports differ from an older set."""
+    old, new = (_stored(options.dataset, root) for root in (options.against, options.output))
+    deliver(diff_exports(old, new), options)

@@ -20,6 +20,9 @@ TOUCHDOWN_POINTS = 7
 FIELD_GOAL_POINTS = 3
 GAME_SECONDS = 2400
 
+# A last recorded play with more time left than this was not the last one played.
+LONGEST_PLAY_SECONDS = 120
+
 
 def is_type(*play_types: str) -> Column:
     return F.col("play_type").isin(*play_types)

@@ -14,6 +14,7 @@ from yardbook.functions.games import is_home
 from yardbook.functions.plays import (
     FIELD_GOAL_POINTS,
     GAME_SECONDS,
+    LONGEST_PLAY_SECONDS,
     PLAY_TYPES,
     TOUCHDOWN_POINTS,
     is_named_player,
@@ -29,9 +30,6 @@ from yardbook.teams.drives import play_slices
 
 NEXT_SCORES = (-TOUCHDOWN_POINTS, -FIELD_GOAL_POINTS, 0, FIELD_GOAL_POINTS, TOUCHDOWN_POINTS)
 
-# A half whose last play on file has more time left than this was cut short in the records.
-_LAST_PLAY_SECONDS = 120
-
 _PLAY = ["game_id", "play_no"]
 _HALF = ["game_id", "half"]
 _OVERTIME = 3
@@ -109,7 +107,7 @@ def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> Dat
             F.col("next.play_no") - 1 == F.col("play_no"),
             _for_offense(F.col("next.expected_points"), F.col("next.team")),
         )
-        .when(F.col("next").isNull() & (_seconds_left_in_half() <= _LAST_PLAY_SECONDS), 0)
+        .when(F.col("next").isNull() & (_seconds_left_in_half() <= LONGEST_PLAY_SECONDS), 0)
     )
     values = with_next(scored_situations, _HALF, "play_no", play_slices(), following).select(
         *_PLAY, "expected_points", (worth_after - F.col("expected_points")).alias("points_added")

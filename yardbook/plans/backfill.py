@@ -17,7 +17,7 @@ from yardbook.sources.export_folder import ExportFolder
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
 from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.seasons import Source, open_source
+from yardbook.sources.seasons import Source
 from yardbook.sources.tables import table_path
 
 _PROGRESS_COLUMNS = ("season", "records", "export_name", "attempt")
@@ -93,10 +93,10 @@ class ResumableBackfill:
         pending = [season for season in self.request.seasons if season not in finished]
         attempt = self._journal("attempts").add({"pending": pending})
         written = {season: records for season, records in finished.items() if records}
-        run, opened = ExportRun(self.request, self.folder, written), open_source(self.spark, source)
+        run = ExportRun(self.request, self.folder, written)
         for start in range(0, len(pending), seasons_per_step):
             step = pending[start : start + seasons_per_step]
-            run.export(opened, step)
+            run.export(source, step)
             done = [outcome for outcome in map(run.outcome, step) if outcome.status != FAILED]
             self._journal("steps").add([{**each._asdict(), "attempt": attempt} for each in done])
         return run

@@ -58,12 +58,18 @@ class ExportRun:
     errors: dict[int, str] = field(default_factory=dict)
     schema: T.StructType | None = None
 
-    def export(self, source: SeasonSource, seasons: Sequence[int]) -> None:
+    def export(self, source: Source, seasons: Sequence[int]) -> None:
         """Write ``seasons``, as many as possible per Spark job.
 
         Only when such a job fails are its seasons retried one by one, so that a healthy run
         scans its input once and a damaged season costs no other season its export.
         """
+        try:
+            source = open_source(self.folder.spark, source)
+        except DATA_ERRORS as error:
+            for season in seasons:
+                self.fail(season, _message(error))
+            return
         for batch in source.batches(seasons):
             try:
                 self._write(source.load(batch), batch)
@@ -84,7 +90,10 @@ class ExportRun:
         dataset, season_type = self.request.dataset, self.request.season_type
         lines = dataset.build(rows, season_type)
         lines = gather_seasons(lines) if dataset.aggregated else lines
-        self.records.update(self.folder.write(lines, seasons, season_type, dataset.split_by))
+        written = self.folder.write(lines, seasons, season_type, dataset.split_by)
+        for season, records in written.items():
+            logger.info("%s: season %d written, %d records", dataset.name, season, records)
+        self.records.update(written)
         self.schema = exported_columns(lines, dataset.split_by).schema
 
     def fail(self, season: int, message: str) -> None:
@@ -152,7 +161,7 @@ def run_export(
     older export, and failures are reported in the result instead of being raised.
     """
     run = ExportRun(request, request.dataset.folder(spark, output))
-    run.export(open_source(spark, source), list(request.seasons))
+    run.export(source, list(request.seasons))
     return run
 
 

@@ -20,7 +20,6 @@ from yardbook.sources.csv_format import MISSING
 from yardbook.sources.schemas import ROSTER_COLUMNS, ROSTER_EXPORT
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.screened_table import ScreenedTable
-from yardbook.sources.seasons import open_source
 from yardbook.sources.tables import read_table
 
 # What a value must look like before it is cast; Spark's casts alone are more lenient.
@@ -154,7 +153,7 @@ def export_archive(
     for season, example in failures.collect():
         run.fail(season, example)
     sound = [season for season in request.seasons if season not in run.errors]
-    run.export(open_source(spark, archive), sound)
+    run.export(archive, sound)
     return run
 
 

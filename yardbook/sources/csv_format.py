@@ -36,6 +36,15 @@ _WRITER_OPTIONS = {
     "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
 }
 
+# With column pruning, a record that was cut off after the selected columns would go unnoticed.
+_READER_OPTIONS = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    **STRICT_READ,
+}
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of ``rows`` in the export dialect: a header, then records without row numbers."""
@@ -44,11 +53,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def csv_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     """A reader of the export dialect that fails on a wrong header or a malformed record."""
-    return (
-        spark.read.format("csv")
-        .schema(schema)
-        .options(**_DIALECT, **STRICT_READ, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    )
+    return spark.read.format("csv").schema(schema).options(**_DIALECT, **_READER_OPTIONS)
 
 
 def header_schema(spark: SparkSession, path: str, types: T.StructType) -> T.StructType | None:
@@ -58,7 +63,7 @@ def header_schema(spark: SparkSession, path: str, types: T.StructType) -> T.Stru
     reads them. A folder without CSV files gives None.
     """
     if files.is_folder(spark, path):
-        part = next((name for name in files.list_names(spark, path) if ".csv" in name), None)
+        part = next(files.list_names(spark, path, "*.csv*"), None)
         if part is None:
             return None
         path = files.join(path, part)

@@ -32,14 +32,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names directly inside ``folder``, hidden ones left out; none if it does not exist.
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in ``folder`` that match a glob, hidden ones left out; none if it does not exist.
 
     Each name is a call into the JVM, so in a folder of data files take only what is needed.
     """
     file_system, location = resolve(spark, folder)
     if file_system.isDirectory(location):
-        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        matching = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        names = (entry.getPath().getName() for entry in file_system.listStatus(location, matching))
         yield from (name for name in names if not name.startswith((".", "_")))
 
 

@@ -29,9 +29,6 @@ DATA_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
 
 _SEASON_FOLDER = re.compile(r"(?:landed_)?season=([0-9]+)")
 
-# Endings of what may lie beside the seasons: notes, and the folder of rows that have no season.
-_NOT_DATA = (".md", ".txt", "season=__HIVE_DEFAULT_PARTITION__")
-
 
 class SeasonSource(Protocol):
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
@@ -133,23 +130,11 @@ def open_source(
         return source
 
     path, file_format = os.fspath(source), _FileFormat(spark, csv_types)
-    folders = _season_folders(spark, path)
-    if folders is None:
-        return WholeTable(lambda: file_format.scan(path))
-    return LandedSeasons(file_format, path, folders)
-
-
-def _season_folders(spark: SparkSession, path: str) -> dict[int, str] | None:
-    """The subfolders of ``path`` by season, or None if it is a table with another layout."""
-    if not files.is_folder(spark, path):
-        return None
-    folders = {}
-    for name in files.list_names(spark, path):
-        if match := _SEASON_FOLDER.fullmatch(name):
-            folders[int(match[1])] = files.join(path, name)
-        elif not name.endswith(_NOT_DATA):
-            return None
-    return folders
+    matches = map(_SEASON_FOLDER.fullmatch, files.list_names(spark, path, "*season=*"))
+    folders = {int(match[1]): files.join(path, match[0]) for match in matches if match}
+    if folders or (files.is_folder(spark, path) and not any(files.list_names(spark, path))):
+        return LandedSeasons(file_format, path, folders)
+    return WholeTable(lambda: file_format.scan(path))
 
 
 def scan_seasons(
