@@ -8,12 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, connected_groups, dicts, plan_of, tuples
+from yardbook.operators.as_of import SHORT_HISTORY, with_latest
 from yardbook.operators.components import connected_components
 from yardbook.operators.joins import join_lookup
 from yardbook.operators.linear_systems import solve_systems
 from yardbook.operators.neighbours import nearest_neighbours
 from yardbook.operators.ranking import with_percentile, with_rank
-from yardbook.operators.sequences import spells, with_latest, with_next
+from yardbook.operators.sequences import spells, with_next
 from yardbook.sources.frames import local_frame
 
 TIMELINE = "key string, time int, state string"
@@ -61,9 +62,10 @@ class TestSlicedSequences:
         sliced = with_next(rows, ["key"], "time", F.floor(F.col("time") / width), ["state"])
         assert sorted(sliced.collect()) == sorted(rows.withColumn("next", plain).collect())
 
-    def test_latest_change(self, spark, width):
+    @pytest.mark.parametrize("longest", [40, SHORT_HISTORY + 1], ids=["looked_up", "sorted"])
+    def test_latest_change(self, spark, width, longest):
         events = timeline(2, 300)
-        changes = [(key, time, str(n)) for key, time, _ in timeline(3, 40) for n in range(2)]
+        changes = [(key, time, str(n)) for key, time, _ in timeline(3, longest) for n in range(2)]
         found = with_latest(
             *(local_frame(spark, rows, TIMELINE) for rows in (events, changes)),
             keys=["key"],

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.times import HOUR, time_slice
+from yardbook.operators.as_of import with_latest
 from yardbook.operators.joins import join_lookup
-from yardbook.operators.sequences import with_latest
 from yardbook.sources.tables import read_tables
 
 ACTIVE = "ACT"
@@ -53,7 +53,7 @@ def inactive_player_audit(plays: DataFrame, moves: DataFrame) -> DataFrame:
     records = records.where(F.col("player_id").isNotNull() & F.col("played_at").isNotNull())
     changes = moves.withColumnsRenamed({"gsis_id": "player_id", "moved_at": "played_at"})
     in_force = with_latest(
-        records.distinct(),
+        records,
         changes.where(F.col("player_id").isNotNull()),
         key,
         order="played_at",
@@ -63,8 +63,11 @@ def inactive_player_audit(plays: DataFrame, moves: DataFrame) -> DataFrame:
     problem = F.when(F.col("latest.status") != ACTIVE, "not_active").when(
         F.col("latest.team") != F.col("team"), "other_team"
     )
-    return in_force.where(problem.isNotNull()).select(
-        "record_id", "player_id", "latest.move_id", "latest.status", problem.alias("problem")
+    return (
+        in_force.withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+        .select("record_id", "player_id", "latest.move_id", "latest.status", "problem")
+        .distinct()
     )
 
 

@@ -36,7 +36,7 @@ def split_fields(record: Column) -> Column:
 
 def ends_inside_quotes(record: Column) -> Column:
     """True for a record that was cut off before its last field's closing quote."""
-    return record.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
+    return record.contains('"') & record.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
 
 
 def first_line(text: Column | str) -> Column:

@@ -23,7 +23,8 @@ from yardbook.functions.plays import (
 )
 from yardbook.models.linear import Classification
 from yardbook.models.situation import SITUATION, down_and_distance, field_left, time_left
-from yardbook.operators.sequences import with_latest, with_next
+from yardbook.operators.as_of import with_latest
+from yardbook.operators.sequences import with_next
 from yardbook.sources.scratch import materialize, scratch_folder
 from yardbook.sources.tables import read_tables
 from yardbook.teams.drives import play_slices

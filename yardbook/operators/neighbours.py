@@ -60,11 +60,11 @@ def _contenders(rows: DataFrame, site: Sequence[str], order: Sequence[str], k: i
     return rows
 
 
-def _search_cells(candidates: DataFrame, grids: _Grids, k: int) -> DataFrame:
-    """Per distinct position, the cells that may hold its neighbours and its ``squared_reach``."""
+def _search_cells(sites: DataFrame, grids: _Grids, k: int) -> DataFrame:
+    """Per site, the cells that may hold its neighbours and its ``squared_reach``."""
     axes = grids.axes
     cells = (
-        grids.at_every_level(candidates)
+        grids.at_every_level(sites.select(*axes, F.inline("residents")))
         .groupBy(*grids.cell_key)
         .agg(
             F.count_distinct("owner").alias("owners"),
@@ -76,12 +76,15 @@ def _search_cells(candidates: DataFrame, grids: _Grids, k: int) -> DataFrame:
     to_farthest_corner = _squared_length(
         [F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in axes]
     )
-    sites = grids.at_every_level(candidates.select(*axes).distinct())
     searches = (
-        join_lookup(sites, cells, grids.cell_key, "inner")
+        join_lookup(grids.at_every_level(sites), cells, grids.cell_key, "inner")
         .groupBy(*axes)
         .agg(F.min("level").alias("level"), F.min(to_farthest_corner).alias("squared_reach"))
     )
+    # A search is a few bytes but fans out into hundreds of pairs, so sizing tasks by their input,
+    # as adaptive execution would, leaves far too few of them.
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searches = searches.repartition(tasks, *axes)
     reach = F.ceil(F.sqrt("squared_reach"))
     for axis in axes:
         span = F.sequence(grids.cell(F.col(axis) - reach), grids.cell(F.col(axis) + reach))
@@ -94,18 +97,22 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFr
 
     ``points`` has an ``owner``, an ``item`` that tells an owner's points apart, and the ``axes``.
     The result has ``owner``, ``item``, ``place``, ``match_owner``, ``match_item`` and the
-    Euclidean ``distance``. Points at the same position share one search.
+    Euclidean ``distance``. Points at the same position form a site and share one search.
     """
     points = materialize(points.select("owner", "item", *axes))
     grids = _Grids.around(points, axes)
-    candidates = materialize(_contenders(points, axes, ["owner", "item"], k))
-
-    others = grids.at_every_level(candidates).withColumnsRenamed({a: f"other_{a}" for a in axes})
+    sites = materialize(
+        _contenders(points, axes, ["owner", "item"], k)
+        .groupBy(*axes)
+        .agg(F.collect_list(F.struct("owner", "item")).alias("residents"))
+    )
+    others = grids.at_every_level(sites).withColumnsRenamed({a: f"other_{a}" for a in axes})
     pairs = (
-        _search_cells(candidates, grids, k)
+        _search_cells(sites, grids, k)
         .join(others, grids.cell_key)
         .withColumn("squared", _squared_length([F.col(a) - F.col(f"other_{a}") for a in axes]))
         .where(F.col("squared") <= F.col("squared_reach"))
+        .select(*axes, "squared", F.inline("residents"))
     )
     by_distance = ["squared", "owner", "item"]
     shortlists = (

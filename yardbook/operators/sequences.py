@@ -38,45 +38,6 @@ def with_next(
     )
 
 
-def with_latest(
-    events: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    slices: Column,
-    values: Sequence[str],
-) -> DataFrame:
-    """An as-of join: add ``latest``, a struct of the key's last change at or before each event.
-
-    Both inputs have ``keys`` and ``order``. The struct holds the change's ``order`` and
-    ``values``, and of simultaneous changes the one with the greatest ``values`` wins. Events and
-    changes are sorted together rather than paired, so the cost is their sum, not their product.
-    """
-    events = events.withColumn("_slice", slices)
-    winner = F.max(F.struct(order, *values)).alias("latest")
-    changes = changes.groupBy(*keys, order).agg(winner).withColumn("_slice", slices)
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        events.select(*keys, "_slice")
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy(*keys, "_slice")
-        .agg(F.max("latest").alias("latest"))
-        .withColumn("latest", F.max("latest").over(earlier_slices))
-        .where(F.col("latest").isNotNull())
-        .withColumn(order, F.col("latest")[order])
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(order)
-    return (
-        events.withColumn("_event", F.lit(True))
-        .unionByName(changes.unionByName(carried_in), allowMissingColumns=True)
-        .withColumn("latest", F.max("latest").over(so_far))
-        .where("_event")
-        .drop("_slice", "_event")
-    )
-
-
 def spells(
     rows: DataFrame, keys: Sequence[str], order: str, slices: Column, state: Sequence[str]
 ) -> DataFrame:

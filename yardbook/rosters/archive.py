@@ -49,6 +49,7 @@ def _with_header(archive: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("header", F.coalesce(split_fields(F.get("lines", 0)), F.array()))
+        .withColumn("width", F.size("header"))
         .withColumn("records", F.slice("lines", 2, F.size("lines")))
         .withColumn("missing", F.array_except(_required(), "header"))
         .withColumn("positions", F.transform(_required(), lambda n: F.array_position("header", n)))
@@ -61,7 +62,7 @@ def _with_fields(records: DataFrame) -> DataFrame:
     missing = F.concat(F.lit("missing columns: "), F.array_join("missing", ", "))
     damage = (
         F.when(F.size("missing") > 0, missing)
-        .when(F.array_size("fields") != F.size("header"), "wrong number of fields")
+        .when(F.array_size("fields") != F.col("width"), "wrong number of fields")
         .when(ends_inside_quotes(F.col("record")), "unclosed quote")
     )
     return records.withColumn("fields", split_fields(F.col("record"))).withColumn("damage", damage)
@@ -93,7 +94,7 @@ def judge_archive(archive: DataFrame) -> DataFrame:
     """
 
     def is_repeated(name: Column) -> Column:
-        return F.size("header") - F.size(F.array_remove("header", name)) > 1
+        return F.col("width") - F.size(F.array_remove("header", name)) > 1
 
     usable = (F.size("missing") == 0) & (F.size("repeated") == 0)
     records = (

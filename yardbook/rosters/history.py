@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.functions.times import DAY, time_slice
+from yardbook.functions.times import HOUR, time_slice
 from yardbook.operators.joins import join_lookup
 from yardbook.operators.ranking import keep_greatest
 from yardbook.operators.scope import seasons_in
@@ -25,8 +25,8 @@ def roster_status_history(moves: DataFrame) -> DataFrame:
     known = moves.where(F.col("gsis_id").isNotNull())
     known = known.select("gsis_id", "moved_at", "move_id", "team", "status")
     counted = keep_greatest(known, ["gsis_id", "moved_at"], ["move_id"])
-    days = time_slice("moved_at", DAY)
-    history = spells(counted, ["gsis_id"], "moved_at", days, ["team", "status"])
+    hours = time_slice("moved_at", HOUR)
+    history = spells(counted, ["gsis_id"], "moved_at", hours, ["team", "status"])
     return history.withColumnRenamed("rows", "moves")
 
 
