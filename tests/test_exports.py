@@ -1,5 +1,6 @@
 import csv
 from datetime import UTC, date, datetime
+from itertools import product
 from math import inf, nan
 from pathlib import Path
 
@@ -34,6 +35,7 @@ from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import PLAYS, ROSTER_COLUMNS, ROSTER_EXPORT
 from yardbook.sources.seasons import WholeTable, land_seasons, open_source, scan_seasons
 from yardbook.sources.stored_table import StoredTable
+from yardbook.sources.tables import table_path
 
 
 def plays_by(spark, players_per_season, **values):
@@ -101,6 +103,17 @@ def test_a_rerun_replaces_only_the_exports_it_produces(spark, tmp_path):
     assert reported["size_bytes"] == sum(part.stat().st_size for part in parts)
 
 
+def test_a_range_equals_its_single_years_and_both_types_add_up(spark, rough_dir, tmp_path):
+    plays = table_path(rough_dir, "plays")
+    whole = export_season_stats(spark, plays, tmp_path / "range", "2023:2024", "REG+POST")
+    for season, season_type in product((2023, 2024), ("REG", "POST")):
+        parts = export_season_stats(spark, plays, tmp_path / "parts", season, season_type)
+
+    key, additive = ("season", "player_id"), ("plays", "pass_yards", "rush_yards", "touchdowns")
+    added = parts.read_back().groupBy(*key).agg(*(F.sum(name).alias(name) for name in additive))
+    assert_same_rows(added, whole.read_back().select(*key, *additive))
+
+
 def test_an_unreadable_season_fails_alone_and_keeps_its_last_export(spark, tmp_path):
     landed, output = tmp_path / "landed", tmp_path / "output"
     land_seasons(plays_by(spark, {2021: 2, 2022: 1}), landed)

@@ -9,6 +9,7 @@ from yardbook.queries import all_queries, sql_definition
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 EXPORT_JOBS = ("season_stats_job", "weekly_stats_job", "roster_job", "schedule_job")
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,8 @@ def results(request, spark, rough_dir):
     ]
 
     def run(name):
-        return DEFINED[name](spark, rough_dir).toArrow()
+        result = DEFINED[name](spark, rough_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in selected}
@@ -31,8 +33,10 @@ def results(request, spark, rough_dir):
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_sql_on_rough_data(results, rough_dir, name):
     expected = run_sql(sql_definition(DEFINED[name]), rough_dir)
+    rows, plan = results[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", [*EXPORT_JOBS, "stream_weekly_stats"])

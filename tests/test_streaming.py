@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, at, frame, play, run_sql, stored_files, tuples
+from yardbook.functions.times import DAY
 from yardbook.plans.exports import export_season_stats
 from yardbook.queries import all_queries, sql_definition
 from yardbook.sources.journal import Journal
-from yardbook.sources.schemas import PLAYS
+from yardbook.sources.schemas import PLAY_CORRECTIONS, PLAYS
 from yardbook.sources.tables import read_tables
 from yardbook.streaming.corrections import CorrectionMatches
 from yardbook.streaming.landing import PlayLanding
@@ -81,6 +82,35 @@ def test_a_late_row_unites_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_session_that_crosses_into_the_next_stored_week_stays_whole(spark, tmp_path):
+    turn = 7 * DAY - at(0).timestamp() % (7 * DAY)
+    deliver(spark, tmp_path, play(1, played_at=at(turn - 300)), play(2, played_at=at(turn + 300)))
+    job = GameSessions(spark, tmp_path / "job")
+    assert tuples(job.catch_up(tmp_path)) == [("g1", at(turn - 300), at(turn + 300), 2, 1, 2)]
+    assert job.sessions.read().count() == 2
+
+
+def test_a_correction_waits_for_its_play_and_matches_within_exactly_a_week(spark, tmp_path):
+    issued = {1: -0.000001, 2: 0, 3: 7 * DAY, 4: 7 * DAY + 0.000001}
+    rulings = [
+        play(7, correction_id=number, change_type="upsert", issued_at=at(seconds), yards=10)
+        for number, seconds in issued.items()
+    ]
+    frame(spark, rulings, PLAY_CORRECTIONS).write.parquet(f"{tmp_path}/play_corrections.parquet")
+    deliver(spark, tmp_path, play(1))
+    job = CorrectionMatches(spark, tmp_path / "job")
+    query = job.start(*job.open_feeds(tmp_path), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.result(), "matched") == [(False,)] * 4
+        deliver(spark, tmp_path, play(7, logged_at=at(0)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    changes = tuples(job.result(), "correction_id", "matched", "yards_change")
+    assert changes == [(1, False, None), (2, True, 6), (3, True, 6), (4, False, None)]
+
+
 def test_the_live_export_rewrites_touched_seasons_and_equals_the_batch_export(spark, tmp_path):
     job = LiveSeasonExport(spark, tmp_path / "job")
     early, late = [play(1, season=2023), play(2)], [play(3, yards=7), play(4, season_type="PRE")]

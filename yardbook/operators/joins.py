@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins arranged so that Spark can split a hot key, or spare a large table its shuffle."""
 
 from __future__ import annotations
 
@@ -20,3 +20,12 @@ def join_lookup(
     """
     packed = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``stored`` table whose ``keys`` occur in ``batch``.
+
+    An outer or anti join from the batch would have to shuffle the whole table, because the side
+    it keeps cannot be broadcast. This step can, whenever the batch is small enough.
+    """
+    return stored.join(batch.select(*keys), list(keys), "left_semi")

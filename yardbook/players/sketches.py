@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.plays import YARDAGE_TYPES, is_type
 from yardbook.operators.scope import of_season_type
-from yardbook.sources.scratch import scratch_folder
+from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import read_table, read_tables
 
@@ -41,7 +41,8 @@ def add_player_sketches(
         merged = F.sum("plays").alias("plays"), F.hll_union_agg("sketch").alias("sketch")
         return rows.groupBy("league", "season").agg(*merged)
 
-    table.merge(sketches, combine, load)
+    with staged(sketches) as changes:
+        table.merge(changes, combine, load)
 
 
 def distinct_players(sketches: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardbook.functions.names import quoted
+from yardbook.operators.joins import narrowed_to
 from yardbook.sources import files
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
-from yardbook.sources.scratch import staged
 from yardbook.sources.tables import STRICT_READ
 
 # Appends are merged once a partition has this many folders of the same generation.
@@ -124,18 +124,15 @@ class StoredTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows + changes)``.
 
-        Nothing happens if ``load`` has been applied before.
+        Nothing happens if ``load`` has been applied before. ``changes`` is read once more, for
+        its partition column only, and must give the same rows both times.
         """
         head = self._head()
         if head.has(load):
             return
-        if not head.pieces:
-            self._commit(head, combine(changes), load=load)
-            return
-        with staged(changes) as changes:
-            touched = head.pieces_in(self.partitions_of(changes))
-            merged = combine(self._scan(head, touched).unionByName(changes))
-            self._commit(head, merged, dropping=touched, load=load)
+        touched = head.pieces_in(self.partitions_of(changes)) if head.pieces else []
+        rows = self._scan(head, touched).unionByName(changes) if head.schema else changes
+        self._commit(head, combine(rows), dropping=touched, load=load)
 
     def append_new(
         self,
@@ -151,13 +148,12 @@ class StoredTable:
         one can be replayed too.
         """
         head = self._head()
-        if not head.has(load) and not head.pieces:
-            head = self._commit(head, enrich(rows.distinct()), load=load)
-        elif not head.has(load):
-            head = self._compact(head)
-            with staged(rows.distinct()) as unique:
-                unseen = unique.join(self._scan_near(head, unique, keys[0]), [*keys], "left_anti")
-                head = self._commit(head, enrich(unseen.select(*rows.columns)), load=load)
+        if not head.has(load):
+            head, unseen = self._compact(head), rows.distinct()
+            if head.pieces:
+                known = narrowed_to(self._scan_near(head, rows, keys[0]), unseen, keys)
+                unseen = unseen.join(known, list(keys), "left_anti")
+            head = self._commit(head, enrich(unseen.select(*rows.columns)), load=load)
         return self._scan(head, head.pieces_of(load))
 
     def folders(self, partition: int) -> list[str]:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_slice
+from yardbook.operators.joins import narrowed_to
 from yardbook.operators.ranking import keep_greatest
 from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
 
-REVIEW_WINDOW_SECONDS = 7 * DAY
-
-# Both sides are stored by period. As a period is no shorter than the review window, a
-# correction's play lies in the correction's own period or in the one before.
-_PERIOD_SECONDS = 91 * DAY
+# Both sides are stored by periods of this length, so a correction's play lies in the
+# correction's own period or in the one before.
+REVIEW_SECONDS = 7 * DAY
 
 _CORRECTION = ("correction_id", "record_id", "issued_at", "new_yards", "period")
 
@@ -43,7 +42,7 @@ class CorrectionMatches(FeedJob):
         return (
             plays.select("record_id", "logged_at", "yards")
             .unionByName(rulings, allowMissingColumns=True)
-            .withColumn("period", time_slice(F.coalesce("logged_at", "issued_at"), _PERIOD_SECONDS))
+            .withColumn("period", time_slice(F.coalesce("logged_at", "issued_at"), REVIEW_SECONDS))
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
@@ -58,18 +57,19 @@ class CorrectionMatches(FeedJob):
         if self.matches.exists():
             logged = self.plays.partitions_written_by(load)
             stored = self.matches.read(period + later for period in logged for later in (0, 1))
-            waiting = stored.where(~F.col("matched")).join(new_plays, "record_id", "left_semi")
+            waiting = narrowed_to(stored.where(~F.col("matched")), new_plays, ["record_id"])
             pending = pending.unionByName(waiting.select(*_CORRECTION))
-        with staged(pending.distinct()) as corrections:
-            self.matches.merge(self._match(corrections), keep_matched, load)
+        with staged(self._match(pending.distinct())) as changes:
+            self.matches.merge(changes, keep_matched, load)
 
     def _match(self, corrections: DataFrame) -> DataFrame:
         issued = self.matches.partitions_of(corrections)
         plays = self.plays.read(period - earlier for period in issued for earlier in (0, 1))
+        plays = narrowed_to(plays.drop("period"), corrections, ["record_id"])
         wait = micros_between("logged_at", "issued_at")
-        in_time = wait.between(0, REVIEW_WINDOW_SECONDS * MICROS_PER_SECOND)
+        in_time = wait.between(0, REVIEW_SECONDS * MICROS_PER_SECOND)
         change = F.col("new_yards").cast("bigint") - F.col("yards")
-        return corrections.join(plays.drop("period"), "record_id", "left").select(
+        return corrections.join(plays, "record_id", "left").select(
             *_CORRECTION,
             F.coalesce(in_time, F.lit(False)).alias("matched"),
             F.when(in_time, change).alias("yards_change"),

@@ -10,7 +10,7 @@ from yardbook.functions.plays import delay_micros, logged_within
 from yardbook.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_slice
 from yardbook.operators.ranking import keep_greatest
 from yardbook.session import setting
-from yardbook.sources.scratch import scratch_folder
+from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
 
@@ -57,12 +57,10 @@ class FeedDelay(FeedJob):
         def newest(rows: DataFrame) -> DataFrame:
             return keep_greatest(rows, ["hour_start"], ["records"])
 
-        if self.hours.has_load(load):
-            # Spark saves a batch's state only by computing it, so a replay must still do that.
-            batch.write.format("noop").mode("append").save()
-        else:
-            period = time_slice("hour_start", 365 * DAY)
-            self.hours.merge(batch.withColumn("period", period), newest, load)
+        # Computing a batch is what saves its state, so that has to happen exactly once, even for
+        # a replayed batch that the table already has.
+        with staged(batch.withColumn("period", time_slice("hour_start", 365 * DAY))) as changes:
+            self.hours.merge(changes, newest, load)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("period")
@@ -96,8 +94,8 @@ class GameSessions(FeedJob):
     """Each game's stretches of play without a pause of more than ten minutes.
 
     Rows within one ten-minute slot always share a session, so a batch is reduced to slots before
-    anything is sorted. A late row can unite stored sessions. These are kept per 91-day period,
-    and one that crosses into the next period is put together on reading.
+    anything is sorted. A late row can unite stored sessions. These are kept per week, and one
+    that crosses into the next week is put together on reading.
     """
 
     @property
@@ -115,7 +113,7 @@ class GameSessions(FeedJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        period = time_slice("started_at", 91 * DAY).alias("period")
+        period = time_slice("started_at", 7 * DAY).alias("period")
         slot = time_slice("started_at", SESSION_GAP_SECONDS).alias("slot")
         slots = batch.groupBy("game_id", period, slot).agg(*_extent()).drop("slot")
         self.sessions.merge(slots, lambda stretches: _unite(stretches, "game_id", "period"), load)

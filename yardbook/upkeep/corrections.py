@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.names import export_name
+from yardbook.operators.joins import narrowed_to
 from yardbook.operators.player_stats import SEASON_KEY, season_stats
 from yardbook.operators.ranking import keep_greatest
 from yardbook.operators.scope import seasons_in
@@ -44,7 +45,7 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 def _affected_seasons(records: DataFrame, winners: DataFrame) -> list[int]:
     """Seasons that hold a corrected record, or that a correction moves one into."""
-    holding = records.join(winners, "record_id", "left_semi").select("season")
+    holding = narrowed_to(records, winners, ["record_id"]).select("season")
     return seasons_in(holding.union(winners.select("season")))
 
 
@@ -76,7 +77,7 @@ class CorrectedPlays:
         """Apply ``corrections`` in one commit and return the seasons that had to be rewritten."""
         winners = materialize(winning_corrections(corrections))
         stored = self.table.read(_affected_seasons(self.table.read(), winners))
-        current = stored.join(winners, "record_id", "left_semi").select(
+        current = narrowed_to(stored, winners, ["record_id"]).select(
             "record_id",
             F.col("season").alias("stored_season"),
             F.struct(*_PRECEDENCE).alias("in_force"),
