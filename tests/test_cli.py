@@ -74,6 +74,35 @@ def test_stateful_jobs_keep_their_tables_in_the_given_folder(run, spark, tmp_pat
     assert not Scoreboard(spark, tmp_path / "scores").result().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest plays",
+        "ingest roster_files",
+        "restate",
+        "fold season_totals --load=first",
+        "fold player_sketches --load=first",
+    ],
+)
+def test_upkeep_commands_store_rows_by_season(run, tmp_path, command):
+    assert run(*command.split(), f"--store={tmp_path}") == 0
+    assert any("season=20" in str(path) for path in stored_files(tmp_path))
+
+
+def test_landed_seasons_export_like_the_table_they_came_from(run, spark, tmp_path, capsys):
+    old, new, changes = (tmp_path / name for name in ("old", "new", "changes"))
+    run("export", "schedule_data", f"--output={old}")
+    run("land", "schedules", f"--store={tmp_path}/landed")
+    run("export", "schedule_data", f"--source={tmp_path}/landed", f"--output={new}", "--resume=x")
+    main(["diff", "schedule_data", f"--output={new}", f"--against={old}", f"--save={changes}"])
+    assert spark.read.parquet(str(changes)).isEmpty()
+
+    run("export-archive", "--seasons=2006", f"--output={new}")
+    capsys.readouterr()
+    main(["manifest", "roster_data", f"--output={new}"])
+    assert "roster_data_2006.csv" in capsys.readouterr().out
+
+
 def test_a_model_is_trained_once_and_scored_later(run, spark, tmp_path):
     run("train", "field_goal", f"--store={tmp_path}/model")
     run("score", "field_goal", f"--store={tmp_path}/model", f"--save={tmp_path}/kicks")

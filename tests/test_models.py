@@ -5,8 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, frame, game, play, tuples
-from yardbook.models import archetypes, expected_points, field_goals, margin_forecast, pass_calls
-from yardbook.models import win_probability, yards_projection
+from yardbook.models import (
+    archetypes,
+    expected_points,
+    field_goals,
+    margin_forecast,
+    pass_calls,
+    win_probability,
+    yards_projection,
+)
 from yardbook.models.linear import Classification, Regression
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
@@ -101,6 +108,9 @@ class TestLinearModels:
         past = [(2024, float(x), int(x > 0)) for x in range(-10, 10)]
         contrary = [(2025, float(x), int(x < 0)) for x in range(-100, 100)]
         model.train(local_frame(spark, past + contrary, EXAMPLES), tmp_path)
+        model.train(local_frame(spark, past[::-1], EXAMPLES).repartition(3), tmp_path)
+        with_future, without = Journal(spark, tmp_path).entries()
+        assert with_future == without
 
         new_rows = local_frame(spark, [(1, -8.0), (2, None), (3, 8.0)], "id int, x double")
         low, unknown, high = (row[-1] for row in tuples(model.score(new_rows, tmp_path)))

@@ -69,6 +69,13 @@ def test_a_stop_after_any_commit_neither_loses_nor_doubles_rows(
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
+def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path):
+    deliver(spark, tmp_path, play(1))
+    (tmp_path / "job" / "sessions").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        GameSessions(spark, tmp_path / "job").catch_up(tmp_path)
+
+
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
     job = GameSessions(spark, tmp_path / "job")
     apart = [play(1), play(3, played_at=at(1200)), play(4, played_at=at(1800.000001))]

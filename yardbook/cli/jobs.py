@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from yardbook.cli.common import add_command, add_data_option
+from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
 from yardbook.players.sketches import add_player_sketches
 from yardbook.rosters.archive import ingest_archive
 from yardbook.session import build_session
@@ -67,6 +67,8 @@ def add_commands(commands) -> None:
     for parser in (landing, ingesting, merging, restating, folding, streaming):
         add_data_option(parser)
         parser.add_argument("--store", required=True, help="the job's own folder")
+    for parser in (merging, restating, streaming):
+        add_result_option(parser)
 
 
 def _session(command: str) -> SparkSession:
@@ -97,6 +99,7 @@ def merge(options: Namespace) -> None:
     if not stored.table.exists():
         stored.store(read_table(spark, options.data, base))
     stored.merge(read_table(spark, options.data, changes))
+    deliver(stored.read(), options)
 
 
 def restate(options: Namespace) -> None:
@@ -106,7 +109,7 @@ def restate(options: Namespace) -> None:
     stats = OfficialStats(spark, options.store)
     if not stats.restatements.exists():
         stats.export(plays)
-    stats.refresh(plays, corrections).groupBy("season", "change").count().sort("season").show(100)
+    deliver(stats.refresh(plays, corrections), options)
 
 
 def fold(options: Namespace) -> None:
@@ -126,3 +129,4 @@ def stream(options: Namespace) -> None:
     kind, *static_tables = _STREAMS[options.job]
     job = kind(spark, options.store, *read_tables(spark, options.data, *static_tables))
     job.start(*job.open_feeds(options.data), interval=options.interval).awaitTermination()
+    deliver(job.result(), options)

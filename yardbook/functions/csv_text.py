@@ -40,4 +40,5 @@ def ends_inside_quotes(record: Column) -> Column:
 
 
 def first_line(text: Column | str) -> Column:
+    """The text up to its first LF or CRLF."""
     return F.regexp_extract(text, r"\A(?:[^\r\n]++|\r(?!\n))*+", 0)

@@ -16,6 +16,7 @@ def by_side(home: Column, away: Column) -> Column:
 
 
 def opponent() -> Column:
+    """The other side; null if ``team`` is not in the game."""
     return by_side(F.col("away_team"), F.col("home_team"))
 
 
@@ -25,6 +26,7 @@ def home_margin() -> Column:
 
 
 def team_margin() -> Column:
+    """The score of ``team`` minus its opponent's."""
     return by_side(home_margin(), -home_margin())
 
 

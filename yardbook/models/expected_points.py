@@ -75,6 +75,7 @@ def with_next_score(situations: DataFrame) -> DataFrame:
 
 
 def next_score_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Every play as an example for :data:`EXPECTED_POINTS_MODEL`."""
     return with_next_score(play_situations(plays, schedules))
 
 

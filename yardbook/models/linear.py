@@ -7,7 +7,7 @@ expression, so it runs in generated code on batches and on streams alike.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
-from yardbook.sources.scratch import materialize
+from yardbook.sources.scratch import staged
 
 CURRENT_SEASON = 2025
 
@@ -35,9 +35,15 @@ def known(column: str, typical: float) -> Column:
 
 
 def clipped(value: Column, low: float, high: float) -> Column:
+    """Hold a feature to its plausible range, so that a mistyped value cannot dominate a fit."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _settled(weight: float) -> float:
+    """Drop the last digits, which depend on the order in which tasks happened to finish."""
+    return float(f"{weight:.7g}")
+
+
 @dataclass(frozen=True)
 class Model(ABC):
     """Learns the column ``label`` from ``features`` and writes its estimate to ``output``.
@@ -49,6 +55,10 @@ class Model(ABC):
     label: str
     output: str
 
+    @abstractmethod
+    def _target(self) -> tuple[Column, Sequence[float]]:
+        """The label as the learner takes it, and the values of it that must occur in training."""
+
     @abstractmethod
     def _fit(self, examples: DataFrame) -> list[Equation]:
         """Fit to the columns ``label`` and ``features``."""
@@ -61,27 +71,23 @@ class Model(ABC):
         features = self.features()
         return {name: F.coalesce(features[name].cast("double"), F.lit(0.0)) for name in features}
 
-    def _training_set(self, examples: DataFrame, labels: Iterable[float]) -> DataFrame:
-        """The examples as Spark ML takes them, computed once for all passes of the optimiser.
-
-        One featureless example per label is added, so that no or one-sided history still fits.
-        """
-        blank = [0.0] * len(self.features())
-        prior = local_frame(examples.sparkSession, [(y, blank) for y in labels], examples.schema)
-        stored = materialize(examples.union(prior))
-        return stored.withColumn("features", array_to_vector(F.col("features")))
-
     def train(self, examples: DataFrame, path: str, before: int = CURRENT_SEASON) -> None:
         """Learn from the seasons ``before`` the given one; store that as the newest model."""
-        values = self._values()
-        history = examples.where(F.col("season") < before).dropna(subset=[self.label])
-        label, features = F.col(self.label).cast("double"), F.array(*values.values())
-        fitted = self._fit(history.select(label.alias("label"), features.alias("features")))
+        spark, values, (target, needed) = examples.sparkSession, self._values(), self._target()
+        history = (
+            examples.where((F.col("season") < before) & F.col(self.label).isNotNull())
+            .select(target.cast("double"), F.array(*values.values()))
+            .toDF("label", "features")
+        )
+        # One featureless example per needed label lets no history, or a one-sided one, be fitted.
+        prior = local_frame(spark, [(y, [0.0] * len(values)) for y in needed], history.schema)
+        with staged(history.union(prior)) as training:
+            fitted = self._fit(training.withColumn("features", array_to_vector(F.col("features"))))
         equations = [
-            {"intercept": float(intercept), "weights": dict(zip(values, map(float, weights)))}
+            {"intercept": _settled(intercept), "weights": dict(zip(values, map(_settled, weights)))}
             for intercept, weights in fitted
         ]
-        Journal(examples.sparkSession, path).add({"before": before, "equations": equations})
+        Journal(spark, path).add({"before": before, "equations": equations})
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add ``output`` by the newest model stored at ``path``. The label is not needed."""
@@ -111,9 +117,11 @@ class Model(ABC):
 class Regression(Model):
     """Least squares, for a label that is a quantity."""
 
+    def _target(self) -> tuple[Column, Sequence[float]]:
+        return F.col(self.label), [0]
+
     def _fit(self, examples: DataFrame) -> list[Equation]:
-        training = self._training_set(examples, [0.0])
-        fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
+        fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(examples)
         return [(fitted.intercept, fitted.coefficients.toArray())]
 
     def _estimate(self, scores: list[Column]) -> Column:
@@ -122,19 +130,19 @@ class Regression(Model):
 
 @dataclass(frozen=True)
 class Classification(Model):
-    """Logistic regression, for a label that takes one of a few numeric ``outcomes``.
+    """Logistic regression, for a label that takes one of a few integer ``outcomes``.
 
     The estimate is the label's expected value, which for outcomes 0 and 1 is a probability.
     """
 
-    outcomes: Sequence[float] = (0.0, 1.0)
+    outcomes: Sequence[int] = (0, 1)
+
+    def _target(self) -> tuple[Column, Sequence[float]]:
+        number = F.array_position(F.lit(list(self.outcomes)), F.col(self.label)) - 1
+        return number, range(len(self.outcomes))
 
     def _fit(self, examples: DataFrame) -> list[Equation]:
-        outcomes = F.lit([float(outcome) for outcome in self.outcomes])
-        position = F.array_position(outcomes, F.col("label")) - 1.0
-        numbered = examples.withColumn("label", position)
-        training = self._training_set(numbered, range(len(self.outcomes)))
-        fitted = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(training)
+        fitted = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
         equations = list(zip(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()))
         # With two outcomes there is one equation: the odds of the second against the first.
         baseline = [(0.0, [0.0] * fitted.numFeatures)] if len(self.outcomes) == 2 else []

@@ -23,10 +23,12 @@ def field_left() -> Column:
 
 
 def lead() -> Column:
+    """Points by which the team with the ball is ahead."""
     return clipped(known("score_margin", 0), -50, 50)
 
 
 def down_and_distance() -> dict[str, Column]:
+    """A flag for each down after the first, and the yards to go on two scales."""
     to_go = clipped(known("yards_to_go", 10), 0, 30)
     return {
         **{f"down_{down}": F.col("down") == down for down in (2, 3, 4)},

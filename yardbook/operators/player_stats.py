@@ -35,6 +35,7 @@ def default_measures() -> dict[str, Column]:
 
 
 def named(measures: Measures) -> list[Column]:
+    """The measures as arguments for ``agg``."""
     return [measure.alias(name) for name, measure in measures.items()]
 
 

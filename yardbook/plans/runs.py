@@ -166,6 +166,7 @@ def run_export(
 
 
 def combined_status(runs: Iterable[ExportRun]) -> DataFrame:
+    """One row per run and requested season."""
     return union_by_name(run.status() for run in runs)
 
 

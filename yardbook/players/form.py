@@ -19,6 +19,7 @@ def _appearances(plays: DataFrame) -> GroupedData:
 
 
 def career_order() -> WindowSpec:
+    """A player's weeks from first to last. For rows that are already one per week."""
     return Window.partitionBy("player_id").orderBy("season", "week")
 
 

@@ -31,6 +31,8 @@ _SEASON_FOLDER = re.compile(r"(?:landed_)?season=([0-9]+)")
 
 
 class SeasonSource(Protocol):
+    """What an export needs from its input."""
+
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
         """Group ``seasons`` into those that one scan can read; absent ones may be left out."""
 

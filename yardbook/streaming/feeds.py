@@ -70,6 +70,10 @@ class FeedJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until nothing more is available."""
+        contents = set(files.list_names(self.spark, self.path))
+        if contents and "checkpoint" not in contents:
+            # Batches would be numbered from 0 again, and the tables would skip them as replays.
+            raise FileNotFoundError(f"{self.path} has data but no checkpoint; use a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
