@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 from datetime import UTC, date, datetime
 from itertools import product
 from math import inf, nan
@@ -70,6 +72,18 @@ def test_awkward_values_survive_the_trip_through_csv(spark, tmp_path):
     assert stored_records(run) == {"schedule_data_2024.csv": len(rows)}
 
 
+def test_any_text_reads_back_here_and_in_other_csv_readers(spark, tmp_path):
+    chance, pieces = random.Random(1), ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "#", "é", "x"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3000)]
+    rows = [(text, number, 2025) for number, text in enumerate(texts)]
+    run = export_schedule(spark, local_frame(spark, rows, "t string, n int, season int"), tmp_path)
+
+    assert tuples(run.read_back(), "n", "t") == list(enumerate(texts))
+    parts = (io.StringIO(part.read_bytes().decode(), newline="") for part in stored_files(tmp_path))
+    records = [(int(row["n"]), row["t"]) for part in parts for row in csv.DictReader(part)]
+    assert sorted(records) == list(enumerate(texts))
+
+
 def test_files_are_plain_csv_with_a_header_and_na_for_missing(spark, tmp_path):
     roster = frame(spark, [{"season": 2025, "team": 'The "A", team'}], ROSTER_EXPORT)
     shuffled = roster.select(F.lit(1).alias("extra"), *reversed(ROSTER_COLUMNS))

@@ -192,7 +192,9 @@ def test_linkage_recovers_ids_that_were_held_out(spark):
     rosters = read_table(spark, data_dir("sf0.01"), "rosters").withColumn("truth", F.col("gsis_id"))
     held_out = F.pmod(F.xxhash64("season", "truth"), F.lit(8)) == 0
     masked = rosters.withColumns({name: F.when(~held_out, F.col(name)) for name in hidden})
-    linked = tuples(link_listings(masked), "gsis_id", "truth", "person_id")
+    counted = tuples(link_listings(masked), "gsis_id", "truth", "person_id", "copies")
+    linked = [listing for *listing, copies in counted for _ in range(copies)]
+    assert len(linked) == rosters.count()
 
     person_of = {gsis_id: person for gsis_id, _, person in linked if gsis_id}
     answers = [

@@ -53,7 +53,7 @@ def inactive_player_audit(plays: DataFrame, moves: DataFrame) -> DataFrame:
     records = records.where(F.col("player_id").isNotNull() & F.col("played_at").isNotNull())
     changes = moves.withColumnsRenamed({"gsis_id": "player_id", "moved_at": "played_at"})
     in_force = with_latest(
-        records,
+        records.distinct(),
         changes.where(F.col("player_id").isNotNull()),
         key,
         order="played_at",
@@ -67,7 +67,6 @@ def inactive_player_audit(plays: DataFrame, moves: DataFrame) -> DataFrame:
         in_force.withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
         .select("record_id", "player_id", "latest.move_id", "latest.status", "problem")
-        .distinct()
     )
 
 

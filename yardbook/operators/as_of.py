@@ -34,15 +34,15 @@ def with_latest(
     """
     keys, winner = list(keys), F.max(F.struct(order, *values)).alias("latest")
     changes = materialize(changes.groupBy(*keys, order).agg(winner))
-    busy = changes.groupBy(*keys).count().where(F.col("count") > SHORT_HISTORY)
+    busy = materialize(changes.groupBy(*keys).count().where(F.col("count") > SHORT_HISTORY))
     if busy.isEmpty():
         return _by_lookup(events, changes, keys, order)
 
-    instants = events.select(*keys, order).distinct().join(busy, keys, "left_semi")
-    resolved = _by_sorting(instants, changes.join(busy, keys, "left_semi"), keys, order, slices)
-    events = _by_lookup(events, changes.join(busy, keys, "left_anti"), keys, order)
+    instants = join_lookup(events.select(*keys, order).distinct(), busy, keys, "left_semi")
+    long, short = (join_lookup(changes, busy, keys, how) for how in ("left_semi", "left_anti"))
+    resolved = _by_sorting(instants, long, keys, order, slices)
     return (
-        join_lookup(events, resolved.withColumnRenamed("latest", "_sorted"), [*keys, order])
+        join_lookup(_by_lookup(events, short, keys, order), resolved, [*keys, order])
         .withColumn("latest", F.coalesce("latest", "_sorted"))
         .drop("_sorted")
     )
@@ -73,5 +73,5 @@ def _by_sorting(
         union_by_name([timeline, carried_in])
         .withColumn("latest", F.max("latest").over(so_far))
         .where("_asked")
-        .select(*keys, order, "latest")
+        .select(*keys, order, F.col("latest").alias("_sorted"))
     )

@@ -15,8 +15,9 @@ def join_lookup(
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle. A lookup that was just aggregated by its keys does not, because its
-    partitioning is reused. Joining on one struct of the keys gives it a shuffle of its own. No
-    broadcast is forced: Spark chooses one when the lookup's measured size allows it.
+    partitioning is reused. Joining on one struct of the keys gives it a shuffle of its own, and
+    keeps later steps from inheriting the skewed partitioning. No broadcast is forced: Spark
+    chooses one when the lookup's measured size allows it.
     """
     packed = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")

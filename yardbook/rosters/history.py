@@ -38,6 +38,7 @@ def roster_turnover(rosters: DataFrame) -> DataFrame:
     listed = rosters.select("season", "team", "gsis_id").dropna()
     pairs = pairwise(seasons_in(listed))
     calendar = local_frame(rosters.sparkSession, pairs, "previous_season int, season int")
+    calendar = F.broadcast(calendar)  # one row per season
     current = listed.join(calendar, "season")
     earlier = listed.toDF("previous_season", "team", "gsis_id").join(calendar, "previous_season")
     veterans = earlier.select("season", "gsis_id").distinct().withColumn("veteran", F.lit(True))

@@ -12,6 +12,8 @@ error leaves at least one of them intact, and listings meet by grouping on those
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,8 +138,11 @@ def _weak_matches(keys: DataFrame, people: DataFrame) -> DataFrame:
     return keep_least(options, ["person"], ["unclaimed", "strength", "match"]).drop("unclaimed")
 
 
-def link_listings(rosters: DataFrame) -> DataFrame:
-    """Add to every listing its ``person_id`` and the evidence that it was ``linked_by``.
+def link_listings(rosters: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every listing with its ``person_id`` and the evidence that it was ``linked_by``.
+
+    Only ``columns`` are kept, all by default. Rows that are then the same listing become one,
+    which counts its ``copies``.
 
     ``person_id`` is the person's smallest player id, or ``unknown:<digest>`` if they have none.
     ``linked_by`` is ``gsis_id`` for the listings that carry that id, one of :data:`EVIDENCE` for
@@ -157,11 +162,11 @@ def link_listings(rosters: DataFrame) -> DataFrame:
         F.regexp_replace(person, f"^{_IDENTIFIED}", "").alias("person_id"),
         linked_by.alias("linked_by"),
     )
-    return join_lookup(rosters.withColumn("member", _member()), links, ["member"]).drop("member")
+    listings = rosters.groupBy(*(columns or rosters.columns), _member().alias("member"))
+    return join_lookup(listings.agg(F.count("*").alias("copies")), links, ["member"]).drop("member")
 
 
 def query_roster_fuzzy_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with the person it describes."""
     listing = ("season", "team", "full_name", "birth_date", "gsis_id")
-    linked = link_listings(read_table(spark, data_dir, "rosters"))
-    return linked.select(*listing, "person_id", "linked_by")
+    return link_listings(read_table(spark, data_dir, "rosters"), listing)

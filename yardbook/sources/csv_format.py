@@ -24,6 +24,7 @@ _DIALECT = {
     "header": True,
     "nullValue": MISSING,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # defaults to NUL, which would then be lost from text
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

@@ -50,6 +50,11 @@ def latest_per_game(messages: DataFrame) -> DataFrame:
     return keep_greatest(messages, ["game_id"], ["revision", "message_id"])
 
 
+def received_period() -> Column:
+    """The week in which a message arrived. Messages name no season to split tables by."""
+    return time_slice("received_at", 7 * DAY)
+
+
 def quarantine_messages(
     table: StoredTable, messages: DataFrame, reason: Column, load: Load | None = None
 ) -> None:
@@ -57,6 +62,6 @@ def quarantine_messages(
     rejected = (
         messages.select("message_id", "received_at", "payload", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .withColumn("period", time_slice("received_at", 7 * DAY))
+        .withColumn("period", received_period())
     )
     table.merge(rejected, lambda rows: rows.distinct(), load)

@@ -5,25 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.sources.score_feed import latest_per_game, parse_messages, quarantine_messages
+from yardbook.operators.joins import narrowed_to
+from yardbook.sources.score_feed import (
+    latest_per_game,
+    parse_messages,
+    quarantine_messages,
+    received_period,
+)
 from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
 
-# A message names no season, so games are split by a hash of their id. Fixed for a table's life.
-_BUCKETS = 16
-
 _SCORE = ("game_id", "message_id", "revision", "state", "home_score", "away_score")
 
 
 class Scoreboard(FeedJob):
-    """One row per game from its greatest revision, and a quarantine of invalid messages."""
+    """One row per game from its greatest revision, and a quarantine of invalid messages.
+
+    A game stays in the week in which it was first stored, so a batch rewrites only the weeks of
+    the games that it mentions.
+    """
 
     feeds = ("score_feed",)
 
     @property
     def scores(self) -> StoredTable:
-        return self.table("scoreboard", "bucket")
+        return self.table("scoreboard", "period")
 
     @property
     def quarantine(self) -> StoredTable:
@@ -33,10 +40,17 @@ class Scoreboard(FeedJob):
         return parse_messages(feed)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        bucket = F.pmod(F.xxhash64("game_id"), F.lit(_BUCKETS)).alias("bucket")
-        with staged(batch) as batch:
-            quarantine_messages(self.quarantine, batch, F.when(~F.col("valid"), "invalid"), load)
-            self.scores.merge(batch.where("valid").select(*_SCORE, bucket), latest_per_game, load)
+        with staged(batch) as messages:
+            quarantine_messages(self.quarantine, messages, F.when(~F.col("valid"), "invalid"), load)
+            scores = messages.where("valid").select(*_SCORE, received_period().alias("period"))
+            self.scores.merge(self._in_stored_weeks(latest_per_game(scores)), latest_per_game, load)
+
+    def _in_stored_weeks(self, scores: DataFrame) -> DataFrame:
+        if not self.scores.exists():
+            return scores
+        stored = self.scores.read().select("game_id", F.col("period").alias("stored_period"))
+        placed = scores.join(narrowed_to(stored, scores, ["game_id"]), "game_id", "left")
+        return placed.select(*_SCORE, F.coalesce("stored_period", "period").alias("period"))
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*_SCORE)

@@ -53,7 +53,7 @@ class ScoredSchedule:
         games = self.table.read()
         known = games.select("game_id", F.lit(True).alias("known"))
         reason = F.when(~F.col("valid"), "invalid").when(F.col("known").isNull(), "unknown_game")
-        with staged(parse_messages(feed).join(known, "game_id", "left")) as messages:
+        with staged(parse_messages(feed.distinct()).join(known, "game_id", "left")) as messages:
             quarantine_messages(self.quarantine, messages, reason)
             finals = messages.where(F.col("valid") & (F.col("state") == "final"))
             finals = latest_per_game(finals.select("game_id", *_FROM_MESSAGE))
