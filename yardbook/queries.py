@@ -1,6 +1,6 @@
 """The ready-made queries over a data folder.
 
-Any function of this package named ``query_<name>`` takes a session and a data folder and returns
+Any function of ``PACKAGES`` named ``query_<name>`` takes a session and a data folder and returns
 a DataFrame. A file ``<name>.sql`` beside its module states the same result in DuckDB's SQL; it
 documents the query and the tests hold the query to it.
 """
@@ -15,21 +15,33 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-import yardbook
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "audits",
+    "models",
+    "operators",
+    "plans",
+    "players",
+    "rosters",
+    "sources",
+    "streaming",
+    "teams",
+    "upkeep",
+)
+
 _PREFIX = "query_"
 
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
     found = {}
-    for module_info in pkgutil.walk_packages(yardbook.__path__, "yardbook."):
-        module = importlib.import_module(module_info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith(_PREFIX):
-                found[name.removeprefix(_PREFIX)] = function
+    for package in (importlib.import_module(f"yardbook.{name}") for name in PACKAGES):
+        for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(module_info.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if name.startswith(_PREFIX):
+                    found[name.removeprefix(_PREFIX)] = function
     return dict(sorted(found.items()))
 
 
