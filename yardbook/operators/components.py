@@ -19,6 +19,16 @@ from yardbook.operators.joins import join_lookup
 from yardbook.sources.scratch import Snapshots, materialize
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each reaches over the edges ``a`` to ``b``."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map each node of a batch of edges to the lowest-ranked node it reaches in that batch."""
     for edges in batches:
@@ -27,11 +37,7 @@ def _merge_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         ranks[node_of_end] = np.concatenate([edges["a_rank"], edges["b_rank"]])
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[node_of_end], 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_reachable(a, b, len(nodes))
         nodes, ranks = nodes[by_rank], ranks[by_rank]
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 

@@ -48,5 +48,7 @@ def all_queries() -> dict[str, Query]:
 def sql_definition(query: Query) -> str | None:
     """The SQL that states ``query``'s result, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / f"{query.__name__.removeprefix(_PREFIX)}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
