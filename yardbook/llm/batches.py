@@ -50,12 +50,12 @@ def batch_function(
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by an integer ``key`` so that no key is in two of them."""
+    """Regroup batches that are sorted by a non-null ``key`` so that no key is in two of them."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group or (waiting and waiting[0][key][0].as_py() != keys[0]):
+        keys = batch[key]
+        last_group = pc.index(keys, keys[-1]).as_py()
+        if last_group or (waiting and waiting[0][key][0] != keys[0]):
             yield pa.concat_batches([*waiting, batch[:last_group]])
             waiting = []
         waiting.append(batch[last_group:])
