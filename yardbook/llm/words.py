@@ -57,10 +57,11 @@ class Words:
         np.cumsum(letters, out=self._sums[1:])
         self._shifts = _powers(_INVERSE_BASE, len(letters))[self.starts]
 
-    def hashes(self, max_characters: int | None = None) -> np.ndarray:
-        """A polynomial hash of each word, or of its first ``max_characters``."""
-        ends = np.minimum(self.ends, self.starts + max_characters) if max_characters else self.ends
-        return mix((self._sums[ends] - self._sums[self.starts]) * self._shifts)
+    def hashes(self, stem: int | None = None, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A polynomial hash of each ``chosen`` word, or of its first ``stem`` characters."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        ends = np.minimum(ends, starts + stem) if stem else ends
+        return mix((self._sums[ends] - self._sums[starts]) * self._shifts[chosen])
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
