@@ -6,12 +6,19 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.event_log import EventLog
 from tests.rough_data import write_rough_copy
 from yardbook.session import setting
 
+UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         # As on a cluster, a task that fails is tried again.
         SparkSession.builder.master("local[*,2]")
@@ -26,6 +33,12 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "2m")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(UNLOGGED_EVENTS))
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -33,6 +46,11 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def event_log(spark) -> EventLog:
+    return EventLog(spark)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

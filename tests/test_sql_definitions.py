@@ -4,16 +4,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.event_log import unscalable_steps
 from tests.support import assert_same_rows, data_dir, run_sql
 from yardbook.queries import all_queries, sql_definition
+from yardbook.sources.scratch import materialize
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 EXPORT_JOBS = ("season_stats_job", "weekly_stats_job", "roster_job", "schedule_job")
-UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, rough_dir):
+def results(request, spark, event_log, rough_dir):
     """The selected queries, running a few at a time because one alone leaves most cores idle."""
     selected = [
         test.callspec.params["name"]
@@ -22,8 +23,8 @@ def results(request, spark, rough_dir):
     ]
 
     def run(name):
-        result = DEFINED[name](spark, rough_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        with event_log.recording() as recording:
+            return DEFINED[name](spark, rough_dir).toArrow(), recording
 
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in selected}
@@ -31,12 +32,12 @@ def results(request, spark, rough_dir):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql_on_rough_data(results, rough_dir, name):
+def test_query_matches_its_sql_on_rough_data(results, event_log, rough_dir, name):
     expected = run_sql(sql_definition(DEFINED[name]), rough_dir)
-    rows, plan = results[name].result()
+    rows, recording = results[name].result()
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not unscalable_steps(event_log.plans(recording))
 
 
 @pytest.mark.parametrize("name", [*EXPORT_JOBS, "stream_weekly_stats"])
@@ -45,5 +46,11 @@ def test_job_matches_its_sql_on_single_file_tables(spark, name):
     assert_same_rows(DEFINED[name](spark, folder), run_sql(sql_definition(DEFINED[name]), folder))
 
 
+def test_the_plan_guard_sees_work_that_is_not_in_the_final_plan(spark, event_log):
+    with event_log.recording() as recording:
+        materialize(spark.range(9).selectExpr("rank() OVER (ORDER BY -id) AS place")).collect()
+    assert unscalable_steps(event_log.plans(recording))
+
+
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in all_queries().values())
