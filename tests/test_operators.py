@@ -111,9 +111,10 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark, configure):
     assert all(component in nodes for component, nodes in groups)
 
 
-def test_systems_solved_in_a_task_and_by_joins_are_both_exact(spark):
+@pytest.mark.parametrize("sizes", [(), (1, 2), (4, 30)])
+def test_systems_of_any_size_are_solved_exactly(spark, sizes):
     chance, terms, expected = np.random.default_rng(6), [], {}
-    for season, size in ((2023, 4), (2024, 9)):
+    for season, size in enumerate(sizes, start=2023):
         links = np.triu(chance.integers(0, 4, (size, size)), 1)
         matrix = np.diag((links + links.T).sum(axis=1) + 2.0) - links - links.T
         constants = chance.normal(0, 50, size)
@@ -124,7 +125,7 @@ def test_systems_solved_in_a_task_and_by_joins_are_both_exact(spark):
             expected[season, f"u{row}"] = value
 
     schema = "season int, unknown string, other string, weight double, constant double"
-    solution = solve_systems(local_frame(spark, terms, schema), max_terms_per_task=20)
+    solution = solve_systems(local_frame(spark, terms, schema))
     assert {row[:2]: row[2] for row in tuples(solution)} == pytest.approx(expected, abs=1e-9)
 
 

@@ -1,117 +1,123 @@
-"""Sparse, symmetric, positive definite linear systems, solved by conjugate gradients."""
+"""Sparse, symmetric, diagonally dominant linear systems, solved by conjugate gradients in joins.
+
+A step of conjugate gradients needs inner products of whole vectors, which would mean a Spark
+write per step. Here one pass multiplies the current vectors by the matrix several times and
+observes the inner products of all the results. The next steps are then combinations of those
+results, whose coefficients follow from that small table alone (s-step conjugate gradients; Carson,
+"Communication-avoiding Krylov subspace methods in theory and practice", 2015). Within a pass the
+terms are distributed once and only the vectors move.
+"""
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from yardbook.operators.joins import join_lookup
 from yardbook.sources.scratch import Snapshots, materialize
 
-# A system with at most this many terms fits comfortably into the memory of one task.
-MAX_TERMS_PER_TASK = 1_000_000
+# Iteration ends when the residual has shrunk to this share of the right-hand side.
+TOLERANCE = 1e-12
+STEPS_PER_PASS = 6
+MAX_PASSES = 500
 
-# Iteration ends when no equation is off by more than this.
-TOLERANCE = 1e-10
-MAX_ITERATIONS = 2_000
+# Below this share of a pass's first squared residual, its inner products are mostly rounding.
+_RESOLUTION = 1e-11
+_KEY = ["season", "unknown"]
+_VECTORS = ("direction", "residual")
+_BASIS = [f"{vector}_{degree}" for vector in _VECTORS for degree in range(STEPS_PER_PASS + 1)]
 
 
 class NotConverged(ArithmeticError):
     """The system is not positive definite, or too badly conditioned to solve."""
 
 
-def solve_systems(terms: DataFrame, max_terms_per_task: int = MAX_TERMS_PER_TASK) -> DataFrame:
+def solve_systems(terms: DataFrame) -> DataFrame:
     """Solve one system per ``season`` and return each ``unknown`` with its ``value``.
 
     A row of ``terms`` adds ``weight`` times the value of ``other`` to the left side of the
-    equation of ``unknown``, and ``constant`` to its right side. Unknowns are strings.
-
-    Systems are sized first. Those that fit are solved side by side, one per task; larger ones
-    are solved by joins, so that neither their terms nor their unknowns gather in one place.
-    """
-    numbers = (F.col(name).cast("double") for name in ("weight", "constant"))
-    terms = materialize(terms.select("season", "unknown", "other", *numbers))
-    sizes = terms.groupBy("season").count().where(F.col("count") > max_terms_per_task)
-    large = [row.season for row in sizes.collect()]
-    solution = (
-        terms.where(~F.col("season").isin(large))
-        .groupBy("season")
-        .applyInPandas(_solve_in_task, "season int, unknown string, value double")
-    )
-    if large:
-        solution = solution.unionByName(_solve_by_joins(terms.where(F.col("season").isin(large))))
-    return solution
-
-
-def _solve_in_task(terms: pd.DataFrame) -> pd.DataFrame:
-    row, unknowns = pd.factorize(terms["unknown"])
-    column, weight = unknowns.get_indexer(terms["other"]), terms["weight"].to_numpy()
-    diagonal = np.bincount(row, weight * (row == column))
-    residual = np.bincount(row, terms["constant"])
-    value, direction, previous_norm = np.zeros(len(unknowns)), 0.0, 1.0
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(residual).max() <= TOLERANCE:
-            season = terms["season"].iloc[0]
-            return pd.DataFrame({"season": season, "unknown": unknowns, "value": value})
-        norm = residual @ (residual / diagonal)
-        direction = residual / diagonal + norm / previous_norm * direction
-        effect = np.bincount(row, weight * direction[column])
-        step = norm / (direction @ effect)
-        value, residual, previous_norm = value + step * direction, residual - step * effect, norm
-    raise NotConverged(f"no solution within {MAX_ITERATIONS} iterations")
-
-
-def _solve_by_joins(terms: DataFrame) -> DataFrame:
-    """The single-reduction form of Chronopoulos and Gear (1989): one Spark write per iteration.
-
-    All seasons are treated as one block-diagonal system, whose inner products are observed
-    while the state is being written.
+    equation of ``unknown``, and ``constant`` to its right side. Unknowns are strings. All seasons
+    are solved together as one block-diagonal system, which never gathers in one place.
     """
-    own_weight = F.when(F.col("unknown") == F.col("other"), F.col("weight"))
-    state = (
-        terms.groupBy("season", "unknown")
-        .agg(F.sum(own_weight).alias("diagonal"), F.sum("constant").alias("residual"))
-        .withColumns(dict.fromkeys(("value", "direction", "effect"), F.lit(0.0)))
+    totals = (F.sum(F.col(name).cast("double")).alias(name) for name in ("weight", "constant"))
+    terms = materialize(terms.groupBy(*_KEY, "other").agg(*totals))
+    diagonal = F.sum(F.when(F.col("unknown") == F.col("other"), F.col("weight")))
+    state = terms.groupBy(*_KEY).agg(
+        diagonal.alias("diagonal"),
+        F.lit(0.0).alias("value"),
+        *((F.sum("constant") / diagonal).alias(f"{vector}_0") for vector in _VECTORS),
     )
-    snapshots, previous = Snapshots(terms.sparkSession), None
-    for _ in range(MAX_ITERATIONS):
-        state = state.withColumn("scaled", F.col("residual") / F.col("diagonal"))
-        products = Observation()
-        state = _with_product(state, terms).observe(
-            products,
-            F.max(F.abs("residual")).alias("error"),
-            F.sum(F.col("scaled") * F.col("residual")).alias("norm"),
-            F.sum(F.col("scaled") * F.col("product")).alias("curvature"),
+    pairs = combinations_with_replacement(_BASIS, 2)
+    sums = ", ".join(f"coalesce(sum(diagonal * {a} * {b}), 0)" for a, b in pairs)
+    snapshots, goal = Snapshots(terms.sparkSession), None
+    for _ in range(MAX_PASSES):
+        for degree in range(1, STEPS_PER_PASS + 1):
+            state = _with_next_degree(state, terms, degree)
+        observed = Observation()
+        state = snapshots.save(state.observe(observed, F.expr(f"array({sums}) AS products")))
+        products = np.zeros((len(_BASIS), len(_BASIS)))
+        products[np.triu_indices(len(_BASIS))] = observed.get["products"]
+        products += np.triu(products, 1).T
+
+        goal = products[0, 0] * TOLERANCE**2 if goal is None else goal
+        change, direction, residual, converged = _take_steps(products, goal)
+        state = state.select(
+            *_KEY,
+            "diagonal",
+            (F.col("value") + _combination(change)).alias("value"),
+            _combination(direction).alias("direction_0"),
+            _combination(residual).alias("residual_0"),
         )
-        state = snapshots.save(state)
-        error, norm, curvature = (products.get[name] for name in ("error", "norm", "curvature"))
-        if error <= TOLERANCE:
-            return state.select("season", "unknown", "value")
-
-        momentum = 0.0
-        if previous:
-            previous_norm, previous_step = previous
-            momentum = norm / previous_norm
-            curvature -= momentum * norm / previous_step
-        step = norm / curvature
-        previous = norm, step
-        state = (
-            state.withColumn("direction", F.col("scaled") + momentum * F.col("direction"))
-            .withColumn("effect", F.col("product") + momentum * F.col("effect"))
-            .withColumn("value", F.col("value") + step * F.col("direction"))
-            .withColumn("residual", F.col("residual") - step * F.col("effect"))
-            .drop("product")
-        )
-    raise NotConverged(f"no solution within {MAX_ITERATIONS} iterations")
+        if converged:
+            return state.select(*_KEY, "value")
+    raise NotConverged(f"no solution within {MAX_PASSES * STEPS_PER_PASS} steps")
+
 
+def _with_next_degree(state: DataFrame, terms: DataFrame, degree: int) -> DataFrame:
+    """Add the next Chebyshev polynomial, in the scaled off-diagonal part, of both vectors.
 
-def _with_product(state: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``product``, the left side of each equation at the ``scaled`` residuals."""
-    vector = state.select("season", F.col("unknown").alias("other"), "scaled")
-    parts = terms.join(vector, ["season", "other"]).select(
-        "season", "unknown", (F.col("weight") * F.col("scaled")).alias("product")
+    An unknown's earlier columns travel along its diagonal term, so the state is read only once.
+    """
+    spread = join_lookup(
+        terms, state.withColumnRenamed("unknown", "other"), ["season", "other"], "inner"
     )
-    stacked = state.unionByName(parts, allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in stacked.drop("season", "unknown").columns]
-    return stacked.groupBy("season", "unknown").agg(*totals)
+    columns = [f"sum(if(unknown = other, {c}, NULL)) AS {c}" for c in state.columns[len(_KEY) :]]
+    for vector in _VECTORS:
+        product = (
+            f"sum(if(unknown = other, 0, weight * {vector}_{degree - 1}))"
+            " / sum(if(unknown = other, diagonal, NULL))"
+        )
+        if degree > 1:
+            product = f"2 * {product} - sum(if(unknown = other, {vector}_{degree - 2}, NULL))"
+        columns.append(f"{product} AS {vector}_{degree}")
+    return spread.groupBy(*_KEY).agg(*map(F.expr, columns))
+
+
+def _combination(coefficients: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{c:.17e}D * {name}" for c, name in zip(coefficients, _BASIS)))
+
+
+def _take_steps(products: np.ndarray, goal: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """The steps of one pass, on coordinates in ``_BASIS``, and whether ``goal`` was reached."""
+    size = STEPS_PER_PASS + 1
+    recurrence = np.eye(size) + (np.eye(size, k=1) + np.eye(size, k=-1)) / 2
+    recurrence[1, 0] = 1
+    matrix = np.kron(np.eye(len(_VECTORS)), recurrence)
+
+    change, (direction, residual) = np.zeros(len(_BASIS)), np.eye(len(_BASIS))[[0, size]]
+    norm = products[size, size]
+    noise = norm * _RESOLUTION
+    for _ in range(STEPS_PER_PASS):
+        if norm <= max(goal, noise):
+            break
+        curvature = direction @ products @ matrix @ direction
+        if not curvature > 0:
+            raise NotConverged("the system is not positive definite")
+        change = change + norm / curvature * direction
+        residual = residual - norm / curvature * (matrix @ direction)
+        previous, norm = norm, residual @ products @ residual
+        direction = residual + (norm > noise) * norm / previous * direction
+    return change, direction, residual, max(norm, noise) <= goal

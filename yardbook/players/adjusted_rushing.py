@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.games import opponent
 from yardbook.functions.plays import is_type
 from yardbook.operators.joins import join_lookup
-from yardbook.operators.linear_systems import MAX_TERMS_PER_TASK, solve_systems
+from yardbook.operators.linear_systems import solve_systems
 from yardbook.operators.scope import credited_plays
 from yardbook.sources.scratch import materialize
 from yardbook.sources.tables import read_tables
@@ -17,9 +17,7 @@ from yardbook.sources.tables import read_tables
 PRIOR_CARRIES = 20
 
 
-def opponent_adjusted_rushing(
-    plays: DataFrame, schedules: DataFrame, max_terms_per_task: int = MAX_TERMS_PER_TASK
-) -> DataFrame:
+def opponent_adjusted_rushing(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each rusher's regular-season yards per carry against an average defense.
 
     A ridge regression per season explains a carry as the season's mean plus an effect of the
@@ -33,6 +31,8 @@ def opponent_adjusted_rushing(
         .join(schedules.select("game_id", "home_team", "away_team"), "game_id")
         .select("season", "player_id", opponent().alias("defense"), "rushes", "yards")
         .where(F.col("defense").isNotNull())
+        .groupBy("season", "player_id", "defense")
+        .agg(F.sum("rushes").alias("rushes"), F.sum("yards").alias("yards"))
     )
     means = meetings.groupBy("season").agg((F.sum("yards") / F.sum("rushes")).alias("mean"))
 
@@ -49,7 +49,7 @@ def opponent_adjusted_rushing(
         (F.sum("weight") + PRIOR_CARRIES).alias("weight"),
         F.lit(0.0).alias("constant"),
     )
-    effects = solve_systems(links.unionByName(own), max_terms_per_task)
+    effects = solve_systems(links.unionByName(own))
 
     rushers = meetings.groupBy("season", "player_id").agg(F.sum("rushes").alias("rushes"))
     rushers = rushers.withColumn("unknown", rusher).join(effects, ["season", "unknown"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.operators.linear_systems import MAX_TERMS_PER_TASK, solve_systems
+from yardbook.operators.linear_systems import solve_systems
 from yardbook.sources.tables import read_table
 from yardbook.teams.results import matchups
 
@@ -13,9 +13,7 @@ AVERAGE_POWER = 100
 IMAGINED_DRAWS = 2
 
 
-def team_power_ratings(
-    schedules: DataFrame, max_terms_per_task: int = MAX_TERMS_PER_TASK
-) -> DataFrame:
+def team_power_ratings(schedules: DataFrame) -> DataFrame:
     """Regular-season ratings such that a team's is the mean of its margin plus its opponent's.
 
     Every team also gets two imagined draws with an average team rated 100, which anchors the
@@ -28,7 +26,7 @@ def team_power_ratings(
     own = teams.select("season", "team", "team", F.col("games") + IMAGINED_DRAWS, "margin")
     opponents = pairs.select("season", "team", "opponent", -F.col("played"), F.lit(0))
     terms = own.union(opponents).toDF("season", "unknown", "other", "weight", "constant")
-    above_average = solve_systems(terms, max_terms_per_task).withColumnRenamed("unknown", "team")
+    above_average = solve_systems(terms).withColumnRenamed("unknown", "team")
     return teams.join(above_average, ["season", "team"]).select(
         "season", "team", "games", (AVERAGE_POWER + F.col("value")).alias("rating")
     )
