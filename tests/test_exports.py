@@ -113,7 +113,7 @@ def test_a_rerun_replaces_only_the_exports_it_produces(spark, tmp_path):
     }
     assert tuples(last.summary()) == [("season_stats", 2023, 2023, 1, 1, 4)]
     (reported,) = dicts(last.report())
-    parts = stored_files(last.folder.location(reported["export_name"]))
+    parts = stored_files(reported["location"])
     assert reported["size_bytes"] == sum(part.stat().st_size for part in parts)
 
 
@@ -190,6 +190,7 @@ def test_seasons_keep_their_own_columns_and_reload_by_header(spark, tmp_path):
     run = export_schedule(spark, landed, tmp_path / "output", "2023:2024")
     headers = {part.read_text().splitlines()[0] for part in stored_files(run.folder.path)}
     assert headers == {"season,a,b", "b,season,a,c"}
+    assert tuples(run.read_back(), "a", "b", "c") == [(1, 2, None), (3, 4, 0.5)]
     reloaded = reload_exports(run.folder, newer.schema, StoredTable(spark, tmp_path / "table"))
     assert tuples(reloaded, "season", "a", "b", "c", "export_columns") == [
         (2023, 1, 2, None, 3),
@@ -276,6 +277,13 @@ def test_manifest_counts_the_records_of_every_run(spark, rough_dir):
         assert export["size_mb"] == round(export["size_bytes"] / 1024**2, 2) > 0
 
 
+def test_an_export_whose_parts_changed_after_publishing_is_not_read(spark, tmp_path):
+    run = export_season_stats(spark, plays_by(spark, {2024: 1, 2025: 2}), tmp_path, "2024:2025")
+    (part,) = stored_files(run.folder.location("season_data_2025_REG.csv"))
+    part.with_name("part-of-a-stopped-rerun.csv").write_bytes(part.read_bytes())
+    assert tuples(run.folder.sizes(), "season") == tuples(run.read_back(), "season") == [(2024,)]
+
+
 class Stop(BaseException):
     """Stands for the process being killed."""
 
@@ -292,8 +300,11 @@ def test_a_restarted_backfill_redoes_only_unfinished_seasons(spark, tmp_path):
     backfill = ResumableBackfill(spark, ExportRequest.of(WEEKLY_STATS, "2021:2024"), tmp_path)
     with pytest.raises(Stop):
         backfill.run(StopsAt2023(lambda: plays), seasons_per_step=2)
-    backfill.folder.write(weekly_stats(plays_by(spark, {2023: 1})), [2023], "REG")
-    assert backfill.finished_exports() == ["weekly_data_2021_REG.csv"]
+    half_published = backfill.folder.location("weekly_data_2023_REG.csv")
+    csv_writer(weekly_stats(plays_by(spark, {2023: 1}))).save(half_published)
+    assert backfill.finished_exports() == backfill.folder.names() == ["weekly_data_2021_REG.csv"]
+    assert backfill.folder.unfinished() == ["weekly_data_2023_REG.csv"]
+    assert tuples(backfill.folder.manifest(), "season", "records") == [(2021, 1)]
     finished = stored_files(backfill.folder.location("weekly_data_2021_REG.csv"))
 
     run = backfill.run(plays, seasons_per_step=2)

@@ -7,13 +7,14 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
+from yardbook.operators.scope import ANY_SEASON, SeasonRange
 from yardbook.players.sketches import add_player_sketches
 from yardbook.rosters.archive import ingest_archive
 from yardbook.session import build_session
 from yardbook.sources.screened_table import ScreenedTable
-from yardbook.sources.seasons import land_seasons
+from yardbook.sources.seasons import land_seasons, open_source, scan_checked
 from yardbook.sources.stored_table import Load, StoredTable
-from yardbook.sources.tables import read_table, read_tables
+from yardbook.sources.tables import read_table, read_tables, table_path
 from yardbook.streaming.corrections import CorrectionMatches
 from yardbook.streaming.landing import PlayLanding
 from yardbook.streaming.monitoring import FeedDelay, GameSessions
@@ -77,13 +78,15 @@ def _session(command: str) -> SparkSession:
 
 def land(options: Namespace) -> None:
     """Split a table into one folder per season, the best source for exports."""
-    land_seasons(read_table(_session("land"), options.data, options.table), options.store)
+    source = open_source(_session("land"), table_path(options.data, options.table))
+    for batch in source.batches(list(SeasonRange.of(ANY_SEASON))):
+        land_seasons(source.load(batch), options.store)
 
 
 def ingest(options: Namespace) -> None:
     """Validate raw plays or archived roster files into a clean table and a quarantine."""
     spark = _session("ingest")
-    rows = read_table(spark, options.data, options.table)
+    rows = scan_checked(spark, table_path(options.data, options.table))
     if options.table == "plays":
         schedules = read_table(spark, options.data, "schedules")
         ingest_plays(rows, schedules, ScreenedTable(spark, options.store))

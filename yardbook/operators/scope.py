@@ -14,6 +14,7 @@ from yardbook.sources.tables import read_table
 DEFAULT_SEASONS = "2025"
 DEFAULT_SEASON_TYPE = "REG"
 FULL_HISTORY = "1999:2025"
+ANY_SEASON = "0:9999"
 
 # Each season type that can be requested, with the stored values that it covers.
 SEASON_TYPES = {"REG": ("REG",), "POST": ("POST",), "REG+POST": ("REG", "POST")}
@@ -74,7 +75,8 @@ def stored_season_types(season_type: str) -> tuple[str, ...]:
 
 def seasons_in(rows: DataFrame, column: str = "season") -> list[int]:
     """The seasons that ``rows`` has. This runs a Spark job over that one column."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+    seasons = rows.select(F.col(column).cast("int")).dropna().distinct()
+    return sorted(season for (season,) in seasons.collect())
 
 
 def is_among(seasons: Collection[int], column: str = "season") -> Column:

@@ -12,7 +12,12 @@ from yardbook.operators.player_stats import Measures, default_measures, season_s
 from yardbook.operators.scope import of_season_type
 from yardbook.sources import files
 from yardbook.sources.export_folder import ExportFolder
-from yardbook.sources.schemas import PLAYS, with_declared_types
+from yardbook.sources.schemas import (
+    PLAYS,
+    incomplete_columns,
+    with_declared_types,
+    without_incomplete,
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,12 @@ class Dataset:
     aggregated: bool = False
     split_by: str = "season"
 
+    def lines(self, rows: DataFrame, season_type: str | None) -> DataFrame:
+        """The rows to export. Fails if they need a column that any of the input's files lacks."""
+        if incomplete_columns(rows):
+            self.build(without_incomplete(rows), season_type)
+        return self.build(rows, season_type)
+
     def folder(self, spark: SparkSession, output: str) -> ExportFolder:
         return ExportFolder(spark, files.join(output, self.name), self.prefix)
 

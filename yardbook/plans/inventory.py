@@ -16,7 +16,7 @@ from yardbook.plans.requests import ExportRequest
 from yardbook.sources.frames import union_by_name
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.seasons import Source, open_source
-from yardbook.sources.tables import read_table
+from yardbook.sources.tables import table_path
 
 
 def preview_export(spark: SparkSession, request: ExportRequest, source: Source) -> DataFrame:
@@ -27,7 +27,7 @@ def preview_export(spark: SparkSession, request: ExportRequest, source: Source)
     dataset, opened = request.dataset, open_source(spark, source)
     counted = [request.seasons.to_frame(spark).withColumn("records", F.lit(0))]
     for batch in opened.batches(list(request.seasons)):
-        lines = dataset.build(opened.load(batch), request.season_type)
+        lines = dataset.lines(opened.load(batch), request.season_type)
         counted.append(lines.select("season", F.lit(1).alias("records")))
     name = with_extension(export_stem(dataset.prefix, request.season_type))
     return (
@@ -70,6 +70,7 @@ def query_export_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_output_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster folder's exports after two runs with overlapping seasons."""
-    rosters, output = read_table(spark, data_dir, "rosters"), scratch_folder(spark, "exports")
+    rosters, output = table_path(data_dir, "rosters"), scratch_folder(spark, "exports")
     export_roster(spark, rosters, output, "1999:2022").checked()
-    return export_roster(spark, rosters, output, "2022:2025").checked().folder.manifest()
+    rerun = export_roster(spark, rosters, output, "2022:2025").checked()
+    return rerun.folder.manifest().drop("location")

@@ -49,14 +49,14 @@ class ExportRun:
     Attributes:
         records: Records written per season, for completed writes only.
         errors: Why a season failed.
-        schema: Columns of the exports written last.
+        schemas: The different sets of columns that were written.
     """
 
     request: ExportRequest
     folder: ExportFolder
     records: dict[int, int] = field(default_factory=dict)
     errors: dict[int, str] = field(default_factory=dict)
-    schema: T.StructType | None = None
+    schemas: list[T.StructType] = field(default_factory=list)
 
     def export(self, source: Source, seasons: Sequence[int]) -> None:
         """Write ``seasons``, as many as possible per Spark job.
@@ -88,13 +88,15 @@ class ExportRun:
 
     def _write(self, rows: DataFrame, seasons: Sequence[int]) -> None:
         dataset, season_type = self.request.dataset, self.request.season_type
-        lines = dataset.build(rows, season_type)
+        lines = dataset.lines(rows, season_type)
         lines = gather_seasons(lines) if dataset.aggregated else lines
         written = self.folder.write(lines, seasons, season_type, dataset.split_by)
         for season, records in written.items():
             logger.info("%s: season %d written, %d records", dataset.name, season, records)
         self.records.update(written)
-        self.schema = exported_columns(lines, dataset.split_by).schema
+        schema = exported_columns(lines, dataset.split_by).schema
+        if schema not in self.schemas:
+            self.schemas.append(schema)
 
     def fail(self, season: int, message: str) -> None:
         logger.error("%s: season %d failed: %s", self.request.dataset.name, season, message)
@@ -117,11 +119,11 @@ class ExportRun:
         return local_frame(self.folder.spark, rows, _STATUS_SCHEMA)
 
     def report(self) -> DataFrame:
-        """:meth:`status` with the stored size of each export that this run wrote."""
+        """:meth:`status` with the stored size and the location of each export that this run wrote."""
         status = self.status()
         sizes = self.folder.sizes().drop("season")
         sized = status.join(sizes, "export_name", "left")
-        return sized.select(*status.columns, "size_bytes", "size_mb")
+        return sized.select(*status.columns, "size_bytes", "size_mb", "location")
 
     def summary(self) -> DataFrame:
         return summarize_runs(self.status())
@@ -136,11 +138,15 @@ class ExportRun:
     def read_back(self) -> DataFrame:
         """Every export now in the folder, with this run's columns and types.
 
-        If the run had nothing to read, the values are text. Fails if a season failed.
+        A column that only some exports have is null in the others, and one that this run did not
+        write is text. Fails if a season failed.
         """
-        if self.checked().schema is None:
-            return self.folder.read_by_header().drop("export_columns")
-        return self.folder.read(self.schema)
+        names = self.checked().folder.names()
+        if len(self.schemas) == 1 and len(names) == len(self.records):
+            return self.folder.read(self.schemas[0], names)
+        samples = [local_frame(self.folder.spark, [], schema) for schema in self.schemas]
+        types = union_by_name(samples).schema if samples else None
+        return self.folder.read_by_header(types).drop("export_columns")
 
 
 def _message(error: Exception) -> str:

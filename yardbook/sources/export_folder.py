@@ -3,15 +3,19 @@
 An export is a directory of part files, ``<folder>/export=roster_data_2025/part-*.csv``,
 so that many tasks can write and read a large season at once. Every part has the header, and
 ``season`` stays a column inside the files.
+
+Publishing the parts is not atomic on every file system. An export therefore counts only once it
+has an empty file ``_COMPLETE-<number of parts>``, which is made after all of them are in place.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,15 +64,34 @@ class ExportFolder:
     prefix: str
 
     def names(self, season_type: str | None = None) -> list[str]:
-        """Names of the stored exports, or those of one season type, whichever run wrote them."""
+        """Names of the finished exports, or those of one season type, whichever run wrote them."""
+        return [name for name in self._begun(season_type) if self._is_finished(name)]
+
+    def unfinished(self) -> list[str]:
+        """Names of the exports that a stop left half published. No reader here sees them."""
+        return [name for name in self._begun() if not self._is_finished(name)]
+
+    def location(self, name: str) -> str:
+        return files.join(self.path, _PARTITION + name.removesuffix(EXTENSION))
+
+    def _full_location(self, stem: str) -> Column:
+        """Where an export lies: an absolute path if it is local, otherwise a URI."""
+        root = unquote(files.qualified(self.spark, self.path)).removeprefix("file:")
+        return F.concat(F.lit(files.join(root, _PARTITION)), stem)
+
+    def _begun(self, season_type: str | None = None) -> list[str]:
         return [
             entry.removeprefix(_PARTITION) + EXTENSION
             for entry in sorted(files.list_names(self.spark, self.path))
             if entry.startswith(_PARTITION) and entry.endswith(type_suffix(season_type))
         ]
 
-    def location(self, name: str) -> str:
-        return files.join(self.path, _PARTITION + name.removesuffix(EXTENSION))
+    def _mark(self, name: str) -> str:
+        parts = files.count_names(self.spark, self.location(name), f"*{EXTENSION}")
+        return files.join(self.location(name), f"_COMPLETE-{parts}")
+
+    def _is_finished(self, name: str) -> bool:
+        return files.exists(self.spark, self._mark(name))
 
     def write(
         self,
@@ -97,30 +120,38 @@ class ExportFolder:
             .option("partitionOverwriteMode", "dynamic")
             .save(self.path, mode="overwrite")
         )
-        return {int(season): records for season, records in counts.get.items() if records}
+        written = {int(season): records for season, records in counts.get.items() if records}
+        for season in written:
+            files.touch(self.spark, self._mark(export_name(self.prefix, season, season_type)))
+        return written
 
     def write_empty(self, schema: T.StructType, season: int, season_type: str | None = None):
         """Replace an export with just a header, when all of its records have been withdrawn."""
-        location = self.location(export_name(self.prefix, season, season_type))
-        csv_writer(local_frame(self.spark, [], schema)).save(location, mode="overwrite")
+        name = export_name(self.prefix, season, season_type)
+        csv_writer(local_frame(self.spark, [], schema)).save(self.location(name), mode="overwrite")
+        files.touch(self.spark, self._mark(name))
 
     def read(self, schema: T.StructType, names: Iterable[str] | None = None) -> DataFrame:
-        """Read all exports, or the named ones, with ``export_name`` in front of ``schema``."""
+        """Read all exports, or some of :meth:`names`, with ``export_name`` before ``schema``."""
         stored = T.StructType([_STEM, *schema.toNullable()])
         rows = self._load(csv_reader(self.spark, stored), stored, names)
         name = with_extension("export").alias("export_name")
         return rows.select(name, *map(quoted, schema.names))
 
     def read_by_header(
-        self, types: T.StructType | None = None, season_type: str | None = None
+        self,
+        types: T.StructType | None = None,
+        season_type: str | None = None,
+        among: Collection[str] | None = None,
     ) -> DataFrame:
         """Read exports whose columns differ into one table, matching columns by header name.
 
         A column that an export lacks is null in its rows, and one that ``types`` does not list
-        is text. ``export_columns`` is the number of columns in the row's own export.
+        is text. ``export_columns`` is the number of columns in the row's own export. Only the
+        exports of ``season_type``, or whose names are ``among`` those given, are read.
         """
         types, names_by_header = types or T.StructType(), defaultdict(list)
-        for name in self.names(season_type):
+        for name in (name for name in self.names(season_type) if among is None or name in among):
             if header := header_schema(self.spark, self.location(name), types):
                 names_by_header[header].append(name)
         return union_by_name(
@@ -129,13 +160,15 @@ class ExportFolder:
         )
 
     def sizes(self) -> DataFrame:
-        """Name, season and size of every stored export, from the file listing alone."""
+        """Name, season, size and location of every finished export, from the file listing alone."""
         name, season = with_extension("export"), export_season("export")
+        location = self._full_location("export")
         return (
             self._load(self.spark.read.format("binaryFile"), _LISTING)
-            .groupBy(name.alias("export_name"), season.alias("season"))
+            .groupBy(name.alias("export_name"), season.alias("season"), location.alias("location"))
             .agg(F.sum("length").alias("size_bytes"))
             .withColumn("size_mb", F.bround(F.col("size_bytes") / 1024**2, 2))
+            .select("export_name", "season", "size_bytes", "size_mb", "location")
         )
 
     def manifest(self) -> DataFrame:
@@ -145,7 +178,7 @@ class ExportFolder:
             self.sizes()
             .join(records, "export_name", "left")
             .fillna(0, ["records"])
-            .select("export_name", "season", "records", "size_bytes", "size_mb")
+            .select("export_name", "season", "records", "size_bytes", "size_mb", "location")
         )
 
     def _load(

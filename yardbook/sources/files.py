@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,18 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, so that tasks find it on the file system on which Spark does."""
+    file_system, location = resolve(spark, path)
+    return quote(file_system.makeQualified(location).toString(), safe="/:@")
+
+
+def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path of a full URI, for use inside tasks."""
+    uri = quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@")
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
@@ -44,6 +59,26 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator
         yield from (name for name in names if not name.startswith((".", "_")))
 
 
+def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in ``folder`` match a glob, without fetching them."""
+    file_system, location = resolve(spark, folder)
+    matching = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(file_system.listStatus(location, matching))
+
+
+def data_files(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """The URIs of the files that Spark would read below ``folders``, by Spark's own listing."""
+    listed = spark.read.format("binaryFile").load(list(folders))._jdf.inputFiles()
+    # Fetched as one string, since each element would be a call into the JVM.
+    return _java_class(spark, "org.apache.hadoop.util.StringUtils").join(" ", listed).split()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def read_first_line(spark: SparkSession, path: str) -> str:
     """First line of a UTF-8 text file, compressed or not, without its line ending."""
     file_system, location = resolve(spark, path)

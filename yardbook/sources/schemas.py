@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from yardbook.functions.names import quoted
+
 _BOOLEAN, _DATE, _DOUBLE = T.BooleanType(), T.DateType(), T.DoubleType()
 _INT, _LONG, _STRING, _TIMESTAMP = T.IntegerType(), T.LongType(), T.StringType(), T.TimestampType()
 
@@ -130,14 +132,32 @@ INPUT_TYPES = {
     "score_feed": SCORE_FEED,
 }
 
+_INCOMPLETE = "incomplete"
+
 
 class MissingColumns(ValueError):
     """The input lacks columns that a job needs."""
 
 
+def mark_incomplete(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Note in the schema that some of the files behind ``rows`` lack these columns."""
+    for name in names:
+        rows = rows.withColumn(name, rows[quoted(name)].alias(name, metadata={_INCOMPLETE: True}))
+    return rows
+
+
+def incomplete_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if _INCOMPLETE in field.metadata]
+
+
+def without_incomplete(rows: DataFrame) -> DataFrame:
+    """Only the columns that every file has, so that using any other fails."""
+    return rows.drop(*incomplete_columns(rows))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Raise :class:`MissingColumns` unless ``rows`` has every name, spelled exactly."""
-    present = set(rows.columns)
+    """Raise :class:`MissingColumns` unless all of ``rows`` has every name, spelled exactly."""
+    present = set(rows.columns).difference(incomplete_columns(rows))
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumns(f"missing required columns: {', '.join(missing)}")

@@ -5,24 +5,31 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
+from pathlib import PurePosixPath
 from typing import Protocol
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, SeasonRange, Seasons, is_among
+from yardbook.operators.scope import (
+    DEFAULT_SEASONS,
+    FULL_HISTORY,
+    SeasonRange,
+    Seasons,
+    is_among,
+    seasons_in,
+)
 from yardbook.session import map_concurrently
 from yardbook.sources import files
-from yardbook.sources.csv_format import csv_reader, header_schema
-from yardbook.sources.frames import union_by_name
-from yardbook.sources.schemas import MissingColumns
-from yardbook.sources.tables import STRICT_READ, table_path
+from yardbook.sources.layouts import EMPTY, FileFormat, combine_layouts
+from yardbook.sources.schemas import MissingColumns, require_columns
+from yardbook.sources.tables import table_path
 
 # What bad data or storage can raise, as opposed to a mistake in the calling code.
 DATA_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
@@ -57,62 +64,97 @@ class WholeTable:
         return self._rows.where(is_among(seasons))
 
 
-@dataclass(frozen=True)
-class _FileFormat:
-    """Parquet, or CSV when the types of its columns are given."""
+def _grouped(keyed_seasons: Iterable[tuple[tuple, int]]) -> list[list[int]]:
+    groups = defaultdict(list)
+    for key, season in keyed_seasons:
+        groups[key].append(season)
+    return [batch for key, batch in groups.items() if key]
 
-    spark: SparkSession
-    csv_types: T.StructType | None
 
-    def scan(self, path: str, **options) -> DataFrame:
-        """Read a file or folder with the columns that it has."""
-        if self.csv_types is None:
-            return self.spark.read.options(**STRICT_READ, **options).parquet(path)
-        schema = header_schema(self.spark, path, self.csv_types) or self.csv_types
-        return self.reader(schema).load(path, **options)
+class FileFolder:
+    """A table stored as a folder of files, any of which may hold any seasons and columns.
 
-    def reader(self, schema: T.StructType) -> DataFrameReader:
-        if self.csv_types is None:
-            return self.spark.read.format("parquet").schema(schema).options(**STRICT_READ)
-        return csv_reader(self.spark, schema)
+    A season has the columns of the files that hold its rows. While all files agree, as they
+    usually do, nothing is scanned to find that out.
+    """
+
+    def __init__(self, file_format: FileFormat, path: str):
+        self._format, self._path = file_format, path
+
+    @cached_property
+    def _scans(self) -> list[DataFrame]:
+        layouts = self._format.layouts([self._path])
+        if len(layouts) <= 1:
+            return [self._format.scan(self._path)]
+        groups = (paths for layout, paths in layouts.items() if layout != EMPTY)
+        return [self._format.scan_files(paths, self._path) for paths in groups]
+
+    @cached_property
+    def _seasons_per_scan(self) -> list[list[int]]:
+        return map_concurrently(self._format.spark, seasons_in, self._scans)
+
+    def _holding(self, seasons: Sequence[int]) -> tuple[int, ...]:
+        """The numbers of the scans that may have rows of ``seasons``."""
+        if len(self._scans) == 1:
+            return (0,)
+        held = enumerate(self._seasons_per_scan)
+        return tuple(number for number, own in held if not set(own).isdisjoint(seasons))
+
+    def batches(self, seasons: Sequence[int]) -> list[list[int]]:
+        try:
+            return _grouped((self._holding([season]), season) for season in seasons)
+        except DATA_ERRORS:
+            # A file that cannot be read might hold any season. Loading raises the error again.
+            return [list(seasons)]
+
+    def load(self, seasons: Sequence[int]) -> DataFrame:
+        scans = [self._scans[number] for number in self._holding(seasons)]
+        return combine_layouts(scans or self._scans).where(is_among(seasons))
+
+    def whole(self) -> DataFrame:
+        return combine_layouts(self._scans)
 
 
 class LandedSeasons:
-    """A folder with one subfolder per season, each read with its own schema.
+    """A folder with one subfolder per season, each read with its own columns.
 
     A scan opens only the subfolders asked for, so damage to one season cannot affect another.
     """
 
-    def __init__(self, file_format: _FileFormat, path: str, folders: dict[int, str]):
+    def __init__(self, file_format: FileFormat, path: str, folders: dict[int, str]):
         self._format, self._path, self._folders = file_format, path, folders
-        self._schemas: dict[int, T.StructType] = {}
-
-    def _schema(self, season: int) -> T.StructType:
-        if season not in self._schemas:
-            rows = self._format.scan(self._folders[season], basePath=self._path, mergeSchema=True)
-            self._schemas[season] = rows.schema
-        return self._schemas[season]
-
-    def _batch_key(self, season: int) -> T.StructType | int | None:
-        try:
-            has_files = any(files.list_names(self._format.spark, self._folders[season]))
-            return self._schema(season) if has_files else None
-        except DATA_ERRORS:
-            # A batch of its own; loading it raises the error again for the caller to report.
-            return season
+        self._files: dict[int, dict[str, list[str]]] = {}
+
+    def _inspect(self, seasons: Sequence[int]) -> None:
+        """Find the files with records of each of ``seasons``, by layout."""
+        found = {season: {} for season in seasons if season not in self._files}
+        if found:
+            root = unquote(files.qualified(self._format.spark, self._path))
+            depth = len(PurePosixPath(root).parts)
+            for layout, paths in self._format.layouts([self._folders[s] for s in found]).items():
+                for path in paths if layout != EMPTY else []:
+                    season = int(_SEASON_FOLDER.fullmatch(PurePosixPath(path).parts[depth])[1])
+                    found[season].setdefault(layout, []).append(path)
+            self._files.update(found)
 
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
         landed = [season for season in seasons if season in self._folders]
-        keys = map_concurrently(self._format.spark, self._batch_key, landed)
-        groups = defaultdict(list)
-        for season, key in zip(landed, keys):
-            groups[key].append(season)
-        return [batch for key, batch in groups.items() if key is not None]
+        try:
+            self._inspect(landed)
+        except DATA_ERRORS:
+            # Loading a season alone raises its error again, for the caller to report.
+            return [[season] for season in landed]
+        return _grouped((tuple(sorted(self._files[season])), season) for season in landed)
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
-        reader = self._format.reader(self._schema(seasons[0]))
-        rows = reader.load([self._folders[season] for season in seasons], basePath=self._path)
-        return rows.drop("landed_season")
+        self._inspect(seasons)
+        groups = defaultdict(list)
+        for season in seasons:
+            for layout, paths in self._files[season].items():
+                groups[layout] += paths
+        listed = groups.values() or [[self._folders[season] for season in seasons]]
+        scans = [self._format.scan_files(paths, self._path) for paths in listed]
+        return combine_layouts(scans).drop("landed_season")
 
 
 Source = SeasonSource | DataFrame | str | os.PathLike
@@ -131,30 +173,42 @@ def open_source(
     if not isinstance(source, (str, os.PathLike)):
         return source
 
-    path, file_format = os.fspath(source), _FileFormat(spark, csv_types)
+    path, file_format = os.fspath(source), FileFormat(spark, csv_types)
     matches = map(_SEASON_FOLDER.fullmatch, files.list_names(spark, path, "*season=*"))
     folders = {int(match[1]): files.join(path, match[0]) for match in matches if match}
     if folders or (files.is_folder(spark, path) and not any(files.list_names(spark, path))):
         return LandedSeasons(file_format, path, folders)
+    if files.is_folder(spark, path):
+        return FileFolder(file_format, path)
     return WholeTable(lambda: file_format.scan(path))
 
 
+def scan_checked(spark: SparkSession, path: str) -> DataFrame:
+    """A whole Parquet table, in which columns that only some files have are marked incomplete."""
+    parquet = FileFormat(spark)
+    return FileFolder(parquet, path).whole() if files.is_folder(spark, path) else parquet.scan(path)
+
+
 def scan_seasons(
     spark: SparkSession, source: Source, seasons: Seasons = DEFAULT_SEASONS
 ) -> DataFrame:
     """All rows of the requested seasons. A column that only some seasons have is null elsewhere."""
     requested, opened = SeasonRange.of(seasons), open_source(spark, source)
     batches = opened.batches(list(requested))
+    if not batches and isinstance(opened, FileFolder):
+        return opened.load(list(requested))
     if not batches:
         raise FileNotFoundError(f"none of the seasons {requested} has been landed")
-    return union_by_name(map(opened.load, batches))
+    return combine_layouts([opened.load(batch) for batch in batches])
 
 
 def land_seasons(rows: DataFrame, path: str) -> None:
     """Store ``rows`` as Parquet, one subfolder per season, replacing only the seasons they have.
 
     The subfolders are keyed by a copy of ``season``, so the column keeps its place in the files.
+    A column that only some of the input's files have is refused, since landing would hide that.
     """
+    require_columns(rows, rows.columns)
     (
         rows.withColumn("landed_season", F.col("season"))
         .write.partitionBy("landed_season")

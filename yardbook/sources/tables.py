@@ -16,8 +16,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan one input table with the schema stored in its files."""
-    return spark.read.options(**STRICT_READ).parquet(table_path(data_dir, table))
+    """Scan one input table with every column that any of its files has."""
+    return spark.read.options(**STRICT_READ, mergeSchema=True).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
