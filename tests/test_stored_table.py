@@ -9,7 +9,7 @@ from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
 from yardbook.sources.scratch import CHECKPOINT_SETTING, Snapshots, scratch_folder
 from yardbook.sources.seasons import DATA_ERRORS
-from yardbook.sources.stored_table import Load, StoredTable
+from yardbook.sources.stored_table import KEPT_COMMITS, Load, StoredTable
 
 
 @pytest.fixture
@@ -36,6 +36,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows):
     assert table.unused_folders() == replaced
 
 
+def test_twenty_merges_leave_a_bounded_number_of_folders(table, rows, tmp_path, monkeypatch):
+    table.overwrite(rows((2024, "a", 0)))
+    of_an_earlier_run = table.folders(2024)
+    monkeypatch.setattr("yardbook.sources.stored_table._written_here", {})
+    table.append_new(rows((2023, "b", 1), (2024, "b", 1)), ["key"], Load("other feed"))
+    for number in range(20):
+        table.merge(rows((2024, "a", 1)), add_up, Load("feed", number))
+
+    assert tuples(table.read()) == [(2023, "b", 1), (2024, "a", 20), (2024, "b", 1)]
+    assert len(list((tmp_path / "data").iterdir())) == KEPT_COMMITS + 3
+    assert set(of_an_earlier_run) < set(table.unused_folders())
+    assert table.append_new(rows(), ["key"], Load("other feed")).count() == 2
+
+
 def test_a_load_is_applied_once(table, rows):
     for load in (Load("feed", 0), Load("feed", 1), Load("feed", 1), Load("file"), Load("feed", 0)):
         table.merge(rows((2024, "a", 1)), add_up, load)

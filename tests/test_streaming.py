@@ -1,17 +1,19 @@
 """Streaming jobs give their batch answer whatever the order, the batches and the stops."""
 
+import json
 import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, frame, play, run_sql, stored_files, tuples
+from tests.event_log import steps
+from tests.support import assert_same_rows, at, frame, game, play, run_sql, stored_files, tuples
 from yardbook.functions.times import DAY
 from yardbook.plans.exports import export_season_stats
 from yardbook.queries import all_queries, sql_definition
 from yardbook.sources.journal import Journal
-from yardbook.sources.schemas import PLAY_CORRECTIONS, PLAYS
+from yardbook.sources.schemas import PLAY_CORRECTIONS, PLAYS, SCHEDULES, SCORE_FEED
 from yardbook.sources.tables import read_tables
 from yardbook.streaming.corrections import CorrectionMatches
 from yardbook.streaming.landing import PlayLanding
@@ -131,3 +133,50 @@ def test_the_live_export_rewrites_touched_seasons_and_equals_the_batch_export(sp
     assert stored_files(job.folder.location("season_data_2023_REG.csv")) == untouched
     batch = export_season_stats(spark, frame(spark, early + late, PLAYS), tmp_path, "2023:2024")
     assert_same_rows(live, batch.read_back())
+
+
+def test_a_score_opens_only_the_bucket_of_its_game(spark, tmp_path):
+    def report(revision, *games):
+        score = {"revision": revision, "state": "live", "home_score": revision, "away_score": 0}
+        payloads = (json.dumps({"game_id": name, **score}) for name in games)
+        rows = [dict(message_id=revision, received_at=at(0), payload=text) for text in payloads]
+        frame(spark, rows, SCORE_FEED).write.parquet(f"{tmp_path}/score_feed.parquet", "append")
+        job.start(*job.open_feeds(tmp_path)).awaitTermination()
+
+    job = Scoreboard(spark, tmp_path / "job")
+    report(1, "g1", "g2")
+    buckets = dict(tuples(job.scores.read(), "game_id", "bucket"))
+    # Made-up damage, which a batch that opened the other game's bucket would fail on.
+    for part in stored_files(*job.scores.folders(buckets["g2"])):
+        part.write_text("not Parquet")
+    report(2, "g1")
+    assert tuples(job.scores.read([buckets["g1"]]), "game_id", "home_score") == [("g1", 2)]
+
+
+def test_landing_shuffles_whole_records_once_and_not_by_game_alone(
+    spark, tmp_path, event_log, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = PlayLanding(spark, tmp_path / "job", frame(spark, [game("A", "B", game_id="g1")], SCHEDULES))
+    deliver(spark, tmp_path, play(1))
+    job.catch_up(tmp_path)
+    deliver(spark, tmp_path, play(1), play(2), play(2), play(5000))
+    with event_log.recording() as recording:
+        landed = tuples(job.catch_up(tmp_path), "record_id", "opponent")
+    assert landed == [(1, "B"), (2, "B"), (5000, "B")]
+
+    every = (step for plan in event_log.plans(recording) for step in steps(plan))
+    (union,) = (step for step in every if step["nodeName"] == "Union")
+    step, shuffles = union, []
+    while step["children"]:
+        step = step["children"][0]
+        shuffles += [step["simpleString"]] * (step["nodeName"] == "Exchange")
+    assert len(shuffles) == 1 and "_block" in shuffles[0]
+
+
+def test_the_delay_monitor_leaves_the_callers_settings_alone(spark, tmp_path):
+    deliver(spark, tmp_path, play(1))
+    (feed,) = FeedDelay(spark, tmp_path / "job").open_feeds(tmp_path)
+    own, callers = feed.sparkSession.conf, spark.conf
+    assert own.get("spark.sql.shuffle.partitions") != callers.get("spark.sql.shuffle.partitions")
+    assert own.get("spark.sql.session.timeZone") == callers.get("spark.sql.session.timeZone")

@@ -27,6 +27,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     """The rows of a large ``stored`` table whose ``keys`` occur in ``batch``.
 
     An outer or anti join from the batch would have to shuffle the whole table, because the side
-    it keeps cannot be broadcast. This step can, whenever the batch is small enough.
+    it keeps cannot be broadcast. This step can, whenever the batch is small enough. Only its
+    distinct keys take part, so a key that fills the batch costs no task more than any other.
     """
-    return stored.join(batch.select(*keys), list(keys), "left_semi")
+    return join_lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -38,6 +38,15 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
         spark.conf.set(key, previous)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session like ``spark`` but for ``settings``, which no other job sees."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, str(value))
+    return session
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

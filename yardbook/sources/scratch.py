@@ -20,9 +20,12 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yardbook-"))
+    own_root = tempfile.mkdtemp(prefix="yardbook-")
+    file_system, location = files.resolve(spark, own_root)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 

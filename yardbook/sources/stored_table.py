@@ -10,6 +10,9 @@ folder, followed by one small commit file that lists the current folders of ever
 A change that was stopped is therefore never visible, and untouched partitions are never
 rewritten. The commit also names the loads applied so far, which makes replaying one harmless.
 A table has one writer at a time.
+
+A process removes the folders that it wrote itself once a few commits have passed since they were
+replaced, so a stream's storage stays bounded however long it runs.
 """
 
 from __future__ import annotations
@@ -33,6 +36,12 @@ from yardbook.sources.tables import STRICT_READ
 # Appends are merged once a partition has this many folders of the same generation.
 FOLDERS_PER_GENERATION = 16
 
+# Replaced data stays for this many commits, so that scans which began before can finish.
+KEPT_COMMITS = 3
+
+# Per table, the pieces that this process wrote, each with the last commit that needed it.
+_written_here: dict[str, dict[_Piece, int]] = {}
+
 
 class Load(NamedTuple):
     """One delivery of rows: a named file drop, or the ``number``-th batch of a named feed."""
@@ -71,6 +80,12 @@ class _Commit:
         return [_Piece(*piece) for piece in self.loads[load.name]["pieces"]]
 
 
+def _distinct_unknown(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return rows.distinct()
+    return rows.distinct().join(known, known.columns, "left_anti").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table at ``path``.
@@ -139,21 +154,21 @@ class StoredTable:
         rows: DataFrame,
         keys: Sequence[str],
         load: Load,
-        enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        select_new: Callable[[DataFrame, DataFrame | None], DataFrame] = _distinct_unknown,
     ) -> DataFrame:
         """Append, once each, the rows whose ``keys`` the table lacks; return what ``load`` added.
 
-        Rows with equal keys must be identical. ``enrich`` may add columns to the new ones.
-        Replaying a feed's last load returns the same rows as before, so a step that follows this
-        one can be replayed too.
+        Rows with equal keys must be identical. ``select_new`` gets them and those of their keys
+        that are stored, if any can be, and returns what to append; wide rows should bring their
+        own. Replaying a feed's last load returns the same rows as before, so a step that follows
+        this one can be replayed too.
         """
         head = self._head()
         if not head.has(load):
-            head, unseen = self._compact(head), rows.distinct()
+            head, known = self._compact(head), None
             if head.pieces:
-                known = narrowed_to(self._scan_near(head, rows, keys[0]), unseen, keys)
-                unseen = unseen.join(known, list(keys), "left_anti")
-            head = self._commit(head, enrich(unseen.select(*rows.columns)), load=load)
+                known = narrowed_to(self._scan_near(head, rows, keys[0]), rows, keys).select(*keys)
+            head = self._commit(head, select_new(rows, known), load=load)
         return self._scan(head, head.pieces_of(load))
 
     def folders(self, partition: int) -> list[str]:
@@ -161,7 +176,7 @@ class StoredTable:
         return [self._folder(piece) for piece in self._head().pieces_in([partition])]
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed. Clearing them is left to the owner."""
+        """Folders that were replaced or never committed. Those of past runs are the owner's."""
         current = set(map(self._folder, self._head().pieces))
         stored = (
             files.join(self._data, version, partition)
@@ -224,8 +239,21 @@ class StoredTable:
             head.loads | applied,
         )
         self._commits.add(asdict(commit), commit.number)
+        self._retire(commit, written)
         return commit
 
+    def _retire(self, head: _Commit, written: Sequence[_Piece]) -> None:
+        """Remove this process's pieces that neither a recent commit nor a replay needs."""
+        own = _written_here.setdefault(self._data, {})
+        replayable = (piece for name in head.loads for piece in head.pieces_of(Load(name)))
+        needed = own.keys() & {*head.pieces, *replayable}
+        own.update(dict.fromkeys([*written, *needed], head.number))
+        for piece in [piece for piece, last in own.items() if head.number - last > KEPT_COMMITS]:
+            del own[piece]
+            file_system, folder = files.resolve(self.spark, self._folder(piece))
+            is_last = all(other.version != piece.version for other in own)
+            file_system.delete(folder.getParent() if is_last else folder, True)
+
     def _compact(self, head: _Commit) -> _Commit:
         """Keep the folders per partition logarithmic in the number of appends."""
         groups: dict[tuple[int, int], list[_Piece]] = {}

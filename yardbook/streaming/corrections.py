@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_slice
-from yardbook.operators.joins import narrowed_to
+from yardbook.operators.joins import join_lookup, narrowed_to
 from yardbook.operators.ranking import keep_greatest
 from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
@@ -69,7 +69,7 @@ class CorrectionMatches(FeedJob):
         wait = micros_between("logged_at", "issued_at")
         in_time = wait.between(0, REVIEW_SECONDS * MICROS_PER_SECOND)
         change = F.col("new_yards").cast("bigint") - F.col("yards")
-        return corrections.join(plays, "record_id", "left").select(
+        return join_lookup(corrections, plays, ["record_id"]).select(
             *_CORRECTION,
             F.coalesce(in_time, F.lit(False)).alias("matched"),
             F.when(in_time, change).alias("yards_change"),

@@ -64,9 +64,14 @@ class FeedJob(ABC):
     def table(self, name: str, partition_by: str = "season", rebalance: bool = True) -> StoredTable:
         return StoredTable(self.spark, files.join(self.path, name), partition_by, rebalance)
 
+    def feed_session(self) -> SparkSession:
+        """The session in which the feeds are opened, and whose settings the stream takes."""
+        return self.spark
+
     def open_feeds(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> list[DataFrame]:
         paths = {feed: table_path(data_dir, feed) for feed in self.feeds}
-        return [read_feed(self.spark, *named, files_per_batch) for named in paths.items()]
+        session = self.feed_session()
+        return [read_feed(session, *named, files_per_batch) for named in paths.items()]
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until nothing more is available."""

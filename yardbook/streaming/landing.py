@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardbook.functions.games import opponent
 from yardbook.functions.plays import logged_within
 from yardbook.functions.times import HOUR
+from yardbook.operators.records import distinct_records
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import read_table
@@ -32,13 +33,13 @@ class PlayLanding(FeedJob):
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.withColumn("late", ~logged_within(HOUR))
 
-    def _with_opponent(self, records: DataFrame) -> DataFrame:
+    def _new_records(self, rows: DataFrame, known: DataFrame | None) -> DataFrame:
         games = self.schedules.select("game_id", "home_team", "away_team")
-        in_games = records.join(games, "game_id", "left")
-        return in_games.select(*records.columns, opponent().alias("opponent"))
+        records = distinct_records(rows, games, "game_id", known)
+        return records.select(*rows.columns, opponent().alias("opponent"))
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.plays.append_new(batch, ["record_id"], load, enrich=self._with_opponent)
+        self.plays.append_new(batch, ["record_id"], load, self._new_records)
 
     def result(self) -> DataFrame:
         return self.plays.read()

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.functions.plays import delay_micros, logged_within
 from yardbook.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_slice
 from yardbook.operators.ranking import keep_greatest
-from yardbook.session import setting
+from yardbook.session import side_session
 from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
@@ -47,11 +46,10 @@ class FeedDelay(FeedJob):
         )
         return hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def feed_session(self) -> SparkSession:
         # A query opens one state store per shuffle partition, and takes that number from the
         # session when it first starts. A cluster's usual thousands would dwarf this state.
-        with setting(streams[0].sparkSession, "spark.sql.shuffle.partitions", _STATE_STORES):
-            return super().start(*streams, interval=interval)
+        return side_session(self.spark, {"spark.sql.shuffle.partitions": _STATE_STORES})
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         def newest(rows: DataFrame) -> DataFrame:

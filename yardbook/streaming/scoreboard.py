@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.operators.joins import narrowed_to
-from yardbook.sources.score_feed import (
-    latest_per_game,
-    parse_messages,
-    quarantine_messages,
-    received_period,
-)
+from yardbook.sources.score_feed import latest_per_game, parse_messages, quarantine_messages
 from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.streaming.feeds import FeedJob
@@ -19,18 +15,22 @@ from yardbook.streaming.feeds import FeedJob
 _SCORE = ("game_id", "message_id", "revision", "state", "home_score", "away_score")
 
 
+@dataclass(frozen=True)
 class Scoreboard(FeedJob):
     """One row per game from its greatest revision, and a quarantine of invalid messages.
 
-    A game stays in the week in which it was first stored, so a batch rewrites only the weeks of
-    the games that it mentions.
+    Games are stored in ``buckets`` by a hash of their id, so a batch opens only the buckets of
+    the games that it mentions. Choose many more buckets than a batch has games, and keep that
+    number for the life of the job's folder.
     """
 
+    buckets: int = 64
+
     feeds = ("score_feed",)
 
     @property
     def scores(self) -> StoredTable:
-        return self.table("scoreboard", "period")
+        return self.table("scoreboard", "bucket")
 
     @property
     def quarantine(self) -> StoredTable:
@@ -42,15 +42,8 @@ class Scoreboard(FeedJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         with staged(batch) as messages:
             quarantine_messages(self.quarantine, messages, F.when(~F.col("valid"), "invalid"), load)
-            scores = messages.where("valid").select(*_SCORE, received_period().alias("period"))
-            self.scores.merge(self._in_stored_weeks(latest_per_game(scores)), latest_per_game, load)
-
-    def _in_stored_weeks(self, scores: DataFrame) -> DataFrame:
-        if not self.scores.exists():
-            return scores
-        stored = self.scores.read().select("game_id", F.col("period").alias("stored_period"))
-        placed = scores.join(narrowed_to(stored, scores, ["game_id"]), "game_id", "left")
-        return placed.select(*_SCORE, F.coalesce("stored_period", "period").alias("period"))
+            bucket = F.pmod(F.hash("game_id"), F.lit(self.buckets)).alias("bucket")
+            self.scores.merge(messages.where("valid").select(*_SCORE, bucket), latest_per_game, load)
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*_SCORE)

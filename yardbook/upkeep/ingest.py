@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.games import opponent
 from yardbook.functions.plays import PLAY_TYPES, is_type
+from yardbook.operators.records import distinct_records
 from yardbook.operators.scope import seasons_in
 from yardbook.sources.schemas import PLAYS, conform
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.screened_table import ScreenedTable
-from yardbook.sources.tables import read_tables
+from yardbook.sources.seasons import scan_checked
+from yardbook.sources.tables import read_table, table_path
 
 
 def judge_plays(plays: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -29,12 +31,10 @@ def judge_plays(plays: DataFrame, schedules: DataFrame) -> DataFrame:
         .when(~F.col("down").between(1, 4), "bad_down")
         .otherwise("accepted")
     )
+    games = schedules.select("game_id", "home_team", "away_team")
     return (
-        conform(plays, PLAYS)
-        .groupBy(*PLAYS.names)
-        .agg(F.count("*").alias("copies"))
+        distinct_records(conform(plays, PLAYS), games, "game_id")
         .withColumn("play_type", F.lower(F.trim("play_type")))
-        .join(schedules.select("game_id", "home_team", "away_team"), "game_id", "left")
         .select(*PLAYS.names, "copies", verdict.alias("verdict"))
     )
 
@@ -48,6 +48,7 @@ def ingest_plays(plays: DataFrame, schedules: DataFrame, table: ScreenedTable) -
 def query_plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw record, read back from the clean table and the quarantine."""
     table = ScreenedTable(spark, scratch_folder(spark, "ingest"))
-    ingest_plays(*read_tables(spark, data_dir, "plays", "schedules"), table)
+    plays = scan_checked(spark, table_path(data_dir, "plays"))
+    ingest_plays(plays, read_table(spark, data_dir, "schedules"), table)
     records = table.clean().unionByName(table.quarantine())
     return records.select("record_id", "season", "play_type", "verdict", "copies")
