@@ -100,6 +100,20 @@ def test_only_seasons_whose_totals_change_are_exported_again(spark, tmp_path):
     assert stats.restatements.read().count() == 2
 
 
+def test_an_overruled_correction_and_a_missing_export_are_made_good(spark, tmp_path):
+    records = [play(1), play(2, player_id="bystander"), play(3, season=2025)]
+    plays = frame(spark, [*records, play(4, season=2025, player_id="bystander")], PLAYS)
+    rulings = [ruling(1, 1, "upsert", 0, player_id="p2")]
+    stats = OfficialStats(spark, tmp_path)
+    stats.export(plays.where("season = 2024"))
+    stats.refresh(plays, frame(spark, rulings, PLAY_CORRECTIONS))
+
+    rulings += [ruling(2, 1, "upsert", 1, player_id="p3"), ruling(3, 3, "delete", 1, season=2025)]
+    stats.refresh(plays, frame(spark, rulings, PLAY_CORRECTIONS))
+    stored = tuples(stats.folder.read_by_header(), "season", "player_id")
+    assert stored == [("2024", "bystander"), ("2024", "p3"), ("2025", "bystander")]
+
+
 def test_totals_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypatch):
     loads = {
         "a": [play(1), play(2, play_type="kick", kick_distance=40)],

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.names import export_name
-from yardbook.operators.joins import narrowed_to
-from yardbook.operators.player_stats import SEASON_KEY, season_stats
+from yardbook.functions.plays import production
+from yardbook.operators.joins import join_lookup, narrowed_to
+from yardbook.operators.player_stats import SEASON_KEY
 from yardbook.operators.ranking import keep_greatest
-from yardbook.operators.scope import seasons_in
+from yardbook.operators.scope import credited_plays, is_among, seasons_in
 from yardbook.sources import files
 from yardbook.sources.export_folder import ExportFolder, gather_seasons
-from yardbook.sources.scratch import materialize, scratch_folder
+from yardbook.sources.scratch import materialize, scratch_folder, staged
 from yardbook.sources.stored_table import StoredTable
 from yardbook.sources.tables import read_tables
 
@@ -99,12 +100,11 @@ class CorrectedPlays:
 
 
 def _player_lines(records: DataFrame) -> DataFrame:
-    measures = {"plays": F.count("*"), "yards": F.sum("yards"), "touchdowns": F.sum("touchdown")}
-    return season_stats(records, "REG", measures).select(*SEASON_KEY, *_FIGURES)
+    return credited_plays(records, "REG").groupBy(*SEASON_KEY).agg(*production())
 
 
 def _counted_columns(records: DataFrame) -> DataFrame:
-    return records.select("record_id", "game_id", "season_type", *SEASON_KEY, "yards", "touchdown")
+    return records.select("record_id", "season_type", *SEASON_KEY, "yards", "touchdown")
 
 
 def _restated_lines(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -143,29 +143,41 @@ class OfficialStats:
 
     def export(self, plays: DataFrame) -> None:
         """Export every season of ``plays`` as it stands."""
-        lines = _player_lines(_counted_columns(plays).distinct())
-        self.folder.write(gather_seasons(lines), seasons_in(plays), "REG")
+        lines = materialize(_player_lines(_counted_columns(plays).distinct()))
+        self.folder.write(gather_seasons(lines), seasons_in(lines), "REG")
+
+    def _stored_lines(self, like: DataFrame, seasons: list[int]) -> DataFrame:
+        names = {export_name(self.folder.prefix, season, "REG") for season in seasons}
+        return self.folder.read(like.schema, names & set(self.folder.names())).drop("export_name")
 
     def refresh(self, plays: DataFrame, corrections: DataFrame) -> DataFrame:
         """Re-export the seasons whose totals ``corrections`` change and return the changed lines.
 
-        ``corrections`` are all those issued so far. Only seasons that they affect are recomputed,
-        and they are compared with what the exports hold, so a second refresh finds nothing.
+        ``corrections`` are all those issued so far. Only the lines that they touch are recomputed,
+        and compared with what the exports hold, so a second refresh finds nothing. A touched
+        season without a finished export is computed whole.
         """
-        winners = materialize(winning_corrections(corrections))
-        affected = _affected_seasons(plays.select("record_id", "season").distinct(), winners)
-        records = _counted_columns(plays.where(F.col("season").isin(affected))).distinct()
+        winners, records = materialize(winning_corrections(corrections)), _counted_columns(plays)
+        # An overruled upsert counts too: an earlier refresh may have credited its player.
+        corrected = narrowed_to(records, winners, ["record_id"]).select(*SEASON_KEY)
+        touched = materialize(corrected.union(corrections.select(*SEASON_KEY)).dropna().distinct())
+        affected, stored = seasons_in(touched), self.folder.names()
+        missing = [s for s in affected if export_name(self.folder.prefix, s, "REG") not in stored]
+        touched = touched.union(records.where(is_among(missing)).select(*SEASON_KEY))
+
+        kept = narrowed_to(credited_plays(records.where(is_among(affected))), touched, SEASON_KEY)
         upserts = _counted_columns(winners.where(~F.col("deleted")))
-        new = materialize(_player_lines(records.join(winners, "record_id", "anti").union(upserts)))
-
-        names = {export_name(self.folder.prefix, season, "REG") for season in affected}
-        old = self.folder.read(new.schema, names.intersection(self.folder.names()))
+        current = kept.distinct().join(winners, "record_id", "anti").unionByName(upserts)
+        new = materialize(_player_lines(current))
+        old = narrowed_to(self._stored_lines(new, affected), touched, SEASON_KEY)
         restated = materialize(_restated_lines(old, new))
 
         # The list is stored first: once an export is replaced, its differences cannot be found.
         changed = seasons_in(restated)
         self.restatements.replace(restated, changed)
-        written = self.folder.write(gather_seasons(new), changed, "REG")
+        others = join_lookup(self._stored_lines(new, changed), touched.distinct(), SEASON_KEY, "anti")
+        with staged(others.unionByName(new)) as lines:
+            written = self.folder.write(gather_seasons(lines), changed, "REG")
         for season in set(changed) - set(written):
             self.folder.write_empty(new.schema, season, "REG")
         return self.restatements.read(changed)
