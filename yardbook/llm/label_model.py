@@ -16,6 +16,7 @@ UNLABELLED = -1
 
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-5
+_MIN_ECHO_LIFT = 1.1
 # What is assumed of a voter before any data: how often it fires on each label, and how many
 # documents' worth of belief that is.
 _PRIOR_RATES = (0.002, 0.2)
@@ -31,10 +32,13 @@ def _pair_tables(votes: np.ndarray, weights: np.ndarray, prior_rate: float) -> n
     return np.maximum(tables.transpose(2, 3, 0, 1), 1e-15)
 
 
+def _if_independent(tables: np.ndarray) -> np.ndarray:
+    return tables.sum(axis=3, keepdims=True) * tables.sum(axis=2, keepdims=True)
+
+
 def _dependence_tree(tables: np.ndarray) -> np.ndarray:
     """Each voter's parent in the tree of greatest mutual information; voter 0 is the root."""
-    independent = tables.sum(axis=3, keepdims=True) * tables.sum(axis=2, keepdims=True)
-    information = (tables * np.log(tables / independent)).sum(axis=(2, 3))
+    information = (tables * np.log(tables / _if_independent(tables))).sum(axis=(2, 3))
     parents = np.zeros(len(tables), int)
     in_tree = np.arange(len(tables)) == 0
     while not in_tree.all():
@@ -53,6 +57,11 @@ class LabelModel:
     @classmethod
     def _from_counts(cls, votes: np.ndarray, negative: np.ndarray, positive: np.ndarray):
         tables = [_pair_tables(votes, *pair) for pair in zip((negative, positive), _PRIOR_RATES)]
+        # An echo shows under both labels. Without this rule, a group of voters that agree could
+        # just as well be explained as erring together on negatives.
+        echoes = tables[1][..., 1:, 1:] > _MIN_ECHO_LIFT * _if_independent(tables[1])[..., 1:, 1:]
+        echoes |= np.eye(len(echoes), dtype=bool)[..., None, None]
+        tables[0] = np.where(echoes, tables[0], _if_independent(tables[0]))
         prevalence = (positive.sum() + 0.1) / (positive.sum() + negative.sum() + 1)
         return cls(prevalence, np.array(tables), np.array(list(map(_dependence_tree, tables))))
 
