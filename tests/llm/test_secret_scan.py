@@ -83,7 +83,8 @@ def test_random_tokens_are_told_from_identifiers(spark):
 
 
 def test_redaction_changes_only_the_secrets(spark):
-    secret = f"é token = \"{'0f' * 20}\" and kX9v2LqT7mZp4RwB8nYc3HdJ."
+    key = base64.b64encode(random.Random(3).randbytes(18)).decode()
+    secret = f"é token = \"{'0f' * 20}\" and {key}."
     table = documents(spark, [*enumerate(ODD_TEXTS), (None, secret), (None, secret)])
     untrained = calibrate_scanner(table.limit(0))
     redacted = tuples(redact_documents(table, untrained), "doc_id", "text", "n_chars")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from yardbook.llm.corpus import open_location
+from yardbook.sources.files import open_location
 
 SYMBOL_BYTES = 8
 

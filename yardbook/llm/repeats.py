@@ -33,7 +33,8 @@ from yardbook.llm.batches import (
     whole_groups,
 )
 from yardbook.llm.collection_bwt import SYMBOL_BYTES, Transform, build_transform
-from yardbook.llm.corpus import qualified, row_key, settle
+from yardbook.llm.corpus import row_key, settle
+from yardbook.sources.files import qualified
 from yardbook.sources.frames import union_by_name
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.tables import read_table

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from yardbook.llm import simple8b
 from yardbook.llm.batches import binary_array, offsets_of, sliced, slices
-from yardbook.llm.corpus import open_location, qualified, text_or_empty, tokenizer_file
+from yardbook.llm.corpus import text_or_empty, tokenizer_file
 from yardbook.llm.tokenizing import TextEncoder
 from yardbook.sources import files
 from yardbook.sources.frames import local_frame
@@ -84,7 +84,7 @@ def _write_shard(batches: Batches, folder: str, definition: str, end_id: int) ->
     if first_batch is None:
         return
     encoder = TextEncoder(definition)
-    file_system, path = open_location(folder)
+    file_system, path = files.open_location(folder)
     name = f"shard-{TaskContext.get().partitionId():06d}.s8b"
     unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
     n_documents = n_ids = 0
@@ -101,7 +101,7 @@ def _write_shard(batches: Batches, folder: str, definition: str, end_id: int) ->
 
 
 def _read_shards(batches: Batches, folder: str) -> Batches:
-    file_system, path = open_location(folder)
+    file_system, path = files.open_location(folder)
     for shard in (row for batch in batches for row in batch.to_pylist()):
         start = shard["start"]
         with file_system.open_input_stream(f"{path}/{shard['file']}") as stream:
@@ -142,7 +142,7 @@ def write_token_files(
     partitions = max(-(-total_bytes // shard_bytes), spark.sparkContext.defaultParallelism)
     write = partial(
         _write_shard,
-        folder=qualified(spark, folder),
+        folder=files.qualified(spark, folder),
         definition=Path(tokenizer_path).read_text(encoding="utf-8"),
         end_id=end_id,
     )
@@ -163,7 +163,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, ``start``, ``n_tokens`` and its ``ids`` as little-endian uint32."""
     manifest = spark.read.parquet(files.join(folder, _MANIFEST))
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
-        partial(_read_shards, folder=qualified(spark, folder)),
+        partial(_read_shards, folder=files.qualified(spark, folder)),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )
 
