@@ -5,19 +5,29 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tests.support import assert_same_rows, data_dir, dicts, frame, play, run_sql, tuples
+from tests.support import assert_same_rows, data_dir, dicts, frame, load, play, run_sql, tuples
+from yardbook.models.expected_points import query_expected_points_added
 from yardbook.operators.player_stats import season_stats
 from yardbook.players.adjusted_rushing import query_opponent_adjusted_rushing
-from yardbook.players.catalogue import catalogue_measures, query_full_stat_catalogue
+from yardbook.players.catalogue import (
+    catalogue_measures,
+    export_catalogue,
+    query_full_stat_catalogue,
+    season_catalogue,
+    weekly_catalogue,
+)
 from yardbook.players.similarity import query_similar_player_seasons
 from yardbook.players.sketches import (
     QUANTILES,
     add_player_sketches,
     distinct_players,
+    query_approx_distinct_players,
     query_approx_yards_quantiles,
 )
-from yardbook.sources.schemas import PLAYS
+from yardbook.sources.schemas import PLAYS, SCHEDULES
+from yardbook.sources.seasons import land_seasons
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import read_tables
 
@@ -46,25 +56,63 @@ def test_catalogue_measures_of_a_known_season(spark):
     assert {name: value for name, value in busy.items() if value} == pytest.approx(
         {
             **dict(completions=2, attempts=4, passing_yards=30, passing_tds=1, passing_long=25),
-            **dict(passing_first_downs=1, passing_interceptions=1, sacks_suffered=1),
+            **dict(passing_first_downs=1, interceptions=1, sacks=1),
             **dict(sack_yards_lost=6, completion_rate=0.5, yards_per_attempt=7.5, passer_rating=75),
             **dict(carries=1, rushing_yards=12, rushing_first_downs=1, rushing_long=12),
             **dict(rushing_fumbles=1, yards_per_carry=12, receptions=1, targets=1, catch_rate=1),
-            **dict(fg_made=1, fg_att=2, fg_missed=1, fg_long=39, fg_pct=0.5, fg_made_30_39=1),
+            **dict(kicks_made=1, fg_att=2, fg_missed=1, fg_long=39, fg_pct=0.5, fg_made_30_39=1),
             **dict(fg_made_distance=39, fg_missed_distance=60),
             **dict(fg_missed_60_plus=1, fumbles=1, fantasy_points=5.16, fantasy_points_ppr=6.16),
         }
     )
 
 
-def test_exported_weekly_catalogue_adds_up_to_the_season_catalogue(spark):
-    lines = query_full_stat_catalogue(spark, data_dir("sf0.001"))
-    counts = [name for name, kind in lines.dtypes if kind == "bigint" and name != "games"]
-    weeks = lines.where("level = 'week'").groupBy("season", "player_id")
-    assert_same_rows(
-        weeks.agg(*(F.sum(name).alias(name) for name in counts)),
-        lines.where("level = 'season'").select("season", "player_id", *counts),
-    )
+def test_team_target_share_and_points_added_of_a_traded_player(spark):
+    def target(number, **values):
+        return play(number, play_type="target", outcome="complete", **values)
+
+    plays = [
+        target(1, team="B", epa=0.5),
+        target(2, team="A", epa=1.25, week=2),
+        play(3, team=None, epa=-0.5, week=2),
+        play(4, team=None, play_type="pass", epa=None, week=3),
+        *(target(number, player_id=None, week=week) for number, week in ((5, 1), (6, 1), (7, 2))),
+    ]
+    plays = frame(spark, plays, T.StructType([*PLAYS, T.StructField("epa", T.DoubleType())]))
+    columns = ("team", "target_share", "receiving_epa", "rushing_epa", "passing_epa")
+    assert tuples(season_catalogue(plays), *columns) == [("A", 0.25, 1.75, -0.5, 0)]
+    assert tuples(weekly_catalogue(plays), "week", *columns) == [
+        (1, "B", 1, 0.5, 0, 0),
+        (2, "A", 0.5, 1.25, -0.5, 0),
+        (3, None, 0, 0, 0, 0),
+    ]
+
+
+def test_exported_catalogue_adds_up_across_levels_and_to_the_points_added(spark):
+    folder = data_dir("sf0.001")
+    lines = query_full_stat_catalogue(spark, folder)
+    sums = [name for name, kind in lines.dtypes if kind == "bigint" or name.endswith("_epa")]
+    seasons = lines.where("week IS NULL").select("season", "player_id", *sums)
+    weeks = lines.where("week IS NOT NULL").groupBy("season", "player_id")
+    assert_same_rows(weeks.agg(*(F.sum(name).alias(name) for name in sums)), seasons)
+
+    epa = dict(tuples(query_expected_points_added(spark, folder), "record_id", "epa"))
+    expected = Counter()
+    for row in load(folder, "plays"):
+        if row["season_type"] == "REG" and row["player_id"]:
+            added = row["play_type"] == "rush" and epa[row["record_id"]]
+            expected[row["season"], row["player_id"]] += added or 0
+    found = {row[:2]: row[2] for row in tuples(seasons, "season", "player_id", "rushing_epa")}
+    assert found == pytest.approx(dict(expected), abs=1e-6)
+
+
+def test_a_season_that_cannot_be_valued_fails_alone(spark, tmp_path):
+    plays = frame(spark, [play(1, touchdown=1), play(2, season=2025, game_id="g2")], PLAYS)
+    land_seasons(plays.where("season = 2024"), tmp_path / "landed")
+    land_seasons(plays.where("season = 2025").drop("down"), tmp_path / "landed")
+    games = frame(spark, [], SCHEDULES)
+    for run in export_catalogue(spark, tmp_path / "landed", games, tmp_path, "2023:2025"):
+        assert [outcome.status for outcome in run.outcomes()] == ["empty", "written", "failed"]
 
 
 def test_adjusted_rushing_equals_a_dense_ridge_regression(spark, rough_dir):
@@ -127,6 +175,7 @@ def test_sketches_from_separate_loads_estimate_distinct_players(spark, rough_dir
     """
     exact = [(*row[:3], pytest.approx(row[3], rel=0.03, abs=1)) for row in sql_rows(sql, rough_dir)]
     assert tuples(distinct_players(table.read())) == exact
+    assert tuples(query_approx_distinct_players(spark, rough_dir)) == exact
 
 
 def test_quantiles_are_within_their_rank_error(spark, rough_dir):

@@ -24,6 +24,7 @@ from yardbook.functions.plays import (
 from yardbook.models.linear import Classification
 from yardbook.models.situation import SITUATION, down_and_distance, field_left, time_left
 from yardbook.operators.as_of import with_latest
+from yardbook.operators.joins import join_lookup
 from yardbook.operators.sequences import with_next
 from yardbook.sources.scratch import materialize, scratch_folder
 from yardbook.sources.tables import read_tables
@@ -31,7 +32,7 @@ from yardbook.teams.drives import play_slices
 
 NEXT_SCORES = (-TOUCHDOWN_POINTS, -FIELD_GOAL_POINTS, 0, FIELD_GOAL_POINTS, TOUCHDOWN_POINTS)
 
-_PLAY = ["game_id", "play_no"]
+PLAY_KEY = ["game_id", "play_no"]
 _HALF = ["game_id", "half"]
 _OVERTIME = 3
 
@@ -55,7 +56,7 @@ def play_situations(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     half = F.when(time_left() > 0.5, 1).when(time_left() > 0, 2).otherwise(_OVERTIME)
     shared = (F.max(name).alias(name) for name in ("season", "team", *SITUATION))
     return materialize(
-        plays.groupBy(*_PLAY)
+        plays.groupBy(*PLAY_KEY)
         .agg(*shared, F.max(points_scored()).alias("points"))
         .where(F.col("team").isNotNull())
         .join(schedules.select("game_id", "home_team"), "game_id", "left")
@@ -65,13 +66,19 @@ def play_situations(plays: DataFrame, schedules: DataFrame) -> DataFrame:
 
 
 def with_next_score(situations: DataFrame) -> DataFrame:
-    """Add the ``next_score`` of the half, the play's own included, or 0 if there is none."""
+    """Add the ``next_score`` of the half, the play's own included.
+
+    It is 0 if the half ended without one, and null if the plays on file stop before its end.
+    """
     # Counting plays backwards turns "the next score" into "the latest score".
     backwards = situations.withColumn("countdown", -F.col("play_no"))
     scores, slices = backwards.where(F.col("points") > 0), play_slices("countdown")
     labelled = with_latest(backwards, scores, _HALF, "countdown", slices, ["team", "points"])
-    next_score = F.coalesce(_for_offense(F.col("latest.points"), F.col("latest.team")), F.lit(0))
-    return labelled.select(*situations.columns, next_score.alias("next_score"))
+    ended = (F.min(_seconds_left_in_half()) <= LONGEST_PLAY_SECONDS).alias("ended")
+    scored = _for_offense(F.col("latest.points"), F.col("latest.team"))
+    return join_lookup(labelled, situations.groupBy(*_HALF).agg(ended), _HALF).select(
+        *situations.columns, F.coalesce(scored, F.when(F.col("ended"), 0)).alias("next_score")
+    )
 
 
 def next_score_examples(plays: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -96,11 +103,18 @@ def _features() -> dict[str, Column]:
 EXPECTED_POINTS_MODEL = Classification(_features, "next_score", "expected_points", NEXT_SCORES)
 
 
-def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> DataFrame:
-    """Every record once, with its play's ``expected_points`` and ``points_added``.
+def valued_situations(situations: DataFrame, model: str | None = None) -> DataFrame:
+    """Add ``expected_points``, by the model stored at ``model`` or by one learned from the rows."""
+    if model is None:
+        model = scratch_folder(situations.sparkSession, "points-model")
+        EXPECTED_POINTS_MODEL.train(with_next_score(situations), model)
+    return EXPECTED_POINTS_MODEL.score(situations, model)
+
+
+def play_values(scored_situations: DataFrame) -> DataFrame:
+    """Per play, its ``expected_points`` and the expected points that it added, ``epa``.
 
-    A pass and its target are both credited with the play. ``points_added`` is null when the play
-    that followed is not on file, and both are null for a play whose team is unknown.
+    ``epa`` is null when the play that followed is not on file.
     """
     following = ["play_no", "team", "expected_points"]
     worth_after = (
@@ -111,17 +125,24 @@ def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> Dat
         )
         .when(F.col("next").isNull() & (_seconds_left_in_half() <= LONGEST_PLAY_SECONDS), 0)
     )
-    values = with_next(scored_situations, _HALF, "play_no", play_slices(), following).select(
-        *_PLAY, "expected_points", (worth_after - F.col("expected_points")).alias("points_added")
+    return with_next(scored_situations, _HALF, "play_no", play_slices(), following).select(
+        *PLAY_KEY, "expected_points", (worth_after - F.col("expected_points")).alias("epa")
     )
-    records = plays.select("record_id", "season", "week", *_PLAY, "team", "player_id", "play_type")
-    credited = records.distinct().join(values, _PLAY, "left")
-    return credited.select(*records.columns, "expected_points", "points_added")
+
+
+def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> DataFrame:
+    """Every record once, with the :func:`play_values` of its play.
+
+    A pass and its target are both credited with the play. A play whose team is unknown has none.
+    """
+    records = plays.select("record_id", "season", "week", *PLAY_KEY, "team", "player_id", "play_type")
+    credited = records.distinct().join(play_values(scored_situations), PLAY_KEY, "left")
+    return credited.select(*records.columns, "expected_points", "epa")
 
 
 def player_points_added(credited_records: DataFrame) -> DataFrame:
     """Per season, player and role: points added in all, per play, and how often any were."""
-    added = F.col("points_added")
+    added = F.col("epa")
     return (
         credited_records.where(is_named_player() & is_type(*PLAY_TYPES) & added.isNotNull())
         .groupBy("season", "player_id", "play_type")
@@ -137,9 +158,7 @@ def player_points_added(credited_records: DataFrame) -> DataFrame:
 def query_expected_points_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in history with the expected points that its play added."""
     plays, schedules = read_tables(spark, data_dir, "plays", "schedules")
-    situations, path = play_situations(plays, schedules), scratch_folder(spark, "points-model")
-    EXPECTED_POINTS_MODEL.train(with_next_score(situations), path)
-    return expected_points_added(plays, EXPECTED_POINTS_MODEL.score(situations, path))
+    return expected_points_added(plays, valued_situations(play_situations(plays, schedules)))
 
 
 def query_player_points_added(spark: SparkSession, data_dir: str) -> DataFrame:

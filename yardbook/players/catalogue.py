@@ -1,25 +1,42 @@
 """The full catalogue of player statistics that plays support, and a shorter extended line.
 
 Both are sets of measures for :mod:`yardbook.operators.player_stats`, so they are computed in one
-aggregation at either level and can be exported like the default statistics.
+aggregation at either level and can be exported like the default statistics. The catalogue adds
+each player's team and share of its targets, and the expected points added in each role.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.fantasy import fantasy_hundredths, is_reception
-from yardbook.functions.plays import has_outcome, is_type, total
-from yardbook.operators.player_stats import season_stats, weekly_stats
-from yardbook.operators.scope import DEFAULT_SEASON_TYPE, DEFAULT_SEASONS, FULL_HISTORY, Seasons
-from yardbook.plans.datasets import stats_dataset
+from yardbook.functions.plays import has_outcome, is_type, rate, total
+from yardbook.models.valued_plays import ValuedPlays
+from yardbook.operators.joins import join_lookup
+from yardbook.operators.player_stats import SEASON_KEY, WEEK_KEY, season_stats, weekly_stats
+from yardbook.operators.ranking import keep_least
+from yardbook.operators.scope import (
+    DEFAULT_SEASON_TYPE,
+    DEFAULT_SEASONS,
+    FULL_HISTORY,
+    Seasons,
+    of_season_type,
+)
+from yardbook.plans.datasets import Dataset
 from yardbook.plans.requests import ExportRequest
 from yardbook.plans.runs import ExportRun, run_export
 from yardbook.session import map_concurrently
+from yardbook.sources.frames import union_by_name
+from yardbook.sources.schemas import PLAYS, with_declared_types
 from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.seasons import Source
-from yardbook.sources.tables import read_table
+from yardbook.sources.seasons import Source, open_source
+from yardbook.sources.tables import read_table, table_path
+
+# The play type behind each family of measures.
+ROLES = {"passing": "pass", "rushing": "rush", "receiving": "target"}
 
 # Field goals are counted per band of distance: (suffix, shortest, longest).
 KICK_BANDS = (
@@ -35,15 +52,15 @@ KICK_BANDS = (
 EXTENDED_LINE = {
     "attempts": "attempts",
     "completions": "completions",
-    "interceptions": "passing_interceptions",
-    "sacks": "sacks_suffered",
+    "interceptions": "interceptions",
+    "sacks": "sacks",
     "completion_rate": "completion_rate",
     "targets": "targets",
     "receptions": "receptions",
     "receiving_yards": "receiving_yards",
     "fumbles": "fumbles",
     "kicks_tried": "fg_att",
-    "kicks_made": "fg_made",
+    "kicks_made": "kicks_made",
     "longest_made": "fg_long",
 }
 
@@ -53,7 +70,7 @@ def _gains(family: str, counted: Column) -> dict[str, Column]:
     first_down = scored | (F.col("yards") >= F.col("yards_to_go"))
     return {
         f"{family}_yards": total("yards", counted),
-        f"{family}_tds": total("touchdown", counted),
+        f"{family}_tds": total("touchdown", is_type(ROLES[family])),
         f"{family}_first_downs": F.count_if(counted & first_down),
         f"{family}_long": F.max(F.when(counted, F.col("yards"))),
     }
@@ -69,7 +86,7 @@ def _passer_rating(line: dict[str, Column]) -> Column:
         (per_attempt("completions") - 0.3) * 5,
         (per_attempt("passing_yards") - 3) * 0.25,
         per_attempt("passing_tds") * 20,
-        2.375 - per_attempt("passing_interceptions") * 25,
+        2.375 - per_attempt("interceptions") * 25,
     )
     held = sum(F.least(F.greatest(part, F.lit(0.0)), F.lit(2.375)) for part in parts)
     return F.when(line["attempts"] > 0, held / 6 * 100)
@@ -82,8 +99,8 @@ def _passing() -> dict[str, Column]:
         "completions": F.count_if(completed),
         "attempts": F.count_if(passed & has_outcome("complete", "incomplete", "interception")),
         **_gains("passing", completed),
-        "passing_interceptions": F.count_if(passed & has_outcome("interception")),
-        "sacks_suffered": F.count_if(sacked),
+        "interceptions": F.count_if(passed & has_outcome("interception")),
+        "sacks": F.count_if(sacked),
         "sack_yards_lost": -total("yards", sacked),
     }
     return {
@@ -119,7 +136,7 @@ def _kicking() -> dict[str, Column]:
     made, missed = (is_type("kick") & has_outcome(outcome) for outcome in ("good", "missed"))
     distance = F.col("kick_distance")
     return {
-        "fg_made": F.count_if(made),
+        "kicks_made": F.count_if(made),
         "fg_att": F.count_if(made | missed),
         "fg_missed": F.count_if(missed),
         "fg_long": F.max(F.when(made, distance)),
@@ -149,25 +166,68 @@ def catalogue_measures() -> dict[str, Column]:
     }
 
 
-SEASON_CATALOGUE = stats_dataset(
-    "season_catalogue", "season_data", season_stats, catalogue_measures
-)
-WEEKLY_CATALOGUE = stats_dataset(
-    "weekly_catalogue", "weekly_data", weekly_stats, catalogue_measures
+def _with_team(lines: DataFrame, plays: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the ``team`` that most of a line's plays were for, and the share of its targets."""
+    period = [name for name in key if name != "player_id"]
+    stints = (
+        plays.where(F.col("team").isNotNull())
+        .groupBy(*key, "team")
+        .agg(F.count("*").alias("plays"), F.count_if(is_type("target")).alias("targets"))
+    )
+    teams = stints.groupBy(*period, "team").agg(F.sum("targets").alias("team_targets"))
+    main = keep_least(stints, key, [-F.col("plays"), "team"])
+    shares = join_lookup(main, teams, [*period, "team"]).select(
+        *key, "team", rate("targets", "team_targets").alias("target_share")
+    )
+    measures = lines.drop(*key).columns
+    joined = lines.join(shares, list(key), "left").fillna(0.0, ["target_share"])
+    return joined.select(*key, "team", *measures, "target_share")
+
+
+def _exported_measures() -> dict[str, Column]:
+    added = {f"{family}_epa": total("epa", is_type(role)) for family, role in ROLES.items()}
+    return catalogue_measures() | added
+
+
+def season_catalogue(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    """The whole catalogue per season and player, of plays that have their ``epa``."""
+    plays = of_season_type(with_declared_types(plays, PLAYS), season_type)
+    return _with_team(season_stats(plays, season_type, _exported_measures()), plays, SEASON_KEY)
+
+
+def weekly_catalogue(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
+    """The whole catalogue per week and player, of plays that have their ``epa``."""
+    plays = of_season_type(with_declared_types(plays, PLAYS), season_type)
+    measures = {"games": F.count_distinct("game_id"), **_exported_measures()}
+    return _with_team(weekly_stats(plays, season_type, measures), plays, WEEK_KEY)
+
+
+# Both are built from a source of :class:`ValuedPlays`.
+CATALOGUES = tuple(
+    Dataset(name, prefix, "plays", build, by_season_type=True, aggregated=True)
+    for name, prefix, build in (
+        ("season_catalogue", "season_data", season_catalogue),
+        ("weekly_catalogue", "weekly_data", weekly_catalogue),
+    )
 )
 
 
 def export_catalogue(
     spark: SparkSession,
     source: Source,
+    schedules: DataFrame,
     output: str,
     seasons: Seasons = DEFAULT_SEASONS,
     season_type: str = DEFAULT_SEASON_TYPE,
+    model: str | None = None,
 ) -> list[ExportRun]:
-    """Export the catalogue at season level and at week level, in that order."""
-    datasets = (SEASON_CATALOGUE, WEEKLY_CATALOGUE)
-    requests = [ExportRequest.of(dataset, seasons, season_type) for dataset in datasets]
-    return map_concurrently(spark, lambda each: run_export(spark, each, source, output), requests)
+    """Export the catalogue at season level and at week level, in that order.
+
+    ``model`` is the folder of a stored expected points model. Without it, one is trained first.
+    """
+    requests = [ExportRequest.of(dataset, seasons, season_type) for dataset in CATALOGUES]
+    plays = ValuedPlays(open_source(spark, source), schedules, requests[0].seasons, model)
+    return map_concurrently(spark, lambda each: run_export(spark, each, plays, output), requests)
 
 
 def extended_season_stats(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
@@ -183,16 +243,17 @@ def query_extended_season_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def query_full_stat_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalogue at both levels, playoffs included, exported and read back.
+    """The main columns of the regular-season catalogue at both levels, exported and read back.
 
-    ``week`` is null on season lines and ``games`` on weekly ones.
+    ``week`` is null on season lines.
     """
-    plays, output = read_table(spark, data_dir, "plays"), scratch_folder(spark, "exports")
-    runs = export_catalogue(spark, plays, output, FULL_HISTORY, "REG+POST")
-    seasons, weeks = (
-        run.read_back().withColumn("level", F.lit(level))
-        for run, level in zip(runs, ("season", "week"))
+    plays, schedules = table_path(data_dir, "plays"), read_table(spark, data_dir, "schedules")
+    runs = export_catalogue(spark, plays, schedules, scratch_folder(spark, "exports"), FULL_HISTORY)
+    return union_by_name(run.read_back() for run in runs).select(
+        *("season", "week", "player_id", "team", "games"),
+        *("attempts", "completions", "interceptions", "sacks"),
+        *("passing_yards", "passing_tds", "passing_epa"),
+        *("carries", "rushing_yards", "rushing_tds", "rushing_epa"),
+        *("targets", "receptions", "receiving_yards", "receiving_tds", "receiving_epa"),
+        *("target_share", "kicks_made"),
     )
-    lines = seasons.unionByName(weeks, allowMissingColumns=True)
-    key = ("export_name", "level", "season", "week", "season_type", "player_id")
-    return lines.select(*key, *lines.drop(*key).columns)
