@@ -1,9 +1,12 @@
 from tests.support import at, frame, game, play, tuples
 from yardbook.audits.completeness import play_gap_audit
 from yardbook.audits.eligibility import inactive_player_audit
-from yardbook.audits.exports import diff_exports, reconcile_exports
+from yardbook.audits.exports import audit_export, diff_exports, reconcile_exports
 from yardbook.audits.scores import score_reconciliation
+from yardbook.plans.datasets import SCHEDULE
 from yardbook.plans.exports import export_schedule, export_season_stats, export_weekly_stats
+from yardbook.plans.requests import ExportRequest
+from yardbook.sources.csv_format import csv_writer
 from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import PLAYS, SCHEDULES
 
@@ -81,3 +84,22 @@ def test_skipped_plays_and_missing_ends_are_found(spark):
     ]
     incomplete = play_gap_audit(frame(spark, plays, PLAYS))
     assert tuples(incomplete) == [("gaps", 2, 3, 20, False), ("short", 2, 0, 900, True)]
+
+
+def test_an_audit_tells_current_stale_and_missing_exports_apart(spark, tmp_path):
+    def games(*rows):
+        return local_frame(spark, rows, "season int, note string")
+
+    unchanged = [(2020, "NA"), (2020, None), (2020, ""), (2021, "a"), (2022, "a")]
+    stored = games(*unchanged, (2019, "withdrawn"), (2021, "old"), (2022, "a"))
+    folder = export_schedule(spark, stored, tmp_path, "2019:2022").folder
+    csv_writer(games((2023, "unfinished"))).save(folder.location("schedule_data_2023.csv"))
+
+    due = games(*unchanged, (2021, "new"), (2023, "unfinished"))
+    audit = audit_export(spark, ExportRequest.of(SCHEDULE, "2019:2024"), due, tmp_path)
+    assert [row[1:] for row in tuples(audit)] == [
+        (2020, 3, 3, 0, "current", folder.location("schedule_data_2020.csv")),
+        (2021, 2, 2, 1, "stale", folder.location("schedule_data_2021.csv")),
+        (2022, 1, 2, 0, "stale", folder.location("schedule_data_2022.csv")),
+        (2023, 1, 0, 1, "missing", None),
+    ]

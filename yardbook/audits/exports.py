@@ -1,4 +1,4 @@
-"""Stored exports checked against each other."""
+"""Stored exports checked against each other and against their sources."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.functions.names import quoted
+from yardbook.functions.names import export_name, export_season, quoted
 from yardbook.operators.player_stats import SEASON_KEY
 from yardbook.operators.scope import DEFAULT_SEASON_TYPE
 from yardbook.plans.datasets import SEASON_STATS, WEEKLY_STATS
+from yardbook.plans.requests import ExportRequest
+from yardbook.sources.csv_format import MISSING
 from yardbook.sources.export_folder import ExportFolder
-from yardbook.sources.frames import union_by_name
+from yardbook.sources.frames import local_frame, union_by_name
+from yardbook.sources.seasons import Source, open_source
 
 _MEASURES = ("plays", "touchdowns")
 _LEVELS = {"weekly": WEEKLY_STATS, "season": SEASON_STATS}
@@ -53,3 +56,57 @@ def diff_exports(old: ExportFolder, new: ExportFolder) -> DataFrame:
     )
     balance = records.groupBy(*map(quoted, records.drop("change").columns))
     return balance.agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
+def _as_read_back(lines: DataFrame) -> DataFrame:
+    texts = [name for name, kind in lines.dtypes if kind == "string"]
+    return lines.withColumns({name: F.nullif(quoted(name), F.lit(MISSING)) for name in texts})
+
+
+def _balance(due: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per season and distinct record, how often it is due and how often it is stored."""
+    stored = stored.withColumn("_season", export_season(F.substring_index("export_name", ".", 1)))
+    sides = [
+        _as_read_back(due).withColumns({"_season": F.col("season").cast("int"), "_due": F.lit(True)}),
+        stored.drop("export_name", "export_columns").withColumn("_due", F.lit(False)),
+    ]
+    records = union_by_name(sides)
+    counted = records.groupBy(*map(quoted, records.drop("_due").columns)).agg(
+        F.count_if("_due").alias("_due"), F.count_if(~F.col("_due")).alias("_stored")
+    )
+    return counted.select("_season", "_due", "_stored").toDF("season", "due", "stored")
+
+
+def audit_export(
+    spark: SparkSession, request: ExportRequest, source: Source, output: str
+) -> DataFrame:
+    """Compare, in every column, what ``request`` would export now with what ``output`` holds.
+
+    There is one row per season with records due. Its ``verdict`` is ``missing`` without a finished
+    export, ``stale`` if records are outdated or surplus, and otherwise ``current``.
+    """
+    dataset, folder = request.dataset, request.dataset.folder(spark, output)
+    opened = open_source(spark, source)
+    balances = [local_frame(spark, [], "season int, due bigint, stored bigint")]
+    for batch in opened.batches(list(request.seasons)):
+        due = dataset.lines(opened.load(batch), request.season_type)
+        names = {export_name(folder.prefix, season, request.season_type) for season in batch}
+        balances.append(_balance(due, folder.read_by_header(due.schema, among=names)))
+
+    names = [export_name(folder.prefix, season, request.season_type) for season in request.seasons]
+    locations = folder.sizes().where(F.col("export_name").isin(names)).select("season", "location")
+    is_stale = (F.col("outdated_records") > 0) | (F.col("stored_records") > F.col("due_records"))
+    verdict = F.when(F.col("location").isNull(), "missing").when(is_stale, "stale")
+    seasons = (
+        union_by_name(balances)
+        .groupBy(F.lit(dataset.name).alias("dataset"), "season")
+        .agg(
+            F.sum("due").alias("due_records"),
+            F.sum("stored").alias("stored_records"),
+            F.sum(F.greatest(F.col("due") - F.col("stored"), F.lit(0))).alias("outdated_records"),
+        )
+        .where(F.col("due_records") > 0)
+    )
+    return seasons.join(locations, "season", "left").select(
+        *seasons.columns, verdict.otherwise("current").alias("verdict"), "location"
+    )

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 import os
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from yardbook.audits.exports import diff_exports, reconcile_exports
+from yardbook.audits.exports import audit_export, diff_exports, reconcile_exports
 from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
+from yardbook.models.valued_plays import ValuedPlays
 from yardbook.operators.scope import (
     DEFAULT_SEASON_TYPE,
     DEFAULT_SEASONS,
@@ -27,7 +29,7 @@ from yardbook.plans.requests import (
     resolve_request,
 )
 from yardbook.plans.runs import ExportRun, run_export
-from yardbook.players.catalogue import SEASON_CATALOGUE, WEEKLY_CATALOGUE
+from yardbook.players.catalogue import CATALOGUES
 from yardbook.rosters.archive import export_archive, read_archive
 from yardbook.session import build_session, map_concurrently
 from yardbook.sources.export_folder import ExportFolder
@@ -37,7 +39,7 @@ from yardbook.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-_EXTRAS = (RAW_PLAYS, SEASON_CATALOGUE, WEEKLY_CATALOGUE)
+_EXTRAS = (RAW_PLAYS, *CATALOGUES)
 _EXPORTABLE = DATASETS | {dataset.name: dataset for dataset in _EXTRAS}
 
 # More rows than a report can have: a request covers at most 10,000 seasons in three types.
@@ -51,6 +53,8 @@ def add_commands(commands) -> None:
     exporting.add_argument("--csv", action="store_true", help="--source is CSV, not Parquet")
     exporting.add_argument("--resume", metavar="NAME", help="keep progress under this name")
     exporting.add_argument("--dry-run", action="store_true", help="only count the records")
+    exporting.add_argument("--audit", action="store_true", help="only say which exports are stale")
+    exporting.add_argument("--model", help="for a catalogue: a stored expected points model")
     exporting.set_defaults(request_args=[])
 
     archiving = add_command(commands, "export-archive", export_roster_archive)
@@ -93,10 +97,11 @@ def export(options: Namespace) -> int:
             logger.warning("ignoring unknown argument %s", arg)
 
     spark = build_session("yardbook export")
-    if options.dry_run:
+    if options.dry_run or options.audit:
+        look = partial(audit_export, output=options.output) if options.audit else preview_export
         for request in requests:
-            preview = preview_export(spark, request, _source(spark, request, options))
-            preview.sort("season").show(_ALL_ROWS, truncate=False)
+            seasons = look(spark, request, _source(spark, request, options))
+            seasons.sort("season").show(_ALL_ROWS, truncate=False)
         return 0
     runs = map_concurrently(spark, lambda request: _run(spark, request, options), requests)
     return _report(runs, options.strict)
@@ -106,7 +111,11 @@ def _source(spark: SparkSession, request: ExportRequest, options: Namespace) ->
     table = request.dataset.table
     path = options.source or table_path(options.data, table)
     logger.info("%s: reading seasons %s from %s", request.dataset.name, request.seasons, path)
-    return open_source(spark, path, INPUT_TYPES[table] if options.csv else None)
+    source = open_source(spark, path, INPUT_TYPES[table] if options.csv else None)
+    if request.dataset in CATALOGUES:
+        schedules = read_table(spark, options.data, "schedules")
+        return ValuedPlays(source, schedules, request.seasons, options.model)
+    return source
 
 
 def _run(spark: SparkSession, request: ExportRequest, options: Namespace) -> ExportRun:
@@ -139,13 +148,15 @@ def export_roster_archive(options: Namespace) -> int:
 def _stored(dataset: str, output: str, season_type: str | None = None) -> ExportFolder:
     """A folder that must hold exports, since comparing nothing would look like agreement."""
     folder = _EXPORTABLE[dataset].folder(build_session(), output)
+    for name in folder.unfinished():
+        logger.warning("leaving out %s, which was never finished", name)
     if not folder.names(season_type):
         raise FileNotFoundError(f"found no matching exports in {folder.path}")
     return folder
 
 
 def manifest(options: Namespace) -> None:
-    """List a dataset's stored exports with their records and sizes."""
+    """List a dataset's stored exports with their records, sizes and locations."""
     folder = _stored(options.dataset, options.output)
     folder.manifest().sort("export_name").show(_ALL_ROWS, truncate=False)
 
