@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -12,9 +12,10 @@ from tests.support import dicts, frame, game, load, tuples
 from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import SCHEDULES
 from yardbook.teams.drives import query_drive_expected_points
-from yardbook.teams.elo import team_elo_history
+from yardbook.teams.elo import query_team_elo_history
+from yardbook.teams.odds import query_playoff_odds
 from yardbook.teams.ratings import query_team_power_ratings
-from yardbook.teams.seeding import SCORED_STEPS, playoff_seeding
+from yardbook.teams.seeding import SCORED_STEPS, query_playoff_seeding
 
 
 def results(games, game_types=("REG",)):
@@ -29,6 +30,14 @@ def results(games, game_types=("REG",)):
     return sorted(sides)
 
 
+def stored(spark, folder, games, leagues=None):
+    """A data folder with these games, and teams named by single letters."""
+    listed = [(team, league) for league, members in (leagues or {}).items() for team in members]
+    local_frame(spark, listed, "team string, league string").write.parquet(f"{folder}/teams.parquet")
+    frame(spark, games, SCHEDULES).write.parquet(f"{folder}/schedules.parquet")
+    return str(folder)
+
+
 def test_power_ratings_solve_their_equations(spark, rough_dir):
     rated = {row[:2]: row[2:] for row in tuples(query_team_power_ratings(spark, rough_dir))}
     terms = defaultdict(list)
@@ -41,7 +50,7 @@ def test_power_ratings_solve_their_equations(spark, rough_dir):
         assert (games + 2) * rating == pytest.approx(200 + sum(terms[key]), abs=1e-8)
 
 
-def test_elo_equals_a_replay_game_by_game(spark):
+def test_elo_equals_a_replay_game_by_game(spark, tmp_path):
     chance, games = random.Random(1), []
     for season, week in [*((2023, week) for week in range(1, 13)), (2024, 1), (2024, 3), (2024, 4)]:
         teams = chance.sample("ABCDEFG", 6)
@@ -61,7 +70,7 @@ def test_elo_equals_a_replay_game_by_game(spark):
             expected[*when, team] = pytest.approx((ratings[team], ratings[team] + change), abs=1e-9)
             ratings[team] += change
 
-    history = tuples(team_elo_history(frame(spark, games, SCHEDULES)))
+    history = tuples(query_team_elo_history(spark, stored(spark, tmp_path, games)))
     assert len(history) == len(expected)
     assert {row[:3]: row[3:] for row in history} == expected
 
@@ -108,7 +117,7 @@ def plain_seeding(games_of, members, berths):
     return seeds
 
 
-def test_seeding_equals_the_tie_breaks_applied_by_hand(spark):
+def test_seeding_equals_the_tie_breaks_applied_by_hand(spark, tmp_path):
     chance, games = random.Random(2), []
     leagues = {"east": "ABCDE", "west": "FGHI"}
     for season in range(1900, 2025):
@@ -124,13 +133,11 @@ def test_seeding_equals_the_tie_breaks_applied_by_hand(spark):
         for _, _, team, opponent, margin in sides:
             games_of[team].append((opponent, margin))
         for league, members in leagues.items():
-            seeds = plain_seeding(games_of, games_of.keys() & set(members), berths=3)
+            seeds = plain_seeding(games_of, games_of.keys() & set(members), berths=4)
             expected += [(season, league, *seed) for seed in seeds]
     assert {row[-1] for row in expected} == {"record", *SCORED_STEPS, "team_code"}
 
-    listed = [(team, league) for league, members in leagues.items() for team in members]
-    teams = local_frame(spark, listed, "team string, league string")
-    seeded = playoff_seeding(frame(spark, games, SCHEDULES), teams, berths=3)
+    seeded = query_playoff_seeding(spark, stored(spark, tmp_path, games, leagues))
     assert tuples(seeded.drop("win_pct")) == expected
 
 
@@ -155,3 +162,44 @@ def test_drive_values_solve_their_equations(spark, rough_dir):
     for state, row in states.items():
         assert row["plays"] == len(returns[state])
         assert row["expected_points"] == pytest.approx(np.mean(returns[state]), abs=1e-9)
+
+
+def plain_odds(games, members):
+    """Chances of first place and of the first two, from every outcome of the open games."""
+    games = [row for row in games if {row["home_team"], row["away_team"]} & set(members)]
+    is_open = [row for row in games if None in (row["home_score"], row["away_score"])]
+    home_wins = np.array(list(product([0, 1], repeat=len(is_open))))
+    spreads = np.nan_to_num(np.array([row["spread_line"] for row in is_open], float), posinf=0)
+    weights = abs(1 - home_wins - 1 / (1 + np.exp(-spreads / 5))).prod(axis=1)
+    wins = {}
+    for team in members:
+        so_far = sum((np.sign(side[-1]) + 1) / 2 for side in results(games) if side[2] == team)
+        home, away = ([row[side] == team for row in is_open] for side in ("home_team", "away_team"))
+        wins[team] = so_far + home_wins @ home + (1 - home_wins) @ away
+    table = np.array(list(wins.values()))
+    for team, own in wins.items():
+        ahead, level = (table > own).sum(axis=0), (table == own).sum(axis=0)
+        chances = (weights @ np.clip((places - ahead) / level, 0, 1) for places in (1, 2))
+        yield team, (weights @ own, *chances)
+
+
+def test_playoff_odds_equal_the_sum_over_all_outcomes(spark, tmp_path):
+    chance, leagues = random.Random(3), {"few open": "ABCD", "many open": "EFGHI", "over": "JKL"}
+    lines = [None, float("nan"), float("inf"), -7.0, 3.5, 1e9]
+    fixtures = [(*chance.sample("ABCDX", 2), chance.choice([None, 3, 7])) for _ in range(14)]
+    fixtures += [(*chance.sample("EFGHI", 2), None) for _ in range(15)]
+    fixtures += [("A", "E", None), ("J", "K", 3), ("K", "L", 3), ("L", "J", 3)]
+    games = [
+        game(*fixture, 3, week=week, spread_line=chance.choice(lines))
+        for week, fixture in enumerate(fixtures)
+    ]
+    unused = [game("A", "A"), game("A", "B", game_type="POST", week=99)]
+    odds = query_playoff_odds(spark, stored(spark, tmp_path, games + unused, leagues))
+    found = {row[0]: row[1:] for row in tuples(odds, "team", *odds.columns[-3:])}
+
+    assert len(found) == 12
+    for league, members in leagues.items():
+        error = 0.015 if league == "many open" else 1e-9
+        assert sum(found[team][1] for team in members) == pytest.approx(1)
+        for team, expected in plain_odds(games, members):
+            assert found[team] == pytest.approx(expected, abs=error)
