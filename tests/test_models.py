@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_dir, frame, game, play, tuples
+from tests.support import assert_same_rows, data_dir, frame, game, play, run_sql, tuples
+from yardbook.functions.plays import PLAY_TYPES
 from yardbook.models import (
     archetypes,
     expected_points,
     field_goals,
+    fourth_downs,
     margin_forecast,
     pass_calls,
     win_probability,
@@ -40,37 +42,71 @@ def schedules(spark, sample):
     return read_table(spark, sample, "schedules")
 
 
-def error_ratio(scored, examples, label, group):
-    """Squared error on the new season, over that of the past mean of the row's ``group``."""
-    rows = examples.select("record_id", "season", label, F.expr(group).alias("group")).toPandas()
+KICKS = """
+    SELECT DISTINCT record_id, season, (outcome = 'good')::INT AS label, kick_distance // 10 AS band,
+           nullif(player_id, 'P00-000000') AS owner
+    FROM plays
+    WHERE play_type = 'kick' AND outcome IN ('good', 'missed') AND kick_distance IS NOT NULL
+"""
+CALLS = """
+    SELECT DISTINCT record_id, season, (play_type = 'pass')::INT AS label, down AS band, team AS owner
+    FROM plays
+    WHERE play_type IN ('pass', 'rush') AND down BETWEEN 1 AND 4 AND yards_to_go IS NOT NULL
+"""
+GAME_STATES = """
+    SELECT DISTINCT record_id, p.season, sign(score_margin) AS band,
+           ((team = home_team) = (home_score > away_score))::INT AS label
+    FROM plays p JOIN schedules USING (game_id)
+    WHERE play_type IN ('pass', 'rush', 'kick', 'punt') AND score_margin IS NOT NULL
+      AND seconds_left IS NOT NULL AND (team = home_team) <> (team = away_team)
+      AND home_score <> away_score
+"""
+
+
+def error_ratio(scored, label, examples):
+    """Squared error on the new season, over that of the past mean of the row's ``band``."""
+    rows = examples.to_pandas()
     past, current = rows[rows.season < 2025], rows[rows.season >= 2025]
-    baseline = current["group"].map(past.groupby("group")[label].mean()).fillna(past[label].mean())
+    baseline = current.band.map(past.groupby("band").label.mean()).fillna(past.label.mean())
     scored = scored.toPandas()
-    assert sorted(scored.record_id) == sorted(current.record_id)
+    assert sorted(zip(scored.record_id, scored[label])) == sorted(zip(current.record_id, current.label))
     assert scored.probability.between(0, 1).all()
     error = ((scored.probability - scored[label]) ** 2).mean()
-    return error / ((baseline - current[label]) ** 2).mean()
+    return error / ((baseline - current.label) ** 2).mean()
 
 
-def test_field_goal_model_is_as_good_as_distance_bands(spark, sample, plays, schedules):
-    scored = field_goals.query_field_goal_model(spark, sample)
-    kicks = field_goals.kick_examples(plays, schedules)
-    assert error_ratio(scored, kicks, "made", "kick_distance div 10") < 1.02
+def by_owner(scored, examples):
+    rows = examples.to_pandas().merge(scored.select("record_id", "probability").toPandas())
+    return rows.assign(surplus=rows.label - rows.probability).groupby("owner").surplus
 
 
-def test_pass_model_beats_the_pass_rate_of_the_down(spark, sample, plays):
-    scored = pass_calls.query_pass_call_model(spark, sample)
-    assert error_ratio(scored, pass_calls.call_examples(plays), "is_pass", "down") < 0.98
+def test_field_goal_model_is_as_good_as_distance_bands_and_rates_kickers(spark, sample):
+    scored, kicks = field_goals.query_field_goal_model(spark, sample), run_sql(KICKS, sample)
+    assert error_ratio(scored, "made", kicks) < 1.02
+    kickers = field_goals.query_kickers_over_expected(spark, sample)
+    expected = pytest.approx(by_owner(scored, kicks).sum().to_dict())
+    assert dict(tuples(kickers, "player_id", "over_expected")) == expected
 
 
-def test_win_model_beats_the_sign_of_the_lead(spark, sample, plays, schedules):
+def test_pass_model_beats_the_pass_rate_of_the_down_and_rates_teams(spark, sample):
+    scored, calls = pass_calls.query_pass_call_model(spark, sample), run_sql(CALLS, sample)
+    assert error_ratio(scored, "is_pass", calls) < 0.98
+    teams = pass_calls.query_pass_rate_over_expected(spark, sample)
+    expected = pytest.approx(by_owner(scored, calls).mean().to_dict())
+    assert dict(tuples(teams, "team", "over_expected")) == expected
+
+
+def test_win_model_beats_the_sign_of_the_lead(spark, sample):
     scored = win_probability.query_win_probability_model(spark, sample)
-    states = win_probability.game_state_examples(plays, schedules).dropna(subset="won")
-    assert error_ratio(scored, states, "won", "sign(score_margin)") < 0.98
+    assert error_ratio(scored, "won", run_sql(GAME_STATES, sample)) < 0.98
 
 
-def test_yards_projection_beats_repeating_the_last_week(spark, sample, plays):
-    weeks = yards_projection.appearance_examples(plays).orderBy("season", "week").toPandas()
+def test_yards_projection_beats_repeating_the_last_week(spark, sample):
+    appearances = """
+        SELECT season, week, player_id, coalesce(sum(yards), 0)::BIGINT AS yards FROM plays
+        WHERE season_type = 'REG' AND player_id <> 'P00-000000' GROUP BY ALL ORDER BY ALL
+    """
+    weeks = run_sql(appearances, sample).to_pandas()
     repeat_error = (weeks.yards - weeks.groupby("player_id").yards.shift().fillna(0)).abs()
     projected = yards_projection.query_player_yards_projection(spark, sample).toPandas()
 
@@ -151,11 +187,11 @@ def test_points_added_follow_possession_scores_and_halves(spark):
     games = frame(spark, [game("A", "B", game_id="g1")], SCHEDULES)
     situations = expected_points.next_score_examples(plays, games)
     labels = dict(tuples(situations, "play_no", "next_score"))
-    assert labels == {1: -7, 2: 7, 3: 7, 4: 0, 5: 3, 7: 3, 8: 0}
+    assert labels == {1: -7, 2: 7, 3: 7, 4: 0, 5: 3, 7: 3, 8: None}
 
     valued = situations.withColumn("expected_points", F.col("play_no") * 1.0)
     credited = expected_points.expected_points_added(plays, valued)
-    added = tuples(credited, "record_id", "points_added")
+    added = tuples(credited, "record_id", "epa")
     assert added == [(1, -3), (2, 1), (3, 4), (4, -4), (5, None), (7, -4), (8, None), (11, -3)]
     rushing = expected_points.player_points_added(credited).where("play_type = 'rush'")
     assert tuples(rushing) == [(2024, "p1", "rush", 3, 1.0, 1 / 3, 2 / 3)]
@@ -172,6 +208,51 @@ def test_expected_points_predict_the_next_score_of_a_new_season(plays, schedules
     assert by_zone.is_monotonic_decreasing
 
 
+def test_points_added_cover_every_record_and_add_up_per_player(spark):
+    folder = data_dir("sf0.001")
+    credited = expected_points.query_expected_points_added(spark, folder).toPandas()
+    records = run_sql("SELECT DISTINCT record_id, touchdown, outcome FROM plays", folder).to_pandas()
+    assert sorted(credited.record_id) == sorted(records.record_id)
+    rows = credited.merge(records).dropna(subset="epa")
+    assert len(rows) > 0.95 * len(records)
+    assert rows[rows.touchdown == 1].epa.mean() > 1 > -1 > rows[rows.outcome == "fumble"].epa.mean()
+
+    named = rows[rows.play_type.isin(PLAY_TYPES) & (rows.player_id != "P00-000000")]
+    expected = named.groupby(["season", "player_id", "play_type"]).epa.sum().to_dict()
+    players = tuples(expected_points.query_player_points_added(spark, folder))
+    assert {row[:3]: row[4] for row in players} == pytest.approx(expected, abs=1e-6)
+
+
+def test_fourth_down_values_follow_the_field_and_match_what_happened(plays, schedules, tmp_path):
+    situations = expected_points.play_situations(plays, schedules)
+    downs = fourth_downs.late_downs(plays, situations)
+    fourth_downs.train_decision_models(situations, downs, tmp_path)
+    valued = fourth_downs.value_options(downs, tmp_path)
+    outcomes = expected_points.with_next_score(situations).select("game_id", "play_no", "next_score")
+    rows = valued.join(outcomes, ["game_id", "play_no"]).toPandas()
+
+    assert not rows.duplicated(["game_id", "play_no"]).any() and rows.points_lost.min() == 0
+    assert (rows[(rows.yards_to_go >= 10) & (rows.yards_to_goal > 70)].best == "punt").mean() > 0.9
+    assert (rows[(rows.yards_to_go == 1) & (rows.yards_to_goal < 50)].best == "go").mean() > 0.8
+    for option, chosen in rows[rows.season == 2025].groupby("choice"):
+        assert abs((chosen[option] - chosen.next_score).mean()) < 0.7
+    teams = fourth_downs.team_decisions(valued).toPandas()
+    assert teams.points_lost.sum() == pytest.approx(rows.points_lost.sum())
+
+
+def test_every_fourth_down_is_counted_for_its_team(spark):
+    sql = """
+        SELECT season, team, count(*) AS fourth_downs FROM (
+            SELECT max(season) AS season, max(team) AS team FROM plays GROUP BY game_id, play_no
+            HAVING max(down) = 4 AND max(yards_to_go) > 0 AND max(yards_to_goal) BETWEEN 1 AND 99
+               AND bool_or(play_type IN ('pass', 'rush', 'kick', 'punt'))
+        ) WHERE team IS NOT NULL GROUP BY ALL
+    """
+    teams = fourth_downs.query_fourth_down_decisions(spark, data_dir("sf0.001"))
+    expected = run_sql(sql, data_dir("sf0.001"))
+    assert_same_rows(teams.select(expected.column_names), expected)
+
+
 def test_archetypes_are_tighter_than_grouping_by_main_role(spark, rough_dir):
     profiles = archetypes.usage_profiles(read_table(spark, rough_dir, "plays"))
     clustered = archetypes.query_player_archetypes(spark, rough_dir)
