@@ -17,7 +17,7 @@ from yardbook.rosters.archive import (
     schema_drift,
 )
 from yardbook.rosters.identity import query_player_identity_clusters, roster_id_repair
-from yardbook.rosters.linkage import link_listings
+from yardbook.rosters.linkage import link_listings, query_roster_fuzzy_linkage
 from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import PROVIDER_ID_COLUMNS, ROSTER_COLUMNS, ROSTER_EXPORT
 from yardbook.sources.tables import read_table
@@ -206,3 +206,11 @@ def test_linkage_recovers_ids_that_were_held_out(spark):
     assert len(answers) > 400
     assert sum(attempted) / len(attempted) > 0.99
     assert sum(attempted) / len(answers) > 0.98
+
+
+def test_linkage_query_keeps_every_listing_and_one_person_per_id(spark):
+    linked = query_roster_fuzzy_linkage(spark, data_dir("sf0.001")).toPandas()
+    assert linked.copies.sum() == read_table(spark, data_dir("sf0.001"), "rosters").count()
+    assert linked.person_id.notna().all()
+    assert linked.groupby("gsis_id").person_id.nunique().max() == 1
+    assert linked[linked.gsis_id.isna()].person_id.isin(linked.gsis_id).mean() > 0.7

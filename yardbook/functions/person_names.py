@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 
 def _normalized(text: Column | str, form: str) -> Column:
-    """Unicode normalisation, which Spark has no function for."""
+    """Unicode normalisation, which Spark lacks. ASCII needs none and is not sent to Python."""
 
     def normalize(values: pd.Series) -> pd.Series:
         return values.astype("string").str.normalize(form)
 
-    return F.pandas_udf(normalize, "string")(text)
+    text = F.col(text) if isinstance(text, str) else text
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(F.pandas_udf(normalize, "string")(beyond_ascii), text)
 
 
 def canonical_name(name: Column | str) -> Column:
