@@ -43,7 +43,9 @@ def test_only_conflicting_content_is_escaped():
     assert render(turns)[0] == expected
 
 
-@pytest.mark.parametrize("text", ["", "<s>hi", "<s>[INST] hi", "<s>[INST] [/INST]", "<s>[INST] </s>"])
+@pytest.mark.parametrize(
+    "text", ["", "<s>hi", "<s>[INST] hi", "<s>[INST] [/INST]", "<s>[INST] </s>"]
+)
 def test_malformed_dialogues_are_refused(text):
     with pytest.raises(TemplateError):
         parse(text)

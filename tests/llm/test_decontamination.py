@@ -91,7 +91,8 @@ def test_query_finds_every_verbatim_item_and_nothing_distant(spark):
     texts = {row["doc_id"]: row["text"] for row in load(folder, "documents")}
     items = {row["item_id"]: row["text"] for row in load(folder, "benchmark")}
     result = query_benchmark_contamination(spark, folder)
-    found = {(r["doc_id"], m["item_id"]): m["distance"] for r in dicts(result) for m in r["matches"]}
+    rows = dicts(result)
+    found = {(r["doc_id"], m["item_id"]): m["distance"] for r in rows for m in r["matches"]}
 
     assert tuples(result, "doc_id") == [(doc_id,) for doc_id in sorted(texts)]
     assert found.keys() >= {(d, i) for d in texts for i in items if items[i] in texts[d]} != set()

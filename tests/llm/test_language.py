@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, load, tuples
 from yardbook.llm import gru
-from yardbook.llm.language import keep_identified, query_document_languages, train_language_model
+from yardbook.llm.language import (
+    LanguageModel,
+    keep_identified,
+    query_document_languages,
+    train_language_model,
+)
 
 LETTERS = {"even": "abcdefé", "odd": "defghijü"}
 
@@ -60,8 +65,11 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert keep_identified(table.where("text = 'abc'"), model, ["odd"]).count() == 0
 
 
-def test_training_ignores_the_partitioning(spark, model):
-    again = train_language_model(labelled(spark, 60).repartition(5), units=4, steps=30)
+def test_neither_partitioning_nor_storing_changes_a_model(spark, model, tmp_path):
+    scattered = labelled(spark, 60).repartition(5)
+    train_language_model(scattered, units=4, steps=30).save(spark, tmp_path)
+    again = LanguageModel.load(spark, tmp_path)
+    assert again.languages == model.languages
     assert all(np.array_equal(a, b) for a, b in zip(again.network, model.network))
 
 
@@ -69,6 +77,8 @@ def test_without_training_rows_everything_is_undetermined(spark):
     untrained = train_language_model(labelled(spark, 0).limit(0))
     found = documents(spark, [(1, "abc")]).select(untrained.identify()["lang"])
     assert tuples(found) == [("und",)]
+    kept = keep_identified(documents(spark, [(1, "abc"), (2, "12"), (3, None)]), untrained)
+    assert tuples(kept, "doc_id") == [(1,)]
 
 
 def test_query_is_accurate_on_held_out_documents(spark):

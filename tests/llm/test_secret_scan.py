@@ -29,7 +29,8 @@ TRICKY_TEXTS = (
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) > 7]
+    assignments = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 7]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(spans, key=lambda span: span[1])

@@ -8,7 +8,7 @@ import pytest
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, frame, load, tuples
 from yardbook.llm.label_model import UNLABELLED, fit_label_model
-from yardbook.llm.toxicity import query_toxicity_scores, train_toxicity_model
+from yardbook.llm.toxicity import ToxicityModel, query_toxicity_scores, train_toxicity_model
 
 
 def labels(spark, rows):
@@ -55,7 +55,7 @@ def test_unknown_abuse_is_learned_from_odd_labels(spark):
     assert harmless[0] == harmless[1] and 0 <= min(harmless) and max(harmless) < 0.5
 
 
-def test_built_in_voters_suffice_without_labels(spark):
+def test_built_in_voters_suffice_without_labels(spark, tmp_path):
     rng = random.Random(2)
     abuse = ["you idiot", "stupid", "scum", "shut up", "bullshit"]
     texts = [prose(rng, 20) for _ in range(200)]
@@ -63,6 +63,10 @@ def test_built_in_voters_suffice_without_labels(spark):
     model = train_toxicity_model(documents(spark, enumerate(texts)), labels(spark, []))
     found = scores(spark, model, texts)
     assert max(found[:200]) < 0.5 < min(found[200:])
+    assert model.voter_accuracies["insults"] > 0.9
+
+    model.save(spark, tmp_path)
+    assert scores(spark, ToxicityModel.load(spark, tmp_path), texts) == found
 
 
 def test_empty_tables_give_a_model_that_flags_nothing(spark):

@@ -31,7 +31,7 @@ from yardbook.sources.tables import read_table
 
 _SHINGLES_PER_NODE = 512
 _SHINGLES_PER_PRODUCT = 2048
-_SIGNED = "row struct<doc_id: bigint, text_hash: bigint>, node binary, size bigint, signature binary"
+_SIGNED = "row struct<doc_id: long, text_hash: long>, node binary, size long, signature binary"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -161,7 +161,8 @@ def _tiles(cells: DataFrame, nodes: DataFrame, texts: DataFrame, block_nodes: in
         .dropDuplicates(["node"])
         .select("node", "copies", "signature", "text", F.inline("cells"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(tile.alias("tile"), side.alias("side"), "node", "copies", "trees", "signature", "text")
+        .withColumns({"tile": tile, "side": side})
+        .drop("leader", "blocks", "other")
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
     )

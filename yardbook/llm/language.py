@@ -20,6 +20,7 @@ from yardbook.llm import gru
 from yardbook.llm.batches import batch_function, flat_bytes, offsets_of, ranges
 from yardbook.llm.corpus import hash_fraction, held_out, text_or_empty
 from yardbook.sources.frames import local_frame
+from yardbook.sources.journal import Journal
 from yardbook.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -27,6 +28,7 @@ WINDOW_BYTES = 64
 EXCERPT_CHARACTERS = 400
 MAX_LANGUAGES = 1000
 
+_LETTER = r"\p{L}"
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_STEP = 96
 
@@ -57,7 +59,7 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> pa.Array:
         chances = np.zeros((len(texts), 1 + len(self.languages)))
         if self.languages:
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             chances[lettered, 1:] = self._pooled(texts.filter(lettered))
         names = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["lang", "score"])
@@ -71,6 +73,19 @@ class LanguageModel:
         identify = batch_function(self._identify, "lang string, score double", 1 << 20)
         return identify(text_or_empty(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store this as the newest model in the folder ``path``."""
+        weights = [array.tolist() for array in self.network or ()]
+        Journal(spark, path).add({"languages": self.languages, "weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel | None:
+        """The newest model in the folder ``path``, if it has one."""
+        if (stored := Journal(spark, path).latest()) is None:
+            return None
+        weights = [np.array(values, np.float32) for values in stored["weights"]]
+        return cls(tuple(stored["languages"]), gru.Network(*weights) if weights else None)
+
 
 def _training_sample(labelled: DataFrame, max_excerpts: int) -> pa.Table:
     """At most ``max_excerpts`` distinct excerpts, in equal shares per language, chosen by hash."""
@@ -84,7 +99,7 @@ def _training_sample(labelled: DataFrame, max_excerpts: int) -> pa.Table:
     excerpt = F.substring("text", F.pmod(F.hash("text"), places) + 1, EXCERPT_CHARACTERS)
     return (
         labelled.join(F.broadcast(shares), "lang")
-        .where((hash_fraction("text") < F.col("share")) & F.col("text").rlike(r"\p{L}"))
+        .where((hash_fraction("text") < F.col("share")) & F.col("text").rlike(_LETTER))
         .select("lang", excerpt.alias("text"))
         .distinct()
         .orderBy(F.xxhash64("text", "lang"))
@@ -134,7 +149,12 @@ def keep_identified(
     languages: Collection[str] | None = None,
     min_score: float = 0.35,
 ) -> DataFrame:
-    """The documents that score at least ``min_score`` in one of ``languages`` (default: any)."""
+    """The documents that score at least ``min_score`` in one of ``languages`` (default: any).
+
+    A model that had nothing to learn from has no grounds to reject a text that has a letter.
+    """
+    if not model.languages:
+        return documents.where(text_or_empty().rlike(_LETTER))
     wanted = list(model.languages if languages is None else languages)
 
     def accepted(found: Column) -> Column:
@@ -147,6 +167,7 @@ def query_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that has not seen the held-out fifth."""
     documents = read_table(spark, data_dir, "documents")
     model = train_language_model(documents.where(~held_out()))
-    return documents.select("doc_id", model.identify().alias("found")).select(
-        "doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score"
+    found = documents.select("doc_id", model.identify().alias("found"))
+    return found.select("doc_id", held_out(), "found.lang", "found.score").toDF(
+        "doc_id", "held_out", "lang_pred", "score"
     )

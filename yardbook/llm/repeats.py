@@ -143,11 +143,12 @@ def _cut_out(batches: Batches, window: int) -> Batches:
         pieces = np.diff(np.column_stack([firsts, ends]).ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
         span_offsets = np.searchsorted(owners, np.arange(len(offsets)))
-        spans = [firsts - offsets[owners], ends - offsets[owners]]
+        origins = offsets[owners]
+        spans = pa.StructArray.from_arrays([firsts - origins, ends - origins], ["start", "end"])
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(offsets),
-            "removed": list_array(pa.StructArray.from_arrays(spans, ["start", "end"]), span_offsets),
+            "removed": list_array(spans, span_offsets),
             "kept": binary_array(kept, offsets - offsets_of(ends - firsts)[span_offsets]),
         }
         yield pa.record_batch(columns)

@@ -79,7 +79,7 @@ def read_frames(stream: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, simple
 
 
 def _write_shard(batches: Batches, folder: str, definition: str, end_id: int) -> Batches:
-    """Write a partition under a name of this attempt's own, and rename the file once it is whole."""
+    """Write a partition under a name of this attempt's own, and rename it once it is whole."""
     first_batch = next(batches, None)
     if first_batch is None:
         return

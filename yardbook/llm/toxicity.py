@@ -33,6 +33,7 @@ from yardbook.llm.voters import (
     terms_of,
 )
 from yardbook.llm.words import Words
+from yardbook.sources.journal import Journal
 from yardbook.sources.tables import read_table
 
 _SWEEPS = 40
@@ -53,11 +54,12 @@ def _features(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    voters: Voters
-    label_model: LabelModel
+    """The classifier, and for review how accurate the label model found each voter."""
+
     vocabulary: Vocabulary
     weights: np.ndarray
     bias: float
+    voter_accuracies: dict[str, float]
 
     def _score(self, texts: pa.Array) -> pa.Array:
         margins = (_features(texts, self.vocabulary) * self.weights).sum(axis=1)
@@ -67,6 +69,18 @@ class ToxicityModel:
         """The probability that the whole text is toxic. A null text scores as an empty one."""
         return batch_function(self._score, "double")(text_or_empty(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store this as the newest model in the folder ``path``."""
+        arrays = {"vocabulary": self.vocabulary.terms.tolist(), "weights": self.weights.tolist()}
+        Journal(spark, path).add(vars(self) | arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel | None:
+        """The newest model in the folder ``path``, if it has one."""
+        if (stored := Journal(spark, path).latest()) is None:
+            return None
+        return cls(Vocabulary(stored.pop("vocabulary")), np.array(stored.pop("weights")), **stored)
+
 
 def _sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and term, its capped counts in all texts and weighted by the texts' ``target``."""
@@ -203,7 +217,8 @@ def train_toxicity_model(
     weights, bias = _fit_linear(*_collect_features(sample, Vocabulary(terms)))
     unused = np.flatnonzero(weights[: len(terms)] == 0)
     vocabulary = Vocabulary(np.delete(terms, unused))
-    return ToxicityModel(voters, label_model, vocabulary, np.delete(weights, unused), bias)
+    accuracies = dict(zip(Voters.names, label_model.accuracies.tolist()))
+    return ToxicityModel(vocabulary, np.delete(weights, unused), bias, accuracies)
 
 
 def query_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

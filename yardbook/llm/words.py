@@ -57,7 +57,9 @@ class Words:
         np.cumsum(letters, out=self._sums[1:])
         self._shifts = _powers(_INVERSE_BASE, len(letters))[self.starts]
 
-    def hashes(self, stem: int | None = None, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def hashes(
+        self, stem: int | None = None, chosen: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
         """A polynomial hash of each ``chosen`` word, or of its first ``stem`` characters."""
         starts, ends = self.starts[chosen], self.ends[chosen]
         ends = np.minimum(ends, starts + stem) if stem else ends
