@@ -54,9 +54,9 @@ def steps(plan: dict) -> Iterator[dict]:
 def unscalable_steps(plans: list[dict]) -> list[str]:
     """Steps that pair all rows, run Python row by row, or send unaggregated rows to one task."""
 
-    def gathers_rows(step: dict) -> bool:
-        is_single = step["simpleString"].startswith("Exchange SinglePartition")
-        return is_single and "partial_" not in step["children"][0]["simpleString"]
+    def is_unscalable(step: dict) -> bool:
+        if step["simpleString"].startswith("Exchange SinglePartition"):
+            return "partial_" not in step["children"][0]["simpleString"]
+        return step["nodeName"] in UNSCALABLE_STEPS
 
-    every = (step for plan in plans for step in steps(plan))
-    return [s["simpleString"] for s in every if s["nodeName"] in UNSCALABLE_STEPS or gathers_rows(s)]
+    return [step["simpleString"] for plan in plans for step in steps(plan) if is_unscalable(step)]

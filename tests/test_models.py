@@ -43,13 +43,14 @@ def schedules(spark, sample):
 
 
 KICKS = """
-    SELECT DISTINCT record_id, season, (outcome = 'good')::INT AS label, kick_distance // 10 AS band,
-           nullif(player_id, 'P00-000000') AS owner
+    SELECT DISTINCT record_id, season, (outcome = 'good')::INT AS label,
+           kick_distance // 10 AS band, nullif(player_id, 'P00-000000') AS owner
     FROM plays
     WHERE play_type = 'kick' AND outcome IN ('good', 'missed') AND kick_distance IS NOT NULL
 """
 CALLS = """
-    SELECT DISTINCT record_id, season, (play_type = 'pass')::INT AS label, down AS band, team AS owner
+    SELECT DISTINCT record_id, season, (play_type = 'pass')::INT AS label,
+           down AS band, team AS owner
     FROM plays
     WHERE play_type IN ('pass', 'rush') AND down BETWEEN 1 AND 4 AND yards_to_go IS NOT NULL
 """
@@ -69,7 +70,8 @@ def error_ratio(scored, label, examples):
     past, current = rows[rows.season < 2025], rows[rows.season >= 2025]
     baseline = current.band.map(past.groupby("band").label.mean()).fillna(past.label.mean())
     scored = scored.toPandas()
-    assert sorted(zip(scored.record_id, scored[label])) == sorted(zip(current.record_id, current.label))
+    expected_labels = sorted(zip(current.record_id, current.label))
+    assert sorted(zip(scored.record_id, scored[label])) == expected_labels
     assert scored.probability.between(0, 1).all()
     error = ((scored.probability - scored[label]) ** 2).mean()
     return error / ((baseline - current.label) ** 2).mean()
@@ -211,7 +213,8 @@ def test_expected_points_predict_the_next_score_of_a_new_season(plays, schedules
 def test_points_added_cover_every_record_and_add_up_per_player(spark):
     folder = data_dir("sf0.001")
     credited = expected_points.query_expected_points_added(spark, folder).toPandas()
-    records = run_sql("SELECT DISTINCT record_id, touchdown, outcome FROM plays", folder).to_pandas()
+    sql = "SELECT DISTINCT record_id, touchdown, outcome FROM plays"
+    records = run_sql(sql, folder).to_pandas()
     assert sorted(credited.record_id) == sorted(records.record_id)
     rows = credited.merge(records).dropna(subset="epa")
     assert len(rows) > 0.95 * len(records)
@@ -228,10 +231,11 @@ def test_fourth_down_values_follow_the_field_and_match_what_happened(plays, sche
     downs = fourth_downs.late_downs(plays, situations)
     fourth_downs.train_decision_models(situations, downs, tmp_path)
     valued = fourth_downs.value_options(downs, tmp_path)
-    outcomes = expected_points.with_next_score(situations).select("game_id", "play_no", "next_score")
-    rows = valued.join(outcomes, ["game_id", "play_no"]).toPandas()
+    key = ["game_id", "play_no"]
+    outcomes = expected_points.with_next_score(situations).select(*key, "next_score")
+    rows = valued.join(outcomes, key).toPandas()
 
-    assert not rows.duplicated(["game_id", "play_no"]).any() and rows.points_lost.min() == 0
+    assert not rows.duplicated(key).any() and rows.points_lost.min() == 0
     assert (rows[(rows.yards_to_go >= 10) & (rows.yards_to_goal > 70)].best == "punt").mean() > 0.9
     assert (rows[(rows.yards_to_go == 1) & (rows.yards_to_goal < 50)].best == "go").mean() > 0.8
     for option, chosen in rows[rows.season == 2025].groupby("choice"):

@@ -157,7 +157,8 @@ def test_landing_shuffles_whole_records_once_and_not_by_game_alone(
     spark, tmp_path, event_log, configure
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    job = PlayLanding(spark, tmp_path / "job", frame(spark, [game("A", "B", game_id="g1")], SCHEDULES))
+    games = frame(spark, [game("A", "B", game_id="g1")], SCHEDULES)
+    job = PlayLanding(spark, tmp_path / "job", games)
     deliver(spark, tmp_path, play(1))
     job.catch_up(tmp_path)
     deliver(spark, tmp_path, play(1), play(2), play(2), play(5000))

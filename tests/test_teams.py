@@ -33,7 +33,8 @@ def results(games, game_types=("REG",)):
 def stored(spark, folder, games, leagues=None):
     """A data folder with these games, and teams named by single letters."""
     listed = [(team, league) for league, members in (leagues or {}).items() for team in members]
-    local_frame(spark, listed, "team string, league string").write.parquet(f"{folder}/teams.parquet")
+    teams = local_frame(spark, listed, "team string, league string")
+    teams.write.parquet(f"{folder}/teams.parquet")
     frame(spark, games, SCHEDULES).write.parquet(f"{folder}/schedules.parquet")
     return str(folder)
 

@@ -66,8 +66,9 @@ def _as_read_back(lines: DataFrame) -> DataFrame:
 def _balance(due: DataFrame, stored: DataFrame) -> DataFrame:
     """Per season and distinct record, how often it is due and how often it is stored."""
     stored = stored.withColumn("_season", export_season(F.substring_index("export_name", ".", 1)))
+    due = _as_read_back(due).withColumn("_season", F.col("season").cast("int"))
     sides = [
-        _as_read_back(due).withColumns({"_season": F.col("season").cast("int"), "_due": F.lit(True)}),
+        due.withColumn("_due", F.lit(True)),
         stored.drop("export_name", "export_columns").withColumn("_due", F.lit(False)),
     ]
     records = union_by_name(sides)

@@ -135,7 +135,9 @@ def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> Dat
 
     A pass and its target are both credited with the play. A play whose team is unknown has none.
     """
-    records = plays.select("record_id", "season", "week", *PLAY_KEY, "team", "player_id", "play_type")
+    records = plays.select(
+        "record_id", "season", "week", *PLAY_KEY, "team", "player_id", "play_type"
+    )
     credited = records.distinct().join(play_values(scored_situations), PLAY_KEY, "left")
     return credited.select(*records.columns, "expected_points", "epa")
 

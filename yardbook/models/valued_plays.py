@@ -7,7 +7,12 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from yardbook.models.expected_points import PLAY_KEY, play_situations, play_values, valued_situations
+from yardbook.models.expected_points import (
+    PLAY_KEY,
+    play_situations,
+    play_values,
+    valued_situations,
+)
 from yardbook.operators.scope import FULL_HISTORY, SeasonRange
 from yardbook.sources.frames import local_frame, union_by_name
 from yardbook.sources.schemas import PLAYS, with_declared_types, without_incomplete

@@ -100,7 +100,9 @@ def _combination(coefficients: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{c:.17e}D * {name}" for c, name in zip(coefficients, _BASIS)))
 
 
-def _take_steps(products: np.ndarray, goal: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+def _take_steps(
+    products: np.ndarray, goal: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
     """The steps of one pass, on coordinates in ``_BASIS``, and whether ``goal`` was reached."""
     size = STEPS_PER_PASS + 1
     recurrence = np.eye(size) + (np.eye(size, k=1) + np.eye(size, k=-1)) / 2

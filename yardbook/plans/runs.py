@@ -119,7 +119,7 @@ class ExportRun:
         return local_frame(self.folder.spark, rows, _STATUS_SCHEMA)
 
     def report(self) -> DataFrame:
-        """:meth:`status` with the stored size and the location of each export that this run wrote."""
+        """:meth:`status` with the size and location of each export that this run wrote."""
         status = self.status()
         sizes = self.folder.sizes().drop("season")
         sized = status.join(sizes, "export_name", "left")

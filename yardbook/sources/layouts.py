@@ -68,8 +68,9 @@ class FileFormat:
         uris = [(uri,) for uri in files.data_files(self.spark, folders)]
         inspect = partial(_inspect, is_csv=self.csv_types is not None)
         listed = local_frame(self.spark, uris, "uri string")
+        inspected = listed.mapInArrow(inspect, "uri string, layout string")
         groups = defaultdict(list)
-        for uri, layout in sorted(listed.mapInArrow(inspect, "uri string, layout string").collect()):
+        for uri, layout in sorted(inspected.collect()):
             groups[layout].append(unquote(uri))
         return dict(groups)
 

@@ -43,7 +43,8 @@ class Scoreboard(FeedJob):
         with staged(batch) as messages:
             quarantine_messages(self.quarantine, messages, F.when(~F.col("valid"), "invalid"), load)
             bucket = F.pmod(F.hash("game_id"), F.lit(self.buckets)).alias("bucket")
-            self.scores.merge(messages.where("valid").select(*_SCORE, bucket), latest_per_game, load)
+            scores = messages.where("valid").select(*_SCORE, bucket)
+            self.scores.merge(scores, latest_per_game, load)
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*_SCORE)

@@ -175,7 +175,8 @@ class OfficialStats:
         # The list is stored first: once an export is replaced, its differences cannot be found.
         changed = seasons_in(restated)
         self.restatements.replace(restated, changed)
-        others = join_lookup(self._stored_lines(new, changed), touched.distinct(), SEASON_KEY, "anti")
+        exported = self._stored_lines(new, changed)
+        others = join_lookup(exported, touched.distinct(), SEASON_KEY, "anti")
         with staged(others.unionByName(new)) as lines:
             written = self.folder.write(gather_seasons(lines), changed, "REG")
         for season in set(changed) - set(written):
