@@ -36,6 +36,7 @@ from yardbook.llm.words import Words
 from yardbook.sources.journal import Journal
 from yardbook.sources.tables import read_table
 
+_MIN_ODDS_RATIO = 4
 _SWEEPS = 40
 _LASSO = 1.0
 _RIDGE = 0.02
@@ -46,9 +47,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """Per text: term counts, pattern hits and, last, the binary logarithm of its word count."""
+    """Per text: term counts, pattern hits and, last, how many doublings it is over 128 words."""
     words = Words(texts)
-    length = np.log2(np.diff(words.offsets) + 1).astype(np.uint8)
+    length = np.log2(np.maximum(np.diff(words.offsets) / 128, 1)).astype(np.uint8)
     return np.column_stack([vocabulary.counts(words), pattern_hits(texts), length])
 
 
@@ -105,7 +106,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         sample.mapInArrow(_sum_terms, "term bigint, total bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
-        .where(share > (1 + base) / 2)
+        .where(share / (1 - share) > _MIN_ODDS_RATIO * base / (1 - base))
         .orderBy((F.col("total") * divergence).desc(), "term")
     )
     return np.array([row.term for row in ranked.take(max_terms)], np.int64)
@@ -134,7 +135,7 @@ def _fit_linear(features: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
     weights, bias = np.zeros(features.shape[1]), -2.0
     margins = np.full(len(targets), bias)
     holders = [np.flatnonzero(column) for column in features.T]
-    mean_length = features[:, -1].sum() / max(len(targets), 1)
+    lengths = features[:, -1].astype(float)
 
     def improve(value: float, rows, inputs, pull: float, bounds: tuple[float, float]) -> float:
         chances = _sigmoid(margins[rows])
@@ -148,14 +149,13 @@ def _fit_linear(features: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
         for column, rows in enumerate(holders[:-1]):
             inputs, pull = features[rows, column].astype(float), _LASSO + _RIDGE * weights[column]
             weights[column] = improve(weights[column], rows, inputs, pull, (0, np.inf))
-        lengths = features[:, -1] - mean_length
-        weights[-1] = improve(weights[-1], slice(None), lengths, weights[-1], (-0.25, 0))
+        weights[-1] = improve(weights[-1], slice(None), lengths, weights[-1], (-0.5, 0))
         bias = improve(bias, slice(None), 1.0, 0.1 * (bias + 2), (-np.inf, np.inf))
-    return weights, bias - weights[-1] * mean_length
+    return weights, bias
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """``text`` and ``target`` of at most ``size`` labelled ids, chosen by hash."""
+    """The distinct texts, each with its ``target``, of at most ``size`` ids chosen by hash."""
     chosen = (
         labels.select("doc_id", (F.col("toxic").cast("double") > 0).cast("double").alias("target"))
         .dropna()
@@ -166,7 +166,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> Data
     )
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     joined = texts.join(F.broadcast(settle(chosen)), "doc_id")
-    return settle(joined.groupBy("doc_id", "target").agg(F.min("text").alias("text")))
+    one_each = joined.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
+    return settle(one_each.groupBy("text").agg(F.max("target").alias("target")))
 
 
 def _text_sample(documents: DataFrame, size: int) -> DataFrame:
@@ -201,10 +202,12 @@ def train_toxicity_model(
     Labels with a null, or without a document, are ignored; of conflicting labels, toxic wins. Of
     documents that share a labelled id, the one with the least text takes the label.
     """
-    labelled = _labelled_sample(documents, labels, max_documents).select("text", "target")
+    labelled = _labelled_sample(documents, labels, max_documents)
     candidates = _telling_terms(labelled, max_terms)
     features, targets = _collect_features(labelled, Vocabulary(candidates))
-    voters = Voters(candidates[covering_terms(features[:, : len(candidates)], targets > 0)])
+    picked = covering_terms(features[:, : len(candidates)], targets > 0)
+    is_ambiguous = features[targets == 0][:, picked].any(axis=0)
+    voters = Voters(candidates[picked], candidates[picked][~is_ambiguous])
     label_model = _fit_votes(documents, labelled, voters)
 
     def posterior(texts: pa.Array) -> pa.Array:

@@ -82,39 +82,41 @@ def covering_terms(counts: np.ndarray, is_toxic: np.ndarray, min_gain: int = 4)
     """Greedily pick the columns of ``counts`` that explain the toxic rows and spare the others.
 
     A row needs explaining only so often, so the ordinary words of a much-copied toxic text are
-    passed over once its abusive ones have been picked.
+    passed over once its abusive ones have been picked. So are terms that merely repeat a picked
+    one, as the stems of a word do. A single use in a harmless text weighs little against a term.
     """
-    toxic = counts[is_toxic]
-    cost = 2 * counts[~is_toxic].sum(axis=0, dtype=np.int64)
+    toxic, harmless = counts[is_toxic], counts[~is_toxic]
+    cost = 2 * harmless.sum(axis=0, dtype=float) - 1.5 * (harmless > 0).sum(axis=0)
     unexplained = np.full((len(toxic), 1), MAX_TERM_COUNT, np.uint8)
     picked: list[int] = []
-    while len(picked) < counts.shape[1]:
-        gains = np.minimum(toxic, unexplained).sum(axis=0, dtype=np.int64) - cost
-        gains[picked] = 0
-        if gains.max() < min_gain:
-            break
+    while True:
+        gains = np.minimum(toxic, unexplained).sum(axis=0) - cost
+        if gains.max(initial=0) < min_gain:
+            return picked
         picked.append(int(gains.argmax()))
-        unexplained -= np.minimum(unexplained, toxic[:, picked[-1:]])
-    return picked
+        explained = toxic[:, picked[-1:]]
+        unexplained -= np.minimum(unexplained, explained)
+        cost[np.minimum(toxic, explained).sum(axis=0) >= 0.8 * toxic.sum(axis=0)] = np.inf
 
 
 class Voters:
     """The twenty voters: five word lists, five patterns and ten over the ``learned`` terms.
 
-    The learned terms are dealt into eight lexicons; two more voters ask for several of them.
+    The learned terms are dealt into eight lexicons. One more voter knows only the ``unambiguous``
+    ones, which no harmless example had, and another asks for two hits.
     """
 
     names = (
         *LEXICONS,
         *(f"learned_{number}" for number in range(LEARNED_LEXICONS)),
+        "unambiguous",
         "two_learned",
-        "three_learned",
         *PATTERNS,
     )
 
-    def __init__(self, learned: np.ndarray):
+    def __init__(self, learned: np.ndarray, unambiguous: np.ndarray):
         dealt = [learned[first::LEARNED_LEXICONS] for first in range(LEARNED_LEXICONS)]
-        lexicons = [*lexicon_terms(), *dealt]
+        lexicons = [*lexicon_terms(), *dealt, unambiguous]
         self.vocabulary = Vocabulary(np.unique(np.concatenate(lexicons)))
         members = [np.isin(self.vocabulary.terms, lexicon) for lexicon in lexicons]
         self._members = np.column_stack(members).astype(np.float32)
@@ -122,8 +124,8 @@ class Voters:
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each text, a bit per voter that fires, the first voter lowest."""
         hits = self.vocabulary.counts(Words(texts)) @ self._members
-        learned = hits[:, len(LEXICONS) :].sum(axis=1)
-        fired = np.column_stack([hits > 0, learned >= 2, learned >= 3, pattern_hits(texts)])
+        learned = hits[:, len(LEXICONS) : -1].sum(axis=1)
+        fired = np.column_stack([hits > 0, learned >= 2, pattern_hits(texts)])
         return pa.array(fired @ (1 << np.arange(len(self.names))))
 
     @classmethod
