@@ -12,7 +12,7 @@ from tests.support import dicts, frame, game, load, tuples
 from yardbook.sources.frames import local_frame
 from yardbook.sources.schemas import SCHEDULES
 from yardbook.teams.drives import query_drive_expected_points
-from yardbook.teams.elo import query_team_elo_history
+from yardbook.teams.elo import query_team_elo_history, team_elo_history
 from yardbook.teams.odds import query_playoff_odds
 from yardbook.teams.ratings import query_team_power_ratings
 from yardbook.teams.seeding import SCORED_STEPS, query_playoff_seeding
@@ -71,10 +71,16 @@ def test_elo_equals_a_replay_game_by_game(spark, tmp_path):
             expected[*when, team] = pytest.approx((ratings[team], ratings[team] + change), abs=1e-9)
             ratings[team] += change
 
-    history = tuples(query_team_elo_history(spark, stored(spark, tmp_path, games)))
+    whole = query_team_elo_history(spark, stored(spark, tmp_path, games))
+    history = tuples(whole)
     assert len(history) == len(expected)
     assert {row[:3]: row[3:] for row in history} == expected
 
+    earlier = whole.where("season = 2023 OR week < 4")
+    continued = tuples(team_elo_history(frame(spark, games, SCHEDULES), earlier))
+    last_weeks = {key: value for key, value in expected.items() if key[:2] >= (2024, 4)}
+    assert {row[:3]: row[3:] for row in continued} == last_weeks
+
 
 def plain_seeding(games_of, members, berths):
     """Seeds one league from each team's list of (opponent, margin)."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.games import win_share
+from yardbook.operators.ranking import keep_greatest
 from yardbook.sources.frames import local_frame, union_by_name
 from yardbook.sources.scratch import materialize
 from yardbook.sources.tables import read_table
@@ -24,23 +25,30 @@ RATING_SCALE = 400
 
 # Weeks played in one Spark plan before the ratings are written and the lineage is cut.
 _WEEKS_PER_SPAN = 10
+_CLOSING = "season int, week int, team string, rating_after double"
 
 
-def team_elo_history(schedules: DataFrame) -> DataFrame:
+def team_elo_history(schedules: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Every team's rating before and after each week in which it played, playoffs included.
 
     Ratings carry over between seasons, and all games of a week use the ratings from before it.
+    Given a stored ``earlier`` result, only the weeks after it are played and returned.
     """
+    earlier = local_frame(schedules.sparkSession, [], _CLOSING) if earlier is None else earlier
+    closing = keep_greatest(earlier, ["team"], ["season", "week"])
+    last = earlier.agg(F.max(F.array("season", "week"))).first()[0]
+    is_new = F.array("season", "week") > F.lit(last) if last else F.lit(True)
     games = materialize(
-        team_games(schedules.where(F.col("game_type").isin("REG", "POST")))
+        team_games(schedules.where(F.col("game_type").isin("REG", "POST") & is_new))
         .where(F.col("margin").isNotNull() & (F.col("team") != F.col("opponent")))
         .groupBy("season", "week", "team", "opponent")
         .agg(F.count("*").alias("games"), F.sum(win_share(F.col("margin"))).alias("earned"))
         .hint("rebalance", "season")
     )
-    ratings = games.select("team").distinct().withColumn("rating", F.lit(START_RATING))
-    schema = "season int, week int, team string, change double"
-    changes = [local_frame(schedules.sparkSession, [], schema)]
+    teams = games.select("team").distinct().join(closing, "team", "left")
+    ratings = teams.select("team", F.coalesce("rating_after", F.lit(START_RATING)).alias("rating"))
+    so_far = (F.col("rating_after") - START_RATING).alias("change")
+    changes = [closing.select("season", "week", "team", so_far)]
     for span in _spans(games):
         played = materialize(_play(ratings, games, span))
         ratings = played.select("team", "rating")
@@ -53,6 +61,7 @@ def team_elo_history(schedules: DataFrame) -> DataFrame:
         .where(F.col("change").isNotNull())
         .withColumn("rating_after", START_RATING + F.sum("change").over(history))
         .withColumn("rating_before", F.lag("rating_after", 1, START_RATING).over(history))
+        .where(is_new)
         .select("season", "week", "team", "rating_before", "rating_after")
     )
 
