@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also when some of their words were changed.
 
-Every item-sized window of every document is considered. A count of the word pairs that it shares
-with the benchmark rules most windows out, without loss. The others are hashed through the CGK
-embedding (:mod:`cgk`); a collision names an item, and the exact edit distance decides.
+Every item-sized window of every document is considered. Counts of its distinct words, and of the
+word pairs that it shares with the items of its size, rule most windows out without loss. The
+others are hashed through the CGK embedding (:mod:`cgk`); a collision names an item, and the exact
+edit distance decides.
 
 The benchmark travels to the tasks in blocks of bounded size, one pass over the corpus per block,
 so documents are never shuffled to be searched.
@@ -36,11 +37,17 @@ _MATCH_FIELDS = ("item_id", "start", "end", "distance")
 class _SizeClass(NamedTuple):
     hashes: WindowHashes
     max_edits: int
+    least_variety: int  # the fewest distinct words that a matching window can have
+    mark: int  # the bit that is set for the word pairs of its items
     keys: pd.Index
     key_offsets: np.ndarray
     items: np.ndarray
 
 
+def _variety(windows: np.ndarray) -> np.ndarray:
+    return 1 + np.count_nonzero(np.diff(np.sort(windows)), axis=1)
+
+
 def _closest_occurrence(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     """The least edit distance of ``item`` to a run of ``region``, and that run's first and end."""
     # A cell holds distance * unit + first, so that minima carry the run's first word along.
@@ -65,8 +72,7 @@ class _ItemIndex:
         self._lengths = np.diff(words.offsets)
         self._max_edits = (self._lengths * max_edit_share + 1e-9).astype(np.int64)
         self._pair_bits = len(self._words).bit_length() + 6
-        self._has_pair = np.zeros(1 << self._pair_bits, bool)
-        self._has_pair[self._pair_slots(self._words)] = True
+        self._pair_marks = np.zeros(1 << self._pair_bits, np.uint8)
 
         self._classes = []
         waiting = np.flatnonzero(self._lengths)
@@ -85,15 +91,19 @@ class _ItemIndex:
         windows = self._words[self._offsets[items, None] + np.arange(width)].astype(np.uint32) | 1
         slots, keys = pd.factorize(hashes.keys(windows).ravel())
         by_key = items.repeat(hashes.repetitions)[np.argsort(slots)]
-        return _SizeClass(hashes, max_edits, pd.Index(keys), offsets_of(np.bincount(slots)), by_key)
+        mark = 1 << len(self._classes) % 8
+        pairs = ranges(self._offsets[items], self._lengths[items] - 1)
+        self._pair_marks[self._pair_slots(self._words)[pairs]] |= mark
+        table = pd.Index(keys), offsets_of(np.bincount(slots)), by_key
+        return _SizeClass(hashes, max_edits, _variety(windows).min() - max_edits, mark, *table)
 
     def _collisions(self, words: np.ndarray, text_ends: np.ndarray) -> Iterator[np.ndarray]:
         """Colliding items and window starts, as ``item * len(words) + start``."""
         symbols = words.astype(np.uint32) | 1
-        pairs_before = offsets_of(self._has_pair[self._pair_slots(words)]).astype(np.int32)
         widest = max((size.hashes.width for size in self._classes), default=0)
-        pairs_before = np.append(pairs_before, pairs_before[-1].repeat(widest))
-        for hashes, max_edits, keys, key_offsets, items in self._classes:
+        marks = np.pad(self._pair_marks[self._pair_slots(words)], (1, widest))
+        for hashes, max_edits, least_variety, mark, keys, key_offsets, items in self._classes:
+            pairs_before = np.cumsum(marks & mark != 0, dtype=np.int32)
             # An edit spoils at most two of a window's word pairs.
             pairs, needed = hashes.width - 1, hashes.width - 1 - 2 * max_edits
             shared = pairs_before[pairs : pairs + len(words)] - pairs_before[: len(words)]
@@ -103,10 +113,11 @@ class _ItemIndex:
             for chosen in (starts[first : first + step] for first in range(0, len(starts), step)):
                 places = chosen[:, None] + np.arange(hashes.width)
                 windows = symbols.take(places, mode="clip") * (places < text_ends[chosen, None])
-                slots = keys.get_indexer(hashes.keys(windows).ravel())
+                varied = _variety(windows) >= least_variety
+                slots = keys.get_indexer(hashes.keys(windows[varied]).ravel())
                 hits = np.flatnonzero(slots >= 0)
                 firsts, ends = key_offsets[slots[hits]], key_offsets[slots[hits] + 1]
-                hit_starts = chosen[hits // hashes.repetitions].repeat(ends - firsts)
+                hit_starts = chosen[varied][hits // hashes.repetitions].repeat(ends - firsts)
                 yield pd.unique(items[ranges(firsts, ends - firsts)] * len(words) + hit_starts)
 
     def _regions(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
