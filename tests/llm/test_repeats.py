@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, load, tuples
+from yardbook.llm.anchors import cut_excerpts
 from yardbook.llm.batches import offsets_of, runs
 from yardbook.llm.collection_bwt import build_transform
 from yardbook.llm.repeats import query_repeated_substrings, remove_repeats
@@ -61,6 +62,7 @@ def test_odd_rows_and_matches_around_the_minimum_length(spark):
     # The second half of this passage begins the next text, which must not count as a match.
     passage = prose(rng, 100)[:260]
     texts += [passage, passage[:130], passage[130:], texts[len(ODD_TEXTS) + 4][-700:]]
+    texts += [f"{prose(rng, 50)}{unit * 3000}{prose(rng, 50)}" for unit in ("=", "=", "é-", "abc")]
     repeated = (7, prose(rng, 50))
     rows = [*enumerate(texts), repeated, repeated, (None, prose(rng, 60)), (None, prose(rng, 60))]
     assert_matches_brute_force(spark, rows, 200)
@@ -73,6 +75,10 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark):
     assert_matches_brute_force(spark, list(enumerate(texts)), 40, max_group=3)
 
 
+def test_a_long_run_of_one_character_yields_few_excerpts():
+    assert len(cut_excerpts(np.zeros(1_000_000, np.uint8), np.array([0, 1_000_000]), 200).key) == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 

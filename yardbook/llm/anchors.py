@@ -14,6 +14,7 @@ import numpy as np
 from yardbook.llm.batches import ranges
 
 _WINDOWS_PER_STEP = 1 << 15
+_MIN_ECHOES = 1000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -55,8 +56,25 @@ def _anchor_changes(data: np.ndarray, start: int, window: int) -> np.ndarray:
     return np.stack([firsts + start, anchors + start, hashes[anchors].view(np.int64)])
 
 
+def _echoes(data: np.ndarray, starts: np.ndarray, found: Excerpts, window: int) -> np.ndarray:
+    """Marks excerpts that equal the two before them, where periodic text has very many such."""
+    periods = found.windows[1:]
+    alike = (np.diff(found.key) == 0) & (np.diff(found.windows) == 0) & (np.diff(starts) == periods)
+    is_copy = np.zeros(len(starts), bool)
+    for period in np.flatnonzero(np.bincount(periods[alike]) >= _MIN_ECHOES):
+        rows = np.flatnonzero(alike & (periods == period)) + 1
+        breaks = np.flatnonzero(data[period:] != data[:-period])
+        before, after = np.searchsorted(breaks, [starts[rows] - period, starts[rows] + window - 1])
+        is_copy[rows] = before == after
+    return is_copy & np.roll(is_copy, 1)
+
+
 def cut_excerpts(data: np.ndarray, offsets: np.ndarray, window: int) -> Excerpts:
-    """The excerpts of the texts between ``offsets``. Every window is in exactly one of them."""
+    """The excerpts of the texts between ``offsets``.
+
+    Every window is in exactly one of them, except that a long series of identical excerpts, as in
+    a run of one character, is represented by its first two.
+    """
     if len(data) < window:
         return Excerpts(*np.zeros((5, 0), np.int64))
     steps = range(0, len(data) - window + 1, _WINDOWS_PER_STEP)
@@ -71,4 +89,6 @@ def cut_excerpts(data: np.ndarray, offsets: np.ndarray, window: int) -> Excerpts
     run, text = ranges(lowest, counts), np.repeat(texts, counts)
     first = np.maximum(firsts[run], offsets[text])
     end = np.minimum(ends[run], offsets[text + 1] - window + 1)
-    return Excerpts(text, first - offsets[text], end - first, anchors[run] - first, keys[run])
+    found = Excerpts(text, first - offsets[text], end - first, anchors[run] - first, keys[run])
+    needed = ~_echoes(data, first, found, window)
+    return Excerpts(*(column[needed] for column in found))

@@ -1,7 +1,7 @@
 """Column-wise construction of a string collection's Burrows-Wheeler transform and LCP array.
 
-Round by round, from the ends of the strings to their starts, every string adds one symbol, that
-is, one suffix. A round reads the partial arrays from a file front to back, merges the new rows
+Column by column, from the ends of the strings to their starts, every string adds one symbol, that
+is, one suffix. Each pass reads the partial arrays from a file front to back, merges the new rows
 in and writes the next file (Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction
 for very large collections of strings", 2016). The work grows with the square of the strings'
 length in symbols, so a symbol is eight bytes; common prefixes are still exact to the byte.
@@ -30,8 +30,8 @@ class Transform(NamedTuple):
     common_bytes: np.ndarray  # length of the prefix that it shares with the suffix above
 
 
-class _RoundFiles:
-    """Passes the partial arrays from round to round through files in ``folder``."""
+class _PassFiles:
+    """Hands the partial arrays from pass to pass through files in ``folder``."""
 
     def __init__(self, folder: str):
         self._file_system, self._folder = open_location(folder)
@@ -85,7 +85,7 @@ def _spread(old: np.ndarray, is_old: np.ndarray) -> np.ndarray:
 def build_transform(data: np.ndarray, offsets: np.ndarray, folder: str) -> Transform:
     """Transform the non-empty strings between the symbol ``offsets`` of the bytes ``data``.
 
-    ``folder`` is the URI of a folder for the files of the rounds. None of them is left behind.
+    ``folder`` is the URI of a folder for the files of the passes. None of them is left behind.
     """
     alphabet, text = np.unique(data.view(">u8").astype(np.uint64), return_inverse=True)
     alphabet, text = np.insert(alphabet, 0, 0), text + 1
@@ -94,7 +94,7 @@ def build_transform(data: np.ndarray, offsets: np.ndarray, folder: str) -> Trans
 
     # The empty suffixes, one per string, keep the first rows throughout.
     strings = len(offsets) - 1
-    files = _RoundFiles(folder)
+    files = _PassFiles(folder)
     files.write(text[offsets[1:] - 1], offsets[1:], np.zeros(strings))
     growing = np.arange(strings)
     while len(growing):

@@ -219,13 +219,13 @@ def remove_repeats(
     are binary because a range can end inside a character.
 
     A key with more than ``max_group`` distinct excerpts is split; the result is the same.
-    ``work_folder`` is an existing folder for the rounds' files, by default a new one under
+    ``work_folder`` is an existing folder for the transforms' files, by default a new one under
     ``spark.checkpoint.dir``.
     """
     if not 16 <= window <= 10_000:
         raise ValueError("window must be between 16 and 10,000 bytes")
     spark = documents.sparkSession
-    folder = qualified(spark, work_folder or scratch_folder(spark, "rounds"))
+    folder = qualified(spark, work_folder or scratch_folder(spark, "transforms"))
     texts = documents.select(row_key().alias("row"), F.col("text").cast("binary").alias("text"))
 
     def with_unique(found: DataFrame) -> DataFrame:
