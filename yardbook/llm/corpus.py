@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.session import setting
-from yardbook.sources.scratch import materialize
+from yardbook.sources.scratch import Snapshots
 
 FOLDS = 5
 
@@ -54,10 +54,13 @@ def hash_fraction(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage, free the shuffle files behind them and return a scan."""
+def settle(rows: DataFrame, replacing: Snapshots | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage, free the shuffle files behind them and return a scan.
+
+    If ``replacing`` is given, the table that was last written through it is removed as well.
+    """
     with setting(rows.sparkSession, _REMOVE_SHUFFLE_FILES, "true"):
-        return materialize(rows)
+        return (replacing or Snapshots(rows.sparkSession)).save(rows)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm import gru
-from yardbook.llm.batches import batch_function, flat_bytes, offsets_of, ranges
+from yardbook.llm.batches import batch_function, flat_bytes, ranges
 from yardbook.llm.corpus import hash_fraction, held_out, text_or_empty
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
@@ -38,9 +38,11 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     lengths = np.diff(offsets)
     counts = -(-lengths // WINDOW_BYTES)
-    windows = np.full(counts.sum() * WINDOW_BYTES, gru.PADDING, np.int16)
-    windows[ranges(offsets_of(counts)[:-1] * WINDOW_BYTES, lengths)] = data
-    return windows.reshape(-1, WINDOW_BYTES), np.repeat(np.arange(len(texts)), counts)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    remaining = lengths[owners] - ranges(np.zeros_like(counts), counts) * WINDOW_BYTES
+    windows = np.full((len(owners), WINDOW_BYTES), gru.PADDING, np.int16)
+    windows[np.arange(WINDOW_BYTES) < remaining[:, None]] = data
+    return windows, owners
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,8 @@ import pyarrow as pa
 from yardbook.llm.batches import mix, offsets_of, runs
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_BLOCK_BITS = 15
+_BLOCK = 1 << _BLOCK_BITS
 
 
 def is_alphanumeric(character: str) -> bool:
@@ -21,15 +22,21 @@ def is_visible(character: str) -> bool:
     return not character.isspace()
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``count`` - 1, modulo 2**64."""
-    powers = np.ones(count, np.uint64)
-    known = 1
-    while known < count:
-        more = powers[known : 2 * known]
-        np.multiply(powers[: len(more)], pow(base, known, 1 << 64), out=more)
-        known *= 2
-    return powers
+def _powers(step: int, count: int) -> np.ndarray:
+    """The base to the powers 0, ``step``, 2 * ``step`` and so on, modulo 2**64."""
+    factors = np.full(count, pow(_BASE, step, 1 << 64), np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
+def _letter_values(text: str, in_word: Callable[[str], bool]) -> np.ndarray:
+    """Per character, a random-looking number for its lower case, or 0 outside words."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+    present = np.flatnonzero(np.bincount(codes))
+    folded = [ord(c.lower()[0]) + 1 if in_word(c) else 0 for c in map(chr, present.tolist())]
+    values = np.empty(present[-1] + 1, np.uint64)
+    values[present] = mix(np.array(folded, np.uint64))
+    return values.take(codes)
 
 
 class Words:
@@ -41,21 +48,22 @@ class Words:
 
     def __init__(self, texts: pa.Array, in_word: Callable[[str], bool] = is_alphanumeric):
         strings = [text or "" for text in texts.to_pylist()]
-        codes = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), np.uint32)
-        codes = codes.astype(np.intp)
-        folded = np.bincount(codes).astype(np.uint64)
-        for code in np.flatnonzero(folded):
-            folded[code] = ord(chr(code).lower()[0]) + 1 if in_word(chr(code)) else 0
-        letters = mix(folded).take(codes)
+        joined = " ".join([*strings, ""])
+        blocks = range(0, len(joined), _BLOCK)
+        is_letter = np.empty(len(joined), bool)
+        self._sums = np.zeros(len(joined) + 1, np.uint64)
+        powers = _powers(1, _BLOCK)
+        for first, scale in zip(blocks, _powers(_BLOCK, len(blocks))):
+            values = _letter_values(joined[first : first + _BLOCK], in_word)
+            is_letter[first : first + _BLOCK] = values != 0
+            self._sums[first + 1 : first + 1 + _BLOCK] = values * powers[: len(values)] * scale
+        np.cumsum(self._sums, out=self._sums)
 
         self.text_starts = offsets_of([len(text) + 1 for text in strings])
-        self.starts, self.ends = runs(letters != 0)
+        self.starts, self.ends = runs(is_letter)
         self.offsets = np.searchsorted(self.starts, self.text_starts)
-
-        letters *= _powers(_BASE, len(letters))
-        self._sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(letters, out=self._sums[1:])
-        self._shifts = _powers(_INVERSE_BASE, len(letters))[self.starts]
+        self._shifts = _powers(-1, _BLOCK)[self.starts & (_BLOCK - 1)]
+        self._shifts *= _powers(-_BLOCK, len(blocks))[self.starts >> _BLOCK_BITS]
 
     def hashes(
         self, stem: int | None = None, chosen: np.ndarray | slice = slice(None)
