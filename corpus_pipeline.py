@@ -15,6 +15,7 @@ from yardbook.llm.jaccard_join import drop_near_duplicates
 from yardbook.llm.language import keep_identified, train_language_model
 from yardbook.llm.pieces import MODEL_FILE, PieceModel, encode_documents
 from yardbook.llm.secret_scan import calibrate_scanner, redact_documents
+from yardbook.sources.scratch import Snapshots
 from yardbook.sources.tables import read_table
 
 
@@ -54,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, through Parquet tables under ``spark.checkpoint.dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, tables = read_table(spark, sf_dir, "documents"), Snapshots(spark)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle(stage(spark, docs, sf_dir), replacing=tables)
     return docs
