@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,11 @@ from yardbook.operators.components import connected_components, lowest_reachable
 from yardbook.operators.joins import join_lookup
 from yardbook.sources.tables import read_table
 
+# A longer set takes the room of several nodes in a block.
 _SHINGLES_PER_NODE = 512
+# A node travels once per block of its cell, so beyond this many blocks they grow, by this factor
+# at most, before there are more of them.
+_BLOCK_GROWTH = 8
 _SHINGLES_PER_PRODUCT = 2048
 _SIGNED = "row struct<doc_id: long, text_hash: long>, node binary, size long, signature binary"
 
@@ -66,35 +70,32 @@ def _sign(batches: Batches, n: int, forest: Forest) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _overlaps(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The exact sizes of the intersections of the sets ``a`` with the sets ``b``."""
-    involved = np.flatnonzero(np.bincount(np.concatenate([a, b])))
-    owners = np.repeat(np.arange(len(involved)), [len(sets[i]) for i in involved])
-    shingles = pd.factorize(np.concatenate([sets[i] for i in involved]))[0]
+def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
+    """The exact sizes of the intersections of the left with the right sets, as matrix products."""
+    owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+    shingles = pd.factorize(np.concatenate(sets))[0]
     is_shared = np.bincount(shingles) > 1
     owners, columns = owners[is_shared[shingles]], shingles[is_shared[shingles]]
     columns, width = np.cumsum(is_shared)[columns] - 1, int(is_shared.sum())
-    a, b = np.searchsorted(involved, a), np.searchsorted(involved, b)
-    overlaps = np.zeros(len(a))
+    overlaps = np.zeros((len(sets[left]), len(sets[right])))
     for first in range(0, width, _SHINGLES_PER_PRODUCT):
-        holds = np.zeros((len(involved), min(width - first, _SHINGLES_PER_PRODUCT)), np.float32)
+        holds = np.zeros((len(sets), min(width - first, _SHINGLES_PER_PRODUCT)), np.float32)
         inside = (first <= columns) & (columns < first + _SHINGLES_PER_PRODUCT)
         holds[owners[inside], columns[inside] - first] = 1
-        overlaps += (holds @ holds.T)[a, b]
+        overlaps += holds[left] @ holds[right].T
     return overlaps
 
 
-def _tile_links(
+def _similar_pairs(
     sets: list[np.ndarray],
     signatures: np.ndarray,
-    sides: np.ndarray,
     trees: np.ndarray,
+    left: slice,
+    right: slice,
     forest: Forest,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The similar pairs of one tile. Side 0 is paired with itself, side 1 with side 2."""
+    """The verified links between a left and a later right set that are this cell's to count."""
     sizes = np.array([len(members) for members in sets])
-    left = slice(0, int(np.searchsorted(sides, 2)))
-    right = slice(left.stop if sides[0] else 0, len(sets))
     smaller = np.minimum.outer(sizes[left], sizes[right])
     allowed = smaller / np.maximum.outer(sizes[left], sizes[right]) >= forest.threshold
     allowed &= np.less.outer(np.arange(left.stop), np.arange(right.start, right.stop))
@@ -106,25 +107,46 @@ def _tile_links(
         a, b = a[owned], b[owned]
     if not len(a):
         return a, b
-    common = _overlaps(sets, a, b)
+    common = _overlaps(sets, left, right)[a, b - right.start]
     similar = common / (sizes[a] + sizes[b] - common) >= forest.threshold
     return a[similar], b[similar]
 
 
-def _join_tiles(batches: Batches, n: int, forest: Forest) -> Batches:
+def _patches(tiles: pa.RecordBatch, max_side: int) -> Iterator[tuple[np.ndarray, slice, slice]]:
+    """Cover whole tiles with patches: their rows, and which of those are left and right.
+
+    In a tile, side 0 is paired with itself and side 1 with side 2.
+    """
+
+    def cut(first: int, end: int) -> list[np.ndarray]:
+        return [np.arange(low, min(low + max_side, end)) for low in range(first, end, max_side)]
+
+    numbers, sides = tiles["tile"].dictionary_encode().indices.to_numpy(), tiles["side"].to_numpy()
+    for first, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
+        if sides[first] == 0:
+            pairs = combinations_with_replacement(cut(first, end), 2)
+        else:
+            middle = first + np.searchsorted(sides[first:end], 2)
+            pairs = product(cut(first, middle), cut(middle, end))
+        for left, right in pairs:
+            rows = left if left is right else np.concatenate([left, right])
+            yield rows, slice(0, len(left)), slice(len(rows) - len(right), len(rows))
+
+
+def _join_tiles(batches: Batches, n: int, forest: Forest, max_side: int) -> Batches:
     for tiles in whole_groups(sliced(batches, "text", 1 << 21), "tile"):
         sets = _shingle_sets(tiles["text"], n)
         signatures = flat_bytes(tiles["signature"])[0].view(np.uint16)
         signatures = signatures.reshape(-1, forest.trees, forest.depth)
-        sides, trees, copies = (tiles[name].to_numpy() for name in ("side", "trees", "copies"))
-        numbers = tiles["tile"].dictionary_encode().indices.to_numpy()
-        links, roots = np.zeros(len(sets), np.int64), np.arange(len(sets))
-        for first, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
-            tile = slice(first, end)
-            a, b = _tile_links(sets[tile], signatures[tile], sides[tile], trees[tile], forest)
-            np.add.at(links[tile], a, copies[tile][b])
-            np.add.at(links[tile], b, copies[tile][a])
-            roots[tile] = first + lowest_reachable(a, b, end - first)
+        trees, copies = tiles["trees"].to_numpy(), tiles["copies"].to_numpy()
+        links, edges = np.zeros(len(sets), np.int64), [np.zeros((2, 0), np.int64)]
+        for rows, left, right in _patches(tiles, max_side):
+            own_sets = [sets[row] for row in rows]
+            a, b = _similar_pairs(own_sets, signatures[rows], trees[rows], left, right, forest)
+            np.add.at(links, rows[a], copies[rows[b]])
+            np.add.at(links, rows[b], copies[rows[a]])
+            edges.append(np.stack([rows, rows[lowest_reachable(a, b, len(rows))]]))
+        roots = lowest_reachable(*np.hstack(edges), len(sets))
         found = {"node": tiles["node"], "root": tiles["node"].take(roots), "links": links}
         yield pa.record_batch(found).filter(pa.array(links > 0))
 
@@ -146,7 +168,9 @@ def _cells(nodes: DataFrame, forest: Forest) -> DataFrame:
 def _tiles(cells: DataFrame, nodes: DataFrame, texts: DataFrame, block_nodes: int) -> DataFrame:
     """Deal each cell into blocks, and send every node with its text to the tiles of its block."""
     weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_NODE), F.lit(max(1, block_nodes // 4)))
-    sizes = cells.groupBy("leader").agg(F.ceil(F.sum(weight) / block_nodes).alias("blocks"))
+    small_blocks = F.sum(weight) / block_nodes
+    blocks = F.greatest(F.least(small_blocks, F.lit(_BLOCK_GROWTH)), small_blocks / _BLOCK_GROWTH)
+    sizes = cells.groupBy("leader").agg(F.ceil(blocks).alias("blocks"))
     seats = (
         join_lookup(cells, sizes, ["leader"], "inner")
         .groupBy("node")
@@ -182,11 +206,8 @@ def _classify(
         .agg(F.count("*").alias("copies"), F.min(precedence)["row"].alias("row"))
     )
     tiles = _tiles(settle(_cells(nodes, forest)), nodes, texts, block_nodes)
-    found = settle(
-        tiles.mapInArrow(
-            partial(_join_tiles, n=n, forest=forest), "node binary, root binary, links bigint"
-        )
-    )
+    join_tiles = partial(_join_tiles, n=n, forest=forest, max_side=block_nodes)
+    found = settle(tiles.mapInArrow(join_tiles, "node binary, root binary, links bigint"))
     components = connected_components(found.select(F.hex("node"), F.hex("root")).toDF("a", "b"))
     components = components.select(F.unhex("node").alias("node"), "component")
     linked = settle(
@@ -211,7 +232,7 @@ def jaccard_classes(
     exactly. A class is what chains of links connect, and is named after its lowest non-null id.
     A null or blank text has no links and is a class of its own.
 
-    ``block_nodes`` bounds the work of one tile and does not limit the partners of a document.
+    ``block_nodes`` bounds what a task holds at once. It does not limit a document's partners.
     """
     members, classes = _classify(documents, n, forest, block_nodes)
     return members.join(classes, "node", "left").select(
