@@ -77,6 +77,15 @@ def test_odd_rows(spark):
     assert (kept.columns, kept.count()) == (table.columns, len(rows) - 3)
 
 
+def test_a_very_long_item_is_matched_as_a_whole(spark):
+    rng = random.Random(3)
+    item = words(rng, 5000)
+    texts = [" ".join(words(rng, 50 + edits, "xyz") + item[edits:]) for edits in (1000, 1001)]
+    tables = documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(item))])
+    found = find_contamination(*tables).selectExpr("doc_id", "inline(matches)")
+    assert tuples(found, "doc_id", "item_id", "distance") == [(0, 7, 1000)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "word")])).count() == 0
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1

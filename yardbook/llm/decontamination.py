@@ -30,6 +30,9 @@ from yardbook.sources.tables import read_table
 
 # Items whose lengths differ by less than this factor share their windows.
 _SIZE_STEP = 1.25
+# A longer item is indexed as several equal parts. One of them has at most its share of the edits,
+# and a collision of any part has the whole item verified.
+_MAX_WINDOW = 96
 _WALKS_PER_STEP = 1 << 16
 _MATCH_FIELDS = ("item_id", "start", "end", "distance")
 
@@ -41,7 +44,7 @@ class _SizeClass(NamedTuple):
     mark: int  # the bit that is set for the word pairs of its items
     keys: pd.Index
     key_offsets: np.ndarray
-    items: np.ndarray
+    parts: np.ndarray
 
 
 def _variety(windows: np.ndarray) -> np.ndarray:
@@ -74,35 +77,41 @@ class _ItemIndex:
         self._pair_bits = len(self._words).bit_length() + 6
         self._pair_marks = np.zeros(1 << self._pair_bits, np.uint8)
 
+        counts = -(-self._lengths // _MAX_WINDOW)
+        self._part_items = np.repeat(np.arange(len(counts)), counts)
+        shares = np.stack([self._lengths, self._max_edits]) // np.maximum(counts, 1)
+        widths, edits = shares[:, self._part_items]
+        self._part_leads = ranges(np.zeros_like(counts), counts) * widths
+
         self._classes = []
-        waiting = np.flatnonzero(self._lengths)
+        waiting = np.arange(len(widths))
         while len(waiting):
-            width = int(self._lengths[waiting].min())
-            fits = self._lengths[waiting] <= width * _SIZE_STEP
-            self._classes.append(self._size_class(waiting[fits], width, target_recall))
-            waiting = waiting[~fits]
+            width = int(widths[waiting].min())
+            parts = waiting[widths[waiting] <= width * _SIZE_STEP]
+            hashes = calibrated_hashes(width, int(edits[parts].max()), target_recall)
+            self._classes.append(self._size_class(parts, hashes, int(edits[parts].max())))
+            waiting = np.setdiff1d(waiting, parts)
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         return (ngram_hashes(words, 2) >> (64 - self._pair_bits)).view(np.int64)
 
-    def _size_class(self, items: np.ndarray, width: int, target_recall: float) -> _SizeClass:
-        max_edits = int(self._max_edits[items].max())
-        hashes = calibrated_hashes(width, max_edits, target_recall)
-        windows = self._words[self._offsets[items, None] + np.arange(width)].astype(np.uint32) | 1
+    def _size_class(self, parts: np.ndarray, hashes: WindowHashes, max_edits: int) -> _SizeClass:
+        firsts = self._offsets[self._part_items[parts]] + self._part_leads[parts]
+        places = firsts[:, None] + np.arange(hashes.width)
+        windows = self._words[places].astype(np.uint32) | 1
         slots, keys = pd.factorize(hashes.keys(windows).ravel())
-        by_key = items.repeat(hashes.repetitions)[np.argsort(slots)]
+        by_key = parts.repeat(hashes.repetitions)[np.argsort(slots)]
         mark = 1 << len(self._classes) % 8
-        pairs = ranges(self._offsets[items], self._lengths[items] - 1)
-        self._pair_marks[self._pair_slots(self._words)[pairs]] |= mark
+        self._pair_marks[self._pair_slots(self._words)[places[:, :-1]]] |= mark
         table = pd.Index(keys), offsets_of(np.bincount(slots)), by_key
         return _SizeClass(hashes, max_edits, _variety(windows).min() - max_edits, mark, *table)
 
     def _collisions(self, words: np.ndarray, text_ends: np.ndarray) -> Iterator[np.ndarray]:
-        """Colliding items and window starts, as ``item * len(words) + start``."""
+        """Colliding parts and window starts, as ``part * len(words) + start``."""
         symbols = words.astype(np.uint32) | 1
         widest = max((size.hashes.width for size in self._classes), default=0)
         marks = np.pad(self._pair_marks[self._pair_slots(words)], (1, widest))
-        for hashes, max_edits, least_variety, mark, keys, key_offsets, items in self._classes:
+        for hashes, max_edits, least_variety, mark, keys, key_offsets, parts in self._classes:
             pairs_before = np.cumsum(marks & mark != 0, dtype=np.int32)
             # An edit spoils at most two of a window's word pairs.
             pairs, needed = hashes.width - 1, hashes.width - 1 - 2 * max_edits
@@ -118,14 +127,16 @@ class _ItemIndex:
                 hits = np.flatnonzero(slots >= 0)
                 firsts, ends = key_offsets[slots[hits]], key_offsets[slots[hits] + 1]
                 hit_starts = chosen[varied][hits // hashes.repetitions].repeat(ends - firsts)
-                yield pd.unique(items[ranges(firsts, ends - firsts)] * len(words) + hit_starts)
+                yield pd.unique(parts[ranges(firsts, ends - firsts)] * len(words) + hit_starts)
 
     def _regions(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, first word and end of each stretch around colliding windows."""
         owners = words.owners()
         found = [np.zeros(0, np.int64), *self._collisions(hashes, words.offsets[owners + 1])]
-        items, starts = np.divmod(np.sort(np.concatenate(found)), max(len(hashes), 1))
-        texts, slack = owners[starts], self._max_edits[items]
+        parts, starts = np.divmod(np.concatenate(found), max(len(hashes), 1))
+        hits = np.stack([starts - self._part_leads[parts], owners[starts], self._part_items[parts]])
+        starts, texts, items = hits[:, np.lexsort(hits)]
+        slack = self._max_edits[items]
         firsts = np.maximum(starts - 2 * slack, words.offsets[texts])
         ends = np.minimum(starts + self._lengths[items] + 2 * slack, words.offsets[texts + 1])
         opens = np.ones(len(items), bool)
