@@ -28,6 +28,9 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
     An outer or anti join from the batch would have to shuffle the whole table, because the side
     it keeps cannot be broadcast. This step can, whenever the batch is small enough. Only its
-    distinct keys take part, so a key that fills the batch costs no task more than any other.
+    distinct keys take part, so a key that fills the batch costs no task more than any other. They
+    are packed unlike those of :func:`join_lookup`, so no later step inherits this partitioning.
     """
-    return join_lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    packed = F.struct(F.struct(*keys).alias("keys"))
+    wanted = batch.select(*keys).distinct().select(packed.alias("_wanted"))
+    return stored.join(wanted, packed == F.col("_wanted"), "left_semi")
