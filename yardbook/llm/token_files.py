@@ -28,7 +28,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +50,7 @@ _HEADER = "<4s4I"
 _SECTION_TYPES = ("<i8", "<u4", "u1", "<u8", "<u4", "<u4", "<u4")
 _MANIFEST = "manifest"
 _SHARD = "file string, n_documents bigint, n_ids bigint"
-_BYTES_PER_LOOKUP = 1 << 23
+_BYTES_PER_LOOKUP = 1 << 22
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -78,12 +78,19 @@ def read_frames(stream: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, simple
         yield pa.array(doc_ids, mask=has_doc_id == 0), lengths, simple8b.Packed(*packed)
 
 
-def _write_shard(batches: Batches, folder: str, definition: str, end_id: int) -> Batches:
+def _workers_encoder(tokenizer: Broadcast) -> TextEncoder:
+    """A broadcast outlives a task, so the encoder kept in it remembers words across shards."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
+
+
+def _write_shard(batches: Batches, folder: str, tokenizer: Broadcast, end_id: int) -> Batches:
     """Write a partition under a name of this attempt's own, and rename it once it is whole."""
     first_batch = next(batches, None)
     if first_batch is None:
         return
-    encoder = TextEncoder(definition)
+    encoder = _workers_encoder(tokenizer)
     file_system, path = files.open_location(folder)
     name = f"shard-{TaskContext.get().partitionId():06d}.s8b"
     unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
@@ -123,7 +130,7 @@ def write_token_files(
     folder: str,
     tokenizer_path: str,
     end_id: int = END_ID,
-    shard_bytes: int = 256 << 20,
+    shard_bytes: int = 32 << 20,
 ) -> None:
     """Encode every whole text, append ``end_id`` and write the ids to a new or empty ``folder``.
 
@@ -140,12 +147,10 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = max(-(-total_bytes // shard_bytes), spark.sparkContext.defaultParallelism)
-    write = partial(
-        _write_shard,
-        folder=files.qualified(spark, folder),
-        definition=Path(tokenizer_path).read_text(encoding="utf-8"),
-        end_id=end_id,
-    )
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    uri = files.qualified(spark, folder)
+    write = partial(_write_shard, folder=uri, tokenizer=tokenizer, end_id=end_id)
     shards = sorted(
         texts.withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(partitions, "doc_id", "tie")
@@ -153,6 +158,7 @@ def write_token_files(
         .mapInArrow(write, _SHARD)
         .collect()
     )
+    tokenizer.destroy()
     starts = accumulate((shard.n_ids for shard in shards), initial=0)
     manifest = [(*shard, start) for shard, start in zip(shards, starts)]
     manifest = local_frame(spark, manifest, f"{_SHARD}, start bigint")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from yardbook.llm.batches import list_array, slices
 
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 
 _IDS = pa.list_(pa.uint32())
 _PROBE = "It's  a probe,\n\twith 12 kinds of\r\nspace . é ́x\x0b\x0cend "
@@ -32,9 +33,6 @@ class TextEncoder:
         whole, apart = (self._ask(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = whole == apart and all(t.content.split() == [t.content] for t in added)
-        self._forget()
-
-    def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def _ask(self, texts: pa.Array) -> pa.Array:
@@ -48,12 +46,17 @@ class TextEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words."""
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ask(self._words[known:])])
-        return self._ids.take(numbered.indices[known:])
+            # The words that came first tend to be the frequent ones.
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        asked_as = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._ask(words.take(new))])
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of ids of each text. A null text has none."""
