@@ -69,6 +69,8 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
     encoder = tokenizing.TextEncoder(tokenizer.to_str())
     parts = [*"aAsΣİ1'.! \t\n\r\x0b\x0c\x1c\x85\xa0́ ", "'ll", "<|endoftext|>"]
+    parts += ["<|ENDOFTEXT|>", " É", "ß?", ", "]
+    assert encoder.by_word == (name == TOKENIZER_FILE)
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(200)]
         expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]

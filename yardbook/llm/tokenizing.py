@@ -9,19 +9,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from yardbook.llm.batches import list_array, slices
+from yardbook.llm.batches import binary_array, flat_bytes, list_array, slices
 
 MAX_REMEMBERED_BYTES = 48 << 20
 
 _IDS = pa.list_(pa.uint32())
-_PROBE = "It's  a probe,\n\twith 12 kinds of\r\nspace . é ́x\x0b\x0cend "
+_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$"
+_PROBE = "It's  a Probe,\n\twith 12 kinds of\r\nspace . é ́x\x0b\x0cend "
 
 
 class TextEncoder:
     """Encodes batches of texts, without special tokens, by a tokenizer's JSON definition.
 
-    If the tokenizer splits at white space and drops it, a text's ids are those of its words in a
-    row, and the ids of words are remembered. Any other tokenizer is given whole texts.
+    If the tokenizer lower-cases, drops white space and splits punctuation from letters, a text's
+    ids are those of its words in a row, and the ids of words are remembered. Any other tokenizer
+    is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -30,10 +33,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, apart = (self._ask(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = whole == apart and all(t.content.split() == [t.content] for t in added)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        probe, added = pa.array([_PROBE]), self._tokenizer.get_added_tokens_decoder().values()
+        agrees = self._encode_by_word(probe).equals(self._ask(probe))
+        self.by_word = agrees and all(t.content.split() == [t.content] for t in added)
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], _IDS)]
@@ -58,12 +61,24 @@ class TextEncoder:
         self._ids = pa.concat_arrays([self._ids, self._ask(words.take(new))])
         return self._ids.take(places)
 
+    def _encode_spellings(self, spellings: pa.Array) -> pa.Array:
+        """Like :meth:`_look_up`, but "Word," and "word." share the work for "word"."""
+        is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
+        data, offsets = flat_bytes(pc.if_else(is_plain, pc.ascii_lower(spellings), spellings))
+        heads = pc.if_else(is_plain, pc.ascii_rtrim(spellings, _PUNCTUATION), spellings)
+        cuts = offsets.repeat(2)[:-1]
+        cuts[1::2] += pc.binary_length(heads).to_numpy()
+        halves = binary_array(data, cuts).cast(pa.string()).dictionary_encode()
+        ids = self._look_up(halves.dictionary).take(halves.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[::2])
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts)
+        spellings = split.values.dictionary_encode()
+        ids = self._encode_spellings(spellings.dictionary).take(spellings.indices)
+        return list_array(ids.values, ids.offsets.take(split.offsets).to_numpy())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of ids of each text. A null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self._by_word:
-            return self._ask(texts)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return list_array(ids.values, ids.offsets.take(split.offsets).to_numpy())
+        return self._encode_by_word(texts) if self.by_word else self._ask(texts)
