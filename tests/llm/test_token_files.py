@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, load, tuples
-from yardbook.llm import simple8b, tokenizing
+from yardbook.llm import simple8b, token_files, tokenizing
 from yardbook.llm.corpus import tokenizer_file
 from yardbook.llm.token_files import (
     TOKENIZER_FILE,
@@ -98,6 +99,20 @@ def test_files_hold_odd_rows_in_id_order(spark, tmp_path, encode):
         write_token_files(documents(spark, rows), str(folder), tokenizer_file(TOKENIZER_FILE))
 
 
+def test_a_task_lost_while_writing_leaves_no_trace_in_the_corpus(spark, tmp_path, monkeypatch):
+    def lost_on_first_attempt(*frame, write=token_files._write_frame):
+        write(*frame)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(token_files, "_write_frame", lost_on_first_attempt)
+    table = documents(spark, enumerate("abc"))
+    write_token_files(table, str(tmp_path), tokenizer_file(TOKENIZER_FILE))
+    assert any(tmp_path.glob(".shard-*"))
+    places = tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start")
+    assert places == [(0, 0), (1, 2), (2, 4)]
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(TOKENIZER_FILE))
     assert read_token_files(spark, str(tmp_path)).count() == 0
