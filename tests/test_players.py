@@ -1,6 +1,7 @@
 """Player reports whose results SQL cannot state exactly."""
 
 from collections import Counter, defaultdict
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -91,6 +92,10 @@ def test_team_target_share_and_points_added_of_a_traded_player(spark):
 def test_exported_catalogue_adds_up_across_levels_and_to_the_points_added(spark):
     folder = data_dir("sf0.001")
     lines = query_full_stat_catalogue(spark, folder)
+    sql = (resources.files("yardbook.players") / "catalogue_counts.sql").read_text()
+    counts = run_sql(sql, folder)
+    assert_same_rows(lines.select(counts.column_names), counts)
+
     sums = [name for name, kind in lines.dtypes if kind == "bigint" or name.endswith("_epa")]
     seasons = lines.where("week IS NULL").select("season", "player_id", *sums)
     weeks = lines.where("week IS NOT NULL").groupBy("season", "player_id")
