@@ -67,5 +67,16 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, options):
     assert [row[-2:] for row in turns] == long and len({row[1] for row in turns}) > 2
 
 
+def test_only_a_conversation_that_lies_in_one_row_is_marked_whole(spark):
+    numbers = {1: (0, 1), 2: (0, 4), 3: (-1, 0), 4: (0, None), 5: (4, 8), 6: (0, 1, 2), None: (0,)}
+    turn = ("assistant", "ok")
+    rows = [(conv_id, number, *turn) for conv_id, own in numbers.items() for number in own]
+    dialogues = format_conversations(conversations(spark, rows), block_turns=4, max_characters=24)
+
+    assert tuples(dialogues.where("whole"), "conv_id") == [(1,), (None,)]
+    found = [row[:-1] for row in tuples(digest_dialogues(dialogues))]
+    assert found == [digest(conv_id, [turn] * len(own)) for conv_id, own in numbers.items()]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert digest_dialogues(format_conversations(conversations(spark, []))).collect() == []

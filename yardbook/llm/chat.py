@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from yardbook.llm.corpus import text_or_empty
 _CHARACTERS_PER_BATCH = 1 << 21
 _PLACE = {"conv_id": pa.int64(), "block": pa.int64(), "part": pa.int64()}
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_DIALOGUES = pa.schema(_PLACE | {"text": pa.string(), "loss_spans": _SPANS})
+_DIALOGUES = pa.schema(_PLACE | {"whole": pa.bool_(), "text": pa.string(), "loss_spans": _SPANS})
 _TURNS = pa.schema(_PLACE | {"position": pa.int64(), "role": pa.string(), "text": pa.string()})
 _DIGESTS = pa.schema(
     {
@@ -32,6 +32,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PARTS_OR_DIGESTS = pa.unify_schemas([_DIALOGUES, _DIGESTS])
 
 
 def _map_rows(rows: DataFrame, transform, schema: pa.Schema) -> DataFrame:
@@ -41,7 +42,7 @@ def _map_rows(rows: DataFrame, transform, schema: pa.Schema) -> DataFrame:
         waiting, size = [], 0
         for row in transform(row for part in sliced(batches, "text") for row in part.to_pylist()):
             waiting.append(row)
-            size += len(row.get("text", "")) + 200
+            size += len(row.get("text") or "") + 200
             if size >= _CHARACTERS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(waiting, schema)
                 waiting, size = [], 0
@@ -50,24 +51,30 @@ def _map_rows(rows: DataFrame, transform, schema: pa.Schema) -> DataFrame:
     return rows.mapInArrow(apply, from_arrow_schema(schema))
 
 
-def _parts(rows: Iterable[dict], max_characters: int) -> Iterator[list[Turn]]:
+def _parts(rows: Iterable[dict], max_characters: int) -> Iterator[tuple[list[Turn], bool]]:
+    """The turns of each part of a block, and whether it is the last part."""
     turns, size = [], 0
     for row in rows:
         length = len(row["role"]) + len(row["text"]) + 1
         if turns and size + length > max_characters:
-            yield turns
+            yield turns, False
             turns, size = [], 0
         turns.append(Turn(row["role"], row["text"]))
         size += length
-    yield turns
+    if turns:
+        yield turns, True
 
 
 def _render_blocks(rows: Iterable[dict], max_characters: int) -> Iterator[dict]:
     for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
-        for part, turns in enumerate(_parts(own, max_characters)):
+        first = next(own)
+        is_notice = first["role"] is None
+        parts = _parts(own if is_notice else chain([first], own), max_characters)
+        for part, (turns, is_last) in enumerate(parts):
             text, parsed = render(turns)
             spans = [(start, end) for turn, start, end in parsed if turn.role == ASSISTANT]
-            yield dict(conv_id=conv_id, block=block, part=part, text=text, loss_spans=spans)
+            whole = block == part == 0 and is_last and not is_notice
+            yield dict(zip(_DIALOGUES.names, (conv_id, block, part, whole, text, spans)))
 
 
 def format_conversations(
@@ -75,11 +82,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as dialogues.
 
-    Returns ``conv_id``, ``block``, ``part``, the dialogue's ``text`` and its ``loss_spans``: the
-    code point ranges of the assistant's texts. An ordinary conversation is one row. A long one
-    continues in further rows, in the order of ``block`` (null last) and ``part``: every
-    ``block_turns`` turn numbers are a block, which any task can take, and a block is cut between
-    turns after ``max_characters``. No turn is dropped or shortened.
+    Returns ``conv_id``, ``block``, ``part``, ``whole``, the dialogue's ``text`` and its
+    ``loss_spans``: the code point ranges of the assistant's texts. An ordinary conversation is one
+    row, in block 0, and is marked as ``whole``. A long one continues in further rows, in the order
+    of ``block`` (null last) and ``part``: every ``block_turns`` turn numbers are a block, which any
+    task can take, and a block is cut between turns after ``max_characters``. No turn is dropped or
+    shortened.
 
     Turns are ordered by ``turn`` (null last), then role and text. Repeated rows are all kept. A
     null role or text is empty, and the rows with a null ``conv_id`` form one conversation.
@@ -91,7 +99,13 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
+    # A notice has no turn or role. It sorts first in block 0 and says that there are other blocks.
+    split = rows.where(~F.col("block").eqNullSafe(0)).select("conv_id").distinct()
+    ordered = (
+        rows.unionByName(split.withColumn("block", F.lit(0)), allowMissingColumns=True)
+        .repartition("conv_id", "block")
+        .sortWithinPartitions(*rows.columns)
+    )
     return _map_rows(ordered, partial(_render_blocks, max_characters=max_characters), _DIALOGUES)
 
 
@@ -106,32 +120,42 @@ def read_turns(dialogues: DataFrame) -> DataFrame:
     return _map_rows(dialogues.select(*_PLACE, "text"), _parse_dialogues, _TURNS)
 
 
-def _digest(rows: Iterable[dict]) -> Iterator[dict]:
-    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            formatted_chars += len(part["text"])
-            for (role, text), _, _ in parse(part["text"]):
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in part["loss_spans"]:
-                learned = unescape(part["text"][span["start"] : span["end"]])
-                loss.update(learned.encode())
-                loss_chars += len(learned)
-        values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-        yield dict(zip(_DIGESTS.names, values))
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for (role, text), _, _ in parse(part["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            learned = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(learned.encode())
+            loss_chars += len(learned)
+    values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(_DIGESTS.names, values))
+
+
+def _digest_whole(rows: Iterable[dict]) -> Iterator[dict]:
+    for row in rows:
+        yield _digest(row["conv_id"], [row]) | {"whole": True} if row["whole"] else row
+
+
+def _digest_rest(rows: Iterable[dict]) -> Iterator[dict]:
+    for (conv_id, whole), own in groupby(rows, itemgetter("conv_id", "whole")):
+        yield from own if whole else [_digest(conv_id, own)]
 
 
 def digest_dialogues(dialogues: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of its parsed turns and of the text under its mask.
 
-    SHA-256 cannot be computed in pieces, so a conversation's parts stream through one task in
-    order, one part in memory at a time.
+    A whole conversation is digested where it lies, so its text is not shuffled. SHA-256 cannot be
+    computed in pieces, so the parts of any other stream through one task in order, one part in
+    memory at a time.
     """
     ordered = (
-        dialogues.select(*_DIALOGUES.names)
+        _map_rows(dialogues.select(*_DIALOGUES.names), _digest_whole, _PARTS_OR_DIGESTS)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
     )
-    return _map_rows(ordered, _digest, _DIGESTS)
+    return _map_rows(ordered, _digest_rest, _DIGESTS)
