@@ -4,9 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 from tests.support import connected_groups, data_dir, load, tuples
+from yardbook.llm import jaccard_join
+from yardbook.llm.cliques import is_close
 from yardbook.llm.jaccard_join import (
     drop_near_duplicates,
     jaccard_classes,
@@ -68,6 +72,37 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert Counter(doc_id for (doc_id,) in tuples(kept, "doc_id")) == expected
 
 
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.lists(st.sets(st.integers(0, 44), max_size=6), max_size=6), st.floats(0.5, 1))
+def test_sets_close_to_one_centre_are_all_linked(changes, threshold):
+    centre = np.arange(40)
+    sets = [set(centre.tolist()) ^ changed for changed in changes]
+    close = [own for own in sets if is_close(np.array(sorted(own)), centre, threshold)]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(close, 2))
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rng, size = random.Random(3), 6000
+    base = words(rng, 150)
+    texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(size)]
+    # Too short to be sure of, and linked only to the copies that were edited near an end.
+    texts.append(" ".join(base[:125]))
+    *copies, outsider = map(shingles, texts)
+    reached = [5 * len(own & outsider) >= 4 * len(own | outsider) for own in copies]
+    sides = Counter()
+
+    def counted_tiles(*tables, deal=jaccard_join._tiles):
+        sides.update(tuples(tiles := deal(*tables), "tile", "side"))
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = tuples(jaccard_classes(documents(spark, enumerate(texts))))
+    assert found[:-1] == [(n, 0, size - 1 + linked) for n, linked in enumerate(reached)]
+    assert found[-1] == (size, 0, sum(reached)) and 0 < sum(reached) < size
+    tiles = {tile for tile, _ in sides}
+    assert 0 < sum(sides[t, 0] ** 2 + sides[t, 1] * sides[t, 2] for t in tiles) < 20 * size
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_classes(documents(spark, [])).count() == 0
 

@@ -2,10 +2,12 @@
 
 Documents with equal n-gram sets are summed into one node. Nodes that share a subtree of the LSH
 forest meet in the cell of that subtree's lowest node, so a group of near copies travels a few
-times rather than once per tree or per pair. A large cell is cut into blocks, and each pair of
-blocks is a tile of bounded size. Within a tile, the forest proposes pairs and the exact sets
-decide. Pairs never leave the task: it reports each node's number of links and one edge to the
-root of its group, from which the classes follow as connected components.
+times rather than once per tree or per pair. In a crowded cell, the nodes that lie close to its
+centre are verified all at once, as a clique (:mod:`cliques`). For the remaining pairs a cell is
+cut into blocks, and each pair of blocks is a tile of bounded size. Within a tile, the forest
+proposes pairs and the exact sets decide. Pairs never leave the task: it reports each node's number
+of links and one edge to the root of its group, from which the classes follow as connected
+components.
 """
 
 from __future__ import annotations
@@ -18,15 +20,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.batches import binary_array, flat_bytes, sliced, slices, whole_groups
+from yardbook.llm.batches import binary_array, flat_bytes, sliced, whole_groups
+from yardbook.llm.cliques import clique_links, find_cliques
 from yardbook.llm.corpus import row_key, settle, text_or_empty, unused_name, without_rows
 from yardbook.llm.lsh_forest import Forest
-from yardbook.llm.words import Words, is_visible, ngram_hashes
+from yardbook.llm.words import shingle_sets
 from yardbook.operators.components import connected_components, lowest_reachable
 from yardbook.operators.joins import join_lookup
+from yardbook.sources.scratch import Snapshots
 from yardbook.sources.tables import read_table
 
 # A longer set takes the room of several nodes in a block.
@@ -40,25 +44,9 @@ _SIGNED = "row struct<doc_id: long, text_hash: long>, node binary, size long, si
 Batches = Iterator[pa.RecordBatch]
 
 
-def _shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
-    """Each text's distinct n-gram hashes, sorted. A shorter text is one n-gram of all its words."""
-    sets = []
-    for part in slices(texts):
-        words = Words(texts[part], is_visible)
-        hashes = words.hashes()
-        ngrams = ngram_hashes(hashes, n)
-        for first, end in pairwise(words.offsets.tolist()):
-            if end - first >= n:
-                own = np.sort(ngrams[first : end - n + 1])
-                sets.append(own[np.append(True, own[1:] != own[:-1])])
-            else:
-                sets.append(ngram_hashes(hashes[first:end], max(end - first, 1)))
-    return sets
-
-
 def _sign(batches: Batches, n: int, forest: Forest) -> Batches:
     for batch in sliced(batches, "text", 1 << 20):
-        sets = _shingle_sets(batch["text"], n)
+        sets = shingle_sets(batch["text"], n)
         signatures = forest.signatures(sets)
         nodes = [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets]
         columns = {
@@ -90,15 +78,20 @@ def _similar_pairs(
     sets: list[np.ndarray],
     signatures: np.ndarray,
     trees: np.ndarray,
+    cliques: np.ndarray,
     left: slice,
     right: slice,
     forest: Forest,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The verified links between a left and a later right set that are this cell's to count."""
+    """The verified links between a left and a later right set that are this cell's to count.
+
+    ``cliques`` numbers each set's clique, or is -1. Links within a clique are counted elsewhere.
+    """
     sizes = np.array([len(members) for members in sets])
     smaller = np.minimum.outer(sizes[left], sizes[right])
     allowed = smaller / np.maximum.outer(sizes[left], sizes[right]) >= forest.threshold
     allowed &= np.less.outer(np.arange(left.stop), np.arange(right.start, right.stop))
+    allowed &= np.not_equal.outer(cliques[left], cliques[right]) | (cliques[right] < 0)
     a = b = np.zeros(0, np.int64)
     if allowed.any():
         a, b, first_tree = forest.candidates(signatures, left, right, allowed)
@@ -135,14 +128,15 @@ def _patches(tiles: pa.RecordBatch, max_side: int) -> Iterator[tuple[np.ndarray,
 
 def _join_tiles(batches: Batches, n: int, forest: Forest, max_side: int) -> Batches:
     for tiles in whole_groups(sliced(batches, "text", 1 << 21), "tile"):
-        sets = _shingle_sets(tiles["text"], n)
+        sets = shingle_sets(tiles["text"], n)
         signatures = flat_bytes(tiles["signature"])[0].view(np.uint16)
         signatures = signatures.reshape(-1, forest.trees, forest.depth)
         trees, copies = tiles["trees"].to_numpy(), tiles["copies"].to_numpy()
+        cliques = tiles["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
         links, edges = np.zeros(len(sets), np.int64), [np.zeros((2, 0), np.int64)]
         for rows, left, right in _patches(tiles, max_side):
-            own_sets = [sets[row] for row in rows]
-            a, b = _similar_pairs(own_sets, signatures[rows], trees[rows], left, right, forest)
+            patch = [sets[row] for row in rows], signatures[rows], trees[rows], cliques[rows]
+            a, b = _similar_pairs(*patch, left, right, forest)
             np.add.at(links, rows[a], copies[rows[b]])
             np.add.at(links, rows[b], copies[rows[a]])
             edges.append(np.stack([rows, rows[lowest_reachable(a, b, len(rows))]]))
@@ -165,33 +159,88 @@ def _cells(nodes: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _tiles(cells: DataFrame, nodes: DataFrame, texts: DataFrame, block_nodes: int) -> DataFrame:
-    """Deal each cell into blocks, and send every node with its text to the tiles of its block."""
+def _candidates(cells: DataFrame, nodes: DataFrame, texts: DataFrame, few: int) -> DataFrame:
+    """The nodes that have a cell, with their text.
+
+    A node's ``crowd`` is its largest cell, unless that has at most a ``few`` nodes.
+    """
+    crowded = cells.groupBy("leader").count().where(F.col("count") > few)
+    crowd = F.max(F.when(F.col("count").isNotNull(), F.struct("count", "leader")))["leader"]
+    homes = join_lookup(cells, crowded, ["leader"]).groupBy("node").agg(crowd.alias("crowd"))
+    return (
+        texts.join(settle(nodes.join(homes, "node")), "row")
+        .dropDuplicates(["node"])
+        .select("node", "copies", "signature", "crowd", "text")
+    )
+
+
+def _seats(cells: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFrame:
+    """Deal each cell into blocks: per node and cell, its ``own`` block and how many it ``meets``.
+
+    A cell's largest clique, its core, fills the last blocks. Those meet only the open blocks
+    before them, so a cell that is all one clique needs no tile.
+    """
+
+    def blocks(weight: Column) -> Column:
+        small = weight / block_nodes
+        return F.ceil(F.greatest(F.least(small, F.lit(_BLOCK_GROWTH)), small / _BLOCK_GROWTH))
+
+    members = cells.join(cliques.select("node", "clique"), "node", "left")
     weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_NODE), F.lit(max(1, block_nodes // 4)))
-    small_blocks = F.sum(weight) / block_nodes
-    blocks = F.greatest(F.least(small_blocks, F.lit(_BLOCK_GROWTH)), small_blocks / _BLOCK_GROWTH)
-    sizes = cells.groupBy("leader").agg(F.ceil(blocks).alias("blocks"))
-    seats = (
-        join_lookup(cells, sizes, ["leader"], "inner")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("leader", "trees", "blocks")).alias("cells"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    layouts = (
+        members.groupBy("leader", "clique")
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy("leader")
+        .agg(
+            core["clique"].alias("core"),
+            blocks(F.zeroifnull(core["weight"])).alias("core_blocks"),
+            blocks(F.sum("weight") - F.zeroifnull(core["weight"])).alias("open_blocks"),
+        )
+    )
+    in_core = F.col("clique") == F.col("core")
+    core_blocks, open_blocks = F.col("core_blocks"), F.col("open_blocks")
+    core_block = open_blocks + F.pmod(F.hash("node"), core_blocks)
+    own = F.when(in_core, core_block).otherwise(F.pmod(F.hash("node"), open_blocks))
+    meets = F.when(in_core, open_blocks).otherwise(open_blocks + core_blocks)
+    return (
+        join_lookup(members, layouts.where(open_blocks > 0), ["leader"], "inner")
+        .withColumns({"own": own, "meets": meets})
+        .groupBy("node", "clique")
+        .agg(F.collect_list(F.struct("leader", "trees", "own", "meets")).alias("cells"))
     )
-    seated = settle(nodes.join(seats, "node"))
-    own, other = F.pmod(F.hash("node"), "blocks"), F.col("other")
+
+
+def _tiles(candidates: DataFrame, seats: DataFrame) -> DataFrame:
+    """Send every node with its text to the tiles of its blocks."""
+    own, other = F.col("own"), F.col("other")
     tile = F.concat_ws("/", "leader", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
     return (
-        texts.join(seated, "row")
-        .dropDuplicates(["node"])
-        .select("node", "copies", "signature", "text", F.inline("cells"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        candidates.join(seats, "node")
+        .select("node", "clique", "copies", "signature", "text", F.inline("cells"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"tile": tile, "side": side})
-        .drop("leader", "blocks", "other")
+        .drop("leader", "own", "meets", "other")
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
     )
 
 
+def _links(
+    nodes: DataFrame, texts: DataFrame, n: int, forest: Forest, block_nodes: int
+) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected with, and some of its ``links``."""
+    cells, held = settle(_cells(nodes, forest)), Snapshots(nodes.sparkSession)
+    candidates = settle(_candidates(cells, nodes, texts, few=block_nodes // 8), replacing=held)
+    crowds = candidates.dropna(subset="crowd").drop("signature")
+    cliques = settle(find_cliques(crowds, n, forest.threshold))
+    tiles = _tiles(candidates, settle(_seats(cells, cliques, block_nodes)))
+    join_tiles = partial(_join_tiles, n=n, forest=forest, max_side=block_nodes)
+    compared = tiles.mapInArrow(join_tiles, "node binary, root binary, links bigint")
+    return settle(compared.unionByName(clique_links(cliques)), replacing=held)
+
+
 def _classify(
     documents: DataFrame, n: int, forest: Forest, block_nodes: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -205,9 +254,7 @@ def _classify(
         .groupBy("node", "size", "signature")
         .agg(F.count("*").alias("copies"), F.min(precedence)["row"].alias("row"))
     )
-    tiles = _tiles(settle(_cells(nodes, forest)), nodes, texts, block_nodes)
-    join_tiles = partial(_join_tiles, n=n, forest=forest, max_side=block_nodes)
-    found = settle(tiles.mapInArrow(join_tiles, "node binary, root binary, links bigint"))
+    found = _links(nodes, texts, n, forest, block_nodes)
     components = connected_components(found.select(F.hex("node"), F.hex("root")).toDF("a", "b"))
     components = components.select(F.unhex("node").alias("node"), "component")
     linked = settle(

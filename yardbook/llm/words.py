@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from yardbook.llm.batches import mix, offsets_of, runs
+from yardbook.llm.batches import mix, offsets_of, runs, slices
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK_BITS = 15
@@ -86,3 +87,19 @@ def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         combined *= _BASE
         combined += hashes[position : position + count]
     return mix(combined)
+
+
+def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """Each text's distinct n-gram hashes, sorted. A shorter text is one n-gram of all its words."""
+    sets = []
+    for part in slices(texts):
+        words = Words(texts[part], is_visible)
+        hashes = words.hashes()
+        ngrams = ngram_hashes(hashes, n)
+        for first, end in pairwise(words.offsets.tolist()):
+            if end - first >= n:
+                own = np.sort(ngrams[first : end - n + 1])
+                sets.append(own[np.append(True, own[1:] != own[:-1])])
+            else:
+                sets.append(ngram_hashes(hashes[first:end], max(end - first, 1)))
+    return sets
