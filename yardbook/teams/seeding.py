@@ -47,24 +47,26 @@ def playoff_seeding(schedules: DataFrame, teams: DataFrame, berths: int = 4) ->
     """
     results = materialize(matchups(schedules).where(F.col("played") > 0))
     records = _records(results).join(teams.select("team", "league"), "team")
-    waiting = materialize(
+    ranked = materialize(
         with_rank(records, ["season", "league"], ["win_pct"], "seed")
         .where(F.col("seed") <= berths)
         .withColumns({"contending": F.lit(True), "decided_by": F.lit("record")})
     )
-    settled, seeded = F.col("left") == 1, []
-    while not seeded or not waiting.isEmpty():
-        narrowed = _eliminate(waiting, results)
-        left = narrowed.groupBy(*_TIE).agg(F.count_if("contending").alias("left"))
-        narrowed = materialize(join_lookup(narrowed, left, _TIE))
+    untied = ranked.groupBy(*_TIE).agg((F.count("*") == 1).alias("settled"))
+    narrowed = materialize(join_lookup(ranked, untied, _TIE))
+    settled, seeded = F.col("settled"), []
+    while True:
         seeded.append(narrowed.where(settled & F.col("contending")))
         waiting = (
             narrowed.where(~(settled & F.col("contending")))
             .withColumn("seed", F.col("seed") + settled.cast("int"))
             .withColumn("contending", F.col("contending") | settled)
             .where(F.col("seed") <= berths)
-            .drop("left")
+            .drop("settled")
         )
+        if waiting.isEmpty():
+            break
+        narrowed = materialize(_eliminate(waiting, results))
     return union_by_name(seeded).select(
         "season", "league", F.col("seed").cast("int"), "team", "win_pct", "decided_by"
     )
@@ -117,10 +119,13 @@ def _scores_among_rivals(contenders: DataFrame, results: DataFrame) -> DataFrame
 
 
 def _eliminate(waiting: DataFrame, results: DataFrame) -> DataFrame:
-    """Apply to every tie the first step that separates its contenders."""
+    """Apply to every tie the first step that separates its contenders.
+
+    A tie is ``settled`` when that leaves one of them.
+    """
     contending = F.col("contending")
     scores = _scores_among_rivals(waiting.where(contending).select(*_TIE, "team"), results)
-    scored = materialize(waiting.join(scores, ["season", "team"], "left"))
+    scored = waiting.join(scores, ["season", "team"], "left")
 
     def if_separating(step: str) -> Column:
         return F.when((F.count(step) == F.count("*")) & (F.min(step) < F.max(step)), step)
@@ -128,6 +133,11 @@ def _eliminate(waiting: DataFrame, results: DataFrame) -> DataFrame:
     def is_best_if_ruling(step: str) -> Column:
         return F.when(F.col("step") == step, F.col(step) == F.col("best")[step])
 
+    def leaves_one_if_separating(step: str) -> Column:
+        first_of_best = F.min(F.struct(-F.col(step), "team"))["team"]
+        last_of_best = F.max(F.struct(step, "team"))["team"]
+        return F.when(if_separating(step).isNotNull(), first_of_best == last_of_best)
+
     by_code = F.when(F.count("*") > 1, "team_code")
     rulings = (
         scored.where(contending)
@@ -136,6 +146,7 @@ def _eliminate(waiting: DataFrame, results: DataFrame) -> DataFrame:
             F.coalesce(*map(if_separating, SCORED_STEPS), by_code).alias("step"),
             F.struct(*(F.max(step).alias(step) for step in SCORED_STEPS)).alias("best"),
             F.min("team").alias("first_code"),
+            F.coalesce(*map(leaves_one_if_separating, SCORED_STEPS), F.lit(True)).alias("settled"),
         )
     )
     stays = F.coalesce(*map(is_best_if_ruling, SCORED_STEPS), F.col("team") == F.col("first_code"))
@@ -143,7 +154,7 @@ def _eliminate(waiting: DataFrame, results: DataFrame) -> DataFrame:
         join_lookup(scored, rulings, _TIE)
         .withColumn("decided_by", F.coalesce(F.when(contending, F.col("step")), "decided_by"))
         .withColumn("contending", contending & stays)
-        .select(*waiting.columns)
+        .select(*waiting.columns, "settled")
     )
 
 
