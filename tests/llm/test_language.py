@@ -53,6 +53,23 @@ def test_the_whole_text_decides(spark, model):
     assert found.lang == "odd" and 0.6 < found.score < 0.85
 
 
+def test_filler_that_all_languages_share_does_not_drown_the_prose(spark):
+    filler = " xy zw" * 30
+    padded = labelled(spark, 200).withColumn("text", F.concat("text", F.lit(filler)))
+    model = train_language_model(padded, units=4, steps=80)
+    rng = random.Random(3)
+    texts = [prose(rng, 30, letters) + filler * 10 for letters in LETTERS.values()]
+    rows = documents(spark, enumerate(texts)).select(model.identify()).collect()
+    assert [found.lang for (found,) in rows if found.score > 0.8] == list(LETTERS)
+
+
+def test_a_few_known_words_do_not_carry_a_text_in_an_unknown_script(spark, model):
+    rng = random.Random(4)
+    known, unknown = prose(rng, 10, LETTERS["odd"]), prose(rng, 200, "бвгдзиклмн")
+    table = documents(spark, enumerate([known, f"{known} я", f"{unknown} {known}", unknown]))
+    assert tuples(keep_identified(table, model, min_score=0.6), "doc_id") == [(0,), (1,)]
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     table = documents(spark, [*enumerate(ODD_TEXTS), (None, "abc"), (None, "abc")])
     lettered = 0
@@ -69,7 +86,7 @@ def test_neither_partitioning_nor_storing_changes_a_model(spark, model, tmp_path
     scattered = labelled(spark, 60).repartition(5)
     train_language_model(scattered, units=4, steps=30).save(spark, tmp_path)
     again = LanguageModel.load(spark, tmp_path)
-    assert again.languages == model.languages
+    assert (again.languages, again.alphabet) == (model.languages, model.alphabet)
     assert all(np.array_equal(a, b) for a, b in zip(again.network, model.network))
 
 

@@ -1,8 +1,9 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
 A text is lower-cased and cut into consecutive windows, so that texts of any length fill the same
-matrices. The network labels every byte of every window, and the document's probabilities are the
-mean over all its bytes. Scoring is a map over the scan; only the training sample is collected.
+matrices. The network labels every byte of every window, and the document's probabilities are a
+weighted mean over all its bytes. Scoring is a map over the scan; only the training sample is
+collected.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ EXCERPT_CHARACTERS = 400
 MAX_LANGUAGES = 1000
 
 _LETTER = r"\p{L}"
+_LEAST_WEIGHT = 1e-6
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_STEP = 96
 
@@ -47,16 +49,32 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A network with the ``languages`` of its labels and the ``alphabet`` of bytes it has seen."""
+
     languages: tuple[str, ...]
     network: gru.Network | None
+    alphabet: tuple[int, ...] = ()
+
+    def _evidence(self, windows: np.ndarray) -> np.ndarray:
+        """The weighted sum of the bytes' probabilities, by window and language.
+
+        A byte weighs as much as its probabilities differ, so numbers, markup and boilerplate that
+        all languages share leave the decision to the prose. A byte outside the alphabet weighs as
+        much as a certain one and is shared equally, so an unknown script lowers the score.
+        """
+        chances, count = gru.label_positions(self.network, windows), len(self.languages)
+        known = np.isin(windows.T, [*self.alphabet, gru.PADDING])
+        chances *= ((chances.var(axis=1) + _LEAST_WEIGHT) * known)[:, None]
+        certain = (count - 1) / count**2 + _LEAST_WEIGHT
+        return (chances.sum(axis=0) + (~known).sum(axis=0) * certain / count).T
 
     def _pooled(self, texts: pa.Array) -> np.ndarray:
         windows, owners = _windows(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(windows), _WINDOWS_PER_PASS):
             part = slice(first, first + _WINDOWS_PER_PASS)
-            np.add.at(sums, owners[part], gru.label_positions(self.network, windows[part]).sum(0).T)
-        return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
+            np.add.at(sums, owners[part], self._evidence(windows[part]))
+        return sums / sums.sum(axis=1, keepdims=True)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         chances = np.zeros((len(texts), 1 + len(self.languages)))
@@ -78,7 +96,8 @@ class LanguageModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store this as the newest model in the folder ``path``."""
         weights = [array.tolist() for array in self.network or ()]
-        Journal(spark, path).add({"languages": self.languages, "weights": weights})
+        stored = {"languages": self.languages, "weights": weights, "alphabet": self.alphabet}
+        Journal(spark, path).add(stored)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel | None:
@@ -86,7 +105,8 @@ class LanguageModel:
         if (stored := Journal(spark, path).latest()) is None:
             return None
         weights = [np.array(values, np.float32) for values in stored["weights"]]
-        return cls(tuple(stored["languages"]), gru.Network(*weights) if weights else None)
+        network = gru.Network(*weights) if weights else None
+        return cls(tuple(stored["languages"]), network, tuple(stored.get("alphabet", range(256))))
 
 
 def _training_sample(labelled: DataFrame, max_excerpts: int) -> pa.Table:
@@ -142,7 +162,8 @@ def train_language_model(
     network = gru.random_network(len(languages), units, random)
     batches = _balanced_batches(windows, labels[owners], random)
     gru.train(network, batches, rates=np.linspace(0.03, 0.002, steps))
-    return LanguageModel(tuple(languages), network)
+    alphabet = np.setdiff1d(windows, gru.PADDING)
+    return LanguageModel(tuple(languages), network, tuple(alphabet.tolist()))
 
 
 def keep_identified(
