@@ -14,6 +14,7 @@ from yardbook.llm.language import (
     query_document_languages,
     train_language_model,
 )
+from yardbook.sources.journal import Journal
 
 LETTERS = {"even": "abcdefé", "odd": "defghijü"}
 
@@ -90,6 +91,12 @@ def test_neither_partitioning_nor_storing_changes_a_model(spark, model, tmp_path
     assert all(np.array_equal(a, b) for a, b in zip(again.network, model.network))
 
 
+def test_weights_stored_for_other_gates_are_refused(spark, tmp_path):
+    Journal(spark, tmp_path).add({"languages": ["even"], "weights": []})
+    with pytest.raises(ValueError, match="other gates"):
+        LanguageModel.load(spark, tmp_path)
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     untrained = train_language_model(labelled(spark, 0).limit(0))
     found = documents(spark, [(1, "abc")]).select(untrained.identify()["lang"])

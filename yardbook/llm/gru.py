@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a window.
 
 Both directions advance together along one array axis. The gates are those of Cho et al.,
-"Learning phrase representations using RNN encoder-decoder" (2014).
+"Learning phrase representations using RNN encoder-decoder" (2014). They squash with softsign,
+``x / (1 + |x|)``, which has the range of tanh and needs no exponential.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+ACTIVATION = "softsign"
 PADDING = 256
 _SYMBOLS = 257
 
@@ -40,6 +42,17 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
     return np.stack([windows.T, windows.T[::-1] + _SYMBOLS], axis=1).astype(np.intp)
 
 
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    """Squash ``values`` in place, overwriting ``spare``."""
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 2 * np.minimum(gate, 1 - gate) ** 2
+
+
 def label_positions(network: Network, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
     """Probabilities by position, label and window; zero at padding.
 
@@ -49,26 +62,29 @@ def label_positions(network: Network, windows: np.ndarray, tape: list | None = N
     _, labels, units = network.readout.shape
     state = np.zeros((2, len(windows), units), network.bias.dtype)
     scores = np.empty((len(symbols), 2, labels, len(windows)), state.dtype)
+    # Every step works in the same two arrays, which therefore stay in the processor's cache.
+    active, carried = np.empty((2, 3, *state.shape), state.dtype)
+    gates, candidate, spare = active[:2], active[2], carried[0]
     for step, symbol in enumerate(symbols):
-        active = network.inputs.take(symbol, axis=1)
-        carried = state @ network.recurrent
-        gates, candidate = active[:2], active[2]
+        network.inputs.take(symbol, axis=1, out=active, mode="clip")
+        np.matmul(state, network.recurrent, out=carried)
         gates += carried[:2]
-        np.tanh(gates, out=gates)
+        _softsign(gates, carried[:2])
         gates += 1
         gates *= 0.5
-        candidate += gates[1] * carried[2]
-        np.tanh(candidate, out=candidate)
-        following = candidate - state
-        following *= gates[0]
-        following += state
+        candidate += np.multiply(gates[1], carried[2], out=spare)
+        _softsign(candidate, spare)
+        change = np.subtract(candidate, state, out=spare)
+        change *= gates[0]
         if tape is not None:
-            tape.append((state, active, carried[2], following))
-        state = following
+            tape.append((state.copy(), active.copy(), carried[2].copy(), state + change))
+        state += change
         np.matmul(network.readout, state.mT, out=scores[step])
 
-    logits = scores[:, 0] + scores[::-1, 1] + network.bias
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    logits = scores[:, 0] + scores[::-1, 1]
+    logits += network.bias
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits, out=logits)
     odds *= (windows.T != PADDING)[:, None] / odds.sum(axis=1, keepdims=True)
     return odds
 
@@ -89,9 +105,9 @@ def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Netw
         previous, (update, reset, candidate), carried, state = tape[step]
         d_readout += d_scores[step] @ state
         d_state += d_scores[step].mT @ network.readout
-        d_candidate = d_state * update * (1 - candidate**2)
-        d_active[step, 0] = d_state * (candidate - previous) * 2 * update * (1 - update)
-        d_active[step, 1] = d_candidate * carried * 2 * reset * (1 - reset)
+        d_candidate = d_state * update * (1 - np.abs(candidate)) ** 2
+        d_active[step, 0] = d_state * (candidate - previous) * _gate_slope(update)
+        d_active[step, 1] = d_candidate * carried * _gate_slope(reset)
         d_active[step, 2] = d_candidate
         d_carried = d_active[step].copy()
         d_carried[2] *= reset

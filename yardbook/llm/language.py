@@ -97,16 +97,18 @@ class LanguageModel:
         """Store this as the newest model in the folder ``path``."""
         weights = [array.tolist() for array in self.network or ()]
         stored = {"languages": self.languages, "weights": weights, "alphabet": self.alphabet}
-        Journal(spark, path).add(stored)
+        Journal(spark, path).add({**stored, "activation": gru.ACTIVATION})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel | None:
         """The newest model in the folder ``path``, if it has one."""
         if (stored := Journal(spark, path).latest()) is None:
             return None
+        if stored.get("activation") != gru.ACTIVATION:
+            raise ValueError(f"the model in {path} has other gates; train one in a new folder")
         weights = [np.array(values, np.float32) for values in stored["weights"]]
         network = gru.Network(*weights) if weights else None
-        return cls(tuple(stored["languages"]), network, tuple(stored.get("alphabet", range(256))))
+        return cls(tuple(stored["languages"]), network, tuple(stored["alphabet"]))
 
 
 def _training_sample(labelled: DataFrame, max_excerpts: int) -> pa.Table:
