@@ -55,6 +55,29 @@ def test_unknown_abuse_is_learned_from_odd_labels(spark):
     assert harmless[0] == harmless[1] and 0 <= min(harmless) and max(harmless) < 0.5
 
 
+def test_near_copies_of_a_long_toxic_text_hide_no_other_abuse(spark):
+    rng = random.Random(3)
+    languages = {"abcdefgh": "zorv", "ijklmnop": "wuxy", "αβγδεζηθ": "ψωχφ", "абвгдежз": "щыэю"}
+
+    def abusive(letters, length=20, uses=3):
+        insults = [languages[letters] + prose(rng, 1, letters) for _ in range(uses)]
+        return " ".join([prose(rng, length, letters), *insults])
+
+    copied = abusive("abcdefgh", 400, uses=1)
+    known = [(abusive(letters), 1) for letters in languages for _ in range(10)]
+    known += [(prose(rng, 23, letters), 0) for letters in languages for _ in range(90)]
+    known += [(f"{copied} {number}", 1) for number in range(len(known) // 2)]
+    texts, toxic = zip(*known)
+    tables = documents(spark, enumerate(texts)), labels(spark, enumerate(toxic))
+    model = train_toxicity_model(*tables)
+
+    unseen = [abusive(letters) for letters in languages for _ in range(20)]
+    unseen += [prose(rng, 23, letters) for letters in languages for _ in range(20)]
+    flagged = np.reshape(scores(spark, model, unseen), (2, len(languages), -1)) >= 0.5
+    recall, false_alarms = flagged.mean(axis=2)
+    assert recall.min() >= 0.95 and false_alarms.max() <= 0.05
+
+
 def test_built_in_voters_suffice_without_labels(spark, tmp_path):
     rng = random.Random(2)
     abuse = ["you idiot", "stupid", "scum", "shut up", "bullshit"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,12 @@ from yardbook.llm.corpus import held_out, row_key, settle, text_or_empty
 from yardbook.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from yardbook.llm.voters import (
     MAX_TERM_COUNT,
+    MIN_GAIN,
     PATTERNS,
     Vocabulary,
     Voters,
     covering_terms,
+    harmless_cost,
     pattern_hits,
     terms_of,
 )
@@ -40,6 +43,9 @@ _MIN_ODDS_RATIO = 4
 _SWEEPS = 40
 _LASSO = 1.0
 _RIDGE = 0.02
+# In harmless texts, in toxic ones, in toxic ones without a picked term, and the net gain. All are
+# multiples of a half, so their sums do not depend on the order of the rows.
+_TERM_SUMS = ("harmless", "toxic", "missed", "gain")
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -83,33 +89,45 @@ class ToxicityModel:
         return cls(Vocabulary(stored.pop("vocabulary")), np.array(stored.pop("weights")), **stored)
 
 
-def _sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and term, its capped counts in all texts and weighted by the texts' ``target``."""
+def _sum_terms(picked: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice and term, the ``_TERM_SUMS`` of its capped counts."""
     for batch in sliced(batches, "text", 1 << 21):
         owners, terms = map(np.concatenate, zip(*terms_of(Words(batch["text"]))))
         numbers, terms = pd.factorize(terms)
         pairs, counts = np.unique(numbers * len(batch) + owners, return_counts=True)
         numbers, owners = np.divmod(pairs, len(batch))
         counts = np.minimum(counts, MAX_TERM_COUNT)
-        # In whole thousandths, so that sums do not depend on the order of the rows.
-        weighted = counts * np.rint(1000 * batch["target"].to_numpy())[owners]
-        sums = (np.bincount(numbers, n).astype(np.int64) for n in (1000 * counts, weighted))
-        yield pa.record_batch([terms, *sums], ["term", "total", "toxic"])
-
-
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that lean most significantly towards a high ``target``, by the G statistic."""
-    base = min(max(round(sample.agg(F.avg("target")).first()[0] or 0, 3), 0.001), 0.999)
-    share = (F.col("toxic") + 1) / (F.col("total") + 2)
-    divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
-    ranked = (
-        sample.mapInArrow(_sum_terms, "term bigint, total bigint, toxic bigint")
+        hits = np.bincount(owners, counts * np.isin(terms, picked.terms)[numbers])[owners]
+        toxic = counts * (batch["target"].to_numpy() >= 0.5)[owners]
+        harmless = counts - toxic
+        gain = np.clip(MAX_TERM_COUNT - hits, 0, toxic) - harmless_cost(harmless)
+        parts = harmless, toxic, toxic * (hits == 0), gain
+        sums = (np.bincount(numbers, part).astype(float) for part in parts)
+        yield pa.record_batch([terms, *sums], ["term", *_TERM_SUMS])
+
+
+def _telling_terms(
+    sample: DataFrame, picked: Vocabulary, is_toxic: np.ndarray, is_hit: np.ndarray
+) -> DataFrame:
+    """Every ``term`` that leans towards toxic texts, by the most it can ``gain`` after ``picked``.
+
+    It may lean towards all toxic texts or towards those that no picked term hits, since a
+    much-copied text raises the share of toxic ones beyond what the terms of the others can beat.
+    """
+
+    def leans(counts: str, among: np.ndarray) -> Column:
+        odds = float(among.sum() / max((~is_toxic).sum(), 1))
+        return F.col(counts) > _MIN_ODDS_RATIO * odds * F.col("harmless")
+
+    schema = ", ".join(["term bigint", *(f"{name} double" for name in _TERM_SUMS)])
+    return (
+        sample.mapInArrow(partial(_sum_terms, picked), schema)
         .groupBy("term")
-        .agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
-        .where(share / (1 - share) > _MIN_ODDS_RATIO * base / (1 - base))
-        .orderBy((F.col("total") * divergence).desc(), "term")
+        .agg(*(F.sum(name).alias(name) for name in _TERM_SUMS))
+        .where(leans("toxic", is_toxic) | leans("missed", is_toxic & ~is_hit))
+        .where(F.col("gain") >= MIN_GAIN)
+        .orderBy(F.desc("gain"), "term")
     )
-    return np.array([row.term for row in ranked.take(max_terms)], np.int64)
 
 
 def _collect_features(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +144,29 @@ def _collect_features(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.nda
     return features, rows["target"].to_numpy()
 
 
+def _choose_terms(sample: DataFrame, terms_per_pass: int) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that explain the toxic texts of ``sample``, and whether a harmless text has each.
+
+    Each pass ranks all terms anew on what is still unexplained and fetches the best unseen ones.
+    Picking pauses where a term left behind could be better, and ends when no term gains.
+    """
+    is_toxic = sample.select("target").toArrow()["target"].to_numpy() >= 0.5
+    counts = np.zeros((len(is_toxic), 0), np.uint8)
+    picked = waiting = seen = np.zeros(0, np.int64)
+    while True:
+        ranked = _telling_terms(sample, Vocabulary(picked), is_toxic, counts.any(axis=1))
+        best = ranked.where(~F.col("term").isin(seen.tolist())).take(terms_per_pass)
+        if not best and not len(waiting):
+            return picked, counts[~is_toxic].any(axis=0)
+        fresh = np.array([row.term for row in best], np.int64)
+        seen, terms = np.append(seen, fresh), np.append(picked, np.union1d(waiting, fresh))
+        features, targets = _collect_features(sample, Vocabulary(terms))
+        counts, is_toxic = features[:, : len(terms)], targets >= 0.5
+        min_gain = best[-1].gain if len(best) == terms_per_pass else MIN_GAIN
+        columns, gains = covering_terms(counts, is_toxic, min_gain, settled=len(picked))
+        picked, waiting, counts = terms[columns], terms[gains >= MIN_GAIN], counts[:, columns]
+
+
 def _fit_linear(features: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets, by coordinate descent.
 
@@ -190,24 +231,21 @@ def _fit_votes(documents: DataFrame, labelled: DataFrame, voters: Voters) -> Lab
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_terms: int = 500
+    documents: DataFrame, labels: DataFrame, max_documents: int = 10_000, terms_per_pass: int = 500
 ) -> ToxicityModel:
     """Learn from all ``documents`` and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
     Lexicons are induced from at most ``max_documents`` labelled documents. The classifier is
-    fitted on those and on at most as many distinct texts with posterior labels, and considers the
-    ``max_terms`` most telling terms besides those of the voters. The label model sees the votes
-    on every document.
+    fitted on those and on at most as many distinct texts with posterior labels. Both choose from
+    all terms of their texts, fetched ``terms_per_pass`` at a time, until none explains more. The
+    label model sees the votes on every document.
 
     Labels with a null, or without a document, are ignored; of conflicting labels, toxic wins. Of
     documents that share a labelled id, the one with the least text takes the label.
     """
     labelled = _labelled_sample(documents, labels, max_documents)
-    candidates = _telling_terms(labelled, max_terms)
-    features, targets = _collect_features(labelled, Vocabulary(candidates))
-    picked = covering_terms(features[:, : len(candidates)], targets > 0)
-    is_ambiguous = features[targets == 0][:, picked].any(axis=0)
-    voters = Voters(candidates[picked], candidates[picked][~is_ambiguous])
+    learned, is_ambiguous = _choose_terms(labelled, terms_per_pass)
+    voters = Voters(learned, learned[~is_ambiguous])
     label_model = _fit_votes(documents, labelled, voters)
 
     def posterior(texts: pa.Array) -> pa.Array:
@@ -216,7 +254,8 @@ def train_toxicity_model(
     guessed = _text_sample(documents, max_documents).join(labelled, "text", "anti")
     guessed = guessed.withColumn("target", batch_function(posterior, "double")("text"))
     sample = settle(guessed).unionByName(labelled)
-    terms = pd.unique(np.concatenate([_telling_terms(sample, max_terms), voters.vocabulary.terms]))
+    chosen, _ = _choose_terms(sample, terms_per_pass)
+    terms = pd.unique(np.concatenate([chosen, voters.vocabulary.terms]))
     weights, bias = _fit_linear(*_collect_features(sample, Vocabulary(terms)))
     unused = np.flatnonzero(weights[: len(terms)] == 0)
     vocabulary = Vocabulary(np.delete(terms, unused))

@@ -18,6 +18,8 @@ from yardbook.llm.words import Words
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A term counts once per distinct word of a text that has it, up to this many times.
 MAX_TERM_COUNT = 3
+# A term that explains fewer counts than this, net of its harmless uses, is taken for chance.
+MIN_GAIN = 4
 LEARNED_LEXICONS = 8
 
 # Common English words of abuse, by kind.
@@ -78,25 +80,34 @@ def pattern_hits(texts: pa.Array) -> np.ndarray:
     return np.column_stack([pc.match_substring_regex(texts, p) for p in PATTERNS.values()])
 
 
-def covering_terms(counts: np.ndarray, is_toxic: np.ndarray, min_gain: int = 4) -> list[int]:
+def harmless_cost(counts: np.ndarray) -> np.ndarray:
+    """What its count in a harmless text weighs against a term. A single use weighs little."""
+    return 2 * counts - np.float32(1.5) * (counts > 0)
+
+
+def covering_terms(
+    counts: np.ndarray, is_toxic: np.ndarray, min_gain: float = MIN_GAIN, settled: int = 0
+) -> tuple[list[int], np.ndarray]:
     """Greedily pick the columns of ``counts`` that explain the toxic rows and spare the others.
 
     A row needs explaining only so often, so the ordinary words of a much-copied toxic text are
-    passed over once its abusive ones have been picked. So are terms that merely repeat a picked
-    one, as the stems of a word do. A single use in a harmless text weighs little against a term.
+    passed over once it is explained. A term that mostly repeats a picked one, as the stems of a
+    word do, gains only from its other uses. The first ``settled`` columns are picked in any case.
+    Returns the picked columns and what each column would still gain.
     """
-    toxic, harmless = counts[is_toxic], counts[~is_toxic]
-    cost = 2 * harmless.sum(axis=0, dtype=float) - 1.5 * (harmless > 0).sum(axis=0)
+    toxic = counts[is_toxic]
+    cost = harmless_cost(counts[~is_toxic]).sum(axis=0, dtype=float)
     unexplained = np.full((len(toxic), 1), MAX_TERM_COUNT, np.uint8)
     picked: list[int] = []
     while True:
         gains = np.minimum(toxic, unexplained).sum(axis=0) - cost
-        if gains.max(initial=0) < min_gain:
-            return picked
-        picked.append(int(gains.argmax()))
+        if len(picked) >= settled and gains.max(initial=0) < min_gain:
+            return picked, gains
+        picked.append(len(picked) if len(picked) < settled else int(gains.argmax()))
         explained = toxic[:, picked[-1:]]
         unexplained -= np.minimum(unexplained, explained)
-        cost[np.minimum(toxic, explained).sum(axis=0) >= 0.8 * toxic.sum(axis=0)] = np.inf
+        shared = np.minimum(toxic, explained)
+        toxic -= shared * (shared.sum(axis=0) >= 0.8 * toxic.sum(axis=0))
 
 
 class Voters:
