@@ -83,6 +83,37 @@ def test_random_tokens_are_told_from_identifiers(spark):
     assert true >= 0.9 * len(keys) and true >= 0.85 * len(found)
 
 
+@pytest.mark.parametrize(
+    "template, encoding, lengths",
+    [
+        ("{}", "base62", range(16, 20)),
+        ("{}", "base62", range(12, 16)),
+        ("sk_live_{}+A", "base64", [30]),
+        ("/api-v1/{}/items", "base62", [24]),
+    ],
+)
+def test_short_and_embedded_keys_are_found(spark, template, encoding, lengths):
+    rng, alphabet = random.Random(4), "".join(ENCODINGS[encoding])
+    keys = ["".join(rng.choices(alphabet, k=rng.choice(lengths))) for _ in range(200)]
+    table = documents(spark, enumerate(map(template.format, keys)))
+    rows = dicts(table.select("doc_id", calibrate_scanner(table).find().alias("found")))
+    start = template.index("{")
+    covered = [
+        any(s["start"] <= start and s["end"] >= start + len(keys[r["doc_id"]]) for s in r["found"])
+        for r in rows
+    ]
+    assert np.mean(covered) >= 0.95
+
+
+def test_short_names_and_paths_are_kept(spark):
+    parts = "Get Set Index Buffer Reader Value Stream Count Name File Path Node".split()
+    names = [a.lower() + b for a in parts for b in parts] + [f"user{n}" for n in range(1000, 1200)]
+    texts = [*names, "iPhone12", "McDonald", "2024-01-15", "well-known", "/api-v1/users/list_all"]
+    table = documents(spark, enumerate(texts))
+    redacted = redact_documents(table, calibrate_scanner(table))
+    assert tuples(redacted, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_redaction_changes_only_the_secrets(spark):
     key = base64.b64encode(random.Random(3).randbytes(18)).decode()
     secret = f"é token = \"{'0f' * 20}\" and {key}."

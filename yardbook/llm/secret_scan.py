@@ -1,17 +1,20 @@
 """Finding and redacting secrets: known shapes, and tokens that pass for random.
 
-Three base patterns are always reported. In addition every long token is put through a battery
+Three base patterns are always reported. In addition every encoded token is put through a battery
 of randomness tests. Truly random tokens have uniform p-values, while identifiers and paths pile
 up near zero, the less so the shorter they are. One pass over the corpus therefore counts
 p-values per encoding and length, and sets each class the lowest cut-off at which the estimated
 share of false discoveries is acceptable. A second pass reports. No text is shuffled.
+
+A token is a maximal run of one encoding's alphabet, so a key is also tested apart from a prefix or
+path in another alphabet. Like an assigned secret, it has at least eight characters.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from yardbook.llm.batches import batch_function
 from yardbook.llm.corpus import as_column, text_or_empty
-from yardbook.llm.randomness import infer_encoding, randomness
+from yardbook.llm.randomness import ENCODINGS, infer_encoding, randomness
 from yardbook.sources.tables import read_table
 
 # Per kind: a pattern whose last group is the secret, and the least length of that group.
@@ -40,7 +43,17 @@ REDACTION = "[SECRET]"
 # The p-values that can become a cut-off. Tokens above the last are taken to be truly random.
 CUT_OFFS = (0.0001, 0.001, 0.01, 0.03, 0.1, 0.2, 0.5)
 
-_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+MIN_TOKEN_LENGTH = 8
+# Below this length, names often pass the battery, so a high p-value alone does not show a secret.
+_TELLING_LENGTH = 16
+# A token with this p-value passes for random, unless its stratum says otherwise.
+_PLAUSIBLE = 0.01
+
+_RUN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
+_TOKENS = [
+    re.compile(f"[{re.escape(''.join(classes))}]{{{MIN_TOKEN_LENGTH},}}")
+    for classes in ENCODINGS.values()
+]
 _SLICE_BYTES = 1 << 23
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _TESTED = pa.list_(pa.struct({"token": pa.string(), "stratum": pa.string(), "p": pa.float64()}))
@@ -53,17 +66,39 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
         yield from ((row, match) for match in compiled.finditer(texts[row].as_py()))
 
 
-def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match, str, float]]:
-    """Each encoded token with its stratum (encoding and half-octave of length) and p-value."""
-    for row, match in _matches(texts, _TOKEN):
-        if encoding := infer_encoding(match[0]):
-            stratum = f"{encoding}/{int(2 * math.log2(len(match[0])))}"
-            yield row, match, stratum, randomness(match[0], encoding)
+def _length_class(length: int) -> int:
+    """Steps of four below 20 characters, where names abound, and half-octaves from there on."""
+    return length // 4 if length < 20 else int(2 * math.log2(length))
+
+
+def _tested_tokens(
+    texts: pa.Array, cut_off: Callable[[str], float]
+) -> Iterator[tuple[int, re.Match, str, float]]:
+    """Each encoded token with its stratum (encoding and class of length) and p-value.
+
+    Tokens that lie within one that reached the ``cut_off`` of its stratum are not tested again.
+    """
+    for row, run in _matches(texts, _RUN):
+        if run[0].isalpha() and run[0][1:].islower():
+            continue
+        cut = {m.span(): m for token in _TOKENS for m in token.finditer(run.string, *run.span())}
+        covered = 0
+        for match in sorted(cut.values(), key=lambda m: (m.start(), -m.end())):
+            if match.end() > covered and (encoding := infer_encoding(match[0])):
+                stratum = f"{encoding}/{_length_class(len(match[0]))}"
+                p = randomness(match[0], encoding)
+                if p >= cut_off(stratum):
+                    covered = match.end()
+                yield row, match, stratum, p
+
+
+def _is_short(stratum: str) -> bool:
+    return int(stratum.partition("/")[2]) < _length_class(_TELLING_LENGTH)
 
 
 def _test_tokens(texts: pa.Array) -> pa.Array:
     found: list[list] = [[] for _ in range(len(texts))]
-    for row, match, stratum, p in _tested_tokens(texts):
+    for row, match, stratum, p in _tested_tokens(texts, lambda _: _PLAUSIBLE):
         found[row].append((match[0], stratum, p))
     return pa.array(found, _TESTED)
 
@@ -81,12 +116,28 @@ def choose_cut_off(passing: Sequence[int], false_discovery_rate: float) -> float
     return CUT_OFFS[-1]
 
 
+def _short_cut_off(passing: Sequence[int], false_discovery_rate: float) -> float:
+    """:func:`choose_cut_off` for a stratum that looks random as a whole, and otherwise infinity.
+
+    It must also have enough tokens for the rate to allow one false discovery.
+    """
+    cut_off = choose_cut_off(passing, false_discovery_rate)
+    is_random = cut_off <= _PLAUSIBLE and passing[-1] * false_discovery_rate >= 1
+    return cut_off if is_random else math.inf
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """The least p-value of a reported token, per stratum; ``unseen_cut_off`` for other strata."""
+    """The least p-value of a reported token, per stratum.
+
+    In other strata it is ``unseen_cut_off``, and tokens of under 16 characters are not reported.
+    """
 
     cut_offs: Mapping[str, float]
-    unseen_cut_off: float = 0.01
+    unseen_cut_off: float = _PLAUSIBLE
+
+    def _cut_off(self, stratum: str) -> float:
+        return self.cut_offs.get(stratum, math.inf if _is_short(stratum) else self.unseen_cut_off)
 
     def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         found: list[list] = [[] for _ in range(len(texts))]
@@ -97,9 +148,9 @@ class SecretScanner:
                 if end - start >= least:
                     found[row].append((kind, start, end))
                     known.add((row, start, end))
-        for row, match, stratum, p in _tested_tokens(texts):
+        for row, match, stratum, p in _tested_tokens(texts, self._cut_off):
             is_new = (row, *match.span()) not in known
-            if is_new and p >= self.cut_offs.get(stratum, self.unseen_cut_off):
+            if is_new and p >= self._cut_off(stratum):
                 found[row].append((RANDOM, *match.span()))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
@@ -151,7 +202,11 @@ def calibrate_scanner(documents: DataFrame, false_discovery_rate: float = 0.05)
         .agg(F.array(*(F.count_if(F.col("p") >= cut_off) for cut_off in CUT_OFFS)))
         .collect()
     )
-    return SecretScanner({name: choose_cut_off(n, false_discovery_rate) for name, n in strata})
+    cut_offs = {
+        name: (_short_cut_off if _is_short(name) else choose_cut_off)(passing, false_discovery_rate)
+        for name, passing in strata
+    }
+    return SecretScanner(cut_offs)
 
 
 def redact_documents(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
