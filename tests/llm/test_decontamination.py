@@ -7,6 +7,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose, words
 from tests.support import data_dir, dicts, frame, load, tuples
 from yardbook.llm.cgk import calibrated_hashes
 from yardbook.llm.decontamination import (
+    _blocks,
     drop_contaminated,
     find_contamination,
     query_benchmark_contamination,
@@ -58,6 +59,24 @@ def test_edited_items_are_found_with_their_exact_distance(spark, block_character
     assert all(distance for _, _, distance in expected - found)
 
 
+def test_only_tasks_read_and_index_the_benchmark(spark, monkeypatch):
+    rng = random.Random(4)
+    items = list(enumerate(prose(rng, 12) for _ in range(30)))
+    tables = documents(spark, items), benchmark(spark, items)
+    # This process can neither build an index nor stream rows. Tasks run in other processes.
+    monkeypatch.setattr("pandas.factorize", None)
+    monkeypatch.setattr(type(tables[1]), "toLocalIterator", None)
+    found = find_contamination(*tables, block_characters=1000)
+    found = found.selectExpr("doc_id", "inline(matches)")
+    assert tuples(found, "doc_id", "item_id", "distance") == [(i, i, 0) for i, _ in items]
+
+
+def test_items_of_one_length_are_spread_over_blocks(spark):
+    items = benchmark(spark, [(i, f"item {i:04}") for i in range(2000)])
+    sizes = [size for _, size in tuples(_blocks(items, 5000).groupBy("block").count())]
+    assert sum(sizes) == 2000 and sizes == pytest.approx([500] * 4, rel=0.15)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     item, long = prose(rng, 20), prose(rng, 200_000)

@@ -5,27 +5,31 @@ word pairs that it shares with the items of its size, rule most windows out with
 others are hashed through the CGK embedding (:mod:`cgk`); a collision names an item, and the exact
 edit distance decides.
 
-The benchmark travels to the tasks in blocks of bounded size, one pass over the corpus per block,
-so documents are never shuffled to be searched.
+Tasks index the benchmark in blocks and store the indexes under ``spark.checkpoint.dir``. The corpus
+is read once per block by tasks that load its index, so documents are never shuffled to be searched.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.llm.batches import batch_function, offsets_of, ranges
 from yardbook.llm.cgk import WindowHashes, calibrated_hashes
-from yardbook.llm.corpus import row_key, settle, text_or_empty, without_rows
+from yardbook.llm.corpus import hash_fraction, row_key, settle, text_or_empty, without_rows
 from yardbook.llm.words import Words, ngram_hashes
 from yardbook.operators.joins import join_lookup
+from yardbook.sources.files import open_location, qualified
 from yardbook.sources.frames import union_by_name
+from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.tables import read_table
 
 # Items whose lengths differ by less than this factor share their windows.
@@ -162,17 +166,57 @@ class _ItemIndex:
         return pa.array([list(found.values()) for found in closest], pa.list_(match))
 
 
-def _blocks(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple]]:
-    """The distinct items in blocks of ``max_characters`` plus at most one item; at least one."""
+class _StoredIndex:
+    """An :class:`_ItemIndex` in a file that all tasks can reach. A task loads it once."""
+
+    def __init__(self, uri: str):
+        self._uri = uri
+        self._index: _ItemIndex | None = None
+
+    def write(self, index: _ItemIndex) -> None:
+        file_system, path = open_location(self._uri)
+        with file_system.open_output_stream(path, compression="zstd") as stream:
+            stream.write(cloudpickle.dumps(index))
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        if self._index is None:
+            file_system, path = open_location(self._uri)
+            with file_system.open_input_stream(path, compression="zstd") as stream:
+                self._index = cloudpickle.loads(stream.read())
+        return self._index.search(texts)
+
+
+def _blocks(benchmark: DataFrame, block_characters: int) -> DataFrame:
+    """The distinct items, each with the number of its ``block`` of about ``block_characters``.
+
+    Blocks follow the items' lengths, so that each has few window sizes. Items of equal length are
+    dealt by hash, so only one row per length has to be put in order.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
-    block, characters = [], 0
-    for item_id, text in items.distinct().orderBy(F.length("text"), "text").toLocalIterator():
-        if characters >= max_characters:
-            yield block
-            block, characters = [], 0
-        block.append((item_id, text))
-        characters += len(text) + 1
-    yield block
+    items = items.distinct().withColumn("length", F.length("text") + 1)
+    lengths = items.groupBy("length").agg(F.sum("length").alias("characters"))
+    before = F.sum("characters").over(Window.orderBy("length")) - F.col("characters")
+    placed = items.join(F.broadcast(lengths.withColumn("before", before)), "length")
+    place = F.col("before") + hash_fraction("item_id", "text") * F.col("characters")
+    return placed.select("item_id", "text", F.floor(place / block_characters).alias("block"))
+
+
+def _index_blocks(
+    blocks: DataFrame, max_edit_share: float, target_recall: float
+) -> list[_StoredIndex]:
+    """Build and store each block's index in a task. Only the names of the files are collected."""
+    spark = blocks.sparkSession
+    folder = qualified(spark, scratch_folder(spark, "item-indexes"))
+
+    def build(block: pa.Table) -> pa.Table:
+        items = list(zip(block["item_id"].to_pylist(), block["text"].to_pylist()))
+        # Every attempt of a task has its own file, so a half-written one is never read.
+        uri = f"{folder}/{uuid.uuid4().hex}"
+        _StoredIndex(uri).write(_ItemIndex(items, max_edit_share, target_recall))
+        return pa.table({"uri": [uri]})
+
+    written = blocks.groupBy("block").applyInArrow(build, "uri string")
+    return [_StoredIndex(row.uri) for row in written.collect()]
 
 
 def _matches(
@@ -185,9 +229,9 @@ def _matches(
     if not 0 <= max_edit_share < 0.5:
         raise ValueError("max_edit_share must be at least 0 and below 0.5")
     match = ", ".join(f"{name}: bigint" for name in _MATCH_FIELDS)
+    indexes = _index_blocks(_blocks(benchmark, block_characters), max_edit_share, target_recall)
     passes = []
-    for block in _blocks(benchmark, block_characters):
-        index = _ItemIndex(block, max_edit_share, target_recall)
+    for index in indexes or [_ItemIndex([], max_edit_share, target_recall)]:
         search = batch_function(index.search, f"array<struct<{match}>>", 1 << 20)
         found = documents.select(row_key().alias("row"), F.inline(search(text_or_empty())))
         passes.append(settle(found))
@@ -203,9 +247,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
     in code points, and ``distance``; of equally close runs, the first.
 
     Unchanged items are always found, and those at the greatest distance with a probability of
-    ``target_recall`` (0.99). A pass handles ``block_characters`` (2,000,000) of the benchmark.
-    Texts without a word match nothing on either side, a repeated item counts once, and ids may be
-    null or repeated.
+    ``target_recall`` (0.99). A pass handles about ``block_characters`` (2,000,000) of the
+    benchmark. Texts without a word match nothing on either side, a repeated item counts once, and
+    ids may be null or repeated.
     """
     found = _matches(documents, benchmark, **options)
     listed = found.groupBy("row").agg(F.collect_set(F.struct(*_MATCH_FIELDS)).alias("matches"))
