@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
@@ -58,6 +59,16 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
         yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> Iterator[str]:
+    """``tmp_path`` under a URI that only Hadoop can open, and only with the session's settings."""
+    table = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield f"viewfs://{table}/data"
+    spark.conf.unset(link)
+
+
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory) -> str:
     """A data folder with far more nulls, repeats, conflicts and skew than the sample data."""

@@ -3,9 +3,13 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import frame, game, play, stored_files, tuples
+from yardbook.operators.cleaning import query_roster_projection
+from yardbook.operators.player_stats import query_player_season_stats, query_player_weekly_stats
+from yardbook.plans.backfill import export_all, sources_in
 from yardbook.plans.exports import (
     export_roster,
     export_schedule,
@@ -13,7 +17,13 @@ from yardbook.plans.exports import (
     export_weekly_stats,
 )
 from yardbook.sources.schemas import PLAYS, ROSTER_EXPORT, SCHEDULES, MissingColumns
-from yardbook.sources.seasons import scan_checked, scan_seasons
+from yardbook.sources.seasons import (
+    query_plays_scan,
+    query_roster_scan,
+    query_schedule_scan,
+    scan_checked,
+    scan_seasons,
+)
 from yardbook.sources.tables import read_table
 from yardbook.upkeep.ingest import judge_plays
 
@@ -103,3 +113,36 @@ def test_an_unreadable_file_of_unknown_seasons_fails_them_all(spark, tmp_path):
     (plays / "z.parquet").touch()
     run = export_season_stats(spark, plays, tmp_path / "out", "2023:2024")
     assert statuses(run) == ["failed", "failed"]
+
+
+@pytest.mark.parametrize("query", [query_player_season_stats, query_player_weekly_stats])
+def test_statistics_refuse_a_file_without_a_column_that_they_need(spark, tmp_path, query):
+    one_file_per_season(tmp_path / "a" / "plays.parquet", play_of, PLAYS, {2024: ["yards"]})
+    with pytest.raises(AnalysisException, match="`yards` cannot be resolved"):
+        query(spark, str(tmp_path / "a"))
+    one_file_per_season(tmp_path / "b" / "plays.parquet", play_of, PLAYS, {2024: ["note"]})
+    assert tuples(query(spark, str(tmp_path / "b")), "rush_yards") == [(4,)] * 3
+
+
+def test_the_roster_projection_refuses_a_file_without_a_published_column(spark, tmp_path):
+    rosters, lacking = tmp_path / "rosters.parquet", {2024: ["gsis_id"]}
+    one_file_per_season(rosters, lambda season: {"season": season}, ROSTER_EXPORT, lacking)
+    with pytest.raises(MissingColumns, match="gsis_id"):
+        query_roster_projection(spark, str(tmp_path))
+
+
+def test_scans_and_exports_work_on_a_path_that_only_spark_can_open(spark, tmp_path, mounted):
+    tables = {
+        "plays": (play_of, PLAYS, {2022: ["note"]}),
+        "rosters": (lambda season: {"season": season}, ROSTER_EXPORT, {2023: ["gsis_id"]}),
+        "schedules": (lambda season: game("A", "B", season=season), SCHEDULES, {2024: ["roof"]}),
+    }
+    for name, content in tables.items():
+        one_file_per_season(tmp_path / f"{name}.parquet", *content)
+
+    for query in (query_plays_scan, query_roster_scan, query_schedule_scan):
+        assert tuples(query(spark, mounted), "season") == [(season,) for season in SEASONS]
+    runs = export_all(spark, sources_in(mounted), f"{mounted}/out", "2022:2024")
+    assert [list(run.errors) for run in runs] == [[], [], [2023], []]
+    for run in runs:
+        assert tuples(run.folder.manifest(), "season") == [(s,) for s in sorted(run.records)]

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from yardbook.sources.failures import DATA_ERRORS
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
 from yardbook.sources.scratch import CHECKPOINT_SETTING, Snapshots, scratch_folder
-from yardbook.sources.seasons import DATA_ERRORS
 from yardbook.sources.stored_table import KEPT_COMMITS, Load, StoredTable
 
 

@@ -14,10 +14,11 @@ from yardbook.models.expected_points import (
     valued_situations,
 )
 from yardbook.operators.scope import FULL_HISTORY, SeasonRange
+from yardbook.sources.failures import DATA_ERRORS
 from yardbook.sources.frames import local_frame, union_by_name
 from yardbook.sources.schemas import PLAYS, with_declared_types, without_incomplete
 from yardbook.sources.scratch import materialize
-from yardbook.sources.seasons import DATA_ERRORS, SeasonSource
+from yardbook.sources.seasons import SeasonSource
 
 
 class ValuedPlays:

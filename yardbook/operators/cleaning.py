@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from yardbook.functions.names import quoted
 from yardbook.sources.schemas import ROSTER_COLUMNS, require_columns
+from yardbook.sources.seasons import read_checked
 from yardbook.sources.tables import read_table
 
 # Numeric columns that place a row rather than measure it; their nulls are kept.
@@ -81,5 +82,5 @@ def query_stat_columns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_roster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rosters cut down to the published columns."""
-    return project_roster(read_table(spark, data_dir, "rosters"))
+    """Rosters cut down to the published columns. Fails if any file lacks one of them."""
+    return project_roster(read_checked(spark, data_dir, "rosters"))

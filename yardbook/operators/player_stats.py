@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from yardbook.functions.plays import is_type
 from yardbook.operators.cleaning import zero_fill
 from yardbook.operators.scope import DEFAULT_SEASON_TYPE, credited_plays
-from yardbook.sources.tables import read_table
+from yardbook.sources.schemas import without_incomplete
+from yardbook.sources.seasons import read_checked
 
 Measures = Mapping[str, Column]
 
@@ -45,11 +46,12 @@ def season_stats(
     """One zero-filled line per season and player, with the number of ``games`` played.
 
     ``REG+POST`` gives one combined line, and ``season_type`` holds the requested label. Zeros
-    are filled in after aggregating, so they never enter a mean or a maximum.
+    are filled in after aggregating, so they never enter a mean or a maximum. A measure of a column
+    that only some files of a checked scan have is an error, since zeros would hide the gap.
     """
     measures = default_measures() if measures is None else measures
     lines = (
-        credited_plays(plays, season_type)
+        credited_plays(without_incomplete(plays), season_type)
         .groupBy(*SEASON_KEY)
         .agg(
             F.lit(season_type).alias("season_type"),
@@ -65,7 +67,8 @@ def weekly_stats(
 ) -> DataFrame:
     """One zero-filled line per player and week with plays, each keeping its own season type."""
     measures = default_measures() if measures is None else measures
-    return zero_fill(credited_plays(plays, season_type).groupBy(*WEEK_KEY).agg(*named(measures)))
+    credited = credited_plays(without_incomplete(plays), season_type)
+    return zero_fill(credited.groupBy(*WEEK_KEY).agg(*named(measures)))
 
 
 def combine_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,14 +89,14 @@ def games_played(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -> Da
 
 def query_player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's regular-season totals, season by season."""
-    return season_stats(read_table(spark, data_dir, "plays"))
+    return season_stats(read_checked(spark, data_dir, "plays"))
 
 
 def query_player_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's weekly totals, playoffs included."""
-    return weekly_stats(read_table(spark, data_dir, "plays"), "REG+POST")
+    return weekly_stats(read_checked(spark, data_dir, "plays"), "REG+POST")
 
 
 def query_games_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games per player and season, playoffs included."""
-    return games_played(read_table(spark, data_dir, "plays"), "REG+POST")
+    return games_played(read_checked(spark, data_dir, "plays"), "REG+POST")

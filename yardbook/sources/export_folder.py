@@ -87,7 +87,7 @@ class ExportFolder:
         ]
 
     def _mark(self, name: str) -> str:
-        parts = files.count_names(self.spark, self.location(name), f"*{EXTENSION}")
+        parts = files.count_matches(self.spark, self.location(name), f"*{EXTENSION}")
         return files.join(self.location(name), f"_COMPLETE-{parts}")
 
     def _is_finished(self, name: str) -> bool:

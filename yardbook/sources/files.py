@@ -7,7 +7,12 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+# The characters that have a meaning in a glob, as a Python and a Java regular expression.
+_GLOB_CHARACTERS = r"[*?\[\]{}\\]"
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -20,9 +25,9 @@ def join(base: str, *names: str) -> str:
 
 
 def resolve(spark: SparkSession, path: str):
-    """Return the Hadoop ``FileSystem`` and ``Path`` for ``path``."""
+    """The Hadoop ``FileSystem`` and ``Path`` for ``path``, by the session's own settings."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -59,18 +64,77 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator
         yield from (name for name in names if not name.startswith((".", "_")))
 
 
-def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many names in ``folder`` match a glob, without fetching them."""
-    file_system, location = resolve(spark, folder)
-    matching = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return len(file_system.listStatus(location, matching))
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    literal = re.sub(_GLOB_CHARACTERS, r"\\\g<0>", str(folder))
+    file_system, wanted = resolve(spark, join(literal, pattern))
+    return file_system.globStatus(wanted) or []
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob of one or more levels, relative to it."""
+    levels = pattern.count("/") + 1
+    found = (entry.getPath().toString() for entry in _matches(spark, folder, pattern))
+    return ["/".join(path.split("/")[-levels:]) for path in found]
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths :func:`glob` would give, without fetching them."""
+    return len(_matches(spark, folder, pattern))
+
 
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The full path of the first match of a glob below ``folder``, if there is any."""
+    return next((entry.getPath().toString() for entry in _matches(spark, folder, pattern)), None)
 
-def data_files(spark: SparkSession, folders: Sequence[str]) -> list[str]:
-    """The URIs of the files that Spark would read below ``folders``, by Spark's own listing."""
+
+def _strings(spark: SparkSession):
+    return _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+
+
+def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``uri`` of each file that Spark would read below ``folders``, even one without bytes.
+
+    The names go from Spark's own listing to the tasks without leaving the JVM.
+    """
     listed = spark.read.format("binaryFile").load(list(folders))._jdf.inputFiles()
-    # Fetched as one string, since each element would be a call into the JVM.
-    return _java_class(spark, "org.apache.hadoop.util.StringUtils").join(" ", listed).split()
+    names = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
+    uris = DataFrame(spark._jsparkSession.createDataset(names, _strings(spark)).toDF(), spark)
+    tasks = max(1, min(len(listed), spark.sparkContext.defaultParallelism))
+    return uris.toDF("uri").repartition(tasks)
+
+
+def load_listed(reader: DataFrameReader, listing: DataFrame) -> DataFrame:
+    """Run ``reader`` over the paths in the column ``file``, which do not leave the JVM either."""
+    spark = listing.sparkSession
+    patterns = listing.select(F.regexp_replace("file", _GLOB_CHARACTERS, r"\\$0"))
+    paths = getattr(patterns._jdf, "as")(_strings(spark)).collect()
+    return DataFrame(reader._jreader.load(paths), spark)
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``source`` the name ``target`` in one step, even if that name is taken."""
+    file_system, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
+    # Mount tables and checksum files each add steps to a rename, so go below both.
+    folder = file_system.resolvePath(target_path.getParent()).toString()
+    source_path = file_system.resolvePath(source_path)
+    file_system, target_path = resolve(spark, join(folder, target_path.getName()))
+    checksummed = _java_class(spark, "org.apache.hadoop.fs.ChecksumFileSystem")
+    if checksummed._java_lang_class.isInstance(file_system):
+        file_system = file_system.getRawFileSystem()
+    try:
+        if file_system.rename(source_path, target_path):
+            return
+    except Py4JJavaError:
+        if not file_system.exists(target_path):
+            raise
+    # HDFS and object stores refuse a taken name unless they are told otherwise.
+    option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(source_path, target_path, overwrite)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,59 +1,96 @@
-"""Reading files whose columns differ, without losing a column or hiding that one is missing.
+"""What columns a file has, and reading files of one such layout.
 
 Spark takes a folder's schema from one file, or merges the schemas and fills the gaps with nulls.
-Here tasks look at every file's footer or header, and each group of files with the same columns,
-a layout, is scanned with its own schema.
+The first loses columns and the second hides that one is missing. Here tasks read every file's
+footer or header, through the Hadoop file system that Spark's own readers would use.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.sources import files
+from yardbook.functions.jvm import Java
+from yardbook.operators.scope import ANY_SEASON, SeasonRange
 from yardbook.sources.csv_format import csv_reader, header_schema
-from yardbook.sources.frames import local_frame, union_by_name
+from yardbook.sources.frames import union_by_name
 from yardbook.sources.schemas import incomplete_columns, mark_incomplete
 from yardbook.sources.tables import STRICT_READ
 
-# The layout of files without records, whose columns do not matter.
-EMPTY = "empty"
-
+_ANY = SeasonRange.of(ANY_SEASON)
 _HEADER_BYTES = 1 << 16
-
-
-def _layout(uri: str, is_csv: bool) -> str:
-    file_system, path = files.open_location(uri)
-    try:
-        if is_csv:
-            with file_system.open_input_stream(path) as stream:
-                columns, _, records = stream.read(_HEADER_BYTES).partition(b"\n")
-            has_records = bool(records) or len(columns) == _HEADER_BYTES
-        else:
-            with file_system.open_input_file(path) as file:
-                footer = pq.read_metadata(file)
-            columns = str([(f.name, f.type) for f in footer.schema.to_arrow_schema()]).encode()
-            has_records = footer.num_rows > 0
-    except (OSError, pa.ArrowException):
-        # A layout of its own, whose scan raises Spark's account of the damage.
-        return uri
-    return hashlib.sha256(columns).hexdigest() if has_records else EMPTY
-
-
-def _inspect(batches: Iterator[pa.RecordBatch], is_csv: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_layout(uri, is_csv) for uri in batch["uri"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+_PARQUET = "org.apache.parquet"
+_METADATA = f"{_PARQUET}.hadoop.metadata"
+# The Parquet types whose statistics are ordered as numbers.
+_NUMBER_TYPES = ("INT32", "INT64", "FLOAT", "DOUBLE")
+
+
+def _description(columns: Column, has_records: Column, first: Column, last: Column) -> Column:
+    return F.struct(
+        F.sha2(columns, 256).alias("layout"),
+        has_records.alias("has_records"),
+        first.alias("first_season"),
+        last.alias("last_season"),
+    )
+
+
+def _row_group_seasons(java: Java, group: Column) -> Column:
+    """The lowest and highest season of a row group; any season where it keeps no statistics."""
+
+    def is_season(chunk: Column) -> Column:
+        name = java.text(java.call(chunk, "getPath", f"{_METADATA}.ColumnPath"))
+        return F.lower(name) == "[season]"
+
+    def bounds(chunk: Column) -> Column:
+        statistics = java.call(chunk, "getStatistics", f"{_PARQUET}.column.statistics.Statistics")
+        low, high = (
+            java.text(java.call(statistics, end, "java.lang.String")).try_cast("double")
+            for end in ("minAsString", "maxAsString")
+        )
+        is_number = java.text(java.call(chunk, "getType", "java.lang.Enum")).isin(*_NUMBER_TYPES)
+        is_kept = java.call(statistics, "hasNonNullValue", T.BooleanType())
+        is_usable = is_kept & (is_number | (low == high)) & ~F.isnan(low + high)
+        ends = (F.least(F.greatest(end, F.lit(-1)), F.lit(_ANY.last + 1)) for end in (low, high))
+        return F.when(is_usable, F.array(*ends).cast("array<int>"))
+
+    chunks = java.elements(group, "getColumns", f"{_METADATA}.ColumnChunkMetaData")
+    known = F.get(F.transform(F.filter(chunks, is_season), bounds), 0)
+    return F.coalesce(known, F.lit([_ANY.first, _ANY.last]))
+
+
+def _describe_parquet(java: Java, path: Column) -> Column:
+    def describe(footer: Column) -> Column:
+        about = java.call(footer, "getFileMetaData", f"{_METADATA}.FileMetaData")
+        schema = java.call(about, "getSchema", f"{_PARQUET}.schema.MessageType")
+        columns = java.text(java.call(schema, "getFields", "java.lang.Object"))
+        groups = java.elements(footer, "getBlocks", f"{_METADATA}.BlockMetaData")
+        filled = F.filter(groups, lambda group: java.call(group, "getRowCount", T.LongType()) > 0)
+        seasons = F.flatten(F.transform(filled, lambda group: _row_group_seasons(java, group)))
+        return _description(columns, F.size(filled) > 0, F.array_min(seasons), F.array_max(seasons))
+
+    read = f"{_PARQUET}.hadoop.ParquetFileReader.readFooter"
+    footer = java.static(read, f"{_METADATA}.ParquetMetadata", java.hadoop_settings(), path)
+    # As the argument of a function, the footer is read once however often it is looked at.
+    return F.transform(F.array(footer), describe)[0]
+
+
+def _describe_csv(java: Java, path: Column) -> Column:
+    def describe(head: Column) -> Column:
+        header = F.substring_index(head, "\n", 1)
+        has_records = (F.length(head) > F.length(header) + 1) | (F.length(head) == _HEADER_BYTES)
+        return _description(header, has_records, F.lit(_ANY.first), F.lit(_ANY.last))
+
+    decompress = "org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream"
+    stream = java.static(decompress, "java.io.InputStream", java.hadoop_settings(), path)
+    size = F.lit(_HEADER_BYTES).cast("long")
+    stream = java.new("org.apache.commons.io.input.BoundedInputStream", stream, size)
+    stream = java.new("org.apache.commons.io.input.AutoCloseInputStream", stream)
+    head = F.decode(java.call(stream, "readAllBytes", T.BinaryType()), "ISO-8859-1")
+    return F.transform(F.array(head), describe)[0]
 
 
 @dataclass(frozen=True)
@@ -63,31 +100,25 @@ class FileFormat:
     spark: SparkSession
     csv_types: T.StructType | None = None
 
-    def layouts(self, folders: Sequence[str]) -> dict[str, list[str]]:
-        """The data files below ``folders`` by layout. Only their names reach the caller."""
-        uris = [(uri,) for uri in files.data_files(self.spark, folders)]
-        inspect = partial(_inspect, is_csv=self.csv_types is not None)
-        listed = local_frame(self.spark, uris, "uri string")
-        inspected = listed.mapInArrow(inspect, "uri string, layout string")
-        groups = defaultdict(list)
-        for uri, layout in sorted(inspected.collect()):
-            groups[layout].append(unquote(uri))
-        return dict(groups)
+    def describe(self, path: Column) -> Column:
+        """For a Hadoop ``Path``: ``layout``, ``has_records``, ``first_season``, ``last_season``.
 
-    def scan(self, path: str) -> DataFrame:
-        """Read a path whose files all have the same columns."""
-        return self._scan(path, [path])
-
-    def scan_files(self, paths: Sequence[str], root: str) -> DataFrame:
-        """Read files of one layout, with the columns that their folders below ``root`` name."""
-        patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-        return self._scan(paths[0], patterns, basePath=root)
+        Files have the same layout if they have the same columns, in the same order and types.
+        Computing this throws if the file cannot be read.
+        """
+        describe = _describe_parquet if self.csv_types is None else _describe_csv
+        return describe(Java(self.spark), path)
 
-    def _scan(self, example: str, patterns: list[str], **options) -> DataFrame:
+    def reader(self, example: str) -> DataFrameReader:
+        """A reader of files that have the layout of ``example``."""
         if self.csv_types is None:
-            return self.spark.read.options(**STRICT_READ, **options).parquet(*patterns)
+            return self.spark.read.format("parquet").options(**STRICT_READ)
         schema = header_schema(self.spark, example, self.csv_types) or self.csv_types
-        return csv_reader(self.spark, schema).load(patterns, **options)
+        return csv_reader(self.spark, schema)
+
+    def scan(self, path: str) -> DataFrame:
+        """Read a path whose files all have the same columns."""
+        return self.reader(path).load(path)
 
 
 def combine_layouts(scans: Sequence[DataFrame]) -> DataFrame:

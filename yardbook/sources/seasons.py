@@ -5,37 +5,23 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from pathlib import PurePosixPath
+from threading import Lock
 from typing import Protocol
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.operators.scope import (
-    DEFAULT_SEASONS,
-    FULL_HISTORY,
-    SeasonRange,
-    Seasons,
-    is_among,
-    seasons_in,
-)
-from yardbook.session import map_concurrently
+from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, SeasonRange, Seasons, is_among
 from yardbook.sources import files
-from yardbook.sources.layouts import EMPTY, FileFormat, combine_layouts
-from yardbook.sources.schemas import MissingColumns, require_columns
+from yardbook.sources.failures import DATA_ERRORS
+from yardbook.sources.file_index import SEASON_FOLDER, FileIndex
+from yardbook.sources.layouts import FileFormat, combine_layouts
+from yardbook.sources.schemas import require_columns
 from yardbook.sources.tables import table_path
 
-# What bad data or storage can raise, as opposed to a mistake in the calling code.
-DATA_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
-
-_SEASON_FOLDER = re.compile(r"(?:landed_)?season=([0-9]+)")
-
 
 class SeasonSource(Protocol):
     """What an export needs from its input."""
@@ -58,103 +44,71 @@ class WholeTable:
         return self._scan()
 
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
-        return [list(seasons)] if seasons else []
+        """All of ``seasons`` at once. A table that cannot be opened raises here, for them all."""
+        return [list(seasons)] if seasons and self._rows.columns else []
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
         return self._rows.where(is_among(seasons))
 
 
-def _grouped(keyed_seasons: Iterable[tuple[tuple, int]]) -> list[list[int]]:
+def _by_layouts(index: FileIndex, seasons: Sequence[int]) -> list[list[int]]:
+    """Those of ``seasons`` that have files, grouped by the columns of these."""
     groups = defaultdict(list)
-    for key, season in keyed_seasons:
-        groups[key].append(season)
-    return [batch for key, batch in groups.items() if key]
+    for season, layouts in index.layouts(seasons).items():
+        groups[layouts].append(season)
+    return [batch for layouts, batch in groups.items() if layouts]
 
 
 class FileFolder:
     """A table stored as a folder of files, any of which may hold any seasons and columns.
 
-    A season has the columns of the files that hold its rows. While all files agree, as they
-    usually do, nothing is scanned to find that out.
+    A season has the columns of the files that hold its rows, and no other file is scanned for it.
     """
 
     def __init__(self, file_format: FileFormat, path: str):
         self._format, self._path = file_format, path
 
     @cached_property
-    def _scans(self) -> list[DataFrame]:
-        layouts = self._format.layouts([self._path])
-        if len(layouts) <= 1:
-            return [self._format.scan(self._path)]
-        groups = (paths for layout, paths in layouts.items() if layout != EMPTY)
-        return [self._format.scan_files(paths, self._path) for paths in groups]
-
-    @cached_property
-    def _seasons_per_scan(self) -> list[list[int]]:
-        return map_concurrently(self._format.spark, seasons_in, self._scans)
-
-    def _holding(self, seasons: Sequence[int]) -> tuple[int, ...]:
-        """The numbers of the scans that may have rows of ``seasons``."""
-        if len(self._scans) == 1:
-            return (0,)
-        held = enumerate(self._seasons_per_scan)
-        return tuple(number for number, own in held if not set(own).isdisjoint(seasons))
+    def _index(self) -> FileIndex:
+        return FileIndex.of(self._format, self._path)
 
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
-        try:
-            return _grouped((self._holding([season]), season) for season in seasons)
-        except DATA_ERRORS:
-            # A file that cannot be read might hold any season. Loading raises the error again.
-            return [list(seasons)]
+        return _by_layouts(self._index, seasons)
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
-        scans = [self._scans[number] for number in self._holding(seasons)]
-        return combine_layouts(scans or self._scans).where(is_among(seasons))
-
-    def whole(self) -> DataFrame:
-        return combine_layouts(self._scans)
+        return self._index.scan(seasons).where(is_among(seasons))
 
 
 class LandedSeasons:
     """A folder with one subfolder per season, each read with its own columns.
 
-    A scan opens only the subfolders asked for, so damage to one season cannot affect another.
+    Only the subfolders asked for are listed, so damage to one season cannot affect another.
     """
 
     def __init__(self, file_format: FileFormat, path: str, folders: dict[int, str]):
         self._format, self._path, self._folders = file_format, path, folders
-        self._files: dict[int, dict[str, list[str]]] = {}
-
-    def _inspect(self, seasons: Sequence[int]) -> None:
-        """Find the files with records of each of ``seasons``, by layout."""
-        found = {season: {} for season in seasons if season not in self._files}
-        if found:
-            root = unquote(files.qualified(self._format.spark, self._path))
-            depth = len(PurePosixPath(root).parts)
-            for layout, paths in self._format.layouts([self._folders[s] for s in found]).items():
-                for path in paths if layout != EMPTY else []:
-                    season = int(_SEASON_FOLDER.fullmatch(PurePosixPath(path).parts[depth])[1])
-                    found[season].setdefault(layout, []).append(path)
-            self._files.update(found)
+        self._indexes: dict[frozenset[int], FileIndex] = {}
+        self._lock = Lock()
+
+    def _index(self, seasons: Sequence[int]) -> FileIndex:
+        """An index that covers the subfolders of ``seasons``."""
+        wanted = frozenset(seasons)
+        with self._lock:
+            if not any(wanted <= covered for covered in self._indexes):
+                folders = [self._folders[season] for season in seasons]
+                self._indexes[wanted] = FileIndex.of(self._format, self._path, folders)
+            return next(index for covered, index in self._indexes.items() if wanted <= covered)
 
     def batches(self, seasons: Sequence[int]) -> list[list[int]]:
         landed = [season for season in seasons if season in self._folders]
         try:
-            self._inspect(landed)
+            return _by_layouts(self._index(landed), landed) if landed else []
         except DATA_ERRORS:
             # Loading a season alone raises its error again, for the caller to report.
             return [[season] for season in landed]
-        return _grouped((tuple(sorted(self._files[season])), season) for season in landed)
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
-        self._inspect(seasons)
-        groups = defaultdict(list)
-        for season in seasons:
-            for layout, paths in self._files[season].items():
-                groups[layout] += paths
-        listed = groups.values() or [[self._folders[season] for season in seasons]]
-        scans = [self._format.scan_files(paths, self._path) for paths in listed]
-        return combine_layouts(scans).drop("landed_season")
+        return self._index(seasons).scan(seasons).drop("landed_season")
 
 
 Source = SeasonSource | DataFrame | str | os.PathLike
@@ -174,7 +128,7 @@ def open_source(
         return source
 
     path, file_format = os.fspath(source), FileFormat(spark, csv_types)
-    matches = map(_SEASON_FOLDER.fullmatch, files.list_names(spark, path, "*season=*"))
+    matches = map(re.compile(SEASON_FOLDER).fullmatch, files.list_names(spark, path, "*season=*"))
     folders = {int(match[1]): files.join(path, match[0]) for match in matches if match}
     if folders or (files.is_folder(spark, path) and not any(files.list_names(spark, path))):
         return LandedSeasons(file_format, path, folders)
@@ -186,7 +140,14 @@ def open_source(
 def scan_checked(spark: SparkSession, path: str) -> DataFrame:
     """A whole Parquet table, in which columns that only some files have are marked incomplete."""
     parquet = FileFormat(spark)
-    return FileFolder(parquet, path).whole() if files.is_folder(spark, path) else parquet.scan(path)
+    if files.is_folder(spark, path):
+        return FileIndex.of(parquet, path).scan_all()
+    return parquet.scan(path)
+
+
+def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """:func:`scan_checked` of one input table."""
+    return scan_checked(spark, table_path(data_dir, table))
 
 
 def scan_seasons(
