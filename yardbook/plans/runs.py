@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardbook.functions.names import export_name
 from yardbook.plans.requests import ExportRequest
+from yardbook.session import work_through
 from yardbook.sources.export_folder import ExportFolder, exported_columns, gather_seasons
+from yardbook.sources.failures import DATA_ERRORS, describe_failure
 from yardbook.sources.frames import local_frame, union_by_name
-from yardbook.sources.seasons import DATA_ERRORS, SeasonSource, Source, open_source
+from yardbook.sources.seasons import SeasonSource, Source, open_source
 
 logger = logging.getLogger(__name__)
 
@@ -56,35 +57,37 @@ class ExportRun:
     folder: ExportFolder
     records: dict[int, int] = field(default_factory=dict)
     errors: dict[int, str] = field(default_factory=dict)
-    schemas: list[T.StructType] = field(default_factory=list)
+    schemas: set[T.StructType] = field(default_factory=set)
 
     def export(self, source: Source, seasons: Sequence[int]) -> None:
         """Write ``seasons``, as many as possible per Spark job.
 
-        Only when such a job fails are its seasons retried one by one, so that a healthy run
-        scans its input once and a damaged season costs no other season its export.
+        A healthy run scans its input once. A job that fails is tried again as two halves, side
+        by side, so one damaged season of 27 is singled out in five steps and costs no other season
+        its export.
         """
         try:
             source = open_source(self.folder.spark, source)
+            batches = source.batches(seasons)
         except DATA_ERRORS as error:
+            message = describe_failure(error)
             for season in seasons:
-                self.fail(season, _message(error))
+                self.fail(season, message)
             return
-        for batch in source.batches(seasons):
-            try:
-                self._write(source.load(batch), batch)
-            except DATA_ERRORS as error:
-                logger.warning("retrying season by season after: %s", _message(error))
-                for season in batch:
-                    self._export_alone(source, season)
-
-    def _export_alone(self, source: SeasonSource, season: int) -> None:
+        work_through(self.folder.spark, partial(self._attempt, source), batches)
+
+    def _attempt(self, source: SeasonSource, batch: Sequence[int]) -> list[Sequence[int]]:
+        """Write a batch of seasons, or return the halves to try instead."""
         try:
-            rows = source.load([season])
-            if not rows.isEmpty():
-                self._write(rows, [season])
+            self._write(source.load(batch), batch)
         except DATA_ERRORS as error:
-            self.fail(season, _message(error))
+            message = describe_failure(error)
+            if len(batch) > 1:
+                logger.warning("halving seasons %d to %d after: %s", batch[0], batch[-1], message)
+                return [batch[: len(batch) // 2], batch[len(batch) // 2 :]]
+            if not _is_empty(source, batch):
+                self.fail(batch[0], message)
+        return []
 
     def _write(self, rows: DataFrame, seasons: Sequence[int]) -> None:
         dataset, season_type = self.request.dataset, self.request.season_type
@@ -94,9 +97,7 @@ class ExportRun:
         for season, records in written.items():
             logger.info("%s: season %d written, %d records", dataset.name, season, records)
         self.records.update(written)
-        schema = exported_columns(lines, dataset.split_by).schema
-        if schema not in self.schemas:
-            self.schemas.append(schema)
+        self.schemas.add(exported_columns(lines, dataset.split_by).schema)
 
     def fail(self, season: int, message: str) -> None:
         logger.error("%s: season %d failed: %s", self.request.dataset.name, season, message)
@@ -143,19 +144,18 @@ class ExportRun:
         """
         names = self.checked().folder.names()
         if len(self.schemas) == 1 and len(names) == len(self.records):
-            return self.folder.read(self.schemas[0], names)
+            return self.folder.read(*self.schemas, names)
         samples = [local_frame(self.folder.spark, [], schema) for schema in self.schemas]
         types = union_by_name(samples).schema if samples else None
         return self.folder.read_by_header(types).drop("export_columns")
 
 
-def _message(error: Exception) -> str:
-    """The first line of an error, or for a Java one of the first cause that names a condition."""
-    text = str(error)
-    if isinstance(error, Py4JJavaError):
-        condition = re.search(r"\[[A-Z][A-Z_.]+\] .*", text)
-        text = condition[0] if condition else error.java_exception.toString()
-    return text.strip().partition("\n")[0] or type(error).__name__
+def _is_empty(source: SeasonSource, seasons: Sequence[int]) -> bool:
+    """Whether ``seasons`` are known to have no rows, so that nothing about them can fail."""
+    try:
+        return source.load(seasons).isEmpty()
+    except DATA_ERRORS:
+        return False
 
 
 def run_export(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -57,3 +57,21 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def work_through(
+    spark: SparkSession, action: Callable[[Item], Iterable[Item]], items: Iterable[Item]
+) -> None:
+    """Like :func:`map_concurrently`, for an action that returns further items to work on.
+
+    Each of these is started at once, without waiting for the actions that are still running.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+
+        def start(items: Iterable[Item]) -> set:
+            return {pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+
+        running = start(items)
+        while running:
+            finished, running = wait(running, return_when=FIRST_COMPLETED)
+            running |= start(item for future in finished for item in future.result())
