@@ -16,7 +16,7 @@ def run(spark, monkeypatch):
 
 
 def export_names(folder):
-    return {path.parent.name.partition("=")[2] + path.suffix for path in stored_files(folder)}
+    return {path.parents[1].name.partition("=")[2] + path.suffix for path in stored_files(folder)}
 
 
 def test_export_defaults_to_the_current_regular_season(run, tmp_path, capsys):
@@ -114,3 +114,27 @@ def test_queries_are_listed_and_run_by_name(run, capsys):
     assert "career_totals" in capsys.readouterr().out
     run("query", "career_totals")
     assert "best_season" in capsys.readouterr().out
+
+
+def test_single_files_bear_the_export_names_and_can_be_listed_and_audited(run, tmp_path, capsys):
+    options = f"--output={tmp_path}", "--single-files"
+    assert run("export", "schedule_data", "--seasons=2024:2025", *options) == 0
+    delivered = sorted(str(path.relative_to(tmp_path)) for path in stored_files(tmp_path))
+    assert delivered == [f"schedule_data/schedule_data_{year}.csv" for year in (2024, 2025)]
+
+    capsys.readouterr()
+    main(["manifest", "schedule_data", *options])
+    run("export", "schedule_data", "--seasons=2023:2024", "--audit", *options)
+    report = capsys.readouterr().out
+    assert all(text in report for text in (*delivered, "missing", "current"))
+
+
+def test_a_rerun_can_be_rolled_back_and_a_tables_layouts_listed(run, tmp_path, capsys):
+    for _ in range(2):
+        run("export", "schedule_data", f"--output={tmp_path}", "--part-mb=1")
+    assert "export_copy=b" in capsys.readouterr().out
+    main(["roll-back", "schedule_data", "schedule_data_2025.csv", f"--output={tmp_path}"])
+    assert capsys.readouterr().out.endswith("export_copy=a\n")
+
+    run("layouts", "schedules")
+    assert "2014" in capsys.readouterr().out

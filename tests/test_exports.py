@@ -89,7 +89,7 @@ def test_files_are_plain_csv_with_a_header_and_na_for_missing(spark, tmp_path):
     shuffled = roster.select(F.lit(1).alias("extra"), *reversed(ROSTER_COLUMNS))
     export_roster(spark, shuffled, tmp_path)
 
-    (part,) = (tmp_path / "roster_data" / "export=roster_data_2025").glob("*.csv")
+    (part,) = (tmp_path / "roster_data" / "export=roster_data_2025").glob("*/*.csv")
     header, record = csv.reader(part.read_text().splitlines())
     assert header == list(ROSTER_COLUMNS)
     assert record == ["2025", 'The "A", team', *["NA"] * 28]

@@ -14,6 +14,7 @@ from yardbook.plans.requests import ExportRequest
 from yardbook.sources.csv_format import MISSING
 from yardbook.sources.export_folder import ExportFolder
 from yardbook.sources.frames import local_frame, union_by_name
+from yardbook.sources.season_folder import FolderKind, SeasonFolder
 from yardbook.sources.seasons import Source, open_source
 
 _MEASURES = ("plays", "touchdowns")
@@ -21,7 +22,10 @@ _LEVELS = {"weekly": WEEKLY_STATS, "season": SEASON_STATS}
 
 
 def reconcile_exports(
-    spark: SparkSession, output: str, season_type: str = DEFAULT_SEASON_TYPE
+    spark: SparkSession,
+    output: str,
+    season_type: str = DEFAULT_SEASON_TYPE,
+    kind: FolderKind = ExportFolder,
 ) -> DataFrame:
     """Players whose weekly lines under ``output`` do not add up to their season line.
 
@@ -30,7 +34,7 @@ def reconcile_exports(
     """
     types = T.StructType.fromDDL("season int, player_id string, plays bigint, touchdowns bigint")
     weekly, season = (
-        dataset.folder(spark, output)
+        dataset.folder(spark, output, kind)
         .read_by_header(types, season_type)
         .select(*SEASON_KEY, *_MEASURES, F.lit(level).alias("level"))
         for level, dataset in _LEVELS.items()
@@ -44,7 +48,7 @@ def reconcile_exports(
     return weekly.union(season).groupBy(*SEASON_KEY).agg(*totals).where(weekly_line != season_line)
 
 
-def diff_exports(old: ExportFolder, new: ExportFolder) -> DataFrame:
+def diff_exports(old: SeasonFolder, new: SeasonFolder) -> DataFrame:
     """The records that differ between two folders of one dataset, for review before publishing.
 
     Values are compared as text and by column name, in any row order. ``change`` is how many more
@@ -79,14 +83,18 @@ def _balance(due: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def audit_export(
-    spark: SparkSession, request: ExportRequest, source: Source, output: str
+    spark: SparkSession,
+    request: ExportRequest,
+    source: Source,
+    output: str,
+    kind: FolderKind = ExportFolder,
 ) -> DataFrame:
     """Compare, in every column, what ``request`` would export now with what ``output`` holds.
 
     There is one row per season with records due. Its ``verdict`` is ``missing`` without a finished
     export, ``stale`` if records are outdated or surplus, and otherwise ``current``.
     """
-    dataset, folder = request.dataset, request.dataset.folder(spark, output)
+    dataset, folder = request.dataset, request.dataset.folder(spark, output, kind)
     opened = open_source(spark, source)
     balances = [local_frame(spark, [], "season int, due bigint, stored bigint")]
     for batch in opened.batches(list(request.seasons)):

@@ -32,8 +32,12 @@ from yardbook.plans.runs import ExportRun, run_export
 from yardbook.players.catalogue import CATALOGUES
 from yardbook.rosters.archive import export_archive, read_archive
 from yardbook.session import build_session, map_concurrently
+from yardbook.sources.delivery_folder import DeliveryFolder
 from yardbook.sources.export_folder import ExportFolder
+from yardbook.sources.file_index import FileIndex
+from yardbook.sources.layouts import FileFormat
 from yardbook.sources.schemas import INPUT_TYPES
+from yardbook.sources.season_folder import FolderKind, SeasonFolder
 from yardbook.sources.seasons import SeasonSource, open_source
 from yardbook.sources.tables import read_table, table_path
 
@@ -55,6 +59,7 @@ def add_commands(commands) -> None:
     exporting.add_argument("--dry-run", action="store_true", help="only count the records")
     exporting.add_argument("--audit", action="store_true", help="only say which exports are stale")
     exporting.add_argument("--model", help="for a catalogue: a stored expected points model")
+    exporting.add_argument("--part-mb", type=int, help="bound on the size of a part file")
     exporting.set_defaults(request_args=[])
 
     archiving = add_command(commands, "export-archive", export_roster_archive)
@@ -77,9 +82,27 @@ def add_commands(commands) -> None:
     comparing.add_argument("--against", required=True, help="root of the older exports")
     add_result_option(comparing)
 
-    for parser in (exporting, archiving, listing, reconciling, comparing):
+    undoing = add_command(commands, "roll-back", roll_back)
+    undoing.add_argument("dataset", choices=_EXPORTABLE)
+    undoing.add_argument("name", help="the export, such as roster_data_2025.csv")
+
+    for parser in (exporting, listing, reconciling, comparing):
+        parser.add_argument("--single-files", action="store_true", help="one named file per season")
+    for parser in (exporting, archiving, listing, reconciling, comparing, undoing):
         parser.add_argument("--output", default="output", help="root of exports (default: output)")
 
+    indexing = add_command(commands, "layouts", layouts)
+    indexing.add_argument("table", choices=INPUT_TYPES)
+    add_data_option(indexing)
+    add_result_option(indexing)
+
+
+def _kind(options: Namespace) -> FolderKind:
+    if options.single_files:
+        return DeliveryFolder
+    part_mb = getattr(options, "part_mb", None)
+    return partial(ExportFolder, max_part_bytes=part_mb << 20) if part_mb else ExportFolder
+
 
 def export(options: Namespace) -> int:
     """Export a dataset as one CSV export per season.
@@ -98,7 +121,8 @@ def export(options: Namespace) -> int:
 
     spark = build_session("yardbook export")
     if options.dry_run or options.audit:
-        look = partial(audit_export, output=options.output) if options.audit else preview_export
+        audit = partial(audit_export, output=options.output, kind=_kind(options))
+        look = audit if options.audit else preview_export
         for request in requests:
             seasons = look(spark, request, _source(spark, request, options))
             seasons.sort("season").show(_ALL_ROWS, truncate=False)
@@ -119,10 +143,10 @@ def _source(spark: SparkSession, request: ExportRequest, options: Namespace) ->
 
 
 def _run(spark: SparkSession, request: ExportRequest, options: Namespace) -> ExportRun:
-    source = _source(spark, request, options)
+    source, kind = _source(spark, request, options), _kind(options)
     if options.resume:
-        return ResumableBackfill(spark, request, options.output, options.resume).run(source)
-    return run_export(spark, request, source, options.output)
+        return ResumableBackfill(spark, request, options.output, options.resume, kind).run(source)
+    return run_export(spark, request, source, options.output, kind)
 
 
 def _report(runs: list[ExportRun], strict: bool) -> int:
@@ -145,9 +169,11 @@ def export_roster_archive(options: Namespace) -> int:
     return _report([export_archive(archive, options.output, seasons)], options.strict)
 
 
-def _stored(dataset: str, output: str, season_type: str | None = None) -> ExportFolder:
+def _stored(
+    dataset: str, output: str, kind: FolderKind, season_type: str | None = None
+) -> SeasonFolder:
     """A folder that must hold exports, since comparing nothing would look like agreement."""
-    folder = _EXPORTABLE[dataset].folder(build_session(), output)
+    folder = _EXPORTABLE[dataset].folder(build_session(), output, kind)
     for name in folder.unfinished():
         logger.warning("leaving out %s, which was never finished", name)
     if not folder.names(season_type):
@@ -157,17 +183,31 @@ def _stored(dataset: str, output: str, season_type: str | None = None) -> Export
 
 def manifest(options: Namespace) -> None:
     """List a dataset's stored exports with their records, sizes and locations."""
-    folder = _stored(options.dataset, options.output)
+    folder = _stored(options.dataset, options.output, _kind(options))
     folder.manifest().sort("export_name").show(_ALL_ROWS, truncate=False)
 
 
 def reconcile(options: Namespace) -> None:
     """List the players whose weekly exports do not add up to their season export."""
-    spark = _stored(SEASON_STATS.name, options.output, options.season_type).spark
-    deliver(reconcile_exports(spark, options.output, options.season_type), options)
+    spark = _stored(SEASON_STATS.name, options.output, _kind(options), options.season_type).spark
+    deliver(reconcile_exports(spark, options.output, options.season_type, _kind(options)), options)
 
 
 def diff(options: Namespace) -> None:
     """List the records in which a dataset's exports differ from an older set."""
-    old, new = (_stored(options.dataset, root) for root in (options.against, options.output))
+    roots = options.against, options.output
+    old, new = (_stored(options.dataset, root, _kind(options)) for root in roots)
     deliver(diff_exports(old, new), options)
+
+
+def roll_back(options: Namespace) -> None:
+    """Return an export to the copy that its last rerun replaced."""
+    folder = _EXPORTABLE[options.dataset].folder(build_session(), options.output)
+    folder.roll_back(options.name)
+    print(folder.location(options.name))
+
+
+def layouts(options: Namespace) -> None:
+    """Count a table's files by their columns and their span of seasons, from footers alone."""
+    index = FileIndex.of(FileFormat(build_session()), table_path(options.data, options.table))
+    deliver(index.summary(), options)

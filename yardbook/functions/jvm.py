@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Type = str | T.DataType
@@ -66,14 +67,15 @@ class Java:
         shipped = self._named("org.apache.spark.util.SerializableConfiguration")(settings)
         return self.call(self._constant(shipped), "value", "org.apache.hadoop.conf.Configuration")
 
-    def total_before(self, amount: Column) -> Column:
+    def total_before(self, amount: Column, group: Column | None = None, groups: int = 1) -> Column:
         """The sum of ``amount`` over the task's earlier rows, for which a window would shuffle.
 
-        Every attempt of a task gets its own copy of the counter.
+        With a ``group`` number below ``groups``, each group has its own sum. Every attempt of a
+        task gets its own copy of the counters.
         """
-        counter = self._constant(self._named("java.util.concurrent.atomic.AtomicLong")())
-        added = [amount.cast("long")]
-        return self._invoke(counter, "getAndAdd", T.LongType(), added, repeatable=False)
+        counters = self._constant(self._named("java.util.concurrent.atomic.AtomicLongArray")(groups))
+        added = [F.lit(0) if group is None else group.cast("int"), amount.cast("long")]
+        return self._invoke(counters, "getAndAdd", T.LongType(), added, repeatable=False)
 
     def _invoke(self, target: Column, method: str, returns: Type, arguments, repeatable) -> Column:
         invoke = self._named(f"{_EXPRESSIONS}.objects.Invoke")

@@ -7,16 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardbook.operators.scope import DEFAULT_SEASON_TYPE, FULL_HISTORY, Seasons
+from yardbook.operators.scope import DEFAULT_SEASON_TYPE, DEFAULT_SEASONS, FULL_HISTORY, Seasons
 from yardbook.plans.datasets import DATASETS
 from yardbook.plans.requests import ExportRequest
 from yardbook.plans.runs import FAILED, ExportRun, combined_status, run_export, summarize_runs
 from yardbook.session import map_concurrently
 from yardbook.sources import files
+from yardbook.sources.delivery_folder import DeliveryFolder
 from yardbook.sources.export_folder import ExportFolder
-from yardbook.sources.frames import local_frame
+from yardbook.sources.frames import local_frame, union_by_name
 from yardbook.sources.journal import Journal
 from yardbook.sources.scratch import scratch_folder
+from yardbook.sources.season_folder import FolderKind, SeasonFolder
 from yardbook.sources.seasons import Source
 from yardbook.sources.tables import table_path
 
@@ -30,6 +32,7 @@ def export_all(
     output: str,
     seasons: Seasons = FULL_HISTORY,
     season_type: str = DEFAULT_SEASON_TYPE,
+    kind: FolderKind = ExportFolder,
 ) -> list[ExportRun]:
     """Export season statistics, weekly statistics, rosters and the schedule side by side.
 
@@ -39,11 +42,30 @@ def export_all(
     requests = [ExportRequest.of(dataset, seasons, season_type) for dataset in DATASETS.values()]
 
     def export(request: ExportRequest) -> ExportRun:
-        return run_export(spark, request, sources[request.dataset.table], output)
+        return run_export(spark, request, sources[request.dataset.table], output, kind)
 
     return map_concurrently(spark, export, requests)
 
 
+def deliver_all(
+    spark: SparkSession,
+    sources: Mapping[str, Source],
+    output: str,
+    seasons: Seasons = DEFAULT_SEASONS,
+    season_type: str = DEFAULT_SEASON_TYPE,
+    kind: type[DeliveryFolder] = DeliveryFolder,
+) -> DataFrame:
+    """:func:`export_all` as one named file per season, and a row for each file that was due.
+
+    ``file`` is its path below ``output``, and ``status`` is ``written`` or ``failed``, with the
+    cause in ``error``. ``stored_records`` is counted by reading the file afterwards, so for a
+    failed season it is that of the older file, or 0 without one. Empty seasons keep their older
+    files and are not listed.
+    """
+    runs = export_all(spark, sources, output, seasons, season_type, kind)
+    return union_by_name(run.receipt() for run in runs)
+
+
 def sources_in(data_dir: str) -> dict[str, str]:
     """The inputs of :func:`export_all`, all taken from one data folder."""
     return {dataset.table: table_path(data_dir, dataset.table) for dataset in DATASETS.values()}
@@ -62,10 +84,11 @@ class ResumableBackfill:
     request: ExportRequest
     output: str
     name: str = "backfill"
+    kind: FolderKind = ExportFolder
 
     @property
-    def folder(self) -> ExportFolder:
-        return self.request.dataset.folder(self.spark, self.output)
+    def folder(self) -> SeasonFolder:
+        return self.request.dataset.folder(self.spark, self.output, self.kind)
 
     def _journal(self, kind: str) -> Journal:
         seasons, season_type = self.request.seasons, self.request.season_type or "ALL"

@@ -18,6 +18,7 @@ from yardbook.sources.schemas import (
     with_declared_types,
     without_incomplete,
 )
+from yardbook.sources.season_folder import FolderKind
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,9 @@ class Dataset:
             self.build(without_incomplete(rows), season_type)
         return self.build(rows, season_type)
 
-    def folder(self, spark: SparkSession, output: str) -> ExportFolder:
-        return ExportFolder(spark, files.join(output, self.name), self.prefix)
+    def folder(self, spark: SparkSession, output: str, kind: FolderKind = ExportFolder):
+        """The dataset's folder under the root ``output``."""
+        return kind(spark, files.join(output, self.name), self.prefix)
 
 
 def stats_dataset(

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from yardbook.functions.names import export_name
 from yardbook.plans.requests import ExportRequest
 from yardbook.session import work_through
-from yardbook.sources.export_folder import ExportFolder, exported_columns, gather_seasons
+from yardbook.sources.export_folder import ExportFolder
 from yardbook.sources.failures import DATA_ERRORS, describe_failure
 from yardbook.sources.frames import local_frame, union_by_name
+from yardbook.sources.season_folder import FolderKind, SeasonFolder, exported_columns
 from yardbook.sources.seasons import SeasonSource, Source, open_source
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ WRITTEN, EMPTY, FAILED = "written", "empty", "failed"
 _STATUS_SCHEMA = (
     "dataset string, season int, status string, records bigint, export_name string, error string"
 )
+_RECEIPT_SCHEMA = "export_name string, season int, status string, error string"
 
 
 class Outcome(NamedTuple):
@@ -54,7 +56,7 @@ class ExportRun:
     """
 
     request: ExportRequest
-    folder: ExportFolder
+    folder: SeasonFolder
     records: dict[int, int] = field(default_factory=dict)
     errors: dict[int, str] = field(default_factory=dict)
     schemas: set[T.StructType] = field(default_factory=set)
@@ -92,7 +94,7 @@ class ExportRun:
     def _write(self, rows: DataFrame, seasons: Sequence[int]) -> None:
         dataset, season_type = self.request.dataset, self.request.season_type
         lines = dataset.lines(rows, season_type)
-        lines = gather_seasons(lines) if dataset.aggregated else lines
+        lines = self.folder.gather(lines) if dataset.aggregated else lines
         written = self.folder.write(lines, seasons, season_type, dataset.split_by)
         for season, records in written.items():
             logger.info("%s: season %d written, %d records", dataset.name, season, records)
@@ -126,6 +128,22 @@ class ExportRun:
         sized = status.join(sizes, "export_name", "left")
         return sized.select(*status.columns, "size_bytes", "size_mb", "location")
 
+    def receipt(self) -> DataFrame:
+        """Per season that was written or failed: its ``file`` and the records now stored in it."""
+        due = {
+            export_name(self.folder.prefix, season, self.request.season_type): self.outcome(season)
+            for season in {*self.records, *self.errors}
+        }
+        rows = [(name, each.season, each.status, each.error) for name, each in due.items()]
+        stored = self.folder.read_by_header(among=due).groupBy("export_name").count()
+        file = F.concat(F.lit(f"{self.request.dataset.name}/"), "export_name").alias("file")
+        records = F.coalesce("count", F.lit(0)).alias("stored_records")
+        return (
+            local_frame(self.folder.spark, rows, _RECEIPT_SCHEMA)
+            .join(stored, "export_name", "left")
+            .select(file, "season", "status", records, "error")
+        )
+
     def summary(self) -> DataFrame:
         return summarize_runs(self.status())
 
@@ -159,14 +177,18 @@ def _is_empty(source: SeasonSource, seasons: Sequence[int]) -> bool:
 
 
 def run_export(
-    spark: SparkSession, request: ExportRequest, source: Source, output: str
+    spark: SparkSession,
+    request: ExportRequest,
+    source: Source,
+    output: str,
+    kind: FolderKind = ExportFolder,
 ) -> ExportRun:
     """Export the requested seasons under ``output``, one CSV export per season.
 
     A rerun replaces only the exports that it produces. A season that is empty or fails keeps its
     older export, and failures are reported in the result instead of being raised.
     """
-    run = ExportRun(request, request.dataset.folder(spark, output))
+    run = ExportRun(request, request.dataset.folder(spark, output, kind))
     run.export(source, list(request.seasons))
     return run
 

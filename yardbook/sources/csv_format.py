@@ -8,18 +8,15 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardbook.sources import files
-from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.tables import STRICT_READ, read_table
+from yardbook.sources.tables import STRICT_READ
 
 MISSING = "NA"
 
-# A file whose records may span lines can only be read by one task, so files are kept moderate.
-MAX_RECORDS_PER_FILE = 2_000_000
-
 _DIALECT = {
     "header": True,
     "nullValue": MISSING,
@@ -34,7 +31,6 @@ _DIALECT = {
 _WRITER_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
 }
 
 # With column pruning, a record that was cut off after the selected columns would go unnoticed.
@@ -52,6 +48,12 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, **_WRITER_OPTIONS)
 
 
+def csv_record(*values: Column | str) -> Column:
+    """``values`` as one record of the export dialect, without its line ending."""
+    options = {key: str(value) for key, value in (_DIALECT | _WRITER_OPTIONS).items()}
+    return F.to_csv(F.struct(*values), options)
+
+
 def csv_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     """A reader of the export dialect that fails on a wrong header or a malformed record."""
     return spark.read.format("csv").schema(schema).options(**_DIALECT, **_READER_OPTIONS)
@@ -64,18 +66,9 @@ def header_schema(spark: SparkSession, path: str, types: T.StructType) -> T.Stru
     reads them. A folder without CSV files gives None.
     """
     if files.is_folder(spark, path):
-        part = next(files.list_names(spark, path, "*.csv*"), None)
-        if part is None:
+        path = files.first_match(spark, path, "[^._]*.csv*")
+        if path is None:
             return None
-        path = files.join(path, part)
     (header,) = csv.reader([files.read_first_line(spark, path).removeprefix("\ufeff")])
     known = {field.name: field.dataType for field in types}
     return T.StructType([T.StructField(name, known.get(name, T.StringType())) for name in header])
-
-
-def query_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracking feed after a trip through CSV, NaN, infinities and decimals included."""
-    tracking = read_table(spark, data_dir, "tracking_stats")
-    path = files.join(scratch_folder(spark, "csv"), "tracking_stats")
-    csv_writer(tracking).save(path)
-    return csv_reader(spark, tracking.schema).load(path)

@@ -1,45 +1,40 @@
-"""A dataset's folder of per-season CSV exports.
+"""A dataset's folder of per-season CSV exports that many tasks can write and read at once.
 
-An export is a directory of part files, ``<folder>/export=roster_data_2025/part-*.csv``,
-so that many tasks can write and read a large season at once. Every part has the header, and
-``season`` stays a column inside the files.
+An export is a directory of part files. Every part has the header, and ``season`` stays a column
+inside the files. There is room for two copies of each export::
 
-Publishing the parts is not atomic on every file system. An export therefore counts only once it
-has an empty file ``_COMPLETE-<number of parts>``, which is made after all of them are in place.
+    <folder>/export=roster_data_2025/export_copy=a/part-*.csv
+    <folder>/export=roster_data_2025/export_copy=a/_COMPLETE-<revision>-<number of parts>
+    <folder>/export=roster_data_2025/export_copy=b/...
+
+The copy in use is the one with the highest revision whose parts are all there. A rerun writes the
+other copy, and switches to it by creating its empty ``_COMPLETE`` file. That is one step on every
+file system, so no stop leaves a season without its export, and no reader loses its files to the
+rerun. The replaced copy stays until the rerun after that.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.functions.names import (
-    EXTENSION,
-    export_name,
-    export_season,
-    export_stem,
-    quoted,
-    type_suffix,
-    with_extension,
-)
-from yardbook.operators.scope import is_among, seasons_in
+from yardbook.functions.names import EXTENSION, export_name, export_stem, with_extension
 from yardbook.sources import files
-from yardbook.sources.csv_format import csv_reader, csv_writer, header_schema
-from yardbook.sources.frames import local_frame, union_by_name
-
-_PARTITION = "export="
-_STEM = T.StructField("export", T.StringType())
-_LISTING = T.StructType([_STEM, T.StructField("length", T.LongType())])
+from yardbook.sources.csv_format import csv_writer
+from yardbook.sources.csv_parts import MAX_PART_BYTES, replace_csv_folders
+from yardbook.sources.frames import local_frame
+from yardbook.sources.season_folder import SeasonCounts, SeasonFolder, exported_columns
 
-# Records are counted during the write with one counter per season; beyond this many seasons it
-# is cheaper to look up first which of them occur.
-_MAX_COUNTERS = 64
+_EXPORT, _COPY, _NUMBER = "export", "export_copy", "export_number"
+_MARK = re.compile(f"{_EXPORT}=(.+)/{_COPY}=([ab])/_COMPLETE-([0-9]+)-([0-9]+)")
 
 
 def gather_seasons(rows: DataFrame) -> DataFrame:
@@ -50,142 +45,107 @@ def gather_seasons(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "season")
 
 
-def exported_columns(rows: DataFrame, split_by: str) -> DataFrame:
-    """A ``split_by`` column other than ``season`` only routes rows and is not written."""
-    return rows if split_by == "season" else rows.drop(split_by)
+class _Mark(NamedTuple):
+    """What the name of a ``_COMPLETE`` file says."""
+
+    revision: int
+    copy: str
+    parts: int
 
 
 @dataclass(frozen=True)
-class ExportFolder:
-    """The exports under ``path``, whose names start with ``prefix``."""
+class ExportFolder(SeasonFolder):
+    """Exports as directories of parts that hold at most about ``max_part_bytes`` each."""
 
-    spark: SparkSession
-    path: str
-    prefix: str
+    max_part_bytes: int = MAX_PART_BYTES
 
-    def names(self, season_type: str | None = None) -> list[str]:
-        """Names of the finished exports, or those of one season type, whichever run wrote them."""
-        return [name for name in self._begun(season_type) if self._is_finished(name)]
+    def locations(self) -> dict[str, str]:
+        return {
+            name: self._copy(name, copy)
+            for name, marks in self._marks().items()
+            for copy in islice(self._finished(name, marks), 1)
+        }
+
+    def location(self, name: str) -> str:
+        """Where an export lies; for one that was never finished, where it will be written."""
+        return self._copy(name, next(self._finished(name, self._marks()[name]), "a"))
 
     def unfinished(self) -> list[str]:
-        """Names of the exports that a stop left half published. No reader here sees them."""
-        return [name for name in self._begun() if not self._is_finished(name)]
+        begun = files.list_names(self.spark, self.path, f"{_EXPORT}=*")
+        names = {entry.partition("=")[2] + EXTENSION for entry in begun}
+        return sorted(names.difference(self.locations()))
 
-    def location(self, name: str) -> str:
-        return files.join(self.path, _PARTITION + name.removesuffix(EXTENSION))
-
-    def _full_location(self, stem: str) -> Column:
-        """Where an export lies: an absolute path if it is local, otherwise a URI."""
-        root = unquote(files.qualified(self.spark, self.path)).removeprefix("file:")
-        return F.concat(F.lit(files.join(root, _PARTITION)), stem)
-
-    def _begun(self, season_type: str | None = None) -> list[str]:
-        return [
-            entry.removeprefix(_PARTITION) + EXTENSION
-            for entry in sorted(files.list_names(self.spark, self.path))
-            if entry.startswith(_PARTITION) and entry.endswith(type_suffix(season_type))
-        ]
-
-    def _mark(self, name: str) -> str:
-        parts = files.count_matches(self.spark, self.location(name), f"*{EXTENSION}")
-        return files.join(self.location(name), f"_COMPLETE-{parts}")
-
-    def _is_finished(self, name: str) -> bool:
-        return files.exists(self.spark, self._mark(name))
-
-    def write(
-        self,
-        rows: DataFrame,
-        seasons: Sequence[int],
-        season_type: str | None = None,
-        split_by: str = "season",
-    ) -> dict[int, int]:
-        """Replace the exports of those ``seasons`` that have rows and return their record counts.
-
-        Other exports are not touched. Files are staged and published only once every task has
-        succeeded, so a failed write leaves the older exports as they were.
-        """
-        rows = rows.where(is_among(seasons, split_by))
-        if len(seasons) > _MAX_COUNTERS:
-            seasons = seasons_in(rows, split_by)
-        if not seasons:
-            return {}
-        counts = Observation()
-        counters = [F.expr(f"count_if({split_by} = {year}) AS `{int(year)}`") for year in seasons]
-        stem = export_stem(self.prefix, season_type, split_by)
-        named = rows.observe(counts, *counters).withColumn("export", stem)
-        (
-            csv_writer(exported_columns(named, split_by))
-            .partitionBy("export")
-            .option("partitionOverwriteMode", "dynamic")
-            .save(self.path, mode="overwrite")
-        )
-        written = {int(season): records for season, records in counts.get.items() if records}
-        for season in written:
-            files.touch(self.spark, self._mark(export_name(self.prefix, season, season_type)))
-        return written
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return gather_seasons(rows)
 
     def write_empty(self, schema: T.StructType, season: int, season_type: str | None = None):
         """Replace an export with just a header, when all of its records have been withdrawn."""
         name = export_name(self.prefix, season, season_type)
-        csv_writer(local_frame(self.spark, [], schema)).save(self.location(name), mode="overwrite")
-        files.touch(self.spark, self._mark(name))
-
-    def read(self, schema: T.StructType, names: Iterable[str] | None = None) -> DataFrame:
-        """Read all exports, or some of :meth:`names`, with ``export_name`` before ``schema``."""
-        stored = T.StructType([_STEM, *schema.toNullable()])
-        rows = self._load(csv_reader(self.spark, stored), stored, names)
-        name = with_extension("export").alias("export_name")
-        return rows.select(name, *map(quoted, schema.names))
-
-    def read_by_header(
-        self,
-        types: T.StructType | None = None,
-        season_type: str | None = None,
-        among: Collection[str] | None = None,
-    ) -> DataFrame:
-        """Read exports whose columns differ into one table, matching columns by header name.
-
-        A column that an export lacks is null in its rows, and one that ``types`` does not list
-        is text. ``export_columns`` is the number of columns in the row's own export. Only the
-        exports of ``season_type``, or whose names are ``among`` those given, are read.
-        """
-        types, names_by_header = types or T.StructType(), defaultdict(list)
-        for name in (name for name in self.names(season_type) if among is None or name in among):
-            if header := header_schema(self.spark, self.location(name), types):
-                names_by_header[header].append(name)
-        return union_by_name(
-            self.read(header, names).withColumn("export_columns", F.lit(len(header)))
-            for header, names in (names_by_header or {types: []}).items()
-        )
-
-    def sizes(self) -> DataFrame:
-        """Name, season, size and location of every finished export, from the file listing alone."""
-        name, season = with_extension("export"), export_season("export")
-        location = self._full_location("export")
-        return (
-            self._load(self.spark.read.format("binaryFile"), _LISTING)
-            .groupBy(name.alias("export_name"), season.alias("season"), location.alias("location"))
-            .agg(F.sum("length").alias("size_bytes"))
-            .withColumn("size_mb", F.bround(F.col("size_bytes") / 1024**2, 2))
-            .select("export_name", "season", "size_bytes", "size_mb", "location")
-        )
-
-    def manifest(self) -> DataFrame:
-        """:meth:`sizes` with each export's ``records``, counted by reading what is stored."""
-        records = self.read_by_header().groupBy("export_name").agg(F.count("*").alias("records"))
-        return (
-            self.sizes()
-            .join(records, "export_name", "left")
-            .fillna(0, ["records"])
-            .select("export_name", "season", "records", "size_bytes", "size_mb", "location")
-        )
-
-    def _load(
-        self, reader: DataFrameReader, schema: T.StructType, names: Iterable[str] | None = None
-    ) -> DataFrame:
-        """Run ``reader`` over the parts of the exports; without any, an empty ``schema`` table."""
-        locations = [self.location(name) for name in (self.names() if names is None else names)]
-        if not locations:
-            return local_frame(self.spark, [], schema)
-        return reader.load(locations, basePath=self.path, pathGlobFilter=f"*{EXTENSION}")
+        marks = self._marks()[name]
+        copy = self._spare(name, marks)
+        header = csv_writer(local_frame(self.spark, [], schema))
+        header.save(self._copy(name, copy), mode="overwrite")
+        self._switch(name, copy, marks)
+
+    def roll_back(self, name: str) -> None:
+        """Return to the export that the last rerun replaced. Doing so again undoes it."""
+        marks = self._marks()[name]
+        replaced = list(self._finished(name, marks))[1:]
+        if not replaced:
+            raise FileNotFoundError(f"found no earlier copy of {name} in {self.path}")
+        self._switch(name, *replaced, marks)
+
+    def _publish(
+        self, rows: DataFrame, counts: SeasonCounts, season_type: str | None, split_by: str
+    ) -> None:
+        marks = self._marks()
+        names = {season: export_name(self.prefix, season, season_type) for season in counts.seasons}
+        spare = {season: self._spare(name, marks[name]) for season, name in names.items()}
+        to_b = F.col(split_by).isin([season for season, copy in spare.items() if copy == "b"])
+        first, span = min(names), max(names) - min(names) + 1
+        routes = {
+            _EXPORT: export_stem(self.prefix, season_type, split_by),
+            _COPY: F.when(to_b, "b").otherwise("a"),
+            _NUMBER: F.col(split_by).cast("int") - first,
+        }
+        routed = exported_columns(counts.watch(rows, split_by).withColumns(routes), split_by)
+        replace_csv_folders(routed, self.path, [_EXPORT, _COPY], _NUMBER, span, self.max_part_bytes)
+        for season in counts.records():
+            self._switch(names[season], spare[season], marks[names[season]])
+
+    def _scan(self, reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}")
+        rows = reader.load([files.literal(location) for location in locations])
+        below = F.substring_index(rows.metadataColumn("_metadata").file_path, f"/{_EXPORT}=", -1)
+        return rows.withColumn("export_name", with_extension(F.substring_index(below, "/", 1)))
+
+    def _copy(self, name: str, copy: str) -> str:
+        return files.join(self.path, f"{_EXPORT}={name.removesuffix(EXTENSION)}", f"{_COPY}={copy}")
+
+    def _marks(self) -> dict[str, list[_Mark]]:
+        """The marks of every export by its name, the newest first."""
+        marks = defaultdict(list)
+        paths = files.glob(self.spark, self.path, f"{_EXPORT}=*/{_COPY}=*/_COMPLETE-*")
+        for stem, copy, revision, parts in (m.groups() for m in map(_MARK.fullmatch, paths) if m):
+            marks[stem + EXTENSION].append(_Mark(int(revision), copy, int(parts)))
+        for own in marks.values():
+            own.sort(reverse=True)
+        return marks
+
+    def _count_parts(self, name: str, copy: str) -> int:
+        return files.count_matches(self.spark, self._copy(name, copy), f"*{EXTENSION}")
+
+    def _finished(self, name: str, marks: list[_Mark]) -> Iterator[str]:
+        """The copies that have as many parts as their newest mark says, the one in use first."""
+        newest = {}
+        for mark in marks:
+            newest.setdefault(mark.copy, mark.parts)
+        return (copy for copy, parts in newest.items() if parts == self._count_parts(name, copy))
+
+    def _spare(self, name: str, marks: list[_Mark]) -> str:
+        return "b" if next(self._finished(name, marks), None) == "a" else "a"
+
+    def _switch(self, name: str, copy: str, marks: list[_Mark]) -> None:
+        revision = 1 + max((mark.revision for mark in marks), default=0)
+        mark = f"_COMPLETE-{revision}-{self._count_parts(name, copy)}"
+        files.touch(self.spark, files.join(self._copy(name, copy), mark))

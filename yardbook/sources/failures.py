@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from yardbook.sources.schemas import MissingColumns
 
 # As opposed to a mistake in the calling code.
-DATA_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
+DATA_ERRORS = (PySparkException, Py4JJavaError, MissingColumns, OSError)
 
 _CONDITION = re.compile(r"\[[A-Z][A-Z_.]+\] .*")
 _RAISED_IN_PYTHON = re.compile(r'.*\n  File "[^\n]*(?:\n [^\n]*)*\n(\S[^\n]*)', re.DOTALL)

@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import cached_property
 from threading import Lock
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -70,7 +69,7 @@ class FileIndex:
         about = self._format.describe(path)
         about = about if strict else java.or_null(about)
 
-        root = unquote(files.qualified(self._format.spark, self._root)).rstrip("/")
+        root = files.absolute(self._format.spark, self._root).rstrip("/")
         below_root = F.substr("file", F.lit(len(root) + 1))
         named = F.regexp_extract(below_root, f"/{SEASON_FOLDER}/", 1).try_cast("int")
         return listing.select("uri", java.text(path).alias("file"), about.alias("about")).select(

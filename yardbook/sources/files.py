@@ -30,10 +30,15 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, as Spark's listings spell it."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, so that tasks find it on the file system on which Spark does."""
-    file_system, location = resolve(spark, path)
-    return quote(file_system.makeQualified(location).toString(), safe="/:@")
+    return quote(absolute(spark, path), safe="/:@")
 
 
 def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -64,9 +69,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator
         yield from (name for name in names if not name.startswith((".", "_")))
 
 
+def literal(path: str) -> str:
+    """The glob that matches only ``path``."""
+    return re.sub(_GLOB_CHARACTERS, r"\\\g<0>", str(path))
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
-    literal = re.sub(_GLOB_CHARACTERS, r"\\\g<0>", str(folder))
-    file_system, wanted = resolve(spark, join(literal, pattern))
+    file_system, wanted = resolve(spark, join(literal(folder), pattern))
     return file_system.globStatus(wanted) or []
 
 
