@@ -24,6 +24,19 @@ def test_a_command_writes_its_result(spark, tmp_path, command, name, rows):
     assert spark.read.parquet(f"{tmp_path}/result").count() == rows
 
 
+@pytest.mark.parametrize(
+    ("command", "name", "column"),
+    [
+        (["hard-negatives", "--anchors=vec_id < 3", "--negatives=1"], "embeddings", "negative_id"),
+        (["prefixes"], "conversations", "saved_tokens"),
+        (["pack", "--capacity=512"], "documents", "ids"),
+    ],
+)
+def test_a_command_passes_on_its_options(spark, tmp_path, command, name, column):
+    main([*command, table(name), f"{tmp_path}/result"])
+    assert not spark.read.parquet(f"{tmp_path}/result").select(column).isEmpty()
+
+
 def test_token_files_end_each_document_as_asked(spark, tmp_path):
     main(["tokens", table("documents"), str(tmp_path), "--end-id=7"])
     endings = [ids[-4:] for (ids,) in tuples(read_token_files(spark, str(tmp_path)), "ids")]

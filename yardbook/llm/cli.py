@@ -6,15 +6,18 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yardbook.llm import pieces, token_files
+from yardbook.llm import packing, pieces, token_files
 from yardbook.llm.chat import format_conversations
 from yardbook.llm.corpus import tokenizer_file
 from yardbook.llm.decontamination import find_contamination
 from yardbook.llm.fingerprints import fingerprint, to_hex
+from yardbook.llm.hard_negatives import mine_hard_negatives
 from yardbook.llm.jaccard_join import jaccard_classes
 from yardbook.llm.language import LanguageModel, train_language_model
 from yardbook.llm.lsh_forest import Forest
+from yardbook.llm.prefix_trie import prefix_trie
 from yardbook.llm.repeats import remove_repeats
 from yardbook.llm.secret_scan import calibrate_scanner, redact_documents
 from yardbook.llm.toxicity import ToxicityModel, train_toxicity_model
@@ -97,6 +100,22 @@ def tokens(rows: DataFrame, options: Namespace) -> None:
     token_files.write_token_files(rows, options.output, vocabulary, options.end_id)
 
 
+def hard_negatives(rows: DataFrame, options: Namespace) -> DataFrame:
+    """Find, for each anchor's positives, the rows of other labels that score just below them."""
+    return mine_hard_negatives(rows, F.expr(options.anchors), options.positives, options.negatives)
+
+
+def prefixes(rows: DataFrame, options: Namespace) -> DataFrame:
+    """List the nodes of the trie of conversation prefixes."""
+    return prefix_trie(rows).nodes
+
+
+def pack(rows: DataFrame, options: Namespace) -> DataFrame:
+    """Pack the documents' token ids into as few sequences as possible."""
+    vocabulary = options.vocabulary or tokenizer_file(packing.TOKENIZER_FILE)
+    return packing.pack_documents(rows, vocabulary, options.capacity, options.end_id)
+
+
 _MODEL = {"--model": {"help": "folder of the model, which is trained if it is not there yet"}}
 _VOCABULARY = {"--vocabulary": {"help": "the tokenizer's file (default: in $TOKENIZER_DIR)"}}
 _COMMANDS = {
@@ -114,6 +133,17 @@ _COMMANDS = {
     sample_pieces: _VOCABULARY
     | {"--alpha": {"type": float, "default": 0.5}, "--seed": {"type": int, "default": 0}},
     tokens: _VOCABULARY | {"--end-id": {"type": int, "default": token_files.END_ID}},
+    hard_negatives: {
+        "--anchors": {"required": True, "help": "SQL condition that picks the anchors"},
+        "--positives": {"type": int, "default": 5},
+        "--negatives": {"type": int, "default": 3},
+    },
+    prefixes: {},
+    pack: _VOCABULARY
+    | {
+        "--capacity": {"type": int, "default": packing.CAPACITY},
+        "--end-id": {"type": int, "default": packing.END_ID},
+    },
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -82,3 +83,53 @@ class TextEncoder:
         """The list of ids of each text. A null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
         return self._encode_by_word(texts) if self.by_word else self._ask(texts)
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks bytes of UTF-8 text before which the byte-level split pattern always cuts.
+
+    These are white space after anything else, punctuation after a Latin letter, and a Latin letter
+    after a lone line break. Places that would take more than three bytes to judge stay uncut.
+    """
+    padded = np.concatenate([np.zeros(3, np.uint8), data])
+    third, second, last = (padded[shift : shift + len(data)] for shift in range(3))
+    may_follow_space = (last <= 0x20) | (second == 0xC2) | (third - np.uint8(0xE1) < 3)
+    starts = ((data == 0x20) | (data == 0x0A)) & ~may_follow_space
+    starts[1:] |= starts[:-1] & (last[1:] == 0x0A) & (_is_letter(data[1:]) | (data[1:] == 0xC3))
+    # All of U+00C0 to U+00FF are letters but for the signs of multiplication and division.
+    follows_letter = _is_letter(last) | ((second == 0xC3) & (last | 0x20 != 0xB7))
+    is_punctuation = np.logical_or.reduce([data == mark for mark in _PUNCTUATION.encode()])
+    return starts | (is_punctuation & follows_letter)
+
+
+class ByteLevelEncoder(TextEncoder):
+    """A :class:`TextEncoder` that remembers words for byte-level tokenizers, which keep spaces.
+
+    That needs the standard split pattern, no normaliser, and added tokens that no cut can fall
+    into. Any other tokenizer is given whole texts.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        settings = json.loads(definition)
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        is_plain = plain.items() <= (settings["pre_tokenizer"] or {}).items()
+        may_be_cut = any(
+            any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+            or set(token["content"]) & set(_PUNCTUATION)
+            for token in settings["added_tokens"]
+        )
+        self.by_word &= is_plain and not settings["normalizer"] and not may_be_cut
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        is_cut = np.append(_word_starts(data), True)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
