@@ -27,6 +27,7 @@ TABLES = (
     "score_feed",
     "roster_files",
     "export_requests",
+    "embeddings",
 )
 
 KICKOFF = datetime(2024, 9, 8, 13, tzinfo=UTC)
