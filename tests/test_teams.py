@@ -1,5 +1,6 @@
 """Ratings, seeds and drive values against plain single-machine computations."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -210,3 +211,14 @@ def test_playoff_odds_equal_the_sum_over_all_outcomes(spark, tmp_path):
         assert sum(found[team][1] for team in members) == pytest.approx(1)
         for team, expected in plain_odds(games, members):
             assert found[team] == pytest.approx(expected, abs=error)
+
+
+def test_an_unplayed_season_is_sampled_in_blocks_within_the_stated_error(spark, tmp_path):
+    # A and B meet 201 times, so A is first exactly if it wins most of these games.
+    games = [game("A", "B", week=week, spread_line=0.5) for week in range(201)]
+    home = 1 / (1 + math.exp(-0.1))
+    first = sum(math.comb(201, n) * home**n * (1 - home) ** (201 - n) for n in range(101, 202))
+    odds = query_playoff_odds(spark, stored(spark, tmp_path, games, {"long": "AB"}))
+    found = tuples(odds, "team", "first_chance", "playoff_chance")
+    assert found[0] == ("A", pytest.approx(first, abs=0.015), pytest.approx(1))
+    assert found[0][1] + found[1][1] == pytest.approx(1)

@@ -1,14 +1,23 @@
 """Each team's chances of finishing first or making the playoffs, given the games left to play.
 
-A scenario settles every open game of a league. While a league has few open games, its scenarios
-are all their outcomes, weighted by probability, and the chances are exact. Beyond that they are
-repeatable random draws, with a standard error of at most 0.004. Either way the scenarios are
-rows, so even a single large league is spread over many tasks.
+A scenario settles every open game of a league, and the chances come from a stratified sample of
+scenarios. Each outcome of the league's first 14 open games is a stratum, which is weighted by its
+exact probability and gets that share of 16,384 repeatable draws of the other games. The standard
+error is at most 0.004, and is 0 if there are no other games.
+
+A league is one row of its teams and open games. Its scenarios are dealt to tasks in blocks and
+never leave them; only sums per team are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.games import win_share
@@ -19,10 +28,13 @@ from yardbook.teams.results import team_games
 
 # The points of spread that multiply a team's odds of winning by e.
 SPREAD_SCALE = 5
-# A league has at most two to this power scenarios.
-SCENARIO_BITS = 14
+STRATIFIED_GAMES = 14
+DRAWS = 16_384
 
 _LEAGUE = ["season", "league"]
+_GAMES_PER_BLOCK, _MAX_BLOCKS = 64, 256
+_RESULTS_AT_ONCE = 1 << 20
+_CHANCES = ["season", "team", "first_chance", "playoff_chance"]
 
 
 def _home_chance() -> Column:
@@ -32,28 +44,52 @@ def _home_chance() -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _in_every_scenario(rows: DataFrame) -> DataFrame:
-    last = F.expr(f"shiftleft(1, int(least(coalesce(open_games, 0), {SCENARIO_BITS}))) - 1")
-    return rows.withColumn("scenario", F.explode(F.sequence(F.lit(0), last)))
-
-
-def _outcomes(open_games: DataFrame) -> DataFrame:
-    """Per scenario and open game, the winner if it is of the league, and the log of its weight."""
-    is_drawn = F.col("open_games") > SCENARIO_BITS
-    numbering = Window.partitionBy(*_LEAGUE, F.when(is_drawn, F.col("game_id"))).orderBy("game_id")
-    draw = F.shiftrightunsigned(F.xxhash64("game_id", "scenario"), 11) / float(1 << 53)
-    chance = F.col("home_chance")
-    home_wins = F.when(is_drawn, draw < chance).otherwise(F.getbit("scenario", "bit") == 1)
-    winner = F.when(home_wins, F.col("home")).otherwise(F.col("away"))
-    weight = F.when(is_drawn, 1.0).when(home_wins, chance).otherwise(1 - chance)
-    numbered = open_games.withColumn("bit", F.row_number().over(numbering) - 1)
-    return _in_every_scenario(numbered).select(
-        *_LEAGUE,
-        "scenario",
-        winner.alias("team"),
-        F.when(winner.isNotNull(), 1.0).alias("wins"),
-        F.log(weight).alias("log_weight"),
+def _scenarios(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each scenario's stratum, whose bits are the home wins of the first games, and its weight."""
+    weights = np.ones(1)
+    for chance in chances[:STRATIFIED_GAMES]:
+        weights = np.concatenate([weights * (1 - chance), weights * chance])
+    # Where nothing is left to draw, all scenarios of a stratum would be the same.
+    draws = np.ceil(weights * DRAWS * (len(chances) > STRATIFIED_GAMES)).astype(int).clip(1)
+    return np.arange(len(weights)).repeat(draws), (weights / draws).repeat(draws)
+
+
+def _share_of_top(wins: np.ndarray, places: int) -> np.ndarray:
+    """By scenario and team, the chance of one of the first ``places`` if level teams draw lots."""
+    places = min(places, wins.shape[1])
+    needed = np.partition(wins, -places, axis=1)[:, -places, None]
+    ahead, level = wins > needed, wins == needed
+    return ahead + level * (places - ahead.sum(axis=1, keepdims=True)) / level.sum(1, keepdims=True)
+
+
+def _play_block(league: pa.StructScalar, berths: int) -> np.ndarray:
+    """What one block of a league's scenarios adds to each team's two chances."""
+    teams, games = league["teams"].values, league["games"].values
+    chances, block = games.field("home_chance").to_numpy(), league["block"].as_py()
+    # The wins of teams from other leagues go to one more column.
+    home, away = (
+        pc.index_in(games.field(side), teams.field("team")).fill_null(len(teams)).to_numpy()
+        for side in ("home", "away")
     )
+    strata, weights = (own[block :: league["blocks"].as_py()] for own in _scenarios(chances))
+    bits, random = np.arange(len(games))[:STRATIFIED_GAMES], np.random.default_rng(block)
+    step = max(1, _RESULTS_AT_ONCE // (len(games) + len(teams)))
+    sums = np.zeros((2, len(teams)))
+    for some in (slice(first, first + step) for first in range(0, len(strata), step)):
+        home_wins = random.random((len(strata[some]), len(games))) < chances
+        home_wins[:, bits] = strata[some, None] >> bits & 1
+        wins = np.zeros((len(home_wins), len(teams) + 1))
+        np.add.at(wins, (np.arange(len(wins))[:, None], np.where(home_wins, home, away)), 1.0)
+        wins = wins[:, :-1] + teams.field("wins").to_numpy()
+        sums += [weights[some] @ _share_of_top(wins, places) for places in (1, berths)]
+    return sums
+
+
+def _play(batches: Iterator[pa.RecordBatch], berths: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = np.hstack([_play_block(league, berths) for league in batch.to_struct_array()])
+        seasons = batch["season"].take(pc.list_parent_indices(batch["teams"]))
+        yield pa.record_batch([seasons, batch["teams"].flatten().field("team"), *sums], _CHANCES)
 
 
 def playoff_odds(schedules: DataFrame, teams: DataFrame, berths: int = 2) -> DataFrame:
@@ -83,27 +119,22 @@ def playoff_odds(schedules: DataFrame, teams: DataFrame, berths: int = 2) -> Dat
             F.max(F.when(~at_home, F.col("team"))).alias("away"),
         )
     )
-    sizes = open_games.groupBy(*_LEAGUE).agg(F.count("*").alias("open_games"))
-    so_far = _in_every_scenario(join_lookup(records, sizes, _LEAGUE)).select(
-        *_LEAGUE, "scenario", "team", "wins", F.lit(0.0).alias("log_weight")
-    )
-
-    table = Window.partitionBy(*_LEAGUE, "scenario")
-    ahead = F.rank().over(table.orderBy(F.desc("wins"))) - 1
-    finals = (
-        so_far.unionByName(_outcomes(join_lookup(open_games, sizes, _LEAGUE)))
-        .groupBy(*_LEAGUE, "scenario", "team")
-        .agg(F.sum("wins").alias("wins"), F.sum("log_weight").alias("log_weight"))
-        .withColumns({"weight": F.exp(F.sum("log_weight").over(table)), "ahead": ahead})
-        .withColumn("level", F.count("*").over(table.orderBy(F.desc("wins"))) - F.col("ahead"))
-    )
-
-    def chance_of_top(places: int) -> Column:
-        free = F.least(F.greatest(places - F.col("ahead"), F.lit(0)), "level")
-        return F.least(F.sum(F.col("weight") * free / F.col("level")) / F.sum("weight"), F.lit(1.0))
 
-    chances = finals.groupBy("season", "team").agg(
-        chance_of_top(1).alias("first_chance"), chance_of_top(berths).alias("playoff_chance")
+    def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        return rows.groupBy(*_LEAGUE).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+    games = listed(open_games, "games", "game_id", "home", "away", "home_chance")
+    blocks = F.least(F.floor(F.size("games") / _GAMES_PER_BLOCK) + 1, F.lit(_MAX_BLOCKS))
+    result = records.select("season", "team", "wins", "wins").toDF(*_CHANCES).schema
+    chances = (
+        join_lookup(listed(records, "teams", "team", "wins"), games, _LEAGUE)
+        .withColumn("games", F.coalesce("games", F.array()))
+        .withColumn("blocks", blocks)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .repartition(schedules.sparkSession.sparkContext.defaultParallelism, *_LEAGUE, "block")
+        .mapInArrow(partial(_play, berths=berths), result.toNullable())
+        .groupBy("season", "team")
+        .agg(*(F.least(F.sum(name), F.lit(1.0)).alias(name) for name in _CHANCES[2:]))
     )
     return records.join(chances, ["season", "team"])
 
