@@ -64,12 +64,12 @@ class Stock:
         for first in firsts.tolist():
             yield from ((first, *rest) for rest in self._choices(total - first, size - 1, first))
 
-    def exact_filling(self, gap: int, length: int) -> Counter[int] | None:
-        """Pieces in stock that add up to ``gap``: some of ``length``, and a complement."""
+    def exact_filling(self, gap: int, length: int, pieces: int = MAX_COMPLEMENT) -> Counter | None:
+        """Pieces in stock that add up to ``gap``: some of ``length``, and up to ``pieces`` more."""
         most = min(gap // length, int(self.counts[length]))
         for own in range(most, max(most - MAX_COMPLEMENT, 0), -1):
             rest = gap - own * length
-            for size in np.flatnonzero(self.ways[:, rest]).tolist():
+            for size in np.flatnonzero(self.ways[: pieces + 1, rest]).tolist():
                 for complement in self._choices(rest, size, length):
                     filling = Counter({length: own}) + Counter(complement)
                     if all(self.counts[each] >= needed for each, needed in filling.items()):
@@ -77,17 +77,15 @@ class Stock:
         return None
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold ``counts[length]`` pieces of each length, the fullest first."""
-    if not all(0 < length <= capacity for length in counts):
-        raise ValueError(f"pieces must have from 1 to {capacity} tokens")
+def _plan(counts: Mapping[int, int], capacity: int, max_complement: int) -> list[Pattern]:
     stock, patterns = Stock(counts, capacity), []
     for length in sorted(counts, reverse=True):
         while left := int(stock.counts[length]):
             tightest = bisect_left(patterns, (length,))
             is_open = tightest < len(patterns)
             gap, runs, sequences = patterns.pop(tightest) if is_open else (capacity, (), left)
-            filling = stock.exact_filling(gap, length) or {length: min(gap // length, left)}
+            filling = stock.exact_filling(gap, length, max_complement)
+            filling = filling or {length: min(gap // length, left)}
             filled = min(sequences, *(int(stock.counts[each]) // n for each, n in filling.items()))
             for each, pieces in filling.items():
                 stock.consume(each, pieces * filled)
@@ -96,3 +94,15 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
             if is_open and filled < sequences:
                 insort(patterns, Pattern(gap, runs, sequences - filled))
     return patterns
+
+
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Patterns that together hold ``counts[length]`` pieces of each length, the fullest first.
+
+    Triples can use up short pieces that a very frequent length needs later. The plan is therefore
+    also made with smaller complements, which are preferred only if they save a sequence.
+    """
+    if not all(0 < length <= capacity for length in counts):
+        raise ValueError(f"pieces must have from 1 to {capacity} tokens")
+    plans = (_plan(counts, capacity, size) for size in range(MAX_COMPLEMENT, 0, -1))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
