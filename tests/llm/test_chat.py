@@ -80,3 +80,16 @@ def test_only_a_conversation_that_lies_in_one_row_is_marked_whole(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert digest_dialogues(format_conversations(conversations(spark, []))).collect() == []
+
+
+@pytest.mark.parametrize("options", [{}, {"block_turns": 1}, {"max_characters": 1}])
+def test_the_parts_of_a_conversation_join_to_its_one_rendering(spark, options):
+    turns = [Turn("user", "q <s>"), Turn("assistant", "a"), Turn("user", "")]
+    numbers = {1: (1023, 1024, 1025), 2: (-2000, 5, None), 3: (4096, 4097, 4098)}
+    rows = [(c, number, *turn) for c, own in numbers.items() for number, turn in zip(own, turns)]
+    dialogues = format_conversations(conversations(spark, rows), **options)
+    expected, _ = render(turns)
+
+    parts = tuples(dialogues, "conv_id", "block", "part", "text")
+    assert ["".join(row[3] for row in parts if row[0] == c) for c in numbers] == [expected] * 3
+    assert tuples(digest_dialogues(dialogues), "formatted_chars") == [(len(expected),)] * 3

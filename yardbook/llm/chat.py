@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from yardbook.llm.batches import sliced
-from yardbook.llm.chat_template import ASSISTANT, Turn, parse, render, unescape
+from yardbook.llm.chat_template import ASSISTANT, BEGIN, ParsedTurn, Turn, parse, render, unescape
 from yardbook.llm.corpus import text_or_empty
+from yardbook.operators.joins import join_lookup
 
 _CHARACTERS_PER_BATCH = 1 << 21
 _PLACE = {"conv_id": pa.int64(), "block": pa.int64(), "part": pa.int64()}
@@ -72,9 +73,14 @@ def _render_blocks(rows: Iterable[dict], max_characters: int) -> Iterator[dict]:
         parts = _parts(own if is_notice else chain([first], own), max_characters)
         for part, (turns, is_last) in enumerate(parts):
             text, parsed = render(turns)
-            spans = [(start, end) for turn, start, end in parsed if turn.role == ASSISTANT]
-            whole = block == part == 0 and is_last and not is_notice
-            yield dict(zip(_DIALOGUES.names, (conv_id, block, part, whole, text, spans)))
+            cut = len(BEGIN) if part or first["continues"] else 0
+            spans = [(a - cut, b - cut) for turn, a, b in parsed if turn.role == ASSISTANT]
+            whole = part == 0 and is_last and not is_notice
+            yield dict(zip(_DIALOGUES.names, (conv_id, block, part, whole, text[cut:], spans)))
+
+
+def _parse_part(text: str) -> list[ParsedTurn]:
+    return parse(BEGIN + text.removeprefix(BEGIN))
 
 
 def format_conversations(
@@ -84,10 +90,10 @@ def format_conversations(
 
     Returns ``conv_id``, ``block``, ``part``, ``whole``, the dialogue's ``text`` and its
     ``loss_spans``: the code point ranges of the assistant's texts. An ordinary conversation is one
-    row, in block 0, and is marked as ``whole``. A long one continues in further rows, in the order
-    of ``block`` (null last) and ``part``: every ``block_turns`` turn numbers are a block, which any
-    task can take, and a block is cut between turns after ``max_characters``. No turn is dropped or
-    shortened.
+    row, and is marked as ``whole``. A long one continues in further rows, in the order of ``block``
+    (null last) and ``part``: every ``block_turns`` turn numbers are a block, which any task can
+    take, and a block is cut between turns after ``max_characters``. Joined, these rows are exactly
+    one dialogue, the same whatever the two sizes are.
 
     Turns are ordered by ``turn`` (null last), then role and text. Repeated rows are all kept. A
     null role or text is empty, and the rows with a null ``conv_id`` form one conversation.
@@ -99,10 +105,15 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    # A notice has no turn or role. It sorts first in block 0 and says that there are other blocks.
-    split = rows.where(~F.col("block").eqNullSafe(0)).select("conv_id").distinct()
+    # Each block of a conversation that has several gets a notice, which sorts first for its lack
+    # of a turn and a role, and says whether an earlier block has begun the dialogue.
+    blocks, block = rows.select("conv_id", "block").distinct(), F.col("block")
+    split = blocks.groupBy("conv_id").agg(F.min(block).alias("first"), F.count("*").alias("blocks"))
+    notices = join_lookup(blocks, split.where("blocks > 1"), ["conv_id"], "inner").select(
+        "conv_id", block, (~block.eqNullSafe(F.col("first"))).alias("continues")
+    )
     ordered = (
-        rows.unionByName(split.withColumn("block", F.lit(0)), allowMissingColumns=True)
+        rows.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "block")
         .sortWithinPartitions(*rows.columns)
     )
@@ -111,7 +122,7 @@ def format_conversations(
 
 def _parse_dialogues(rows: Iterable[dict]) -> Iterator[dict]:
     for row in rows:
-        for position, found in enumerate(parse(row["text"])):
+        for position, found in enumerate(_parse_part(row["text"])):
             yield row | {"position": position} | found.turn._asdict()
 
 
@@ -125,7 +136,7 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
         formatted_chars += len(part["text"])
-        for (role, text), _, _ in parse(part["text"]):
+        for (role, text), _, _ in _parse_part(part["text"]):
             turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
         for span in part["loss_spans"]:
