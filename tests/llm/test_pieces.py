@@ -2,11 +2,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, tuples
+from yardbook.llm import pieces
 from yardbook.llm.corpus import tokenizer_file
 from yardbook.llm.pieces import MODEL_FILE, PieceModel, encode_documents, query_sampled_pieces
 
@@ -64,6 +66,18 @@ def test_a_sample_depends_only_on_text_key_and_seed(spark, model):
     assert not sample(documents(spark, rows), seed=1).items() & first.items()
 
 
+def test_a_long_unbroken_run_is_sampled_from_its_whole_lattice(model, monkeypatch):
+    texts = pa.array([" " + "-" * 2600, " " + "ing" * 800 + " é"] * 40)
+    seeds = pa.array(np.arange(80) << 40)
+    drawn = model._sample(texts, seeds, 0.5).to_pylist()
+    monkeypatch.setattr(pieces, "_LOCKSTEP_BYTES", 10**9)
+    assert model._sample(texts, seeds, 0.5).to_pylist() == drawn
+
+    lengths = np.array([len(surface) for surface in model.surfaces.to_pylist()])
+    boundaries = Counter(end for ids in drawn[::2] for end in lengths[ids].cumsum()[:-1])
+    assert max(count for end, count in boundaries.items() if 50 < end < 2550) < 20
+
+
 def test_null_and_control_ids_decode_to_nothing(spark, model):
     rows = spark.sql("SELECT * FROM VALUES (array(1, NULL, 2)), (NULL), (array()) AS t(ids)")
     assert tuples(rows.select(model.decode("ids"))) == [("",)] * 3

@@ -9,6 +9,8 @@ each occurrence on its own.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,12 +24,12 @@ from yardbook.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-# A longer run without a natural break gets a piece boundary after this many bytes.
-MAX_SEGMENT_BYTES = 2048
-
 _SPACE_MARK = "\u2581"
 _NOT_IN_UTF8 = 0xFF
 _SEGMENTS_PER_DRAW = 1 << 15
+# Segments advance side by side, a byte or a piece per step. Too few are longer than this for that
+# to pay, so each of those is walked on its own, through the same lattice and with the same draws.
+_LOCKSTEP_BYTES = 256
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
@@ -38,6 +40,22 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
+def _filter_alone(longest: list[int], table: list[tuple[int, float, int]]) -> list[float]:
+    """Filter one segment forward, given each piece's length, weight and longest suffix."""
+    totals = [0.0]
+    for piece in longest:
+        scale, total = totals[-1], 0.0
+        while piece >= 0:
+            length, weight, piece = table[piece]
+            total += math.exp(totals[-length] + weight - scale)
+        totals.append(scale + math.log(total))
+    return totals[1:]
+
+
+def _uniform(counters: np.ndarray) -> np.ndarray:
+    return mix(counters.view(np.uint64)).view(np.int64) * 2.0**-64 + 0.5
+
+
 class PieceModel:
     """The vocabulary of a SentencePiece model file, which must have byte fallback.
 
@@ -93,12 +111,6 @@ class PieceModel:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        for long in np.flatnonzero(np.diff(cuts) > MAX_SEGMENT_BYTES):
-            for cut in range(cuts[long], cuts[long + 1], MAX_SEGMENT_BYTES):
-                while 0x80 <= data[cut] < 0xC0:
-                    cut -= 1
-                is_cut[cut] = True
         return np.flatnonzero(is_cut)
 
     def _longest_pieces(self, symbols: np.ndarray) -> np.ndarray:
@@ -119,7 +131,12 @@ class PieceModel:
     ) -> np.ndarray:
         """The log of the total weight of the paths from a segment's origin to each byte."""
         totals = np.zeros(len(longest))
-        places = origins + 1
+        is_long = ends - origins > _LOCKSTEP_BYTES
+        if is_long.any():
+            table = list(zip(self._lengths.tolist(), weights.tolist(), self._shorter.tolist()))
+            for own in map(slice, origins[is_long] + 1, ends[is_long] + 1):
+                totals[own] = _filter_alone(longest[own].tolist(), table)
+        places, ends = origins[~is_long] + 1, ends[~is_long]
         while len(places):
             scale, sums = totals[places - 1], np.zeros(len(places))
             rows, pieces = np.arange(len(places)), longest[places]
@@ -173,10 +190,20 @@ class PieceModel:
         )
         occurrences = np.stack([ends[segments.indices.to_numpy()], cuts[1:] - 1, counters])
         ending_at = np.full(len(data), -1, np.int32)
+        long = np.flatnonzero(np.diff(cuts) > _LOCKSTEP_BYTES)
+        for (end, last, counter), first in zip(occurrences[:, long].T, cuts[long]):
+            back = np.arange(last - first + 1)
+            draws = _uniform(counter + (last - back))
+            pieces = self._draw_pieces(end - back, draws, longest, totals, weights)
+            lengths, walked = self._lengths[pieces].tolist(), 0
+            while walked < len(lengths):
+                ending_at[last - walked] = pieces[walked]
+                walked += lengths[walked]
+        occurrences = np.delete(occurrences, long, axis=1)
         for first in range(0, len(segments), _SEGMENTS_PER_DRAW):
             places, positions, counters = occurrences[:, first : first + _SEGMENTS_PER_DRAW]
             while len(places):
-                draws = mix((counters + positions).view(np.uint64)).view(np.int64) * 2.0**-64 + 0.5
+                draws = _uniform(counters + positions)
                 pieces = self._draw_pieces(places, draws, longest, totals, weights)
                 ending_at[positions] = pieces
                 lengths = self._lengths[pieces]
