@@ -1,19 +1,26 @@
 # Every credential in this file is made up for the tests.
 import base64
 import hashlib
+import math
 import random
 import re
+from itertools import pairwise
+from pathlib import Path
+from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
+import pyspark
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, load, tuples
-from yardbook.llm.randomness import ENCODINGS, infer_encoding, randomness
+from yardbook.llm.batches import flat_bytes
+from yardbook.llm.false_discoveries import CUT_OFFS, choose_cut_off
+from yardbook.llm.randomness import ENCODINGS, LETTERS_BY_FREQUENCY, infer_encodings, randomness
 from yardbook.llm.secret_scan import (
-    CUT_OFFS,
+    SecretScanner,
     calibrate_scanner,
-    choose_cut_off,
     query_secret_spans,
     redact_documents,
 )
@@ -36,6 +43,60 @@ def base_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def battery(tokens, encoding):
+    return randomness(*flat_bytes(pa.array(tokens)), encoding)
+
+
+def plain_encoding(token):
+    for name, classes in ENCODINGS.items():
+        if set(token) <= set("".join(classes)):
+            kinds = [own for c in token[1:] for own in classes if c in own and c.isalnum()]
+            return name if sum(a != b for a, b in pairwise(kinds)) >= 2 else None
+    return None
+
+
+def plain_battery(token, encoding):
+    """The five tests and their combination from the textbook formulas, for one token."""
+    classes, above = ENCODINGS[encoding], lambda z: math.erfc(z / 2**0.5) / 2
+    alphabet, n = "".join(classes), len(token)
+    shares = [len(members) / len(alphabet) for members in classes]
+    kinds = [next(members for members in classes if c in members) for c in token]
+
+    def chi_squared(cells):
+        expected = [n * len(cell) / len(alphabet) for cell in cells]
+        found = [sum(c in cell for c in token) for cell in cells]
+        statistic, k = sum((o - e) ** 2 / e for o, e in zip(found, expected)), len(cells) - 1
+        return above(((statistic / k) ** (1 / 3) - 1 + 2 / (9 * k)) / (2 / (9 * k)) ** 0.5)
+
+    def rarity(c):
+        return 26 if c.isdigit() else LETTERS_BY_FREQUENCY.index(c.lower()) if c.isalpha() else 0
+
+    rarities = [np.array([rarity(c) for c in members]) for members in kinds]
+    wordy = sum(own.mean() - rarity(c) for own, c in zip(rarities, token))
+    wordy /= sum(own.var() for own in rarities) ** 0.5
+    s2, s3 = (sum(share**power for share in shares) for power in (2, 3))
+    changes = sum(a != b for a, b in pairwise(kinds)) - (n - 1) * (1 - s2)
+    changes /= ((n - 1) * s2 * (1 - s2) + 2 * (n - 2) * (s3 - s2**2)) ** 0.5
+    places = np.arange(len(alphabet))
+    scaled = [(alphabet.index(c) - places.mean()) / places.std() for c in token]
+    serial = sum(a * b for a, b in pairwise(scaled)) / (n - 1) ** 0.5
+    tests = chi_squared(alphabet), chi_squared(classes), above(wordy)
+    product = math.prod([*tests, 2 * above(abs(changes)), 2 * above(abs(serial))]) + 1e-300
+    return product * sum((-math.log(product)) ** k / math.factorial(k) for k in range(5))
+
+
+def random_keys(count, length, encoding="base62", seed=7):
+    rng = random.Random(seed)
+    return ["".join(rng.choices("".join(ENCODINGS[encoding]), k=length)) for _ in range(count)]
+
+
+def reported(spark, texts):
+    table = documents(spark, enumerate(texts))
+    rows = dicts(table.select("text", calibrate_scanner(table).find().alias("found")))
+    spans = ((row["text"], span) for row in rows for span in row["found"])
+    return {text[span["start"] : span["end"]] for text, span in spans if span["kind"] == "random"}
+
+
 def test_query_reports_exactly_the_base_spans_and_keeps_them(spark, tmp_path):
     texts = [row["text"] for row in load(data_dir("sf0.01"), "documents")]
     texts += [*ODD_TEXTS, *TRICKY_TEXTS, f"{prose(random.Random(1), 200_000)} passwd=12345678"]
@@ -55,7 +116,7 @@ def test_query_reports_exactly_the_base_spans_and_keeps_them(spark, tmp_path):
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_p_values_of_random_tokens_are_about_uniform(encoding):
     rng, alphabet = random.Random(1), "".join(ENCODINGS[encoding])
-    p = np.array([randomness("".join(rng.choices(alphabet, k=32)), encoding) for _ in range(800)])
+    p = battery(["".join(rng.choices(alphabet, k=32)) for _ in range(800)], encoding)
     assert (p < 0.001).mean() < 0.015 and 0.42 < (p > 0.5).mean() < 0.62
 
 
@@ -63,13 +124,60 @@ def test_p_values_of_random_tokens_are_about_uniform(encoding):
     "token", ["a1" * 16, "0123456789abcdef" * 2, "aaaaaaaaaaaa1aaaaaaaaaaa", "A1b" * 10]
 )
 def test_regular_tokens_fail_the_battery(token):
-    assert randomness(token, infer_encoding(token)) < 0.001
+    assert battery([token], plain_encoding(token))[0] < 0.001
 
 
-def test_a_stratum_with_many_near_misses_gets_a_stricter_cut_off():
-    uniform = [round(1000 * (1 - cut_off)) for cut_off in CUT_OFFS]
-    crowded = [n + extra for n, extra in zip(uniform, (3000, 2000, 900, 400, 20, 0, 0))]
-    assert (choose_cut_off(uniform, 0.05), choose_cut_off(crowded, 0.05)) == (0.0001, 0.1)
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_encodings_and_p_values_equal_those_of_one_token_at_a_time(encoding):
+    tokens = [key for length in (8, 13, 40, 300) for key in random_keys(50, length, encoding)]
+    inferred = infer_encodings(*flat_bytes(pa.array([*tokens, "a+b-c1", "Wordy"])))
+    assert [[*ENCODINGS, None][n] for n in inferred] == [*map(plain_encoding, tokens), None, None]
+    tokens = list(filter(plain_encoding, tokens))
+    expected = [plain_battery(token, encoding) for token in tokens]
+    assert battery(tokens, encoding) == pytest.approx(expected, rel=1e-6)
+
+
+def test_added_spans_are_the_outermost_tokens_that_reach_the_cut_off(monkeypatch):
+    monkeypatch.setattr(SecretScanner, "_cut_off", lambda *_: 0.05)
+    rng = random.Random(5)
+    parts = [*random_keys(60, 9), *"+/-_ é🙂" * 8, "getElementName", "words", "12345678"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(300)]
+    for text, found in zip(texts, SecretScanner({})._spans(pa.array(texts))):
+        patterns = (f"[A-Za-z0-9{more}]{{8,}}" for more in ("", "+/", "_-"))
+        tokens = (m for pattern in patterns for m in re.finditer(pattern, text))
+        tested = ((m, plain_encoding(m[0])) for m in tokens)
+        passed = {m.span() for m, kind in tested if kind and plain_battery(m[0], kind) >= 0.05}
+        outer = (s for s in passed if not any(o[0] <= s[0] < s[1] <= o[1] for o in passed - {s}))
+        assert found == [("random", *span) for span in sorted(outer)]
+
+
+def test_a_stratum_with_many_near_misses_gets_a_stricter_cut_off_or_none():
+    def cut_off(random_tokens, ordinary, centre):
+        passing = [NormalDist(centre, 1.3).cdf(-NormalDist().inv_cdf(p)) for p in CUT_OFFS]
+        counts = random_tokens * np.diff([0, *CUT_OFFS, 1]) - ordinary * np.diff([1, *passing, 0])
+        return choose_cut_off(counts.round(), 4, 0.05)
+
+    # With these near misses, the true share of false discoveries is 4.6% at 0.1 and 12% at 0.03.
+    assert (cut_off(1000, 0, 4), cut_off(1000, 2400, 4)) == (CUT_OFFS[0], 0.1)
+    assert cut_off(0, 2400, 2) == cut_off(20, 2400, 2) == math.inf
+    unseen = [choose_cut_off([0] * (len(CUT_OFFS) + 1), centre, 0.05) for centre in range(2, 10)]
+    assert unseen == sorted(unseen, reverse=True) and unseen[0] == math.inf > 0.001 > unseen[-1]
+
+
+@pytest.mark.parametrize(("length", "least"), [(10, 10), (12, 18), (15, 18), (16, 18), (40, 18)])
+def test_a_few_keys_are_found_at_any_length(spark, length, least):
+    keys = random_keys(20, length)
+    assert len(reported(spark, [f"use {key} here" for key in keys]) & set(keys)) >= least
+
+
+def test_false_discoveries_in_source_code_stay_near_the_rate(spark):
+    code = [path.read_text() for path in Path(pyspark.__file__).parent.glob("ml/*.py")]
+    assert len(reported(spark, code)) <= 2
+    keys = random_keys(40, 15) + random_keys(40, 24, seed=8)
+    found = reported(spark, code + [f"client = connect('{key}')" for key in keys])
+    assert len(found - set(keys)) <= 0.05 * len(found)
+    # The short keys share their stratum with ten times as many names, so the rate costs some.
+    assert len(found & set(keys[:40])) > 20 and len(found & set(keys[40:])) >= 38
 
 
 def test_random_tokens_are_told_from_identifiers(spark):
@@ -119,6 +227,8 @@ def test_redaction_changes_only_the_secrets(spark):
     secret = f"é token = \"{'0f' * 20}\" and {key}."
     table = documents(spark, [*enumerate(ODD_TEXTS), (None, secret), (None, secret)])
     untrained = calibrate_scanner(table.limit(0))
+    assert redact_documents(table, untrained).dtypes == table.dtypes
+    table = table.selectExpr("*", "length(text) AS n_chars")
     redacted = tuples(redact_documents(table, untrained), "doc_id", "text", "n_chars")
     expected = [*enumerate(ODD_TEXTS), *[(None, 'é token = "[SECRET]" and [SECRET].')] * 2]
     assert redacted == [(i, text, None if text is None else len(text)) for i, text in expected]

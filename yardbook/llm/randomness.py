@@ -1,13 +1,16 @@
-"""A battery of tests of whether a string was drawn uniformly from its encoding's alphabet."""
+"""A battery of tests of whether tokens were drawn uniformly from their encoding's alphabet.
+
+All tokens of a batch are tested together. They are given as their bytes in a row, and the offsets
+between them.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
-from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
+
 # The character classes of each encoding, smallest alphabet first.
 ENCODINGS = {
     "hex": (digits, "abcdef"),
@@ -19,69 +22,107 @@ ENCODINGS = {
     "base64": (digits + "+/", ascii_uppercase, ascii_lowercase),
     "base64url": (digits + "-_", ascii_uppercase, ascii_lowercase),
 }
+SEPARATORS = "+/-_"
+# The letters by their frequency in English, the commonest first.
+LETTERS_BY_FREQUENCY = "etaoinsrhldcumfpgwybvkxjqz"
+
+
+def _table(*groups: str) -> np.ndarray:
+    """For each byte, the number of the group that has it, or -1."""
+    table = np.full(256, -1)
+    for number, members in enumerate(groups):
+        table[list(members.encode())] = number
+    return table
+
+
+_CLASS_OF = np.array([_table(*classes) for classes in ENCODINGS.values()])
+_IS_SEPARATOR = _table(SEPARATORS) == 0
+# How rare a character is in names, compared with others of its class.
+_RARITY = _table(*(letter + letter.upper() for letter in LETTERS_BY_FREQUENCY), digits).clip(0)
 
 
-def infer_encoding(token: str) -> str | None:
-    """The smallest encoding that has all characters of ``token``.
+def infer_encodings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token, the number of the smallest encoding that has all its characters, or -1.
 
-    Plain numbers and plain words, which use only one of its classes, are not encoded data.
+    Numbers, words and numbered words are not encoded data. Leaving aside its initial and any
+    separators, a token must therefore change its class of characters at least twice.
     """
-    used, after_initial = set(token), set(token[1:]) - set("+/-_")
-    for name, classes in ENCODINGS.items():
-        if used.issubset("".join(classes)):
-            mixed = sum(not after_initial.isdisjoint(members) for members in classes) > 1
-            return name if mixed else None
-    return None
+    fits = np.logical_and.reduceat((_CLASS_OF >= 0)[:, data], offsets[:-1], axis=1)
+    smallest = fits.argmax(axis=0)
+    owners, counted = np.arange(len(smallest)).repeat(np.diff(offsets)), ~_IS_SEPARATOR[data]
+    counted[offsets[:-1]] = False
+    owners, kinds = owners[counted], _CLASS_OF[smallest[owners], data][counted]
+    is_change = (np.diff(kinds) != 0) & (np.diff(owners) == 0)
+    changes = np.bincount(owners[1:][is_change], minlength=len(smallest))
+    return np.where(fits.any(axis=0) & (changes >= 2), smallest, -1)
 
 
-def _two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2))
+def _erfc(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, values.tolist()), float, len(values))
 
 
-def _uniformity(counts: Sequence[int], shares: Sequence[float]) -> float:
+def _two_sided(z: np.ndarray) -> np.ndarray:
+    return _erfc(np.abs(z) / math.sqrt(2))
+
+
+def _uniformity(cells: np.ndarray, offsets: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Pearson's chi-squared test, with the Wilson-Hilferty approximation of its tail."""
-    total, freedom = sum(counts), len(counts) - 1
-    statistic = sum((n - total * share) ** 2 / (total * share) for n, share in zip(counts, shares))
+    lengths = np.diff(offsets)
+    owned = np.arange(len(lengths)).repeat(lengths) * len(shares) + cells
+    squares = np.add.reduceat(np.bincount(owned)[owned] / shares[cells], offsets[:-1])
+    statistic, freedom = squares / lengths - lengths, np.count_nonzero(shares) - 1
     variance = 2 / (9 * freedom)
-    z = ((statistic / freedom) ** (1 / 3) - 1 + variance) / math.sqrt(variance)
-    return math.erfc(z / math.sqrt(2)) / 2
+    z = (np.cbrt(statistic.round(9) / freedom) - 1 + variance) / math.sqrt(variance)
+    return _erfc(z / math.sqrt(2)) / 2
+
 
+def _over_neighbours(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per token, the sum of ``terms`` of two neighbouring bytes that both lie in it."""
+    terms = np.append(terms, 0.0)
+    terms[offsets[1:] - 1] = 0
+    return np.add.reduceat(terms, offsets[:-1])
 
-def _runs(kinds: Sequence[int], shares: Sequence[float]) -> float:
+
+def _runs(kinds: np.ndarray, offsets: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Whether the character class changes as often as it does between independent draws."""
-    pairs = len(kinds) - 1
-    same, thrice = sum(share**2 for share in shares), sum(share**3 for share in shares)
+    pairs, same, thrice = np.diff(offsets) - 1, (shares**2).sum(), (shares**3).sum()
     variance = pairs * same * (1 - same) + 2 * (pairs - 1) * (thrice - same**2)
-    changes = sum(a != b for a, b in pairwise(kinds))
-    return _two_sided((changes - pairs * (1 - same)) / math.sqrt(variance))
+    changes = _over_neighbours(kinds[1:] != kinds[:-1], offsets)
+    return _two_sided((changes - pairs * (1 - same)) / np.sqrt(variance))
 
 
-def _serial_correlation(values: Sequence[int], size: int) -> float:
+def _serial_correlation(values: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """Whether a character's place in the alphabet says anything about the next one's."""
-    mean, variance = (size - 1) / 2, (size**2 - 1) / 12
-    products = sum((a - mean) * (b - mean) for a, b in pairwise(values))
-    return _two_sided(products / variance / math.sqrt(len(values) - 1))
+    centred, variance = values - (size - 1) / 2, (size**2 - 1) / 12
+    products = _over_neighbours(centred[1:] * centred[:-1], offsets)
+    return _two_sided(products / variance / np.sqrt(np.diff(offsets) - 1))
+
+
+def _wordiness(commonness: np.ndarray, variances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether the characters are commoner in names than random ones of their classes would be."""
+    excess, variance = (np.add.reduceat(terms, offsets[:-1]) for terms in (commonness, variances))
+    return _erfc(excess / np.sqrt(2 * variance.clip(1e-9))) / 2
 
 
-def randomness(token: str, encoding: str) -> float:
-    """The battery's p-value: about uniform for random tokens, and near 0 for others.
+def randomness(data: np.ndarray, offsets: np.ndarray, encoding: str) -> np.ndarray:
+    """Each token's p-value: about uniform for random tokens, and near 0 for others.
 
-    Fisher's method combines uniformity over the characters, uniformity over their classes (which
-    keeps its power when a token is shorter than its alphabet), runs and serial correlation.
+    Fisher's method combines uniformity over the characters, runs, serial correlation, and two
+    coarser tests of uniformity that keep their power when a token is shorter than its alphabet:
+    over the classes, and within them over frequent and rare characters.
     """
-    classes = ENCODINGS[encoding]
-    alphabet = "".join(classes)
-    kind_of = [kind for kind, members in enumerate(classes) for _ in members]
-    shares = [len(members) / len(alphabet) for members in classes]
-    values = [alphabet.index(character) for character in token]
-    kinds = [kind_of[value] for value in values]
-    counts = Counter(token)
+    alphabet = "".join(ENCODINGS[encoding])
+    members, class_of = list(alphabet.encode()), _table(*ENCODINGS[encoding])
+    sizes = np.bincount(class_of[members])
+    mean, square = (np.bincount(class_of[members], _RARITY[members] ** n) / sizes for n in (1, 2))
+    values, kinds, shares = _table(*alphabet)[data], class_of[data], sizes / len(alphabet)
     p_values = [
-        _uniformity([counts[letter] for letter in alphabet], [1 / len(alphabet)] * len(alphabet)),
-        _uniformity([kinds.count(kind) for kind in range(len(classes))], shares),
-        _runs(kinds, shares),
-        _serial_correlation(values, len(alphabet)),
+        _uniformity(values, offsets, np.full(len(alphabet), 1 / len(alphabet))),
+        _uniformity(kinds, offsets, shares),
+        _wordiness(mean[kinds] - _RARITY[data], (square - mean**2)[kinds], offsets),
+        _runs(kinds, offsets, shares),
+        _serial_correlation(values, offsets, len(alphabet)),
     ]
-    surprise = -sum(math.log(max(p, 1e-300)) for p in p_values)
+    surprise = -np.log(np.maximum(p_values, 1e-300)).sum(axis=0)
     terms = (surprise**k / math.factorial(k) for k in range(len(p_values)))
-    return min(1.0, math.exp(-surprise) * sum(terms))
+    return np.minimum(1.0, np.exp(-surprise) * sum(terms))

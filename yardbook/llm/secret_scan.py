@@ -3,19 +3,23 @@
 Three base patterns are always reported. In addition every encoded token is put through a battery
 of randomness tests. Truly random tokens have uniform p-values, while identifiers and paths pile
 up near zero, the less so the shorter they are. One pass over the corpus therefore counts
-p-values per encoding and length, and sets each class the lowest cut-off at which the estimated
-share of false discoveries is acceptable. A second pass reports. No text is shuffled.
+p-values per stratum, which is an encoding and a half-octave of lengths. Each stratum gets the
+lowest cut-off that keeps the share of false discoveries, or reports nothing if none does (see
+:mod:`yardbook.llm.false_discoveries`). A second pass reports. No text is shuffled.
 
-A token is a maximal run of one encoding's alphabet, so a key is also tested apart from a prefix or
-path in another alphabet. Like an assigned secret, it has at least eight characters.
+A token is a maximal run of letters and digits, alone or with the two further characters of either
+kind of base64. A key is therefore also tested apart from a prefix or a path.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.batches import batch_function
+from yardbook.llm.batches import (
+    batch_function,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    runs,
+    sliced,
+)
 from yardbook.llm.corpus import as_column, text_or_empty
-from yardbook.llm.randomness import ENCODINGS, infer_encoding, randomness
+from yardbook.llm.false_discoveries import CUT_OFFS, choose_cut_off
+from yardbook.llm.randomness import ENCODINGS, infer_encodings, randomness
 from yardbook.sources.tables import read_table
 
 # Per kind: a pattern whose last group is the secret, and the least length of that group.
@@ -40,23 +53,24 @@ BASE_PATTERNS = {
 RANDOM = "random"
 REDACTION = "[SECRET]"
 
-# The p-values that can become a cut-off. Tokens above the last are taken to be truly random.
-CUT_OFFS = (0.0001, 0.001, 0.01, 0.03, 0.1, 0.2, 0.5)
-
+# As for an assigned secret. Much shorter tokens hold too few bits to be told from names.
 MIN_TOKEN_LENGTH = 8
-# Below this length, names often pass the battery, so a high p-value alone does not show a secret.
-_TELLING_LENGTH = 16
-# A token with this p-value passes for random, unless its stratum says otherwise.
-_PLAUSIBLE = 0.01
-
-_RUN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
-_TOKENS = [
-    re.compile(f"[{re.escape(''.join(classes))}]{{{MIN_TOKEN_LENGTH},}}")
-    for classes in ENCODINGS.values()
-]
-_SLICE_BYTES = 1 << 23
+
+# What each character adds to the z-value of names in source code, by the number of classes of the
+# encoding. With one case of letters, the battery has less to go by.
+_DEVIATION_PER_CHARACTER = {2: 0.13, 3: 0.31}
+_SLICE_BYTES = 1 << 20
+_LENGTH_CLASSES = 64
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_TESTED = pa.list_(pa.struct({"token": pa.string(), "stratum": pa.string(), "p": pa.float64()}))
+
+
+def _membership(characters: str) -> bytes:
+    """A table for ``bytes.translate`` that turns ``characters`` into 1 and all others into 0."""
+    return bytes(chr(byte) in characters for byte in range(256))
+
+
+_ALPHABETS = [_membership("".join(ENCODINGS[name])) for name in ("base62", "base64", "base64url")]
+_DIGIT_OR_CAPITAL = _membership("".join(ENCODINGS["upper_base36"]))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
@@ -66,78 +80,75 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
         yield from ((row, match) for match in compiled.finditer(texts[row].as_py()))
 
 
-def _length_class(length: int) -> int:
-    """Steps of four below 20 characters, where names abound, and half-octaves from there on."""
-    return length // 4 if length < 20 else int(2 * math.log2(length))
-
-
-def _tested_tokens(
-    texts: pa.Array, cut_off: Callable[[str], float]
-) -> Iterator[tuple[int, re.Match, str, float]]:
-    """Each encoded token with its stratum (encoding and class of length) and p-value.
-
-    Tokens that lie within one that reached the ``cut_off`` of its stratum are not tested again.
-    """
-    for row, run in _matches(texts, _RUN):
-        if run[0].isalpha() and run[0][1:].islower():
-            continue
-        cut = {m.span(): m for token in _TOKENS for m in token.finditer(run.string, *run.span())}
-        covered = 0
-        for match in sorted(cut.values(), key=lambda m: (m.start(), -m.end())):
-            if match.end() > covered and (encoding := infer_encoding(match[0])):
-                stratum = f"{encoding}/{_length_class(len(match[0]))}"
-                p = randomness(match[0], encoding)
-                if p >= cut_off(stratum):
-                    covered = match.end()
-                yield row, match, stratum, p
-
-
-def _is_short(stratum: str) -> bool:
-    return int(stratum.partition("/")[2]) < _length_class(_TELLING_LENGTH)
+class _Tested(NamedTuple):
+    """The distinct tokens of some texts. Those that are not encoded data have a ``p`` of -1."""
 
+    tokens: pa.Array
+    strata: np.ndarray
+    p: np.ndarray
 
-def _test_tokens(texts: pa.Array) -> pa.Array:
-    found: list[list] = [[] for _ in range(len(texts))]
-    for row, match, stratum, p in _tested_tokens(texts, lambda _: _PLAUSIBLE):
-        found[row].append((match[0], stratum, p))
-    return pa.array(found, _TESTED)
 
+def _find_tokens(texts: pa.Array, min_length: int) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Each token's text, first byte and end, by position and the longer first; and the tokens."""
+    data, offsets = flat_bytes(texts)
+    data, firsts = np.insert(data, offsets[1:], 0), offsets + np.arange(len(offsets))
+    raw = data.tobytes()
+    # A plain word has no digit or capital after its initial, and need not be looked at.
+    telling = np.flatnonzero(np.frombuffer(raw.translate(_DIGIT_OR_CAPITAL), bool))
+    places = []
+    for alphabet in _ALPHABETS:
+        found = np.stack(runs(np.frombuffer(raw.translate(alphabet), bool)))
+        starts, ends = found[:, found[1] - found[0] >= min_length]
+        kept = np.searchsorted(telling, starts, "right") < np.searchsorted(telling, ends)
+        places.append(starts[kept] * len(data) + len(data) - ends[kept])
+    starts, rests = np.divmod(np.unique(np.concatenate(places)), len(data))
+    ends = len(data) - rests
+    rows, lengths = np.searchsorted(firsts, starts, "right") - 1, ends - starts
+    tokens = binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+    return np.stack([rows, starts - firsts[rows], ends - firsts[rows]]), tokens.dictionary_encode()
 
-def choose_cut_off(passing: Sequence[int], false_discovery_rate: float) -> float:
-    """The lowest of ``CUT_OFFS`` that keeps the rate, given how many tokens pass each.
 
-    As in Storey's estimator, the tokens above the last cut-off tell how many are random. What
-    passes a lower one beyond their expected number, and beyond sampling noise, is not random.
-    """
-    random_tokens = (passing[-1] + math.sqrt(passing[-1] + 1)) / (1 - CUT_OFFS[-1])
-    for cut_off, count in zip(CUT_OFFS, passing):
-        if count - random_tokens * (1 - cut_off) <= false_discovery_rate * count:
-            return cut_off
-    return CUT_OFFS[-1]
+def _test(tokens: pa.Array) -> _Tested:
+    encodings, p = infer_encodings(*flat_bytes(tokens)), np.full(len(tokens), -1.0)
+    for number, encoding in enumerate(ENCODINGS):
+        if len(own := np.flatnonzero(encodings == number)):
+            p[own] = randomness(*flat_bytes(tokens.take(own)), encoding)
+    length_classes = (2 * np.log2(pc.binary_length(tokens).to_numpy())).astype(np.int64)
+    return _Tested(tokens, encodings * _LENGTH_CLASSES + length_classes, p)
 
 
-def _short_cut_off(passing: Sequence[int], false_discovery_rate: float) -> float:
-    """:func:`choose_cut_off` for a stratum that looks random as a whole, and otherwise infinity.
-
-    It must also have enough tokens for the rate to allow one false discovery.
-    """
-    cut_off = choose_cut_off(passing, false_discovery_rate)
-    is_random = cut_off <= _PLAUSIBLE and passing[-1] * false_discovery_rate >= 1
-    return cut_off if is_random else math.inf
+def _no_counts() -> list[int]:
+    return [0] * (len(CUT_OFFS) + 1)
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """The least p-value of a reported token, per stratum.
-
-    In other strata it is ``unseen_cut_off``, and tokens of under 16 characters are not reported.
-    """
-
-    cut_offs: Mapping[str, float]
-    unseen_cut_off: float = _PLAUSIBLE
-
-    def _cut_off(self, stratum: str) -> float:
-        return self.cut_offs.get(stratum, math.inf if _is_short(stratum) else self.unseen_cut_off)
+    """Reports tokens by what a corpus had: per stratum, the ``counts`` of its p-values."""
+
+    counts: Mapping[int, Sequence[int]]
+    false_discovery_rate: float = 0.05
+    min_length: int = MIN_TOKEN_LENGTH
+
+    def _cut_off(self, stratum: int) -> float:
+        encoding, length_class = divmod(stratum, _LENGTH_CLASSES)
+        classes = len(list(ENCODINGS.values())[encoding])
+        centre = 2 ** ((length_class + 0.5) / 2) * _DEVIATION_PER_CHARACTER[classes]
+        counts = self.counts.get(stratum, _no_counts())
+        return choose_cut_off(counts, centre, self.false_discovery_rate)
+
+    def _random_spans(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """Text, start and end of the tokens that reach their cut-off and lie in no longer one."""
+        places, tokens = _find_tokens(texts, self.min_length)
+        _, strata, p = _test(tokens.dictionary)
+        passes = p >= CUT_OFFS[0]
+        for stratum in np.unique(strata[passes]).tolist():
+            passes[strata == stratum] = p[strata == stratum] >= self._cut_off(stratum)
+        for row, own in groupby(places.T[passes[tokens.indices]].tolist(), itemgetter(0)):
+            text, done, position = texts[row].as_buffer().to_pybytes(), 0, 0
+            for _, start, end in own:
+                if end > done:
+                    position, done = position + len(text[done:end].decode()), end
+                    yield row, position - (end - start), position
 
     def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         found: list[list] = [[] for _ in range(len(texts))]
@@ -148,10 +159,9 @@ class SecretScanner:
                 if end - start >= least:
                     found[row].append((kind, start, end))
                     known.add((row, start, end))
-        for row, match, stratum, p in _tested_tokens(texts, self._cut_off):
-            is_new = (row, *match.span()) not in known
-            if is_new and p >= self._cut_off(stratum):
-                found[row].append((RANDOM, *match.span()))
+        for row, start, end in self._random_spans(texts):
+            if (row, start, end) not in known:
+                found[row].append((RANDOM, start, end))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
     def _find(self, texts: pa.Array) -> pa.Array:
@@ -186,34 +196,44 @@ class SecretScanner:
         return F.coalesce(changed, as_column(text))
 
 
-def calibrate_scanner(documents: DataFrame, false_discovery_rate: float = 0.05) -> SecretScanner:
-    """Set the cut-offs from all tokens in the ``text`` of all documents.
+def calibrate_scanner(
+    documents: DataFrame, false_discovery_rate: float = 0.05, min_length: int = MIN_TOKEN_LENGTH
+) -> SecretScanner:
+    """Count the p-values of all tokens of ``min_length`` or more in the ``text`` of all documents.
 
-    A token counts once however often it is repeated. One row per stratum is collected: at most
-    eight encodings by 62 classes of length. An empty table leaves every stratum unseen.
+    A token counts once however often it is repeated, so the rate is one of distinct tokens. One
+    row per stratum and bin is collected, a few thousand at most. An empty table leaves every
+    cut-off to the length of its tokens. Other columns are ignored.
     """
-    tested = "array<struct<token: string, stratum: string, p: double>>"
-    test_tokens = batch_function(_test_tokens, tested, _SLICE_BYTES)
-    strata = (
-        documents.select(F.inline(test_tokens(text_or_empty())))
-        .select(F.xxhash64("token"), "stratum", "p")
+    if min_length < 2:
+        raise ValueError("the battery needs tokens of at least two characters")
+
+    def test_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", _SLICE_BYTES):
+            tokens, strata, p = _test(_find_tokens(batch["text"], min_length)[1].dictionary)
+            binned = {"token": tokens, "stratum": strata, "bin": np.digitize(p, CUT_OFFS)}
+            yield pa.record_batch(binned).filter(pa.array(p >= 0))
+
+    bins = (
+        documents.select(text_or_empty().alias("text"))
+        .mapInArrow(test_tokens, "token binary, stratum bigint, bin bigint")
+        .select(F.xxhash64("token"), "stratum", "bin")
         .distinct()
-        .groupBy("stratum")
-        .agg(F.array(*(F.count_if(F.col("p") >= cut_off) for cut_off in CUT_OFFS)))
-        .collect()
+        .groupBy("stratum", "bin")
+        .count()
     )
-    cut_offs = {
-        name: (_short_cut_off if _is_short(name) else choose_cut_off)(passing, false_discovery_rate)
-        for name, passing in strata
-    }
-    return SecretScanner(cut_offs)
+    counts = defaultdict(_no_counts)
+    for stratum, place, tokens in bins.collect():
+        counts[stratum][place] = tokens
+    return SecretScanner(dict(counts), false_discovery_rate, min_length)
 
 
 def redact_documents(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """All documents, with secrets removed from ``text`` and ``n_chars`` counted anew."""
-    return documents.withColumn("text", scanner.redact()).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """All rows and columns, with secrets removed from ``text`` and any ``n_chars`` counted anew."""
+    redacted = documents.withColumn("text", scanner.redact())
+    if "n_chars" not in documents.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 
 def query_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
