@@ -2,12 +2,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, load, tuples
-from yardbook.llm import gru
+from yardbook.llm import gru, language
 from yardbook.llm.language import (
     LanguageModel,
     keep_identified,
@@ -47,6 +48,61 @@ def test_backpropagation_agrees_with_finite_differences():
         assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-5)
 
 
+def plain_probabilities(network, symbols):
+    """One state per direction, moved over the whole text a byte at a time."""
+
+    def squash(values):
+        return values / (1 + abs(values))
+
+    logits = np.tile(network.bias.T, (len(symbols), 1)).astype(float)
+    for way, places in enumerate((range(len(symbols)), range(len(symbols))[::-1])):
+        inputs = network.inputs[:, 257 * way :].astype(float)
+        state = np.zeros(inputs.shape[2])
+        for place in places:
+            given, carried = inputs[:, symbols[place]], state @ network.recurrent[:, way]
+            update, reset = (squash(given[:2] + carried[:2]) + 1) / 2
+            state = state + update * (squash(given[2] + reset * carried[2]) - state)
+            logits[place] += network.readout[way] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("lanes", [1, 7, 512])
+@pytest.mark.parametrize("memory", [0, 300])
+def test_lanes_give_the_plain_pass_however_long_the_network_remembers(lanes, memory):
+    rng = np.random.default_rng(2)
+    network, symbols = gru.random_network(6, 4, rng), rng.integers(0, 256, 1500)
+    network.inputs[0] -= memory
+    found = np.hstack(list(gru.label_sequence(network, symbols, lanes)))
+    assert found.T == pytest.approx(plain_probabilities(network, symbols), abs=1e-5)
+
+
+def test_scores_are_the_weighted_mean_of_a_plain_pass_over_each_text(model):
+    rng = random.Random(5)
+    texts = [prose(rng, count, "abcdefghijéü") for count in (300, 1, 40, 2, 150)]
+    for text, found in zip(texts, model._pooled(pa.array(texts))):
+        chances = plain_probabilities(model.network, list(text.encode()))
+        expected = np.average(chances, axis=0, weights=chances.var(axis=1) + 1e-6)
+        assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    assert model._identify(pa.array(["я"])).to_pylist() == [{"lang": "even", "score": 0.5}]
+
+
+def test_copies_leave_the_sample_unchanged_and_windows_cover_whole_texts(spark):
+    table = labelled(spark, 400).select("lang", "text")
+    copies = table.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    once, often = (
+        language._training_sample(rows, 100, 500, 8)
+        for rows in (table, table.union(copies.drop("copy")))
+    )
+    assert once.equals(often) and 70 < len(once) <= 100
+
+    long = documents(spark, [(1, "".join(letter * 5000 for letter in "abcdefgh"))])
+    sample = language._training_sample(long.withColumn("lang", F.lit("xx")), 100, 500, 8)
+    assert set(sample["windows"][0].as_py()) == set(b"abcdefgh\0")
+
+
 def test_the_whole_text_decides(spark, model):
     rng = random.Random(2)
     late_majority = f"{prose(rng, 20_000, LETTERS['even'])} {prose(rng, 60_000, LETTERS['odd'])}"

@@ -1,20 +1,26 @@
-"""A bidirectional gated recurrent network that labels every byte of a window.
+"""A bidirectional gated recurrent network that labels every byte of a text.
 
 Both directions advance together along one array axis. The gates are those of Cho et al.,
 "Learning phrase representations using RNN encoder-decoder" (2014). They squash with softsign,
 ``x / (1 + |x|)``, which has the range of tanh and needs no exponential.
+
+The symbol ``PADDING`` clears the state, so many texts can be read as one sequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-ACTIVATION = "softsign"
+ACTIVATION = "softsign, cleared by padding"
 PADDING = 256
 _SYMBOLS = 257
+_LANES, _LANES_PER_STRETCH = 512, 16
+_STEPS_PER_CHECK = 32
+# States that differ by no more than this differ only by float32's rounding.
+_ROUNDING = 1e-6
 
 
 class Network(NamedTuple):
@@ -33,13 +39,15 @@ def random_network(labels: int, units: int, random: np.random.Generator) -> Netw
     inputs = normal(0.1, 3, 2 * _SYMBOLS, units)
     # Update gates that start half closed let the first gradients travel far.
     inputs[0] -= 0.7
+    # At padding, the update gate is wide open, the reset gate is shut and the candidate is zero.
+    inputs[:, PADDING::_SYMBOLS] = np.reshape([1e30, -1e30, 0], (3, 1, 1))
     recurrent = normal(0.5 * units**-0.5, 3, 2, units, units)
     return Network(inputs, recurrent, normal(units**-0.5, 2, labels, units), normal(0, labels, 1))
 
 
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """Rows of ``Network.inputs`` by step, direction and window."""
-    return np.stack([windows.T, windows.T[::-1] + _SYMBOLS], axis=1).astype(np.intp)
+    return np.stack([windows.T, windows.T[::-1] + _SYMBOLS], axis=1)
 
 
 def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
@@ -53,15 +61,14 @@ def _gate_slope(gate: np.ndarray) -> np.ndarray:
     return 2 * np.minimum(gate, 1 - gate) ** 2
 
 
-def label_positions(network: Network, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """Probabilities by position, label and window; zero at padding.
+def _advance(
+    network: Network, symbols: np.ndarray, state: np.ndarray, tape: list | None = None
+) -> np.ndarray:
+    """Move ``state`` over ``symbols`` in place; the readout by step, direction, label and window.
 
     A ``tape`` receives what :func:`gradients` needs to know of each step.
     """
-    symbols = _both_ways(windows)
-    _, labels, units = network.readout.shape
-    state = np.zeros((2, len(windows), units), network.bias.dtype)
-    scores = np.empty((len(symbols), 2, labels, len(windows)), state.dtype)
+    scores = np.empty((len(symbols), *network.readout.shape[:2], state.shape[1]), state.dtype)
     # Every step works in the same two arrays, which therefore stay in the processor's cache.
     active, carried = np.empty((2, 3, *state.shape), state.dtype)
     gates, candidate, spare = active[:2], active[2], carried[0]
@@ -80,19 +87,85 @@ def label_positions(network: Network, windows: np.ndarray, tape: list | None = N
             tape.append((state.copy(), active.copy(), carried[2].copy(), state + change))
         state += change
         np.matmul(network.readout, state.mT, out=scores[step])
+    return scores
+
+
+def _cleared(network: Network, windows: int) -> np.ndarray:
+    """The state after padding, by direction, window and unit."""
+    return np.zeros((2, windows, network.inputs.shape[2]), network.bias.dtype)
 
-    logits = scores[:, 0] + scores[::-1, 1]
+
+def _probabilities(network: Network, logits: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     logits += network.bias
     logits -= logits.max(axis=1, keepdims=True)
     odds = np.exp(logits, out=logits)
-    odds *= (windows.T != PADDING)[:, None] / odds.sum(axis=1, keepdims=True)
+    odds *= (symbols != PADDING)[:, None] / odds.sum(axis=1, keepdims=True)
     return odds
 
 
-def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Network:
+def label_positions(
+    network: Network, windows: np.ndarray, tape: list | None = None, state: np.ndarray | None = None
+) -> np.ndarray:
+    """Probabilities by position, label and window; zero at padding.
+
+    Each window is read as a text of its own, unless it is given a ``state`` to move on.
+    """
+    state = _cleared(network, len(windows)) if state is None else state
+    scores = _advance(network, _both_ways(windows), state, tape)
+    return _probabilities(network, scores[:, 0] + scores[::-1, 1], windows.T)
+
+
+def _read_lanes(network: Network, lanes: np.ndarray) -> np.ndarray:
+    """The readout of one pass in each direction over all ``lanes`` in a row.
+
+    The lanes are read side by side, at first from a guess. Each is then read again from the state
+    that its neighbour ended in, but only until it rejoins its earlier course, and so on until no
+    lane's start changes. That is the plain sequential pass, however long the network remembers.
+    """
+    symbols = _both_ways(lanes).reshape(-1, _STEPS_PER_CHECK, 2, len(lanes))
+    starts = _cleared(network, len(lanes))
+    scores = np.empty((*symbols.shape[:3], network.readout.shape[1], len(lanes)), starts.dtype)
+    course = np.full((len(symbols) + 1, *starts.shape), np.inf, starts.dtype)
+    while (np.abs(starts - course[0]) > _ROUNDING).any():
+        state, moving = starts, np.arange(len(lanes))
+        for check, earlier in enumerate(course):
+            differs = (np.abs(state - earlier[:, moving]) > _ROUNDING).any(axis=(0, 2))
+            state, moving = state.compress(differs, axis=1), moving[differs]
+            earlier[:, moving] = state
+            if check == len(symbols) or not len(moving):
+                break
+            own = moving if len(moving) < len(lanes) else slice(None)
+            scores[check][..., own] = _advance(network, symbols[check][..., own], state)
+        starts[0, 1:], starts[1, :-1] = course[-1, 0, :-1], course[-1, 1, 1:]
+    return scores.reshape(-1, *scores.shape[2:])
+
+
+def label_sequence(
+    network: Network, sequence: np.ndarray, lanes: int = _LANES
+) -> Iterator[np.ndarray]:
+    """Probabilities by label and position of a sequence of any length, one stretch after another.
+
+    ``lanes`` is how many stretches are read side by side, and does not change the result.
+    """
+    steps = -(-len(sequence) // (lanes * _STEPS_PER_CHECK)) * _STEPS_PER_CHECK
+    rows = np.pad(sequence, (0, -len(sequence) % steps), constant_values=PADDING).reshape(-1, steps)
+    # However many labels there are, what they need of a state is no larger than the state.
+    basis, spread = np.linalg.qr(network.readout.mT)
+    scores = _read_lanes(network._replace(readout=np.ascontiguousarray(basis.mT)), rows)
+    for first in range(0, len(rows), _LANES_PER_STRETCH):
+        some = slice(first, first + _LANES_PER_STRETCH)
+        both = np.concatenate([scores[:, 0, :, some], scores[::-1, 1, :, some]], axis=1)
+        logits = np.vstack(spread).T @ both.transpose(1, 2, 0).reshape(both.shape[1], -1)
+        (chances,) = _probabilities(network, logits[None], rows[some].reshape(1, -1))
+        yield chances[:, : len(sequence) - first * steps]
+
+
+def gradients(
+    network: Network, windows: np.ndarray, labels: np.ndarray, state: np.ndarray | None = None
+) -> Network:
     """Gradients of the mean cross-entropy of all positions, by backpropagation through time."""
     tape: list = []
-    errors = label_positions(network, windows, tape)
+    errors = label_positions(network, windows, tape, state)
     real = windows.T != PADDING
     errors[:, labels, np.arange(len(labels))] -= real
     errors /= max(int(real.sum()), 1)
@@ -125,12 +198,19 @@ def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Netw
 def train(
     network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]
 ) -> None:
-    """Take one Adam step per learning rate, each on the next batch of windows and labels."""
+    """Take one Adam step per learning rate, each on the next batch of windows and labels.
+
+    A window starts from the state that one of the batch before ended in, whatever its label was.
+    The network so learns to change its mind, as it must in the course of a long text.
+    """
+    state = None
     means = [np.zeros_like(weights) for weights in network]
     squares = [np.zeros_like(weights) for weights in network]
     for step, (rate, batch) in enumerate(zip(rates, batches), start=1):
         unbiased_rate = float(rate) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        slopes = gradients(network, *batch)
+        state = _cleared(network, len(batch[0])) if state is None else state
+        slopes = gradients(network, *batch, state)
+        slopes.inputs[:, PADDING::_SYMBOLS] = 0
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

@@ -1,9 +1,8 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-A text is lower-cased and cut into consecutive windows, so that texts of any length fill the same
-matrices. The network labels every byte of every window, and the document's probabilities are a
-weighted mean over all its bytes. Scoring is a map over the scan; only the training sample is
-collected.
+A text is lower-cased and read whole, once in each direction. The network labels every byte, and the
+document's probabilities are a weighted mean over all its bytes. Scoring is a map over the scan;
+only the windows that training will use are collected.
 """
 
 from __future__ import annotations
@@ -18,35 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm import gru
-from yardbook.llm.batches import batch_function, flat_bytes, ranges
+from yardbook.llm.batches import batch_function, binary_array, flat_bytes, mix, offsets_of, ranges
 from yardbook.llm.corpus import hash_fraction, held_out, text_or_empty
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
 from yardbook.sources.tables import read_table
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
-EXCERPT_CHARACTERS = 400
 MAX_LANGUAGES = 1000
 
 _LETTER = r"\p{L}"
 _LEAST_WEIGHT = 1e-6
-_WINDOWS_PER_PASS = 512
 _WINDOWS_PER_STEP = 96
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of ``texts`` as padded windows, and the number of each window's text."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    lengths = np.diff(offsets)
-    counts = -(-lengths // WINDOW_BYTES)
-    owners = np.repeat(np.arange(len(texts)), counts)
-    remaining = lengths[owners] - ranges(np.zeros_like(counts), counts) * WINDOW_BYTES
-    windows = np.full((len(owners), WINDOW_BYTES), gru.PADDING, np.int16)
-    windows[np.arange(WINDOW_BYTES) < remaining[:, None]] = data
-    return windows, owners
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A network with the ``languages`` of its labels and the ``alphabet`` of bytes it has seen."""
@@ -55,25 +39,29 @@ class LanguageModel:
     network: gru.Network | None
     alphabet: tuple[int, ...] = ()
 
-    def _evidence(self, windows: np.ndarray) -> np.ndarray:
-        """The weighted sum of the bytes' probabilities, by window and language.
+    def _evidence(self, chances: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The bytes' probabilities, each times its weight.
 
         A byte weighs as much as its probabilities differ, so numbers, markup and boilerplate that
         all languages share leave the decision to the prose. A byte outside the alphabet weighs as
         much as a certain one and is shared equally, so an unknown script lowers the score.
         """
-        chances, count = gru.label_positions(self.network, windows), len(self.languages)
-        known = np.isin(windows.T, [*self.alphabet, gru.PADDING])
-        chances *= ((chances.var(axis=1) + _LEAST_WEIGHT) * known)[:, None]
-        certain = (count - 1) / count**2 + _LEAST_WEIGHT
-        return (chances.sum(axis=0) + (~known).sum(axis=0) * certain / count).T
+        count, known = len(self.languages), np.isin(symbols, [*self.alphabet, gru.PADDING])
+        chances *= chances.var(axis=0) + _LEAST_WEIGHT
+        chances[:, ~known] = ((count - 1) / count**2 + _LEAST_WEIGHT) / count
+        return chances
 
     def _pooled(self, texts: pa.Array) -> np.ndarray:
-        windows, owners = _windows(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(windows), _WINDOWS_PER_PASS):
-            part = slice(first, first + _WINDOWS_PER_PASS)
-            np.add.at(sums, owners[part], self._evidence(windows[part]))
+        data, offsets = flat_bytes(pc.utf8_lower(texts))
+        sequence = np.insert(data.astype(np.int16), offsets, gru.PADDING)
+        starts = offsets[:-1] + np.arange(len(texts))
+        sums, first = np.zeros((len(texts), len(self.languages))), 0
+        for chances in gru.label_sequence(self.network, sequence) if len(texts) else ():
+            end = first + chances.shape[1]
+            own = slice(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, end))
+            evidence = self._evidence(chances, sequence[first:end])
+            sums[own] += np.add.reduceat(evidence, np.maximum(starts[own] - first, 0), axis=1).T
+            first = end
         return sums / sums.sum(axis=1, keepdims=True)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
@@ -88,7 +76,8 @@ class LanguageModel:
         """A struct of the likeliest ``lang`` of the whole text and its probability, ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if
-        there was nothing to learn from. A tie goes to the first language in the alphabet.
+        there was nothing to learn from. A tie goes to the first language in the alphabet. Texts
+        in the same batch affect a score only by rounding.
         """
         identify = batch_function(self._identify, "lang string, score double", 1 << 20)
         return identify(text_or_empty(text))
@@ -111,23 +100,40 @@ class LanguageModel:
         return cls(tuple(stored["languages"]), network, tuple(stored["alphabet"]))
 
 
-def _training_sample(labelled: DataFrame, max_excerpts: int) -> pa.Table:
-    """At most ``max_excerpts`` distinct excerpts, in equal shares per language, chosen by hash."""
+def _training_sample(labelled: DataFrame, max_texts: int, windows: int, width: int) -> pa.Table:
+    """About that many ``windows`` from at most ``max_texts`` distinct texts, chosen by hash.
+
+    Each language has an equal share of both. A window can lie anywhere in its text.
+    """
+
+    def draw_windows(texts: pa.Array, seeds: pa.Array, counts: pa.Array) -> pa.Array:
+        (data, offsets), counts = flat_bytes(pc.utf8_lower(texts)), counts.to_numpy()
+        owners = np.arange(len(texts)).repeat(counts)
+        draws = mix(ranges(seeds.to_numpy(), counts).view(np.uint64)).view(np.int64)
+        starts = offsets[owners] + draws % np.maximum(np.diff(offsets) - width + 1, 1)[owners]
+        places = starts[:, None] + np.arange(width)
+        drawn = data.take(places, mode="clip").astype(np.int16)
+        drawn[places >= offsets[owners + 1, None]] = gru.PADDING
+        return binary_array(drawn, offsets_of(counts) * width * drawn.itemsize)
+
     labelled = labelled.select("lang", text_or_empty().alias("text")).dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    labelled = labelled.where(F.col("text").rlike(_LETTER))
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    shares = [(lang, max_excerpts / len(sizes) / size) for lang, size in sizes]
-    shares = local_frame(labelled.sparkSession, shares, "lang string, share double")
-    places = F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.hash("text"), places) + 1, EXCERPT_CHARACTERS)
+    shares = [
+        (lang, max_texts / len(sizes) / size, -(-windows // min(max_texts, size * len(sizes))))
+        for lang, size in sizes
+    ]
+    shares = local_frame(labelled.sparkSession, shares, "lang string, share double, each bigint")
+    drawn = batch_function(draw_windows, "binary")("text", F.xxhash64("text"), "each")
     return (
         labelled.join(F.broadcast(shares), "lang")
-        .where((hash_fraction("text") < F.col("share")) & F.col("text").rlike(_LETTER))
-        .select("lang", excerpt.alias("text"))
+        .where(hash_fraction("text") < F.col("share"))
+        .select("lang", drawn.alias("windows"))
         .distinct()
-        .orderBy(F.xxhash64("text", "lang"))
-        .limit(max_excerpts)
+        .orderBy(F.xxhash64("windows", "lang"))
+        .limit(max_texts)
         .toArrow()
     )
 
@@ -143,26 +149,29 @@ def _balanced_batches(
 
 def train_language_model(
     labelled: DataFrame,
-    max_excerpts: int = 16_000,
+    max_texts: int = 16_000,
     units: int = 16,
     steps: int = 250,
     seed: int = 0,
+    window_bytes: int = 64,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
-    The network is fitted on a sample of at most ``max_excerpts`` excerpts of 400 characters, which
-    does not depend on the order or partitioning of the rows; repeated rows count once in it.
-    ``units`` is the size of the state per direction. Many or similar languages need more units
-    and more ``steps``.
+    The network is fitted on a sample of at most ``max_texts`` texts, which depends neither on the
+    order or partitioning of the rows nor on how often one is repeated. Each of the ``steps``
+    backpropagates through 96 windows of ``window_bytes``, drawn from all over those texts.
+    ``units`` is the size of the state per direction. Many or similar languages need more of both.
     """
-    sample = _training_sample(labelled, max_excerpts)
+    sample = _training_sample(labelled, max_texts, steps * _WINDOWS_PER_STEP, window_bytes)
     if not sample.num_rows:
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, owners = _windows(sample["text"].combine_chunks())
+    data, offsets = flat_bytes(sample["windows"].combine_chunks())
+    windows = data.view(np.int16).reshape(-1, window_bytes)
+    labels = labels.repeat(np.diff(offsets) // windows[0].nbytes)
     random = np.random.default_rng(seed)
     network = gru.random_network(len(languages), units, random)
-    batches = _balanced_batches(windows, labels[owners], random)
+    batches = _balanced_batches(windows, labels, random)
     gru.train(network, batches, rates=np.linspace(0.03, 0.002, steps))
     alphabet = np.setdiff1d(windows, gru.PADDING)
     return LanguageModel(tuple(languages), network, tuple(alphabet.tolist()))
