@@ -27,7 +27,6 @@ TABLES = (
     "score_feed",
     "roster_files",
     "export_requests",
-    "embeddings",
 )
 
 KICKOFF = datetime(2024, 9, 8, 13, tzinfo=UTC)
@@ -81,7 +80,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in (*TABLES, "embeddings"):
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path

@@ -56,7 +56,7 @@ def test_after_a_stop_at_any_switch_each_season_is_old_or_new(
     perform, before = getattr(files, switch), editions(folder)
 
     def stopping(calls, allowed, *arguments):
-        if next(calls) == allowed:
+        if next(calls) >= allowed:
             raise Stop
         perform(*arguments)
 
@@ -80,6 +80,7 @@ def test_a_reader_keeps_its_files_through_a_rerun_and_the_rerun_can_be_undone(sp
         folder.roll_back("schedule_data_2024.csv")
     export(spark, games(spark, 2).coalesce(1), tmp_path / "out [1]")
     assert set(tuples(reading, "edition")) == {(1,)}
+    assert editions(folder.before_reruns()) == [1, 1, 1]
 
     folder.roll_back("schedule_data_2024.csv")
     assert editions(folder) == [2, 1, 2]
@@ -103,7 +104,9 @@ def test_withdrawing_all_records_leaves_a_header_and_no_older_part(spark, tmp_pa
     assert tuples(folder.manifest(), "season", "records") == [(2023, 3), (2024, 0), (2025, 3)]
 
 
-def test_long_notes_cannot_make_a_large_part(spark, tmp_path, event_log):
+@pytest.mark.parametrize("open_files", [0, 64])
+def test_long_notes_cannot_make_a_large_part(spark, tmp_path, event_log, configure, open_files):
+    configure("spark.sql.maxConcurrentOutputFileWriters", open_files)
     note = "CASE WHEN id BETWEEN 5000 AND 5100 OR id % 997 = 0 THEN repeat('é\"\\n', 1500) END"
     rows = spark.range(20_000, numPartitions=1).selectExpr("id", "2025 AS season", f"{note} AS note")
     with event_log.recording() as tag:

@@ -48,14 +48,17 @@ def reconcile_exports(
     return weekly.union(season).groupBy(*SEASON_KEY).agg(*totals).where(weekly_line != season_line)
 
 
-def diff_exports(old: SeasonFolder, new: SeasonFolder) -> DataFrame:
+def diff_exports(
+    old: SeasonFolder, new: SeasonFolder, types: T.StructType | None = None
+) -> DataFrame:
     """The records that differ between two folders of one dataset, for review before publishing.
 
-    Values are compared as text and by column name, in any row order. ``change`` is how many more
-    times ``new`` has the record than ``old``, so an edit shows as one -1 and one +1.
+    Values are compared by column name, in any row order, and as text unless ``types`` lists them.
+    ``change`` is how many more times ``new`` has the record than ``old``, so an edit shows as one
+    -1 and one +1.
     """
     records = union_by_name(
-        folder.read_by_header().drop("export_columns").withColumn("change", F.lit(sign))
+        folder.read_by_header(types).drop("export_columns").withColumn("change", F.lit(sign))
         for folder, sign in ((old, -1), (new, 1))
     )
     balance = records.groupBy(*map(quoted, records.drop("change").columns))

@@ -79,7 +79,7 @@ def add_commands(commands) -> None:
 
     comparing = add_command(commands, "diff", diff)
     comparing.add_argument("dataset", choices=_EXPORTABLE)
-    comparing.add_argument("--against", required=True, help="root of the older exports")
+    comparing.add_argument("--against", help="root of older exports (default: before the reruns)")
     add_result_option(comparing)
 
     undoing = add_command(commands, "roll-back", roll_back)
@@ -195,8 +195,13 @@ def reconcile(options: Namespace) -> None:
 
 def diff(options: Namespace) -> None:
     """List the records in which a dataset's exports differ from an older set."""
-    roots = options.against, options.output
-    old, new = (_stored(options.dataset, root, _kind(options)) for root in roots)
+    new = _stored(options.dataset, options.output, _kind(options))
+    if options.against:
+        old = _stored(options.dataset, options.against, _kind(options))
+    elif isinstance(new, ExportFolder):
+        old = new.before_reruns()
+    else:
+        raise InvalidRequest("bad_dataset", "single files keep no earlier copy: use --against")
     deliver(diff_exports(old, new), options)
 
 

@@ -7,12 +7,11 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
-from yardbook.operators.scope import ANY_SEASON, SeasonRange
 from yardbook.players.sketches import add_player_sketches
 from yardbook.rosters.archive import ingest_archive
 from yardbook.session import build_session
 from yardbook.sources.screened_table import ScreenedTable
-from yardbook.sources.seasons import land_seasons, open_source, scan_checked
+from yardbook.sources.seasons import land_table, scan_checked
 from yardbook.sources.stored_table import Load, StoredTable
 from yardbook.sources.tables import read_table, read_tables, table_path
 from yardbook.streaming.corrections import CorrectionMatches
@@ -78,9 +77,7 @@ def _session(command: str) -> SparkSession:
 
 def land(options: Namespace) -> None:
     """Split a table into one folder per season, the best source for exports."""
-    source = open_source(_session("land"), table_path(options.data, options.table))
-    for batch in source.batches(list(SeasonRange.of(ANY_SEASON))):
-        land_seasons(source.load(batch), options.store)
+    land_table(_session("land"), table_path(options.data, options.table), options.store)
 
 
 def ingest(options: Namespace) -> None:

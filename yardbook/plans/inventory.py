@@ -13,9 +13,12 @@ from yardbook.plans.backfill import sources_in
 from yardbook.plans.datasets import DATASETS
 from yardbook.plans.exports import export_roster
 from yardbook.plans.requests import ExportRequest
+from yardbook.session import map_concurrently
+from yardbook.sources.file_index import FileIndex
 from yardbook.sources.frames import union_by_name
+from yardbook.sources.layouts import FileFormat
 from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.seasons import Source, open_source
+from yardbook.sources.seasons import Source, land_table, open_source
 from yardbook.sources.tables import table_path
 
 
@@ -50,6 +53,28 @@ def preview_all(
     return union_by_name(previews)
 
 
+def landed_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Per landed season, its ``records`` and how many ``layouts`` they have, from footers alone.
+
+    A file that cannot be read counts as a layout and adds no records.
+    """
+    spans = FileIndex.of(FileFormat(spark), path).summary()
+    return spans.groupBy(F.col("first_season").alias("season")).agg(
+        F.sum("records").alias("records"), F.count("*").alias("layouts")
+    )
+
+
+def query_landed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land plays, rosters and schedules by season, and take stock of what has arrived."""
+
+    def land(table: str) -> DataFrame:
+        folder = scratch_folder(spark, "landed")
+        land_table(spark, table_path(data_dir, table), folder)
+        return landed_inventory(spark, folder).select(F.lit(table).alias("source"), "*")
+
+    return union_by_name(map_concurrently(spark, land, sources_in(data_dir)))
+
+
 def query_season_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that a regular-season export would write, per dataset and season."""
     preview = preview_all(spark, sources_in(data_dir))

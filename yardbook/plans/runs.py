@@ -160,9 +160,9 @@ class ExportRun:
         A column that only some exports have is null in the others, and one that this run did not
         write is text. Fails if a season failed.
         """
-        names = self.checked().folder.names()
-        if len(self.schemas) == 1 and len(names) == len(self.records):
-            return self.folder.read(*self.schemas, names)
+        locations = list(self.checked().folder.locations().values())
+        if len(self.schemas) == 1 and len(locations) == len(self.records):
+            return self.folder.read_locations(*self.schemas, locations)
         samples = [local_frame(self.folder.spark, [], schema) for schema in self.schemas]
         types = union_by_name(samples).schema if samples else None
         return self.folder.read_by_header(types).drop("export_columns")

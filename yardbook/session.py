@@ -22,6 +22,8 @@ def build_session(app_name: str = "yardbook") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # An export task then keeps a file open per season, instead of sorting its rows by season.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "64")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

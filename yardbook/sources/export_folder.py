@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardbook.functions.names import EXTENSION, export_name, export_stem, with_extension
+from yardbook.session import map_concurrently
 from yardbook.sources import files
 from yardbook.sources.csv_format import csv_writer
 from yardbook.sources.csv_parts import MAX_PART_BYTES, replace_csv_folders
@@ -60,12 +61,20 @@ class ExportFolder(SeasonFolder):
     max_part_bytes: int = MAX_PART_BYTES
 
     def locations(self) -> dict[str, str]:
+        return self._locations(age=0)
+
+    def _locations(self, age: int) -> dict[str, str]:
+        """Each export's copy in use, or at ``age`` 1 the copy before that if there is one."""
         return {
             name: self._copy(name, copy)
             for name, marks in self._marks().items()
-            for copy in islice(self._finished(name, marks), 1)
+            for copy in islice(self._finished(name, marks), age + 1)
         }
 
+    def before_reruns(self) -> SeasonFolder:
+        """A view for reading each export as it was before its last rerun, if it has had one."""
+        return _BeforeReruns(self.spark, self.path, self.prefix)
+
     def location(self, name: str) -> str:
         """Where an export lies; for one that was never finished, where it will be written."""
         return self._copy(name, next(self._finished(name, self._marks()[name]), "a"))
@@ -110,9 +119,12 @@ class ExportFolder(SeasonFolder):
         }
         routed = exported_columns(counts.watch(rows, split_by).withColumns(routes), split_by)
         replace_csv_folders(routed, self.path, [_EXPORT, _COPY], _NUMBER, span, self.max_part_bytes)
-        for season in counts.records():
+
+        def switch(season: int) -> None:
             self._switch(names[season], spare[season], marks[names[season]])
 
+        map_concurrently(self.spark, switch, counts.records())
+
     def _scan(self, reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}")
         rows = reader.load([files.literal(location) for location in locations])
@@ -149,3 +161,8 @@ class ExportFolder(SeasonFolder):
         revision = 1 + max((mark.revision for mark in marks), default=0)
         mark = f"_COMPLETE-{revision}-{self._count_parts(name, copy)}"
         files.touch(self.spark, files.join(self._copy(name, copy), mark))
+
+
+class _BeforeReruns(ExportFolder):
+    def locations(self) -> dict[str, str]:
+        return self._locations(age=1)

@@ -28,6 +28,7 @@ SEASON_FOLDER = "(?:landed_)?season=([0-9]+)"
 UNREADABLE = "unreadable"
 
 _ANY = SeasonRange.of(ANY_SEASON)
+_HAS_RECORDS = "records IS DISTINCT FROM 0"
 
 
 def _may_hold(seasons: Collection[int]) -> Column:
@@ -37,15 +38,15 @@ def _may_hold(seasons: Collection[int]) -> Column:
 
 
 class FileIndex:
-    """The files whose ``uri`` is in ``listing``, all of which lie below ``root``.
+    """The files whose ``uri`` is in ``listing``, all below the folder or glob ``root``.
 
     A file that cannot be read gets the layout ``unreadable``, and fails only the scans of seasons
     that it may hold. If ``strict``, it fails the making of the index instead.
 
     Attributes:
-        entries: Per file, its ``uri``, its path ``file``, its ``layout``, whether it
-            ``has_records``, and the ``first_season`` and ``last_season`` that it may hold. These
-            come from its folder's name, else from its statistics, else they are 0 and 9999.
+        entries: Per file, its ``uri``, its path ``file``, its ``layout``, its ``records`` if
+            known, and the ``first_season`` and ``last_season`` that it may hold. These come from
+            its folder's name, else from its statistics, else they are 0 and 9999.
     """
 
     def __init__(
@@ -76,15 +77,19 @@ class FileIndex:
             "uri",
             "file",
             F.coalesce("about.layout", F.lit(UNREADABLE)).alias("layout"),
-            F.coalesce("about.has_records", F.lit(True)).alias("has_records"),
+            "about.records",
             F.coalesce(named, "about.first_season", F.lit(_ANY.first)).alias("first_season"),
             F.coalesce(named, "about.last_season", F.lit(_ANY.last)).alias("last_season"),
         )
 
     def summary(self) -> DataFrame:
-        """Per layout and span of seasons, the number of ``files`` with records and an example."""
-        spans = self.entries.where("has_records").groupBy("layout", "first_season", "last_season")
-        return spans.agg(F.count("*").alias("files"), F.min("file").alias("example"))
+        """Per layout and span of seasons, its ``files`` with ``records``, and an ``example``."""
+        spans = self.entries.where(_HAS_RECORDS).groupBy("layout", "first_season", "last_season")
+        return spans.agg(
+            F.count("*").alias("files"),
+            F.sum("records").alias("records"),
+            F.min("file").alias("example"),
+        )
 
     @cached_property
     def _spans(self) -> dict[str, list[Row]]:
@@ -124,12 +129,14 @@ class FileIndex:
             return possible
 
     def _scan_layout(self, layout: str, wanted: Column) -> DataFrame:
-        listing = self.entries.where((F.col("layout") == layout) & F.col("has_records") & wanted)
+        listing = self.entries.where(_HAS_RECORDS).where((F.col("layout") == layout) & wanted)
         if layout == UNREADABLE:
             # Either this raises the cause, or the trouble has passed and the files are read.
             return FileIndex(self._format, self._root, listing, strict=True).scan_all()
         reader = self._format.reader(self._spans[layout][0].example)
-        return files.load_listed(reader.option("basePath", self._root), listing)
+        if files.is_folder(self._format.spark, self._root):
+            reader.option("basePath", self._root)
+        return files.load_listed(reader, listing)
 
     def scan(self, seasons: Sequence[int]) -> DataFrame:
         """The files that hold ``seasons``, which may have rows of others too.

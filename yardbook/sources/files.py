@@ -74,6 +74,11 @@ def literal(path: str) -> str:
     return re.sub(_GLOB_CHARACTERS, r"\\\g<0>", str(path))
 
 
+def is_glob(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a pattern, rather than the odd name of something that exists."""
+    return literal(path) != str(path) and not exists(spark, path)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     file_system, wanted = resolve(spark, join(literal(folder), pattern))
     return file_system.globStatus(wanted) or []
@@ -105,7 +110,8 @@ def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
     The names go from Spark's own listing to the tasks without leaving the JVM.
     """
-    listed = spark.read.format("binaryFile").load(list(folders))._jdf.inputFiles()
+    patterns = [folder if is_glob(spark, folder) else literal(folder) for folder in folders]
+    listed = spark.read.format("binaryFile").load(patterns)._jdf.inputFiles()
     names = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(listed)
     uris = DataFrame(spark._jsparkSession.createDataset(names, _strings(spark)).toDF(), spark)
     tasks = max(1, min(len(listed), spark.sparkContext.defaultParallelism))

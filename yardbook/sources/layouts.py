@@ -29,10 +29,10 @@ _METADATA = f"{_PARQUET}.hadoop.metadata"
 _NUMBER_TYPES = ("INT32", "INT64", "FLOAT", "DOUBLE")
 
 
-def _description(columns: Column, has_records: Column, first: Column, last: Column) -> Column:
+def _description(columns: Column, records: Column, first: Column, last: Column) -> Column:
     return F.struct(
         F.sha2(columns, 256).alias("layout"),
-        has_records.alias("has_records"),
+        records.cast("long").alias("records"),
         first.alias("first_season"),
         last.alias("last_season"),
     )
@@ -63,14 +63,18 @@ def _row_group_seasons(java: Java, group: Column) -> Column:
 
 
 def _describe_parquet(java: Java, path: Column) -> Column:
+    def size(group: Column) -> Column:
+        return java.call(group, "getRowCount", T.LongType())
+
     def describe(footer: Column) -> Column:
         about = java.call(footer, "getFileMetaData", f"{_METADATA}.FileMetaData")
         schema = java.call(about, "getSchema", f"{_PARQUET}.schema.MessageType")
         columns = java.text(java.call(schema, "getFields", "java.lang.Object"))
         groups = java.elements(footer, "getBlocks", f"{_METADATA}.BlockMetaData")
-        filled = F.filter(groups, lambda group: java.call(group, "getRowCount", T.LongType()) > 0)
+        filled = F.filter(groups, lambda group: size(group) > 0)
+        records = F.aggregate(filled, F.lit(0).cast("long"), lambda total, own: total + size(own))
         seasons = F.flatten(F.transform(filled, lambda group: _row_group_seasons(java, group)))
-        return _description(columns, F.size(filled) > 0, F.array_min(seasons), F.array_max(seasons))
+        return _description(columns, records, F.array_min(seasons), F.array_max(seasons))
 
     read = f"{_PARQUET}.hadoop.ParquetFileReader.readFooter"
     footer = java.static(read, f"{_METADATA}.ParquetMetadata", java.hadoop_settings(), path)
@@ -81,8 +85,8 @@ def _describe_parquet(java: Java, path: Column) -> Column:
 def _describe_csv(java: Java, path: Column) -> Column:
     def describe(head: Column) -> Column:
         header = F.substring_index(head, "\n", 1)
-        has_records = (F.length(head) > F.length(header) + 1) | (F.length(head) == _HEADER_BYTES)
-        return _description(header, has_records, F.lit(_ANY.first), F.lit(_ANY.last))
+        is_empty = (F.length(head) <= F.length(header) + 1) & (F.length(head) < _HEADER_BYTES)
+        return _description(header, F.when(is_empty, 0), F.lit(_ANY.first), F.lit(_ANY.last))
 
     decompress = "org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream"
     stream = java.static(decompress, "java.io.InputStream", java.hadoop_settings(), path)
@@ -101,10 +105,11 @@ class FileFormat:
     csv_types: T.StructType | None = None
 
     def describe(self, path: Column) -> Column:
-        """For a Hadoop ``Path``: ``layout``, ``has_records``, ``first_season``, ``last_season``.
+        """For a Hadoop ``Path``: ``layout``, ``records``, ``first_season`` and ``last_season``.
 
         Files have the same layout if they have the same columns, in the same order and types.
-        Computing this throws if the file cannot be read.
+        ``records`` is null for a CSV file that has any. Computing this throws if the file cannot
+        be read.
         """
         describe = _describe_parquet if self.csv_types is None else _describe_csv
         return describe(Java(self.spark), path)

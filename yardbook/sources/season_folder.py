@@ -105,9 +105,10 @@ class SeasonFolder(ABC):
     def read(self, schema: T.StructType, names: Iterable[str] | None = None) -> DataFrame:
         """Read all exports, or some of :meth:`names`, with ``export_name`` before ``schema``."""
         stored = self.locations()
-        return self._read(schema, [stored[name] for name in (stored if names is None else names)])
+        return self.read_locations(schema, [stored[name] for name in (stored if names is None else names)])
 
-    def _read(self, schema: T.StructType, locations: Sequence[str]) -> DataFrame:
+    def read_locations(self, schema: T.StructType, locations: Sequence[str]) -> DataFrame:
+        """:meth:`read` of some of :meth:`locations`."""
         schema = schema.toNullable()
         if not locations:
             name = T.StructField("export_name", T.StringType())
@@ -133,7 +134,7 @@ class SeasonFolder(ABC):
             if is_wanted and (header := header_schema(self.spark, location, types)):
                 by_header[header].append(location)
         return union_by_name(
-            self._read(header, locations).withColumn("export_columns", F.lit(len(header)))
+            self.read_locations(header, locations).withColumn("export_columns", F.lit(len(header)))
             for header, locations in (by_header or {types: []}).items()
         )
 

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardbook.operators.scope import DEFAULT_SEASONS, FULL_HISTORY, SeasonRange, Seasons, is_among
+from yardbook.operators.scope import (
+    ANY_SEASON,
+    DEFAULT_SEASONS,
+    FULL_HISTORY,
+    SeasonRange,
+    Seasons,
+    is_among,
+)
 from yardbook.sources import files
 from yardbook.sources.failures import DATA_ERRORS
 from yardbook.sources.file_index import SEASON_FOLDER, FileIndex
@@ -117,7 +124,7 @@ Source = SeasonSource | DataFrame | str | os.PathLike
 def open_source(
     spark: SparkSession, source: Source, csv_types: T.StructType | None = None
 ) -> SeasonSource:
-    """Wrap a DataFrame, a table's path, or the path of a folder of per-season subfolders.
+    """Wrap a DataFrame, a table's path or glob, or a folder of per-season subfolders.
 
     Paths hold Parquet, or CSV in the export dialect if ``csv_types`` is given. Nothing is read
     until seasons are loaded.
@@ -132,7 +139,7 @@ def open_source(
     folders = {int(match[1]): files.join(path, match[0]) for match in matches if match}
     if folders or (files.is_folder(spark, path) and not any(files.list_names(spark, path))):
         return LandedSeasons(file_format, path, folders)
-    if files.is_folder(spark, path):
+    if files.is_folder(spark, path) or files.is_glob(spark, path):
         return FileFolder(file_format, path)
     return WholeTable(lambda: file_format.scan(path))
 
@@ -140,7 +147,7 @@ def open_source(
 def scan_checked(spark: SparkSession, path: str) -> DataFrame:
     """A whole Parquet table, in which columns that only some files have are marked incomplete."""
     parquet = FileFormat(spark)
-    if files.is_folder(spark, path):
+    if files.is_folder(spark, path) or files.is_glob(spark, path):
         return FileIndex.of(parquet, path).scan_all()
     return parquet.scan(path)
 
@@ -178,6 +185,13 @@ def land_seasons(rows: DataFrame, path: str) -> None:
     )
 
 
+def land_table(spark: SparkSession, source: Source, path: str) -> None:
+    """:func:`land_seasons` of every season of ``source``, each with the columns of its own files."""
+    opened = open_source(spark, source)
+    for batch in opened.batches(list(SeasonRange.of(ANY_SEASON))):
+        land_seasons(opened.load(batch), path)
+
+
 def query_plays_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays of the whole history."""
     return scan_seasons(spark, table_path(data_dir, "plays"), FULL_HISTORY)
