@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tests.event_log import steps
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 from tests.support import data_dir, dicts, frame, load, tuples
 from yardbook.llm.cgk import calibrated_hashes
@@ -12,6 +13,7 @@ from yardbook.llm.decontamination import (
     find_contamination,
     query_benchmark_contamination,
 )
+from yardbook.sources.tables import read_tables
 
 
 def benchmark(spark, items):
@@ -71,6 +73,16 @@ def test_only_tasks_read_and_index_the_benchmark(spark, monkeypatch):
     assert tuples(found, "doc_id", "item_id", "distance") == [(i, i, 0) for i, _ in items]
 
 
+def test_the_corpus_is_searched_in_one_scan_however_many_blocks_there_are(spark, event_log):
+    with event_log.recording() as tag:
+        tables = read_tables(spark, data_dir("sf0.001"), "documents", "benchmark")
+        found = find_contamination(*tables, block_characters=2000).toArrow()
+    searches = [step["nodeName"] for plan in event_log.plans(tag) for step in steps(plan)]
+    assert searches.count("MapInArrow") == 1
+    assert _blocks(tables[1], 2000).select("block").distinct().count() > 1
+    assert found.sort_by("doc_id") == find_contamination(*tables).toArrow().sort_by("doc_id")
+
+
 def test_items_of_one_length_are_spread_over_blocks(spark):
     items = benchmark(spark, [(i, f"item {i:04}") for i in range(2000)])
     sizes = [size for _, size in tuples(_blocks(items, 5000).groupBy("block").count())]

@@ -1,18 +1,20 @@
 """Finding benchmark items in documents, also when some of their words were changed.
 
 Every item-sized window of every document is considered. Counts of its distinct words, and of the
-word pairs that it shares with the items of its size, rule most windows out without loss. The
-others are hashed through the CGK embedding (:mod:`cgk`); a collision names an item, and the exact
-edit distance decides.
+pairs and triples of words that it shares with the items of its size, rule most windows out without
+loss. The others are hashed through the CGK embedding (:mod:`cgk`); a collision names an item, and
+the exact edit distance decides.
 
 Tasks index the benchmark in blocks and store the indexes under ``spark.checkpoint.dir``. The corpus
-is read once per block by tasks that load its index, so documents are never shuffled to be searched.
+is read and split into words once. A task probes some megabytes of it with one index after the
+other, so it holds one index at a time, and documents are never shuffled to be searched.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +24,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardbook.llm.batches import batch_function, offsets_of, ranges
+from yardbook.llm.batches import offsets_of, ranges, sliced
 from yardbook.llm.cgk import WindowHashes, calibrated_hashes
 from yardbook.llm.corpus import hash_fraction, row_key, settle, text_or_empty, without_rows
 from yardbook.llm.words import Words, ngram_hashes
 from yardbook.operators.joins import join_lookup
 from yardbook.sources.files import open_location, qualified
-from yardbook.sources.frames import union_by_name
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.tables import read_table
 
@@ -38,6 +39,8 @@ _SIZE_STEP = 1.25
 # and a collision of any part has the whole item verified.
 _MAX_WINDOW = 96
 _WALKS_PER_STEP = 1 << 16
+_GRAM_SIZES = (2, 3)
+_BYTES_PER_PROBE, _BYTES_PER_LOAD = 1 << 20, 8 << 20
 _MATCH_FIELDS = ("item_id", "start", "end", "distance")
 
 
@@ -45,7 +48,7 @@ class _SizeClass(NamedTuple):
     hashes: WindowHashes
     max_edits: int
     least_variety: int  # the fewest distinct words that a matching window can have
-    mark: int  # the bit that is set for the word pairs of its items
+    mark: int  # the bit that is set for the pairs and triples of words in its items
     keys: pd.Index
     key_offsets: np.ndarray
     parts: np.ndarray
@@ -78,8 +81,8 @@ class _ItemIndex:
         self._words, self._offsets = words.hashes(), words.offsets
         self._lengths = np.diff(words.offsets)
         self._max_edits = (self._lengths * max_edit_share + 1e-9).astype(np.int64)
-        self._pair_bits = len(self._words).bit_length() + 6
-        self._pair_marks = np.zeros(1 << self._pair_bits, np.uint8)
+        self._gram_bits = len(self._words).bit_length() + 6
+        self._gram_marks = np.zeros(1 << self._gram_bits, np.uint8)
 
         counts = -(-self._lengths // _MAX_WINDOW)
         self._part_items = np.repeat(np.arange(len(counts)), counts)
@@ -96,8 +99,8 @@ class _ItemIndex:
             self._classes.append(self._size_class(parts, hashes, int(edits[parts].max())))
             waiting = np.setdiff1d(waiting, parts)
 
-    def _pair_slots(self, words: np.ndarray) -> np.ndarray:
-        return (ngram_hashes(words, 2) >> (64 - self._pair_bits)).view(np.int64)
+    def _gram_slots(self, words: np.ndarray, size: int) -> np.ndarray:
+        return (ngram_hashes(words, size) >> (64 - self._gram_bits)).view(np.int64)
 
     def _size_class(self, parts: np.ndarray, hashes: WindowHashes, max_edits: int) -> _SizeClass:
         firsts = self._offsets[self._part_items[parts]] + self._part_leads[parts]
@@ -106,7 +109,8 @@ class _ItemIndex:
         slots, keys = pd.factorize(hashes.keys(windows).ravel())
         by_key = parts.repeat(hashes.repetitions)[np.argsort(slots)]
         mark = 1 << len(self._classes) % 8
-        self._pair_marks[self._pair_slots(self._words)[places[:, :-1]]] |= mark
+        for size in _GRAM_SIZES:
+            self._gram_marks[self._gram_slots(self._words, size)[places[:, : 1 - size]]] |= mark
         table = pd.Index(keys), offsets_of(np.bincount(slots)), by_key
         return _SizeClass(hashes, max_edits, _variety(windows).min() - max_edits, mark, *table)
 
@@ -114,14 +118,21 @@ class _ItemIndex:
         """Colliding parts and window starts, as ``part * len(words) + start``."""
         symbols = words.astype(np.uint32) | 1
         widest = max((size.hashes.width for size in self._classes), default=0)
-        marks = np.pad(self._pair_marks[self._pair_slots(words)], (1, widest))
+        every_start = np.arange(len(words))
+        marks = {
+            size: np.pad(self._gram_marks[self._gram_slots(words, size)], (1, widest + size))
+            for size in _GRAM_SIZES
+        }
         for hashes, max_edits, least_variety, mark, keys, key_offsets, parts in self._classes:
-            pairs_before = np.cumsum(marks & mark != 0, dtype=np.int32)
-            # An edit spoils at most two of a window's word pairs.
-            pairs, needed = hashes.width - 1, hashes.width - 1 - 2 * max_edits
-            shared = pairs_before[pairs : pairs + len(words)] - pairs_before[: len(words)]
-            starts = np.flatnonzero(shared >= needed)
-            starts = starts[pairs_before[text_ends[starts] - 1] - pairs_before[starts] >= needed]
+            starts = slice(len(words))
+            for size in _GRAM_SIZES:
+                # An edit spoils at most ``size`` of a window's runs of that many words.
+                grams = hashes.width - size + 1
+                if (needed := grams - size * max_edits) > 0:
+                    before = np.cumsum(marks[size] & mark != 0, dtype=np.int32)
+                    starts = every_start[starts][before[grams:][starts] - before[starts] >= needed]
+                    starts = starts[before[text_ends[starts] - 1] - before[starts] >= needed]
+            starts = every_start[starts]
             step = max(1, _WALKS_PER_STEP // max(hashes.repetitions, hashes.width))
             for chosen in (starts[first : first + step] for first in range(0, len(starts), step)):
                 places = chosen[:, None] + np.arange(hashes.width)
@@ -147,10 +158,8 @@ class _ItemIndex:
         opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= ends[:-1])
         return zip(texts[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)])
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        hashes = words.hashes()
-        closest: list[dict] = [{} for _ in range(len(texts))]
+    def search(self, words: Words, hashes: np.ndarray) -> pa.Array:
+        closest: list[dict] = [{} for _ in words.offsets[1:]]
         for text, item, first, end in self._regions(words, hashes):
             wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
             region = hashes[first:end]
@@ -166,24 +175,28 @@ class _ItemIndex:
         return pa.array([list(found.values()) for found in closest], pa.list_(match))
 
 
-class _StoredIndex:
-    """An :class:`_ItemIndex` in a file that all tasks can reach. A task loads it once."""
+def _store_index(index: _ItemIndex, uri: str) -> None:
+    file_system, path = open_location(uri)
+    with file_system.open_output_stream(path, compression="zstd") as stream:
+        stream.write(cloudpickle.dumps(index))
 
-    def __init__(self, uri: str):
-        self._uri = uri
-        self._index: _ItemIndex | None = None
 
-    def write(self, index: _ItemIndex) -> None:
-        file_system, path = open_location(self._uri)
-        with file_system.open_output_stream(path, compression="zstd") as stream:
-            stream.write(cloudpickle.dumps(index))
+def _load_index(uri: str) -> _ItemIndex:
+    file_system, path = open_location(uri)
+    with file_system.open_input_stream(path, compression="zstd") as stream:
+        return cloudpickle.loads(stream.read())
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        if self._index is None:
-            file_system, path = open_location(self._uri)
-            with file_system.open_input_stream(path, compression="zstd") as stream:
-                self._index = cloudpickle.loads(stream.read())
-        return self._index.search(texts)
+
+def _search(batches: Iterator[pa.RecordBatch], indexes: list[str]) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(maxsize=1)(_load_index)
+    for batch in sliced(batches, "text", _BYTES_PER_LOAD):
+        parts = list(sliced([batch], "text", _BYTES_PER_PROBE))
+        split = [(words, words.hashes()) for words in (Words(part["text"]) for part in parts)]
+        for index in map(load, indexes):
+            for part, words in zip(parts, split):
+                found = index.search(*words)
+                rows = part["row"].take(found.value_parent_indices())
+                yield pa.record_batch([rows, *found.flatten().flatten()], ["row", *_MATCH_FIELDS])
 
 
 def _blocks(benchmark: DataFrame, block_characters: int) -> DataFrame:
@@ -201,9 +214,7 @@ def _blocks(benchmark: DataFrame, block_characters: int) -> DataFrame:
     return placed.select("item_id", "text", F.floor(place / block_characters).alias("block"))
 
 
-def _index_blocks(
-    blocks: DataFrame, max_edit_share: float, target_recall: float
-) -> list[_StoredIndex]:
+def _index_blocks(blocks: DataFrame, max_edit_share: float, target_recall: float) -> list[str]:
     """Build and store each block's index in a task. Only the names of the files are collected."""
     spark = blocks.sparkSession
     folder = qualified(spark, scratch_folder(spark, "item-indexes"))
@@ -212,11 +223,11 @@ def _index_blocks(
         items = list(zip(block["item_id"].to_pylist(), block["text"].to_pylist()))
         # Every attempt of a task has its own file, so a half-written one is never read.
         uri = f"{folder}/{uuid.uuid4().hex}"
-        _StoredIndex(uri).write(_ItemIndex(items, max_edit_share, target_recall))
+        _store_index(_ItemIndex(items, max_edit_share, target_recall), uri)
         return pa.table({"uri": [uri]})
 
     written = blocks.groupBy("block").applyInArrow(build, "uri string")
-    return [_StoredIndex(row.uri) for row in written.collect()]
+    return [row.uri for row in written.collect()]
 
 
 def _matches(
@@ -228,14 +239,10 @@ def _matches(
 ) -> DataFrame:
     if not 0 <= max_edit_share < 0.5:
         raise ValueError("max_edit_share must be at least 0 and below 0.5")
-    match = ", ".join(f"{name}: bigint" for name in _MATCH_FIELDS)
     indexes = _index_blocks(_blocks(benchmark, block_characters), max_edit_share, target_recall)
-    passes = []
-    for index in indexes or [_ItemIndex([], max_edit_share, target_recall)]:
-        search = batch_function(index.search, f"array<struct<{match}>>", 1 << 20)
-        found = documents.select(row_key().alias("row"), F.inline(search(text_or_empty())))
-        passes.append(settle(found))
-    return union_by_name(passes)
+    texts = documents.select(row_key().alias("row"), text_or_empty().alias("text"))
+    columns = [f"row {texts.dtypes[0][1]}", *(f"{name} bigint" for name in _MATCH_FIELDS)]
+    return settle(texts.mapInArrow(partial(_search, indexes=indexes), ", ".join(columns)))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -247,9 +254,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
     in code points, and ``distance``; of equally close runs, the first.
 
     Unchanged items are always found, and those at the greatest distance with a probability of
-    ``target_recall`` (0.99). A pass handles about ``block_characters`` (2,000,000) of the
+    ``target_recall`` (0.99). An index holds about ``block_characters`` (2,000,000) of the
     benchmark. Texts without a word match nothing on either side, a repeated item counts once, and
-    ids may be null or repeated.
+    ids may be null or repeated. Other columns are ignored.
     """
     found = _matches(documents, benchmark, **options)
     listed = found.groupBy("row").agg(F.collect_set(F.struct(*_MATCH_FIELDS)).alias("matches"))
