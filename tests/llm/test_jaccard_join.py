@@ -103,6 +103,32 @@ def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     assert 0 < sum(sides[t, 0] ** 2 + sides[t, 1] * sides[t, 2] for t in tiles) < 20 * size
 
 
+def edited_copies(count, edits):
+    """Copies of one text of 200 words, each with a number of random edits from ``edits``."""
+    rng = random.Random(4)
+    base = words(rng, 200)
+    for doc_id in range(count):
+        places = rng.sample(range(200), rng.choice(edits))
+        yield doc_id, " ".join(f"{doc_id}.{n}" if n in places else w for n, w in enumerate(base))
+
+
+# With eight edits, only the cells that are too small to be crowded are left to tile.
+@pytest.mark.parametrize(("edits", "tiled_share"), [([4], 1.1), ([8], 0.05), (range(14), 4)])
+def test_loose_groups_are_exact_and_their_pairs_are_tiled_once_or_never(
+    spark, monkeypatch, edits, tiled_share
+):
+    rows, sides = list(edited_copies(700, edits)), Counter()
+
+    def counted_tiles(*tables, deal=jaccard_join._tiles):
+        sides.update(tuples(tiles := deal(*tables), "tile", "side"))
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    assert tuples(jaccard_classes(documents(spark, rows))) == sorted(brute_force(rows))
+    tiled = sum(sides[t, 0] ** 2 / 2 + sides[t, 1] * sides[t, 2] for t in {t for t, _ in sides})
+    assert tiled <= tiled_share * len(rows) ** 2 / 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_classes(documents(spark, [])).count() == 0
 

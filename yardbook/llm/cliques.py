@@ -1,4 +1,4 @@
-"""Proving that near copies are all linked to each other, in time linear in their number.
+"""Proving, in linear time, that the sets of a crowd are all linked or that none of them are.
 
 Two sets that have ``a`` and ``b`` members in common with a third, the centre, have at least
 ``a + b - len(centre)`` in common with each other. Call a set close if that bound would link it to
@@ -8,6 +8,10 @@ be counted by a sum.
 
 That holds for any centre, so its choice affects only the work and never the result. The n-grams
 that most of a few members hold are a good one: they are the text that the copies were made from.
+
+Pages from one template crowd together as well, but each has n-grams that no other has. Two sets
+with ``u`` and ``v`` such members differ in at least ``u + v``. Call a set apart if that rules out a
+link to a set with the same size and the same ``u``. No two sets that are apart are then linked.
 """
 
 from __future__ import annotations
@@ -17,10 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.batches import batch_function
+from yardbook.llm.batches import batch_function, list_array, offsets_of
 from yardbook.llm.corpus import settle
 from yardbook.llm.words import shingle_sets
 from yardbook.operators.joins import join_lookup
+from yardbook.sources.scratch import Snapshots
+
+# The standings of a crowd's members. One that is alone cannot be linked to any other in a crowd.
+CLOSE, LOOSE, APART, ALONE = "close", "loose", "apart", "alone"
 
 _VOTERS = 15
 
@@ -37,40 +45,65 @@ def is_close(members: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
     return assured / (2 * len(members) - assured) >= threshold
 
 
-def find_cliques(crowds: DataFrame, n: int, threshold: float) -> DataFrame:
-    """The rows whose ``text`` is close to the centre of their ``crowd``.
+def _as_lists(sets: list[np.ndarray]) -> pa.Array:
+    return list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+
+
+def _private_counts(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per ``member``, how many of its n-grams ``beyond`` its centre are ``private`` to it."""
+    held = members.select("member", F.explode("beyond").alias("ngram"))
+    return (
+        held.unionByName(centres.select(F.explode("centre").alias("ngram")), True)
+        .groupBy("ngram")
+        .agg(F.count("*").alias("holders"), F.max("member").alias("member"))
+        .where("holders = 1")
+        .groupBy("member")
+        .agg(F.count("*").alias("private"))
+    )
+
 
-    Every text must have a word. The result lacks ``text``, and calls the crowd its ``clique``.
-    """
+def judge_crowds(crowds: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The ``standing`` of each ``node`` in its ``crowd``, from its ``text``, which has a word."""
 
     def elect_centres(voters: pa.Array) -> pa.Array:
-        centres = (majority(shingle_sets(texts.values, n)) for texts in voters)
-        return pa.array([centre.tobytes() for centre in centres], pa.binary())
+        return _as_lists([majority(shingle_sets(texts.values, n)) for texts in voters])
 
-    def are_close(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        centres = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
-        pairs = zip(shingle_sets(texts, n), centres)
-        return pa.array([is_close(*pair, threshold) for pair in pairs], pa.bool_())
+    def compare(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        centres = (centre.values.to_numpy().view(np.uint64) for centre in centres)
+        pairs = list(zip(shingle_sets(texts, n), centres))
+        close = pa.array([is_close(*pair, threshold) for pair in pairs], pa.bool_())
+        beyond = _as_lists([np.setdiff1d(*pair, assume_unique=True) for pair in pairs])
+        return pa.StructArray.from_arrays([close, beyond], ["close", "beyond"])
 
     centres = settle(
         crowds.groupBy("crowd", F.pmod(F.hash("node"), _VOTERS))
         .agg(F.min_by("text", "node").alias("text"))
         .groupBy("crowd")
         .agg(F.collect_list("text").alias("voters"))
-        .select("crowd", batch_function(elect_centres, "binary")("voters").alias("centre"))
+        .select("crowd", batch_function(elect_centres, "array<long>")("voters").alias("centre"))
     )
-    return (
+    compared = batch_function(compare, "close boolean, beyond array<long>")("text", "centre")
+    kept, tables = ["node", "crowd", "copies"], Snapshots(crowds.sparkSession)
+    members = settle(
         join_lookup(crowds, centres, ["crowd"])
-        .where(batch_function(are_close, "boolean")("text", "centre"))
-        .drop("text", "centre")
-        .withColumnRenamed("crowd", "clique")
+        .withColumn("compared", compared)
+        .select(*kept, "size", "compared.*", F.monotonically_increasing_id().alias("member")),
+        replacing=tables,
     )
+    size, private = F.col("size"), F.zeroifnull("private")
+    standing = (
+        F.when(F.col("close"), CLOSE)
+        .when((size - private) / size < threshold, ALONE)
+        .when((size - private) / (size + private) < threshold, APART)
+        .otherwise(LOOSE)
+    )
+    judged = members.join(_private_counts(members, centres), "member", "left")
+    return settle(judged.select(*kept, standing.alias("standing")), replacing=tables)
 
 
-def clique_links(cliques: DataFrame) -> DataFrame:
-    """Per ``node``, its clique's ``root`` and its ``links``: the ``copies`` of the other nodes."""
-    totals = cliques.groupBy("clique").agg(
-        F.min("node").alias("root"), F.sum("copies").alias("total")
-    )
-    links = (F.col("total") - F.col("copies")).alias("links")
-    return join_lookup(cliques, totals, ["clique"]).select("node", "root", links)
+def clique_links(standings: DataFrame) -> DataFrame:
+    """Per close ``node``, its clique's ``root`` and its ``links``: the other nodes' ``copies``."""
+    cliques = standings.where(F.col("standing") == CLOSE)
+    totals = cliques.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return join_lookup(cliques, totals, ["crowd"]).select("node", "root", links)

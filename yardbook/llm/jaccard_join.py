@@ -2,12 +2,13 @@
 
 Documents with equal n-gram sets are summed into one node. Nodes that share a subtree of the LSH
 forest meet in the cell of that subtree's lowest node, so a group of near copies travels a few
-times rather than once per tree or per pair. In a crowded cell, the nodes that lie close to its
-centre are verified all at once, as a clique (:mod:`cliques`). For the remaining pairs a cell is
-cut into blocks, and each pair of blocks is a tile of bounded size. Within a tile, the forest
-proposes pairs and the exact sets decide. Pairs never leave the task: it reports each node's number
-of links and one edge to the root of its group, from which the classes follow as connected
-components.
+times rather than once per tree or per pair. The nodes whose largest cell is the same are a crowd.
+Those close to its centre are verified all at once, as a clique, and those with too much text of
+their own are ruled out all at once (:mod:`cliques`). For the remaining pairs a cell is cut into
+blocks, and each pair of blocks is a tile of bounded size; two nodes of one crowd are tiled only in
+its own cell. Within a tile, the forest proposes pairs and the exact sets decide. Pairs never leave
+the task: it reports each node's number of links and one edge to the root of its group, from which
+the classes follow as connected components.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations_with_replacement, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm.batches import binary_array, flat_bytes, sliced, whole_groups
-from yardbook.llm.cliques import clique_links, find_cliques
+from yardbook.llm.cliques import ALONE, APART, CLOSE, clique_links, judge_crowds
 from yardbook.llm.corpus import row_key, settle, text_or_empty, unused_name, without_rows
 from yardbook.llm.lsh_forest import Forest
 from yardbook.llm.words import shingle_sets
@@ -44,6 +46,16 @@ _SIGNED = "row struct<doc_id: long, text_hash: long>, node binary, size long, si
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Seated(NamedTuple):
+    """What the rows of a tile know of their nodes. Groups are numbered, and -1 is none."""
+
+    signatures: np.ndarray
+    trees: np.ndarray  # a bit mask of the trees that brought the node to this cell
+    crowds: np.ndarray
+    at_home: np.ndarray  # whether this is the cell of its crowd
+    settled: np.ndarray  # a group whose pairs need no comparing here
+
+
 def _sign(batches: Batches, n: int, forest: Forest) -> Batches:
     for batch in sliced(batches, "text", 1 << 20):
         sets = shingle_sets(batch["text"], n)
@@ -75,28 +87,21 @@ def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
 
 
 def _similar_pairs(
-    sets: list[np.ndarray],
-    signatures: np.ndarray,
-    trees: np.ndarray,
-    cliques: np.ndarray,
-    left: slice,
-    right: slice,
-    forest: Forest,
+    sets: list[np.ndarray], seated: _Seated, left: slice, right: slice, forest: Forest
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The verified links between a left and a later right set that are this cell's to count.
-
-    ``cliques`` numbers each set's clique, or is -1. Links within a clique are counted elsewhere.
-    """
+    """The verified links between a left and a later right set that are this cell's to count."""
+    signatures, trees, crowds, at_home, settled = seated
     sizes = np.array([len(members) for members in sets])
     smaller = np.minimum.outer(sizes[left], sizes[right])
     allowed = smaller / np.maximum.outer(sizes[left], sizes[right]) >= forest.threshold
     allowed &= np.less.outer(np.arange(left.stop), np.arange(right.start, right.stop))
-    allowed &= np.not_equal.outer(cliques[left], cliques[right]) | (cliques[right] < 0)
+    allowed &= np.not_equal.outer(settled[left], settled[right]) | (settled[right] < 0)
     a = b = np.zeros(0, np.int64)
     if allowed.any():
         a, b, first_tree = forest.candidates(signatures, left, right, allowed)
-        # A pair can meet in several cells. It counts in that of the first tree that it shares.
-        owned = (trees[a] >> first_tree & 1).astype(bool)
+        # A pair can meet in several cells. It counts in its crowd's, or else in its first tree's.
+        same_crowd = (crowds[a] == crowds[b]) & (crowds[a] >= 0)
+        owned = np.where(same_crowd, at_home[a], trees[a] >> first_tree & 1).astype(bool)
         a, b = a[owned], b[owned]
     if not len(a):
         return a, b
@@ -132,10 +137,14 @@ def _join_tiles(batches: Batches, n: int, forest: Forest, max_side: int) -> Batc
         signatures = flat_bytes(tiles["signature"])[0].view(np.uint16)
         signatures = signatures.reshape(-1, forest.trees, forest.depth)
         trees, copies = tiles["trees"].to_numpy(), tiles["copies"].to_numpy()
-        cliques = tiles["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        crowds, settled = (
+            tiles[group].dictionary_encode().indices.fill_null(-1).to_numpy()
+            for group in ("crowd", "settled")
+        )
+        seated = _Seated(signatures, trees, crowds, np.asarray(tiles["at_home"]), settled)
         links, edges = np.zeros(len(sets), np.int64), [np.zeros((2, 0), np.int64)]
         for rows, left, right in _patches(tiles, max_side):
-            patch = [sets[row] for row in rows], signatures[rows], trees[rows], cliques[rows]
+            patch = [sets[row] for row in rows], _Seated(*(column[rows] for column in seated))
             a, b = _similar_pairs(*patch, left, right, forest)
             np.add.at(links, rows[a], copies[rows[b]])
             np.add.at(links, rows[b], copies[rows[a]])
@@ -159,46 +168,50 @@ def _cells(nodes: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _candidates(cells: DataFrame, nodes: DataFrame, texts: DataFrame, few: int) -> DataFrame:
-    """The nodes that have a cell, with their text.
-
-    A node's ``crowd`` is its largest cell, unless that has at most a ``few`` nodes.
-    """
-    crowded = cells.groupBy("leader").count().where(F.col("count") > few)
-    crowd = F.max(F.when(F.col("count").isNotNull(), F.struct("count", "leader")))["leader"]
-    homes = join_lookup(cells, crowded, ["leader"]).groupBy("node").agg(crowd.alias("crowd"))
+def _candidates(cells: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that have a cell, with their text. A node's ``crowd`` is its most crowded cell."""
+    crowd = F.max(F.when(F.col("crowding").isNotNull(), F.struct("crowding", "leader")))["leader"]
+    homes = cells.groupBy("node").agg(crowd.alias("crowd"))
     return (
         texts.join(settle(nodes.join(homes, "node")), "row")
         .dropDuplicates(["node"])
-        .select("node", "copies", "signature", "crowd", "text")
+        .select("node", "copies", "size", "signature", "crowd", "text")
     )
 
 
-def _seats(cells: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFrame:
+def _seats(cells: DataFrame, standings: DataFrame, block_nodes: int) -> DataFrame:
     """Deal each cell into blocks: per node and cell, its ``own`` block and how many it ``meets``.
 
-    A cell's largest clique, its core, fills the last blocks. Those meet only the open blocks
-    before them, so a cell that is all one clique needs no tile.
+    Pairs are ``settled`` within a clique, among nodes that are apart, and within a crowd in any
+    cell but its own. A cell's largest such group, its core, fills the last blocks. Those meet only
+    the open blocks before them, so a cell that is all one group needs no tile.
     """
 
     def blocks(weight: Column) -> Column:
         small = weight / block_nodes
         return F.ceil(F.greatest(F.least(small, F.lit(_BLOCK_GROWTH)), small / _BLOCK_GROWTH))
 
-    members = cells.join(cliques.select("node", "clique"), "node", "left")
+    standing, at_home = F.col("standing"), F.col("leader").eqNullSafe(F.col("crowd"))
+    of_crowd = F.when((standing == CLOSE) | ~at_home, F.col("crowd").cast("string"))
+    members = (
+        cells.join(standings.drop("copies"), "node", "left")
+        .where(F.col("crowding").isNull() | (standing != ALONE))
+        .withColumn("settled", F.when(standing == APART, APART).otherwise(of_crowd))
+    )
+    seat = F.struct("leader", "trees", "own", "meets", "settled", at_home.alias("at_home"))
     weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_NODE), F.lit(max(1, block_nodes // 4)))
-    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    core = F.max(F.when(F.col("settled").isNotNull(), F.struct("weight", "settled")))
     layouts = (
-        members.groupBy("leader", "clique")
+        members.groupBy("leader", "settled")
         .agg(F.sum(weight).alias("weight"))
         .groupBy("leader")
         .agg(
-            core["clique"].alias("core"),
+            core["settled"].alias("core"),
             blocks(F.zeroifnull(core["weight"])).alias("core_blocks"),
             blocks(F.sum("weight") - F.zeroifnull(core["weight"])).alias("open_blocks"),
         )
     )
-    in_core = F.col("clique") == F.col("core")
+    in_core = F.col("settled") == F.col("core")
     core_blocks, open_blocks = F.col("core_blocks"), F.col("open_blocks")
     core_block = open_blocks + F.pmod(F.hash("node"), core_blocks)
     own = F.when(in_core, core_block).otherwise(F.pmod(F.hash("node"), open_blocks))
@@ -206,8 +219,8 @@ def _seats(cells: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFrame:
     return (
         join_lookup(members, layouts.where(open_blocks > 0), ["leader"], "inner")
         .withColumns({"own": own, "meets": meets})
-        .groupBy("node", "clique")
-        .agg(F.collect_list(F.struct("leader", "trees", "own", "meets")).alias("cells"))
+        .groupBy("node", "crowd")
+        .agg(F.collect_list(seat).alias("cells"))
     )
 
 
@@ -217,8 +230,9 @@ def _tiles(candidates: DataFrame, seats: DataFrame) -> DataFrame:
     tile = F.concat_ws("/", "leader", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
     return (
-        candidates.join(seats, "node")
-        .select("node", "clique", "copies", "signature", "text", F.inline("cells"))
+        candidates.drop("crowd")
+        .join(seats, "node")
+        .select("node", "crowd", "copies", "signature", "text", F.inline("cells"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"tile": tile, "side": side})
         .drop("leader", "own", "meets", "other")
@@ -232,13 +246,15 @@ def _links(
 ) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected with, and some of its ``links``."""
     cells, held = settle(_cells(nodes, forest)), Snapshots(nodes.sparkSession)
-    candidates = settle(_candidates(cells, nodes, texts, few=block_nodes // 8), replacing=held)
+    sizes = cells.groupBy("leader").agg(F.count("*").alias("crowding"))
+    cells = cells.join(settle(sizes.where(F.col("crowding") > block_nodes // 8)), "leader", "left")
+    candidates = settle(_candidates(cells, nodes, texts), replacing=held)
     crowds = candidates.dropna(subset="crowd").drop("signature")
-    cliques = settle(find_cliques(crowds, n, forest.threshold))
-    tiles = _tiles(candidates, settle(_seats(cells, cliques, block_nodes)))
+    standings = judge_crowds(crowds, n, forest.threshold)
+    tiles = _tiles(candidates, settle(_seats(cells, standings, block_nodes)))
     join_tiles = partial(_join_tiles, n=n, forest=forest, max_side=block_nodes)
     compared = tiles.mapInArrow(join_tiles, "node binary, root binary, links bigint")
-    return settle(compared.unionByName(clique_links(cliques)), replacing=held)
+    return settle(compared.unionByName(clique_links(standings)), replacing=held)
 
 
 def _classify(
