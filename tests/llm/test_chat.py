@@ -93,3 +93,13 @@ def test_the_parts_of_a_conversation_join_to_its_one_rendering(spark, options):
     parts = tuples(dialogues, "conv_id", "block", "part", "text")
     assert ["".join(row[3] for row in parts if row[0] == c) for c in numbers] == [expected] * 3
     assert tuples(digest_dialogues(dialogues), "formatted_chars") == [(len(expected),)] * 3
+
+
+def test_turns_without_a_number_are_spread_over_tasks_and_keep_their_order(spark):
+    turns = [("assistant", f"{n // 3:04}") for n in range(900)]
+    rows = [(1, None, *turn) for turn in turns[::-1]] + [(2, None, "user", "alone")]
+    dialogues = format_conversations(conversations(spark, rows), block_turns=100)
+    assert tuples(dialogues.where("conv_id = 1"), "part") == [(n,) for n in range(0, 900, 100)]
+    found = tuples(digest_dialogues(dialogues))
+    assert [row[:-1] for row in found] == [digest(1, turns), digest(2, [("user", "alone")])]
+    assert found[0][-1] == len(render([Turn(*turn) for turn in turns])[0])

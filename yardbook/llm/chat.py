@@ -15,11 +15,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from yardbook.llm.batches import sliced
 from yardbook.llm.chat_template import ASSISTANT, BEGIN, ParsedTurn, Turn, parse, render, unescape
-from yardbook.llm.corpus import text_or_empty
+from yardbook.llm.corpus import settle, text_or_empty
+from yardbook.llm.ordering import numbered
 from yardbook.operators.joins import join_lookup
 
 _CHARACTERS_PER_BATCH = 1 << 21
 _PLACE = {"conv_id": pa.int64(), "block": pa.int64(), "part": pa.int64()}
+_STRETCH = ("conv_id", "block", "first_part")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _DIALOGUES = pa.schema(_PLACE | {"whole": pa.bool_(), "text": pa.string(), "loss_spans": _SPANS})
 _TURNS = pa.schema(_PLACE | {"position": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -67,11 +69,11 @@ def _parts(rows: Iterable[dict], max_characters: int) -> Iterator[tuple[list[Tur
 
 
 def _render_blocks(rows: Iterable[dict], max_characters: int) -> Iterator[dict]:
-    for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
+    for (conv_id, block, first_part), own in groupby(rows, itemgetter(*_STRETCH)):
         first = next(own)
         is_notice = first["role"] is None
         parts = _parts(own if is_notice else chain([first], own), max_characters)
-        for part, (turns, is_last) in enumerate(parts):
+        for part, (turns, is_last) in enumerate(parts, first_part):
             text, parsed = render(turns)
             cut = len(BEGIN) if part or first["continues"] else 0
             spans = [(a - cut, b - cut) for turn, a, b in parsed if turn.role == ASSISTANT]
@@ -83,6 +85,17 @@ def _parse_part(text: str) -> list[ParsedTurn]:
     return parse(BEGIN + text.removeprefix(BEGIN))
 
 
+def _in_stretches(rows: DataFrame, crowded: DataFrame, block_turns: int) -> DataFrame:
+    """Add ``first_part``, which cuts the blocks that equal or null turn numbers have ``crowded``."""
+    if crowded.isEmpty():
+        return rows.withColumn("first_part", F.lit(0))
+    ordinary, tied = (join_lookup(rows, crowded, _STRETCH[:2], how) for how in ("anti", "semi"))
+    tied = tied.withColumn("key", F.struct(*_STRETCH[:2]))
+    tied = numbered(tied, "key", ["turn", "role", "text"], "first_part").drop("key")
+    tied = tied.withColumn("first_part", F.col("first_part") - F.col("first_part") % block_turns)
+    return ordinary.withColumn("first_part", F.lit(0)).unionByName(tied)
+
+
 def format_conversations(
     conversations: DataFrame, block_turns: int = 1024, max_characters: int = 1_000_000
 ) -> DataFrame:
@@ -96,7 +109,8 @@ def format_conversations(
     one dialogue, the same whatever the two sizes are.
 
     Turns are ordered by ``turn`` (null last), then role and text. Repeated rows are all kept. A
-    null role or text is empty, and the rows with a null ``conv_id`` form one conversation.
+    null role or text is empty, and the rows with a null ``conv_id`` form one conversation. Other
+    columns are ignored.
     """
     rows = conversations.select(
         F.col("conv_id").cast("long"),
@@ -105,17 +119,20 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    # Each block of a conversation that has several gets a notice, which sorts first for its lack
-    # of a turn and a role, and says whether an earlier block has begun the dialogue.
-    blocks, block = rows.select("conv_id", "block").distinct(), F.col("block")
-    split = blocks.groupBy("conv_id").agg(F.min(block).alias("first"), F.count("*").alias("blocks"))
-    notices = join_lookup(blocks, split.where("blocks > 1"), ["conv_id"], "inner").select(
-        "conv_id", block, (~block.eqNullSafe(F.col("first"))).alias("continues")
-    )
+    block, is_crowded = F.col("block"), F.col("count") > block_turns
+    blocks = rows.groupBy("conv_id", "block").count()
+    is_split = (F.count("*") > 1) | F.bool_or(is_crowded)
+    split = blocks.groupBy("conv_id").agg(F.min(block).alias("first"), is_split.alias("split"))
+    blocks = settle(join_lookup(blocks, split.where("split"), ["conv_id"], "inner"))
+    # Each block of a split conversation gets a notice, which sorts first for its lack of a turn and
+    # a role, and says whether an earlier block has begun the dialogue.
+    continues = ~block.eqNullSafe(F.col("first"))
+    notices = blocks.select("conv_id", block, F.lit(0), continues).toDF(*_STRETCH, "continues")
     ordered = (
-        rows.unionByName(notices, allowMissingColumns=True)
-        .repartition("conv_id", "block")
-        .sortWithinPartitions(*rows.columns)
+        _in_stretches(rows, blocks.where(is_crowded), block_turns)
+        .unionByName(notices, allowMissingColumns=True)
+        .repartition(*_STRETCH)
+        .sortWithinPartitions(*_STRETCH, "turn", "role", "text")
     )
     return _map_rows(ordered, partial(_render_blocks, max_characters=max_characters), _DIALOGUES)
 
