@@ -1,6 +1,10 @@
+import hashlib
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import frame, plan_of, tuples
@@ -21,6 +25,27 @@ def paragraph_multiset(text):
     return tuple(sorted(line for line in lines if line))
 
 
+def plain_sums(text):
+    """Per lane, the sum over paragraphs of the top twelve bits of a hash, signed and made odd."""
+    sums = np.zeros(LANES, np.int64)
+    for paragraph in paragraph_multiset(text):
+        digest = hashlib.sha256(paragraph.encode()).hexdigest().encode()
+        seeds = (xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(LANES))
+        hashes = np.array([xxh64_intdigest(digest, seed) for seed in seeds], np.uint64)
+        sums += hashes.view(np.int64) >> 52 | 1
+    return sums
+
+
+def test_lanes_and_likeness_equal_a_plain_computation(spark):
+    other, texts = "a\nb\nc\nb", ["a", "b\n c \nd", "é\n\na\na", "x\ny"]
+    own = fingerprint("text")
+    found = documents(spark, enumerate(texts)).select(own, likeness(own, fingerprint(F.lit(other))))
+    for text, (lanes, near) in zip(texts, found.collect()):
+        a, b = plain_sums(text), plain_sums(other)
+        assert lanes == (a % 2**32).tolist()
+        assert near == pytest.approx(max(a @ b / np.linalg.norm(a) / np.linalg.norm(b), 0))
+
+
 def test_fingerprints_are_equal_exactly_when_the_paragraphs_are(spark):
     texts = [*ODD_TEXTS, "a\nb", "b\r\n\n a", "a\nb\na", "ab", "a\n" * 65_536, "x" * 2_000_000]
     texts += ["x" * 1_999_999 + "y", "a\nb"]

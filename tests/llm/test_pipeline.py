@@ -4,7 +4,7 @@ from functools import reduce
 import corpus_pipeline
 from tests.llm.texts import documents, prose
 from tests.support import frame, tuples
-from yardbook.llm.corpus import tokenizer_file
+from yardbook.llm.corpus import settle, tokenizer_file
 from yardbook.llm.pieces import MODEL_FILE, PieceModel
 
 
@@ -35,3 +35,19 @@ def test_an_empty_table_passes_through_with_its_columns(spark, tmp_path):
     kept = reduce(lambda docs, stage: stage[1](spark, docs, str(tmp_path)), filters, table)
     assert kept.dtypes == table.dtypes
     assert encode(spark, kept, str(tmp_path)).collect() == []
+
+
+def test_null_ids_shared_ids_and_repeated_rows(spark, tmp_path):
+    rng = random.Random(2)
+    item, (a, b, c, d) = prose(rng, 25), (prose(rng, 60) for _ in range(4))
+    write_tables(spark, tmp_path, [], item)
+    kept = [(1, a), (2, b), (2, c), (None, d)]
+    rows = [*kept, (1, a), (None, a), (None, None), (2, f"{a} {item} {b}"), (None, item)]
+    docs = table = documents(spark, rows).selectExpr("*", "if(doc_id = 1, 'xx', NULL) AS lang")
+
+    *filters, (_, encode) = corpus_pipeline.STAGES
+    for (_, stage), left in zip(filters, (8, 6, 4, 4)):
+        docs = settle(stage(spark, docs, str(tmp_path)))
+        assert (docs.dtypes, docs.count()) == (table.dtypes, left)
+    text = PieceModel(tokenizer_file(MODEL_FILE)).decode("piece_ids")
+    assert set(tuples(encode(spark, docs, str(tmp_path)).select("doc_id", text))) == set(kept)
