@@ -1,8 +1,9 @@
 """From raw documents to sampled SentencePiece ids, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns of the documents that they were given. Documents without a
-text go in the first stage; an empty table passes through all of them.
+All but the last return exactly the columns that they were given, whatever their names. Every stage
+reads texts whole, however long. Documents without a text go in the first stage, and an empty table
+passes through all of them.
 """
 
 from __future__ import annotations
@@ -20,27 +21,46 @@ from yardbook.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are in none of the corpus's languages."""
+    """Drop the documents that have no letter, or are in none of the corpus's languages.
+
+    Each row is judged by its text alone. Repeated rows all stay or all go, and count once in
+    training. A row with a null id or language is judged but not learned from.
+    """
     return keep_identified(docs, train_language_model(docs.where(~held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    A null id counts as the highest. Of repeated rows one stays, and rows that share only their id
+    are different documents.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Each row is judged by its own text, also where ids are null or shared. Repeated rows all stay or
+    all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in every text."""
+    """Replace the secrets in every text, and count ``n_chars`` anew if there is such a column.
+
+    Every row stays, whatever its id, and a null text stays null.
+    """
     return redact_documents(docs, calibrate_scanner(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample one segmentation of every text: ``doc_id``, ``piece_ids`` and ``n_pieces``."""
+    """Sample one segmentation of every text: ``doc_id``, ``piece_ids`` and ``n_pieces``.
+
+    The id seeds the draw, a null one like any other, so repeated rows get the same pieces. A null
+    or empty text has none.
+    """
     return encode_documents(docs, PieceModel(tokenizer_file(MODEL_FILE)))
 
 
