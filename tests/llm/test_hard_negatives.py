@@ -56,7 +56,9 @@ def test_the_largest_residues_and_components_lose_no_digit():
     assert multiply(huge, huge) == [[NO_SCORE, -21], [-21, NO_SCORE]]
 
 
-@pytest.mark.parametrize(("count", "every", "block_values"), [(20_000, 500, 1 << 21), (400, 3, 1600)])
+@pytest.mark.parametrize(
+    ("count", "every", "block_values"), [(20_000, 500, 1 << 21), (400, 3, 1600)]
+)
 def test_mining_equals_brute_force_with_ties_a_hot_label_and_copies(
     spark, event_log, count, every, block_values
 ):

@@ -60,7 +60,7 @@ def branching():
 
 
 @pytest.mark.parametrize("capacity", [0, 40, 10**6])
-def test_nodes_equal_brute_force_at_any_capacity(spark, event_log, monkeypatch, branching, capacity):
+def test_nodes_equal_brute_force(spark, event_log, monkeypatch, branching, capacity):
     monkeypatch.setattr(ordering, "PLACES_PER_SLICE", 16)
     with event_log.recording() as tag:
         found = nodes(prefix_trie(table(spark, as_rows(branching)), capacity=capacity))

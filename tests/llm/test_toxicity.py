@@ -1,14 +1,21 @@
 # The abusive texts in this file are made up for the tests.
+import math
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, frame, load, tuples
-from yardbook.llm.label_model import UNLABELLED, fit_label_model
+from yardbook.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from yardbook.llm.toxicity import ToxicityModel, query_toxicity_scores, train_toxicity_model
+from yardbook.llm.voters import PATTERNS, STEM_LENGTHS, Vocabulary
+from yardbook.llm.words import Words
 
 
 def labels(spark, rows):
@@ -39,6 +46,39 @@ def test_label_model_recovers_rates_and_an_echo_without_labels():
     assert echoed < 0.5 < independent
 
 
+def test_posteriors_are_those_of_bayes_rule_on_the_true_distribution():
+    def chance(votes, share, first, second, echo):
+        """The third voter echoes the second, and the first votes on its own."""
+        rates = first, second, echo[votes[1]]
+        return share * math.prod(rate if vote else 1 - rate for vote, rate in zip(votes, rates))
+
+    patterns = np.array(list(product((0, 1), repeat=3)))
+    harmless = np.array([chance(votes, 0.7, 0.1, 0.2, (0.05, 0.9)) for votes in patterns])
+    toxic = np.array([chance(votes, 0.3, 0.6, 0.5, (0.2, 0.95)) for votes in patterns])
+    model = LabelModel._from_counts(patterns, 1e9 * harmless, 1e9 * toxic)
+    assert model.posterior(patterns) == pytest.approx(toxic / (toxic + harmless), abs=1e-6)
+
+
+def test_scores_equal_a_plain_sum_over_words_stems_and_patterns():
+    def terms(text):
+        for word in set(re.findall(r"[^\W_]+", text.lower())):
+            yield word, 0
+            yield from ((word[:size], size) for size in STEM_LENGTHS if len(word) >= size)
+
+    rng = random.Random(6)
+    texts = [prose(rng, count, "abéD") for count in (0, 1, 30, 700)] + ["Shut up, STOP NOW!"]
+    known = {term: rng.uniform(0, 0.05) for term in sorted(set(terms(texts[2])))}
+    hashes = Words(pa.array([spelling for spelling, _ in known])).hashes().view(np.int64)
+    weights = np.array([*known.values(), *[1.5] * len(PATTERNS), -0.5])
+    model = ToxicityModel(Vocabulary(hashes + [size for _, size in known]), weights, -3, {})
+
+    for text, found in zip(texts, model._score(pa.array(texts)).to_pylist()):
+        margin = sum(known.get(term, 0) * min(n, 3) for term, n in Counter(terms(text)).items())
+        margin += sum(1.5 for pattern in PATTERNS.values() if re.search(pattern, text))
+        margin -= 3 + 0.5 * int(math.log2(max(len(text.split()) / 128, 1)))
+        assert found == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
 def test_unknown_abuse_is_learned_from_odd_labels(spark):
     rng = random.Random(1)
 

@@ -86,7 +86,7 @@ def _parse_part(text: str) -> list[ParsedTurn]:
 
 
 def _in_stretches(rows: DataFrame, crowded: DataFrame, block_turns: int) -> DataFrame:
-    """Add ``first_part``, which cuts the blocks that equal or null turn numbers have ``crowded``."""
+    """Add ``first_part``, which cuts the blocks that equal or null turns have ``crowded``."""
     if crowded.isEmpty():
         return rows.withColumn("first_part", F.lit(0))
     ordinary, tied = (join_lookup(rows, crowded, _STRETCH[:2], how) for how in ("anti", "semi"))

@@ -81,7 +81,8 @@ class _Search:
 
     def _best(self, tile: pa.RecordBatch, anchors: np.ndarray, ceilings: np.ndarray):
         """Per window and anchor, the highest scores up to its ceiling, and their rows' ids."""
-        ids, labels = tile["vec_id"].to_numpy(), tile["label"].dictionary_encode().indices.to_numpy()
+        ids = tile["vec_id"].to_numpy()
+        labels = tile["label"].dictionary_encode().indices.to_numpy()
         rows = np.flatnonzero(tile["windows"].is_null())
         matrix = _integer_matrix(tile["embedding"], self.scale)
         primes = choose_primes(matrix[anchors], matrix[rows])
@@ -154,7 +155,7 @@ def _usable_vectors(embeddings: DataFrame, is_anchor: Column) -> DataFrame:
 
 
 def _window(positive_id: Column, positive_score: Column, low: Column, high: Column) -> Column:
-    fields = {"positive_id": positive_id, "positive_score": positive_score, "low": low, "high": high}
+    fields = dict(positive_id=positive_id, positive_score=positive_score, low=low, high=high)
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
 

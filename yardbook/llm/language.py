@@ -118,7 +118,8 @@ def _training_sample(labelled: DataFrame, max_texts: int, windows: int, width: i
 
     labelled = labelled.select("lang", text_or_empty().alias("text")).dropna(subset="lang")
     labelled = labelled.where(F.col("text").rlike(_LETTER))
-    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(MAX_LANGUAGES + 1)
+    distinct_texts = F.count_distinct(F.xxhash64("text"))
+    sizes = labelled.groupBy("lang").agg(distinct_texts).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     shares = [

@@ -200,7 +200,7 @@ def _head_nodes(heads: DataFrame, steps: DataFrame, tops: DataFrame) -> DataFram
     What a head or a container adds to the sums above it is booked on its smallest member. Summing
     backwards along each conversation, then over a head's members, counts it once for each ancestor.
     """
-    parents = heads.select(F.col("prefix").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    parents = heads.selectExpr("prefix AS parent", "conv_id AS parent_conv_id")
     heads = heads.join(parents, "parent", "left")
     parent = F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")
     children = heads.select(*parent).union(tops.select(*parent)).groupBy(*_NODE).count()

@@ -233,7 +233,8 @@ def redact_documents(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     redacted = documents.withColumn("text", scanner.redact())
     if "n_chars" not in documents.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    kind = documents.schema["n_chars"].dataType
+    return redacted.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def query_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
