@@ -129,10 +129,12 @@ def test_csv_files_are_told_apart_by_their_headers(spark, tmp_path, mounted):
 def test_a_glob_and_a_folder_with_an_odd_name_are_indexed_too(spark, tmp_path):
     for folder in ("plain", "odd [1]"):
         write(tmp_path / folder / "games-1.parquet", [2023])
-        write(tmp_path / folder / "games-2.parquet", [2024, 2024], extra=["yards"], row_group_size=1)
+        wider = tmp_path / folder / "games-2.parquet"
+        write(wider, [2024, 2024], extra=["yards"], row_group_size=1)
     write(tmp_path / "plain" / "other.parquet", [2024])
     for source in (tmp_path / "plain" / "games-*.parquet", tmp_path / "odd [1]"):
         rows = scan_seasons(spark, source, "2023:2024")
         assert tuples(rows) == [(2023, None), (2024, 1), (2024, 1)]
         assert incomplete_columns(rows) == ["yards"]
-        assert tuples(FileIndex.of(FileFormat(spark), str(source)).entries, "records") == [(1,), (2,)]
+        index = FileIndex.of(FileFormat(spark), str(source))
+        assert tuples(index.entries, "records") == [(1,), (2,)]

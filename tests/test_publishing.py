@@ -108,14 +108,15 @@ def test_withdrawing_all_records_leaves_a_header_and_no_older_part(spark, tmp_pa
 def test_long_notes_cannot_make_a_large_part(spark, tmp_path, event_log, configure, open_files):
     configure("spark.sql.maxConcurrentOutputFileWriters", open_files)
     note = "CASE WHEN id BETWEEN 5000 AND 5100 OR id % 997 = 0 THEN repeat('é\"\\n', 1500) END"
-    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "2025 AS season", f"{note} AS note")
+    rows = spark.range(20_000, numPartitions=1)
+    rows = rows.selectExpr("id", "2025 AS season", f"{note} AS note")
     with event_log.recording() as tag:
         run = export(spark, rows, tmp_path, partial(ExportFolder, max_part_bytes=100_000))
 
     sizes = [part.stat().st_size for part in stored_files(tmp_path)]
     assert max(sizes) <= 100_000 + 7_600 and len(sizes) <= 2 * sum(sizes) / 100_000
     assert_same_rows(run.read_back().drop("export_name"), rows)
-    assert not any(s["nodeName"] == "Exchange" for plan in event_log.plans(tag) for s in steps(plan))
+    assert "Exchange" not in {s["nodeName"] for plan in event_log.plans(tag) for s in steps(plan)}
 
 
 def test_a_rerun_with_fewer_parts_keeps_none_of_the_earlier_ones(spark, tmp_path):
@@ -173,7 +174,8 @@ def test_delivery_survives_a_lost_task_and_works_through_a_mount(spark, tmp_path
 
     export(spark, games(spark, 1), mounted, DeliveryFolder)
     rows = games(spark, 2, [2023, 2025]).coalesce(2)
-    run = export(spark, rows.mapInArrow(lost_on_first_attempt, rows.schema), mounted, DeliveryFolder)
+    rows = rows.mapInArrow(lost_on_first_attempt, rows.schema)
+    run = export(spark, rows, mounted, DeliveryFolder)
     assert run.records == {2023: 3, 2025: 3} and editions(run.folder) == [2, 1, 2]
     assert tuples(run.folder.sizes(), "location", "size_bytes") == [
         (f"{mounted}/schedule_data/{path.name}", path.stat().st_size)
@@ -181,7 +183,15 @@ def test_delivery_survives_a_lost_task_and_works_through_a_mount(spark, tmp_path
     ]
 
 
-def test_delivering_all_datasets_counts_the_files_and_names_each_failure(spark, rough_dir, tmp_path):
+def test_a_taken_name_can_be_overwritten_explicitly(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(name)
+    (file_system, new), (_, old) = (files.resolve(spark, tmp_path / n) for n in ("new", "old"))
+    files._rename_over(spark, file_system, new, old)
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("old", "new")]
+
+
+def test_delivering_everything_counts_the_files_and_names_failures(spark, rough_dir, tmp_path):
     sources = sources_in(rough_dir) | {"rosters": tmp_path / "absent"}
     receipt = deliver_all(spark, sources, tmp_path)
     counts = """

@@ -73,7 +73,8 @@ class Java:
         With a ``group`` number below ``groups``, each group has its own sum. Every attempt of a
         task gets its own copy of the counters.
         """
-        counters = self._constant(self._named("java.util.concurrent.atomic.AtomicLongArray")(groups))
+        zeros = self._named("java.util.concurrent.atomic.AtomicLongArray")(groups)
+        counters = self._constant(zeros)
         added = [F.lit(0) if group is None else group.cast("int"), amount.cast("long")]
         return self._invoke(counters, "getAndAdd", T.LongType(), added, repeatable=False)
 

@@ -143,7 +143,11 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     except Py4JJavaError:
         if not file_system.exists(target_path):
             raise
-    # HDFS and object stores refuse a taken name unless they are told otherwise.
+    _rename_over(spark, file_system, source_path, target_path)
+
+
+def _rename_over(spark: SparkSession, file_system, source_path, target_path) -> None:
+    """HDFS and object stores refuse a taken name unless they are told to overwrite it."""
     option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(option, 1)
     overwrite[0] = option.OVERWRITE

@@ -105,7 +105,8 @@ class SeasonFolder(ABC):
     def read(self, schema: T.StructType, names: Iterable[str] | None = None) -> DataFrame:
         """Read all exports, or some of :meth:`names`, with ``export_name`` before ``schema``."""
         stored = self.locations()
-        return self.read_locations(schema, [stored[name] for name in (stored if names is None else names)])
+        wanted = stored if names is None else names
+        return self.read_locations(schema, [stored[name] for name in wanted])
 
     def read_locations(self, schema: T.StructType, locations: Sequence[str]) -> DataFrame:
         """:meth:`read` of some of :meth:`locations`."""

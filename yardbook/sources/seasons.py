@@ -186,7 +186,7 @@ def land_seasons(rows: DataFrame, path: str) -> None:
 
 
 def land_table(spark: SparkSession, source: Source, path: str) -> None:
-    """:func:`land_seasons` of every season of ``source``, each with the columns of its own files."""
+    """:func:`land_seasons` of every season of ``source``, each with its own columns."""
     opened = open_source(spark, source)
     for batch in opened.batches(list(SeasonRange.of(ANY_SEASON))):
         land_seasons(opened.load(batch), path)

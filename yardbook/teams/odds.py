@@ -121,7 +121,8 @@ def playoff_odds(schedules: DataFrame, teams: DataFrame, berths: int = 2) -> Dat
     )
 
     def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-        return rows.groupBy(*_LEAGUE).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+        in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+        return rows.groupBy(*_LEAGUE).agg(in_order.alias(name))
 
     games = listed(open_games, "games", "game_id", "home", "away", "home_chance")
     blocks = F.least(F.floor(F.size("games") / _GAMES_PER_BLOCK) + 1, F.lit(_MAX_BLOCKS))
