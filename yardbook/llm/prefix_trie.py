@@ -29,7 +29,7 @@ from yardbook.llm.batches import sliced
 from yardbook.llm.corpus import settle, text_or_empty
 from yardbook.llm.ordering import numbered, with_running_sums
 
-CONTAINER_TURNS = 4096
+CONTAINER_TURNS = 256
 NODE_COLUMNS = (
     "conv_id",
     "depth",
