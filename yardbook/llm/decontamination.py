@@ -40,7 +40,7 @@ _SIZE_STEP = 1.25
 _MAX_WINDOW = 96
 _WALKS_PER_STEP = 1 << 16
 _GRAM_SIZES = (2, 3)
-_BYTES_PER_PROBE, _BYTES_PER_LOAD = 1 << 20, 8 << 20
+_BYTES_PER_PROBE, _BYTES_PER_LOAD = 1 << 19, 1 << 21
 _MATCH_FIELDS = ("item_id", "start", "end", "distance")
 
 
