@@ -89,11 +89,12 @@ def test_only_seasons_whose_totals_change_are_exported_again(spark, tmp_path):
     corrections = frame(spark, rulings, PLAY_CORRECTIONS)
     stats = OfficialStats(spark, tmp_path)
     stats.export(plays)
-    before = stored_files(stats.folder.path)
+    before = {name: stored_files(at) for name, at in stats.folder.locations().items()}
 
     restated = tuples(stats.refresh(plays, corrections), "season", "change", "new_yards")
     assert restated == [(2023, "removed", None), (2024, "changed", 9)]
-    kept = {path.parent.name[-8:-4] for path in before.keys() & stored_files(stats.folder.path)}
+    after = {name: stored_files(at) for name, at in stats.folder.locations().items()}
+    kept = {name[-12:-8] for name in after if after[name] == before[name]}
     assert kept == {"2021", "2022"}
     assert dict(tuples(stats.folder.manifest(), "season", "records"))[2023] == 0
     assert stats.refresh(plays, corrections).isEmpty()
