@@ -19,6 +19,17 @@ from yardbook.llm.secret_scan import calibrate_scanner, redact_documents
 from yardbook.sources.scratch import Snapshots
 from yardbook.sources.tables import read_table
 
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python in small batches, from now on.
+
+    Executors and their Python workers keep the buffers of their largest batch for all later
+    stages. The setting is left in place, since a stage's result is computed after it has returned.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or are in none of the corpus's languages.
@@ -26,6 +37,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Each row is judged by its text alone. Repeated rows all stay or all go, and count once in
     training. A row with a null id or language is judged but not learned from.
     """
+    _bound_batches(spark)
     return keep_identified(docs, train_language_model(docs.where(~held_out())))
 
 
@@ -35,6 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null id counts as the highest. Of repeated rows one stays, and rows that share only their id
     are different documents.
     """
+    _bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +57,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Each row is judged by its own text, also where ids are null or shared. Repeated rows all stay or
     all go.
     """
+    _bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,6 +66,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, whatever its id, and a null text stays null.
     """
+    _bound_batches(spark)
     return redact_documents(docs, calibrate_scanner(docs))
 
 
@@ -61,6 +76,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The id seeds the draw, a null one like any other, so repeated rows get the same pieces. A null
     or empty text has none.
     """
+    _bound_batches(spark)
     return encode_documents(docs, PieceModel(tokenizer_file(MODEL_FILE)))
 
 
