@@ -4,13 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, load, tuples
+from yardbook.llm import collection_bwt, repeats
 from yardbook.llm.anchors import cut_excerpts
 from yardbook.llm.batches import offsets_of, runs
-from yardbook.llm.collection_bwt import build_transform
+from yardbook.llm.collection_bwt import Transform, build_transform
 from yardbook.llm.repeats import query_repeated_substrings, remove_repeats
 
 
@@ -35,13 +37,17 @@ def assert_matches_brute_force(spark, rows, window, **options):
     )
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 7, 64, 10_000])
 @pytest.mark.parametrize("seed", range(5))
-def test_transform_agrees_with_sorting_all_suffixes(tmp_path, seed):
+def test_transform_agrees_with_sorting_all_suffixes(tmp_path, seed, chunk_rows):
     rng = random.Random(seed)
     symbols = [bytes(8), *(bytes(rng.choices(b"\x00a\xff", k=8)) for _ in range(seed + 1))]
     strings = [b"".join(rng.choices(symbols, k=rng.randint(1, 12))) for _ in range(1 + 10 * seed)]
     offsets = offsets_of([len(string) // 8 for string in strings])
-    built = build_transform(np.frombuffer(b"".join(strings), np.uint8), offsets, tmp_path.as_uri())
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    stretches = list(build_transform(data, offsets, tmp_path.as_uri(), chunk_rows))
+    assert max(len(stretch.position) for stretch in stretches) <= chunk_rows
+    built = Transform(*map(np.concatenate, zip(*stretches)))
 
     cuts = [(s[:i], s[i:]) for s in strings for i in range(0, len(s), 8)]
     before, suffixes = zip(*(cuts[position] for position in built.position))
@@ -53,6 +59,38 @@ def test_transform_agrees_with_sorting_all_suffixes(tmp_path, seed):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_abandoned_transform_removes_its_own_files_only(tmp_path):
+    (tmp_path / "other.bwt").touch()
+    data, offsets = np.arange(64, dtype=np.uint8), np.array([0, 3, 8])
+    stretches = build_transform(data, offsets, tmp_path.as_uri(), chunk_rows=2)
+    next(stretches)
+    assert len(list(tmp_path.iterdir())) == 2
+    stretches.close()
+    assert [path.name for path in tmp_path.iterdir()] == ["other.bwt"]
+
+
+@pytest.mark.parametrize(("block_bytes", "blocks"), [(repeats.BLOCK_BYTES, 1), (1, 21)])
+def test_many_batches_share_one_file_per_column(tmp_path, monkeypatch, block_bytes, blocks):
+    rng, count, opened = random.Random(5), 100_000, []
+    # Each key has ten excerpts of one window, drawn from six contents.
+    contents = [rng.choice(b"abcdef").to_bytes(8) + (n // 10).to_bytes(16) for n in range(count)]
+    ids, zeros = np.arange(count), np.zeros(count, np.int64)
+    columns = {"doc_id": ids, "key": ids // 10, "content": contents}
+    columns |= dict.fromkeys(["text_hash", "first", "lead"], zeros)
+    batches = pa.table(columns | dict.fromkeys(["windows", "copies"], zeros + 1)).to_batches(5000)
+
+    def counted(files, write_next=collection_bwt._PassFiles.write_next):
+        opened.append(files)
+        return write_next(files)
+
+    monkeypatch.setattr(collection_bwt._PassFiles, "write_next", counted)
+    found = repeats._search_blocks(iter(batches), 24, tmp_path.as_uri(), block_bytes)
+    seen = Counter(contents)
+    once = [n for n, content in enumerate(contents) if seen[content] == 1]
+    assert pa.Table.from_batches(found)["doc_id"].to_pylist() == once
+    assert len(opened) == 3 * blocks
+
+
 def test_odd_rows_and_matches_around_the_minimum_length(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "z" * 200, "y" * 201, "ab" * 3000, prose(rng, 12) * 9, prose(rng, 60_000)]

@@ -1,56 +1,80 @@
 """Column-wise construction of a string collection's Burrows-Wheeler transform and LCP array.
 
 Column by column, from the ends of the strings to their starts, every string adds one symbol, that
-is, one suffix. Each pass reads the partial arrays from a file front to back, merges the new rows
-in and writes the next file (Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction
-for very large collections of strings", 2016). The work grows with the square of the strings'
-length in symbols, so a symbol is eight bytes; common prefixes are still exact to the byte.
+is, one suffix. Each pass streams the partial arrays from one file to the next, a chunk at a time.
+It merges the new rows in, and works out from what goes by where those of the next column belong
+(Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections of
+strings", 2016). The arrays are never whole in memory. The work grows with the square of the
+strings' length in symbols, so a symbol is eight bytes; common prefixes are still exact to the byte.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from yardbook.llm.batches import offsets_of
 from yardbook.sources.files import open_location
 
 SYMBOL_BYTES = 8
+# Small enough for the arrays derived from a chunk to stay in the processor's cache.
+CHUNK_ROWS = 1 << 16
 
 _NO_SYMBOL = 0
-_COLUMN_TYPES = (np.uint32, np.uint32, np.uint16)
+_ROW = np.dtype([("code", np.uint32), ("position", np.uint32), ("common", np.uint16)])
+_RAW_ROW = np.dtype((np.void, _ROW.itemsize))
 
 
 class Transform(NamedTuple):
-    """One entry per non-empty suffix, in sorted order."""
+    """One entry per non-empty suffix, for a stretch of their sorted order."""
 
     preceding: np.ndarray  # the symbol before the suffix; 0 before a whole string
     position: np.ndarray  # where the suffix starts, in symbols
     common_bytes: np.ndarray  # length of the prefix that it shares with the suffix above
 
 
+class _Column(NamedTuple):
+    """What one pass changes. Rows ascend, and are counted in the arrays that the pass writes."""
+
+    total_rows: int
+    rows: np.ndarray  # where the new suffixes go
+    codes: np.ndarray
+    positions: np.ndarray
+    changed: np.ndarray  # the rows that get another suffix above them
+    common: np.ndarray
+
+
 class _PassFiles:
-    """Hands the partial arrays from pass to pass through files in ``folder``."""
+    """Hands the partial arrays from pass to pass through new files in ``folder``."""
 
     def __init__(self, folder: str):
         self._file_system, self._folder = open_location(folder)
+        self._written: list[str] = []
+
+    def read_last(self) -> pa.NativeFile:
+        """Open the file that was written last, and remove those before it."""
+        self._remove(kept=1)
+        if not self._written:
+            return pa.BufferReader(b"")
+        return self._file_system.open_input_stream(self._written[0])
+
+    def write_next(self) -> pa.NativeFile:
+        path = f"{self._folder}/{uuid.uuid4().hex}.bwt"
+        stream = self._file_system.open_output_stream(path)
+        self._written.append(path)
+        return stream
 
-    def write(self, *columns: np.ndarray) -> None:
-        self._path, self._rows = f"{self._folder}/{uuid.uuid4().hex}.bwt", len(columns[0])
-        with self._file_system.open_output_stream(self._path) as stream:
-            for column, kind in zip(columns, _COLUMN_TYPES, strict=True):
-                stream.write(np.asarray(column, kind).data)
+    def close(self) -> None:
+        self._remove(kept=0)
 
-    def take(self) -> list[np.ndarray]:
-        """Read the file that was written last, and remove it."""
-        with self._file_system.open_input_stream(self._path) as stream:
-            columns = [
-                np.frombuffer(stream.read_buffer(self._rows * np.dtype(kind).itemsize), kind)
-                for kind in _COLUMN_TYPES
-            ]
-        self._file_system.delete_file(self._path)
-        return columns
+    def _remove(self, kept: int) -> None:
+        while len(self._written) > kept:
+            self._file_system.delete_file(self._written.pop(0))
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -63,66 +87,141 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> n
     return minima
 
 
-def _extended_common_bytes(
-    upper: np.ndarray, lower: np.ndarray, codes: np.ndarray, lcp: np.ndarray, alphabet: np.ndarray
-) -> np.ndarray:
-    """What the suffixes in two rows share once each is extended by the symbol before it."""
-    differing = alphabet[codes[upper]] ^ alphabet[codes[lower]]
-    byte_limits = np.uint64(256) ** np.arange(SYMBOL_BYTES, dtype=np.uint64)
-    common = SYMBOL_BYTES - np.searchsorted(byte_limits, differing, "right")
-    common[codes[upper] == _NO_SYMBOL] = 0
-    equal = np.flatnonzero(common == SYMBOL_BYTES)
-    common[equal] += _range_minima(lcp, upper[equal] + 1, lower[equal] + 1)
-    return common
+class _CommonPrefixes:
+    """What a row of the current chunk shares with any row above it, however far.
 
+    That is the least LCP value between the two. Of the earlier chunks, only the values below all
+    later ones can be such a minimum, and there are fewer of those than a string has bytes.
+    """
 
-def _spread(old: np.ndarray, is_old: np.ndarray) -> np.ndarray:
-    merged = np.empty(len(is_old), old.dtype)
-    merged[is_old] = old
-    return merged
+    def __init__(self):
+        self.first_row = 0
+        self._earlier_rows, self._values = np.zeros(0, np.int64), np.zeros(0, np.uint16)
+
+    def advance(self, common: np.ndarray) -> None:
+        """Move on to the chunk with these LCP values."""
+        lowest = np.minimum.accumulate(self._values[::-1])[::-1]
+        is_kept = np.ones(len(lowest), bool)
+        is_kept[:-1] = lowest[:-1] < lowest[1:]
+        earlier, latest = np.split(is_kept, [len(self._earlier_rows)])
+        latest_rows = self.first_row + np.flatnonzero(latest)
+        self._earlier_rows = np.concatenate([self._earlier_rows[earlier], latest_rows])
+        self._values = np.concatenate([lowest[is_kept], common])
+        self.first_row += len(latest)
+
+    def between(self, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        firsts = np.searchsorted(self._earlier_rows, upper, "right")
+        firsts += np.maximum(upper + 1 - self.first_row, 0)
+        ends = len(self._earlier_rows) + lower + 1 - self.first_row
+        return _range_minima(self._values, firsts, ends)
+
+
+class _LastToFirst:
+    """Watches the chunks of one pass, to place the extensions of the suffixes that it adds.
+
+    Ordered by their symbol and then by row, the rows are in the order of their extensions. A row
+    is held as a mark: twice its number, plus one if this pass adds it.
+    """
 
+    def __init__(self, alphabet: np.ndarray):
+        self._alphabet, self._prefixes, self._found = alphabet, _CommonPrefixes(), []
+        self._seen, self._last_marks = np.zeros((2, len(alphabet)), np.uint32)
 
-def build_transform(data: np.ndarray, offsets: np.ndarray, folder: str) -> Transform:
+    def watch(self, chunk: np.ndarray, new: np.ndarray) -> None:
+        self._prefixes.advance(chunk["common"])
+        first = self._prefixes.first_row
+        order = chunk["code"].astype(np.int64) << 32
+        order |= np.arange(2 * first, 2 * (first + len(chunk)), 2)
+        order[new] |= 1
+        order.sort()
+        order = order[np.searchsorted(order, _NO_SYMBOL + 1 << 32) :]
+        codes, marks = order >> 32, order.astype(np.uint32)
+        bounds = np.flatnonzero(np.diff(codes, prepend=_NO_SYMBOL, append=_NO_SYMBOL) != 0)
+        heads, symbols = bounds[:-1], codes[bounds[:-1]]
+        above = np.roll(marks, 1)
+        above[heads] = self._last_marks[symbols]
+
+        asked = np.flatnonzero((marks | above) & 1 != 0)
+        upper, lower = (side[asked].astype(np.int64) >> 1 for side in (above, marks))
+        ranks = self._seen[codes[asked]] + asked - heads[np.searchsorted(heads, asked, "right") - 1]
+        common, inner = np.zeros(len(asked), np.uint16), ranks > 0
+        common[inner] = SYMBOL_BYTES + self._prefixes.between(upper[inner], lower[inner])
+        is_new = marks[asked] & 1 != 0
+        self._found.append((codes[asked], ranks, common, is_new, chunk["position"][lower - first]))
+        self._seen[symbols] += np.diff(bounds).astype(np.uint32)
+        self._last_marks[symbols] = marks[bounds[1:] - 1]
+
+    def next_column(self, strings: int, code_before: np.ndarray) -> _Column:
+        codes, ranks, common, is_new, positions = map(np.concatenate, zip(*self._found))
+        first_rows = strings + offsets_of(self._seen)
+        rows = first_rows[codes] + ranks
+        bordering, shared = self._borders(codes[ranks == 0])
+        changed = np.concatenate([rows[ranks > 0], first_rows[bordering]])
+        common = np.concatenate([common[ranks > 0], shared])
+
+        by_row, by_change = np.flatnonzero(is_new)[np.argsort(rows[is_new])], np.argsort(changed)
+        starts = positions[by_row] - 1
+        added = rows[by_row], code_before[starts], starts
+        return _Column(first_rows[-1], *added, changed[by_change], common[by_change])
+
+    def _borders(self, newly_led: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols whose first extension is new or follows a new one, and its common bytes."""
+        present = np.flatnonzero(self._seen)
+        is_changed = np.roll(self._last_marks[present] & 1 != 0, 1)
+        is_changed[np.searchsorted(present, newly_led)] = True
+        places = np.flatnonzero(is_changed)
+        differing = self._alphabet[present[places - 1]] ^ self._alphabet[present[places]]
+        byte_limits = np.uint64(256) ** np.arange(SYMBOL_BYTES, dtype=np.uint64)
+        shared = SYMBOL_BYTES - np.searchsorted(byte_limits, differing, "right")
+        return present[places], np.where(places > 0, shared, 0)
+
+
+def _merged(
+    source: pa.NativeFile, column: _Column, chunk_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of the rows of ``source`` with ``column`` merged in, and where the new rows are."""
+    for first in range(0, column.total_rows, chunk_rows):
+        chunk = np.zeros(min(chunk_rows, column.total_rows - first), _ROW)
+        added, changed = (
+            slice(*np.searchsorted(rows, [first, first + len(chunk)]))
+            for rows in (column.rows, column.changed)
+        )
+        new, is_old = column.rows[added] - first, np.ones(len(chunk), bool)
+        is_old[new] = False
+        old = source.read((len(chunk) - len(new)) * _ROW.itemsize)
+        chunk.view(_RAW_ROW)[is_old] = np.frombuffer(old, _RAW_ROW)
+        chunk["code"][new], chunk["position"][new] = column.codes[added], column.positions[added]
+        chunk["common"][column.changed[changed] - first] = column.common[changed]
+        yield chunk, new
+
+
+def build_transform(
+    data: np.ndarray, offsets: np.ndarray, folder: str, chunk_rows: int = CHUNK_ROWS
+) -> Iterator[Transform]:
     """Transform the non-empty strings between the symbol ``offsets`` of the bytes ``data``.
 
-    ``folder`` is the URI of a folder for the files of the passes. None of them is left behind.
+    The result comes in order, at most ``chunk_rows`` suffixes at a time. ``folder`` is the URI of
+    a folder for the passes' files, one per symbol of the longest string. None is left behind.
     """
     alphabet, text = np.unique(data.view(">u8").astype(np.uint64), return_inverse=True)
-    alphabet, text = np.insert(alphabet, 0, 0), text + 1
+    alphabet, text = np.insert(alphabet, _NO_SYMBOL, 0), text.astype(np.uint32) + 1
     code_before = np.roll(text, 1)
     code_before[offsets[:-1]] = _NO_SYMBOL
 
     # The empty suffixes, one per string, keep the first rows throughout.
-    strings = len(offsets) - 1
-    files = _PassFiles(folder)
-    files.write(text[offsets[1:] - 1], offsets[1:], np.zeros(strings))
-    growing = np.arange(strings)
-    while len(growing):
-        codes, positions, lcp = files.take()
-
-        # Last-to-first mapping: ordered by symbol and row, the rows are in the order of their
-        # extensions. The lowest bit marks those whose extension is inserted now.
-        order = codes.astype(np.int64) << 32 | np.arange(0, 2 * len(codes), 2)
-        order[growing] |= 1
-        order.sort()
-        shift = strings - int(np.searchsorted(order, 1 << 32))
-        is_new = (order & 1).astype(bool)
-        new = np.flatnonzero(is_new)
-        is_new[1:] |= is_new[:-1]
-        changed = np.flatnonzero(is_new)
-
-        upper, lower, sources = ((order[i] & 0xFFFFFFFF) >> 1 for i in (changed - 1, changed, new))
-        inner = changed > 0
-        common = np.zeros(len(changed), lcp.dtype)
-        common[inner] = _extended_common_bytes(upper[inner], lower[inner], codes, lcp, alphabet)
-        starts, rows = positions[sources] - 1, new + shift
-
-        is_old = np.ones(len(codes) + len(rows), bool)
-        is_old[rows] = False
-        codes, positions, lcp = (_spread(column, is_old) for column in (codes, positions, lcp))
-        codes[rows], positions[rows], lcp[changed + shift] = code_before[starts], starts, common
-        files.write(codes, positions, lcp)
-        growing = rows[codes[rows] != _NO_SYMBOL]
-
-    codes, positions, lcp = (column[strings:] for column in files.take())
-    return Transform(alphabet[codes], positions.astype(np.int64), lcp)
+    strings, ends, none = len(offsets) - 1, offsets[1:], np.zeros(0, np.int64)
+    column = _Column(strings, np.arange(strings), text[ends - 1], ends, none, none)
+    with closing(_PassFiles(folder)) as files:
+        for _ in range(np.diff(offsets).max()):
+            mapping = _LastToFirst(alphabet)
+            with files.read_last() as source, files.write_next() as sink:
+                for chunk, new in _merged(source, column, chunk_rows):
+                    sink.write(chunk.view(np.uint8))
+                    mapping.watch(chunk, new)
+            column = mapping.next_column(strings, code_before)
+
+        with files.read_last() as source:
+            for number, (chunk, _) in enumerate(_merged(source, column, chunk_rows)):
+                if len(rows := chunk[max(strings - number * chunk_rows, 0) :]):
+                    positions = rows["position"].astype(np.int64)
+                    yield Transform(alphabet[rows["code"]], positions, rows["common"])

@@ -2,7 +2,7 @@
 
 One suffix array of the whole corpus would need as many Spark jobs as the longest text has
 symbols. Instead the texts are cut into short excerpts that bring equal windows together
-(:mod:`anchors`), and each task builds the Burrows-Wheeler transform of one bounded block of
+(:mod:`anchors`), and each task streams the Burrows-Wheeler transform of one large block of
 excerpts at a time (:mod:`collection_bwt`). An excerpt whose anchor occurs nowhere else cannot
 hold a repeat, so its bytes are never moved.
 
@@ -12,8 +12,9 @@ row before a shuffle, however many there are, and their places never have to be
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ from yardbook.sources.frames import union_by_name
 from yardbook.sources.scratch import scratch_folder
 from yardbook.sources.tables import read_table
 
+BLOCK_BYTES = 32 << 20
+
 _SLICE_BYTES = 1 << 20
 _EXCERPTS_PER_BATCH = 4096
 _RUNS = "doc_id bigint, text_hash bigint, first bigint, windows bigint"
@@ -49,6 +52,14 @@ _RESULT = (
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Block(NamedTuple):
+    """Excerpts in a row, each padded to whole symbols."""
+
+    data: np.ndarray
+    copies_at: np.ndarray  # per byte, how often the window that starts there occurs: 0, 1 or more
+    excerpts: pa.RecordBatch  # each one's place in its text, its ``padding`` and its ``symbols``
+
+
 def _with_owners(batch: pa.RecordBatch, owners: np.ndarray, **columns) -> pa.RecordBatch:
     keys = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
     return pa.record_batch(keys | columns)
@@ -86,43 +97,77 @@ def _cut_shared(batches: Batches, window: int) -> Batches:
             )
 
 
-def _occurs_once(transform: Transform, copies_at: np.ndarray, window: int) -> np.ndarray:
+def _padded(batch: pa.RecordBatch) -> _Block:
+    """Put every anchor at the start of a symbol, which aligns equal windows."""
+    content, bounds = flat_bytes(batch["content"])
+    windows, lead, copies = (batch[name].to_numpy() for name in ("windows", "lead", "copies"))
+    padding, lengths = -lead % SYMBOL_BYTES, np.diff(bounds)
+    symbols = -(-(padding + lengths) // SYMBOL_BYTES)
+    starts = offsets_of(symbols)[:-1] * SYMBOL_BYTES + padding
+    data, copies_at = np.zeros((2, symbols.sum() * SYMBOL_BYTES), np.uint8)
+    data[ranges(starts, lengths)] = content
+    copies_at[ranges(starts, windows)] = np.repeat(np.minimum(copies, 2), windows)
+    places = {"first": np.array(batch["first"]), "padding": padding, "symbols": symbols}
+    return _Block(data, copies_at, _with_owners(batch, np.arange(len(batch)), **places))
+
+
+def _blocks(batches: Batches, block_bytes: int) -> Iterator[_Block]:
+    """Gather the excerpts of whole keys until they have ``block_bytes``."""
+    parts: list[_Block] = []
+
+    def drain() -> _Block:
+        data, copies_at, excerpts = zip(*parts)
+        parts.clear()
+        return _Block(np.concatenate(data), np.concatenate(copies_at), pa.concat_batches(excerpts))
+
+    for batch in whole_groups(sliced(batches, "content", _SLICE_BYTES), "key"):
+        parts.append(_padded(batch))
+        if sum(len(part.data) for part in parts) >= block_bytes:
+            yield drain()
+    if parts:
+        yield drain()
+
+
+def _whole_intervals(stretches: Iterable[Transform], min_bytes: int) -> Iterator[Transform]:
+    """Regroup the stretches so that suffixes with ``min_bytes`` in common are in the same one."""
+    waiting: list[Iterable[np.ndarray]] = []
+    for stretch in stretches:
+        cut = np.flatnonzero(stretch.common_bytes < min_bytes).max(initial=-1)
+        if cut >= 0:
+            closed = [*waiting, [column[:cut] for column in stretch]]
+            yield Transform(*map(np.concatenate, zip(*closed)))
+            waiting = []
+        waiting.append([column[max(cut, 0) :] for column in stretch])
+    yield Transform(*map(np.concatenate, zip(*waiting)))
+
+
+def _occurs_once(stretches: Iterable[Transform], copies_at: np.ndarray, window: int) -> np.ndarray:
     """Marks the windows that occur once; ``copies_at`` is positive where a window starts.
 
     A window begins up to seven bytes before a suffix. Two windows are equal if their suffixes lie
     in one interval of long common prefixes and the symbols before them end in the same bytes.
     """
     once = np.zeros(len(copies_at), bool)
-    for before in range(SYMBOL_BYTES):
-        starts = transform.position * SYMBOL_BYTES - before
-        rows = np.flatnonzero(copies_at[starts])
-        intervals = np.cumsum(transform.common_bytes < window - before)[rows]
-        endings = pd.factorize(transform.preceding[rows] & (256**before - 1))[0]
-        equals = pd.factorize(intervals * len(rows) + endings)[0]
-        once[starts[rows]] = np.bincount(equals, copies_at[starts[rows]])[equals] == 1
+    for transform in _whole_intervals(stretches, window - SYMBOL_BYTES + 1):
+        for before in range(SYMBOL_BYTES):
+            starts = transform.position * SYMBOL_BYTES - before
+            rows = np.flatnonzero(copies_at[starts])
+            intervals = np.cumsum(transform.common_bytes < window - before)[rows]
+            endings = pd.factorize(transform.preceding[rows] & (256**before - 1))[0]
+            equals = pd.factorize(intervals * len(rows) + endings)[0]
+            once[starts[rows]] = np.bincount(equals, copies_at[starts[rows]])[equals] == 1
     return once
 
 
-def _search_blocks(batches: Batches, window: int, folder: str) -> Batches:
+def _search_blocks(batches: Batches, window: int, folder: str, block_bytes: int) -> Batches:
     """The runs of windows that occur once, for excerpts that arrive sorted by key."""
-    for block in whole_groups(batches, "key"):
-        content, bounds = flat_bytes(block["content"])
-        first, windows, lead, copies = (
-            block[name].to_numpy() for name in ("first", "windows", "lead", "copies")
-        )
-        # Padding puts every anchor at the start of a symbol, which aligns equal windows.
-        padding, lengths = -lead % SYMBOL_BYTES, np.diff(bounds)
-        offsets = offsets_of(-(-(padding + lengths) // SYMBOL_BYTES))
-        starts = offsets[:-1] * SYMBOL_BYTES + padding
-        data, copies_at = np.zeros((2, offsets[-1] * SYMBOL_BYTES), np.uint8)
-        data[ranges(starts, lengths)] = content
-        copies_at[ranges(starts, windows)] = np.repeat(np.minimum(copies, 2), windows)
-
+    for data, copies_at, excerpts in _blocks(batches, block_bytes):
+        offsets = offsets_of(excerpts["symbols"].to_numpy())
+        starts = offsets[:-1] * SYMBOL_BYTES + excerpts["padding"].to_numpy()
         begins, ends = runs(_occurs_once(build_transform(data, offsets, folder), copies_at, window))
         owners = np.searchsorted(starts, begins, "right") - 1
-        yield _with_owners(
-            block, owners, first=first[owners] + begins - starts[owners], windows=ends - begins
-        )
+        first = excerpts["first"].to_numpy()[owners] + begins - starts[owners]
+        yield _with_owners(excerpts, owners, first=first, windows=ends - begins)
 
 
 def _cut_out(batches: Batches, window: int) -> Batches:
@@ -207,8 +252,9 @@ def _runs_by_document(found: DataFrame) -> DataFrame:
 def remove_repeats(
     documents: DataFrame,
     window: int = 200,
-    max_group: int = 10_000,
+    max_group: int = 1_000,
     work_folder: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that also starts somewhere else.
 
@@ -220,7 +266,8 @@ def remove_repeats(
 
     A key with more than ``max_group`` distinct excerpts is split; the result is the same.
     ``work_folder`` is an existing folder for the transforms' files, by default a new one under
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``. Each ``block_bytes`` of excerpts take one file per column there, and
+    about ten times as many bytes of a task's memory.
     """
     if not 16 <= window <= 10_000:
         raise ValueError("window must be between 16 and 10,000 bytes")
@@ -241,11 +288,12 @@ def remove_repeats(
         partial(_cut_shared, window=window), f"{_RUNS}, key bigint, lead bigint, content binary"
     )
     distinct = _summed(shared.withColumn("copies", F.lit(1)), "key", "lead", "content")
+    search = partial(_search_blocks, window=window, folder=folder, block_bytes=block_bytes)
     searched = (
         _in_small_groups(distinct, window, max_group)
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_search_blocks, window=window, folder=folder), _RUNS)
+        .mapInArrow(search, _RUNS)
     )
     unique = (
         lone.unionByName(_runs_by_document(searched))
