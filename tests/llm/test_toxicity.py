@@ -12,6 +12,7 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import data_dir, dicts, frame, load, tuples
+from yardbook.llm.families import family_heads
 from yardbook.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from yardbook.llm.toxicity import ToxicityModel, query_toxicity_scores, train_toxicity_model
 from yardbook.llm.voters import PATTERNS, STEM_LENGTHS, Vocabulary
@@ -118,6 +119,33 @@ def test_near_copies_of_a_long_toxic_text_hide_no_other_abuse(spark):
     assert recall.min() >= 0.95 and false_alarms.max() <= 0.05
 
 
+def test_a_family_of_near_copies_has_one_head_per_label(spark):
+    rng = random.Random(4)
+    page, others = prose(rng, 300), [prose(rng, 40) for _ in range(50)]
+    rows = [(f"{page} {number}", number % 2) for number in range(600)]
+    rows += [(text, 2) for text in others * 2] + [("", 3), (" \n", 3)]
+    table = frame(spark, [{"text": t, "label": n} for t, n in rows], "text string, label int")
+    heads = tuples(family_heads(table, ["label"]), "label")
+    assert Counter(label for (label,) in heads) == {0: 1, 1: 1, 2: len(others), 3: 1}
+
+
+def test_more_near_copies_do_not_shift_the_model(spark):
+    rng = random.Random(5)
+    known = [(f"{prose(rng, 20)} zorv{prose(rng, 1)} zorv{prose(rng, 1)}", 1) for _ in range(12)]
+    known += [(prose(rng, 22), 0) for _ in range(100)]
+    page = f"{prose(rng, 400)} you idiot"
+
+    def trained(copies):
+        texts, toxic = zip(*known, *((f"{page} {number}", 1) for number in range(copies)))
+        tables = documents(spark, enumerate(texts)), labels(spark, enumerate(toxic))
+        return train_toxicity_model(*tables)
+
+    one, many = trained(1), trained(500)
+    texts = [page, *(text for text, _ in known)]
+    assert many.voter_accuracies == pytest.approx(one.voter_accuracies)
+    assert scores(spark, many, texts) == pytest.approx(scores(spark, one, texts))
+
+
 def test_built_in_voters_suffice_without_labels(spark, tmp_path):
     rng = random.Random(2)
     abuse = ["you idiot", "stupid", "scum", "shut up", "bullshit"]

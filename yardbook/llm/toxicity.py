@@ -6,6 +6,7 @@
 4. A sparse logistic regression on words, stems and patterns learns the model's posterior labels,
    and so also picks up terms that no voter knows.
 
+Near copies with the same label or votes count once throughout (:mod:`families`).
 Only the vote counts (at most 2**20 patterns) and the bounded samples' features are collected.
 """
 
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm.batches import batch_function, binary_array, flat_bytes, sliced
-from yardbook.llm.corpus import held_out, row_key, settle, text_or_empty
+from yardbook.llm.corpus import held_out, settle, text_or_empty
+from yardbook.llm.families import family_heads
 from yardbook.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from yardbook.llm.voters import (
     MAX_TERM_COUNT,
@@ -196,7 +198,7 @@ def _fit_linear(features: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The distinct texts, each with its ``target``, of at most ``size`` ids chosen by hash."""
+    """One text per family and ``target``, from at most ``size`` ids chosen by hash."""
     chosen = (
         labels.select("doc_id", (F.col("toxic").cast("double") > 0).cast("double").alias("target"))
         .dropna()
@@ -208,22 +210,31 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> Data
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     joined = texts.join(F.broadcast(settle(chosen)), "doc_id")
     one_each = joined.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
-    return settle(one_each.groupBy("text").agg(F.max("target").alias("target")))
+    distinct = settle(one_each.groupBy("text").agg(F.max("target").alias("target")))
+    heads = family_heads(distinct, ["target"]).select("text_hash")
+    return settle(distinct.join(heads, F.xxhash64("text") == F.col("text_hash"), "semi"))
 
 
-def _text_sample(documents: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct texts, chosen by hash."""
-    texts = documents.select(row_key()["text_hash"].alias("key"), text_or_empty().alias("text"))
-    chosen = settle(texts.select("key").distinct().orderBy("key").limit(size))
-    return texts.join(F.broadcast(chosen), "key").select("text").distinct()
+def _voted_families(documents: DataFrame, voters: Voters) -> DataFrame:
+    """One ``text_hash`` per family and ``pattern`` of votes, from all documents."""
+    texts = documents.select(text_or_empty().alias("text"))
+    voted = texts.withColumn("pattern", batch_function(voters.vote, "bigint")("text"))
+    return settle(family_heads(voted, ["pattern"]))
 
 
-def _fit_votes(documents: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
+def _text_sample(documents: DataFrame, families: DataFrame, size: int) -> DataFrame:
+    """The texts of at most ``size`` families, chosen by hash."""
+    texts = documents.select(text_or_empty().alias("text"))
+    chosen = settle(families.select("text_hash").orderBy("text_hash").limit(size))
+    is_chosen = F.xxhash64("text") == F.col("text_hash")
+    return texts.join(F.broadcast(chosen), is_chosen, "semi").distinct()
+
+
+def _fit_votes(families: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
     vote = batch_function(voters.vote, "bigint")
-    everything = documents.select(text_or_empty().alias("text"), F.lit(UNLABELLED).alias("label"))
-    known = labelled.select("text", F.col("target").cast("int").alias("label"))
-    voted = everything.unionByName(known).select(vote("text").alias("pattern"), "label")
-    tally = voted.groupBy("pattern", "label").count().toArrow()
+    everything = families.select("pattern", F.lit(UNLABELLED).alias("label"))
+    known = labelled.select(vote("text").alias("pattern"), F.col("target").cast("int"))
+    tally = everything.union(known).groupBy("pattern", "label").count().toArrow()
     tally = tally.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tally.columns)
     votes = Voters.unpack(patterns)
@@ -238,7 +249,8 @@ def train_toxicity_model(
     Lexicons are induced from at most ``max_documents`` labelled documents. The classifier is
     fitted on those and on at most as many distinct texts with posterior labels. Both choose from
     all terms of their texts, fetched ``terms_per_pass`` at a time, until none explains more. The
-    label model sees the votes on every document.
+    label model sees the votes on every document. Exact and near copies count once, unless their
+    labels or votes differ, so copying a page does not shift the model.
 
     Labels with a null, or without a document, are ignored; of conflicting labels, toxic wins. Of
     documents that share a labelled id, the one with the least text takes the label.
@@ -246,12 +258,13 @@ def train_toxicity_model(
     labelled = _labelled_sample(documents, labels, max_documents)
     learned, is_ambiguous = _choose_terms(labelled, terms_per_pass)
     voters = Voters(learned, learned[~is_ambiguous])
-    label_model = _fit_votes(documents, labelled, voters)
+    families = _voted_families(documents, voters)
+    label_model = _fit_votes(families, labelled, voters)
 
     def posterior(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(Voters.unpack(voters.vote(texts).to_numpy())))
 
-    guessed = _text_sample(documents, max_documents).join(labelled, "text", "anti")
+    guessed = _text_sample(documents, families, max_documents).join(labelled, "text", "anti")
     guessed = guessed.withColumn("target", batch_function(posterior, "double")("text"))
     sample = settle(guessed).unionByName(labelled)
     chosen, _ = _choose_terms(sample, terms_per_pass)
