@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from yardbook.llm.batches import offsets_of
 from yardbook.sources.files import open_location
 
 SYMBOL_BYTES = 8
@@ -119,22 +118,31 @@ class _CommonPrefixes:
 class _LastToFirst:
     """Watches the chunks of one pass, to place the extensions of the suffixes that it adds.
 
-    Ordered by their symbol and then by row, the rows are in the order of their extensions. A row
-    is held as a mark: twice its number, plus one if this pass adds it.
+    Ordered by their symbol and then by row, the rows are in the order of their extensions. Only
+    those that have the symbol of a new row need ranking. Each is held as a mark: twice its number,
+    plus one if this pass adds it.
     """
 
     def __init__(self, alphabet: np.ndarray):
-        self._alphabet, self._prefixes, self._found = alphabet, _CommonPrefixes(), []
-        self._seen, self._last_marks = np.zeros((2, len(alphabet)), np.uint32)
-
-    def watch(self, chunk: np.ndarray, new: np.ndarray) -> None:
+        self._alphabet = alphabet
+        self._totals, self._seen, self._last_marks = np.zeros((3, len(alphabet)), np.uint32)
+
+    def begin(self, column: _Column) -> None:
+        """Start on the pass that adds ``column``."""
+        codes = column.codes[column.codes != _NO_SYMBOL]
+        self._added, counts = np.unique(codes, return_counts=True)
+        self._totals[self._added] += counts.astype(np.uint32)
+        self._seen[self._added] = self._last_marks[self._added] = 0
+        self._is_added = np.zeros(len(self._alphabet), bool)
+        self._is_added[self._added] = True
+        self._prefixes, self._found = _CommonPrefixes(), []
+
+    def watch(self, chunk: np.ndarray, is_new: np.ndarray) -> None:
         self._prefixes.advance(chunk["common"])
         first = self._prefixes.first_row
-        order = chunk["code"].astype(np.int64) << 32
-        order |= np.arange(2 * first, 2 * (first + len(chunk)), 2)
-        order[new] |= 1
+        rows = np.flatnonzero(self._is_added.take(chunk["code"]))
+        order = chunk["code"][rows].astype(np.int64) << 32 | 2 * (first + rows) + is_new[rows]
         order.sort()
-        order = order[np.searchsorted(order, _NO_SYMBOL + 1 << 32) :]
         codes, marks = order >> 32, order.astype(np.uint32)
         bounds = np.flatnonzero(np.diff(codes, prepend=_NO_SYMBOL, append=_NO_SYMBOL) != 0)
         heads, symbols = bounds[:-1], codes[bounds[:-1]]
@@ -146,30 +154,29 @@ class _LastToFirst:
         ranks = self._seen[codes[asked]] + asked - heads[np.searchsorted(heads, asked, "right") - 1]
         common, inner = np.zeros(len(asked), np.uint16), ranks > 0
         common[inner] = SYMBOL_BYTES + self._prefixes.between(upper[inner], lower[inner])
-        is_new = marks[asked] & 1 != 0
-        self._found.append((codes[asked], ranks, common, is_new, chunk["position"][lower - first]))
+        rows = lower - first
+        self._found.append((codes[asked], ranks, common, is_new[rows], chunk["position"][rows]))
         self._seen[symbols] += np.diff(bounds).astype(np.uint32)
         self._last_marks[symbols] = marks[bounds[1:] - 1]
 
     def next_column(self, strings: int, code_before: np.ndarray) -> _Column:
         codes, ranks, common, is_new, positions = map(np.concatenate, zip(*self._found))
-        first_rows = strings + offsets_of(self._seen)
-        rows = first_rows[codes] + ranks
-        bordering, shared = self._borders(codes[ranks == 0])
-        changed = np.concatenate([rows[ranks > 0], first_rows[bordering]])
+        ends = strings + np.cumsum(self._totals, dtype=np.uint32)
+        rows = ends[codes - 1] + ranks
+        bordering, shared = self._borders()
+        changed = np.concatenate([rows[ranks > 0], ends[bordering - 1]])
         common = np.concatenate([common[ranks > 0], shared])
 
         by_row, by_change = np.flatnonzero(is_new)[np.argsort(rows[is_new])], np.argsort(changed)
         starts = positions[by_row] - 1
         added = rows[by_row], code_before[starts], starts
-        return _Column(first_rows[-1], *added, changed[by_change], common[by_change])
-
-    def _borders(self, newly_led: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols whose first extension is new or follows a new one, and its common bytes."""
-        present = np.flatnonzero(self._seen)
-        is_changed = np.roll(self._last_marks[present] & 1 != 0, 1)
-        is_changed[np.searchsorted(present, newly_led)] = True
-        places = np.flatnonzero(is_changed)
+        return _Column(int(ends[-1]), *added, changed[by_change], common[by_change])
+
+    def _borders(self) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols whose first extension may be new or follow a new one, and its LCP value."""
+        present = np.flatnonzero(self._totals != 0)
+        is_added = self._is_added[present]
+        places = np.flatnonzero(is_added | np.roll(is_added, 1))
         differing = self._alphabet[present[places - 1]] ^ self._alphabet[present[places]]
         byte_limits = np.uint64(256) ** np.arange(SYMBOL_BYTES, dtype=np.uint64)
         shared = SYMBOL_BYTES - np.searchsorted(byte_limits, differing, "right")
@@ -179,7 +186,7 @@ class _LastToFirst:
 def _merged(
     source: pa.NativeFile, column: _Column, chunk_rows: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of the rows of ``source`` with ``column`` merged in, and where the new rows are."""
+    """Chunks of the rows of ``source`` with ``column`` merged in, and which rows are new."""
     for first in range(0, column.total_rows, chunk_rows):
         chunk = np.zeros(min(chunk_rows, column.total_rows - first), _ROW)
         added, changed = (
@@ -192,7 +199,7 @@ def _merged(
         chunk.view(_RAW_ROW)[is_old] = np.frombuffer(old, _RAW_ROW)
         chunk["code"][new], chunk["position"][new] = column.codes[added], column.positions[added]
         chunk["common"][column.changed[changed] - first] = column.common[changed]
-        yield chunk, new
+        yield chunk, ~is_old
 
 
 def build_transform(
@@ -211,13 +218,14 @@ def build_transform(
     # The empty suffixes, one per string, keep the first rows throughout.
     strings, ends, none = len(offsets) - 1, offsets[1:], np.zeros(0, np.int64)
     column = _Column(strings, np.arange(strings), text[ends - 1], ends, none, none)
+    mapping = _LastToFirst(alphabet)
     with closing(_PassFiles(folder)) as files:
         for _ in range(np.diff(offsets).max()):
-            mapping = _LastToFirst(alphabet)
+            mapping.begin(column)
             with files.read_last() as source, files.write_next() as sink:
-                for chunk, new in _merged(source, column, chunk_rows):
+                for chunk, is_new in _merged(source, column, chunk_rows):
                     sink.write(chunk.view(np.uint8))
-                    mapping.watch(chunk, new)
+                    mapping.watch(chunk, is_new)
             column = mapping.next_column(strings, code_before)
 
         with files.read_last() as source:
