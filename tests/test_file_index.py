@@ -11,6 +11,7 @@ import pytest
 from tests.event_log import steps
 from tests.support import dicts, tuples
 from yardbook.plans.exports import export_schedule
+from yardbook.sources import files
 from yardbook.sources.failures import DATA_ERRORS
 from yardbook.sources.file_index import UNREADABLE, FileIndex
 from yardbook.sources.layouts import FileFormat
@@ -138,3 +139,9 @@ def test_a_glob_and_a_folder_with_an_odd_name_are_indexed_too(spark, tmp_path):
         assert incomplete_columns(rows) == ["yards"]
         index = FileIndex.of(FileFormat(spark), str(source))
         assert tuples(index.entries, "records") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("below", ["", "/not yet/made é"])
+def test_tasks_are_given_the_storage_behind_a_mount(spark, tmp_path, mounted, below):
+    _, path = files.open_location(files.qualified(spark, mounted + below))
+    assert path == f"{tmp_path}{below}"

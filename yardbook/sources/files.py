@@ -37,8 +37,16 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, so that tasks find it on the file system on which Spark does."""
-    return quote(absolute(spark, path), safe="/:@")
+    """``path`` as a full URI, so that tasks find it on the file system on which Spark does.
+
+    A mount table is known only to Hadoop, so the URI names the storage behind it.
+    """
+    file_system, location = resolve(spark, absolute(spark, path))
+    missing: list[str] = []
+    while not (location.isRoot() or file_system.exists(location)):
+        missing.insert(0, location.getName())
+        location = location.getParent()
+    return quote(join(file_system.resolvePath(location).toString(), *missing), safe="/:@")
 
 
 def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
