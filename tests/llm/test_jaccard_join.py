@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 from tests.support import connected_groups, data_dir, load, tuples
 from yardbook.llm import jaccard_join
+from yardbook.llm.bitmap_filter import Bitmaps
 from yardbook.llm.cliques import is_close
 from yardbook.llm.jaccard_join import (
     drop_near_duplicates,
@@ -17,6 +19,7 @@ from yardbook.llm.jaccard_join import (
     query_near_duplicate_classes,
 )
 from yardbook.llm.lsh_forest import Forest
+from yardbook.llm.words import shingle_sets
 
 
 def shingles(text):
@@ -129,6 +132,31 @@ def test_loose_groups_are_exact_and_their_pairs_are_tiled_once_or_never(
     assert tiled <= tiled_share * len(rows) ** 2 / 2
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.lists(st.sets(st.integers(1, 60), max_size=14), min_size=1, max_size=8),
+    st.sampled_from([0.5, 2 / 3, 0.8, 0.9, 1]),
+    # The second factor puts every member in the same slot.
+    st.sampled_from([0x9E3779B97F4A7C15, 1 << 32]),
+)
+def test_bitmaps_never_rule_out_a_link(changes, threshold, factor):
+    sets = [set(range(40)) ^ changed for changed in changes]
+    hashed, everyone = [np.array(list(own), np.uint64) * factor for own in sets], range(len(sets))
+    passed = Bitmaps.of(hashed).may_link(np.array(everyone), np.array(everyone), threshold)
+    for i, j in combinations(everyone, 2):
+        assert passed[i, j] or len(sets[i] & sets[j]) / len(sets[i] | sets[j]) < threshold
+
+
+def test_in_a_loose_group_hardly_more_pairs_than_links_reach_the_forest():
+    rows = list(edited_copies(1000, [4]))
+    links = sum(degree for *_, degree in brute_force(rows)) // 2
+    sets = shingle_sets(pa.array([text for _, text in rows]), 5)
+    zeros = np.zeros(len(rows), np.int32)
+    tile = pa.record_batch({"tile": zeros, "side": zeros, "settled": pa.nulls(len(rows), "int32")})
+    reached = sum(patch.allowed.sum() for patch in jaccard_join._patches(tile, sets, 0.8, 512))
+    assert 0 < links <= reached <= 2 * links
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_classes(documents(spark, [])).count() == 0
 

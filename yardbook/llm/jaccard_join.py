@@ -6,9 +6,10 @@ times rather than once per tree or per pair. The nodes whose largest cell is the
 Those close to its centre are verified all at once, as a clique, and those with too much text of
 their own are ruled out all at once (:mod:`cliques`). For the remaining pairs a cell is cut into
 blocks, and each pair of blocks is a tile of bounded size; two nodes of one crowd are tiled only in
-its own cell. Within a tile, the forest proposes pairs and the exact sets decide. Pairs never leave
-the task: it reports each node's number of links and one edge to the root of its group, from which
-the classes follow as connected components.
+its own cell. Within a tile, pairs that provably differ too much are struck out
+(:mod:`bitmap_filter`); of the others, the forest proposes some and the exact sets decide. Pairs
+never leave the task: it reports each node's number of links and one edge to the root of its group,
+from which the classes follow as connected components.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm.batches import binary_array, flat_bytes, sliced, whole_groups
+from yardbook.llm.bitmap_filter import Bitmaps
 from yardbook.llm.cliques import ALONE, APART, CLOSE, clique_links, judge_crowds
 from yardbook.llm.corpus import row_key, settle, text_or_empty, unused_name, without_rows
 from yardbook.llm.lsh_forest import Forest
@@ -47,13 +49,21 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class _Seated(NamedTuple):
-    """What the rows of a tile know of their nodes. Groups are numbered, and -1 is none."""
+    """What the rows of a tile know of their nodes. Crowds are numbered, and -1 is none."""
 
     signatures: np.ndarray
     trees: np.ndarray  # a bit mask of the trees that brought the node to this cell
     crowds: np.ndarray
     at_home: np.ndarray  # whether this is the cell of its crowd
-    settled: np.ndarray  # a group whose pairs need no comparing here
+
+
+class _Patch(NamedTuple):
+    """Some rows of a tile, which of them are left and right, and the pairs that may be linked."""
+
+    rows: np.ndarray
+    left: slice
+    right: slice
+    allowed: np.ndarray
 
 
 def _sign(batches: Batches, n: int, forest: Forest) -> Batches:
@@ -87,48 +97,63 @@ def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
 
 
 def _similar_pairs(
-    sets: list[np.ndarray], seated: _Seated, left: slice, right: slice, forest: Forest
+    sets: list[np.ndarray], seated: _Seated, patch: _Patch, forest: Forest
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The verified links between a left and a later right set that are this cell's to count."""
-    signatures, trees, crowds, at_home, settled = seated
-    sizes = np.array([len(members) for members in sets])
-    smaller = np.minimum.outer(sizes[left], sizes[right])
-    allowed = smaller / np.maximum.outer(sizes[left], sizes[right]) >= forest.threshold
-    allowed &= np.less.outer(np.arange(left.stop), np.arange(right.start, right.stop))
-    allowed &= np.not_equal.outer(settled[left], settled[right]) | (settled[right] < 0)
-    a = b = np.zeros(0, np.int64)
-    if allowed.any():
-        a, b, first_tree = forest.candidates(signatures, left, right, allowed)
-        # A pair can meet in several cells. It counts in its crowd's, or else in its first tree's.
-        same_crowd = (crowds[a] == crowds[b]) & (crowds[a] >= 0)
-        owned = np.where(same_crowd, at_home[a], trees[a] >> first_tree & 1).astype(bool)
-        a, b = a[owned], b[owned]
+    """The verified links of a patch that are this cell's to count, as places in its rows."""
+    rows, left, right, allowed = patch
+    signatures, trees, crowds, at_home = (column[rows] for column in seated)
+    a, b, first_tree = forest.candidates(signatures, left, right, allowed)
+    # A pair can meet in several cells. It counts in its crowd's, or else in its first tree's.
+    same_crowd = (crowds[a] == crowds[b]) & (crowds[a] >= 0)
+    owned = np.where(same_crowd, at_home[a], trees[a] >> first_tree & 1).astype(bool)
+    a, b = a[owned], b[owned]
     if not len(a):
         return a, b
+    sets = [sets[row] for row in rows]
+    sizes = np.array([len(members) for members in sets])
     common = _overlaps(sets, left, right)[a, b - right.start]
     similar = common / (sizes[a] + sizes[b] - common) >= forest.threshold
     return a[similar], b[similar]
 
 
-def _patches(tiles: pa.RecordBatch, max_side: int) -> Iterator[tuple[np.ndarray, slice, slice]]:
-    """Cover whole tiles with patches: their rows, and which of those are left and right.
-
-    In a tile, side 0 is paired with itself and side 1 with side 2.
-    """
+def _strips(sides: np.ndarray, max_side: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cover a tile with pairs of runs of its rows. Side 0 meets itself, and side 1 meets side 2."""
 
     def cut(first: int, end: int) -> list[np.ndarray]:
         return [np.arange(low, min(low + max_side, end)) for low in range(first, end, max_side)]
 
-    numbers, sides = tiles["tile"].dictionary_encode().indices.to_numpy(), tiles["side"].to_numpy()
+    if sides[0] == 0:
+        return combinations_with_replacement(cut(0, len(sides)), 2)
+    middle = np.searchsorted(sides, 2)
+    return product(cut(0, middle), cut(middle, len(sides)))
+
+
+def _group_numbers(groups: pa.Array) -> np.ndarray:
+    return groups.dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
+def _patches(
+    tiles: pa.RecordBatch, sets: list[np.ndarray], threshold: float, max_side: int
+) -> Iterator[_Patch]:
+    """Of whole tiles, the pairs that are neither settled nor ruled out by their bitmaps."""
+    numbers, settled = _group_numbers(tiles["tile"]), _group_numbers(tiles["settled"])
+    sides = tiles["side"].to_numpy()
     for first, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
-        if sides[first] == 0:
-            pairs = combinations_with_replacement(cut(first, end), 2)
-        else:
-            middle = first + np.searchsorted(sides[first:end], 2)
-            pairs = product(cut(first, middle), cut(middle, end))
-        for left, right in pairs:
-            rows = left if left is right else np.concatenate([left, right])
-            yield rows, slice(0, len(left)), slice(len(rows) - len(right), len(rows))
+        bitmaps, groups = Bitmaps.of(sets[first:end]), settled[first:end]
+        for left, right in _strips(sides[first:end], max_side):
+            allowed = bitmaps.may_link(left, right, threshold) & np.less.outer(left, right)
+            allowed &= np.not_equal.outer(groups[left], groups[right]) | (groups[right] < 0)
+            has_right, has_left = allowed.any(axis=1), allowed.any(axis=0)
+            if left is right:
+                has_right = has_left = has_right | has_left
+                rows = left[has_right]
+            else:
+                rows = np.concatenate([left[has_right], right[has_left]])
+            if len(rows):
+                allowed = allowed[has_right][:, has_left]
+                n_left, n_right = allowed.shape
+                halves = slice(0, n_left), slice(len(rows) - n_right, len(rows))
+                yield _Patch(first + rows, *halves, allowed)
 
 
 def _join_tiles(batches: Batches, n: int, forest: Forest, max_side: int) -> Batches:
@@ -137,15 +162,11 @@ def _join_tiles(batches: Batches, n: int, forest: Forest, max_side: int) -> Batc
         signatures = flat_bytes(tiles["signature"])[0].view(np.uint16)
         signatures = signatures.reshape(-1, forest.trees, forest.depth)
         trees, copies = tiles["trees"].to_numpy(), tiles["copies"].to_numpy()
-        crowds, settled = (
-            tiles[group].dictionary_encode().indices.fill_null(-1).to_numpy()
-            for group in ("crowd", "settled")
-        )
-        seated = _Seated(signatures, trees, crowds, np.asarray(tiles["at_home"]), settled)
+        crowds = _group_numbers(tiles["crowd"])
+        seated = _Seated(signatures, trees, crowds, np.asarray(tiles["at_home"]))
         links, edges = np.zeros(len(sets), np.int64), [np.zeros((2, 0), np.int64)]
-        for rows, left, right in _patches(tiles, max_side):
-            patch = [sets[row] for row in rows], _Seated(*(column[rows] for column in seated))
-            a, b = _similar_pairs(*patch, left, right, forest)
+        for patch in _patches(tiles, sets, forest.threshold, max_side):
+            rows, (a, b) = patch.rows, _similar_pairs(sets, seated, patch, forest)
             np.add.at(links, rows[a], copies[rows[b]])
             np.add.at(links, rows[b], copies[rows[a]])
             edges.append(np.stack([rows, rows[lowest_reachable(a, b, len(rows))]]))
