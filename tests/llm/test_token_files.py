@@ -113,6 +113,15 @@ def test_a_task_lost_while_writing_leaves_no_trace_in_the_corpus(spark, tmp_path
     assert places == [(0, 0), (1, 2), (2, 4)]
 
 
+def test_starts_add_up_over_many_shards(spark):
+    numbers = range(0, 30_000, 3)
+    shards = spark.range(0, 30_000, 3).selectExpr(
+        "id AS number", "format_string('%08d', id) AS file", "1L AS n_documents", "id + 1 AS n_ids"
+    )
+    starts = [start for _, start in tuples(token_files._manifest(shards), "file", "start")]
+    assert starts == [0, *np.cumsum([number + 1 for number in numbers])[:-1]]
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(TOKENIZER_FILE))
     assert read_token_files(spark, str(tmp_path)).count() == 0

@@ -1,6 +1,6 @@
 """A tokenized corpus as binary files of Simple-8b words, in ascending ``doc_id`` order.
 
-A folder holds files ``shard-NNNNNN.s8b``, which a loader reads in name order, and a Parquet table
+A folder holds files ``shard-NNNNNNNN.s8b``, which a loader reads in name order, and a Parquet table
 ``manifest`` with each shard's ``file``, ``start`` (ids in all earlier shards), ``n_documents`` and
 ``n_ids``. The manifest is written last, so a folder without one is unfinished.
 
@@ -22,7 +22,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, chain
+from itertools import chain
 from pathlib import Path
 from typing import BinaryIO
 
@@ -35,10 +35,10 @@ from pyspark.sql import functions as F
 from yardbook.llm import simple8b
 from yardbook.llm.batches import binary_array, offsets_of, sliced, slices
 from yardbook.llm.corpus import text_or_empty, tokenizer_file
+from yardbook.llm.ordering import with_running_sums
 from yardbook.llm.tokenizing import TextEncoder
 from yardbook.sources import files
-from yardbook.sources.frames import local_frame
-from yardbook.sources.scratch import scratch_folder
+from yardbook.sources.scratch import scratch_folder, staged
 from yardbook.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -49,7 +49,7 @@ _MAGIC = b"S8B1"
 _HEADER = "<4s4I"
 _SECTION_TYPES = ("<i8", "<u4", "u1", "<u8", "<u4", "<u4", "<u4")
 _MANIFEST = "manifest"
-_SHARD = "file string, n_documents bigint, n_ids bigint"
+_SHARD = "number bigint, file string, n_documents bigint, n_ids bigint"
 _BYTES_PER_LOOKUP = 1 << 22
 
 Batches = Iterator[pa.RecordBatch]
@@ -92,7 +92,8 @@ def _write_shard(batches: Batches, folder: str, tokenizer: Broadcast, end_id: in
         return
     encoder = _workers_encoder(tokenizer)
     file_system, path = files.open_location(folder)
-    name = f"shard-{TaskContext.get().partitionId():06d}.s8b"
+    number = TaskContext.get().partitionId()
+    name = f"shard-{number:08d}.s8b"
     unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
     n_documents = n_ids = 0
     with file_system.open_output_stream(unfinished) as stream:
@@ -104,7 +105,16 @@ def _write_shard(batches: Batches, folder: str, tokenizer: Broadcast, end_id: in
                 _write_frame(stream, batch["doc_id"][frame], lengths + 1, ids)
                 n_documents, n_ids = n_documents + len(lengths), n_ids + len(ids)
     file_system.move(unfinished, f"{path}/{name}")
-    yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_ids": [n_ids]})
+    shard = {"number": number, "file": name, "n_documents": n_documents, "n_ids": n_ids}
+    yield pa.RecordBatch.from_pylist([shard])
+
+
+def _manifest(shards: DataFrame) -> DataFrame:
+    """The shards with their ``start``, summed in slices so that no task has to order them all."""
+    one_corpus = shards.withColumn("corpus", F.lit(0))
+    summed = with_running_sums(one_corpus, "corpus", "number", {"end": F.col("n_ids")}, {})
+    start = F.col("end") - F.col("n_ids")
+    return summed.select("file", "n_documents", "n_ids", start.alias("start"))
 
 
 def _read_shards(batches: Batches, folder: str) -> Batches:
@@ -136,7 +146,8 @@ def write_token_files(
 
     The texts are shuffled once, into ranges of ids with about ``shard_bytes`` of text, and each
     task streams its range into one file. A null text is just the end id. Repeated rows are all
-    written; equal ids are ordered by a hash of the text, and null ids come first.
+    written; equal ids are ordered by a hash of the text, and null ids come first. Other columns are
+    ignored, and an empty table gives a manifest without rows.
     """
     spark = documents.sparkSession
     if any(files.list_names(spark, folder)):
@@ -151,18 +162,18 @@ def write_token_files(
     tokenizer = spark.sparkContext.broadcast({"definition": definition})
     uri = files.qualified(spark, folder)
     write = partial(_write_shard, folder=uri, tokenizer=tokenizer, end_id=end_id)
-    shards = sorted(
+    written = (
         texts.withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(partitions, "doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
         .mapInArrow(write, _SHARD)
-        .collect()
     )
+    # The manifest may have many files, so it gets its name only when all of them are there.
+    unfinished = files.join(folder, f"{_MANIFEST}-unfinished")
+    with staged(written) as shards:
+        _manifest(shards).write.parquet(unfinished)
+    files.replace(spark, unfinished, files.join(folder, _MANIFEST))
     tokenizer.destroy()
-    starts = accumulate((shard.n_ids for shard in shards), initial=0)
-    manifest = [(*shard, start) for shard, start in zip(shards, starts)]
-    manifest = local_frame(spark, manifest, f"{_SHARD}, start bigint")
-    manifest.coalesce(1).write.parquet(files.join(folder, _MANIFEST))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
