@@ -1,11 +1,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.event_log import steps
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 from tests.support import data_dir, dicts, frame, load, tuples
+from yardbook.llm.batches import mix
 from yardbook.llm.cgk import calibrated_hashes
 from yardbook.llm.decontamination import (
     _blocks,
@@ -13,6 +17,7 @@ from yardbook.llm.decontamination import (
     find_contamination,
     query_benchmark_contamination,
 )
+from yardbook.llm.shared_triples import TripleIndex
 from yardbook.sources.tables import read_tables
 
 
@@ -122,6 +127,39 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
 
 
+def most_shared(items, text, triples):
+    def hashed(numbers):
+        return mix(np.array(numbers, np.uint64) + 1)
+
+    owners = np.arange(len(items)).repeat([len(item) for item in items])
+    index = TripleIndex(hashed([word for item in items for word in item]), owners)
+    hits = index.hits(hashed(text), np.arange(len(text) - 2))
+    return hits.most_shared(np.arange(len(text)), triples, np.ones(len(items), bool))
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=20), min_size=1, max_size=40),
+    st.lists(st.integers(0, 3), max_size=40),
+    st.integers(1, 12),
+)
+def test_no_item_shares_more_triples_with_a_window_than_the_bound(items, text, triples):
+    def triples_of(numbers):
+        return list(zip(numbers, numbers[1:], numbers[2:]))
+
+    held = [set(triples_of(item)) for item in items]
+    for start, bound in enumerate(most_shared(items, text, triples)):
+        window = triples_of(text)[start : start + triples]
+        assert bound >= max(sum(triple in own for triple in window) for own in held)
+
+
+def test_triples_of_different_items_add_up_only_if_many_items_hold_them():
+    text = list(range(30))
+    phrases = [text[first : first + 4] for first in range(27)]
+    assert most_shared(phrases, text, 18).max() == 2
+    assert most_shared([*phrases, *[text[:10]] * 1000], text, 18).max() == 8 + 2
+
+
 def test_a_higher_target_recall_takes_more_repetitions():
     assert calibrated_hashes(40, 8, 0.6).repetitions < calibrated_hashes(40, 8, 0.99).repetitions
 

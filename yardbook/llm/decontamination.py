@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also when some of their words were changed.
 
 Every item-sized window of every document is considered. Counts of its distinct words, and of the
-pairs and triples of words that it shares with the items of its size, rule most windows out without
-loss. The others are hashed through the CGK embedding (:mod:`cgk`); a collision names an item, and
-the exact edit distance decides.
+pairs and triples of words that it shares with the items of its size and then with any one of them
+(:mod:`shared_triples`), rule most windows out without loss. The others are hashed through the CGK
+embedding (:mod:`cgk`); a collision names an item, and the exact edit distance decides.
 
 Tasks index the benchmark in blocks and store the indexes under ``spark.checkpoint.dir``. The corpus
 is read and split into words once. A task probes some megabytes of it with one index after the
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from yardbook.llm.batches import offsets_of, ranges, sliced
 from yardbook.llm.cgk import WindowHashes, calibrated_hashes
 from yardbook.llm.corpus import hash_fraction, row_key, settle, text_or_empty, without_rows
+from yardbook.llm.shared_triples import TripleIndex
 from yardbook.llm.words import Words, ngram_hashes
 from yardbook.operators.joins import join_lookup
 from yardbook.sources.files import open_location, qualified
@@ -49,6 +50,7 @@ class _SizeClass(NamedTuple):
     max_edits: int
     least_variety: int  # the fewest distinct words that a matching window can have
     mark: int  # the bit that is set for the pairs and triples of words in its items
+    has_item: np.ndarray
     keys: pd.Index
     key_offsets: np.ndarray
     parts: np.ndarray
@@ -83,6 +85,7 @@ class _ItemIndex:
         self._max_edits = (self._lengths * max_edit_share + 1e-9).astype(np.int64)
         self._gram_bits = len(self._words).bit_length() + 6
         self._gram_marks = np.zeros(1 << self._gram_bits, np.uint8)
+        self._triples = TripleIndex(self._words, words.owners())
 
         counts = -(-self._lengths // _MAX_WINDOW)
         self._part_items = np.repeat(np.arange(len(counts)), counts)
@@ -112,7 +115,9 @@ class _ItemIndex:
         for size in _GRAM_SIZES:
             self._gram_marks[self._gram_slots(self._words, size)[places[:, : 1 - size]]] |= mark
         table = pd.Index(keys), offsets_of(np.bincount(slots)), by_key
-        return _SizeClass(hashes, max_edits, _variety(windows).min() - max_edits, mark, *table)
+        has_item = np.bincount(self._part_items[parts], minlength=len(self._lengths)) > 0
+        least_variety = _variety(windows).min() - max_edits
+        return _SizeClass(hashes, max_edits, least_variety, mark, has_item, *table)
 
     def _collisions(self, words: np.ndarray, text_ends: np.ndarray) -> Iterator[np.ndarray]:
         """Colliding parts and window starts, as ``part * len(words) + start``."""
@@ -123,7 +128,9 @@ class _ItemIndex:
             size: np.pad(self._gram_marks[self._gram_slots(words, size)], (1, widest + size))
             for size in _GRAM_SIZES
         }
-        for hashes, max_edits, least_variety, mark, keys, key_offsets, parts in self._classes:
+        triples = self._triples.hits(words, np.flatnonzero(marks[3]) - 1)
+        for hashes, max_edits, least_variety, mark, has_item, *table in self._classes:
+            keys, key_offsets, parts = table
             starts = slice(len(words))
             for size in _GRAM_SIZES:
                 # An edit spoils at most ``size`` of a window's runs of that many words.
@@ -132,6 +139,8 @@ class _ItemIndex:
                     before = np.cumsum(marks[size] & mark != 0, dtype=np.int32)
                     starts = every_start[starts][before[grams:][starts] - before[starts] >= needed]
                     starts = starts[before[text_ends[starts] - 1] - before[starts] >= needed]
+                    if size == 3 and len(starts):
+                        starts = starts[triples.most_shared(starts, grams, has_item) >= needed]
             starts = every_start[starts]
             step = max(1, _WALKS_PER_STEP // max(hashes.repetitions, hashes.width))
             for chosen in (starts[first : first + step] for first in range(0, len(starts), step)):
