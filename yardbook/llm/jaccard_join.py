@@ -314,7 +314,8 @@ def jaccard_classes(
     Two rows are linked if their sets of ``n`` consecutive lower-cased, space-separated words have
     a similarity of at least ``forest.threshold``; so are repeated rows. Every link is verified
     exactly. A class is what chains of links connect, and is named after its lowest non-null id.
-    A null or blank text has no links and is a class of its own.
+    Texts are compared whole. A null or blank one has no links and is a class of its own. Other
+    columns are ignored, whatever their names.
 
     ``block_nodes`` bounds what a task holds at once. It does not limit a document's partners.
     """

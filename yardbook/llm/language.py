@@ -162,6 +162,7 @@ def train_language_model(
     order or partitioning of the rows nor on how often one is repeated. Each of the ``steps``
     backpropagates through 96 windows of ``window_bytes``, drawn from all over those texts.
     ``units`` is the size of the state per direction. Many or similar languages need more of both.
+    Other columns are ignored.
     """
     sample = _training_sample(labelled, max_texts, steps * _WINDOWS_PER_STEP, window_bytes)
     if not sample.num_rows:
@@ -186,7 +187,8 @@ def keep_identified(
 ) -> DataFrame:
     """The documents that score at least ``min_score`` in one of ``languages`` (default: any).
 
-    A model that had nothing to learn from has no grounds to reject a text that has a letter.
+    A model that had nothing to learn from has no grounds to reject a text that has a letter. A null
+    text, or one without a letter, goes. Repeated rows all stay or all go, with all their columns.
     """
     if not model.languages:
         return documents.where(text_or_empty().rlike(_LETTER))

@@ -247,7 +247,11 @@ class PieceModel:
 def encode_documents(
     documents: DataFrame, model: PieceModel, alpha: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``piece_ids`` sampled for it, and ``n_pieces``."""
+    """One row per input row: ``doc_id``, the ``piece_ids`` sampled for it, and ``n_pieces``.
+
+    Texts are encoded whole, and a null or empty one has no pieces. The id seeds the draw, a null
+    one like any other, so repeated rows get the same pieces. Other columns are ignored.
+    """
     ids = model.encode("text", F.col("doc_id").cast("long"), alpha, seed)
     encoded = documents.select("doc_id", ids.alias("piece_ids"))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))

@@ -262,7 +262,7 @@ def remove_repeats(
     overlap, but no match crosses the end of a text. All occurrences go, so repeated rows remove
     each other. Ids may be null or repeated. Returns one row per input row: ``doc_id``,
     ``n_bytes``, the maximal ``removed`` byte ranges (end exclusive), and the ``kept`` bytes, which
-    are binary because a range can end inside a character.
+    are binary because a range can end inside a character. Other columns are ignored.
 
     A key with more than ``max_group`` distinct excerpts is split; the result is the same.
     ``work_folder`` is an existing folder for the transforms' files, by default a new one under

@@ -253,7 +253,8 @@ def train_toxicity_model(
     labels or votes differ, so copying a page does not shift the model.
 
     Labels with a null, or without a document, are ignored; of conflicting labels, toxic wins. Of
-    documents that share a labelled id, the one with the least text takes the label.
+    documents that share a labelled id, the one with the least text takes the label. Other columns
+    of either table are ignored.
     """
     labelled = _labelled_sample(documents, labels, max_documents)
     learned, is_ambiguous = _choose_terms(labelled, terms_per_pass)
