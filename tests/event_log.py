@@ -17,7 +17,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 class EventLog:
     def __init__(self, spark: SparkSession):
         self._context = spark.sparkContext
-        (self._path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        (self._path,) = Path(self._context.getConf().get("spark.eventLog.dir")).glob("local-*")
         self._position = 0
         self._plans: dict[str, list[dict]] = defaultdict(list)
 
