@@ -37,7 +37,7 @@ TRICKY_TEXTS = (
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     assignments = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 7]
+    spans = [("assign", *m.span()) for m in assignments if len(m[2]) > 7]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(spans, key=lambda span: span[1])
@@ -113,6 +113,14 @@ def test_query_reports_exactly_the_base_spans_and_keeps_them(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
 
 
+def test_an_assignment_is_reported_with_its_name_and_loses_only_its_value(spark):
+    table = documents(spark, [(0, f"🙂 Token = '{'0f' * 16}' {'b' * 32}api_key:aaaaaaaa")])
+    scanner = SecretScanner({})
+    found, redacted = table.select(scanner.find(), scanner.redact()).first()
+    assert found == [("assign", 2, 43), ("hex", 11, 43), ("hex", 45, 78), ("assign", 77, 93)]
+    assert redacted == "🙂 Token = '[SECRET]' [SECRET]pi_key:[SECRET]"
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_p_values_of_random_tokens_are_about_uniform(encoding):
     rng, alphabet = random.Random(1), "".join(ENCODINGS[encoding])
