@@ -41,6 +41,11 @@ class _Grids:
         return F.call_function("shiftright", coordinate - self.origin, F.col("level"))
 
     def at_every_level(self, points: DataFrame) -> DataFrame:
+        """Each point once per level, with its cell there.
+
+        Spark takes these rows to be no more than the points and would broadcast them, so joins
+        with them have to ask for a merge.
+        """
         levels = points.withColumn("level", F.explode(F.lit(list(range(self.top + 1)))))
         return levels.withColumns({f"cell_{axis}": self.cell(F.col(axis)) for axis in self.axes})
 
@@ -77,7 +82,7 @@ def _search_cells(sites: DataFrame, grids: _Grids, k: int) -> DataFrame:
         [F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in axes]
     )
     searches = (
-        join_lookup(grids.at_every_level(sites), cells, grids.cell_key, "inner")
+        join_lookup(grids.at_every_level(sites), cells.hint("merge"), grids.cell_key, "inner")
         .groupBy(*axes)
         .agg(F.min("level").alias("level"), F.min(to_farthest_corner).alias("squared_reach"))
     )
@@ -109,7 +114,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFr
     others = grids.at_every_level(sites).withColumnsRenamed({a: f"other_{a}" for a in axes})
     pairs = (
         _search_cells(sites, grids, k)
-        .join(others, grids.cell_key)
+        .join(others.hint("merge"), grids.cell_key)
         .withColumn("squared", _squared_length([F.col(a) - F.col(f"other_{a}") for a in axes]))
         .where(F.col("squared") <= F.col("squared_reach"))
         .select(*axes, "squared", F.inline("residents"))
@@ -122,7 +127,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int) -> DataFr
     )
     matches = F.slice(F.filter("shortlist", lambda match: match["owner"] != F.col("owner")), 1, k)
     return (
-        join_lookup(points, shortlists, axes)
+        join_lookup(points, shortlists.hint("merge"), axes)
         .select("owner", "item", F.posexplode(matches).alias("index", "match"))
         .select(
             "owner",
