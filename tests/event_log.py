@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+_SHUFFLE_METRICS = {
+    "internal.metrics.shuffle.write.recordsWritten": "rows",
+    "internal.metrics.shuffle.write.bytesWritten": "bytes",
+}
+
 
 class EventLog:
     def __init__(self, spark: SparkSession):
@@ -31,6 +36,21 @@ class EventLog:
         finally:
             self._context.removeJobTag(tag)
 
+    @contextmanager
+    def shuffled(self) -> Iterator[Counter[str]]:
+        """The ``rows`` and ``bytes`` that the block shuffles, filled in when it ends."""
+        events, totals = self._context._jsc.sc().listenerBus(), Counter()
+        events.waitUntilEmpty(120_000)
+        start = self._path.stat().st_size
+        yield totals
+        events.waitUntilEmpty(120_000)
+        with self._path.open("rb") as log:
+            log.seek(start)
+            for line in (line for line in log if b"SparkListenerStageCompleted" in line[:100]):
+                for metric in json.loads(line)["Stage Info"]["Accumulables"]:
+                    if metric.get("Name") in _SHUFFLE_METRICS:
+                        totals[_SHUFFLE_METRICS[metric["Name"]]] += int(metric["Value"])
+
     def plans(self, tag: str) -> list[dict]:
         """The physical plan of each SQL execution of a recording, writes included."""
         self._context._jsc.sc().listenerBus().waitUntilEmpty(120_000)

@@ -62,6 +62,15 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: T.StructType | s
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def many_plays(games: int, length: int = 100) -> list[dict]:
+    """Ordinary rushes for ``games`` games, whose clocks run down over ``length`` plays each."""
+    return [
+        play(g * length + n, game_id=f"g{g}", play_no=n + 1, seconds_left=2400 - 2400 * n // length)
+        for g in range(games)
+        for n in range(length)
+    ]
+
+
 def load(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 

@@ -7,7 +7,7 @@ worth of the situation it leads to, or the points it scores, minus the worth of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.games import is_home
@@ -36,6 +36,20 @@ PLAY_KEY = ["game_id", "play_no"]
 _HALF = ["game_id", "half"]
 _OVERTIME = 3
 
+# Rows are shuffled by stretches of a game's play numbers. Neighbouring rows are much alike and
+# compress well together, while a game of any length is still spread over many tasks.
+_STRETCH = ["game_id", "_stretch"]
+_STRETCH_PLAYS = 256
+
+
+def _stretch() -> Column:
+    """Plays without a number have a stretch before all others, so that no join loses them."""
+    return F.coalesce(F.floor(F.col("play_no") / _STRETCH_PLAYS), F.lit(-(2**62)))
+
+
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_stretch", _stretch())
+
 
 def _seconds_left_in_half() -> Column:
     """Overtime has no clock and counts as a full half."""
@@ -55,13 +69,18 @@ def play_situations(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """
     half = F.when(time_left() > 0.5, 1).when(time_left() > 0, 2).otherwise(_OVERTIME)
     shared = (F.max(name).alias(name) for name in ("season", "team", *SITUATION))
+    rows = plays.select(*PLAY_KEY, "season", "team", *SITUATION, points_scored().alias("points"))
+    rows = _with_stretch(rows)
+    homes = schedules.select("game_id", "home_team").hint("merge")
+    hosts = rows.select(*_STRETCH).distinct().join(homes, "game_id")
     return materialize(
-        plays.groupBy(*PLAY_KEY)
-        .agg(*shared, F.max(points_scored()).alias("points"))
+        rows.repartition(*_STRETCH)
+        .groupBy(*_STRETCH, "play_no")
+        .agg(*shared, F.max("points").alias("points"))
         .where(F.col("team").isNotNull())
-        .join(schedules.select("game_id", "home_team"), "game_id", "left")
+        .join(hosts.repartition(*_STRETCH).hint("merge"), _STRETCH, "left")
         .withColumns({"is_home": is_home(), "half": half})
-        .drop("home_team")
+        .drop("home_team", "_stretch")
     )
 
 
@@ -123,13 +142,37 @@ def play_values(scored_situations: DataFrame) -> DataFrame:
             F.col("next.play_no") - 1 == F.col("play_no"),
             _for_offense(F.col("next.expected_points"), F.col("next.team")),
         )
-        .when(F.col("next").isNull() & (_seconds_left_in_half() <= LONGEST_PLAY_SECONDS), 0)
+        .when(F.col("next").isNull() & F.col("is_late"), 0)
     )
-    return with_next(scored_situations, _HALF, "play_no", play_slices(), following).select(
+    is_late = (_seconds_left_in_half() <= LONGEST_PLAY_SECONDS).alias("is_late")
+    steps = scored_situations.select(*_HALF, *following, "points", is_late)
+    return with_next(steps, _HALF, "play_no", _stretch(), following, ["game_id"]).select(
         *PLAY_KEY, "expected_points", (worth_after - F.col("expected_points")).alias("epa")
     )
 
 
+def with_play_values(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Add to each row the other columns of its play in ``values``, or nulls if it has none."""
+    return _join_by_stretch(_with_stretch(rows), values)
+
+
+def _join_by_stretch(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The values travel as one list per stretch, in which each row looks up its play."""
+    names = values.drop(*PLAY_KEY).columns
+    listed = (
+        _with_stretch(values)
+        .groupBy(*_STRETCH)
+        .agg(F.collect_list(F.struct("play_no", *names)).alias("_plays"))
+        .select(*_STRETCH, *(F.col("_plays")[n].alias(f"_{n}") for n in ("play_no", *names)))
+    )
+    place = F.array_position("_play_no", F.col("play_no")).cast("int") - 1
+    return (
+        rows.join(listed.hint("merge"), _STRETCH, "left")
+        .withColumns({name: F.get(f"_{name}", place) for name in names})
+        .drop(*listed.drop("game_id").columns)
+    )
+
+
 def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> DataFrame:
     """Every record once, with the :func:`play_values` of its play.
 
@@ -138,7 +181,15 @@ def expected_points_added(plays: DataFrame, scored_situations: DataFrame) -> Dat
     records = plays.select(
         "record_id", "season", "week", *PLAY_KEY, "team", "player_id", "play_type"
     )
-    credited = records.distinct().join(play_values(scored_situations), PLAY_KEY, "left")
+    # One shuffle and one sort serve both for dropping the repeats and for the join.
+    copies = Window.partitionBy(*_STRETCH, *records.drop("game_id").columns).orderBy("record_id")
+    distinct = (
+        _with_stretch(records)
+        .repartition(*_STRETCH)
+        .withColumn("_is_repeat", F.lag("_stretch").over(copies).isNotNull())
+        .where(~F.col("_is_repeat"))
+    )
+    credited = _join_by_stretch(distinct, play_values(scored_situations))
     return credited.select(*records.columns, "expected_points", "epa")
 
 

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from yardbook.operators.joins import join_lookup
+from yardbook.sources.scratch import materialize
+
 
 def _across_slices(keys: Sequence[str], order: str) -> WindowSpec:
     """The ``_edge`` rows of a key form one window; all others stay with their slice."""
@@ -22,19 +25,38 @@ def _is_edge(in_slice: WindowSpec) -> Column:
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, slices: Column, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    slices: Column,
+    values: Sequence[str],
+    shuffle_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``next``: a struct of the following row's ``values``, null on a key's last row.
 
     ``order`` must be unique within a key, and ``slices`` must never fall as it rises.
+
+    The first row of a slice is lent to the slice before it, so the rows are shuffled only once.
+    They are read up to three times, and should be stored if they are costly to compute. Where no
+    key has several slices, the result is partitioned by ``slices`` and ``shuffle_keys``, which are
+    some or by default all of the keys. A later step that groups by those needs no shuffle.
     """
+    own = {"_slice": slices, "_lent": F.lit(False)}
+    before = F.lag(F.struct("_slice")).over(Window.partitionBy(*keys).orderBy("_slice"))
+    starts = rows.withColumns(own).groupBy(*keys, "_slice").agg(F.min(order).alias(order))
+    starts = materialize(starts.select(*keys, order, before.alias("_to")).dropna(subset="_to"))
+    if starts.isEmpty():
+        sliced = rows.repartition(*(shuffle_keys or keys), slices).withColumns(own)
+    else:
+        lent = join_lookup(rows, starts, [*keys, order], "inner")
+        sliced = rows.withColumns(own).union(lent.select(*rows.columns, "_to._slice", F.lit(True)))
+
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
-    following = F.lead(F.struct(*values))
+    following = F.struct(*(F.lead(name).over(in_slice).alias(name) for name in values))
     return (
-        rows.withColumn("_slice", slices)
-        .withColumns({"next": following.over(in_slice), "_edge": _is_edge(in_slice)})
-        .withColumn("next", F.coalesce("next", following.over(_across_slices(keys, order))))
-        .drop("_slice", "_edge")
+        sliced.withColumn("next", F.when(F.lead("_lent").over(in_slice).isNotNull(), following))
+        .where(~F.col("_lent"))
+        .drop("_slice", "_lent")
     )
 
 

@@ -17,6 +17,7 @@ from yardbook.functions.plays import (
 from yardbook.operators.ranking import keep_least
 from yardbook.operators.sequences import with_next
 from yardbook.sources.frames import local_frame
+from yardbook.sources.scratch import materialize
 from yardbook.sources.tables import read_table
 
 ZONE_YARDS = 10
@@ -64,7 +65,7 @@ def drive_transitions(plays: DataFrame) -> DataFrame:
         & F.col("yards_to_goal").between(1, 99)
     )
     zone = F.ceil(F.col("yards_to_goal") / ZONE_YARDS).cast("int").alias("zone")
-    steps = snaps(situated, "drive", "down", zone, points_scored().alias("points"))
+    steps = materialize(snaps(situated, "drive", "down", zone, points_scored().alias("points")))
     return (
         with_next(steps, ["game_id", "drive"], "play_no", play_slices(), ["down", "zone"])
         .groupBy(F.struct("down", "zone").alias("state"), F.col("next").alias("successor"))
