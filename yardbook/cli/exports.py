@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from yardbook.audits.exports import audit_export, diff_exports, reconcile_exports
 from yardbook.cli.common import add_command, add_data_option, add_result_option, deliver
-from yardbook.models.valued_plays import ValuedPlays
 from yardbook.operators.scope import (
     DEFAULT_SEASON_TYPE,
     DEFAULT_SEASONS,
@@ -29,7 +28,7 @@ from yardbook.plans.requests import (
     resolve_request,
 )
 from yardbook.plans.runs import ExportRun, run_export
-from yardbook.players.catalogue import CATALOGUES
+from yardbook.players.catalogue import CATALOGUES, catalogue_source
 from yardbook.rosters.archive import export_archive, read_archive
 from yardbook.session import build_session, map_concurrently
 from yardbook.sources.delivery_folder import DeliveryFolder
@@ -138,7 +137,7 @@ def _source(spark: SparkSession, request: ExportRequest, options: Namespace) ->
     source = open_source(spark, path, INPUT_TYPES[table] if options.csv else None)
     if request.dataset in CATALOGUES:
         schedules = read_table(spark, options.data, "schedules")
-        return ValuedPlays(source, schedules, request.seasons, options.model)
+        return catalogue_source(source, schedules, request, options.model)
     return source
 
 

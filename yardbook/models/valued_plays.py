@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from yardbook.models.expected_points import (
     play_situations,
     play_values,
     valued_situations,
+    with_play_values,
 )
 from yardbook.operators.scope import FULL_HISTORY, SeasonRange
 from yardbook.sources.failures import DATA_ERRORS
@@ -27,6 +28,9 @@ class ValuedPlays:
     The values come from the expected points model stored at ``model``, or else from one that is
     trained on the history. A season that cannot be read is left out of the training, and raises
     its error only when it is asked for.
+
+    A batch of seasons is joined with its values once and stored, however often it is loaded and
+    scanned. Before that, ``narrow`` can drop the rows and columns that the reader does not need.
     """
 
     def __init__(
@@ -35,10 +39,13 @@ class ValuedPlays:
         schedules: DataFrame,
         seasons: SeasonRange,
         model: str | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._plays, self._schedules, self._model = plays, schedules, model
         self._needed = sorted({*seasons, *([] if model else SeasonRange.of(FULL_HISTORY))})
+        self._narrow = narrow
         self._values: DataFrame | None = None
+        self._loaded: dict[frozenset[int], DataFrame] = {}
         self._errors: dict[int, Exception] = {}
         self._lock = Lock()
 
@@ -46,13 +53,17 @@ class ValuedPlays:
         return self._plays.batches(seasons)
 
     def load(self, seasons: Sequence[int]) -> DataFrame:
+        batch = frozenset(seasons)
         with self._lock:
             if self._values is None:
                 self._values = self._value_plays()
-        for season in seasons:
-            if season in self._errors:
-                raise self._errors[season]
-        return self._plays.load(seasons).join(self._values, PLAY_KEY, "left")
+            for season in seasons:
+                if season in self._errors:
+                    raise self._errors[season]
+            if batch not in self._loaded:
+                rows = self._narrow(self._plays.load(seasons))
+                self._loaded[batch] = materialize(with_play_values(rows, self._values))
+            return self._loaded[batch]
 
     def _situations(self, seasons: Sequence[int]) -> Iterator[DataFrame]:
         """The situations of a batch, or failing that, of each season of it that can be read."""
@@ -73,4 +84,4 @@ class ValuedPlays:
             spark = self._schedules.sparkSession
             return local_frame(spark, [], "game_id string, play_no int, epa double")
         values = play_values(valued_situations(union_by_name(found), self._model))
-        return materialize(values.select(*PLAY_KEY, "epa"))
+        return values.select(*PLAY_KEY, "epa")

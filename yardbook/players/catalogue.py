@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.fantasy import fantasy_hundredths, is_reception
 from yardbook.functions.plays import has_outcome, is_type, rate, total
 from yardbook.models.valued_plays import ValuedPlays
-from yardbook.operators.joins import join_lookup
 from yardbook.operators.player_stats import SEASON_KEY, WEEK_KEY, season_stats, weekly_stats
 from yardbook.operators.ranking import keep_least
 from yardbook.operators.scope import (
@@ -32,12 +31,18 @@ from yardbook.session import map_concurrently
 from yardbook.sources.frames import union_by_name
 from yardbook.sources.schemas import PLAYS, with_declared_types
 from yardbook.sources.scratch import scratch_folder
-from yardbook.sources.seasons import Source, open_source
+from yardbook.sources.seasons import SeasonSource, Source, open_source
 from yardbook.sources.tables import read_table, table_path
 
 # The play type behind each family of measures.
 ROLES = {"passing": "pass", "rushing": "rush", "receiving": "target"}
 
+# The columns of plays that the catalogue is computed from.
+_INPUTS = (
+    *("game_id", "play_no", "season", "week", "season_type", "team", "player_id", "play_type"),
+    *("outcome", "yards", "yards_to_go", "touchdown", "kick_distance"),
+)
+
 # Field goals are counted per band of distance: (suffix, shortest, longest).
 KICK_BANDS = (
     ("0_19", 0, 19),
@@ -174,13 +179,11 @@ def _with_team(lines: DataFrame, plays: DataFrame, key: Sequence[str]) -> DataFr
         .groupBy(*key, "team")
         .agg(F.count("*").alias("plays"), F.count_if(is_type("target")).alias("targets"))
     )
-    teams = stints.groupBy(*period, "team").agg(F.sum("targets").alias("team_targets"))
-    main = keep_least(stints, key, [-F.col("plays"), "team"])
-    shares = join_lookup(main, teams, [*period, "team"]).select(
-        *key, "team", rate("targets", "team_targets").alias("target_share")
-    )
+    team_targets = F.sum("targets").over(Window.partitionBy(*period, "team"))
+    main = keep_least(stints.withColumn("of_team", team_targets), key, [-F.col("plays"), "team"])
+    shares = main.select(*key, "team", rate("targets", "of_team").alias("target_share"))
     measures = lines.drop(*key).columns
-    joined = lines.join(shares, list(key), "left").fillna(0.0, ["target_share"])
+    joined = lines.join(shares.hint("merge"), list(key), "left").fillna(0.0, ["target_share"])
     return joined.select(*key, "team", *measures, "target_share")
 
 
@@ -198,13 +201,28 @@ def season_catalogue(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -
 def weekly_catalogue(plays: DataFrame, season_type: str = DEFAULT_SEASON_TYPE) -> DataFrame:
     """The whole catalogue per week and player, of plays that have their ``epa``."""
     plays = of_season_type(with_declared_types(plays, PLAYS), season_type)
-    measures = {"games": F.count_distinct("game_id"), **_exported_measures()}
-    return _with_team(weekly_stats(plays, season_type, measures), plays, WEEK_KEY)
+    # Counting games among the measures would take all of those through a second shuffle.
+    games = weekly_stats(plays, season_type, {"games": F.count_distinct("game_id")})
+    lines = weekly_stats(plays, season_type, _exported_measures())
+    return _with_team(games.join(lines.hint("merge"), list(WEEK_KEY)), plays, WEEK_KEY)
+
+
+def catalogue_source(
+    plays: SeasonSource, schedules: DataFrame, request: ExportRequest, model: str | None = None
+) -> ValuedPlays:
+    """What both catalogues need of ``plays`` for the seasons and type of ``request``."""
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        unused = (name for name in rows.columns if name.lower() not in _INPUTS)
+        return of_season_type(rows, request.season_type).drop(*unused)
+
+    return ValuedPlays(plays, schedules, request.seasons, model, narrow)
 
 
-# Both are built from a source of :class:`ValuedPlays`.
+# Both are built from a :func:`catalogue_source`. Their lines are wide, so the tasks that compute
+# them also write them, instead of shuffling them once more to gather each season.
 CATALOGUES = tuple(
-    Dataset(name, prefix, "plays", build, by_season_type=True, aggregated=True)
+    Dataset(name, prefix, "plays", build, by_season_type=True)
     for name, prefix, build in (
         ("season_catalogue", "season_data", season_catalogue),
         ("weekly_catalogue", "weekly_data", weekly_catalogue),
@@ -226,7 +244,7 @@ def export_catalogue(
     ``model`` is the folder of a stored expected points model. Without it, one is trained first.
     """
     requests = [ExportRequest.of(dataset, seasons, season_type) for dataset in CATALOGUES]
-    plays = ValuedPlays(open_source(spark, source), schedules, requests[0].seasons, model)
+    plays = catalogue_source(open_source(spark, source), schedules, requests[0], model)
     return map_concurrently(spark, lambda each: run_export(spark, each, plays, output), requests)
 
 
