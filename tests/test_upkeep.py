@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 
@@ -79,6 +80,24 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path):
     assert stored.merge(frame(spark, older + newer, PLAY_CORRECTIONS)) == []
 
 
+def test_records_that_are_neither_repeated_nor_corrected_are_not_shuffled(
+    spark, tmp_path, event_log, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance = random.Random(1)
+    records = [play(number, note=chance.randbytes(250).hex()) for number in range(2000)]
+    unnumbered = [{**play(1, yards=yards), "record_id": None} for yards in (1, 1, 2)]
+    rulings = [ruling(1, 0, "upsert", 0, yards=9), ruling(2, 1, "delete", 0)]
+    stored = CorrectedPlays(spark, tmp_path)
+    with event_log.shuffled() as shuffled:
+        stored.store(frame(spark, records + records[::100] + unnumbered, PLAYS))
+        stored.merge(frame(spark, rulings, PLAY_CORRECTIONS))
+
+    expected = [(0, 9), *((number, 4) for number in range(2, 2000)), (None, 1), (None, 2)]
+    assert tuples(stored.read(), "record_id", "yards") == expected
+    assert 0 < shuffled["bytes"] < sum(len(record["note"]) for record in records) / 5
+
+
 def test_only_seasons_whose_totals_change_are_exported_again(spark, tmp_path):
     plays = frame(spark, [play(n, season=2020 + n) for n in (1, 2, 3, 4)], PLAYS)
     rulings = [

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The filter of :func:`sift` has at most this many 64-bit words, and a key sets some bits of one.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 3
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -34,3 +38,23 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     packed = F.struct(F.struct(*keys).alias("keys"))
     wanted = batch.select(*keys).distinct().select(packed.alias("_wanted"))
     return stored.join(wanted, packed == F.col("_wanted"), "left_semi")
+
+
+def sift(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``key`` may occur in ``batch`` and those whose key cannot.
+
+    Only the first part then needs an exact join or comparison, and the bulk is never shuffled.
+    The keys are broadcast as a Bloom filter whose size is bounded whatever the batch, so a very
+    large batch merely lets more rows into the first part. Null matches null.
+    """
+    code = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.pmod(F.shiftright(code, 32), F.lit(_FILTER_WORDS))
+    bits = F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftright(code, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_occur = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    suspects, others = probed.where(may_occur), probed.where(~may_occur)
+    return suspects.drop(*words.columns), others.drop(*words.columns)

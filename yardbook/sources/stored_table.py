@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from yardbook.functions.names import quoted
 from yardbook.operators.joins import narrowed_to
+from yardbook.session import allow_unsorted_writes
 from yardbook.sources import files
 from yardbook.sources.frames import local_frame
 from yardbook.sources.journal import Journal
@@ -227,6 +228,8 @@ class StoredTable:
         version = f"v{uuid.uuid4().hex}"
         folder = files.join(self._data, f"version={version}")
         gathered = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        if not self.rebalance:
+            allow_unsorted_writes(rows.sparkSession)
         gathered.write.partitionBy(self.partition_by, *self.subfolders).parquet(folder)
 
         names = files.list_names(self.spark, folder)

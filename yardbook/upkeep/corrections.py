@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.names import export_name
 from yardbook.functions.plays import production
-from yardbook.operators.joins import join_lookup, narrowed_to
+from yardbook.operators.joins import join_lookup, narrowed_to, sift
 from yardbook.operators.player_stats import SEASON_KEY
 from yardbook.operators.ranking import keep_greatest
 from yardbook.operators.scope import credited_plays, is_among, seasons_in
@@ -44,10 +44,11 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return keep_greatest(rulings, ["record_id"], _PRECEDENCE)
 
 
-def _affected_seasons(records: DataFrame, winners: DataFrame) -> list[int]:
-    """Seasons that hold a corrected record, or that a correction moves one into."""
-    holding = narrowed_to(records, winners, ["record_id"]).select("season")
-    return seasons_in(holding.union(winners.select("season")))
+def _each_once(records: DataFrame) -> DataFrame:
+    """The distinct records. Repeats are found by their ids, and only those are compared whole."""
+    repeated = records.groupBy("record_id").count().where(F.col("count") > 1)
+    suspects, single = sift(records, materialize(repeated.select("record_id")), "record_id")
+    return single.union(suspects.distinct())
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,12 @@ class CorrectedPlays:
             "correction_id": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        self.table.overwrite(plays.distinct().withColumns(no_ruling))
+        self.table.overwrite(_each_once(plays).withColumns(no_ruling))
 
     def merge(self, corrections: DataFrame) -> list[int]:
         """Apply ``corrections`` in one commit and return the seasons that had to be rewritten."""
         winners = materialize(winning_corrections(corrections))
-        stored = self.table.read(_affected_seasons(self.table.read(), winners))
+        stored, _ = sift(self.table.read(), winners, "record_id")
         current = narrowed_to(stored, winners, ["record_id"]).select(
             "record_id",
             F.col("season").alias("stored_season"),
@@ -90,7 +91,8 @@ class CorrectedPlays:
         both = F.explode(F.array_compact(F.array("season", "stored_season"))).alias("season")
         seasons = seasons_in(changes.select(both))
         if seasons:
-            unchanged = self.table.read(seasons).join(changes, "record_id", "left_anti")
+            suspects, others = sift(self.table.read(seasons), changes, "record_id")
+            unchanged = others.unionByName(suspects.join(changes, "record_id", "left_anti"))
             self.table.replace(changes.select(*stored.columns).unionByName(unchanged), seasons)
         return seasons
 
