@@ -5,14 +5,16 @@ write per step. Here one pass multiplies the current vectors by the matrix sever
 observes the inner products of all the results. The next steps are then combinations of those
 results, whose coefficients follow from that small table alone (s-step conjugate gradients; Carson,
 "Communication-avoiding Krylov subspace methods in theory and practice", 2015). Within a pass the
-terms are distributed once and only the vectors move.
+terms are distributed once, and a multiplication is one shuffle of two numbers and an integer key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+from numpy.polynomial.chebyshev import cheb2poly
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -45,18 +47,20 @@ def solve_systems(terms: DataFrame) -> DataFrame:
     totals = (F.sum(F.col(name).cast("double")).alias(name) for name in ("weight", "constant"))
     terms = materialize(terms.groupBy(*_KEY, "other").agg(*totals))
     diagonal = F.sum(F.when(F.col("unknown") == F.col("other"), F.col("weight")))
-    state = terms.groupBy(*_KEY).agg(
-        diagonal.alias("diagonal"),
+    equations = terms.groupBy(*_KEY).agg(diagonal.alias("diagonal"), F.sum("constant").alias("sum"))
+    equations = materialize(equations.withColumn("number", F.monotonically_increasing_id()))
+    links = materialize(_scaled_links(terms, equations))
+    state = equations.select(
+        "number",
+        "diagonal",
         F.lit(0.0).alias("value"),
-        *((F.sum("constant") / diagonal).alias(f"{vector}_0") for vector in _VECTORS),
+        *((F.col("sum") / F.col("diagonal")).alias(f"{vector}_0") for vector in _VECTORS),
     )
     pairs = combinations_with_replacement(_BASIS, 2)
     sums = ", ".join(f"coalesce(sum(diagonal * {a} * {b}), 0)" for a, b in pairs)
     snapshots, goal = Snapshots(terms.sparkSession), None
     for _ in range(MAX_PASSES):
-        for degree in range(1, STEPS_PER_PASS + 1):
-            state = _with_next_degree(state, terms, degree)
-        observed = Observation()
+        state, observed = _with_basis(state, links), Observation()
         state = snapshots.save(state.observe(observed, F.expr(f"array({sums}) AS products")))
         products = np.zeros((len(_BASIS), len(_BASIS)))
         products[np.triu_indices(len(_BASIS))] = observed.get["products"]
@@ -65,39 +69,52 @@ def solve_systems(terms: DataFrame) -> DataFrame:
         goal = products[0, 0] * TOLERANCE**2 if goal is None else goal
         change, direction, residual, converged = _take_steps(products, goal)
         state = state.select(
-            *_KEY,
+            "number",
             "diagonal",
             (F.col("value") + _combination(change)).alias("value"),
             _combination(direction).alias("direction_0"),
             _combination(residual).alias("residual_0"),
         )
         if converged:
-            return state.select(*_KEY, "value")
+            return equations.join(state.hint("merge"), "number").select(*_KEY, "value")
     raise NotConverged(f"no solution within {MAX_PASSES * STEPS_PER_PASS} steps")
 
 
-def _with_next_degree(state: DataFrame, terms: DataFrame, degree: int) -> DataFrame:
-    """Add the next Chebyshev polynomial, in the scaled off-diagonal part, of both vectors.
+def _scaled_links(terms: DataFrame, equations: DataFrame) -> DataFrame:
+    """The off-diagonal terms over their diagonal, by the numbers of ``target`` and ``source``."""
+    equations = equations.hint("merge")
+    targets = equations.select(*_KEY, F.col("number").alias("target"), "diagonal")
+    sources = equations.select(*_KEY, "number").toDF("season", "other", "source")
+    links = join_lookup(terms.where(F.col("unknown") != F.col("other")), targets, _KEY, "inner")
+    return join_lookup(links, sources, ["season", "other"], "inner").select(
+        "target", "source", (F.col("weight") / F.col("diagonal")).alias("weight")
+    )
+
 
-    An unknown's earlier columns travel along its diagonal term, so the state is read only once.
+def _with_basis(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the Chebyshev polynomials, in the scaled off-diagonal part, of both vectors.
+
+    They are combined from plain powers, of which each needs only the one before. Every power
+    arrives partitioned by unknown, so neither the next product nor the last join moves it again.
     """
-    spread = join_lookup(
-        terms, state.withColumnRenamed("unknown", "other"), ["season", "other"], "inner"
-    )
-    columns = [f"sum(if(unknown = other, {c}, NULL)) AS {c}" for c in state.columns[len(_KEY) :]]
-    for vector in _VECTORS:
-        product = (
-            f"sum(if(unknown = other, 0, weight * {vector}_{degree - 1}))"
-            " / sum(if(unknown = other, diagonal, NULL))"
+    power, powers, basis = state, state, []
+    for degree in range(1, STEPS_PER_PASS + 1):
+        products = (f"sum(weight * {v}_{degree - 1}) AS {v}_{degree}" for v in _VECTORS)
+        power = (
+            links.join(power.withColumnRenamed("number", "source").hint("merge"), "source")
+            .groupBy(F.col("target").alias("number"))
+            .agg(*map(F.expr, products))
         )
-        if degree > 1:
-            product = f"2 * {product} - sum(if(unknown = other, {vector}_{degree - 2}, NULL))"
-        columns.append(f"{product} AS {vector}_{degree}")
-    return spread.groupBy(*_KEY).agg(*map(F.expr, columns))
+        powers = powers.join(power.hint("merge"), "number", "left")
+        polynomial = cheb2poly([0] * degree + [1])
+        for vector in _VECTORS:
+            parts = [f"coalesce({vector}_{exponent}, 0)" for exponent in range(degree + 1)]
+            basis.append(_combination(polynomial, parts).alias(f"{vector}_{degree}"))
+    return powers.select(*state.columns, *basis)
 
 
-def _combination(coefficients: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{c:.17e}D * {name}" for c, name in zip(coefficients, _BASIS)))
+def _combination(coefficients: np.ndarray, parts: Sequence[str] = _BASIS) -> Column:
+    return F.expr(" + ".join(f"{c:.17e}D * {part}" for c, part in zip(coefficients, parts)))
 
 
 def _take_steps(
