@@ -74,15 +74,18 @@ class Model(ABC):
     def train(self, examples: DataFrame, path: str, before: int = CURRENT_SEASON) -> None:
         """Learn from the seasons ``before`` the given one; store that as the newest model."""
         spark, values, (target, needed) = examples.sparkSession, self._values(), self._target()
+        names = [f"_{name}" for name in values]
+        # Features repeat their values, so as separate columns they take far less room than arrays.
         history = (
             examples.where((F.col("season") < before) & F.col(self.label).isNotNull())
-            .select(target.cast("double"), F.array(*values.values()))
-            .toDF("label", "features")
+            .select(target.cast("double"), *values.values())
+            .toDF("label", *names)
         )
         # One featureless example per needed label lets no history, or a one-sided one, be fitted.
-        prior = local_frame(spark, [(y, [0.0] * len(values)) for y in needed], history.schema)
+        prior = local_frame(spark, [(y, *[0.0] * len(values)) for y in needed], history.schema)
         with staged(history.union(prior)) as training:
-            fitted = self._fit(training.withColumn("features", array_to_vector(F.col("features"))))
+            features = array_to_vector(F.array(*names)).alias("features")
+            fitted = self._fit(training.select("label", features))
         equations = [
             {"intercept": _settled(intercept), "weights": dict(zip(values, map(_settled, weights)))}
             for intercept, weights in fitted
