@@ -119,6 +119,15 @@ def test_long_notes_cannot_make_a_large_part(spark, tmp_path, event_log, configu
     assert "Exchange" not in {s["nodeName"] for plan in event_log.plans(tag) for s in steps(plan)}
 
 
+def test_exports_are_not_sorted_in_a_default_session(spark, tmp_path, event_log, configure):
+    configure("spark.sql.maxConcurrentOutputFileWriters", 0)
+    with event_log.recording() as tag:
+        folder = export(spark, games(spark, 1), tmp_path).folder
+        write_csv(games(spark, 1), tmp_path / "plain")
+    assert "Sort" not in {s["nodeName"] for plan in event_log.plans(tag) for s in steps(plan)}
+    assert editions(folder) == [1, 1, 1]
+
+
 def test_a_rerun_with_fewer_parts_keeps_none_of_the_earlier_ones(spark, tmp_path):
     part_per_record = partial(ExportFolder, max_part_bytes=1)
     folder = export(spark, games(spark, 1).coalesce(1), tmp_path, part_per_record).folder
