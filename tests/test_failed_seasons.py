@@ -5,7 +5,11 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
+from yardbook.plans.datasets import SCHEDULE
 from yardbook.plans.exports import export_schedule
+from yardbook.plans.requests import ExportRequest
+from yardbook.plans.runs import run_export
+from yardbook.sources.delivery_folder import DeliveryFolder
 from yardbook.sources.schemas import MissingColumns
 from yardbook.sources.seasons import WholeTable
 
@@ -41,6 +45,21 @@ def test_bad_seasons_cost_few_writes_and_no_season_is_written_twice(spark, tmp_p
     assert len(run.folder.names()) == len(sound)
 
 
+def test_a_file_that_cannot_be_delivered_has_no_season_computed_again(spark, tmp_path):
+    class Full(DeliveryFolder):
+        def _write_drafts(self, lines, folder):
+            line = F.when(F.col("season") == 2023, F.raise_error("no room")).otherwise(lines.line)
+            super()._write_drafts(lines.withColumn("line", line), folder)
+
+    source = Faulty(games(spark), [])
+    run = run_export(spark, ExportRequest.of(SCHEDULE, "2022:2025"), source, tmp_path, Full)
+    assert source.loaded == [[2022, 2023, 2024, 2025]]
+    assert list(run.errors) == [2023] and "no room" in run.errors[2023]
+    assert run.records == {2022: 1, 2024: 1, 2025: 1}
+    delivered = sorted(path.read_text() for path in (tmp_path / "schedule_data").iterdir())
+    assert delivered == [f"season\n{season}\n" for season in (2022, 2024, 2025)]
+
+
 def test_the_halves_of_a_failed_batch_run_side_by_side(spark, tmp_path):
     both_halves = Barrier(2, timeout=30)
 

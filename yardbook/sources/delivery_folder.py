@@ -2,7 +2,8 @@
 
 This is for readers that want a fixed name and a single header, such as spreadsheets and scripts.
 One file has one writer, so a season's bytes pass through one task. Everything before that,
-formatting the records included, is spread over the cluster, and all seasons are written at once.
+formatting the records included, is spread over the cluster and done once for all seasons. Each file
+is then written by a job of its own, so one that fails costs the others no second attempt.
 Seasons too large for one file belong in an :class:`~yardbook.sources.export_folder.ExportFolder`.
 """
 
@@ -16,10 +17,17 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from yardbook.functions.names import EXTENSION, export_name, quoted
+from yardbook.session import allow_unsorted_writes, map_concurrently
 from yardbook.sources import files
 from yardbook.sources.csv_format import csv_record
-from yardbook.sources.frames import local_frame
-from yardbook.sources.season_folder import SeasonCounts, SeasonFolder, exported_columns
+from yardbook.sources.failures import DATA_ERRORS, describe_failure
+from yardbook.sources.season_folder import (
+    PartlyWritten,
+    SeasonCounts,
+    SeasonFolder,
+    exported_columns,
+)
+from yardbook.sources.tables import STRICT_READ
 
 
 class DeliveryFolder(SeasonFolder):
@@ -32,29 +40,46 @@ class DeliveryFolder(SeasonFolder):
     def _publish(
         self, rows: DataFrame, counts: SeasonCounts, season_type: str | None, split_by: str
     ) -> None:
-        seasons = list(counts.seasons)
-        own_task = F.array_position(F.lit(seasons), F.col("season")).cast("int")
-        lines = self._lines(rows, seasons, split_by).repartitionById(len(seasons), own_task)
-        lines = counts.watch(lines, "if(is_record, season, NULL)")
+        columns = exported_columns(rows, split_by).columns
+        formatted = rows.select(F.col(split_by).cast("int"), csv_record(*map(quoted, columns)))
+        formatted = counts.watch(formatted.toDF("season", "line"), "season")
+        errors: dict[int, str] = {}
         with self._drafts() as drafts:
-            self._write_drafts(lines.sortWithinPartitions("season", "is_record"), drafts)
-            for season in counts.records():
-                (draft,) = files.glob(self.spark, drafts, f"season={season}/part-*")
-                name = export_name(self.prefix, season, season_type)
-                files.replace(self.spark, files.join(drafts, draft), files.join(self.path, name))
+            prepared = files.join(drafts, "records")
+            allow_unsorted_writes(rows.sparkSession)
+            formatted.write.partitionBy("season").parquet(prepared, compression="zstd")
 
-    def _lines(self, rows: DataFrame, seasons: Sequence[int], split_by: str) -> DataFrame:
-        """A header ``line`` for every season, and one that ``is_record`` for every row."""
-        columns = exported_columns(rows, split_by).columns
-        years = local_frame(self.spark, [(season,) for season in seasons], "season int")
-        headers = years.select("season", F.lit(False), csv_record(*map(F.lit, columns)))
-        record = csv_record(*map(quoted, columns))
-        records = rows.select(F.col(split_by).cast("int"), F.lit(True), record)
-        return headers.union(records).toDF("season", "is_record", "line")
+            def deliver(season: int) -> None:
+                folder = files.join(drafts, str(season))
+                target = files.join(self.path, export_name(self.prefix, season, season_type))
+                try:
+                    self._write_drafts(self._lines(prepared, season, columns), folder)
+                    (draft,) = files.list_names(self.spark, folder, "part-*")
+                    files.replace(self.spark, files.join(folder, draft), target)
+                except DATA_ERRORS as error:
+                    errors[season] = describe_failure(error)
+
+            records = counts.records()
+            map_concurrently(self.spark, deliver, sorted(records, key=records.get, reverse=True))
+        if errors:
+            raise PartlyWritten({s: n for s, n in records.items() if s not in errors}, errors)
+
+    def _lines(self, prepared: str, season: int, columns: Sequence[str]) -> DataFrame:
+        """In one task, a header ``line`` and then one that ``is_record`` per row of the season."""
+        reader = self.spark.read.schema("line string").options(**STRICT_READ)
+        records = reader.parquet(files.literal(files.join(prepared, f"season={season}")))
+        header = csv_record(*map(F.lit, columns)).alias("line")
+        opening = F.struct(F.lit(False).alias("is_record"), header)
+        record = F.struct(F.lit(True).alias("is_record"), "line")
+        lines = F.when(F.col("is_first"), F.array(opening, record)).otherwise(F.array(record))
+        return (
+            records.coalesce(1)
+            .withColumn("is_first", F.monotonically_increasing_id() == 0)
+            .select(F.lit(season).alias("season"), F.inline(lines))
+        )
 
     def _write_drafts(self, lines: DataFrame, folder: str) -> None:
-        writer = lines.select("season", "line").write.partitionBy("season")
-        writer.options(maxRecordsPerFile=0, compression="none").text(folder)
+        lines.select("line").write.options(maxRecordsPerFile=0, compression="none").text(folder)
 
     @contextmanager
     def _drafts(self) -> Iterator[str]:
