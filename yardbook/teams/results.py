@@ -65,7 +65,8 @@ def team_game_context(schedules: DataFrame) -> DataFrame:
     )
     spread = F.col("spread_line")
     expected_margin = F.when(F.col("side") == "home", spread).otherwise(-spread)
-    return join_lookup(games, dates, ["season", "team", "game_date"]).select(
+    # The dates are about as many as the games. Spark takes them for far fewer and would broadcast.
+    return join_lookup(games, dates.hint("merge"), ["season", "team", "game_date"]).select(
         *("game_id", "side", "season", "team", "opponent", "rest_days", "wins_before", "margin"),
         (F.col("margin") - expected_margin).alias("spread_margin"),
     )
